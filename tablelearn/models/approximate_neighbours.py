@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import column
 from tablelearn.operators.ordering import first_rows, number_rows
 from tablelearn.operators.sampling import DEFAULT_SEED, random_order
-from tablelearn.runtime import materialize
+from tablelearn.runtime import materialize, store
 
 MAX_BLOCK_VECTORS = 2_048
 _PROBES = 200
@@ -41,12 +41,8 @@ def approximate_neighbours(
         ``key, neighbour_no, neighbour_id, distance, predicted``: true Euclidean distances, and the commonest
         label among the neighbours, the smallest if several are.
     """
-    vectors = materialize(
-        rows.select(
-            column(key).cast("bigint").alias("id"), column(vector).alias("vector"), column(label).cast("int").alias("label")
-        )
-    )
-    total = vectors.count()
+    typed = rows.select(column(key).cast("bigint"), column(vector), column(label).cast("int"))
+    vectors, total, _ = store(typed.toDF("id", "vector", "label"))
     found = rows.sparkSession.createDataFrame([], _NEIGHBOURS)
     if total > 1:
         probes = vectors.orderBy(*random_order("id", seed)).limit(_PROBES).toArrow()

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, columns
-from tablelearn.runtime import materialize
+from tablelearn.runtime import materialize, store
 
 BLOCK_ROWS = 60_000
 MAX_BLOCKS_PER_TASK = 16
@@ -66,8 +66,7 @@ class Blocks:
             min_task_rows: Below this many rows, starting a task costs more than the work that it does.
             by_range: Give every block a contiguous range of ``order`` instead of a hashed share.
         """
-        rows = materialize(rows)
-        self.size = rows.count()
+        rows, self.size, _ = store(rows)
         if not self.size:
             raise ValueError("There are no rows to train on.")
         worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.size / min_task_rows))

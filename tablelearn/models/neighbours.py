@@ -25,7 +25,7 @@ from tablelearn.models.selection import FoldCount
 from tablelearn.models.tiling import Tiling
 from tablelearn.operators.encoding import class_labels
 from tablelearn.operators.joins import lookup_join, sliced_cogroup
-from tablelearn.runtime import materialize
+from tablelearn.runtime import materialize, store
 
 MAX_TILE_POINTS = 100_000
 _MIN_TILE_POINTS = 200
@@ -56,10 +56,10 @@ class NeighbourVotes:
         """Find the neighbours of all queries. Both tables have finite features and a ``fold``, which may be null."""
         axes = [f"_x{number}" for number in range(len(features))]
         position = [column(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
-        points = materialize(train.groupBy(*position, "fold", column(label).alias("label")).count())
+        points, total, _ = store(train.groupBy(*position, "fold", column(label).alias("label")).count())
         classes = class_labels(points, "label")
         points = points.withColumn("label", ordinal_code("label", classes, start=0) if classes else F.lit(0))
-        found = _find_neighbours(points, materialize(queries.select(*position, "fold").distinct()), axes, max_k)
+        found = _find_neighbours(points, total, queries.select(*position, "fold").distinct(), axes, max_k)
         outcomes = _count_votes(found, [*axes, "fold"], classes, max_k).withColumnsRenamed(dict(zip(axes, features)))
         return cls(materialize(outcomes), features, label, max_k)
 
@@ -85,9 +85,9 @@ class NeighbourVotes:
         return {k: [FoldCount(fold, size, correct[k, fold]) for fold, size in sizes] for k in range(1, self.max_k + 1)}
 
 
-def _find_neighbours(points: DataFrame, queries: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
+def _find_neighbours(points: DataFrame, total: int, queries: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
     """One row per query and searched tile, with the distances, labels and counts of the nearest points there."""
-    total, cores = points.count(), points.sparkSession.sparkContext.defaultParallelism
+    cores = points.sparkSession.sparkContext.defaultParallelism
     tile_points = min(MAX_TILE_POINTS, max(_MIN_TILE_POINTS, 8 * k, total // cores))
     # The sample only places the borders between tiles; results are exact wherever they lie.
     one_in = max(1, tile_points // _SAMPLE_PER_TILE, math.ceil(total / _MAX_SAMPLE))
@@ -120,7 +120,8 @@ def _find_neighbours(points: DataFrame, queries: DataFrame, axes: Sequence[str],
         tasks = max(min(cores, len(tiling)), total // MAX_TILE_POINTS)
         return sliced_cogroup(probes, index, "tile", F.lit(1), 2 * tile_points, tasks).applyInArrow(search_tile, schema)
 
-    at_home = materialize(search(queries.withColumns({"tile": home_tile(F.struct(*axes)), "radius": F.lit(math.inf)})))
+    placed = materialize(queries.withColumns({"tile": home_tile(F.struct(*axes)), "radius": F.lit(math.inf)}))
+    at_home = materialize(search(placed))
     return at_home.unionByName(search(at_home.select(*axes, "fold", "radius", F.explode("other_tiles").alias("tile"))))
 
 
@@ -186,7 +187,7 @@ def _kth_smallest(distances: np.ndarray, k: int) -> np.ndarray | float:
     return np.partition(distances, k - 1, axis=1)[:, k - 1] if distances.shape[1] >= k else np.nan
 
 
-def _lists(count: int, owner: np.ndarray, **values: np.ndarray) -> dict[str, pa.Array]:
+def _lists(count: int, owner: np.ndarray, /, **values: np.ndarray) -> dict[str, pa.Array]:
     """For each of ``count`` rows, the list of the values that it owns."""
     order = np.argsort(owner, kind="stable")
     offsets = np.searchsorted(owner[order], np.arange(count + 1)).astype(np.int32)

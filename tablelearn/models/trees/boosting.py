@@ -88,8 +88,8 @@ class BoostedModel:
     def node_table(self) -> DataFrame:
         """One row per ``tree_no`` and ``node_no``, both from 0.
 
-        Rows that have the indicator, or a value up to ``threshold``, go to ``yes_child``; ``missing_yes`` tells
-        where missing values go. A score is ``base_value`` plus the ``leaf_value`` reached in each tree.
+        Rows go to ``yes_child`` if they have the indicator, a level in ``yes_levels`` or a value up to ``threshold``;
+        ``missing_yes`` tells where missing values go. A score is ``base_value`` plus each tree's ``leaf_value``.
         """
         base = F.lit(self.base.tolist())[F.col("tree_no") % len(self.base)]
         return number_nodes(self._nodes(), self.space, first=0).select(
@@ -98,6 +98,7 @@ class BoostedModel:
             "feature",
             "threshold",
             F.col("missing_left").alias("missing_yes"),
+            F.col("left_levels").alias("yes_levels"),
             F.col("left_child").alias("yes_child"),
             F.col("right_child").alias("no_child"),
             "gain",

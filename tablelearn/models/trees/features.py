@@ -21,7 +21,7 @@ from tablelearn.functions.numeric import finite
 from tablelearn.operators.encoding import LevelDictionary
 from tablelearn.operators.ordering import first_rows
 from tablelearn.operators.reshape import to_tall
-from tablelearn.runtime import small_table
+from tablelearn.runtime import concurrently, small_table
 
 ORDERED, NOMINAL, INDICATORS = range(3)
 INPUTS = "_inputs"
@@ -97,8 +97,11 @@ class FeatureSpace:
     def fit(cls, rows: DataFrame, features: TreeFeatures) -> Self:
         """Learn from ``rows``, which need no labels."""
         categories = [*features.nominal, *features.indicators]
-        dictionary = LevelDictionary.fit(rows, categories, null_is_level=features.null_is_level) if categories else None
-        cuts = _choose_cuts(rows, features.ordered, features.max_cuts) if features.ordered else []
+        dictionary, cuts = concurrently(
+            rows.sparkSession,
+            lambda: LevelDictionary.fit(rows, categories, null_is_level=features.null_is_level) if categories else None,
+            lambda: _choose_cuts(rows, features.ordered, features.max_cuts) if features.ordered else [],
+        )
         kinds = [ORDERED] * len(cuts) + [NOMINAL] * len(features.nominal) + [INDICATORS] * len(features.indicators)
         layout = Layout(kinds, [len(line) + 2 for line in cuts] + [dictionary.sizes[name] + 1 for name in categories], cuts)
 

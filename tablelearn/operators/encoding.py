@@ -5,7 +5,6 @@ Learned levels stay in DataFrames, so their number is not limited by any one mac
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import accumulate
 from typing import Self
 
@@ -17,7 +16,7 @@ from tablelearn.functions.columns import column, integer_array, quoted
 from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.ordering import number_rows
 from tablelearn.operators.reshape import to_tall
-from tablelearn.runtime import collect_bounded, fits_broadcast, materialize
+from tablelearn.runtime import collect_bounded, row_bytes, store, within_broadcast_limit
 
 MAX_CLASSES = 1_000
 MAX_WIDE_COLUMNS = 20_000
@@ -42,10 +41,12 @@ class LevelDictionary:
         table: One row per ``feature`` and ``level``, with its ``samples``, its ``level_no`` within the feature and
             its ``column_no`` when the indicator blocks of all features are put side by side.
         sizes: The number of levels of each feature.
+        small: True if the whole table may be broadcast; otherwise each feature's levels are measured on their own.
     """
 
     table: DataFrame
     sizes: dict[str, int]
+    small: bool | None = None
 
     @classmethod
     def fit(
@@ -62,20 +63,17 @@ class LevelDictionary:
         counted = tall.groupBy("feature", "level").agg(F.count("*").alias("samples"), place.alias("_place"))
         block = ordinal_code("feature", features, start=0)
         numbered = number_rows(counted, [block, "_place"], "column_no").drop("_place")
-        sizes = dict.fromkeys(features, 0) | dict(numbered.groupBy("feature").count().collect())
+        blocks = numbered.groupBy("feature").agg(F.count("*"), F.sum(row_bytes(numbered))).collect()
+        sizes = dict.fromkeys(features, 0) | {feature: levels for feature, levels, _ in blocks}
+        small = within_broadcast_limit(rows.sparkSession, sum(size_bytes for *_, size_bytes in blocks))
         columns_before = integer_array(accumulate(sizes.values(), initial=0))[block]
-        return cls(numbered.withColumn("level_no", F.col("column_no") - columns_before), sizes)
+        return cls(numbered.withColumn("level_no", F.col("column_no") - columns_before), sizes, small or None)
 
     @property
     def width(self) -> int:
         """The number of levels of all features together."""
         return sum(self.sizes.values())
 
-    @cached_property
-    def small(self) -> bool:
-        """Whether the dictionary may be broadcast."""
-        return fits_broadcast(self.table)
-
     def encode(self, rows: DataFrame, feature: str, output: str) -> DataFrame:
         """Add the number of each row's level; null for a level that was not learned."""
         levels = self._levels(feature).select(F.col("level").alias(feature), F.col("level_no").alias(output))
@@ -126,17 +124,19 @@ class RareLevelPool:
 
     Attributes:
         counts: The learned map: one row per value of ``feature``, null included, with its ``train_samples``.
+        small: Whether that map may be broadcast, if it has been measured.
     """
 
     counts: DataFrame
     feature: str
     min_samples: int = 2
+    small: bool | None = None
 
     @classmethod
     def fit(cls, rows: DataFrame, feature: str, min_samples: int = 2) -> Self:
         """Count the training rows of each level."""
-        counts = rows.groupBy(column(feature)).agg(F.count("*").alias("train_samples"))
-        return cls(materialize(counts), feature, min_samples)
+        counts = store(rows.groupBy(column(feature)).agg(F.count("*").alias("train_samples")))
+        return cls(counts.rows, feature, min_samples, counts.small)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``train_samples`` and the pooled level under two rules.

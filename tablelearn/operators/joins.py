@@ -5,12 +5,12 @@ Null keys match each other throughout, because a missing category is a category.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tablelearn.functions.columns import column, columns, integer_array
-from tablelearn.runtime import collect_bounded, fits_broadcast, materialize, small_table
+from tablelearn.runtime import collect_bounded, small_table, store
 
 # A key is salted if it may hold this share of the rows; there are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.002
@@ -22,19 +22,20 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` with a table that has one row per key.
 
-    The lookup is broadcast if it measures within the session's broadcast threshold. Beyond it both sides are
-    shuffled, and the rows of frequent keys are salted over all shuffle partitions.
+    The lookup is stored and measured, and broadcast if it is within the session's broadcast threshold. Beyond that
+    both sides are shuffled, and the rows of frequent keys are salted over all shuffle partitions.
 
     Args:
-        lookup: Evaluated once to be measured and once to be joined, so materialize it if it is costly.
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
-        small: The result of ``fits_broadcast`` for the lookup or a table that contains it, if already known.
+        small: Whether the lookup may be broadcast, if it is cut from a table that is already stored and measured.
     """
+    if small is None:
+        lookup, _, small = store(lookup)
     keys = [on] if isinstance(on, str) else list(on)
     aliases = [f"_lookup_key_{number}" for number in range(len(keys))]
     matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
     renamed = lookup.withColumnsRenamed(dict(zip(keys, aliases)))
-    if fits_broadcast(lookup) if small is None else small:
+    if small:
         return rows.join(F.broadcast(renamed), matches, how).drop(*aliases)
 
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -88,7 +89,7 @@ def flatten_hierarchy(leaves: DataFrame, parents: Sequence[tuple[DataFrame, str]
 def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Repeat the figures of each group on its rows. Without ``by``, ``summary`` is a one-row aggregate."""
     if by:
-        return lookup_join(rows, materialize(summary), by)
+        return lookup_join(rows, summary, by)
     (figures,) = collect_bounded(summary, 1, "summary rows")
     return rows.withColumns({field.name: F.lit(figures[field.name]).cast(field.dataType) for field in summary.schema})
 
@@ -111,12 +112,18 @@ def sliced_cogroup(
         index = index.join(table, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
         group.append("_slice")
         tasks += sum(row.slices - 1 for row in crowded)
-    # The groups are small in bytes but heavy in work, so the task count is fixed rather than left to coalescing.
-    return probes.repartition(tasks, *group).groupBy(*group).cogroup(index.repartition(tasks, *group).groupBy(*group))
+
+    def grouped(side: DataFrame) -> GroupedData:
+        # Fresh aliases, because Spark rejects a cogroup whose sides share columns of one ancestor.
+        side = side.select(*[column(name).alias(name) for name in side.columns])
+        # The groups are small in bytes but heavy in work, so the task count is not left to coalescing.
+        return side.repartition(tasks, *group).groupBy(*group)
+
+    return grouped(probes).cogroup(grouped(index))
 
 
 def _distinct_keys(rows: DataFrame, key: str) -> DataFrame:
-    return materialize(rows.select(column(key)).distinct())
+    return rows.select(column(key)).distinct()
 
 
 def _row_bucket(rows: DataFrame, buckets: Column | int) -> Column:

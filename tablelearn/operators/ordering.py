@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column, columns, integer_array
+from tablelearn.operators.joins import attach_summary
 from tablelearn.runtime import materialize
 
 # monotonically_increasing_id holds the partition above its lowest 33 bits and the row within it in those bits.
@@ -20,10 +21,13 @@ _ROW_BITS = 33
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], output: str, by: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1, without gaps. End ``order`` with a unique key to settle ties.
 
-    Without ``by`` the result is stored and sorted, so it is cheap to count and is written in order.
+    The result is stored and sorted, so it is cheap to count and is written in order.
     """
     if by:
-        return running_totals(rows, order, {output: F.lit(1)}, by)
+        numbered = number_rows(rows, [*by, *order], output)
+        starts = numbered.groupBy(*columns(by)).agg(F.min(column(output)).alias("_start"))
+        within_group = column(output) - F.col("_start") + 1
+        return attach_summary(numbered, starts, by).withColumn(output, within_group).drop("_start")
     placed = materialize(rows.orderBy(*columns(order)).withColumn(output, F.monotonically_increasing_id()))
     part = F.shiftright(column(output), _ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(part).count().collect())

@@ -20,7 +20,7 @@ from tablelearn.operators.sampling import DEFAULT_SEED, random_folds
 from tablelearn.plans.darts.linear import SVM_COSTS, SVM_TYPES, TunedLinear, tune_linear
 from tablelearn.plans.darts.neighbours import DEFAULT_K, MAX_K, search_throws, tune_k
 from tablelearn.plans.darts.throws import FOLDS, LINEAR_FEATURES, train_and_test, with_fixed_folds
-from tablelearn.runtime import materialize
+from tablelearn.runtime import concurrently, materialize
 from tablelearn.sources.outputs import publish
 
 # The customary numbers of the logistic variants. Types 0 and 7 are the primal and the dual form of one problem.
@@ -72,21 +72,25 @@ def classify_darts_stacked(
     per_model = to_tall(predictions, ["pred_knn", "pred_svm", "pred_stacked"], "model", "predicted", keep=["competitor"])
     out_of_fold = tuned.throws.dropna(subset="fold").select("throw_id", "fold", "competitor", "meta_knn", "meta_svm")
     with publish(spark, output_dir) as run:
-        run.tables(
+        return run.tables(
+            predictions=predictions,
             knn_scores=tuned.knn.fold_table(spark, "k"),
             svm_scores=tuned.svm.score_table(spark, "svm_type"),
             stack_scores=tuned.stack.score_table(spark, "logistic_type"),
             out_of_fold_predictions=out_of_fold,
             test_accuracy=accuracy(per_model, "competitor", "predicted", by=["model"]),
-        )
-        return run.table("predictions", predictions)
+        )["predictions"]
 
 
 def _tune_stack(train: DataFrame, test: DataFrame, seed: int) -> _TunedStack:
     train = random_folds(train, "throw_id", FOLDS, seed, stratify=["competitor"])
     throws = train.unionByName(test)
-    votes = search_throws(train, throws, MAX_K)
-    knn, svm = tune_k(votes, train), tune_linear(train, LINEAR_FEATURES, SVM_TYPES, SVM_COSTS)
+    votes, svm = concurrently(
+        train.sparkSession,
+        lambda: search_throws(train, throws, MAX_K),
+        lambda: tune_linear(train, LINEAR_FEATURES, SVM_TYPES, SVM_COSTS),
+    )
+    knn = tune_k(votes, train)
     throws, indicators = _with_base_labels(throws, votes, knn.best, svm.best)
     throws = materialize(throws)
     stack = tune_linear(throws.dropna(subset="fold"), [*LINEAR_FEATURES, *indicators], LOGISTIC_TYPES, LOGISTIC_COSTS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tablelearn.operators.encoding import LevelDictionary
 from tablelearn.operators.joins import attach_summary
 from tablelearn.operators.metrics import confusion_matrix
 from tablelearn.operators.ordering import number_rows
-from tablelearn.runtime import materialize
+from tablelearn.runtime import concurrently, materialize
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import GAMES, is_train, read_table
 
@@ -47,16 +48,16 @@ def predict_games_forest(spark: SparkSession, input_dir: str, output_dir: str |
     """
     games = read_table(spark, input_dir, GAMES)
     fitted, space = _training_set(games)
-    forest, explained = _fit(fitted, space, FOREST), _fit(fitted, space, IMPORTANCE_FOREST)
-    scored = space.dictionary.encode(forest.predict(games), "opponent", "known_opponent")
+    forest, explained = _fit_both(fitted, space)
+    games = space.dictionary.encode(games, "opponent", "known_opponent")
     with publish(spark, output_dir) as run:
-        run.tables(
-            out_of_bag_confusion=_confusion(_out_of_bag(forest, fitted)),
-            second_tree=forest.node_table(tree_no=2),
-            impurity_importance=explained.impurity_importance(),
-            permutation_importance=explained.permutation_importance(fitted, "game_id", "won"),
-        )
-        return run.table("predictions", _predictions(scored, "vote_share", required=[*NUMBERS, "known_opponent"]))
+        return run.tables(
+            predictions=lambda: _predictions(forest.predict(games), "vote_share", [*NUMBERS, "known_opponent"]),
+            out_of_bag_confusion=lambda: _confusion(_out_of_bag(forest, fitted)),
+            second_tree=lambda: forest.node_table(tree_no=2),
+            impurity_importance=explained.impurity_importance,
+            permutation_importance=lambda: explained.permutation_importance(fitted, "game_id", "won"),
+        )["predictions"]
 
 
 def predict_games_forest_one_hot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,13 +68,13 @@ def predict_games_forest_one_hot(spark: SparkSession, input_dir: str, output_dir
     """
     games = read_table(spark, input_dir, GAMES)
     fitted, space = _training_set(games, ONE_HOT_FEATURES)
-    forest = _fit(fitted, space, FOREST)
+    forest, explained = _fit_both(fitted, space)
     with publish(spark, output_dir) as run:
-        run.tables(
-            second_tree_importance=forest.impurity_importance(tree_no=2),
-            impurity_importance=_fit(fitted, space, IMPORTANCE_FOREST).impurity_importance(),
-        )
-        return run.table("predictions", _predictions(forest.predict(games), "probability", required=NUMBERS))
+        return run.tables(
+            predictions=lambda: _predictions(forest.predict(games), "probability", NUMBERS),
+            second_tree_importance=lambda: forest.impurity_importance(tree_no=2),
+            impurity_importance=explained.impurity_importance,
+        )["predictions"]
 
 
 def games_out_of_bag_votes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -120,6 +121,11 @@ def _fit(fitted: DataFrame, space: FeatureSpace, settings: ForestSettings) -> Fo
     return fit_forest(fitted, "game_id", "won", space, settings)
 
 
+def _fit_both(fitted: DataFrame, space: FeatureSpace) -> list[Forest]:
+    fits = [partial(_fit, fitted, space, settings) for settings in (FOREST, IMPORTANCE_FOREST)]
+    return concurrently(fitted.sparkSession, *fits)
+
+
 def _predictions(scored: DataFrame, score: str, required: Sequence[str]) -> DataFrame:
     complete = ~F.array_contains(F.array(*[F.col(name).isNull() for name in required]), True)
     prob_won = F.when(complete, F.col(score))

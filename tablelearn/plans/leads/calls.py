@@ -7,7 +7,6 @@ from tablelearn.models.logistic import LogisticModel
 from tablelearn.operators.joins import update_join
 from tablelearn.operators.ordering import number_rows
 from tablelearn.plans.leads.scoring import fit_penalised_model, read_model_leads, with_known_contact
-from tablelearn.runtime import materialize
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import LEAD_CALLS, LEADS, read_table
 
@@ -30,7 +29,7 @@ def last_calls(calls: DataFrame) -> DataFrame:
 
 def apply_call_outcomes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every called lead the contact and sale of its last call. Publishes the whole updated ``leads`` table."""
-    outcomes = materialize(last_calls(read_table(spark, input_dir, LEAD_CALLS)).drop("calls"))
+    outcomes = last_calls(read_table(spark, input_dir, LEAD_CALLS)).drop("calls")
     updated = update_join(read_table(spark, input_dir, LEADS).distinct(), outcomes, "lead_id")
     with publish(spark, output_dir) as run:
         return run.table("leads", updated).select("lead_id", "company_name", "contact", "sale", "last_call_id")

@@ -3,17 +3,21 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, NumericType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
 from tablelearn.functions.columns import column
 
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
+_FIXED_WIDTH = (NumericType, BooleanType)
 _BYTE_UNITS = {"": 1, "k": 2**10, "m": 2**20, "g": 2**30, "t": 2**40, "p": 2**50}
 
 
@@ -44,6 +48,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Stored(NamedTuple):
+    """Materialized rows, their number, and whether they are ``small`` enough to be broadcast."""
+
+    rows: DataFrame
+    size: int
+    small: bool
+
+
+def store(rows: DataFrame) -> Stored:
+    """Materialize ``rows`` and measure them on the way, at no extra pass."""
+    measured = Observation()
+    stored = materialize(rows.observe(measured, F.count("*").alias("rows"), F.sum(row_bytes(rows)).alias("bytes")))
+    figures = measured.get
+    return Stored(stored, figures["rows"], within_broadcast_limit(rows.sparkSession, figures["bytes"] or 0))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a summary that ought to be small, and fail rather than truncate it if it is not."""
     collected = rows.limit(limit + 1).collect()
@@ -59,15 +79,33 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table([pa.array(values) for values in columns], names=struct.names), struct)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` and tell whether it is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = table.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row takes in a join's hash table."""
+    sizes = (_value_bytes(column(field.name), field.dataType) for field in rows.schema)
+    return sum(sizes, F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
+
+
+def within_broadcast_limit(spark: SparkSession, size_bytes: int) -> bool:
+    """Whether a measured size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(amount) * _BYTE_UNITS[unit]
-    if limit < 0:
-        return False
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("bigint")
-    for field in table.schema:
-        if not isinstance(field.dataType, NumericType | BooleanType):
-            row_bytes += F.coalesce(F.octet_length(column(field.name).cast("string")), F.lit(0))
-    return (table.agg(F.sum(row_bytes)).collect()[0][0] or 0) <= limit
+    return size_bytes <= int(amount) * _BYTE_UNITS[unit]
+
+
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
+    """Run independent steps side by side, so that one's jobs fill the cores that another's leave idle."""
+    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+        futures = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [future.result() for future in futures]
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column | int:
+    if isinstance(data_type, _FIXED_WIDTH):
+        return _FIELD_BYTES
+    if isinstance(data_type, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), _FIELD_BYTES)
+    if isinstance(data_type, ArrayType) and isinstance(data_type.elementType, _FIXED_WIDTH):
+        content = _FIELD_BYTES * F.array_size(value)
+    else:
+        content = F.octet_length(value.cast("string"))
+    return _FIELD_BYTES + F.coalesce(content, F.lit(0))

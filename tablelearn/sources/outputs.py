@@ -5,15 +5,16 @@ the newest complete run, so a rerun replaces all the earlier outputs at once, a
 job may read what it published before. Superseded runs are left for the storage's retention rules to remove.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.operators.reshape import stack_tables
-from tablelearn.runtime import scratch_folder
+from tablelearn.runtime import concurrently, scratch_folder
 from tablelearn.sources.csv_files import read_csv, write_csv
 from tablelearn.sources.filesystem import child_names, create_marker, exists
 from tablelearn.sources.tables import SPLITS
@@ -26,29 +27,32 @@ _COMPLETE = "_SUCCESS"
 class Run:
     """The folder of one run. It has the layout of an input folder, so that jobs can be chained."""
 
+    spark: SparkSession
     folder: str
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write ``<name>.parquet`` and return the written table."""
+    def table(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
+        """Write ``<name>.parquet`` from rows, or from a function that builds them, and return the written table."""
+        rows = rows() if callable(rows) else rows
         path = f"{self.folder}/{name}.parquet"
         rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
-    def tables(self, **tables: DataFrame) -> None:
-        """Write each table under its name."""
-        for name, rows in tables.items():
-            rows.write.parquet(f"{self.folder}/{name}.parquet")
+    def tables(self, **tables: DataFrame | Callable[[], DataFrame]) -> dict[str, DataFrame]:
+        """Build and write several tables side by side, each under its name."""
+        steps = [partial(self.table, name, rows) for name, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.spark, *steps)))
 
     def csv(self, name: str, rows: DataFrame) -> DataFrame:
         """Write the folder ``<name>.csv`` and return the rows as they read back from it."""
         path = f"{self.folder}/{name}.csv"
         write_csv(rows, path)
-        return read_csv(rows.sparkSession, path, dict(rows.dtypes), multi_line=True)
+        return read_csv(self.spark, path, dict(rows.dtypes), multi_line=True)
 
     def csv_per_split(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>/train.csv`` and ``<name>/test.csv`` by ``split``, and return the rows as they read back."""
-        parts = {split: rows.filter(F.col("split") == split).drop("split") for split in SPLITS}
-        return stack_tables({split: self.csv(f"{name}/{split}", part) for split, part in parts.items()}, "split")
+        parts = {f"{name}/{split}": rows.filter(F.col("split") == split).drop("split") for split in SPLITS}
+        written = concurrently(self.spark, *[partial(self.csv, *part) for part in parts.items()])
+        return stack_tables(dict(zip(SPLITS, written)), "split")
 
 
 @contextmanager
@@ -58,7 +62,7 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Run]:
     Without an output folder, the run goes to a new folder in the session's shared storage.
     """
     output_dir = output_dir or scratch_folder(spark)
-    run = Run(_run_folder(output_dir, max(_run_numbers(spark, output_dir), default=0) + 1))
+    run = Run(spark, _run_folder(output_dir, max(_run_numbers(spark, output_dir), default=0) + 1))
     yield run
     create_marker(spark, f"{run.folder}/{_COMPLETE}")
 
