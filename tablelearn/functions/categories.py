@@ -10,6 +10,8 @@ from tablelearn.functions.columns import ColumnOrName, column
 
 def ordinal_code(value: ColumnOrName, levels: Sequence, start: int = 1) -> Column:
     """The position of a value in ``levels``, counted from ``start``; null if it is not listed."""
+    if not levels:
+        return F.lit(None).cast("int")
     position = F.array_position(F.lit(list(levels)), column(value)).cast("int")
     return F.when(position > 0, position + (start - 1))
 
@@ -19,6 +21,11 @@ def indicator(value: ColumnOrName, level: object) -> Column:
     return column(value).eqNullSafe(F.lit(level)).cast("int")
 
 
+def indicator_name(prefix: ColumnOrName, level: ColumnOrName) -> Column:
+    """The name of a level's indicator, such as City17, or CityNA for the null level."""
+    return F.concat(column(prefix), F.coalesce(column(level).cast("string"), F.lit("NA")))
+
+
 def indicator_array(position: ColumnOrName, width: int) -> Column:
     """``width`` zeros with a 1 at ``position``, counted from 1; all zeros for a null position."""
     at = column(position).cast("int")

@@ -39,7 +39,7 @@ def log_loss(logit: ColumnOrName, is_positive: ColumnOrName) -> Column:
 def argmax_label(scores: Sequence[ColumnOrName], labels: Sequence) -> Column:
     """The label of the highest score. The first one wins a tie, and null scores never win."""
     if not labels:
-        return F.lit(None)
+        return F.lit(None).cast("string")
     listed = F.array(*columns(scores))
     position = F.array_position(listed, F.array_max(listed)).cast("int")
     return F.get(F.lit(list(labels)), position - 1)

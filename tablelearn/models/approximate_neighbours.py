@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column
+from tablelearn.models.arrays import even_lists, lists_to_matrix
 from tablelearn.operators.ordering import first_rows, number_rows
 from tablelearn.operators.sampling import DEFAULT_SEED, random_order
 from tablelearn.runtime import materialize, store
@@ -42,14 +43,15 @@ def approximate_neighbours(
         label among the neighbours, the smallest if several are.
     """
     typed = rows.select(column(key).cast("bigint"), column(vector), column(label).cast("int"))
-    vectors, total, _ = store(typed.toDF("id", "vector", "label"))
+    vectors, total, *_ = store(typed.toDF("id", "vector", "label"))
     found = rows.sparkSession.createDataFrame([], _NEIGHBOURS)
     if total > 1:
         probes = vectors.orderBy(*random_order("id", seed)).limit(_PROBES).toArrow()
         allowed = (1 + max_excess) * _exact_distance_sum(vectors, probes, k)
         is_probe = F.col("id").isin(probes["id"].to_pylist())
+        centre = np.median(lists_to_matrix(probes["vector"]), axis=0)
         for sweep in range(_MAX_SWEEPS):
-            candidates = _sweep(vectors, total, _matrix(probes["vector"]), k, np.random.default_rng([seed, sweep]))
+            candidates = _sweep(vectors, total, centre, k, np.random.default_rng([seed, sweep]))
             merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
             candidates = candidates.unionByName(found) if sweep else candidates
             found = materialize(candidates.groupBy("id").agg(F.slice(merged, 1, k).alias("neighbours")))
@@ -75,25 +77,23 @@ def approximate_neighbours(
     )
 
 
-def _sweep(vectors: DataFrame, total: int, probes: np.ndarray, k: int, random: np.random.Generator) -> DataFrame:
+def _sweep(vectors: DataFrame, total: int, centre: np.ndarray, k: int, random: np.random.Generator) -> DataFrame:
     """For each of several random orders, every vector's nearest neighbours within its block."""
-    centre = np.median(probes, axis=0)
-    directions = random.standard_normal((probes.shape[1], _ORDERS_PER_SWEEP * _SIGNATURE_BITS))
+    directions = random.standard_normal((len(centre), _ORDERS_PER_SWEEP * _SIGNATURE_BITS))
 
     @F.arrow_udf("array<bigint>")
     def signatures(batch: pa.Array) -> pa.Array:
-        signs = ((_matrix(batch) - centre) @ directions > 0).reshape(-1, _SIGNATURE_BITS)
+        signs = ((lists_to_matrix(batch) - centre) @ directions > 0).reshape(-1, _SIGNATURE_BITS)
         # Read as a Gray code, so that neighbouring signatures differ in a single sign.
         numbers = (signs.cumsum(axis=1) % 2) @ (1 << np.arange(_SIGNATURE_BITS)[::-1])
-        return pa.ListArray.from_arrays(np.arange(0, len(numbers) + 1, _ORDERS_PER_SWEEP, np.int32), numbers)
+        return even_lists(numbers, _ORDERS_PER_SWEEP)
 
     def search_block(block: pa.Table) -> pa.Table:
         block = block.sort_by("id")
         nearest, distance = _nearest(block, block, min(k, len(block) - 1))
         fields = [distance.ravel(), *(np.asarray(block[name])[nearest.ravel()] for name in ("id", "label"))]
         entries = pa.StructArray.from_arrays(fields, ["distance", "neighbour_id", "label"])
-        offsets = np.arange(0, nearest.size + 1, nearest.shape[1], np.int32)
-        return pa.table({"id": block["id"], "neighbours": pa.ListArray.from_arrays(offsets, entries)})
+        return pa.table({"id": block["id"], "neighbours": even_lists(entries, nearest.shape[1])})
 
     cores = vectors.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, total // max(4 * k, min(MAX_BLOCK_VECTORS, total // 8)))
@@ -102,7 +102,8 @@ def _sweep(vectors: DataFrame, total: int, probes: np.ndarray, k: int, random: n
     placed = number_rows(signed, ["order", "signature", F.xxhash64("order", "id"), "id"], "position")
     placed = placed.select("id", F.expr(f"cast(position - 1 as decimal(19,0)) * {blocks} div {total}").alias("block"))
     tasks = max(cores, math.ceil(_ORDERS_PER_SWEEP * blocks / 100))
-    return vectors.join(placed, "id").repartition(tasks, "block").groupBy("block").applyInArrow(search_block, _NEIGHBOURS)
+    spread = vectors.join(placed, "id").repartition(tasks, "block")
+    return spread.groupBy("block").applyInArrow(search_block, _NEIGHBOURS)
 
 
 def _exact_distance_sum(vectors: DataFrame, probes: pa.Table, k: int) -> float:
@@ -113,21 +114,17 @@ def _exact_distance_sum(vectors: DataFrame, probes: pa.Table, k: int) -> float:
             _, distance = _nearest(probes, batch, min(k, len(batch)))
             yield pa.record_batch({"probe": np.indices(distance.shape)[0].ravel(), "distance": distance.ravel()})
 
-    distances = vectors.mapInArrow(nearest_per_batch, "probe bigint, distance double").filter(F.col("distance") < math.inf)
-    return first_rows(distances, ["distance"], k, "place", by=["probe"]).agg(F.sum("distance")).first()[0]
+    distances = vectors.mapInArrow(nearest_per_batch, "probe bigint, distance double")
+    nearest = first_rows(distances.filter(F.col("distance") < math.inf), ["distance"], k, "place", by=["probe"])
+    return nearest.agg(F.sum("distance")).first()[0]
 
 
 def _nearest(queries: pa.Table, others: pa.Table | pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions of each query's k nearest others and their distances; a vector is infinitely far from itself."""
-    asked, held = _matrix(queries["vector"]), _matrix(others["vector"])
+    asked, held = lists_to_matrix(queries["vector"]), lists_to_matrix(others["vector"])
     itself = np.asarray(queries["id"])[:, None] == np.asarray(others["id"])
     centre = held.mean(axis=0)
     closeness = (asked - centre) @ (held - centre).T - ((held - centre) ** 2).sum(axis=1) / 2
     nearest = np.argpartition(np.where(itself, np.inf, -closeness), k - 1, axis=1)[:, :k]
     distance = np.sqrt(((asked[:, None] - held[nearest]) ** 2).sum(axis=2))
     return nearest, np.where(np.take_along_axis(itself, nearest, axis=1), np.inf, distance)
-
-
-def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    whole = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return np.asarray(whole.flatten(), dtype=np.float64).reshape(len(whole), -1)

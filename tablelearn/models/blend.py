@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column, columns
-from tablelearn.operators.target_encoding import TargetEncoder, encode_out_of_fold
+from tablelearn.operators.target_encoding import TargetEncoder
 from tablelearn.runtime import materialize
 
 # The candidates for each level's half-trust count, from 1/8 to 4,096 in steps of the square root of two.
@@ -39,7 +39,8 @@ class LevelBlend:
         features = [f"{level}_{figure}" for level in levels for figure in ("count", "mean")]
         # Rows with the same features get the same prediction, so their count and mean are all that matters.
         cells = materialize(
-            encode_out_of_fold(rows, levels, target)
+            TargetEncoder.fit_out_of_fold(rows, levels, target)
+            .transform(rows)
             .groupBy(*columns(features))
             .agg(F.count("*").alias("rows"), F.avg(column(target)).alias("target"))
         )

@@ -38,11 +38,6 @@ def add_up(results: list[Sequence[np.ndarray]], parameters: Any = None) -> list[
     return [sum(arrays) for arrays in zip(*results)]
 
 
-def to_matrix(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
-    """The named columns as a matrix of doubles with one row per table row."""
-    return np.column_stack([np.asarray(table[name], dtype=np.float64) for name in names])
-
-
 class Blocks:
     """Checkpointed and cached blocks of training rows. Leaving a ``with`` block releases the cache.
 
@@ -56,8 +51,8 @@ class Blocks:
         pack: Callable[[pa.Table], Any],
         order: Sequence[ColumnOrName],
         min_task_rows: int,
-        by_range: bool = False,
         block_rows: int = BLOCK_ROWS,
+        by_range: bool = False,
     ):
         """Spread the rows evenly over tasks and turn about every ``block_rows`` of them into a block with ``pack``.
 
@@ -66,7 +61,7 @@ class Blocks:
             min_task_rows: Below this many rows, starting a task costs more than the work that it does.
             by_range: Give every block a contiguous range of ``order`` instead of a hashed share.
         """
-        rows, self.size, _ = store(rows)
+        rows, self.size, *_ = store(rows)
         if not self.size:
             raise ValueError("There are no rows to train on.")
         worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.size / min_task_rows))
@@ -82,6 +77,10 @@ class Blocks:
         return self
 
     def __exit__(self, *error: object) -> None:
+        self.release()
+
+    def release(self) -> None:
+        """Free the cache."""
         self._boxes.unpersist()
 
     def aggregator(self, kernel: Kernel, merge: Merge = add_up) -> Callable[[Any], Any]:
@@ -112,7 +111,7 @@ class Blocks:
             return (_boxed(change(block)) for block in _unboxed(batches))
 
         updated = materialize(self._boxes.mapInArrow(changed, _BOX)).persist()
-        self._boxes.unpersist()
+        self.release()
         self._boxes = updated
 
     def to_rows(self, unpack: Callable[[Any], pa.RecordBatch], schema: str) -> DataFrame:
@@ -141,7 +140,7 @@ def _job_parameters() -> Any:
 
 
 def _boxed(content: Any, part: int = 0) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "box": pa.array([pickle.dumps(content)], pa.binary())})
+    return pa.record_batch({"part": pa.array([part], pa.int32()), "box": [pickle.dumps(content)]})
 
 
 def _unboxed(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:

@@ -4,8 +4,12 @@ Each minimises a penalty on all weights, bias included, plus a cost times the su
 folds and classes are fitted together, so a cross-validated grid takes as many passes as its slowest single fit.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -16,13 +20,13 @@ from pyspark.sql import functions as F
 from tablelearn.functions.categories import ordinal_code
 from tablelearn.functions.columns import columns
 from tablelearn.functions.numeric import argmax_label, weighted_sum
-from tablelearn.models.blocks import Blocks, to_matrix
+from tablelearn.models.arrays import to_matrix
+from tablelearn.models.blocks import Blocks
+from tablelearn.models.losses import CRAMMER_SINGER, LOSSES, binary_sums, joint_sums
 from tablelearn.models.newton import LossSums, minimise
 from tablelearn.models.selection import FoldCount
 from tablelearn.operators.encoding import class_labels
 
-# The first three fit each class against the rest; the last fits all classes jointly.
-LOGISTIC, HINGE, SQUARED_HINGE, CRAMMER_SINGER = LOSSES = ("logistic", "hinge", "squared_hinge", "crammer_singer")
 PENALTIES = ("l2", "l1")
 
 _NO_FOLD = 0
@@ -60,7 +64,7 @@ class LinearModel:
     def prediction(self) -> Column:
         """The class with the highest score; the smallest wins a tie."""
         scores = [weighted_sum(self.features, weights, bias) for *weights, bias in self.weights]
-        return argmax_label(scores, self.classes).cast("string")
+        return argmax_label(scores, self.classes)
 
 
 @dataclass(frozen=True)
@@ -78,9 +82,12 @@ class LinearFit:
 
 
 class _Problem(NamedTuple):
+    """One minimisation over ``size`` weights."""
+
     setting: LinearSetting
     left_out: int
     positive_class: int
+    size: int
 
 
 def fit_linear(
@@ -94,67 +101,65 @@ def fit_linear(
     if not classes:
         return dict.fromkeys(settings, LinearFit(LinearModel(features, [], [], []), {}, []))
     problems = {
-        (setting, left_out): [
-            _Problem(setting, left_out, number) for number in range(1 if setting.loss == CRAMMER_SINGER else len(classes))
-        ]
+        (setting, left_out): _problems(setting, left_out, len(classes), len(features) + 1)
         for setting in settings
         for left_out in range(folds + 1)
     }
-
-    def pack(table: pa.Table) -> list[tuple[int, int, np.ndarray]]:
-        """Groups of rows that share a fold and a class, small enough to stay in the processor's cache."""
-        inputs = np.column_stack([to_matrix(table, features), np.ones(len(table))])
-        kinds, kind_of_row = np.unique(to_matrix(table, ["_fold", "_class"]), axis=0, return_inverse=True)
-        groups = [(*map(int, kind), inputs[kind_of_row == number]) for number, kind in enumerate(kinds)]
-        return [(*kind, x[at : at + _GROUP_ROWS]) for *kind, x in groups for at in range(0, len(x), _GROUP_ROWS)]
-
     coded = rows.select(
         *columns([key, *features]),
         (F.col("fold") if folds else F.lit(1)).alias("_fold"),
         ordinal_code(label, classes, start=0).alias("_class"),
     )
-    shape = (len(classes), len(features) + 1)
-    sizes = {problem: shape[0] * shape[1] // len(parts) for parts in problems.values() for problem in parts}
-    with Blocks(coded, pack, [key], 1 + _MIN_TASK_WORK // (len(problems) * len(classes))) as blocks:
-        solved = _solve_together(blocks.aggregator(_loss_sums), sizes)
-        weights = {name: np.reshape([solved[part][0] for part in parts], shape) for name, parts in problems.items()}
-        counts = _validate(blocks, weights, settings, folds)
-
-    def model(setting: LinearSetting, left_out: int) -> LinearModel:
-        objectives = np.resize([solved[part][1] for part in problems[setting, left_out]], len(classes))
-        return LinearModel(features, classes, weights[setting, left_out].tolist(), objectives.tolist())
-
-    return {
-        setting: LinearFit(
-            model(setting, _NO_FOLD), {fold: model(setting, fold) for fold in range(1, folds + 1)}, counts[setting]
-        )
-        for setting in settings
-    }
-
-
-def _solve_together(run_pass: Callable, sizes: dict[_Problem, int]) -> dict[_Problem, tuple[np.ndarray, float]]:
-    """Advance all unfinished fits by one request per pass."""
-    fits = {problem: minimise(size, problem.setting.penalty, problem.setting.cost) for problem, size in sizes.items()}
+    min_task_rows = math.ceil(_MIN_TASK_WORK / (len(problems) * len(classes)))
+    with Blocks(coded, partial(_group_rows, features), [key], min_task_rows) as blocks:
+        solved = _solve_together(blocks.aggregator(_loss_sums), chain.from_iterable(problems.values()))
+        models = {}
+        for name, parts in problems.items():
+            weights, objectives = zip(*(solved[part] for part in parts))
+            weights, objectives = np.reshape(weights, (len(classes), -1)), np.resize(objectives, len(classes))
+            models[name] = LinearModel(features, classes, weights.tolist(), objectives.tolist())
+        fold_models = {setting: {fold: models[setting, fold] for fold in range(1, folds + 1)} for setting in settings}
+        counts = _validate(blocks, fold_models, folds)
+    return {one: LinearFit(models[one, _NO_FOLD], fold_models[one], counts[one]) for one in settings}
+
+
+def _problems(setting: LinearSetting, left_out: int, classes: int, width: int) -> list[_Problem]:
+    if setting.loss == CRAMMER_SINGER:
+        return [_Problem(setting, left_out, positive_class=0, size=classes * width)]
+    return [_Problem(setting, left_out, number, width) for number in range(classes)]
+
+
+def _group_rows(features: Sequence[str], table: pa.Table) -> list[tuple[int, int, np.ndarray]]:
+    """A block: groups of rows that share a fold and a class, each small enough to stay in the processor's cache."""
+    inputs = np.column_stack([to_matrix(table, features), np.ones(len(table))])
+    fold, own_class, groups = np.asarray(table["_fold"]), np.asarray(table["_class"]), []
+    for kind in sorted(set(zip(fold.tolist(), own_class.tolist()))):
+        alike = inputs[(fold == kind[0]) & (own_class == kind[1])]
+        groups += [(*kind, part) for part in np.array_split(alike, math.ceil(len(alike) / _GROUP_ROWS))]
+    return groups
+
+
+def _solve_together(run_pass: Callable, problems: Iterable[_Problem]) -> dict[_Problem, tuple[np.ndarray, float]]:
+    """Advance all unfinished fits by one request per pass. Returns their weights and objectives."""
+    fits = {problem: minimise(problem.size, problem.setting.penalty, problem.setting.cost) for problem in problems}
     waiting, solved = {problem: next(fit) for problem, fit in fits.items()}, {}
     while waiting:
-        batches = {loss: batch for loss in LOSSES if (batch := [one for one in waiting if one.setting.loss == loss])}
-        request = {
-            loss: [np.array(part) for part in zip(*[(*waiting[one], one.left_out, one.positive_class) for one in batch])]
-            for loss, batch in batches.items()
-        }
-        for batch, answers in zip(batches.values(), run_pass(request)):
-            for problem, answer in zip(batch, answers):
-                derivatives = answer[3:].reshape(-1, sizes[problem])
-                try:
-                    waiting[problem] = fits[problem].send(LossSums(*answer[:3], derivatives[0], derivatives[1:]))
-                except StopIteration as finished:
-                    solved[problem] = finished.value
-                    del waiting[problem]
+        batches = defaultdict(dict)
+        for problem, (weights, smoothing) in waiting.items():
+            batches[problem.setting.loss][problem] = (weights, smoothing, problem.left_out, problem.positive_class)
+        request = {loss: [np.array(field) for field in zip(*batch.values())] for loss, batch in batches.items()}
+        for problem, answer in zip(chain(*batches.values()), chain(*run_pass(request))):
+            derivatives = answer[3:].reshape(-1, problem.size)
+            try:
+                waiting[problem] = fits[problem].send(LossSums(*answer[:3], derivatives[0], derivatives[1:]))
+            except StopIteration as finished:
+                solved[problem] = finished.value
+                del waiting[problem]
     return solved
 
 
 def _loss_sums(block: list, request: dict[str, list[np.ndarray]]) -> list[np.ndarray]:
-    """For each loss, one row per problem with the fields of :class:`LossSums` laid end to end."""
+    """For each loss, the sums of every fit over the block's rows outside the fold that it leaves out."""
     answers = []
     for loss, (weights, smoothing, left_out, positive_class) in request.items():
         size = weights.shape[1]
@@ -164,59 +169,20 @@ def _loss_sums(block: list, request: dict[str, list[np.ndarray]]) -> list[np.nda
             if not fits.any():
                 continue
             if loss == CRAMMER_SINGER:
-                sums[fits] += _joint_sums(inputs, own_class, weights[fits], smoothing[fits, None])
+                sums[fits] += joint_sums(inputs, own_class, weights[fits], smoothing[fits])
             else:
-                sign = np.where(positive_class[fits, None] == own_class, 1.0, -1.0)
-                sums[fits] += _binary_sums(loss, inputs, sign, weights[fits], smoothing[fits, None])
+                sign = np.where(positive_class[fits] == own_class, 1.0, -1.0)
+                sums[fits] += binary_sums(loss, inputs, sign, weights[fits], smoothing[fits])
         answers.append(sums)
     return answers
 
 
-def _binary_sums(loss: str, inputs: np.ndarray, sign: np.ndarray, weights: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
-    margin = (sign * weights) @ inputs.T
-    if loss == SQUARED_HINGE:
-        shortfall = np.maximum(1 - margin, 0)
-        value, slope, curvature = (shortfall**2).sum(axis=1), 2 * shortfall, 2.0 * (shortfall > 0)
-    else:
-        # The smoothed hinge is the logistic loss, moved to a margin of one and sharpened.
-        shortfall, width = (1 - margin, smoothing) if loss == HINGE else (-margin, np.ones_like(smoothing))
-        odds = np.exp(-np.minimum(np.abs(shortfall) / width, 100))
-        lesser, hinge = odds / (1 + odds), np.maximum(shortfall, 0).sum(axis=1)
-        value = hinge + width[:, 0] * np.log1p(odds).sum(axis=1)
-        slope, curvature = np.where(shortfall > 0, 1 - lesser, lesser), lesser * (1 - lesser) / width
-    exact, gap = (hinge, (np.abs(shortfall) * lesser).sum(axis=1)) if loss == HINGE else (value, 0 * value)
-    return np.column_stack([value, exact, gap, -sign * (slope @ inputs), curvature @ _outer_products(inputs)])
-
-
-def _joint_sums(inputs: np.ndarray, own_class: int, weights: np.ndarray, smoothing: np.ndarray) -> np.ndarray:
-    """The Crammer-Singer loss, with the maximum over the classes smoothed into a softmax."""
-    problems, width = len(weights), inputs.shape[1]
-    scores = (weights.reshape(-1, width) @ inputs.T).reshape(problems, -1, len(inputs))
-    classes = np.eye(scores.shape[1])[:, :, None]
-    violation = scores - scores[:, own_class, None] + 1 - classes[own_class]
-    worst = violation.max(axis=1)
-    share = np.exp(np.maximum((violation - worst[:, None]) / smoothing[:, None], -100))
-    total = share.sum(axis=1)
-    share /= total[:, None]
-    exact = worst.sum(axis=1)
-    gradient = (share - classes[own_class]) @ inputs
-    curvature = share[:, :, None] * (classes - share[:, None])
-    hessian = curvature.reshape(-1, len(inputs)) @ _outer_products(inputs)
-    hessian = hessian.reshape(problems, len(classes), len(classes), width, width).swapaxes(2, 3)
-    value, gap = exact + smoothing[:, 0] * np.log(total).sum(axis=1), exact - (share * violation).sum(axis=(1, 2))
-    return np.column_stack([value, exact, gap, gradient.reshape(problems, -1), hessian.reshape(problems, -1) / smoothing])
-
-
-def _outer_products(inputs: np.ndarray) -> np.ndarray:
-    return (inputs[:, :, None] * inputs[:, None, :]).reshape(len(inputs), -1)
-
-
 def _validate(
-    blocks: Blocks, weights: dict[tuple, np.ndarray], settings: Sequence[LinearSetting], folds: int
+    blocks: Blocks, fold_models: dict[LinearSetting, dict[int, LinearModel]], folds: int
 ) -> dict[LinearSetting, list[FoldCount]]:
     """Count every setting's right answers on each fold in one pass."""
     if not folds:
-        return {setting: [] for setting in settings}
+        return {setting: [] for setting in fold_models}
 
     def count_hits(block: list, by_fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         samples, correct = np.zeros(folds, np.int64), np.zeros(by_fold.shape[:2], np.int64)
@@ -225,9 +191,9 @@ def _validate(
             correct[fold - 1] += ((by_fold[fold - 1] @ inputs.T).argmax(axis=1) == own_class).sum(axis=1)
         return samples, correct
 
-    by_fold = np.array([[weights[setting, fold] for setting in settings] for fold in range(1, folds + 1)])
+    by_fold = np.array([[models[fold].weights for models in fold_models.values()] for fold in range(1, folds + 1)])
     samples, correct = blocks.aggregator(count_hits)(by_fold)
     return {
         setting: [FoldCount(at + 1, int(samples[at]), int(hits[at])) for at in range(folds) if samples[at]]
-        for setting, hits in zip(settings, correct.T)
+        for setting, hits in zip(fold_models, correct.T)
     }

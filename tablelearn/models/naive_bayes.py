@@ -102,7 +102,7 @@ class NaiveBayes:
         }
         scored = to_tall(totals, by_alpha, "alpha", "posterior", keep=keys)
         each = [F.col("posterior")[at] for at in positions]
-        predicted = argmax_label(each, self.categories).cast("string")
+        predicted = argmax_label(each, self.categories)
         return softmax(scored, each, "posterior", _TIE_MARGIN).withColumn("predicted", predicted)
 
     def save(self, path: str) -> None:
@@ -136,14 +136,15 @@ class NaiveBayes:
         totals = self.term_counts.groupBy("left_out").agg(F.count("*"), *map(F.sum, absent))
         sums = {left_out: values for left_out, _, *values in totals.collect()}
 
-        def score(left_out: int, number: int, position: int) -> float:
+        def score(left_out: int, number: int, position: int) -> float | None:
+            """Null for a category that the model never saw, which therefore never wins."""
             sizes = self.sizes[left_out]
             if not sizes[position]:
-                return -math.inf
+                return None
             return math.log(sizes[position] / sum(sizes)) + (float(sums[left_out][number]) if sums else 0.0)
 
         return {
-            (alpha, at): _by_left_out({left_out: score(left_out, number, at) for left_out in self.sizes if any(self.sizes[left_out])})
+            (alpha, at): _by_left_out({left_out: score(left_out, number, at) for left_out in self.sizes})
             for number, (alpha, at) in enumerate(wanted)
         }
 
@@ -153,6 +154,6 @@ def _present_terms(documents: DataFrame, terms: str) -> DataFrame:
     return documents.withColumn("term", F.explode_outer(F.array_distinct(column(terms)))).drop(terms)
 
 
-def _by_left_out(values: dict[int, float]) -> Column:
-    listed = F.lit([values.get(left_out) for left_out in range(max(values, default=0) + 1)]).cast("array<double>")
+def _by_left_out(values: dict[int, float | None]) -> Column:
+    listed = F.lit([values.get(left_out) for left_out in range(max(values) + 1)]).cast("array<double>")
     return F.get(listed, F.col("left_out"))

@@ -8,7 +8,7 @@ k answers every smaller k and every fold.
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -20,18 +20,18 @@ from pyspark.sql import functions as F
 from tablelearn.functions.categories import ordinal_code
 from tablelearn.functions.columns import column, columns
 from tablelearn.functions.numeric import argmax_label
-from tablelearn.models.blocks import to_matrix
+from tablelearn.models.arrays import grouped_lists, to_matrix
 from tablelearn.models.selection import FoldCount
-from tablelearn.models.tiling import Tiling
+from tablelearn.models.tiling import Tiling, nearest_points
 from tablelearn.operators.encoding import class_labels
 from tablelearn.operators.joins import lookup_join, sliced_cogroup
 from tablelearn.runtime import materialize, store
 
-MAX_TILE_POINTS = 100_000
+MAX_TILE_POINTS = 50_000
 _MIN_TILE_POINTS = 200
-_SAMPLE_PER_TILE = 32
+_SAMPLE_PER_TILE = 64
 _MAX_SAMPLE = 4_000_000
-_MAX_DISTANCES_AT_ONCE = 2_000_000
+_FOUND = "radius double, other_tiles array<int>, distance array<double>, label array<int>, count array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -56,10 +56,10 @@ class NeighbourVotes:
         """Find the neighbours of all queries. Both tables have finite features and a ``fold``, which may be null."""
         axes = [f"_x{number}" for number in range(len(features))]
         position = [column(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
-        points, total, _ = store(train.groupBy(*position, "fold", column(label).alias("label")).count())
-        classes = class_labels(points, "label")
-        points = points.withColumn("label", ordinal_code("label", classes, start=0) if classes else F.lit(0))
-        found = _find_neighbours(points, total, queries.select(*position, "fold").distinct(), axes, max_k)
+        counted = store(train.groupBy(*position, "fold", column(label).alias("label")).count())
+        classes = class_labels(counted.rows, "label")
+        points = counted.rows.withColumn("label", ordinal_code("label", classes, start=0))
+        found = _find_neighbours(points, counted.size, queries.select(*position, "fold").distinct(), axes, max_k)
         outcomes = _count_votes(found, [*axes, "fold"], classes, max_k).withColumnsRenamed(dict(zip(axes, features)))
         return cls(materialize(outcomes), features, label, max_k)
 
@@ -90,35 +90,32 @@ def _find_neighbours(points: DataFrame, total: int, queries: DataFrame, axes: Se
     cores = points.sparkSession.sparkContext.defaultParallelism
     tile_points = min(MAX_TILE_POINTS, max(_MIN_TILE_POINTS, 8 * k, total // cores))
     # The sample only places the borders between tiles; results are exact wherever they lie.
-    one_in = max(1, tile_points // _SAMPLE_PER_TILE, math.ceil(total / _MAX_SAMPLE))
-    sample = points.filter(F.pmod(F.xxhash64(*points.columns), one_in) == 0).select(*axes).limit(2 * _MAX_SAMPLE)
-    tiling = Tiling(to_matrix(sample.toArrow(), axes), _SAMPLE_PER_TILE)
+    one_in = max(tile_points // _SAMPLE_PER_TILE, math.ceil(total / _MAX_SAMPLE))
+    sample = points.filter(F.pmod(F.xxhash64(*points.columns), one_in) == 0).select(*axes)
+    tiling = Tiling(to_matrix(sample.toArrow(), axes), max(8, tile_points // one_in))
 
     @F.arrow_udf("int")
     def home_tile(position: pa.Array) -> pa.Array:
         return pa.array(tiling.home(to_matrix(pa.RecordBatch.from_struct_array(position), axes)))
 
-    def search_tile(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
-        positions, radius = to_matrix(asked, axes), np.asarray(asked["radius"]).copy()
-        query, point, distance = _nearest(to_matrix(asked, [*axes, "fold"]), to_matrix(held, [*axes, "fold"]), radius, k)
-        seeker, tile = tiling.within(positions, radius)
-        elsewhere = tile != key[0].as_py()
-        lists = {
-            "radius": radius,
-            **_lists(len(asked), seeker[elsewhere], other_tiles=tile[elsewhere].astype(np.int32)),
-            **_lists(len(asked), query, distance=distance, **{name: np.asarray(held[name])[point] for name in ("label", "count")}),
-        }
-        return pa.table({name: asked[name] for name in [*axes, "fold"]} | lists)
-
-    schema = (
-        f"{queries.schema.toDDL()}, radius double, other_tiles array<int>,"
-        " distance array<double>, label array<int>, count array<bigint>"
-    ).replace(" NOT NULL", "")
-    index = points.withColumn("tile", home_tile(F.struct(*axes)))
+    def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
+        seekers, radius = to_matrix(asked, [*axes, "fold"]), np.asarray(asked["radius"]).copy()
+        seeker, point, distance = nearest_points(seekers, to_matrix(held, [*axes, "fold"]), radius, k)
+        traveller, tile = tiling.within(seekers[:, :-1], radius)
+        elsewhere = tile != np.asarray(asked["tile"])[traveller]
+        voters = {"distance": distance} | {name: np.asarray(held[name])[point] for name in ("label", "count")}
+        return pa.table(
+            {name: asked[name] for name in [*axes, "fold"]}
+            | {"radius": radius}
+            | grouped_lists(len(asked), traveller[elsewhere], {"other_tiles": tile[elsewhere]})
+            | grouped_lists(len(asked), seeker, voters)
+        )
 
     def search(probes: DataFrame) -> DataFrame:
-        tasks = max(min(cores, len(tiling)), total // MAX_TILE_POINTS)
-        return sliced_cogroup(probes, index, "tile", F.lit(1), 2 * tile_points, tasks).applyInArrow(search_tile, schema)
+        index = points.withColumn("tile", home_tile(F.struct(*axes)))
+        tasks = max(min(cores, tiling.size), total // MAX_TILE_POINTS)
+        paired = sliced_cogroup(probes, index, "tile", F.lit(1), 2 * tile_points, tasks)
+        return paired.applyInArrow(search_tile, "".join(f"{axis} double, " for axis in axes) + f"fold int, {_FOUND}")
 
     placed = materialize(queries.withColumns({"tile": home_tile(F.struct(*axes)), "radius": F.lit(math.inf)}))
     at_home = materialize(search(placed))
@@ -126,7 +123,7 @@ def _find_neighbours(points: DataFrame, total: int, queries: DataFrame, axes: Se
 
 
 def _count_votes(found: DataFrame, query: Sequence[str], classes: Sequence[str], max_k: int) -> DataFrame:
-    """Walk outwards over each query's distinct distances, keeping a running count per class."""
+    """Walk outwards over the rings of equal distance around each query, keeping a running count per class."""
     names = [f"_votes_{number}" for number in range(max(len(classes), 1))]
     per_class = [F.sum(F.when(F.col("label") == at, F.col("count")).otherwise(0)) for at in range(len(names))]
     rings = (
@@ -136,59 +133,19 @@ def _count_votes(found: DataFrame, query: Sequence[str], classes: Sequence[str],
         .groupBy(*query, "distance")
         .agg(F.sum("count").alias("ring"), *[votes.alias(name) for votes, name in zip(per_class, names)])
     )
-    inwards = Window.partitionBy(*query).orderBy("distance").rowsBetween(Window.unboundedPreceding, 0)
+    outwards = Window.partitionBy(*query).orderBy("distance")
+    so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = rings.withColumns(
-        {name: F.sum(name).over(inwards) for name in names}
-        | {"voters": F.sum("ring").over(inwards)}
-        | {"further": F.lead("ring").over(Window.partitionBy(*query).orderBy("distance"))}
+        {name: F.sum(name).over(so_far) for name in names}
+        | {"voters": F.sum("ring").over(so_far), "is_last": F.lead("ring").over(outwards).isNull()}
     )
     first_k = F.col("voters") - F.col("ring") + 1
-    last_k = F.when(F.col("further").isNull(), max_k).otherwise(F.least("voters", F.lit(max_k)))
+    last_k = F.when(F.col("is_last"), max_k).otherwise(F.least("voters", F.lit(max_k)))
     return running.filter(first_k <= max_k).select(
         *query,
         first_k.cast("int").alias("first_k"),
         last_k.cast("int").alias("last_k"),
-        argmax_label(names, classes).cast("string").alias("predicted"),
+        argmax_label(names, classes).alias("predicted"),
         F.array_max(F.array(*names)).alias("votes"),
         "voters",
     )
-
-
-def _nearest(queries: np.ndarray, points: np.ndarray, radius: np.ndarray, k: int) -> list[np.ndarray]:
-    """Each query's k nearest points and their ties within its squared ``radius``, which is tightened in place.
-
-    The last column of both matrices is the fold. Returns query indexes, point indexes and squared distances.
-    """
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    cells = Tiling(points[:, :-1], max(64, 6 * k))
-    query_cell, point_cell = cells.home(queries[:, :-1]), cells.home(points[:, :-1])
-    for cell in np.unique(query_cell):
-        asking = np.flatnonzero(query_cell == cell)
-        for batch, distances in _distances(queries, asking, points[point_cell == cell]):
-            radius[batch] = np.fmin(radius[batch], _kth_smallest(distances, k))
-        box = queries[asking, :-1]
-        outside = np.maximum(np.maximum(box.min(axis=0) - points[:, :-1], points[:, :-1] - box.max(axis=0)), 0)
-        nearby = np.flatnonzero(sum(outside.T**2) <= radius[asking].max())
-        for batch, distances in _distances(queries, asking, points[nearby]):
-            radius[batch] = np.fmin(radius[batch], _kth_smallest(distances, k))
-            row, place = np.nonzero(distances <= radius[batch, None])
-            found.append((batch[row], nearby[place], distances[row, place]))
-    return [np.concatenate(part) for part in zip(*found)]
-
-
-def _distances(queries: np.ndarray, asking: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Squared distances in batches of bounded size; NaN between rows of the same fold."""
-    for batch in np.array_split(asking, 1 + len(asking) * len(points) // _MAX_DISTANCES_AT_ONCE):
-        *gaps, fold_gap = (asked[:, None] - held for asked, held in zip(queries[batch].T, points.T))
-        yield batch, np.where(fold_gap == 0, np.nan, sum(gap * gap for gap in gaps))
-
-
-def _kth_smallest(distances: np.ndarray, k: int) -> np.ndarray | float:
-    return np.partition(distances, k - 1, axis=1)[:, k - 1] if distances.shape[1] >= k else np.nan
-
-
-def _lists(count: int, owner: np.ndarray, /, **values: np.ndarray) -> dict[str, pa.Array]:
-    """For each of ``count`` rows, the list of the values that it owns."""
-    order = np.argsort(owner, kind="stable")
-    offsets = np.searchsorted(owner[order], np.arange(count + 1)).astype(np.int32)
-    return {name: pa.ListArray.from_arrays(offsets, flat[order]) for name, flat in values.items()}

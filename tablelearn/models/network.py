@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column, columns
 from tablelearn.functions.numeric import logistic, weighted_sum
-from tablelearn.models.blocks import Blocks, to_matrix
+from tablelearn.models.arrays import to_matrix
+from tablelearn.models.blocks import Blocks
 from tablelearn.operators.probabilities import softmax
 from tablelearn.runtime import small_table
 from tablelearn.sources.filesystem import exists
@@ -105,7 +106,7 @@ class NetworkTrainer:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._blocks.__exit__(*error)
+        self._blocks.release()
 
     def evaluate(self, network: Network) -> Evaluation:
         """One pass over all rows."""
@@ -157,7 +158,8 @@ def weight_table(spark: SparkSession, **values: Sequence) -> DataFrame:
         for unit_no, units in enumerate(zip(*layers), start=1)
         for input_no, numbers in enumerate(zip(*units))
     ]
-    return small_table(spark, rows, "layer int, unit int, input_no int, " + ", ".join(f"{name} double" for name in values))
+    figures = ", ".join(f"{name} double" for name in values)
+    return small_table(spark, rows, f"layer int, unit int, input_no int, {figures}")
 
 
 def _unit_inputs(layer: Sequence[Sequence[float]], values: Sequence[Column]) -> list[Column]:

@@ -76,7 +76,9 @@ def _penalty(weights: np.ndarray, penalty: str) -> float:
     return np.abs(weights).sum() if penalty == "l1" else weights @ weights / 2
 
 
-def _direction(weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalty: str) -> tuple[np.ndarray, float]:
+def _direction(
+    weights: np.ndarray, gradient: np.ndarray, hessian: np.ndarray, penalty: str
+) -> tuple[np.ndarray, float]:
     """The step to the minimum of the local quadratic model, and the decrease that its slope promises."""
     identity = np.eye(len(weights))
     if penalty == "l2":

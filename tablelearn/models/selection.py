@@ -1,14 +1,16 @@
 """Choosing among settings by cross-validation."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import product
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablelearn.runtime import small_table
+from tablelearn.runtime import concurrently, small_table
 
 
 class FoldCount(NamedTuple):
@@ -24,6 +26,18 @@ def parameter_grid(*values: Iterable) -> dict[int, tuple]:
     return dict(enumerate(product(*map(sorted, values)), start=1))
 
 
+def predict_out_of_fold(
+    rows: DataFrame, folds: int, fit_and_predict: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """Cross-validate any model, also one of MLlib, on rows that have a ``fold`` from 1 to ``folds``.
+
+    ``fit_and_predict(others, own)`` is called for all folds side by side, and its results are stacked.
+    """
+    pairs = [(rows.filter(F.col("fold") != fold), rows.filter(F.col("fold") == fold)) for fold in range(1, folds + 1)]
+    predicted = concurrently(rows.sparkSession, *[partial(fit_and_predict, *pair) for pair in pairs])
+    return reduce(DataFrame.unionByName, predicted)
+
+
 @dataclass(frozen=True)
 class GridSearch:
     """The fold counts of each numbered setting.

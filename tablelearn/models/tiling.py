@@ -1,15 +1,26 @@
-"""A partition of space into boxes with similar numbers of points, which adapts to dense and empty areas."""
+"""A partition of space into boxes with similar numbers of points, and the neighbour search within one box.
+
+Distances are squared. All of them add up their axes in the same order, so that rounding can never put a point
+nearer than the border in front of it.
+"""
 
 from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 
+_MAX_DISTANCES_AT_ONCE = 2_000_000
+
 
 class Tiling:
-    """Boxes made by repeated cuts along one axis, as in a k-d tree. Tile numbers have gaps."""
+    """Tiles made by repeated cuts along one axis, as in a k-d tree, so they adapt to dense and empty areas.
+
+    Attributes:
+        size: The number of tiles, which are numbered from 0.
+    """
 
     def __init__(self, points: np.ndarray, tile_points: int):
-        """Cut until no box has more than ``tile_points`` of the given points, unless they all coincide."""
+        """Cut until no tile has more than ``tile_points`` of the given points, unless they all coincide."""
         nodes, waiting = [], deque([points])
         while waiting:
             part = waiting.popleft()
@@ -21,35 +32,56 @@ class Tiling:
             above = part[:, cut[0]] >= cut[1]
             waiting += [part[~above], part[above]]
         self._axis, self._cut, self._lower_child = map(np.array, zip(*nodes))
-
-    def __len__(self) -> int:
-        return int((self._lower_child < 0).sum())
+        self._tile = np.cumsum(self._lower_child < 0, dtype=np.int32) - 1
+        self.size = int(self._tile[-1]) + 1
 
     def home(self, points: np.ndarray) -> np.ndarray:
         """The tile that holds each point."""
-        tile = np.zeros(len(points), np.int32)
-        while len(moving := np.flatnonzero(self._lower_child[tile] >= 0)):
-            node = tile[moving]
-            tile[moving] = self._lower_child[node] + (points[moving, self._axis[node]] >= self._cut[node])
-        return tile
+        reached = np.zeros(len(points), int)
+        while len(moving := np.flatnonzero(self._lower_child[reached] >= 0)):
+            node = reached[moving]
+            reached[moving] = self._lower_child[node] + (points[moving, self._axis[node]] >= self._cut[node])
+        return self._tile[reached]
 
-    def within(self, points: np.ndarray, squared_radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a point's index and a tile that comes within that point's radius."""
         found = [(np.empty(0, int), np.empty(0, int))]
-        point, node, squared_gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros(points.shape)
+        point, node, gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros(points.shape)
         while len(point):
             inner = self._lower_child[node] >= 0
             found.append((point[~inner], node[~inner]))
-            point, node, squared_gaps = point[inner], node[inner], squared_gaps[inner]
-            gap = points[point, self._axis[node]] - self._cut[node]
-            across = squared_gaps.copy()
-            across[np.arange(len(point)), self._axis[node]] = gap * gap
-            crosses = across.cumsum(axis=1)[:, -1] <= squared_radius[point]
-            near, far = self._lower_child[node] + (gap >= 0), self._lower_child[node] + (gap < 0)
+            point, node, gaps = point[inner], node[inner], gaps[inner]
+            offset = points[point, self._axis[node]] - self._cut[node]
+            gaps_across = gaps.copy()
+            gaps_across[np.arange(len(point)), self._axis[node]] = offset * offset
+            crosses = sum(gaps_across.T) <= radius[point]
+            near, far = self._lower_child[node] + (offset >= 0), self._lower_child[node] + (offset < 0)
             point, node = np.concatenate([point, point[crosses]]), np.concatenate([near, far[crosses]])
-            squared_gaps = np.concatenate([squared_gaps, across[crosses]])
-        point, tile = map(np.concatenate, zip(*found))
-        return point, tile
+            gaps = np.concatenate([gaps, gaps_across[crosses]])
+        point, node = map(np.concatenate, zip(*found))
+        return point, self._tile[node]
+
+
+def nearest_points(queries: np.ndarray, points: np.ndarray, radius: np.ndarray, k: int) -> list[np.ndarray]:
+    """Each query's k nearest points and their ties within its ``radius``, which is tightened in place.
+
+    The last column of both matrices is the fold. Returns query indexes, point indexes and distances.
+    """
+    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
+    cells, axes = Tiling(points[:, :-1], max(64, 4 * k)), np.ascontiguousarray(points[:, :-1].T)
+    query_cell, point_cell = cells.home(queries[:, :-1]), cells.home(points[:, :-1])
+    for cell in np.unique(query_cell):
+        asking = np.flatnonzero(query_cell == cell)
+        # The cell's own points bound the radius, and with it which other points are worth comparing.
+        for batch, distances in _distances(queries, asking, points[np.flatnonzero(point_cell == cell)]):
+            radius[batch] = np.fmin(radius[batch], _kth_smallest(distances, k))
+        to_box = sum((line - line.clip(asked.min(), asked.max())) ** 2 for line, asked in zip(axes, queries[asking].T))
+        nearby = np.flatnonzero(to_box <= radius[asking].max())
+        for batch, distances in _distances(queries, asking, points[nearby]):
+            radius[batch] = np.fmin(radius[batch], _kth_smallest(distances, k))
+            row, place = np.nonzero(distances <= radius[batch, None])
+            found.append((batch[row], nearby[place], distances[row, place]))
+    return [np.concatenate(part) for part in zip(*found)]
 
 
 def _even_cut(points: np.ndarray) -> tuple[int, float] | None:
@@ -59,3 +91,14 @@ def _even_cut(points: np.ndarray) -> tuple[int, float] | None:
     axis = np.lexsort((ordered[-1] - ordered[0], ordered[-1 - quarter] - ordered[quarter]))[-1]
     rises = 1 + np.flatnonzero(ordered[1:, axis] > ordered[:-1, axis])
     return (axis, ordered[rises[np.abs(rises - len(points) / 2).argmin()], axis]) if len(rises) else None
+
+
+def _distances(queries: np.ndarray, asking: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distances in batches of bounded size; NaN between rows of the same fold."""
+    for batch in np.array_split(asking, 1 + len(asking) * len(points) // _MAX_DISTANCES_AT_ONCE):
+        *gaps, fold_gap = (asked[:, None] - held for asked, held in zip(queries[batch].T, points.T))
+        yield batch, np.where(fold_gap == 0, np.nan, sum(gap * gap for gap in gaps))
+
+
+def _kth_smallest(distances: np.ndarray, k: int) -> np.ndarray | float:
+    return np.partition(distances, k - 1, axis=1)[:, k - 1] if distances.shape[1] >= k else np.nan

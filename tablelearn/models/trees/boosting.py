@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column
-from tablelearn.models.blocks import BLOCK_ROWS
+from tablelearn.models.arrays import even_lists
 from tablelearn.models.selection import best_round
 from tablelearn.models.trees.features import INPUTS, FeatureSpace
-from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_totals, node_batch, number_nodes
+from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_shares, node_batch, number_nodes
 from tablelearn.models.trees.nodes import Nodes, descend_all, new_roots, uniform
 from tablelearn.models.trees.splits import SplitRule
-from tablelearn.models.trees.training import TreeTrainer, row_seed
-from tablelearn.operators.joins import attach_summary
+from tablelearn.models.trees.training import Entries, TreeTrainer, row_seed
 from tablelearn.operators.sampling import DEFAULT_SEED
 from tablelearn.runtime import small_table
 
@@ -79,8 +78,7 @@ class BoostedModel:
         @F.arrow_udf("array<double>")
         def outputs(inputs: pa.Array) -> pa.Array:
             scores = _add_rounds(np.tile(base[:, None], len(inputs)), layout.codes(inputs), rounds)
-            offsets = np.arange(0, scores.size + 1, len(base), np.int32)
-            return pa.ListArray.from_arrays(offsets, _prediction(loss, scores).T.ravel())
+            return even_lists(_prediction(loss, scores).T.ravel(), len(base))
 
         predicted = outputs(INPUTS) if loss == SOFTMAX else outputs(INPUTS)[0]
         return self.space.encode(rows).withColumn(output, predicted).drop(INPUTS)
@@ -109,22 +107,15 @@ class BoostedModel:
 
     def importance(self) -> DataFrame:
         """Each feature's ``splits``, and its shares of all splits (``frequency``), of ``gain`` and of ``cover``."""
-        totals = feature_totals(self._nodes(), self.space)
-        shares = {"frequency": "splits", "gain": "gain", "cover": "weight"}
-        overall = totals.agg(*[F.sum(name).alias(f"all_{name}") for name in shares.values()])
-        return attach_summary(totals, overall).select(
-            "feature",
-            "splits",
-            *[F.coalesce(F.try_divide(name, f"all_{name}"), F.lit(0.0)).alias(share) for share, name in shares.items()],
-        )
+        return feature_shares(self._nodes(), self.space)
 
     def _nodes(self) -> DataFrame:
         outputs = len(self.base)
-        batches = [
+        listed = pa.Table.from_batches(
             node_batch(nodes, self.space.layout, nodes.tree + number * outputs).filter(nodes.tree < outputs)
             for number, nodes in enumerate(self.rounds)
-        ]
-        return self.space.names.sparkSession.createDataFrame(pa.Table.from_batches(batches).combine_chunks(), NODE_SCHEMA)
+        )
+        return self.space.names.sparkSession.createDataFrame(listed.combine_chunks(), NODE_SCHEMA)
 
 
 def fit_boosted(
@@ -169,7 +160,13 @@ class _Booster(TreeTrainer):
     """Boosts model 0 on all rows and model f on the rows outside fold f. Tree m * outputs + k belongs to model m."""
 
     def __init__(
-        self, rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, settings: BoostingSettings, folds: int
+        self,
+        rows: DataFrame,
+        key: str,
+        target: ColumnOrName,
+        space: FeatureSpace,
+        settings: BoostingSettings,
+        folds: int,
     ):
         rows = rows.withColumns(
             {"_seed": row_seed(key, settings.seed), "_fold": F.col("fold"), "_target": column(target).cast("double")}
@@ -187,8 +184,7 @@ class _Booster(TreeTrainer):
             SplitRule(settings.max_depth, max(settings.min_child_weight, unit), settings.l2, candidates),
             partial(_prepare_block, settings.loss, settings.classes, folds + 1, unit),
             partial(_gradient_entries, settings.loss, settings.row_sample, unit),
-            _MIN_TASK_WORK // ((folds + 1) * settings.classes * settings.max_depth),
-            BLOCK_ROWS,
+            min_task_rows=math.ceil(_MIN_TASK_WORK / ((folds + 1) * settings.classes * settings.max_depth)),
         )
         self._space, self._settings, self._rounds, self._stored = space, settings, [], 0
         self._fitted_rows, target_sums = self.blocks.aggregator(_model_totals)(None)
@@ -253,7 +249,7 @@ def _starting_scores(loss: str, rows: np.ndarray, target_sums: np.ndarray) -> np
     return np.log((target_sums + 0.5) / (rows - target_sums + 0.5 if loss == LOGISTIC else rows + 0.5))
 
 
-def _gradient_entries(loss: str, row_sample: float, unit: float, block: SimpleNamespace, context: tuple) -> tuple:
+def _gradient_entries(loss: str, row_sample: float, unit: float, block: SimpleNamespace, context: tuple) -> Entries:
     """Per tree and pattern, the residual and curvature of this round's sampled rows; and each model's errors."""
     base, newer_rounds, round_no = context
     predicted = _prediction(loss, _add_rounds(block.scores, block.codes, newer_rounds) + base[:, :, None])
@@ -269,7 +265,7 @@ def _gradient_entries(loss: str, row_sample: float, unit: float, block: SimpleNa
     residual = target_sums - rows * (np.round(predicted / unit) * unit)
     curvature = rows * (np.maximum(np.round(_curvature(loss, predicted) / unit), 1) * unit)
     used = np.flatnonzero(curvature * block.fitted[:, None])
-    return *np.divmod(used, len(rows)), [residual.ravel()[used], curvature.ravel()[used]], squared_errors
+    return Entries(*np.divmod(used, len(rows)), [residual.ravel()[used], curvature.ravel()[used]], squared_errors)
 
 
 def _store_scores(rounds: Sequence[Nodes], block: SimpleNamespace) -> SimpleNamespace:
@@ -280,7 +276,8 @@ def _store_scores(rounds: Sequence[Nodes], block: SimpleNamespace) -> SimpleName
 def _add_rounds(scores: np.ndarray, codes: np.ndarray, rounds: Sequence[Nodes]) -> np.ndarray:
     """Add each round's leaf values to scores whose last axis is the rows and whose other axes are the trees."""
     for nodes in rounds:
-        scores = scores + nodes.value[descend_all(nodes, codes, math.prod(scores.shape[:-1]))].reshape(scores.shape)
+        leaves = descend_all(nodes, codes, trees=math.prod(scores.shape[:-1]))
+        scores = scores + nodes.value.take(leaves).reshape(scores.shape)
     return scores
 
 

@@ -12,12 +12,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.categories import ordinal_code
+from tablelearn.functions.categories import indicator_name, ordinal_code
 from tablelearn.functions.columns import column, integer_array
 from tablelearn.functions.numeric import finite
+from tablelearn.models.arrays import lists_to_matrix
 from tablelearn.operators.encoding import LevelDictionary
 from tablelearn.operators.ordering import first_rows
 from tablelearn.operators.reshape import to_tall
@@ -25,8 +26,7 @@ from tablelearn.runtime import concurrently, small_table
 
 ORDERED, NOMINAL, INDICATORS = range(3)
 INPUTS = "_inputs"
-
-_CUT_SAMPLE = 1_000
+MAX_BINS = 1_000
 
 
 @dataclass(frozen=True)
@@ -38,14 +38,14 @@ class TreeFeatures:
         nominal: Categories, split into two sets of levels.
         indicators: Categories in which each level is a feature of its own, with the prefix of their names.
         null_is_level: Whether a null category is a level. If not, it is treated like an unseen one.
-        max_cuts: The most thresholds per ordered column. A column with no more values than this keeps them all.
+        max_bins: The most ranges that an ordered column is cut into. With no more values, each gets its own.
     """
 
     ordered: Sequence[str] = ()
     nominal: Sequence[str] = ()
     indicators: Mapping[str, str] = field(default_factory=dict)
     null_is_level: bool = True
-    max_cuts: int = 255
+    max_bins: int = 256
 
     @property
     def columns(self) -> list[str]:
@@ -74,8 +74,7 @@ class Layout:
 
     def codes(self, inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Turn encoded rows into a matrix of codes with one line per column."""
-        whole = inputs.combine_chunks() if isinstance(inputs, pa.ChunkedArray) else inputs
-        values = np.asarray(whole.flatten()).reshape(len(whole), len(self.kinds)).T
+        values = lists_to_matrix(inputs).T
         binned = [np.where(np.isnan(line), 0, 1 + cuts.searchsorted(line)) for cuts, line in zip(self.cuts, values)]
         return np.array([*binned, *values[len(binned) :]], dtype=np.int32)
 
@@ -100,20 +99,12 @@ class FeatureSpace:
         dictionary, cuts = concurrently(
             rows.sparkSession,
             lambda: LevelDictionary.fit(rows, categories, null_is_level=features.null_is_level) if categories else None,
-            lambda: _choose_cuts(rows, features.ordered, features.max_cuts) if features.ordered else [],
+            lambda: _choose_cuts(rows, features.ordered, features.max_bins) if features.ordered else [],
         )
         kinds = [ORDERED] * len(cuts) + [NOMINAL] * len(features.nominal) + [INDICATORS] * len(features.indicators)
-        layout = Layout(kinds, [len(line) + 2 for line in cuts] + [dictionary.sizes[name] + 1 for name in categories], cuts)
-
-        whole_columns = [*features.ordered, *features.nominal]
-        names = small_table(rows.sparkSession, enumerate(whole_columns), "feature_no bigint, feature string")
-        if features.indicators:
-            block = ordinal_code("feature", list(features.indicators), start=0)
-            first = integer_array(layout.first_features[len(whole_columns) :])[block]
-            prefix = F.lit(list(features.indicators.values()))[block]
-            name = F.concat(prefix, F.coalesce(F.col("level").cast("string"), F.lit("NA")))
-            names = names.union(dictionary.table.filter(block.isNotNull()).select(first + F.col("level_no") - 1, name))
-        return cls(features, layout, dictionary, names)
+        sizes = [len(line) + 2 for line in cuts] + [dictionary.sizes[name] + 1 for name in categories]
+        layout = Layout(kinds, sizes, cuts)
+        return cls(features, layout, dictionary, _feature_names(rows.sparkSession, features, layout, dictionary))
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the ``INPUTS`` array: ordered values, NaN where missing, and then level numbers."""
@@ -125,15 +116,32 @@ class FeatureSpace:
         return rows.withColumn(INPUTS, F.array(*values)).drop(*numbers.values())
 
 
-def _choose_cuts(rows: DataFrame, names: Sequence[str], max_cuts: int) -> list[np.ndarray]:
+def _feature_names(
+    spark: SparkSession, features: TreeFeatures, layout: Layout, dictionary: LevelDictionary | None
+) -> DataFrame:
+    whole_columns = [*features.ordered, *features.nominal]
+    names = small_table(spark, enumerate(whole_columns), "feature_no bigint, feature string")
+    if not features.indicators:
+        return names
+    block = ordinal_code("feature", list(features.indicators), start=0)
+    feature_no = integer_array(layout.first_features[len(whole_columns) :])[block] + F.col("level_no") - 1
+    name = indicator_name(F.lit(list(features.indicators.values()))[block], "level")
+    return names.union(dictionary.table.filter(block.isNotNull()).select(feature_no, name))
+
+
+def _choose_cuts(rows: DataFrame, names: Sequence[str], max_bins: int) -> list[np.ndarray]:
     """Thresholds that follow each column's distribution and, unlike a quantile sketch, not its row order.
 
-    Distinct values run a race whose speed is their frequency (Efraimidis and Spirakis, 2006), timed by a hash.
+    Distinct values run a race whose speed is their frequency (Efraimidis and Spirakis, 2006), timed by a hash, and
+    the cuts lie halfway between the winners. Values race in single precision, where rounding noise has no say.
     """
-    values = {at: finite(column(name).cast("double")) for at, name in enumerate(names)}
+    values = {at: finite(column(name).cast("float").cast("double")) for at, name in enumerate(names)}
     counted = to_tall(rows, values, "column", "value").dropna().groupBy("column", "value").count()
     finish = -F.log(F.xxhash64("value") / 2.0**64 + 0.5) / F.col("count")
-    winners = first_rows(counted, [finish, "value"], _CUT_SAMPLE, "place", by=["column"])
+    winners = first_rows(counted, [finish, "value"], MAX_BINS, "place", by=["column"])
     found = dict(winners.groupBy("column").agg(F.collect_list("value")).collect())
-    samples = [np.sort(np.array(found.get(at, []), dtype=float)) for at in range(len(names))]
-    return [sample[np.linspace(0, len(sample) - 1, min(len(sample), max_cuts)).round().astype(int)] for sample in samples]
+    cuts = []
+    for sample in (np.sort(found.get(at, [])) for at in range(len(names))):
+        kept = sample[np.linspace(0, len(sample) - 1, min(len(sample), max_bins)).round().astype(int)]
+        cuts.append((kept[:-1] + kept[1:]) / 2)
+    return cuts

@@ -43,12 +43,18 @@ def node_batch(nodes: Nodes, layout: Layout, tree_no: np.ndarray) -> pa.RecordBa
     )
 
 
-def feature_totals(nodes: DataFrame, space: FeatureSpace) -> DataFrame:
-    """For every ``feature``, used or not: its ``splits``, their ``gain`` and the ``weight`` passing through them."""
-    used = nodes.filter(F.col("left").isNotNull()).select("feature_no", F.lit(1).alias("splits"), "gain", "weight")
-    totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("splits", "gain", "weight")]
-    named = used.unionByName(space.names, allowMissingColumns=True)
-    return materialize(named.groupBy("feature_no").agg(F.collect_list("feature")[0].alias("feature"), *totals))
+def feature_shares(nodes: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Every ``feature`` with its ``splits`` and its shares of all splits (``frequency``), ``gain`` and ``cover``.
+
+    Cover is the weight that passes through splits. The largest gain comes first, and unused features have zeros.
+    """
+    used = nodes.dropna(subset="left").select("feature_no", F.lit(1).alias("splits"), "gain", "weight")
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("splits", "gain", "weight")]
+    totals = materialize(space.names.join(used.groupBy("feature_no").agg(*sums), "feature_no", "left").fillna(0))
+    overall = totals.agg(*sums).first()
+    sources = {"frequency": "splits", "gain": "gain", "cover": "weight"}
+    shares = [(F.col(source) / (overall[source] or 1)).alias(name) for name, source in sources.items()]
+    return totals.select("feature", "splits", *shares).orderBy(F.desc("gain"), "feature")
 
 
 def number_nodes(nodes: DataFrame, space: FeatureSpace, first: int) -> DataFrame:
@@ -59,19 +65,19 @@ def number_nodes(nodes: DataFrame, space: FeatureSpace, first: int) -> DataFrame
     nodes = number_rows(nodes, ["depth", "node"], "node_no", by=["tree_no"])
     nodes = materialize(nodes.withColumn("node_no", F.col("node_no") + (first - 1)))
     # Siblings differ only in the last bit of their seeds, so the right child directly follows the left.
-    children = nodes.select(
-        "tree_no", (F.col("depth") - 1).alias("depth"), F.col("node").alias("left"), F.col("node_no").alias("left_child")
+    children = nodes.selectExpr(
+        "tree_no", "depth - 1 AS depth", "node AS `left`", "node_no AS left_child", "node_no + 1 AS right_child"
     )
-    linked = nodes.join(children, ["tree_no", "depth", "left"], "left").withColumn("right_child", F.col("left_child") + 1)
-    linked = lookup_join(linked, space.names, "feature_no")
+    linked = lookup_join(nodes.join(children, ["tree_no", "depth", "left"], "left"), space.names, "feature_no")
     if not space.features.nominal:
         return linked.withColumn("left_levels", F.lit(None).cast("array<string>"))
 
     feature_no = ordinal_code("feature", space.features.nominal, start=len(space.features.ordered)).cast("bigint")
     levels = space.dictionary.table.select(feature_no.alias("feature_no"), "level_no", F.col("level").cast("string"))
+    levels = levels.dropna(subset="feature_no")
     listed = nodes.select("tree_no", "node_no", "feature_no", F.explode("left_codes").alias("level_no"))
     named = (
-        lookup_join(listed, levels.dropna(subset="feature_no"), ["feature_no", "level_no"], small=space.dictionary.small)
+        lookup_join(listed, levels, ["feature_no", "level_no"], small=space.dictionary.small)
         .groupBy("tree_no", "node_no")
         .agg(F.sort_array(F.collect_list(F.struct("level")))["level"].alias("left_levels"))
     )

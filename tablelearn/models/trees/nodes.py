@@ -17,6 +17,7 @@ import numpy as np
 Nodes = SimpleNamespace
 
 _FIELDS = ("tree", "depth", "seed", "sums", "left", "column", "low", "high", "gain", "widened")
+_SHALLOW_DEPTH = 5
 
 
 def scramble(values: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
@@ -33,17 +34,11 @@ def uniform(values: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     return scramble(values, salt) * 2.0**-64
 
 
-def new_leaves(tree: np.ndarray, depth: np.ndarray, seed: np.ndarray, sums: np.ndarray) -> Nodes:
-    """Nodes without splits."""
-    blank = {"left": np.int32(-1), "column": np.int32(0), "low": np.int32(0), "high": np.int32(0), "gain": 0.0}
-    fields = {name: np.full(len(tree), value) for name, value in (blank | {"widened": False}).items()}
-    return Nodes(tree=tree, depth=depth, seed=seed, sums=sums, members=np.empty(0, np.int64), **fields)
-
-
 def new_roots(count: int, seed: int, sums: int) -> Nodes:
     """The roots of ``count`` trees, each with room for ``sums`` figures."""
     tree = np.arange(count, dtype=np.int32)
-    return new_leaves(tree, np.zeros_like(tree), scramble(scramble(seed, 0), tree), np.zeros((count, sums)))
+    fields = _leaf_fields(tree, np.zeros_like(tree), scramble(scramble(seed, 0), tree), np.zeros((count, sums)))
+    return Nodes(members=np.empty(0, np.int64), **fields)
 
 
 def take_leaves(nodes: Nodes, which: np.ndarray) -> Nodes:
@@ -51,14 +46,26 @@ def take_leaves(nodes: Nodes, which: np.ndarray) -> Nodes:
     return Nodes(members=np.empty(0, np.int64), **{name: getattr(nodes, name)[which] for name in _FIELDS})
 
 
-def append(nodes: Nodes, others: Nodes) -> np.ndarray:
-    """Add ``others`` at the end of ``nodes`` and return the indexes that they get there."""
-    offset = len(nodes.left)
-    for name in _FIELDS:
-        setattr(nodes, name, np.concatenate([getattr(nodes, name), getattr(others, name)]))
-    nodes.left[offset:][others.left >= 0] += offset
-    nodes.members = np.concatenate([nodes.members, others.members + (offset << 32)])
-    return offset + np.arange(len(others.left))
+def add_children(nodes: Nodes, parents: np.ndarray, left_sums: np.ndarray) -> np.ndarray:
+    """Append two leaves under each parent, dividing its sums between them, and return their indexes."""
+    parent, children = np.repeat(parents, 2), len(nodes.left) + np.arange(2 * len(parents))
+    sums = nodes.sums[parent]
+    sums[::2], sums[1::2] = left_sums, sums[1::2] - left_sums
+    seed = scramble(nodes.seed[parent], 0) << np.uint64(1)
+    seed[1::2] += np.uint64(1)
+    nodes.left[parents] = children[::2]
+    for name, values in _leaf_fields(nodes.tree[parent], nodes.depth[parent] + 1, seed, sums).items():
+        setattr(nodes, name, np.concatenate([getattr(nodes, name), values]))
+    return children
+
+
+def list_members(nodes: Nodes, parents: np.ndarray, codes: np.ndarray) -> None:
+    """Make ``codes[low : high + 1]`` the listed members of each parent."""
+    lengths = nodes.high[parents] - nodes.low[parents] + 1
+    places = np.repeat(nodes.low[parents] - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
+    added = np.sort(np.repeat(parents, lengths) << 32 | codes[places])
+    nodes.members = np.sort(np.concatenate([nodes.members, added]), kind="stable")
+    nodes.high[parents] = -1
 
 
 def descend(nodes: Nodes, codes: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
@@ -82,5 +89,23 @@ def descend(nodes: Nodes, codes: np.ndarray, row: np.ndarray, node: np.ndarray)
 
 def descend_all(nodes: Nodes, codes: np.ndarray, trees: int) -> np.ndarray:
     """The leaf of every row in each of the first ``trees`` trees, as a matrix with one line per tree."""
-    root, row = np.indices((trees, codes.shape[1])).reshape(2, -1)
-    return descend(nodes, codes, row, root).reshape(trees, -1)
+    if len(nodes.members) or nodes.depth.max() > _SHALLOW_DEPTH:
+        root, row = np.indices((trees, codes.shape[1])).reshape(2, -1)
+        return descend(nodes, codes, row, root).reshape(trees, -1)
+
+    # In shallow trees, testing every split on whole columns is far cheaper than following each row's own path.
+    def leaves_below(node: int) -> np.ndarray:
+        left, line = nodes.left[node], codes[nodes.column[node]]
+        if left < 0:
+            return np.int32(node)
+        on_right = leaves_below(left + 1)
+        return on_right + ((line >= nodes.low[node]) & (line <= nodes.high[node])) * (leaves_below(left) - on_right)
+
+    return np.array([np.broadcast_to(leaves_below(root), codes.shape[1]) for root in range(trees)])
+
+
+def _leaf_fields(tree: np.ndarray, depth: np.ndarray, seed: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
+    zero = np.int32(0)
+    unsplit = {"left": np.int32(-1), "column": zero, "low": zero, "high": zero, "gain": 0.0, "widened": False}
+    fields = {name: np.full(len(tree), value) for name, value in unsplit.items()}
+    return fields | {"tree": tree, "depth": depth, "seed": seed, "sums": sums}

@@ -1,22 +1,26 @@
-"""Histograms of the rows in open nodes, and the choice of splits from them.
+"""Choosing splits from histograms.
 
 With G the target sum and H the weight of a side, a split gains the sum of G^2 / (H + l2) over its sides, less that
 of the node. For gradients and curvatures this is the second-order boosting gain (Chen and Guestrin, 2016); for 0/1
 labels and bootstrap weights it is half the decrease in Gini impurity.
+
+Many nodes are handled at once, each known by its ``position`` among them. An array of ``sums`` has G in its first
+line and H in its second.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-from tablelearn.models.trees.features import INDICATORS, NOMINAL, Layout
-from tablelearn.models.trees.nodes import Nodes, append, new_leaves, scramble
-
-# A column's histogram lists the occupied cells: their keys, position * size + code in ascending order, and their sums.
+# A column's histogram lists its occupied cells: their ascending keys, position * size + code, and their sums.
 Histogram = tuple[np.ndarray, np.ndarray]
 
+# Up to this many possible keys per row, counting into a dense array beats sorting.
+_DENSE_KEYS_PER_ROW = 8
+_ROUNDING = 1e-14
+
 
 @dataclass(frozen=True)
 class SplitRule:
@@ -33,150 +37,91 @@ class SplitRule:
     candidates: int | None = None
     bagging: bool = False
 
+    def gain(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """The gain of splitting ``left`` off ``whole``; 0 if a side is too light or the gain is mere rounding."""
+        right = whole - left
+        allowed = np.minimum(left[1], right[1]) >= self.min_child_weight
+        sides = self._fit(left) + self._fit(right)
+        gain = sides - self._fit(whole)
+        return np.where(allowed & (gain > _ROUNDING * sides), gain, 0.0)
+
+    def _fit(self, sums: np.ndarray) -> np.ndarray:
+        return sums[0] ** 2 / (np.maximum(sums[1], self.min_child_weight) + self.l2)
+
+
+class Cells(NamedTuple):
+    """The cells of one column's histogram, each with the sums of the ``whole`` node that it belongs to."""
+
+    position: np.ndarray
+    code: np.ndarray
+    sums: np.ndarray
+    whole: np.ndarray
+
+
+class Offers(NamedTuple):
+    """Possible splits. Each sends the codes from ``low`` to ``high``, whose sums are ``left``, to the left."""
+
+    position: np.ndarray
+    gain: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    left: np.ndarray
+
 
-def add_by_key(keys: np.ndarray, values: np.ndarray) -> Histogram:
-    """Sum each line of ``values`` over equal keys."""
-    if keys.max(initial=0) < 8 * len(keys):
-        sums = [np.bincount(keys, line) for line in values]
-        occupied = np.flatnonzero(sums[1])
-        return occupied, np.array([line[occupied] for line in sums])
+def add_by_key(keys: np.ndarray, sums: np.ndarray) -> Histogram:
+    """Add up each line of ``sums`` over equal keys."""
+    if keys.max(initial=0) < _DENSE_KEYS_PER_ROW * len(keys):
+        dense = [np.bincount(keys, line) for line in sums]
+        occupied = np.flatnonzero(dense[1])
+        return occupied, np.array([line[occupied] for line in dense])
     occupied, cell = np.unique(keys, return_inverse=True)
-    return occupied, np.array([np.bincount(cell, line) for line in values], dtype=float)
+    return occupied, np.array([np.bincount(cell, line) for line in sums], dtype=float)
 
 
-class OpenNodes:
-    """The leaves that are about to be split, each known by its position in ``index``.
+def indicator_offers(cells: Cells, rule: SplitRule) -> Offers:
+    """Every single level that is worth splitting off."""
+    gain = rule.gain(cells.sums, cells.whole)
+    at = np.flatnonzero((gain > 0) & (cells.code > 0))
+    return Offers(cells.position[at], gain[at], cells.code[at], cells.code[at], cells.sums[:, at])
 
-    Each ranks the features by a random affine map modulo a prime and draws those of lowest rank. That gives an
-    exact number of candidates without ever listing the features, of which there may be millions.
+
+def threshold_offers(cells: Cells, rule: SplitRule) -> Offers:
+    """Each node's best threshold. Missing values go where they gain most or, if none were seen, with the majority."""
+    first, last, left = _running_sums(cells)
+    gain, missing_left = rule.gain(left, cells.whole), 2 * left[1] > cells.whole[1]
+    has_missing = cells.code[first] == 0
+    if has_missing.any():
+        left_without = left - cells.sums[:, first] * has_missing
+        gain_without = rule.gain(left_without, cells.whole) * (np.arange(len(gain)) < last)
+        missing_left = np.where(has_missing, gain >= gain_without, missing_left)
+        gain, left = np.maximum(gain, gain_without), np.where(missing_left, left, left_without)
+    at = _best_cells(cells, gain)
+    halfway = (cells.code[at] + cells.code[at + 1] - 1) // 2
+    high = np.where(cells.code[at] == 0, 0, halfway)
+    return Offers(cells.position[at], gain[at], np.where(missing_left[at], 0, 1), high, left[:, at])
+
+
+def order_by_mean(cells: Cells) -> Cells:
+    """Sort each node's levels by their mean target; the best subset is then a prefix (Breiman and others, 1984)."""
+    order = np.lexsort((cells.sums[0] / cells.sums[1], cells.position))
+    return cells._replace(code=cells.code[order], sums=cells.sums[:, order])
+
+
+def subset_offers(cells: Cells, rule: SplitRule) -> Offers:
+    """Each node's best cut through cells that are ordered by mean. Here ``low`` and ``high`` index the cells.
+
+    The lighter side goes left, so that levels which the node never saw follow the majority.
     """
+    first, last, prefix = _running_sums(cells)
+    gain = rule.gain(prefix, cells.whole)
+    at = _best_cells(cells, gain)
+    prefix, rest = prefix[:, at], cells.whole[:, at] - prefix[:, at]
+    is_lighter = prefix[1] <= rest[1]
+    low, high = np.where(is_lighter, first[at], at + 1), np.where(is_lighter, at, last[at])
+    return Offers(cells.position[at], gain[at], low, high, np.where(is_lighter, prefix, rest))
 
-    def __init__(self, nodes: Nodes, index: np.ndarray, layout: Layout, rule: SplitRule):
-        self.nodes, self.index, self.layout, self.rule = nodes, index, layout, rule
-        *self._first_feature, features = layout.first_features
-        self._prime = next(n for n in count(max(features, 2)) if all(n % d for d in range(2, math.isqrt(n) + 1)))
-        seed = nodes.seed[index if rule.bagging else nodes.tree[index]]
-        self._scale = 1 + (scramble(seed, 1) % (self._prime - 1)).astype(np.int64)
-        self._shift = (scramble(seed, 2) % self._prime).astype(np.int64)
-        self._limit = np.where(nodes.widened[index], features, min(rule.candidates or features, features))
-        for spare in np.sort(self._rank(slice(None), np.arange(features, self._prime)[:, None]), axis=0):
-            self._limit += spare < self._limit
-
-    def positions(self, node: np.ndarray) -> np.ndarray:
-        """The position of each given node; -1 if it is not open."""
-        position = np.full(len(self.nodes.left), -1)
-        position[self.index] = np.arange(len(self.index))
-        return position[node]
-
-    def histograms(self, codes: np.ndarray, row: np.ndarray, position: np.ndarray, sums: np.ndarray) -> list[Histogram]:
-        """For each column, add up ``sums`` by position and code, over the features that each node drew."""
-        result = []
-        for line, kind, size, first in zip(codes, self.layout.kinds, self.layout.sizes, self._first_feature):
-            if self.rule.candidates is None:
-                drawn = slice(None)
-            elif kind == INDICATORS:
-                drawn = np.flatnonzero(self._rank(position, line[row] + (first - 1)) < self._limit[position])
-            else:
-                drawn = np.flatnonzero((self._rank(slice(None), first) < self._limit)[position])
-            result.append(add_by_key(position[drawn] * size + line[row[drawn]], [part[drawn] for part in sums]))
-        return result
-
-    def prune(self, column: int, histogram: Histogram, unfinished: np.ndarray) -> Histogram:
-        """Of an indicator column, keep only each node's best level and the levels whose sums are ``unfinished``."""
-        keys, sums = histogram
-        position, code = np.divmod(keys, self.layout.sizes[column])
-        keep, gain = np.isin(code, unfinished), self._gain(position, sums)
-        rivals = np.flatnonzero(~keep & (gain > 0) & (code > 0))
-        keep[rivals[self._winners(position[rivals], gain[rivals], code[rivals] + self._first_feature[column] - 1)]] = True
-        return keys[keep], sums[:, keep]
-
-    def split(self, histograms: list[Histogram]) -> np.ndarray:
-        """Give each node its best split, if it has one, and return the leaves that are open afterwards."""
-        nodes, rule = self.nodes, self.rule
-        offers, level_orders = zip(*(self._offers(*numbered) for numbered in enumerate(histograms)))
-        position, gain, feature, column, low, high, left = (np.concatenate(part, axis=-1) for part in zip(*offers))
-        best = self._winners(position, gain, feature)
-        parent, column, low, high = self.index[position[best]], column[best], low[best], high[best]
-        nodes.gain[parent], nodes.column[parent], nodes.low[parent], nodes.high[parent] = gain[best], column, low, high
-
-        for number in np.flatnonzero(np.array(self.layout.kinds) == NOMINAL):
-            chosen = column == number
-            lengths = high[chosen] - low[chosen] + 1
-            places = np.repeat(low[chosen] - lengths.cumsum() + lengths, lengths) + np.arange(lengths.sum())
-            members = np.repeat(parent[chosen], lengths) << 32 | level_orders[number][places]
-            nodes.members = np.sort(np.concatenate([nodes.members, np.sort(members)]), kind="stable")
-            nodes.high[parent[chosen]] = -1
-
-        left, both = left[:, best].T, np.repeat(parent, 2)
-        sums = np.stack([left, nodes.sums[parent] - left], axis=1).reshape(len(both), left.shape[1])
-        seed = scramble(nodes.seed[both], 0) << np.uint64(1) | np.arange(len(both), dtype=np.uint64) % np.uint64(2)
-        children = append(nodes, new_leaves(nodes.tree[both], nodes.depth[both] + 1, seed, sums))
-        nodes.left[parent] = children[::2]
-
-        stuck = self.index[(nodes.left[self.index] < 0) & ~nodes.widened[self.index] & rule.bagging]
-        nodes.widened[stuck] = True
-        leaves = np.concatenate([stuck, children])
-        target, weight = nodes.sums[leaves, :2].T
-        is_pure = rule.bagging & ((target == 0) | (target == weight))
-        return leaves[(nodes.depth[leaves] < rule.max_depth) & (weight >= 2 * rule.min_child_weight) & ~is_pure]
-
-    def _offers(self, column: int, histogram: Histogram) -> tuple[tuple, np.ndarray]:
-        """A column's useful splits, and its codes in the order to which a nominal ``low`` and ``high`` refer."""
-        (keys, sums), kind = histogram, self.layout.kinds[column]
-        position, code = np.divmod(keys, self.layout.sizes[column])
-        if kind == INDICATORS:
-            gain = self._gain(position, sums)
-            at = np.flatnonzero((gain > 0) & (code > 0))
-            low, high, left = code[at], code[at], sums[:, at]
-        else:
-            if kind == NOMINAL:
-                # Ordered by their mean, the levels need only be cut in one place (Breiman and others, 1984).
-                order = np.lexsort((sums[0] / sums[1], position))
-                code, sums = code[order], sums[:, order]
-            bounds = position.searchsorted(np.arange(len(self.index) + 1))
-            first, last = bounds[position], bounds[position + 1] - 1
-            running = sums.cumsum(axis=1)
-            left = running - (running - sums)[:, first]
-            gain = self._gain(position, left)
-            missing_left = 2 * left[1] > self.nodes.sums[self.index, 1][position]
-            if kind != NOMINAL and (has_missing := code[first] == 0).any():
-                without = left - sums[:, first] * has_missing
-                other_gain = self._gain(position, without) * (np.arange(len(code)) < last)
-                missing_left = np.where(has_missing, gain >= other_gain, missing_left)
-                gain, left = np.maximum(gain, other_gain), np.where(missing_left, left, without)
-            at = np.flatnonzero(gain > 0)
-            at = at[_first_best(position[at], gain[at])]
-            left = left[:, at]
-            if kind == NOMINAL:
-                # The lighter side is the one that is listed, so that unseen levels follow the majority.
-                right = self.nodes.sums[self.index[position[at]]].T - left
-                swap = left[1] > right[1]
-                low, high, left = np.where(swap, at + 1, first[at]), np.where(swap, last[at], at), np.where(swap, right, left)
-            else:
-                low, high = 1 - missing_left[at], (code[at] + code[at + 1]) // 2 * (code[at] > 0)
-        feature = self._first_feature[column] + (low - 1) * (kind == INDICATORS)
-        return (position[at], gain[at], feature, np.full(len(at), column), low, high, left), code
-
-    def _gain(self, position: np.ndarray, left: np.ndarray) -> np.ndarray:
-        """The gain of sending ``left`` one way; 0 if a side is too light or the gain is mere rounding."""
-        target, weight = (line[position] for line in self.nodes.sums[self.index, :2].T)
-        right_weight, l2 = weight - left[1], self.rule.l2 + np.finfo(float).tiny
-        allowed = np.minimum(left[1], right_weight) >= self.rule.min_child_weight
-        with np.errstate(over="ignore"):
-            sides = left[0] ** 2 / (left[1] + l2) + (target - left[0]) ** 2 / (right_weight + l2)
-        gain = sides - target**2 / (weight + l2)
-        return np.where(allowed & (gain > 1e-14 * sides), gain, 0.0)
-
-    def _rank(self, position: np.ndarray | slice, feature: np.ndarray | int) -> np.ndarray:
-        return (self._scale[position] * feature + self._shift[position]) % self._prime
-
-    def _winners(self, position: np.ndarray, gain: np.ndarray, feature: np.ndarray) -> np.ndarray:
-        """Each node's best offer. A widened node takes the next feature in its order that can split it at all."""
-        earliness = -self._rank(position, feature).astype(float)
-        return _first_best(position, earliness * self.nodes.widened[self.index][position], gain, earliness)
-
-
-def _first_best(group: np.ndarray, *criteria: np.ndarray) -> np.ndarray:
+
+def first_best(group: np.ndarray, *criteria: np.ndarray) -> np.ndarray:
     """The index of each group's first entry that is highest in the criteria, of which later ones break ties."""
     at = np.arange(len(group))
     for values in criteria:
@@ -184,3 +129,16 @@ def _first_best(group: np.ndarray, *criteria: np.ndarray) -> np.ndarray:
         np.maximum.at(highest, group[at], values[at])
         at = at[values[at] == highest[group[at]]]
     return at[np.unique(group[at], return_index=True)[1]]
+
+
+def _running_sums(cells: Cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each cell, the first and the last cell of its node, and the sums from that first one up to itself."""
+    counts = np.bincount(cells.position)
+    ends = counts.cumsum()
+    first, running = (ends - counts)[cells.position], cells.sums.cumsum(axis=1)
+    return first, ends[cells.position] - 1, running - (running - cells.sums).take(first, axis=1)
+
+
+def _best_cells(cells: Cells, gain: np.ndarray) -> np.ndarray:
+    useful = np.flatnonzero(gain > 0)
+    return useful[first_best(cells.position[useful], gain[useful])]

@@ -1,9 +1,10 @@
 """Growing many trees by one level with one pass over the training rows."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from types import SimpleNamespace
-from typing import Any, Self
+from typing import Any, NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +12,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column
-from tablelearn.models.blocks import Blocks
-from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace
+from tablelearn.models.blocks import BLOCK_ROWS, Blocks
+from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace, Layout
+from tablelearn.models.trees.frontier import Frontier
 from tablelearn.models.trees.nodes import Nodes, descend
-from tablelearn.models.trees.splits import OpenNodes, SplitRule, add_by_key
+from tablelearn.models.trees.splits import Histogram, SplitRule, add_by_key
 
-# The most histogram cells that one pass may return. More open nodes than fit take several passes.
-MAX_HISTOGRAM_CELLS = 4_000_000
+# The most histogram cells that one pass may return. More open leaves than fit take several passes.
+MAX_HISTOGRAM_CELLS = 1_000_000
 # Up to this many cells it is cheaper to return a block of indicators whole than to spend a pass on the roots' sums.
 MAX_UNPRUNED_CELLS = 200_000
 
-# Turns a block and the context of a pass into entries (tree, pattern, sums) and figures to be added up on the side.
-Entries = Callable[[SimpleNamespace, Any], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray | int]]
+
+class Entries(NamedTuple):
+    """What a block contributes to a pass: the ``sums`` of a ``pattern`` in a ``tree``, and figures on the side."""
+
+    tree: np.ndarray
+    pattern: np.ndarray
+    sums: Sequence[np.ndarray]
+    figures: np.ndarray | int = 0
 
 
 def row_seed(key: str, seed: int) -> Column:
@@ -33,7 +41,7 @@ def row_seed(key: str, seed: int) -> Column:
 class TreeTrainer:
     """Training rows in sorted blocks, on which trees are grown. Use it in a ``with`` block.
 
-    Sorting brings equal rows together. Each block codes a distinct row, a pattern, only once, however often it
+    Sorting brings equal rows together. Each block codes a distinct row, a *pattern*, only once, however often it
     occurs. Sorting first by the widest block of indicators also means that a range of blocks holds all rows of
     its levels, but for the first and last. Tasks therefore judge those levels themselves and return only the best,
     and what a pass returns does not grow with the number of levels.
@@ -45,93 +53,110 @@ class TreeTrainer:
         space: FeatureSpace,
         rule: SplitRule,
         prepare: Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, np.ndarray]],
-        entries: Entries,
+        entries: Callable[[SimpleNamespace, Any], Entries],
         min_task_rows: int,
-        block_rows: int,
+        block_rows: int = BLOCK_ROWS,
     ):
-        """Pack rows that have the feature columns, a ``_seed`` from :func:`row_seed`, a ``_fold`` and a ``_target``.
+        """Pack the rows into blocks.
 
-        ``prepare(table, pattern_of_row, fold_of_pattern)`` gives the arrays that a block holds beside its ``codes``.
+        Args:
+            rows: Have the feature columns, a ``_seed`` from :func:`row_seed`, a ``_fold`` and a ``_target``.
+            prepare: From a block's rows, each row's pattern and each pattern's fold, makes the arrays that the block
+                holds beside the ``codes`` of its patterns.
+            entries: Reads a block in the context of a pass.
         """
         layout = self._layout = space.layout
-        self._rule, self._entries = rule, entries
         numbers = range(len(layout.kinds))
-        indicators = [at for at in numbers if layout.kinds[at] == INDICATORS]
-        self._widest = max(indicators, key=layout.sizes.__getitem__, default=None)
-        self._cells_per_node = 3 + sum(layout.sizes[at] for at in numbers if at != self._widest)
-        if self._cells_per_node > MAX_HISTOGRAM_CELLS:
-            raise ValueError("The categories have too many levels. Pool the rare ones, or declare them as indicators.")
+        indicators = [number for number in numbers if layout.kinds[number] == INDICATORS]
+        widest = max(indicators, key=lambda number: layout.sizes[number], default=None)
+        self._rule, self._pass = rule, _HistogramPass(layout, rule, entries, widest)
+        self._widest_size = 0 if widest is None else layout.sizes[widest]
+        self._leaves_per_pass = MAX_HISTOGRAM_CELLS // (sum(layout.sizes) - self._widest_size + 3)
+        if not self._leaves_per_pass:
+            raise ValueError("Only one block of indicators may have this many levels. Pool the others' rare levels.")
 
         def pack(table: pa.Table) -> SimpleNamespace:
-            coded = np.vstack([layout.codes(table[INPUTS]), np.asarray(table["_fold"], dtype=np.int32)])
-            patterns, pattern_of_row = np.unique(coded, axis=1, return_inverse=True)
-            extras = prepare(table, pattern_of_row.astype(np.int32), patterns[-1])
-            return SimpleNamespace(codes=np.ascontiguousarray(patterns[:-1]), **extras)
+            patterns, pattern_of_row = _patterns(np.vstack([layout.codes(table[INPUTS]), np.asarray(table["_fold"])]))
+            return SimpleNamespace(codes=patterns[:-1], **prepare(table, pattern_of_row, patterns[-1]))
 
-        order = [F.col(INPUTS)[at] for at in sorted(numbers, key=lambda at: at != self._widest)]
-        encoded = space.encode(rows).select(INPUTS, "_fold", "_seed", "_target")
-        self.blocks = Blocks(encoded, pack, [*order, "_fold", "_seed"], min_task_rows, True, block_rows)
-        self._run_pass = self._aggregator()
+        order = [F.col(INPUTS)[number] for number in sorted(numbers, key=lambda number: number != widest)]
+        encoded = space.encode(rows).select(INPUTS, F.col("_fold").cast("int"), "_seed", "_target")
+        self.blocks = Blocks(encoded, pack, [*order, "_fold", "_seed"], min_task_rows, block_rows, by_range=True)
+        self._run_pass = self.blocks.aggregator(self._pass.count, self._pass.merge)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self.blocks.__exit__(*error)
+        self.blocks.release()
 
     def update(self, change: Callable[[SimpleNamespace], SimpleNamespace]) -> None:
         """Replace every block by ``change(block)``."""
         self.blocks.update(change)
-        self._run_pass = self._aggregator()
+        self._run_pass = self.blocks.aggregator(self._pass.count, self._pass.merge)
 
-    def split_roots(self, nodes: Nodes, context: Any = None) -> tuple[np.ndarray, np.ndarray]:
+    def split_roots(self, nodes: Nodes, context: Any) -> tuple[np.ndarray, np.ndarray]:
         """Sum up and split new roots. Returns the open leaves and the side figures of the pass."""
         roots = np.arange(len(nodes.left))
-        widest_size = 0 if self._widest is None else self._layout.sizes[self._widest]
-        at_once = len(roots) * widest_size <= MAX_UNPRUNED_CELLS and len(self._batches(roots)) == 1
-        found = self._run_pass(SimpleNamespace(nodes=nodes, index=roots, context=context, count=at_once, prune=False))
+        at_once = len(roots) * self._widest_size <= MAX_UNPRUNED_CELLS and len(roots) <= self._leaves_per_pass
+        found = self._run_pass(SimpleNamespace(nodes=nodes, leaves=roots, context=context, count=at_once, prune=False))
         nodes.sums[:] = found.totals.T
         if at_once:
-            return OpenNodes(nodes, roots, self._layout, self._rule).split(found.histograms), found.figures
+            return Frontier(nodes, roots, self._layout, self._rule).split(found.histograms), found.figures
         return self.split(nodes, roots, context), found.figures
 
-    def split(self, nodes: Nodes, leaves: np.ndarray, context: Any = None) -> np.ndarray:
+    def split(self, nodes: Nodes, leaves: np.ndarray, context: Any) -> np.ndarray:
         """Split leaves whose sums are known, and return the leaves that are open afterwards."""
         opened = []
-        for batch in self._batches(leaves):
-            found = self._run_pass(SimpleNamespace(nodes=nodes, index=batch, context=context, count=True, prune=True))
-            opened.append(OpenNodes(nodes, batch, self._layout, self._rule).split(found.histograms))
+        for batch in np.array_split(leaves, math.ceil(len(leaves) / self._leaves_per_pass)):
+            found = self._run_pass(SimpleNamespace(nodes=nodes, leaves=batch, context=context, count=True, prune=True))
+            opened.append(Frontier(nodes, batch, self._layout, self._rule).split(found.histograms))
         return np.concatenate(opened)
 
-    def _batches(self, leaves: np.ndarray) -> list[np.ndarray]:
-        return np.array_split(leaves, math.ceil(len(leaves) / (MAX_HISTOGRAM_CELLS // self._cells_per_node)))
 
-    def _aggregator(self) -> Callable[[SimpleNamespace], SimpleNamespace]:
-        layout, rule, entries, widest = self._layout, self._rule, self._entries, self._widest
+@dataclass(frozen=True)
+class _HistogramPass:
+    """The part of a pass that runs in tasks. ``edges`` are a result's first and last level of the widest column."""
+
+    layout: Layout
+    rule: SplitRule
+    entries: Callable[[SimpleNamespace, Any], Entries]
+    widest: int | None
 
-        def count(block: SimpleNamespace, request: SimpleNamespace) -> SimpleNamespace:
-            level = OpenNodes(request.nodes, request.index, layout, rule)
-            tree, pattern, sums, figures = entries(block, request.context)
-            position = level.positions(descend(request.nodes, block.codes, pattern, tree))
+    def count(self, block: SimpleNamespace, request: SimpleNamespace) -> SimpleNamespace:
+        frontier = Frontier(request.nodes, request.leaves, self.layout, self.rule)
+        tree, pattern, sums, figures = self.entries(block, request.context)
+        position = frontier.positions(descend(request.nodes, block.codes, pattern, tree))
+        if (position < 0).any():
             inside = np.flatnonzero(position >= 0)
             position, pattern, sums = position[inside], pattern[inside], [line[inside] for line in sums]
-            return SimpleNamespace(
-                totals=np.array([np.bincount(position, line, len(request.index)) for line in sums]),
-                histograms=level.histograms(block.codes, pattern, position, sums) if request.count else [],
-                edges=[block.codes[widest or 0].min(), block.codes[widest or 0].max()],
-                figures=figures,
-            )
-
-        def merge(parts: list[SimpleNamespace], request: SimpleNamespace) -> SimpleNamespace:
-            edges = [parts[0].edges[0], parts[-1].edges[1]]
-            histograms = [
-                add_by_key(*(np.concatenate(arrays, axis=-1) for arrays in zip(*pieces))) if len(pieces) > 1 else pieces[0]
-                for pieces in zip(*(part.histograms for part in parts))
-            ]
-            if request.prune and widest is not None:
-                level = OpenNodes(request.nodes, request.index, layout, rule)
-                histograms[widest] = level.prune(widest, histograms[widest], edges)
-            totals, figures = sum(part.totals for part in parts), sum(part.figures for part in parts)
-            return SimpleNamespace(totals=totals, histograms=histograms, edges=edges, figures=figures)
-
-        return self.blocks.aggregator(count, merge)
+        levels = block.codes[self.widest or 0]
+        return SimpleNamespace(
+            totals=np.array([np.bincount(position, line, len(request.leaves)) for line in sums]),
+            histograms=frontier.histograms(block.codes, pattern, position, sums) if request.count else [],
+            edges=[levels.min(), levels.max()],
+            figures=figures,
+        )
+
+    def merge(self, parts: list[SimpleNamespace], request: SimpleNamespace) -> SimpleNamespace:
+        edges = [parts[0].edges[0], parts[-1].edges[1]]
+        histograms = [_merged(pieces) for pieces in zip(*(part.histograms for part in parts))]
+        if request.prune and self.widest is not None:
+            frontier = Frontier(request.nodes, request.leaves, self.layout, self.rule)
+            histograms[self.widest] = frontier.prune(self.widest, histograms[self.widest], edges)
+        totals, figures = sum(part.totals for part in parts), sum(part.figures for part in parts)
+        return SimpleNamespace(totals=totals, histograms=histograms, edges=edges, figures=figures)
+
+
+def _merged(pieces: Sequence[Histogram]) -> Histogram:
+    keys, sums = zip(*pieces)
+    return pieces[0] if len(pieces) == 1 else add_by_key(np.concatenate(keys), np.hstack(sums))
+
+
+def _patterns(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix that has one line per column, and which of them each row is."""
+    order = np.lexsort(codes)
+    is_new = np.append(True, np.diff(codes[:, order]).any(axis=0))
+    pattern_of_row = np.empty(len(order), np.int32)
+    pattern_of_row[order] = is_new.cumsum() - 1
+    return codes.take(order[is_new], axis=1), pattern_of_row

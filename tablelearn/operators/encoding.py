@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from itertools import accumulate
 from typing import Self
 
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +21,8 @@ from tablelearn.runtime import collect_bounded, row_bytes, store, within_broadca
 
 MAX_CLASSES = 1_000
 MAX_WIDE_COLUMNS = 20_000
+# MLlib keeps a description of every position of a vector in the plan.
+MAX_VECTOR_WIDTH = 1_000_000
 
 # The names that stand for a missing level and for the pool of rare levels.
 MISSING_LEVEL = "NA_Val"
@@ -114,6 +117,20 @@ class LevelDictionary:
             .withColumn("width", F.lit(len(numeric) + self.width).cast("bigint"))
         )
 
+    def vectors(self, rows: DataFrame, numeric: Sequence[str], output: str) -> DataFrame:
+        """Add each row of :meth:`sparse_matrix` as an MLlib vector, with NaN for a missing number."""
+        if self.width > MAX_VECTOR_WIDTH:
+            raise ValueError(f"{self.width:,} levels are too many for MLlib vectors. Use sparse_matrix instead.")
+        indexes, blocks = ([f"_{kind}_{number}" for number in range(len(self.sizes))] for kind in ("index", "block"))
+        for (feature, size), index in zip(self.sizes.items(), indexes):
+            # Unseen levels get one more index, whose indicator the encoder drops. The metadata spares it a pass.
+            nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
+            rows = self.encode(rows, feature, index).withColumn(index, F.coalesce(F.col(index) - 1, F.lit(size)))
+            rows = rows.withMetadata(index, nominal)
+        rows = OneHotEncoder(inputCols=indexes, outputCols=blocks, dropLast=True).fit(rows).transform(rows)
+        assembler = VectorAssembler(inputCols=[*numeric, *blocks], outputCol=output, handleInvalid="keep")
+        return assembler.transform(rows).drop(*indexes, *blocks)
+
     def _levels(self, feature: str) -> DataFrame:
         return self.table.filter(F.col("feature") == feature).select("level", "level_no")
 

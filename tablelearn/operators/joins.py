@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tablelearn.functions.columns import column, columns, integer_array
-from tablelearn.runtime import collect_bounded, small_table, store
+from tablelearn.runtime import collect_bounded, shuffle_partitions, small_table, store
 
 # A key is salted if it may hold this share of the rows; there are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.002
@@ -30,7 +30,8 @@ def lookup_join(
         small: Whether the lookup may be broadcast, if it is cut from a table that is already stored and measured.
     """
     if small is None:
-        lookup, _, small = store(lookup)
+        stored = store(lookup)
+        lookup, small = stored.rows, stored.small
     keys = [on] if isinstance(on, str) else list(on)
     aliases = [f"_lookup_key_{number}" for number in range(len(keys))]
     matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
@@ -38,7 +39,7 @@ def lookup_join(
     if small:
         return rows.join(F.broadcast(renamed), matches, how).drop(*aliases)
 
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
     row_key = F.xxhash64(*columns(keys))
     lookup_key = F.xxhash64(*[F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in zip(keys, aliases)])
     hot = integer_array(rows.select(row_key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
@@ -100,24 +101,25 @@ def sliced_cogroup(
     """Cogroup probes with the part of an index that they address, however many address the same part.
 
     The probes of a key whose summed ``load`` exceeds ``max_load`` are cut into slices, and each slice gets its
-    own copy of that key's index rows. ``key`` is an ``int`` column of both tables.
+    own copy of that key's index rows. ``key`` is an ``int`` column of both tables, and its values are dealt in
+    turn to the ``tasks``.
     """
     needed = probes.groupBy(key).agg(F.ceil(F.sum(load) / max_load).alias("slices")).filter(F.col("slices") > 1)
     crowded = collect_bounded(needed, MAX_SLICED_KEYS, "overloaded keys")
-    group = [key]
+    part = F.lit(0)
     if crowded:
         table = F.broadcast(small_table(probes.sparkSession, crowded, f"{key} int, _slices int"))
-        slices = F.coalesce("_slices", F.lit(1))
+        slices, part = F.coalesce("_slices", F.lit(1)), F.col("_slice")
         probes = probes.join(table, key, "left").withColumn("_slice", _row_bucket(probes, slices))
         index = index.join(table, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        group.append("_slice")
         tasks += sum(row.slices - 1 for row in crowded)
 
     def grouped(side: DataFrame) -> GroupedData:
         # Fresh aliases, because Spark rejects a cogroup whose sides share columns of one ancestor.
-        side = side.select(*[column(name).alias(name) for name in side.columns])
-        # The groups are small in bytes but heavy in work, so the task count is not left to coalescing.
-        return side.repartition(tasks, *group).groupBy(*group)
+        renewed = [column(name).alias(name) for name in side.columns]
+        side = side.select(*renewed, F.pmod(column(key) + part, tasks).alias("_task"))
+        # Groups are few and heavy in work, so neither hashing nor coalescing by bytes would spread them evenly.
+        return side.repartitionById(tasks, "_task").groupBy("_task", key)
 
     return grouped(probes).cogroup(grouped(index))
 

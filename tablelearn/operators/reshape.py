@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column, columns
+from tablelearn.runtime import shuffle_partitions
 
 _COPIES_PER_CHUNK = 10_000
 
@@ -18,7 +19,11 @@ def stack_tables(tables: Mapping[object, DataFrame], source: str) -> DataFrame:
 
 
 def to_tall(
-    rows: DataFrame, measures: Mapping[str, ColumnOrName] | Sequence[str], name: str, value: str, keep: Sequence[str] = ()
+    rows: DataFrame,
+    measures: Mapping[object, ColumnOrName] | Sequence[str],
+    name: str,
+    value: str,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """One row per input row and measure, with the measure's ``name`` and ``value``; null values stay."""
     if not isinstance(measures, Mapping):
@@ -37,7 +42,6 @@ def repeat_rows(rows: DataFrame, count: str, output: str) -> DataFrame:
         "_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_CHUNK)))
     )
     # A fixed task count, because adaptive execution would size the tasks by the rows before they multiply.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = chunks.repartition(shuffle_partitions(rows.sparkSession), *columns(chunks.columns))
     last = F.least(copies, F.col("_first") + (_COPIES_PER_CHUNK - 1))
-    spread = chunks.repartition(tasks, *columns(chunks.columns))
     return spread.withColumn(output, F.explode(F.sequence("_first", last))).drop("_first")

@@ -1,6 +1,6 @@
 """Vocabularies and document-term matrices over a column that holds each document's terms."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column
@@ -9,10 +9,22 @@ from tablelearn.operators.ordering import number_rows
 
 
 def count_terms(documents: DataFrame, key: str, terms: str) -> DataFrame:
-    """One row per document and ``term`` in it, with its ``term_count``."""
-    occurrences = documents.select(column(key), F.explode_outer(column(terms)).alias("term"))
-    present = occurrences.filter(F.col("term").isNotNull())
-    return present.groupBy(column(key), "term").agg(F.count("*").alias("term_count"))
+    """One row per document and ``term`` in it, with its ``term_count``.
+
+    Counts are the lengths of the runs in each document's sorted terms, so nothing is shuffled.
+    """
+    ordered, ends = F.col("_sorted"), F.col("_ends")
+    run_ends = F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at))
+
+    def run(end: Column, number: Column) -> Column:
+        length = end - F.coalesce(F.get(ends, number - 1), F.lit(-1))
+        return F.struct(ordered[end].alias("term"), length.cast("bigint").alias("term_count"))
+
+    return (
+        documents.select(column(key), F.sort_array(column(terms)).alias("_sorted"))
+        .withColumn("_ends", F.array_compact(run_ends))
+        .select(column(key), F.inline(F.transform(ends, run)))
+    )
 
 
 def build_vocabulary(term_counts: DataFrame) -> DataFrame:

@@ -8,16 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablelearn.models.linear import (
-    CRAMMER_SINGER,
-    HINGE,
-    LOGISTIC,
-    PENALTIES,
-    SQUARED_HINGE,
-    LinearFit,
-    LinearSetting,
-    fit_linear,
-)
+from tablelearn.models.linear import PENALTIES, LinearFit, LinearSetting, fit_linear
+from tablelearn.models.losses import CRAMMER_SINGER, HINGE, LOGISTIC, SQUARED_HINGE
 from tablelearn.models.selection import GridSearch, parameter_grid
 from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.reshape import to_tall
@@ -36,6 +28,11 @@ SVM_TYPES = {
 }
 SVM_COSTS = (0.01, 0.1, 1.0, 10.0, 100.0, 1000.0, 2000.0)
 
+_WEIGHTS = (
+    "penalty string, competitor string, w_x double, w_y double, w_dist double, bias double,"
+    " objective double, test_accuracy double"
+)
+
 
 @dataclass(frozen=True)
 class TunedLinear:
@@ -114,11 +111,10 @@ def _train_and_test(
     predictions = to_tall(test, guesses, "penalty", "predicted", keep=["throw_id", "competitor"])
     with publish(spark, output_dir) as run:
         predictions = run.table("test_predictions", predictions)
-    scores = {row.penalty: row.accuracy for row in accuracy(predictions, "competitor", "predicted", ["penalty"]).collect()}
+    scores = dict(accuracy(predictions, "competitor", "predicted", ["penalty"]).select("penalty", "accuracy").collect())
     rows = [
         (penalty, competitor, *weights, objective, scores.get(penalty))
         for penalty, model in models.items()
         for competitor, weights, objective in zip(model.classes, model.weights, model.objectives)
     ]
-    figures = ("w_x", "w_y", "w_dist", "bias", "objective", "test_accuracy")
-    return small_table(spark, rows, "penalty string, competitor string, " + ", ".join(f"{name} double" for name in figures))
+    return small_table(spark, rows, _WEIGHTS)

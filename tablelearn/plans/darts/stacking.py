@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.categories import indicator
-from tablelearn.models.linear import LOGISTIC, SQUARED_HINGE, LinearFit, LinearSetting, fit_linear
+from tablelearn.models.linear import LinearFit, LinearSetting, fit_linear
+from tablelearn.models.losses import LOGISTIC, SQUARED_HINGE
 from tablelearn.models.neighbours import NeighbourVotes
 from tablelearn.models.selection import GridSearch
 from tablelearn.operators.metrics import accuracy
@@ -26,6 +27,7 @@ from tablelearn.sources.outputs import publish
 # The customary numbers of the logistic variants. Types 0 and 7 are the primal and the dual form of one problem.
 LOGISTIC_TYPES = {0: (LOGISTIC, "l2"), 6: (LOGISTIC, "l1"), 7: (LOGISTIC, "l2")}
 LOGISTIC_COSTS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
+DEFAULT_SVM = LinearSetting(SQUARED_HINGE)
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,10 @@ def darts_meta_features(spark: SparkSession, input_dir: str) -> DataFrame:
     train, test = train_and_test(spark, input_dir)
     train = with_fixed_folds(train)
     throws = train.unionByName(test)
-    (svm,) = fit_linear(train, "throw_id", LINEAR_FEATURES, "competitor", [LinearSetting(SQUARED_HINGE)], FOLDS).values()
+    svm = fit_linear(train, "throw_id", LINEAR_FEATURES, "competitor", [DEFAULT_SVM], FOLDS)[DEFAULT_SVM]
     throws, indicators = _with_base_labels(throws, search_throws(train, throws, DEFAULT_K), DEFAULT_K, svm)
-    return throws.select("throw_id", "fold", "meta_knn", "meta_svm", F.array(*indicators).cast("array<int>").alias("indicators"))
+    listed = F.array(*indicators).cast("array<int>")
+    return throws.select("throw_id", "fold", "meta_knn", "meta_svm", listed.alias("indicators"))
 
 
 def darts_meta_grid_search(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -69,7 +72,7 @@ def classify_darts_stacked(
         F.col("meta_svm").alias("pred_svm"),
         tuned.stack.best.model.prediction().alias("pred_stacked"),
     )
-    per_model = to_tall(predictions, ["pred_knn", "pred_svm", "pred_stacked"], "model", "predicted", keep=["competitor"])
+    per_model = to_tall(predictions, ["pred_knn", "pred_svm", "pred_stacked"], "model", "predicted", ["competitor"])
     out_of_fold = tuned.throws.dropna(subset="fold").select("throw_id", "fold", "competitor", "meta_knn", "meta_svm")
     with publish(spark, output_dir) as run:
         return run.tables(
@@ -101,10 +104,15 @@ def _with_base_labels(
     throws: DataFrame, votes: NeighbourVotes, k: int, svm: LinearFit
 ) -> tuple[DataFrame, Sequence[str]]:
     """Add ``meta_knn``, ``meta_svm`` and an indicator per competitor for each; also return the indicators' names."""
-    labelled = votes.classify(throws, k).withColumns({"meta_knn": F.col("predicted"), "meta_svm": svm.out_of_fold_prediction()})
+    labelled = (
+        votes.classify(throws, k)
+        .drop("votes", "voters")
+        .withColumnRenamed("predicted", "meta_knn")
+        .withColumn("meta_svm", svm.out_of_fold_prediction())
+    )
     indicators = {
         f"{base}_{number}": indicator(base, competitor)
         for base in ("meta_knn", "meta_svm")
         for number, competitor in enumerate(svm.model.classes)
     }
-    return labelled.withColumns(indicators).drop("predicted", "votes", "voters"), list(indicators)
+    return labelled.withColumns(indicators), list(indicators)

@@ -108,7 +108,7 @@ def games_permutation_importance(spark: SparkSession, input_dir: str) -> DataFra
 def games_forest_tree_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every node of every tree in the forest."""
     forest = _fit(*_training_set(read_table(spark, input_dir, GAMES)), FOREST)
-    return forest.node_table().withColumnRenamed("predicted", "predicted_won")
+    return forest.node_table().drop("missing_left").withColumnRenamed("predicted", "predicted_won")
 
 
 def _training_set(games: DataFrame, features: TreeFeatures = CATEGORICAL_FEATURES) -> tuple[DataFrame, FeatureSpace]:

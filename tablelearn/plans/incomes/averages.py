@@ -15,7 +15,7 @@ PREDICTORS = (*LEVELS, "overall")
 
 
 def income_fallback_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The test RMSE of each level's mean, falling back up the hierarchy: on all persons and on those of known cities."""
+    """The test RMSE of each level's mean, falling back upwards: on all persons and on those of known cities."""
     test = _test_persons_with_means(spark, input_dir).dropna(subset="income")
     truths = {"test": F.col("income"), "test_simple": F.when(F.col("city_mean").isNotNull(), F.col("income"))}
     results = [
@@ -23,7 +23,8 @@ def income_fallback_rmse(spark: SparkSession, input_dir: str) -> DataFrame:
         for predictor in PREDICTORS
         for test_set, truth in truths.items()
     ]
-    return test.agg(F.array(*results).alias("all")).select(F.inline("all").alias("predictor", "test_set", "persons", "rmse"))
+    summary = test.agg(F.array(*results).alias("results"))
+    return summary.select(F.inline("results").alias("predictor", "test_set", "persons", "rmse"))
 
 
 def income_residuals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.functions.categories import indicator_name
 from tablelearn.operators.encoding import LevelDictionary
 from tablelearn.operators.sampling import key_fold
-from tablelearn.operators.target_encoding import TargetEncoder, encode_out_of_fold, group_means
+from tablelearn.operators.target_encoding import TargetEncoder, group_means
 from tablelearn.plans.incomes.persons import FOLDS, GROUP_FEATURES, INDICATOR_PREFIXES, LEVELS, is_fitted, read_persons
 from tablelearn.runtime import materialize
 from tablelearn.sources.outputs import publish
@@ -31,12 +32,12 @@ def income_level_summary(spark: SparkSession, input_dir: str) -> DataFrame:
 def income_target_encoding(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give each test person the training count and mean income of their city, region and country.
 
-    Publishes those of all three levels as ``level_means``, from which a ``TargetEncoder`` can encode new persons.
+    Publishes them as the tables ``city``, ``region`` and ``country``, which make a ``TargetEncoder`` for new persons.
     """
     persons = read_persons(spark, input_dir)
     encoder = TargetEncoder.fit(persons.filter(is_train()), LEVELS, "income")
     with publish(spark, output_dir) as run:
-        run.tables(level_means=encoder.table)
+        run.tables(**encoder.tables)
     return encoder.transform(persons.filter(is_test())).select("person_id", *GROUP_FEATURES)
 
 
@@ -44,12 +45,13 @@ def income_out_of_fold_encoding(spark: SparkSession, input_dir: str) -> DataFram
     """The same six features for training persons, taken only from the folds that they are not in."""
     fitted = read_persons(spark, input_dir).filter(is_fitted()).drop("split")
     fitted = materialize(fitted.withColumn("fold", key_fold("person_id", FOLDS)))
-    return encode_out_of_fold(fitted, LEVELS, "income").select("person_id", "fold", *GROUP_FEATURES)
+    encoder = TargetEncoder.fit_out_of_fold(fitted, LEVELS, "income")
+    return encoder.transform(fitted).select("person_id", "fold", *GROUP_FEATURES)
 
 
 def income_sparse_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each person, the three columns that hold a 1 in a matrix with a column per country, region and city."""
     persons = materialize(read_persons(spark, input_dir, *INDICATOR_PREFIXES).withColumnsRenamed(INDICATOR_PREFIXES))
     cells = LevelDictionary.fit(persons, list(INDICATOR_PREFIXES.values())).sparse_matrix(persons, "person_id")
-    name = F.concat("feature", F.coalesce(F.col("level").cast("string"), F.lit("NA")))
+    name = indicator_name("feature", "level")
     return cells.select("person_id", F.col("feature").alias("block"), "column_no", name.alias("feature_name"), "width")

@@ -1,6 +1,8 @@
 -- The counts and mean incomes of each training person's places in the other folds.
 WITH fitted AS (
-    SELECT DISTINCT *, ((person_id % 5 + 5) % 5 + 1)::INT AS fold FROM incomes WHERE split = 'train' AND isfinite(income)
+    SELECT DISTINCT *, ((person_id % 5 + 5) % 5 + 1)::INT AS fold
+    FROM incomes
+    WHERE split = 'train' AND isfinite(income)
 ),
 others AS (SELECT * REPLACE (unnest([other FOR other IN [1, 2, 3, 4, 5] IF other <> fold]) AS fold) FROM fitted),
 city AS (SELECT city_id AS id, fold, count(*) AS n, avg(income) AS mean FROM others GROUP BY ALL),

@@ -9,5 +9,6 @@ cells AS (
     FROM persons
 ),
 numbered AS (SELECT *, dense_rank() OVER (ORDER BY block_no, id NULLS FIRST) AS column_no FROM cells)
-SELECT person_id, block, column_no, block || coalesce(id::VARCHAR, 'NA') AS feature_name, max(column_no) OVER () AS width
+SELECT
+    person_id, block, column_no, block || coalesce(id::VARCHAR, 'NA') AS feature_name, max(column_no) OVER () AS width
 FROM numbered

@@ -3,6 +3,7 @@
 from tablelearn.plans.leads.calls import apply_call_outcomes, daily_call_lists
 from tablelearn.plans.leads.encoding import (
     area_code_indicators,
+    lead_feature_vectors,
     lead_level_dictionary,
     lead_sparse_matrix,
     lump_business_types,
@@ -21,6 +22,7 @@ from tablelearn.plans.leads.profile import (
 from tablelearn.plans.leads.ranking import (
     compare_lead_models,
     lead_coefficient_table,
+    lead_out_of_fold_scores,
     rank_leads_boosted,
     rank_leads_forest,
     rank_leads_forest_one_hot,
@@ -42,9 +44,11 @@ __all__ = [
     "lead_coefficient_table",
     "lead_feature_auc",
     "lead_feature_table",
+    "lead_feature_vectors",
     "lead_hit_ratios",
     "lead_level_coverage",
     "lead_level_dictionary",
+    "lead_out_of_fold_scores",
     "lead_partial_auc",
     "lead_sparse_matrix",
     "lump_business_types",

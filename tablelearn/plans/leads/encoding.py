@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.categories import indicator_array
+from tablelearn.functions.numeric import finite
 from tablelearn.operators.encoding import LevelDictionary, RareLevelPool
 from tablelearn.operators.ordering import number_rows
-from tablelearn.plans.leads.features import read_leads
+from tablelearn.plans.leads.features import AUDIENCES, NUMBERS, read_leads
 from tablelearn.runtime import materialize
 from tablelearn.session import session_setting
 from tablelearn.sources.outputs import publish
@@ -57,7 +58,29 @@ def area_code_indicators(
 
 def lead_sparse_matrix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The non-zero cells of the leads' feature matrix: three numbers, then three blocks of indicators."""
-    leads = read_leads(spark, input_dir, "split", "contact_code", "facebook_likes", "twitter_followers", *INDICATOR_FEATURES)
+    leads, dictionary = _leads_and_dictionary(spark, input_dir)
+    return dictionary.sparse_matrix(leads, "lead_id", NUMBERS)
+
+
+def lead_feature_vectors(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The same matrix as one vector per lead, which any MLlib estimator can learn from.
+
+    Publishes ``vectors`` with the ``features`` and the ``label``. Returns the ``indices``, from 0, and the ``cells``
+    that each vector stores; a missing number is null there and NaN in the vector.
+    """
+    leads, dictionary = _leads_and_dictionary(spark, input_dir, "target")
+    vectors = dictionary.vectors(leads, NUMBERS, "features").withColumnRenamed("target", "label")
+    with publish(spark, output_dir) as run:
+        vectors = run.table("vectors", vectors.select("lead_id", "split", "features", "label"))
+    stored = F.unwrap_udt("features")
+    return vectors.select(
+        "lead_id",
+        F.coalesce(stored["indices"], F.sequence(F.lit(0), F.array_size(stored["values"]) - 1)).alias("indices"),
+        F.transform(stored["values"], finite).alias("cells"),
+    )
+
+
+def _leads_and_dictionary(spark: SparkSession, input_dir: str, *extra: str) -> tuple[DataFrame, LevelDictionary]:
+    leads = read_leads(spark, input_dir, "split", "contact_code", *AUDIENCES, *INDICATOR_FEATURES, *extra)
     leads = materialize(leads.withColumnRenamed("contact_code", "contact"))
-    dictionary = LevelDictionary.fit(leads.filter(is_train()), INDICATOR_FEATURES, first_seen_by="lead_id")
-    return dictionary.sparse_matrix(leads, "lead_id", numeric=["contact", "facebook_likes", "twitter_followers"])
+    return leads, LevelDictionary.fit(leads.filter(is_train()), INDICATOR_FEATURES, first_seen_by="lead_id")

@@ -19,6 +19,10 @@ LOOSE_WEBSITE_PATTERNS = {"net": "net", "org": "org", "com": "com"}
 # Stands for "no account" in counts of likes and followers, which is not the same as having none.
 NO_ACCOUNT = -1
 
+AUDIENCES = ("facebook_likes", "twitter_followers")
+# The numeric features of the models, in which the contact stands for its code.
+NUMBERS = ("contact", *AUDIENCES)
+
 DERIVED: dict[str, Callable[[], Column]] = {
     "area_code": lambda: F.substring("phone_number", 1, 3),
     "contact_code": lambda: ordinal_code("contact", CONTACTS),

@@ -13,7 +13,11 @@ cut AS (
     WHERE line <> ''
 )
 SELECT
-    try_cast(f[1] AS BIGINT) AS lead_id, f[2] AS company_name, f[7] AS phone_number, f[8] AS contact, f[9] = 'TRUE' AS sale
+    try_cast(f[1] AS BIGINT) AS lead_id,
+    f[2] AS company_name,
+    f[7] AS phone_number,
+    f[8] AS contact,
+    f[9] = 'TRUE' AS sale
 FROM cut
 WHERE line_no > 1
     AND len(f) = 9

@@ -16,7 +16,8 @@ placed AS (
         count(*) OVER (PARTITION BY score_name) AS n
     FROM scores
     WHERE split = 'test'
-    WINDOW downwards AS (PARTITION BY score_name ORDER BY score DESC NULLS LAST), tie AS (PARTITION BY score_name, score)
+    WINDOW downwards AS (PARTITION BY score_name ORDER BY score DESC NULLS LAST),
+        tie AS (PARTITION BY score_name, score)
 ),
 cut AS (
     SELECT *, least(1, greatest(0, (n * top_percent / 100 - above) / tied)) AS taken

@@ -7,12 +7,11 @@ from tablelearn.operators.metrics import hit_ratio
 from tablelearn.operators.ordering import number_rows
 from tablelearn.operators.reshape import to_tall
 from tablelearn.operators.roc import Roc, approximate_cutoffs
-from tablelearn.plans.leads.features import read_leads
+from tablelearn.plans.leads.features import AUDIENCES, read_leads
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import LEADS, is_test, is_train, read_table
 
 CATEGORIES = ("type_of_business", "contact", "area_code")
-AUDIENCES = ("facebook_likes", "twitter_followers")
 DECISION_MAKERS = ("manager", "owner")
 TOP_PERCENTS = (10, 20)
 
@@ -20,9 +19,9 @@ TOP_PERCENTS = (10, 20)
 def lead_hit_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
     """How often training leads buy: overall, and for each business type, contact and area code."""
     train = read_leads(spark, input_dir, "split", "sale", *CATEGORIES).filter(is_train())
-    levels = {"all": F.lit(None).cast("string")} | {name: name for name in CATEGORIES}
-    tall = to_tall(train, levels, "feature", "level", keep=["sale"])
-    return hit_ratio(tall, "sale", by=["feature", "level"]).withColumnRenamed("hits", "sold")
+    per_level = hit_ratio(to_tall(train, CATEGORIES, "feature", "level", keep=["sale"]), "sale", ["feature", "level"])
+    overall = hit_ratio(train, "sale").withColumn("feature", F.lit("all"))
+    return per_level.unionByName(overall, allowMissingColumns=True).withColumnRenamed("hits", "sold")
 
 
 def lead_level_coverage(spark: SparkSession, input_dir: str) -> DataFrame:

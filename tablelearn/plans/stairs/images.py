@@ -56,8 +56,9 @@ def publish_stair_files(
     """
     images = read_table(spark, input_dir, STAIR_IMAGES).drop("split")
     shuffled = train_test_split(images, "image_id", TEST_SHARE, seed, "new_id", "split")
+    listed = shuffled.select("image_id", "new_id", *PIXELS, "is_stairs", "split")
     with publish(spark, output_dir) as run:
-        written = run.csv_per_split("stair_images", shuffled.select("image_id", "new_id", *PIXELS, "is_stairs", "split"))
+        written = run.csv_per_split("stair_images", listed)
     # Each split is one unbroken run of new ids.
     written = attach_summary(written, shuffled.groupBy("split").agg(F.min("new_id").alias("first_id")), ["split"])
     file_row = F.col("new_id") - F.col("first_id") + 1

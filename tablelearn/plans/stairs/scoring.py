@@ -30,7 +30,10 @@ def with_network_score(images: DataFrame, network: Network = NETWORKS["two"]) ->
 
 
 def score_stairs_perceptrons(
-    spark: SparkSession, input_dir: str, linear: Perceptron = LINEAR_PERCEPTRON, sigmoid: Perceptron = SIGMOID_PERCEPTRON
+    spark: SparkSession,
+    input_dir: str,
+    linear: Perceptron = LINEAR_PERCEPTRON,
+    sigmoid: Perceptron = SIGMOID_PERCEPTRON,
 ) -> DataFrame:
     """Score every image with one perceptron that has a linear output and one that has a sigmoid output."""
     return read_table(spark, input_dir, STAIR_IMAGES).select(

@@ -19,6 +19,7 @@ verdicts AS (
     FROM scored
     WHERE is_stairs IS NOT NULL
 )
-SELECT model, split, count(*) AS images, count(*) FILTER (predicted = is_stairs) AS correct, correct / images AS accuracy
+SELECT
+    model, split, count(*) AS images, count(*) FILTER (predicted = is_stairs) AS correct, correct / images AS accuracy
 FROM verdicts
 GROUP BY model, split

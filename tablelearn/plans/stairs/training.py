@@ -60,9 +60,10 @@ def classify_stairs_network(
         progress = history.filter(F.col("epoch") % REPORT_EVERY == 0)
         run.tables(weights=weight_table(spark, weight=network.layers), progress=progress)
 
-        prob_stairs = F.col("output")[0]
-        scored = network.forward(images.filter(is_test()), PIXELS).select(
-            "image_id", "is_stairs", prob_stairs.alias("prob_stairs"), (prob_stairs >= 0.5).cast("int").alias("predicted")
+        scored = (
+            network.forward(images.filter(is_test()), PIXELS)
+            .select("image_id", "is_stairs", F.col("output")[0].alias("prob_stairs"))
+            .withColumn("predicted", (F.col("prob_stairs") >= 0.5).cast("int"))
         )
         score = accuracy(scored, "is_stairs", "predicted").select(F.col("accuracy").alias("test_accuracy"))
         return run.table("predictions", attach_summary(scored, score))

@@ -29,11 +29,11 @@ def classify_job_titles(
     titles = materialize(read_titles(spark, input_dir, pattern))
     model = NaiveBayes.fit(titles, "terms", "job_category")
     scored = model.predict(titles.filter(F.col("job_category").isNull()), ["title_id"], "terms", ALPHAS)
+    scored = scored.select("alpha", "title_id", "posterior")
     probabilities = probability_rows(scored, "posterior", model.categories, "category")
     vocabulary, matrix = vocabulary_and_matrix(titles)
     with publish(spark, output_dir) as run:
-        run.tables(vocabulary=vocabulary, term_counts=matrix)
-        return run.table("probabilities", probabilities.select("alpha", "title_id", "category", "probability", "is_predicted"))
+        return run.tables(probabilities=probabilities, vocabulary=vocabulary, term_counts=matrix)["probabilities"]
 
 
 def classify_job_titles_whitespace(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

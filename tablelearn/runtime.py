@@ -49,10 +49,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Stored(NamedTuple):
-    """Materialized rows, their number, and whether they are ``small`` enough to be broadcast."""
+    """Materialized rows, their number and size in memory, and whether they are ``small`` enough to be broadcast."""
 
     rows: DataFrame
     size: int
+    size_bytes: int
     small: bool
 
 
@@ -61,7 +62,8 @@ def store(rows: DataFrame) -> Stored:
     measured = Observation()
     stored = materialize(rows.observe(measured, F.count("*").alias("rows"), F.sum(row_bytes(rows)).alias("bytes")))
     figures = measured.get
-    return Stored(stored, figures["rows"], within_broadcast_limit(rows.sparkSession, figures["bytes"] or 0))
+    size, size_bytes = figures["rows"], figures["bytes"] or 0
+    return Stored(stored, size, size_bytes, within_broadcast_limit(rows.sparkSession, size_bytes))
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
@@ -79,6 +81,19 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table([pa.array(values) for values in columns], names=struct.names), struct)
 
 
+def spread_few_files(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread rows by ``keys`` if they come from fewer files than there are cores, ahead of costly per-row work."""
+    spark = rows.sparkSession
+    if len(rows.inputFiles()) >= spark.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(shuffle_partitions(spark), *keys)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes in a join's hash table."""
     sizes = (_value_bytes(column(field.name), field.dataType) for field in rows.schema)

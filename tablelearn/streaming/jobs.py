@@ -19,7 +19,7 @@ from tablelearn.plans.leads.files import sort_out_lines
 from tablelearn.plans.stairs.scoring import with_network_score
 from tablelearn.plans.titles.categories import LAPLACE
 from tablelearn.plans.titles.terms import as_terms, read_titles
-from tablelearn.runtime import scratch_folder
+from tablelearn.runtime import scratch_folder, spread_few_files
 from tablelearn.sources.outputs import current_run, publish
 from tablelearn.sources.tables import (
     INCOMES,
@@ -42,9 +42,9 @@ def stream_call_upserts(spark: SparkSession, input_dir: str, output_dir: str | N
 
 def stream_daily_hit_ratio(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the calls, sales and hit ratio of each calling day, published as ``daily_hit_ratio``."""
-    calls = stream_table(spark, input_dir, LEAD_CALLS).select("call_id", F.to_date("called_at").alias("call_date"), "sale")
-    days = hit_ratio(calls.dropna(subset="call_date").dropDuplicates(["call_id"]), "sale", by=["call_date"])
-    days = days.withColumnsRenamed({"samples": "calls", "hits": "sold"})
+    calls = stream_table(spark, input_dir, LEAD_CALLS).dropna(subset="called_at")
+    calls = calls.select("call_id", F.to_date("called_at").alias("call_date"), "sale").dropDuplicates(["call_id"])
+    days = hit_ratio(calls, "sale", by=["call_date"]).withColumnsRenamed({"samples": "calls", "hits": "sold"})
     return maintain_aggregate(days, ["call_date"], output_dir or scratch_folder(spark), "daily_hit_ratio")
 
 
@@ -66,10 +66,11 @@ def stream_lead_files(spark: SparkSession, input_dir: str, output_dir: str | Non
     lead_fields = [f"{name} {sql_type}" for name, sql_type in LEADS.file_types.items()]
     lead_schema = StructType.fromDDL(", ".join([*lead_fields, "file_id bigint", "line_no bigint"]))
     leads = KeyedTable(output_dir, lead_schema, ["lead_id"], version=place)
-    quarantine = KeyedTable(f"{output_dir}/quarantine", StructType.fromDDL(f"{LEAD_LINES.schema}, reason string"), place)
+    line_schema = StructType.fromDDL(f"{LEAD_LINES.schema}, reason string")
+    quarantine = KeyedTable(f"{output_dir}/quarantine", line_schema, place)
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
-        for table, rows in zip((leads, quarantine), sort_out_lines(lines)):
+        for table, rows in zip((leads, quarantine), sort_out_lines(spread_few_files(lines, *place))):
             table.upsert(rows, batch_id)
 
     catch_up(spark, stream_table(spark, input_dir, LEAD_LINES).writeStream.foreachBatch(take_in), output_dir)
@@ -94,7 +95,8 @@ def stream_classify_titles(spark: SparkSession, input_dir: str, output_dir: str
 
     def classify(titles: DataFrame, batch_id: int) -> None:
         scored = model.predict(titles, ["title_id"], "terms", [LAPLACE])
-        predictions.upsert(scored.select("title_id", "predicted", F.array_max("posterior").alias("probability")), batch_id)
+        probability = F.array_max("posterior").alias("probability")
+        predictions.upsert(scored.select("title_id", "predicted", probability), batch_id)
 
     unlabelled = as_terms(stream_table(spark, input_dir, JOB_TITLES)).filter(F.col("job_category").isNull())
     catch_up(spark, unlabelled.writeStream.foreachBatch(classify), output_dir)

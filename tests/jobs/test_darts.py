@@ -16,7 +16,8 @@ LOSSES = {
 def throws(db):
     return db.sql(
         "SELECT *, sqrt(x_coord ** 2 + y_coord ** 2) AS d, 1 AS one FROM dart_throws"
-        " WHERE isfinite(x_coord) AND isfinite(y_coord) AND (split = 'test' OR competitor IS NOT NULL) ORDER BY throw_id"
+        " WHERE isfinite(x_coord) AND isfinite(y_coord) AND (split = 'test' OR competitor IS NOT NULL)"
+        " ORDER BY throw_id"
     ).df()
 
 
@@ -37,7 +38,8 @@ def test_one_against_rest_jobs_report_the_objective_of_their_weights(spark, inpu
         weights = model[["w_x", "w_y", "w_dist", "bias"]].to_numpy()
         sign = np.where(train.competitor.to_numpy()[:, None] == model.competitor.to_numpy(), 1, -1)
         size = (np.abs(weights) if penalty == "l1" else weights**2 / 2).sum(axis=1)
-        np.testing.assert_allclose(model.objective, size + 2 * LOSSES[job](sign * class_scores(train, model)).sum(axis=0))
+        loss = LOSSES[job](sign * class_scores(train, model)).sum(axis=0)
+        np.testing.assert_allclose(model.objective, size + 2 * loss)
         assert_reports_its_accuracy(model, throws)
 
 
@@ -63,7 +65,8 @@ def test_the_stack_is_about_as_good_as_its_better_base_model(spark, input_dir, t
         assert predicted == train.competitor[distance <= np.sort(distance)[result.best_k[0] - 1]].mode()[0]
     reported = frame(read_output(spark, str(tmp_path), "test_accuracy")).set_index("model").accuracy
     labelled = result.dropna(subset="competitor")
-    assert all(reported[model] == pytest.approx((labelled[model] == labelled.competitor).mean()) for model in reported.index)
+    for model, score in reported.items():
+        assert score == pytest.approx((labelled[model] == labelled.competitor).mean())
     assert reported["pred_svm"] > 0.5 and reported["pred_stacked"] >= reported.max() - 0.03
 
 
@@ -76,7 +79,8 @@ def test_the_stacking_grid_has_all_settings(spark, tiny_input_dir):
 def test_meta_features_come_from_models_that_never_saw_the_fold(spark, input_dir, throws):
     meta = frame(darts.darts_meta_features(spark, input_dir), "throw_id")
     assert meta.fold.isna().equals(throws.split == "test")
-    names, x = np.sort(throws.competitor[meta.fold.notna()].unique()), throws[["x_coord", "y_coord", "d", "one"]].to_numpy()
+    names = np.sort(throws.competitor[meta.fold.notna()].unique())
+    x = throws[["x_coord", "y_coord", "d", "one"]].to_numpy()
     for fold, asked in meta.groupby("fold", dropna=False):
         fitted, scores = (meta.fold.notna() & (meta.fold != fold)).to_numpy(), []
         for name in names:

@@ -56,25 +56,29 @@ def test_indicator_model_beats_country_means_within_twenty_rounds(spark, input_d
 
 
 def test_the_search_for_rounds_ends_at_their_limit(spark, tiny_input_dir):
-    curve = frame(incomes.income_boosting_rounds(spark, tiny_input_dir, settings=replace(BOOSTING, rounds=4)), "round_no")
+    settings = replace(BOOSTING, rounds=4)
+    curve = frame(incomes.income_boosting_rounds(spark, tiny_input_dir, settings=settings), "round_no")
     assert curve.round_no.tolist() == [1, 2, 3, 4] and curve.is_best.tolist() == [False, False, False, True]
     assert curve.train_rmse.is_monotonic_decreasing
 
 
 def test_each_tree_in_the_table_lowers_the_error(spark, input_dir, persons):
     fitted = persons[persons.split == "train"].dropna(subset="income")
-    nodes = {(node.tree_no, node.node_no): node for node in incomes.income_boosted_tree_table(spark, input_dir).collect()}
-    held = [block + fitted[f"{block.lower()}_id"].astype("string").fillna("NA") for block in ("Country", "Region", "City")]
+    table = incomes.income_boosted_tree_table(spark, input_dir)
+    nodes = {(node.tree_no, node.node_no): node for node in table.collect()}
+    held = [level.title() + fitted[f"{level}_id"].astype("string").fillna("NA") for level in LEVELS[:3]]
 
     def values(tree_no, node_no):
         node = nodes[tree_no, node_no]
         if node.feature is None:
             return node.leaf_value
-        assert node.gain > 0 and node.cover == nodes[tree_no, node.yes_child].cover + nodes[tree_no, node.no_child].cover
+        assert node.gain > 0
+        assert node.cover == nodes[tree_no, node.yes_child].cover + nodes[tree_no, node.no_child].cover
         has_it = np.any([names == node.feature for names in held], axis=0)
         return np.where(has_it, values(tree_no, node.yes_child), values(tree_no, node.no_child))
 
-    steps = np.cumsum([np.full(len(fitted), nodes[0, 0].base_value), *[values(tree_no, 0) for tree_no in range(3)]], axis=0)
+    base = np.full(len(fitted), nodes[0, 0].base_value)
+    steps = np.cumsum([base, *[values(tree_no, 0) for tree_no in range(3)]], axis=0)
     assert (np.diff([rmse(fitted.income, predicted) for predicted in steps]) < 0).all()
     assert nodes[0, 0].cover / len(fitted) == pytest.approx(0.9, abs=0.01)
 
@@ -92,7 +96,8 @@ def test_the_blend_beats_the_finest_mean(spark, input_dir, held_out):
 def test_residuals_are_ranked_smallest_first(spark, input_dir, held_out):
     residuals = frame(incomes.income_residuals(spark, input_dir), "person_id")
     np.testing.assert_allclose(residuals.squared_error, (held_out.finest - held_out.income) ** 2, atol=1e-6)
-    assert residuals.sort_values(["squared_error", "person_id"]).error_rank.tolist() == list(range(1, len(held_out) + 1))
+    ordered = residuals.sort_values(["squared_error", "person_id"])
+    assert ordered.error_rank.tolist() == list(range(1, len(held_out) + 1))
 
 
 def test_folds_are_even_and_spread_the_largest_city(spark, input_dir, persons):

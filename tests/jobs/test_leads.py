@@ -79,7 +79,8 @@ def test_coefficient_table(spark, input_dir, table):
 
 
 @pytest.mark.parametrize(
-    ("job", "margin"), [(leads.rank_leads_forest, 0.1), (leads.rank_leads_forest_one_hot, 0.1), (leads.rank_leads_boosted, 0.05)]
+    ("job", "margin"),
+    [(leads.rank_leads_forest, 0.1), (leads.rank_leads_forest_one_hot, 0.1), (leads.rank_leads_boosted, 0.05)],
 )
 def test_tree_rankings_beat_the_contact_alone(spark, input_dir, table, tmp_path, job, margin):
     result, test = frame(job(spark, input_dir, str(tmp_path))), table[table.split == "test"]
@@ -95,8 +96,19 @@ def test_models_are_compared_on_the_same_leads(spark, tiny_input_dir):
     assert compared.common_auc.is_monotonic_decreasing and compared.test_auc.between(0.5, 1).all()
 
 
+def test_each_training_fold_is_scored_from_the_others(spark, input_dir, table):
+    labelled = (table.split == "train") & table.sale.notna()
+    scores = frame(leads.lead_out_of_fold_scores(spark, input_dir, folds=2), "lead_id")
+    assert scores.lead_id.tolist() == table.index[labelled].tolist()
+    for fold, own in scores.groupby("fold"):
+        expected = penalised_probabilities(table, labelled & (table.index % 2 + 1 != fold))[own.lead_id]
+        assert own.prob_sale.tolist() == pytest.approx(expected.tolist(), rel=1e-8)
+        assert own.fold_auc.iloc[0] == pytest.approx(pairwise_auc(own.prob_sale, own.sale))
+
+
 def test_call_lists_fill_one_day_after_another(spark, input_dir, table):
-    lists = frame(leads.daily_call_lists(spark, input_dir)).sort_values(["prob_sale", "lead_id"], ascending=[False, True])
+    lists = frame(leads.daily_call_lists(spark, input_dir))
+    lists = lists.sort_values(["prob_sale", "lead_id"], ascending=[False, True])
     assert sorted(lists.lead_id) == table.index[table.sale.isna() & table.phone_number.notna()].tolist()
     assert list(zip(lists.call_day - 1, lists.slot - 1)) == [divmod(place, 100) for place in range(len(lists))]
     expected = penalised_probabilities(table, table.sale.notna())[lists.lead_id]

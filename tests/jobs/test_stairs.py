@@ -58,7 +58,8 @@ def test_published_files_are_sorted_by_the_new_id(spark, input_dir, db, tmp_path
     expected = db.sql("SELECT * EXCLUDE (split) FROM stair_images").fetchall()
     assert_same_rows(published.drop("new_id", "new_split", "file_row"), expected)
     rows = frame(published, "new_id")
-    assert rows.new_id.tolist() == list(range(1, len(rows) + 1)) and (rows.new_split == "test").sum() == round(len(rows) / 5)
+    assert rows.new_id.tolist() == list(range(1, len(rows) + 1))
+    assert (rows.new_split == "test").sum() == round(len(rows) / 5)
     for split, part in rows.groupby("new_split"):
         files = sorted(Path(current_run(spark, str(tmp_path))).glob(f"stair_images/{split}.csv/part-*"))
         assert [number for file in files for number in pd.read_csv(file).new_id] == part.new_id.tolist()

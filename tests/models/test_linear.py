@@ -3,7 +3,8 @@
 import numpy as np
 import pytest
 
-from tablelearn.models.linear import CRAMMER_SINGER, HINGE, LOGISTIC, SQUARED_HINGE, LinearSetting, fit_linear
+from tablelearn.models.linear import LinearSetting, fit_linear
+from tablelearn.models.losses import CRAMMER_SINGER, HINGE, LOGISTIC, SQUARED_HINGE
 from tablelearn.runtime import small_table
 from tests.support import frame
 

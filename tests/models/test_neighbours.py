@@ -30,7 +30,8 @@ def test_votes_match_brute_force_on_clumped_tied_and_outlying_points(spark):
         assert len(found) == len(points) + len(far_crowd)
         for row in found.itertuples():
             distance = ((points - [row.x, row.y]) ** 2).sum(axis=1)[folds != row.fold]
-            names, counts = np.unique(labels[folds != row.fold][distance <= np.sort(distance)[k - 1]], return_counts=True)
+            voters = labels[folds != row.fold][distance <= np.sort(distance)[k - 1]]
+            names, counts = np.unique(voters, return_counts=True)
             assert (row.predicted, row.votes, row.voters) == (names[counts.argmax()], counts.max(), counts.sum())
 
 
@@ -44,8 +45,8 @@ def test_with_fewer_rows_than_k_all_vote(spark, train, expected):
 
 
 def test_tiles_stay_small_when_most_points_share_a_coordinate():
-    random = np.random.default_rng(5)
-    points = np.column_stack([np.where(random.random(5_000) < 0.9, 0, random.random(5_000)), random.random(5_000) / 1e6])
+    points = np.random.default_rng(5).random((5_000, 2)) * [1, 1e-6]
+    points[:4_500, 0] = 0
     assert np.bincount(Tiling(points, 100).home(points)).max() <= 100
 
 

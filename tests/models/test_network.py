@@ -39,5 +39,6 @@ def test_resumed_training_ends_where_unbroken_training_does(rows, trainer, tmp_p
     trainer.train(START, 4, 0.1, str(tmp_path / "resumed"), save_every=2)
     resumed, history = trainer.train(Network([]), 7, 0.1, str(tmp_path / "resumed"))
     assert resumed == whole and frame(history, "epoch").equals(frame(whole_history, "epoch"))
-    with NetworkTrainer(rows.limit(9), "id", ["a", "b"], "unit") as other, pytest.raises(ValueError, match="other rows"):
+    fewer = rows.filter("id < 9")
+    with NetworkTrainer(fewer, "id", ["a", "b"], "unit") as other, pytest.raises(ValueError, match="other rows"):
         other.train(START, 9, 0.1, str(tmp_path / "resumed"))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.models import blocks
-from tablelearn.models.trees import boosting, forest, training
+from tablelearn.models.trees import boosting, forest, groves, training
 from tablelearn.models.trees.boosting import (
     LOGISTIC,
     SOFTMAX,
@@ -39,7 +39,8 @@ def table():
 
 @pytest.fixture(scope="module")
 def rows(spark, table):
-    listed = small_table(spark, table.itertuples(index=False), "id bigint, x double, kind string, city string, y double")
+    schema = "id bigint, x double, kind string, city string, y double"
+    listed = small_table(spark, table.itertuples(index=False), schema)
     return listed.withColumns({"won": F.col("y") > 2.5, "fold": (F.col("id") % 3 + 1).cast("int")})
 
 
@@ -106,7 +107,7 @@ def test_every_boosted_split_is_the_best_there_is(rows, table, space, all_splits
 
     roots = (nodes[tree_no, 0] for tree_no in range(3 * len(truth)))
     for _ in range(3):
-        scores = scores + [checked_values(next(roots), t - p, bend(p), everyone, 3) for t, p in zip(truth, link(scores))]
+        scores += [checked_values(next(roots), t - p, bend(p), everyone, 3) for t, p in zip(truth, link(scores))]
     predicted = np.vstack(frame(model.predict(rows, "p"), "id").p).T
     assert predicted == pytest.approx(link(scores), abs=1e-7)
 
@@ -146,6 +147,9 @@ def grown(rows, space):
 
 def test_a_forest_does_not_depend_on_how_the_work_is_divided(rows, space, grown, monkeypatch, no_broadcast):
     monkeypatch.setattr(forest, "MAX_GROVE_ENTRIES", 80)
+    monkeypatch.setattr(groves, "MAX_GROVE_ENTRIES", 80)
+    monkeypatch.setattr(groves, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(groves, "MAX_ENTRIES_AT_ONCE", 150)
     monkeypatch.setattr(forest, "_MIN_TASK_ENTRIES", 100)
     divided = fit_forest(rows.orderBy(F.desc("id")), "id", "won", space, FOREST)
     assert divided.groves.size > grown.groves.size and grown.groves.small and not divided.groves.small
@@ -158,12 +162,14 @@ def test_the_node_table_votes_like_the_forest(rows, table, grown):
     def vote(row, tree_no):
         node = nodes[tree_no, 1]
         while node.feature:
-            tests = {"x": node.threshold is not None and row.x <= node.threshold, "kind": row.kind in (node.left_levels or [])}
-            goes_left = tests.get(node.feature, node.feature == f"City{row.city}")
+            if node.feature == "x":
+                goes_left = node.missing_left if np.isnan(row.x) else row.x <= node.threshold
+            else:
+                goes_left = row.kind in node.left_levels if node.left_levels else node.feature == f"City{row.city}"
             node = nodes[tree_no, node.left_child if goes_left else node.right_child]
         return node.predicted
 
-    for row in frame(grown.predict(rows)).dropna(subset="x").itertuples():
+    for row in frame(grown.predict(rows)).itertuples():
         assert sum(vote(row, tree_no) for tree_no in range(1, 8)) / 7 == row.vote_share
 
 

@@ -70,7 +70,11 @@ ODD_ROWS = {
         (-6, 0.25, 0.0, "only in test", "test"),
         (BIG, 40.0, -70.0, "Brelda", "test"),
     ],
-    "stair_images": [(-1, 0, 0, 0, 0, None, "train"), (-2, 255, 255, 0, 0, 1, "test"), (BIG, 0, 0, 255, 255, 0, "train")],
+    "stair_images": [
+        (-1, 0, 0, 0, 0, None, "train"),
+        (-2, 255, 255, 0, 0, 1, "test"),
+        (BIG, 0, 0, 255, 255, 0, "train"),
+    ],
     "flowers": [
         (-1, None, None, None, None, "dorsanthe", "train"),
         (-2, inf, -inf, nan, None, "only in test", "test"),

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.operators import encoding
 from tablelearn.operators.encoding import LevelDictionary
-from tablelearn.operators.target_encoding import encode_out_of_fold
+from tablelearn.operators.target_encoding import TargetEncoder
 from tablelearn.runtime import small_table
 from tests.support import assert_same_rows
 
@@ -29,7 +29,7 @@ def test_too_many_levels_for_columns_is_an_error_and_not_a_truncation(spark, dic
 
 
 def test_a_fold_never_sees_its_own_targets_even_through_rounding(spark):
-    rows = [(1, 7, 1e30), (2, 7, 0.1), (3, 7, 0.2), (1, 8, 5.0)]
-    encoded = encode_out_of_fold(small_table(spark, rows, "fold int, id int, y double"), {"city": "id"}, "y")
+    rows = small_table(spark, [(1, 7, 1e30), (2, 7, 0.1), (3, 7, 0.2), (1, 8, 5.0)], "fold int, id int, y double")
+    encoded = TargetEncoder.fit_out_of_fold(rows, {"city": "id"}, "y").transform(rows)
     first_fold = encoded.filter(F.col("fold") == 1).select("id", "city_count", "city_mean")
     assert_same_rows(first_fold, [(7, 2, 0.15), (8, None, None)])

@@ -44,8 +44,8 @@ def test_sliced_cogroup_splits_a_hot_key_and_gives_every_slice_its_index_rows(sp
     probes = spark.range(3_000).withColumn("key", F.least(F.col("id"), F.lit(2)).cast("int"))
     index = small_table(spark, [(1, 10), (2, 20), (2, 21)], "key int, value int")
 
-    def sizes(key, left, right):
-        return pa.table({"key": [key[0].as_py()], "probes": [len(left)], "held": [len(right)]})
+    def sizes(left, right):
+        return pa.table({"key": [left["key"][0].as_py()], "probes": [len(left)], "held": [len(right)]})
 
     paired = sliced_cogroup(probes, index, "key", F.lit(1), max_load=500, tasks=2)
     groups = paired.applyInArrow(sizes, "key bigint, probes bigint, held bigint").collect()

@@ -15,7 +15,8 @@ def test_exact_and_approximate_areas_match_the_share_of_pairs(spark, many_partit
     scores = np.where(random.random(6_000) < 0.4, 0.5, random.normal(labels, 1))
     data = [("mixed", *row) for row in zip(scores, labels)] + [("one class", 1.0, True), ("one class", 2.0, None)]
     rows = small_table(spark, data, "g string, score double, label boolean")
-    expected = [("mixed", int(labels.sum()), int((~labels).sum()), pairwise_auc(scores, labels)), ("one class", 1, 0, None)]
+    mixed = ("mixed", int(labels.sum()), int((~labels).sum()), pairwise_auc(scores, labels))
+    expected = [mixed, ("one class", 1, 0, None)]
     assert_same_rows(Roc.of(rows, "score", "label", ["g"]).area(), expected)
     assert_same_rows(approximate_area(rows, "score", "label", ["g"], max_error=0.002), expected, tolerance=0.002)
 

@@ -12,8 +12,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_broadcasts_are_judged_by_bytes_and_not_by_rows(spark):
+@pytest.mark.parametrize(("texts", "small"), [(list("abcdefghij"), True), (["x" * 2_000], False), ([], True)])
+def test_broadcasts_are_judged_by_bytes_and_not_by_rows(spark, texts, small):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
-        assert store(small_table(spark, [("x",)] * 10, "text string"))[1:] == (10, True)
-        assert store(small_table(spark, [("x" * 2_000,)], "text string"))[1:] == (1, False)
-        assert store(small_table(spark, [], "text string").distinct())[1:] == (0, True)
+        stored = store(small_table(spark, zip(texts), "text string").distinct())
+    assert (stored.size, stored.small) == (len(texts), small)
