@@ -30,7 +30,7 @@ from tablelearn.operators.encoding import class_labels
 PENALTIES = ("l2", "l1")
 
 _NO_FOLD = 0
-_MIN_TASK_WORK = 200_000
+_MIN_TASK_WORK = 400_000
 _GROUP_ROWS = 1_000
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column, columns, integer_array
@@ -19,7 +19,7 @@ from tablelearn.operators.encoding import MAX_CLASSES
 from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.probabilities import softmax
 from tablelearn.operators.reshape import to_tall
-from tablelearn.runtime import collect_bounded, materialize, small_table
+from tablelearn.runtime import collect_bounded, materialize
 
 _NO_FOLD = 0
 _TIE_MARGIN = 1e-10
@@ -105,20 +105,6 @@ class NaiveBayes:
         predicted = argmax_label(each, self.categories)
         return softmax(scored, each, "posterior", _TIE_MARGIN).withColumn("predicted", predicted)
 
-    def save(self, path: str) -> None:
-        """Write the model into the new folder ``path``."""
-        rows = [(left_out, self.categories, sizes) for left_out, sizes in self.sizes.items()]
-        schema = "left_out int, categories array<string>, sizes array<bigint>"
-        small_table(self.term_counts.sparkSession, rows, schema).write.parquet(f"{path}/categories")
-        self.term_counts.write.parquet(f"{path}/term_counts")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> Self:
-        """Read a model written by :meth:`save`."""
-        rows = spark.read.parquet(f"{path}/categories").collect()
-        sizes = {row.left_out: row.sizes for row in rows}
-        return cls(rows[0].categories, sizes, spark.read.parquet(f"{path}/term_counts"))
-
     def _size(self, position: int) -> Column:
         return _by_left_out({left_out: float(sizes[position]) for left_out, sizes in self.sizes.items()})
 

@@ -90,9 +90,9 @@ def _find_neighbours(points: DataFrame, total: int, queries: DataFrame, axes: Se
     cores = points.sparkSession.sparkContext.defaultParallelism
     tile_points = min(MAX_TILE_POINTS, max(_MIN_TILE_POINTS, 8 * k, total // cores))
     # The sample only places the borders between tiles; results are exact wherever they lie.
-    one_in = max(tile_points // _SAMPLE_PER_TILE, math.ceil(total / _MAX_SAMPLE))
-    sample = points.filter(F.pmod(F.xxhash64(*points.columns), one_in) == 0).select(*axes)
-    tiling = Tiling(to_matrix(sample.toArrow(), axes), max(8, tile_points // one_in))
+    share = min(_SAMPLE_PER_TILE / tile_points, _MAX_SAMPLE / max(total, 1))
+    sample = points.select(*axes).sample(share, seed=0).toArrow()
+    tiling = Tiling(to_matrix(sample, axes), max(8, round(tile_points * share)))
 
     @F.arrow_udf("int")
     def home_tile(position: pa.Array) -> pa.Array:
@@ -113,8 +113,7 @@ def _find_neighbours(points: DataFrame, total: int, queries: DataFrame, axes: Se
 
     def search(probes: DataFrame) -> DataFrame:
         index = points.withColumn("tile", home_tile(F.struct(*axes)))
-        tasks = max(min(cores, tiling.size), total // MAX_TILE_POINTS)
-        paired = sliced_cogroup(probes, index, "tile", F.lit(1), 2 * tile_points, tasks)
+        paired = sliced_cogroup(probes, index, "tile", F.lit(1), 2 * tile_points, tiling.size)
         return paired.applyInArrow(search_tile, "".join(f"{axis} double, " for axis in axes) + f"fold int, {_FOUND}")
 
     placed = materialize(queries.withColumns({"tile": home_tile(F.struct(*axes)), "radius": F.lit(math.inf)}))

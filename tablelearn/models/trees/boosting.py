@@ -31,7 +31,7 @@ SQUARED, LOGISTIC, SOFTMAX = "squared", "logistic", "softmax"
 
 # Scores are stored with the blocks after this many rounds; until then each pass adds the newer trees itself.
 _ROUNDS_PER_CHECKPOINT = 10
-_MIN_TASK_WORK = 100_000
+_MIN_TASK_ROWS = 60_000
 
 
 @dataclass(frozen=True)
@@ -184,7 +184,7 @@ class _Booster(TreeTrainer):
             SplitRule(settings.max_depth, max(settings.min_child_weight, unit), settings.l2, candidates),
             partial(_prepare_block, settings.loss, settings.classes, folds + 1, unit),
             partial(_gradient_entries, settings.loss, settings.row_sample, unit),
-            min_task_rows=math.ceil(_MIN_TASK_WORK / ((folds + 1) * settings.classes * settings.max_depth)),
+            min_task_rows=math.ceil(_MIN_TASK_ROWS / settings.classes),
         )
         self._space, self._settings, self._rounds, self._stored = space, settings, [], 0
         self._fitted_rows, target_sums = self.blocks.aggregator(_model_totals)(None)

@@ -121,8 +121,9 @@ class LevelDictionary:
         """Add each row of :meth:`sparse_matrix` as an MLlib vector, with NaN for a missing number."""
         if self.width > MAX_VECTOR_WIDTH:
             raise ValueError(f"{self.width:,} levels are too many for MLlib vectors. Use sparse_matrix instead.")
-        indexes, blocks = ([f"_{kind}_{number}" for number in range(len(self.sizes))] for kind in ("index", "block"))
-        for (feature, size), index in zip(self.sizes.items(), indexes):
+        sizes = {feature: size for feature, size in self.sizes.items() if size}
+        indexes, blocks = ([f"_{kind}_{number}" for number in range(len(sizes))] for kind in ("index", "block"))
+        for (feature, size), index in zip(sizes.items(), indexes):
             # Unseen levels get one more index, whose indicator the encoder drops. The metadata spares it a pass.
             nominal = {"ml_attr": {"type": "nominal", "num_vals": size + 1}}
             rows = self.encode(rows, feature, index).withColumn(index, F.coalesce(F.col(index) - 1, F.lit(size)))
@@ -165,5 +166,5 @@ class RareLevelPool:
         rare = samples < self.min_samples
         lenient = F.when(level.isNull(), MISSING_LEVEL).when(rare, POOLED_LEVEL).otherwise(level)
         strict = F.when(~rare, F.coalesce(level, F.lit(MISSING_LEVEL))).when(samples > 0, STRICT_POOLED_LEVEL)
-        counted = lookup_join(rows, self.counts, self.feature)
+        counted = lookup_join(rows, self.counts, self.feature, small=self.small)
         return counted.withColumns({"train_samples": samples, "category": lenient, "category_strict": strict})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from tablelearn.functions.columns import column, columns, integer_array
-from tablelearn.runtime import collect_bounded, shuffle_partitions, small_table, store
+from tablelearn.runtime import collect_bounded, shuffle_partitions, small_table, store, task_count
 
 # A key is salted if it may hold this share of the rows; there are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.002
@@ -96,13 +96,13 @@ def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ())
 
 
 def sliced_cogroup(
-    probes: DataFrame, index: DataFrame, key: str, load: Column, max_load: int, tasks: int
+    probes: DataFrame, index: DataFrame, key: str, load: Column, max_load: int, keys: int
 ) -> PandasCogroupedOps:
     """Cogroup probes with the part of an index that they address, however many address the same part.
 
     The probes of a key whose summed ``load`` exceeds ``max_load`` are cut into slices, and each slice gets its
-    own copy of that key's index rows. ``key`` is an ``int`` column of both tables, and its values are dealt in
-    turn to the ``tasks``.
+    own copy of that key's index rows. ``key`` is an ``int`` column of both tables with about ``keys`` consecutive
+    values.
     """
     needed = probes.groupBy(key).agg(F.ceil(F.sum(load) / max_load).alias("slices")).filter(F.col("slices") > 1)
     crowded = collect_bounded(needed, MAX_SLICED_KEYS, "overloaded keys")
@@ -112,7 +112,8 @@ def sliced_cogroup(
         slices, part = F.coalesce("_slices", F.lit(1)), F.col("_slice")
         probes = probes.join(table, key, "left").withColumn("_slice", _row_bucket(probes, slices))
         index = index.join(table, key, "left").withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
-        tasks += sum(row.slices - 1 for row in crowded)
+    most_slices = max((row.slices for row in crowded), default=1)
+    tasks = max(most_slices, task_count(probes.sparkSession, keys + most_slices - 1))
 
     def grouped(side: DataFrame) -> GroupedData:
         # Fresh aliases, because Spark rejects a cogroup whose sides share columns of one ancestor.

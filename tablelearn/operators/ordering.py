@@ -7,7 +7,7 @@ each partition must add for the rows before it is worked out from one small tota
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column, columns, integer_array
@@ -16,6 +16,7 @@ from tablelearn.runtime import materialize
 
 # monotonically_increasing_id holds the partition above its lowest 33 bits and the row within it in those bits.
 _ROW_BITS = 33
+_PLACE = "_sort_place"
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], output: str, by: Sequence[str] = ()) -> DataFrame:
@@ -23,47 +24,21 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], output: str, by:
 
     The result is stored and sorted, so it is cheap to count and is written in order.
     """
-    if by:
-        numbered = number_rows(rows, [*by, *order], output)
-        starts = numbered.groupBy(*columns(by)).agg(F.min(column(output)).alias("_start"))
-        within_group = column(output) - F.col("_start") + 1
-        return attach_summary(numbered, starts, by).withColumn(output, within_group).drop("_start")
-    placed = materialize(rows.orderBy(*columns(order)).withColumn(output, F.monotonically_increasing_id()))
-    part = F.shiftright(column(output), _ROW_BITS).cast("int")
-    sizes = dict(placed.groupBy(part).count().collect())
-    firsts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    return placed.withColumn(output, integer_array(firsts)[part] + column(output).bitwiseAND(2**_ROW_BITS - 1))
+    placed, ones = _place(rows, [*by, *order]), {output: F.lit(1)}
+    within_partition = F.col(_PLACE).bitwiseAND(2**_ROW_BITS - 1) + 1
+    numbered = placed.withColumn(output, _totals_before(placed, ones)[output] + within_partition)
+    return _restart_per_group(numbered, ones, by)
 
 
 def running_totals(
     rows: DataFrame, order: Sequence[ColumnOrName], totals: Mapping[str, ColumnOrName], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add, under each name in ``totals``, the sum of its non-null value over the group's rows up to this one."""
-    ranged = rows.repartitionByRange(*columns(by), *columns(order))
-    placed = materialize(ranged.withColumn("_part", F.spark_partition_id()))
-    piece = F.struct("_part", *columns(by))
-
-    # A group carries a total only into a partition that it straddles, so there is at most one row per partition.
-    earlier = Window.partitionBy(F.struct(F.lit(0), *columns(by))).orderBy("_part")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carries = (
-        placed.groupBy("_part", *columns(by))
-        .agg(*[F.sum(column(value)).alias(name) for name, value in totals.items()])
-        .select(
-            piece.alias("_piece"),
-            F.count("*").over(earlier).alias("_earlier"),
-            F.struct(*[F.sum(column(name)).over(earlier).alias(name) for name in totals]).alias("_carry"),
-        )
-        .filter(F.col("_earlier") > 0)
-    )
-    within = Window.partitionBy("_part", *columns(by)).orderBy(*columns(order))
-    within = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    sums = {
-        name: F.sum(column(value)).over(within) + F.coalesce(F.col("_carry")[name], F.lit(0))
-        for name, value in totals.items()
-    }
-    carried = placed.join(F.broadcast(carries), piece == F.col("_piece"), "left")
-    return carried.withColumns(sums).drop("_part", "_piece", "_earlier", "_carry")
+    """Add, under each new name in ``totals``, the sum of its non-null integers over the group's rows so far."""
+    placed, values = _place(rows, [*by, *order]), dict(zip(totals, columns(totals.values())))
+    so_far = Window.partitionBy(_partition()).orderBy(_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = _totals_before(placed, values)
+    summed = placed.withColumns({name: before[name] + F.sum(value).over(so_far) for name, value in values.items()})
+    return _restart_per_group(materialize(summed), values, by)
 
 
 def first_rows(
@@ -84,3 +59,33 @@ def latest_rows(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) ->
     others = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*columns(others)), F.struct(*columns(version)))
     return rows.groupBy(*columns(keys)).agg(latest.alias("_row")).select(*columns(keys), "_row.*")
+
+
+def _place(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort and store the rows with their places, which no retry or later read can then change."""
+    return materialize(rows.orderBy(*columns(order)).withColumn(_PLACE, F.monotonically_increasing_id()))
+
+
+def _partition() -> Column:
+    return F.shiftright(_PLACE, _ROW_BITS).cast("int")
+
+
+def _totals_before(placed: DataFrame, values: Mapping[str, Column]) -> dict[str, Column]:
+    """For each value, its sum over all partitions before the row's own."""
+    per_partition = placed.groupBy(_partition()).agg(*[F.sum(value).alias(name) for name, value in values.items()])
+    sums = {row[0]: row for row in per_partition.collect()}
+    before = {}
+    for name in values:
+        in_order = (sums[number][name] if number in sums else 0 for number in range(max(sums, default=0)))
+        before[name] = integer_array(accumulate(in_order, initial=0))[_partition()]
+    return before
+
+
+def _restart_per_group(summed: DataFrame, values: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
+    """Take off the running totals what the earlier groups contributed."""
+    if by:
+        starts = [F.min_by(column(name) - value, _PLACE).alias(name) for name, value in values.items()]
+        per_group = summed.groupBy(*columns(by)).agg(F.struct(*starts).alias("_start"))
+        restarted = {name: column(name) - F.col("_start")[name] for name in values}
+        summed = attach_summary(summed, per_group, by).withColumns(restarted)
+    return summed.drop(_PLACE, "_start")

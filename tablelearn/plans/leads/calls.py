@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.models.logistic import LogisticModel
+from tablelearn.models.persistence import load_model, save_model
 from tablelearn.operators.joins import update_join
 from tablelearn.operators.ordering import number_rows
 from tablelearn.plans.leads.scoring import fit_penalised_model, read_model_leads, with_known_contact
@@ -38,7 +38,7 @@ def apply_call_outcomes(spark: SparkSession, input_dir: str, output_dir: str | N
 def call_lists(leads: DataFrame, model_dir: str, calls_per_day: int = CALLS_PER_DAY) -> DataFrame:
     """Score the open leads that have a phone number with a saved model, and deal them into days, best first."""
     callable_leads = with_known_contact(leads.filter(F.col("sale").isNull() & F.col("phone_number").isNotNull()))
-    scored = LogisticModel.load(leads.sparkSession, model_dir).predict(callable_leads, "prob_sale")
+    scored = load_model(leads.sparkSession, model_dir).predict(callable_leads, "prob_sale")
     listed = scored.select("lead_id", "company_name", "phone_number", "prob_sale")
     return number_rows(listed, [F.desc("prob_sale"), "lead_id"], "place").select(
         *listed.columns,
@@ -54,5 +54,5 @@ def daily_call_lists(
     leads = read_model_leads(spark, input_dir, "phone_number")
     with publish(spark, output_dir) as run:
         model_dir = f"{run.folder}/model"
-        fit_penalised_model(leads).save(model_dir)
+        save_model(spark, fit_penalised_model(leads), model_dir)
         return run.table("call_lists", call_lists(leads, model_dir, calls_per_day))

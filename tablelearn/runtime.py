@@ -94,6 +94,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, pieces: int) -> int:
+    """Over how many tasks to deal heavy pieces of work: one each, up to the width of the session's shuffles."""
+    return max(1, min(pieces, max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)))
+
+
 def row_bytes(rows: DataFrame) -> Column:
     """About how much memory each row takes in a join's hash table."""
     sizes = (_value_bytes(column(field.name), field.dataType) for field in rows.schema)

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column
+from tablelearn.operators.ordering import number_rows
+from tablelearn.runtime import materialize
 
 # The tokens that stand for a missing value; the first is the one that is written.
 MISSING_TOKENS = ("NA", "")
@@ -26,6 +28,7 @@ def read_csv(
     optional: Collection[str] = (),
     missing: Sequence[str] = MISSING_TOKENS,
     multi_line: bool = False,
+    row_number: str | None = None,
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of them.
 
@@ -35,9 +38,13 @@ def read_csv(
         optional: Columns of ``types`` that the files may lack; they come back null.
         missing: The tokens that mean null, quoted or not.
         multi_line: Whether quoted values may hold line breaks. Spark then cannot split a file among tasks.
+        row_number: A column that, if the files lack it, numbers the rows from 1 in the order of files and lines.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     fields = reader.csv(path, nullValue=missing[0], inferSchema=types is None)
+    if row_number and row_number not in fields.columns:
+        line = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        fields = number_rows(materialize(fields.withColumn("_line", line)), ["_line"], row_number).drop("_line")
     found = dict(fields.dtypes)
     types = types or found
     absent = [name for name in types if name not in found and name not in optional]

@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import quoted
+from tablelearn.operators.reshape import stack_tables
 from tablelearn.sources.csv_files import read_csv
 from tablelearn.sources.filesystem import exists
 
@@ -27,6 +29,11 @@ class Table:
     label: str | None = None
     free_text: bool = False
 
+    @property
+    def key(self) -> str:
+        """The first column, which identifies a record."""
+        return next(iter(self.types))
+
     @property
     def schema(self) -> str:
         """The columns as a DDL string."""
@@ -155,19 +162,21 @@ def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     2. ``<name>.csv``
     3. ``<name>/train.csv`` and ``<name>/test.csv``, whose names give the ``split``; the test file may lack the label
 
-    Each may be a single file or a folder of files.
+    Each may be a single file or a folder of files. CSV files without the key column have their rows numbered.
     """
     stem = f"{input_dir}/{table.name}"
     if exists(spark, f"{stem}.parquet"):
         return spark.read.schema(table.schema).parquet(f"{stem}.parquet")
+    read = partial(read_csv, spark, multi_line=table.free_text, row_number=table.key)
     if exists(spark, f"{stem}.csv"):
-        return read_csv(spark, f"{stem}.csv", table.types, multi_line=table.free_text)
+        return read(f"{stem}.csv", table.types)
     if not exists(spark, f"{stem}/train.csv"):
         raise FileNotFoundError(f"Found none of {stem}.parquet, {stem}.csv and {stem}/train.csv.")
-    train = read_csv(spark, f"{stem}/train.csv", table.file_types, multi_line=table.free_text)
-    test = read_csv(spark, f"{stem}/test.csv", table.file_types, optional=[table.label], multi_line=table.free_text)
-    both = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
-    return both.select(*map(quoted, table.types))
+    train, test = read(f"{stem}/train.csv", table.file_types), read(f"{stem}/test.csv", table.file_types, [table.label])
+    if table.key not in spark.read.csv(f"{stem}/test.csv", header=True).columns:
+        last_key = train.agg(F.max(table.key)).first()[0] or 0
+        test = test.withColumn(table.key, F.col(table.key) + last_key)
+    return stack_tables({"train": train, "test": test}, "split").select(*map(quoted, table.types))
 
 
 def stream_table(spark: SparkSession, input_dir: str, table: Table, files_per_batch: int = 1000) -> DataFrame:

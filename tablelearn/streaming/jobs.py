@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from tablelearn.functions.numeric import is_finite
 from tablelearn.models.naive_bayes import NaiveBayes
+from tablelearn.models.persistence import load_model, save_model
 from tablelearn.operators.metrics import hit_ratio
 from tablelearn.operators.target_encoding import group_means
 from tablelearn.plans.incomes.persons import LEVELS
@@ -88,8 +89,8 @@ def stream_classify_titles(spark: SparkSession, input_dir: str, output_dir: str
     if current_run(spark, model_dir) is None:
         with publish(spark, model_dir) as run:
             labelled = read_titles(spark, input_dir).dropna(subset="job_category")
-            NaiveBayes.fit(labelled, "terms", "job_category").save(run.folder)
-    model = NaiveBayes.load(spark, current_run(spark, model_dir))
+            save_model(spark, NaiveBayes.fit(labelled, "terms", "job_category"), run.folder)
+    model = load_model(spark, current_run(spark, model_dir))
     schema = StructType.fromDDL("title_id bigint, predicted string, probability double")
     predictions = KeyedTable(output_dir, schema, ["title_id"])
 

@@ -1,5 +1,7 @@
 import numpy as np
 import pytest
+from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tablelearn.models.network import Network, NetworkTrainer
@@ -34,6 +36,18 @@ def test_training_and_scoring_compute_the_same_network(rows, trainer):
     assert trainer.evaluate(START).loss == pytest.approx(loss)
 
 
+def test_descent_agrees_with_mllib(rows, trainer, tmp_path):
+    def flattened(network):
+        layers = map(np.array, network.layers)
+        return np.concatenate([np.append(layer[:, 1:].ravel(order="F"), layer[:, 0]) for layer in layers])
+
+    other = MultilayerPerceptronClassifier(
+        labelCol="unit", layers=[2, 3, 2, 3], solver="gd", stepSize=0.1, maxIter=5, tol=0.0, blockSize=1
+    ).setInitialWeights(flattened(START))
+    expected = other.fit(rows.withColumn("features", array_to_vector(F.array("a", "b")))).weights.toArray()
+    assert flattened(trainer.train(START, 5, 0.1, str(tmp_path / "state"))[0]) == pytest.approx(expected)
+
+
 def test_resumed_training_ends_where_unbroken_training_does(rows, trainer, tmp_path):
     whole, whole_history = trainer.train(START, 7, 0.1, str(tmp_path / "whole"))
     trainer.train(START, 4, 0.1, str(tmp_path / "resumed"), save_every=2)

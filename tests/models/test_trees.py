@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablelearn.models import blocks
+from tablelearn.models.persistence import load_model, save_model
 from tablelearn.models.trees import boosting, forest, groves, training
 from tablelearn.models.trees.boosting import (
     LOGISTIC,
@@ -74,7 +75,7 @@ def greedy_tree(splits, residual, curvature, inside, depth):
 
 @pytest.mark.parametrize("loss", [SQUARED, LOGISTIC, SOFTMAX])
 def test_every_boosted_split_is_the_best_there_is(rows, table, space, all_splits, loss, monkeypatch):
-    monkeypatch.setattr(boosting, "_MIN_TASK_WORK", 100)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 100)
     y, everyone = table.y.to_numpy(), np.ones(SIZE, bool)
     target, truth, link, bend = {
         SQUARED: ("y", y[None], lambda s: s, np.ones_like),
@@ -115,7 +116,7 @@ def test_every_boosted_split_is_the_best_there_is(rows, table, space, all_splits
 def test_cross_validated_boosting_matches_separate_fits_when_all_memory_bounds_bite(
     rows, table, space, all_splits, monkeypatch
 ):
-    monkeypatch.setattr(boosting, "_MIN_TASK_WORK", 100)
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 100)
     monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
     monkeypatch.setattr(training, "MAX_UNPRUNED_CELLS", 0)
     monkeypatch.setattr(training, "MAX_HISTOGRAM_CELLS", 150)
@@ -156,6 +157,11 @@ def test_a_forest_does_not_depend_on_how_the_work_is_divided(rows, space, grown,
     assert frame(divided.predict(rows), "id").equals(frame(grown.predict(rows), "id"))
 
 
+def test_a_saved_forest_predicts_the_same(spark, rows, grown, tmp_path):
+    save_model(spark, grown, str(tmp_path))
+    assert frame(load_model(spark, str(tmp_path)).predict(rows), "id").equals(frame(grown.predict(rows), "id"))
+
+
 def test_the_node_table_votes_like_the_forest(rows, table, grown):
     nodes = {(node.tree_no, node.node_no): node for node in grown.node_table().collect()}
 

@@ -47,7 +47,7 @@ def test_sliced_cogroup_splits_a_hot_key_and_gives_every_slice_its_index_rows(sp
     def sizes(left, right):
         return pa.table({"key": [left["key"][0].as_py()], "probes": [len(left)], "held": [len(right)]})
 
-    paired = sliced_cogroup(probes, index, "key", F.lit(1), max_load=500, tasks=2)
+    paired = sliced_cogroup(probes, index, "key", F.lit(1), max_load=500, keys=3)
     groups = paired.applyInArrow(sizes, "key bigint, probes bigint, held bigint").collect()
     assert sum(group.probes for group in groups) == 3_000
     assert all(group.probes < 650 and group.held == group.key for group in groups)

@@ -21,6 +21,14 @@ def test_a_single_file_may_hold_line_breaks_and_missing_tokens(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path), JOB_TITLES), [(1, "two\nlines", None), (2, " padded ", None)])
 
 
+def test_rows_without_a_key_are_numbered_through_both_files(spark, tmp_path):
+    (tmp_path / "job_titles").mkdir()
+    (tmp_path / "job_titles/train.csv").write_text("job_title,job_category\nz,sales\na,finance\na,finance\n")
+    (tmp_path / "job_titles/test.csv").write_text("job_title\nm\n")
+    expected = [(1, "z", "sales"), (2, "a", "finance"), (3, "a", "finance"), (4, "m", None)]
+    assert_same_rows(read_table(spark, str(tmp_path), JOB_TITLES), expected)
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="games.parquet"):
         read_table(spark, str(tmp_path), GAMES)
