@@ -1,5 +1,6 @@
 """Perceptrons and feed-forward networks: scored as column expressions, trained by full-batch gradient descent."""
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -97,9 +98,9 @@ class NetworkTrainer:
         def pack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             return np.ascontiguousarray(to_matrix(table, inputs).T), np.asarray(table["_unit"])
 
-        labelled = rows.select(*columns([key, *inputs]), column(output_unit).cast("smallint").alias("_unit"))
+        self._rows = rows.select(*columns([key, *inputs]), column(output_unit).cast("smallint").alias("_unit"))
         self._spark = rows.sparkSession
-        self._blocks = Blocks(labelled, pack, [key], _MIN_TASK_ROWS)
+        self._blocks = Blocks(self._rows, pack, [key], _MIN_TASK_ROWS)
         self._run_pass = self._blocks.aggregator(_backpropagate)
 
     def __enter__(self) -> Self:
@@ -119,35 +120,35 @@ class NetworkTrainer:
     ) -> tuple[Network, DataFrame]:
         """Take one step per epoch. Returns the final network and ``epoch, samples, loss, accuracy`` from epoch 0.
 
-        Progress is appended to ``state_dir`` every ``save_every`` epochs. If that folder already holds progress
-        on the same rows, training carries on from there instead of from ``start``.
+        Progress is saved below ``state_dir`` every ``save_every`` epochs. Training with the same rows, start and step
+        size carries on from what it finds there; any other starts afresh.
         """
-        network, saved = start, None
-        if exists(self._spark, state_dir):
-            saved = self._history(state_dir, epochs).orderBy(F.desc("epoch")).first()
-        if saved:
-            network = Network(saved.layers)
+        recipe = repr((self._rows_digest(), start.layers, step_size))
+        folder = f"{state_dir}/{hashlib.sha256(recipe.encode()).hexdigest()[:16]}"
+        saved = exists(self._spark, folder) and self._history(folder, epochs).orderBy(F.desc("epoch")).first()
+        network = Network(saved.layers) if saved else start
         result = self.evaluate(network)
-        if saved and (saved.samples != result.samples or not np.isclose(saved.loss, result.loss, rtol=1e-9)):
-            raise ValueError(f"{state_dir} holds the progress of training on other rows.")
-        unsaved = [] if saved else [(0, *result[:3], network.layers)]
+        unsaved = [] if saved else [(0, result.samples, result.loss, result.accuracy, network.layers)]
         for epoch in range(saved.epoch + 1 if saved else 1, epochs + 1):
             network = network.stepped(result.gradient, step_size)
             result = self.evaluate(network)
-            unsaved.append((epoch, *result[:3], network.layers))
-            if epoch % save_every == 0 and epoch < epochs:
-                self._save(unsaved, state_dir)
+            unsaved.append((epoch, result.samples, result.loss, result.accuracy, network.layers))
+            if epoch % save_every == 0:
+                self._save(unsaved, folder)
                 unsaved = []
         if unsaved:
-            self._save(unsaved, state_dir)
-        return network, self._history(state_dir, epochs).drop("layers")
+            self._save(unsaved, folder)
+        return network, self._history(folder, epochs).drop("layers")
 
-    def _save(self, epochs: list[tuple], state_dir: str) -> None:
+    def _rows_digest(self) -> int:
+        return self._rows.agg(F.bit_xor(F.xxhash64(*columns(self._rows.columns)))).first()[0]
+
+    def _save(self, epochs: list[tuple], folder: str) -> None:
         # One file per save, so that a stop leaves either all of its epochs or none.
-        small_table(self._spark, epochs, _HISTORY).coalesce(1).write.mode("append").parquet(state_dir)
+        small_table(self._spark, epochs, _HISTORY).coalesce(1).write.mode("append").parquet(folder)
 
-    def _history(self, state_dir: str, epochs: int) -> DataFrame:
-        return self._spark.read.schema(_HISTORY).parquet(state_dir).filter(F.col("epoch") <= epochs)
+    def _history(self, folder: str, epochs: int) -> DataFrame:
+        return self._spark.read.schema(_HISTORY).parquet(folder).filter(F.col("epoch") <= epochs)
 
 
 def weight_table(spark: SparkSession, **values: Sequence) -> DataFrame:

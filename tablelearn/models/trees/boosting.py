@@ -8,7 +8,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from types import SimpleNamespace
 from typing import Self
 
 import numpy as np
@@ -20,18 +19,30 @@ from tablelearn.functions.columns import ColumnOrName, column
 from tablelearn.models.arrays import even_lists
 from tablelearn.models.selection import best_round
 from tablelearn.models.trees.features import INPUTS, FeatureSpace
+from tablelearn.models.trees.gradients import (
+    LOGISTIC,
+    LOSSES,
+    SOFTMAX,
+    SQUARED,
+    Gradients,
+    add_rounds,
+    model_totals,
+    prediction,
+    store_scores,
+)
 from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_shares, node_batch, number_nodes
-from tablelearn.models.trees.nodes import Nodes, descend_all, new_roots, uniform
+from tablelearn.models.trees.nodes import Nodes, new_roots, scramble
 from tablelearn.models.trees.splits import SplitRule
-from tablelearn.models.trees.training import Entries, TreeTrainer, row_seed
+from tablelearn.models.trees.training import TreeTrainer, row_seed
 from tablelearn.operators.sampling import DEFAULT_SEED
 from tablelearn.runtime import small_table
 
-SQUARED, LOGISTIC, SOFTMAX = "squared", "logistic", "softmax"
-
 # Scores are stored with the blocks after this many rounds; until then each pass adds the newer trees itself.
 _ROUNDS_PER_CHECKPOINT = 10
 _MIN_TASK_ROWS = 60_000
+# Sums may fill this many of a double's 53 bits, but single values are never rounded below single precision.
+_SUM_BITS, _MIN_PRECISION_BITS = 46, 24
+_CURVE = "round_no int, cv_rmse double, train_rmse double, is_best boolean"
 
 
 @dataclass(frozen=True)
@@ -57,6 +68,10 @@ class BoostingSettings:
     min_child_weight: float = 1.0
     seed: int = DEFAULT_SEED
 
+    def __post_init__(self) -> None:
+        if self.loss not in LOSSES or min(self.rounds, self.max_depth, self.classes) < 1:
+            raise ValueError(f"Expected a loss in {LOSSES} and at least one round, level and class: {self}")
+
 
 @dataclass(frozen=True)
 class BoostedModel:
@@ -77,8 +92,8 @@ class BoostedModel:
 
         @F.arrow_udf("array<double>")
         def outputs(inputs: pa.Array) -> pa.Array:
-            scores = _add_rounds(np.tile(base[:, None], len(inputs)), layout.codes(inputs), rounds)
-            return even_lists(_prediction(loss, scores).T.ravel(), len(base))
+            scores = add_rounds(np.tile(base[:, None], len(inputs)), layout.codes(inputs), rounds)
+            return even_lists(prediction(loss, scores).T.ravel(), len(base))
 
         predicted = outputs(INPUTS) if loss == SOFTMAX else outputs(INPUTS)[0]
         return self.space.encode(rows).withColumn(output, predicted).drop(INPUTS)
@@ -122,10 +137,12 @@ def fit_boosted(
     rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, settings: BoostingSettings
 ) -> BoostedModel:
     """Boost for exactly ``settings.rounds`` rounds on rows that all have a target."""
-    with _Booster(rows.withColumn("fold", F.lit(1)), key, target, space, settings, folds=0) as booster:
+    with _trainer(rows.withColumn("fold", F.lit(1)), key, target, space, settings, folds=0) as trainer:
+        booster = _Booster(trainer, settings)
         for _ in range(settings.rounds):
-            booster.finish_round(*booster.start_round()[:2])
-        return booster.model()
+            booster.start_round()
+            booster.finish_round()
+    return BoostedModel(space, settings.loss, booster.base[0], booster.rounds)
 
 
 def fit_boosted_early_stopping(
@@ -143,155 +160,81 @@ def fit_boosted_early_stopping(
     unweighted means of the fold models' errors on their held-out and their fitted rows.
     """
     held_out, fitted = [], []
-    with _Booster(rows, key, target, space, settings, folds) as booster:
-        nodes, leaves, _ = booster.start_round()
-        while not held_out or (len(held_out) < settings.rounds and len(held_out) - best_round(held_out) < patience):
-            booster.finish_round(nodes, leaves)
-            nodes, leaves, squared_errors = booster.start_round()
-            for curve, error in zip((held_out, fitted), booster.mean_rmse(squared_errors)):
-                curve.append(error)
-        best = best_round(held_out)
-        curve = [(number, *errors, number == best) for number, errors in enumerate(zip(held_out, fitted), start=1)]
-        schema = "round_no int, cv_rmse double, train_rmse double, is_best boolean"
-        return booster.model().first_rounds(best), small_table(rows.sparkSession, curve, schema)
-
-
-class _Booster(TreeTrainer):
-    """Boosts model 0 on all rows and model f on the rows outside fold f. Tree m * outputs + k belongs to model m."""
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        key: str,
-        target: ColumnOrName,
-        space: FeatureSpace,
-        settings: BoostingSettings,
-        folds: int,
-    ):
-        rows = rows.withColumns(
-            {"_seed": row_seed(key, settings.seed), "_fold": F.col("fold"), "_target": column(target).cast("double")}
-        )
-        total, magnitude = rows.agg(F.count("*"), F.avg(F.abs("_target"))).first()
-        # Targets and predictions are rounded to a unit at which sums are exact, so that no split depends on the
-        # order in which Spark adds them up. The unit is never coarser than single precision.
-        scale = math.frexp(magnitude or 1.0)[1] if settings.loss == SQUARED else 0
-        unit = 2.0 ** (scale - max(24, 46 - total.bit_length()))
-        features = space.layout.first_features[-1]
-        candidates = max(1, int(settings.column_sample * features)) if settings.column_sample < 1 else None
-        super().__init__(
-            rows,
-            space,
-            SplitRule(settings.max_depth, max(settings.min_child_weight, unit), settings.l2, candidates),
-            partial(_prepare_block, settings.loss, settings.classes, folds + 1, unit),
-            partial(_gradient_entries, settings.loss, settings.row_sample, unit),
-            min_task_rows=math.ceil(_MIN_TASK_ROWS / settings.classes),
-        )
-        self._space, self._settings, self._rounds, self._stored = space, settings, [], 0
-        self._fitted_rows, target_sums = self.blocks.aggregator(_model_totals)(None)
-        self._base = _starting_scores(settings.loss, self._fitted_rows[:, None], target_sums)
-
-    def start_round(self) -> tuple[Nodes, np.ndarray, np.ndarray]:
-        """Split the roots of new trees. The same pass measures every model's squared errors so far."""
-        if len(self._rounds) - self._stored == _ROUNDS_PER_CHECKPOINT:
-            self.update(partial(_store_scores, self._rounds[self._stored :]))
-            self._stored = len(self._rounds)
-        nodes = new_roots(self._base.size, self._settings.seed * 1_000_003 + len(self._rounds), sums=2)
-        return nodes, *self.split_roots(nodes, self._context())
-
-    def finish_round(self, nodes: Nodes, leaves: np.ndarray) -> None:
-        """Grow the trees to their full depth and add them to the models."""
+    with _trainer(rows, key, target, space, settings, folds) as trainer:
+        booster = _Booster(trainer, settings)
+        booster.start_round()
+        for round_no in range(1, settings.rounds + 1):
+            booster.finish_round()
+            held_out_error, fitted_error = booster.mean_rmse(booster.start_round())
+            held_out.append(held_out_error)
+            fitted.append(fitted_error)
+            if round_no - best_round(held_out) >= patience:
+                break
+    best = best_round(held_out)
+    curve = [(number, *errors, number == best) for number, errors in enumerate(zip(held_out, fitted), start=1)]
+    model = BoostedModel(space, settings.loss, booster.base[0], booster.rounds[:best])
+    return model, small_table(rows.sparkSession, curve, _CURVE)
+
+
+def _trainer(
+    rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, settings: BoostingSettings, folds: int
+) -> TreeTrainer:
+    extras = {"_seed": row_seed(key, settings.seed), "_fold": F.col("fold"), "_target": column(target).cast("double")}
+    rows = rows.withColumns(extras)
+    total, magnitude = rows.agg(F.count("*"), F.avg(F.abs("_target"))).first()
+    precision = 2.0 ** -max(_MIN_PRECISION_BITS, _SUM_BITS - total.bit_length())
+    target_scale = 2.0 ** math.frexp(magnitude)[1] if settings.loss == SQUARED and magnitude else 1.0
+    gradients = Gradients(settings.loss, settings.classes, folds + 1, settings.row_sample, precision, target_scale)
+
+    features = space.layout.first_features[-1]
+    candidates = max(1, int(settings.column_sample * features)) if settings.column_sample < 1 else None
+    rule = SplitRule(settings.max_depth, max(settings.min_child_weight, precision), settings.l2, candidates)
+    min_task_rows = math.ceil(_MIN_TASK_ROWS / settings.classes)
+    return TreeTrainer(rows, space, rule, gradients.prepare, gradients.entries, min_task_rows)
+
+
+class _Booster:
+    """The state of the models that are boosted together: their starting scores and their finished rounds."""
+
+    def __init__(self, trainer: TreeTrainer, settings: BoostingSettings):
+        self._trainer, self._settings = trainer, settings
+        self._fitted_rows, target_sums = trainer.blocks.aggregator(model_totals)(None)
+        self.base = _starting_scores(settings.loss, self._fitted_rows[:, None], target_sums)
+        self.rounds: list[Nodes] = []
+        self._stored_rounds, self._growing = 0, None
+
+    def start_round(self) -> np.ndarray:
+        """Split the roots of new trees. The same pass gives the models' squared errors after the finished rounds."""
+        if len(self.rounds) - self._stored_rounds == _ROUNDS_PER_CHECKPOINT:
+            self._trainer.update(partial(store_scores, self.rounds[self._stored_rounds :]))
+            self._stored_rounds = len(self.rounds)
+        nodes = new_roots(self.base.size, scramble(self._settings.seed, len(self.rounds)).item(), sums=2)
+        leaves, squared_errors = self._trainer.split_roots(nodes, self._context())
+        self._growing = nodes, leaves
+        return squared_errors
+
+    def finish_round(self) -> None:
+        """Grow the started trees to their full depth and add them to the models."""
+        nodes, leaves = self._growing
         while len(leaves):
-            leaves = self.split(nodes, leaves, self._context())
-        target, weight = nodes.sums.T
-        nodes.value = self._settings.rate * target / np.maximum(weight + self._settings.l2, np.finfo(float).tiny)
-        self._rounds.append(nodes)
+            leaves = self._trainer.split(nodes, leaves, self._context())
+        residual, curvature = nodes.sums.T
+        nodes.value = self._settings.rate * residual / np.maximum(curvature + self._settings.l2, np.finfo(float).tiny)
+        self.rounds.append(nodes)
 
     def mean_rmse(self, squared_errors: np.ndarray) -> list[float]:
         """The mean over the non-empty folds of the held-out RMSE, and of the RMSE on the fitted rows."""
-        sizes = np.array([self.blocks.size - self._fitted_rows, self._fitted_rows])
+        sizes = np.array([self._trainer.blocks.size - self._fitted_rows, self._fitted_rows])
         used = sizes[0] > 0
         return np.sqrt(squared_errors[:, used] / np.maximum(sizes[:, used], 1)).mean(axis=1).tolist()
 
-    def model(self) -> BoostedModel:
-        """The model on all rows."""
-        return BoostedModel(self._space, self._settings.loss, self._base[0], self._rounds)
-
-    def _context(self) -> tuple:
-        return self._base, self._rounds[self._stored :], len(self._rounds)
-
-
-def _prepare_block(
-    loss: str, outputs: int, models: int, unit: float, table: pa.Table, pattern: np.ndarray, fold: np.ndarray
-) -> dict[str, np.ndarray]:
-    target = np.asarray(table["_target"])
-    targets = target == np.arange(outputs)[:, None] if loss == SOFTMAX else np.round(target[None] / unit) * unit
-    rows, sums = np.bincount(pattern), np.array([np.bincount(pattern, line) for line in targets])
-    return {
-        "seed": np.asarray(table["_seed"]),
-        "pattern": pattern,
-        "targets": targets,
-        "rows": rows,
-        "target_sums": sums,
-        "spread": np.bincount(pattern, ((targets - (sums / rows)[:, pattern]) ** 2).sum(axis=0)),
-        "fitted": fold != np.arange(models)[:, None],
-        "scores": np.zeros((models, outputs, len(fold))),
-    }
-
-
-def _model_totals(block: SimpleNamespace, _: None) -> tuple[np.ndarray, np.ndarray]:
-    return block.fitted @ block.rows, block.fitted @ block.target_sums.T
+    def _context(self) -> tuple[np.ndarray, Sequence[Nodes], int]:
+        return self.base, self.rounds[self._stored_rounds :], len(self.rounds)
 
 
 def _starting_scores(loss: str, rows: np.ndarray, target_sums: np.ndarray) -> np.ndarray:
     """Each model's mean target, or its log class shares with half a row added so that they are finite."""
     if loss == SQUARED:
         return target_sums / np.maximum(rows, 1)
-    return np.log((target_sums + 0.5) / (rows - target_sums + 0.5 if loss == LOGISTIC else rows + 0.5))
-
-
-def _gradient_entries(loss: str, row_sample: float, unit: float, block: SimpleNamespace, context: tuple) -> Entries:
-    """Per tree and pattern, the residual and curvature of this round's sampled rows; and each model's errors."""
-    base, newer_rounds, round_no = context
-    predicted = _prediction(loss, _add_rounds(block.scores, block.codes, newer_rounds) + base[:, :, None])
-    errors = block.spread + block.rows * ((predicted - block.target_sums / block.rows) ** 2).sum(axis=1)
-    squared_errors = np.array([(errors * ~block.fitted).sum(axis=1), (errors * block.fitted).sum(axis=1)])
-
-    rows, target_sums = block.rows, block.target_sums
-    if row_sample < 1:
-        skipped = np.flatnonzero(uniform(block.seed, round_no) >= row_sample)
-        pattern = block.pattern[skipped]
-        rows = rows - np.bincount(pattern, minlength=len(rows))
-        target_sums = target_sums - [np.bincount(pattern, line[skipped], len(rows)) for line in block.targets]
-    residual = target_sums - rows * (np.round(predicted / unit) * unit)
-    curvature = rows * (np.maximum(np.round(_curvature(loss, predicted) / unit), 1) * unit)
-    used = np.flatnonzero(curvature * block.fitted[:, None])
-    return Entries(*np.divmod(used, len(rows)), [residual.ravel()[used], curvature.ravel()[used]], squared_errors)
-
-
-def _store_scores(rounds: Sequence[Nodes], block: SimpleNamespace) -> SimpleNamespace:
-    block.scores = _add_rounds(block.scores, block.codes, rounds)
-    return block
-
-
-def _add_rounds(scores: np.ndarray, codes: np.ndarray, rounds: Sequence[Nodes]) -> np.ndarray:
-    """Add each round's leaf values to scores whose last axis is the rows and whose other axes are the trees."""
-    for nodes in rounds:
-        leaves = descend_all(nodes, codes, trees=math.prod(scores.shape[:-1]))
-        scores = scores + nodes.value.take(leaves).reshape(scores.shape)
-    return scores
-
-
-def _prediction(loss: str, scores: np.ndarray) -> np.ndarray:
-    if loss == SQUARED:
-        return scores
-    if loss == LOGISTIC:
-        return np.exp(-np.logaddexp(0, -scores))
-    powers = np.exp(scores - scores.max(axis=-2, keepdims=True))
-    return powers / powers.sum(axis=-2, keepdims=True)
-
-
-def _curvature(loss: str, predicted: np.ndarray) -> np.ndarray:
-    if loss == SQUARED:
-        return np.ones_like(predicted)
-    # All classes step at once, and twice the diagonal is a safe bound on the softmax's full Hessian.
-    return predicted * (1 - predicted) * (2 if loss == SOFTMAX else 1)
+    compared_with = rows - target_sums if loss == LOGISTIC else rows
+    return np.log((target_sums + 0.5) / (compared_with + 0.5))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tablelearn.functions.columns import column, columns, integer_array
+from tablelearn.functions.columns import column, columns
 from tablelearn.runtime import collect_bounded, shuffle_partitions, small_table, store, task_count
 
 # A key is salted if it may hold this share of the rows; there are at most 1 / HOT_SHARE such keys.
@@ -40,12 +40,16 @@ def lookup_join(
         return rows.join(F.broadcast(renamed), matches, how).drop(*aliases)
 
     salts = shuffle_partitions(rows.sparkSession)
-    row_key = F.xxhash64(*columns(keys))
-    lookup_key = F.xxhash64(*[F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in zip(keys, aliases)])
-    hot = integer_array(rows.select(row_key.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    salted = rows.withColumn("_salt", F.when(F.array_contains(hot, row_key), _row_bucket(rows, salts)).otherwise(0))
-    copies = F.when(F.array_contains(hot, lookup_key), salts).otherwise(1)
-    copied = renamed.withColumn("_copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+    as_in_rows = [F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in zip(keys, aliases)]
+    hashed = rows.withColumn("_key_hash", F.xxhash64(*columns(keys)))
+    frequent = hashed.freqItems(["_key_hash"], HOT_SHARE).first()[0]
+    is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, frequent)) or 'NULL'})")
+    salted = hashed.withColumn("_salt", F.when(is_hot, _row_bucket(rows, salts)).otherwise(0)).drop("_key_hash")
+    copied = (
+        renamed.withColumn("_key_hash", F.xxhash64(*as_in_rows))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        .drop("_key_hash")
+    )
     return salted.join(copied, [*matches, F.col("_salt") == F.col("_copy")], how).drop(*aliases, "_salt", "_copy")
 
 

@@ -1,4 +1,7 @@
-"""Training the softmax network to recognise stairs, by full-batch gradient descent on the unscaled pixels."""
+"""Training the softmax network to recognise stairs, by full-batch gradient descent on the unscaled pixels.
+
+The weights are saved in the output folder as training goes on, so a stopped job resumes when it is run again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from tablelearn.models.network import Network, NetworkTrainer, weight_table
 from tablelearn.operators.joins import attach_summary
 from tablelearn.operators.metrics import accuracy
 from tablelearn.plans.stairs.classifiers import CLASSES, PIXELS, STARTING_NETWORK
+from tablelearn.runtime import scratch_folder
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import STAIR_IMAGES, is_test, is_train, read_table
 
@@ -24,29 +28,17 @@ def stairs_gradient_step(spark: SparkSession, input_dir: str, network: Network =
 
 
 def stairs_training_history(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    state_dir: str | None = None,
-    epochs: int = EPOCHS,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = EPOCHS
 ) -> DataFrame:
-    """The training loss and accuracy after every epoch. Publishes that ``history`` and the final ``weights``.
-
-    A run that is given the ``state_dir`` of a stopped one resumes from the weights saved there.
-    """
-    with publish(spark, output_dir) as run, _trainer(read_table(spark, input_dir, STAIR_IMAGES)) as trainer:
-        network, history = trainer.train(STARTING_NETWORK, epochs, STEP_SIZE, state_dir or f"{run.folder}/state")
+    """The training loss and accuracy after every epoch. Publishes that ``history`` and the final ``weights``."""
+    network, history = _train(read_table(spark, input_dir, STAIR_IMAGES), STARTING_NETWORK, epochs, output_dir)
+    with publish(spark, output_dir) as run:
         run.tables(weights=weight_table(spark, weight=network.layers))
         return run.table("history", history.withColumnRenamed("samples", "images"))
 
 
 def classify_stairs_network(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    state_dir: str | None = None,
-    epochs: int = EPOCHS,
-    seed: int | None = None,
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = EPOCHS, seed: int | None = None
 ) -> DataFrame:
     """Train the network and classify the test images.
 
@@ -55,18 +47,24 @@ def classify_stairs_network(
     """
     images = read_table(spark, input_dir, STAIR_IMAGES)
     start = STARTING_NETWORK if seed is None else Network.random([len(PIXELS), HIDDEN_UNITS, len(CLASSES)], seed)
-    with publish(spark, output_dir) as run, _trainer(images) as trainer:
-        network, history = trainer.train(start, epochs, STEP_SIZE, state_dir or f"{run.folder}/state")
-        progress = history.filter(F.col("epoch") % REPORT_EVERY == 0)
-        run.tables(weights=weight_table(spark, weight=network.layers), progress=progress)
+    network, history = _train(images, start, epochs, output_dir)
+    scored = (
+        network.forward(images.filter(is_test()), PIXELS)
+        .select("image_id", "is_stairs", F.col("output")[0].alias("prob_stairs"))
+        .withColumn("predicted", (F.col("prob_stairs") >= 0.5).cast("int"))
+    )
+    score = accuracy(scored, "is_stairs", "predicted").select(F.col("accuracy").alias("test_accuracy"))
+    with publish(spark, output_dir) as run:
+        return run.tables(
+            predictions=attach_summary(scored, score),
+            weights=weight_table(spark, weight=network.layers),
+            progress=history.filter(F.col("epoch").isin(*range(0, epochs + 1, REPORT_EVERY))),
+        )["predictions"]
+
 
-        scored = (
-            network.forward(images.filter(is_test()), PIXELS)
-            .select("image_id", "is_stairs", F.col("output")[0].alias("prob_stairs"))
-            .withColumn("predicted", (F.col("prob_stairs") >= 0.5).cast("int"))
-        )
-        score = accuracy(scored, "is_stairs", "predicted").select(F.col("accuracy").alias("test_accuracy"))
-        return run.table("predictions", attach_summary(scored, score))
+def _train(images: DataFrame, start: Network, epochs: int, output_dir: str | None) -> tuple[Network, DataFrame]:
+    with _trainer(images) as trainer:
+        return trainer.train(start, epochs, STEP_SIZE, f"{output_dir or scratch_folder(images.sparkSession)}/state")
 
 
 def _trainer(images: DataFrame) -> NetworkTrainer:

@@ -1,3 +1,5 @@
+from itertools import count
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -48,11 +50,25 @@ def test_descent_agrees_with_mllib(rows, trainer, tmp_path):
     assert flattened(trainer.train(START, 5, 0.1, str(tmp_path / "state"))[0]) == pytest.approx(expected)
 
 
-def test_resumed_training_ends_where_unbroken_training_does(rows, trainer, tmp_path):
+def test_resumed_training_ends_where_unbroken_training_does(trainer, tmp_path, monkeypatch):
     whole, whole_history = trainer.train(START, 7, 0.1, str(tmp_path / "whole"))
-    trainer.train(START, 4, 0.1, str(tmp_path / "resumed"), save_every=2)
-    resumed, history = trainer.train(Network([]), 7, 0.1, str(tmp_path / "resumed"))
+    evaluate, passes = trainer.evaluate, count(1)
+
+    def stop_at_the_sixth_pass(network):
+        if next(passes) == 6:
+            raise KeyboardInterrupt
+        return evaluate(network)
+
+    monkeypatch.setattr(trainer, "evaluate", stop_at_the_sixth_pass)
+    with pytest.raises(KeyboardInterrupt):
+        trainer.train(START, 7, 0.1, str(tmp_path / "resumed"), save_every=2)
+    resumed, history = trainer.train(START, 7, 0.1, str(tmp_path / "resumed"))
     assert resumed == whole and frame(history, "epoch").equals(frame(whole_history, "epoch"))
-    fewer = rows.filter("id < 9")
-    with NetworkTrainer(fewer, "id", ["a", "b"], "unit") as other, pytest.raises(ValueError, match="other rows"):
-        other.train(START, 9, 0.1, str(tmp_path / "resumed"))
+    assert next(passes) == 6 + len(range(4, 8)) + 1
+
+
+def test_progress_on_other_rows_is_not_resumed(rows, trainer, tmp_path):
+    trainer.train(START, 2, 0.1, str(tmp_path))
+    with NetworkTrainer(rows.filter("id < 9"), "id", ["a", "b"], "unit") as other:
+        _, history = other.train(START, 2, 0.1, str(tmp_path))
+    assert frame(history).samples.tolist() == [9, 9, 9]
