@@ -1,4 +1,4 @@
-"""Safe references to columns whose names hold dots, spaces or other punctuation."""
+"""Safe access to columns whose names hold dots, spaces or other punctuation."""
 
 from collections.abc import Iterable
 

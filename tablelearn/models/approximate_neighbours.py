@@ -19,9 +19,10 @@ from tablelearn.functions.columns import column
 from tablelearn.models.arrays import even_lists, lists_to_matrix
 from tablelearn.operators.ordering import first_rows, number_rows
 from tablelearn.operators.sampling import DEFAULT_SEED, random_order
-from tablelearn.runtime import materialize, store
+from tablelearn.runtime import materialize, store, task_count
 
 MAX_BLOCK_VECTORS = 2_048
+_MIN_BLOCKS = 8
 _PROBES = 200
 _ORDERS_PER_SWEEP = 6
 _MAX_SWEEPS = 50
@@ -95,13 +96,13 @@ def _sweep(vectors: DataFrame, total: int, centre: np.ndarray, k: int, random: n
         entries = pa.StructArray.from_arrays(fields, ["distance", "neighbour_id", "label"])
         return pa.table({"id": block["id"], "neighbours": even_lists(entries, nearest.shape[1])})
 
-    cores = vectors.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, total // max(4 * k, min(MAX_BLOCK_VECTORS, total // 8)))
+    block_size = max(4 * k, min(MAX_BLOCK_VECTORS, total // _MIN_BLOCKS))
+    blocks = max(1, total // block_size)
     signed = vectors.select("id", F.posexplode(signatures("vector")).alias("order", "signature"))
     # Each order holds every vector once, so equal cuts of one global numbering never straddle two orders.
     placed = number_rows(signed, ["order", "signature", F.xxhash64("order", "id"), "id"], "position")
     placed = placed.select("id", F.expr(f"cast(position - 1 as decimal(19,0)) * {blocks} div {total}").alias("block"))
-    tasks = max(cores, math.ceil(_ORDERS_PER_SWEEP * blocks / 100))
+    tasks = task_count(vectors.sparkSession, _ORDERS_PER_SWEEP * blocks)
     spread = vectors.join(placed, "id").repartition(tasks, "block")
     return spread.groupBy("block").applyInArrow(search_block, _NEIGHBOURS)
 

@@ -1,7 +1,7 @@
 """Training rows cached on the executors as numpy blocks, for fits that take many passes.
 
-A pass sends parameters out, runs a kernel on every block and adds the results up on the way back. Blocks,
-parameters and results must be plain containers of numpy arrays.
+A pass sends a request out, runs a kernel on every block and adds the results up on the way back. Blocks, requests
+and results must be plain containers of numpy arrays.
 """
 
 import base64
@@ -25,15 +25,15 @@ MAX_BLOCKS_PER_TASK = 16
 # The most partial results that are ever merged in one place.
 FAN_IN = 32
 
-_BOX = "part int, box binary"
-_PARAMETERS_PROPERTY = "tablelearn.pass.parameters"
-_MAX_PROPERTY_BYTES = 64 * 2**10
+_BOX = "request int, part int, box binary"
+_REQUEST_PROPERTY = "tablelearn.pass.request"
+_MAX_PROPERTY_BYTES = 256 * 2**10
 
 Kernel = Callable[[Any, Any], Any]
 Merge = Callable[[list, Any], Any]
 
 
-def add_up(results: list[Sequence[np.ndarray]], parameters: Any = None) -> list[np.ndarray]:
+def add_up(results: list[Sequence[np.ndarray]], _request: Any) -> list[np.ndarray]:
     """Add up sequences of arrays, position by position."""
     return [sum(arrays) for arrays in zip(*results)]
 
@@ -61,17 +61,19 @@ class Blocks:
             min_task_rows: Below this many rows, starting a task costs more than the work that it does.
             by_range: Give every block a contiguous range of ``order`` instead of a hashed share.
         """
-        rows, self.size, *_ = store(rows)
-        if not self.size:
+        stored = store(rows)
+        if not stored.size:
             raise ValueError("There are no rows to train on.")
+        self.size = stored.size
         worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.size / min_task_rows))
         self._tasks = max(2, worthwhile, math.ceil(self.size / (block_rows * MAX_BLOCKS_PER_TASK)))
-        spread = (rows.repartitionByRange if by_range else rows.repartition)(self._tasks, *columns(order))
+        partition = stored.rows.repartitionByRange if by_range else stored.rows.repartition
+        laid_out = partition(self._tasks, *columns(order)).sortWithinPartitions(*columns(order))
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (_boxed(pack(table)) for table in _regrouped(batches, block_rows))
 
-        self._boxes = materialize(spread.sortWithinPartitions(*columns(order)).mapInArrow(packed, _BOX)).persist()
+        self._boxes = materialize(laid_out.mapInArrow(packed, _BOX)).persist()
 
     def __enter__(self) -> Self:
         return self
@@ -84,33 +86,40 @@ class Blocks:
         self._boxes.unpersist()
 
     def aggregator(self, kernel: Kernel, merge: Merge = add_up) -> Callable[[Any], Any]:
-        """A function that runs one pass: ``kernel(block, parameters)`` on every block, merged in block order."""
+        """A function that runs one pass: ``kernel(block, request)`` on every block, merged in block order."""
         context = self._boxes.sparkSession.sparkContext
         # Planning costs as much as running a short pass. Where it can, one plan is therefore run again and again,
-        # with the parameters as a job property. A plan with a shuffle cannot be: it would reuse its old output.
-        standing = self._plan(kernel, merge, _job_parameters) if self._tasks <= FAN_IN else None
+        # with the request as a job property. A plan with a shuffle cannot be: it would reuse its old output.
+        standing = self._plan(kernel, merge, _request_of_job, FAN_IN) if self._tasks <= FAN_IN else None
 
-        def run_pass(parameters: Any) -> Any:
-            message = zlib.compress(pickle.dumps(parameters), 1)
+        def run_pass(request: Any) -> Any:
+            message = base64.b64encode(zlib.compress(pickle.dumps([request]), 1)).decode()
             if standing is None or len(message) > _MAX_PROPERTY_BYTES:
-                results = self._plan(kernel, merge, lambda: pickle.loads(zlib.decompress(message))).collect()
+                results = self._plan(kernel, merge, lambda: [request], FAN_IN).collect()
             else:
-                context.setLocalProperty(_PARAMETERS_PROPERTY, base64.b64encode(message).decode())
+                context.setLocalProperty(_REQUEST_PROPERTY, message)
                 try:
                     results = standing.collect()
                 finally:
-                    context.setLocalProperty(_PARAMETERS_PROPERTY, None)
-            return merge([pickle.loads(box) for _, box in sorted(results)], parameters)
+                    context.setLocalProperty(_REQUEST_PROPERTY, None)
+            return merge([pickle.loads(row.box) for row in sorted(results)], request)
 
         return run_pass
 
-    def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by ``change(block)``. Aggregators must be made anew afterwards."""
+    def aggregate_each(self, requests: Sequence, kernel: Kernel, merge: Merge, conclude: Kernel) -> list:
+        """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
+
+        def concluded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number, sums in zip(batch["request"].to_pylist(), _unboxed([batch])):
+                    yield _boxed(conclude(sums, requests[number]), number)
 
-        def changed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_boxed(change(block)) for block in _unboxed(batches))
+        results = self._plan(kernel, merge, lambda: requests, parts=1).mapInArrow(concluded, _BOX)
+        return [pickle.loads(row.box) for row in sorted(results.collect())]
 
-        updated = materialize(self._boxes.mapInArrow(changed, _BOX)).persist()
+    def update(self, change: Callable[[Any], Any]) -> None:
+        """Replace every block by ``change(block)``. Aggregators must be made anew afterwards."""
+        updated = materialize(self.to_rows(lambda block: _boxed(change(block)), _BOX)).persist()
         self.release()
         self._boxes = updated
 
@@ -118,29 +127,32 @@ class Blocks:
         """A DataFrame of the rows that ``unpack`` makes from each block."""
         return self._boxes.mapInArrow(lambda batches: map(unpack, _unboxed(batches)), schema)
 
-    def _plan(self, kernel: Kernel, merge: Merge, receive: Callable[[], Any]) -> DataFrame:
+    def _plan(self, kernel: Kernel, merge: Merge, receive: Callable[[], Sequence], parts: int) -> DataFrame:
+        """The results for each request that ``receive`` gives in a task, merged down to at most ``parts`` each."""
+
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parameters = receive()
-            if results := [kernel(block, parameters) for block in _unboxed(batches)]:
-                yield _boxed(merge(results, parameters), TaskContext.get().partitionId())
+            blocks, part = list(_unboxed(batches)), TaskContext.get().partitionId()
+            for number, request in enumerate(receive() if blocks else []):
+                yield _boxed(merge([kernel(block, request) for block in blocks], request), number, part)
 
-        def combine(key: tuple, table: pa.Table) -> pa.Table:
-            merged = merge(list(_unboxed([table.sort_by("part")])), receive())
-            return pa.Table.from_batches([_boxed(merged, key[0].as_py())])
+        def combine(key: tuple, neighbours: pa.Table) -> pa.Table:
+            number, part = (value.as_py() for value in key)
+            merged = merge(list(_unboxed([neighbours.sort_by("part")])), receive()[number])
+            return pa.Table.from_batches([_boxed(merged, number, part)])
 
         results, count = self._boxes.mapInArrow(scan, _BOX), self._tasks
-        while count > FAN_IN:
-            results = results.withColumn("lane", F.floor(F.col("part") / FAN_IN))
-            results, count = results.groupBy("lane").applyInArrow(combine, _BOX), math.ceil(count / FAN_IN)
+        while count > parts:
+            lanes = results.withColumn("lane", F.floor(F.col("part") / FAN_IN)).groupBy("request", "lane")
+            results, count = lanes.applyInArrow(combine, _BOX), math.ceil(count / FAN_IN)
         return results
 
 
-def _job_parameters() -> Any:
-    return pickle.loads(zlib.decompress(base64.b64decode(TaskContext.get().getLocalProperty(_PARAMETERS_PROPERTY))))
+def _request_of_job() -> Sequence:
+    return pickle.loads(zlib.decompress(base64.b64decode(TaskContext.get().getLocalProperty(_REQUEST_PROPERTY))))
 
 
-def _boxed(content: Any, part: int = 0) -> pa.RecordBatch:
-    return pa.record_batch({"part": pa.array([part], pa.int32()), "box": [pickle.dumps(content)]})
+def _boxed(content: Any, request: int = 0, part: int = 0) -> pa.RecordBatch:
+    return pa.record_batch({"request": np.int32([request]), "part": np.int32([part]), "box": [pickle.dumps(content)]})
 
 
 def _unboxed(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:

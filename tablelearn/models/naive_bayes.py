@@ -5,7 +5,6 @@ absent terms count although they are never listed, and the work is linear in the
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -52,18 +51,24 @@ class NaiveBayes:
         cells = documents.filter(F.col("category").isNotNull()).groupBy("fold", "category").count()
         cells = collect_bounded(cells, MAX_CLASSES * max(folds, 1), "categories")
         categories = sorted({cell.category for cell in cells})
-        sizes, counts = {}, {}
-        for left_out in range(1, folds + 1) if folds else [_NO_FOLD]:
-            size = defaultdict(int)
-            for fold, category, count in cells:
-                size[category] += count * (fold != left_out)
-            sizes[left_out] = [size[category] for category in categories]
+        models = range(1, folds + 1) if folds else [_NO_FOLD]
+
+        def size(left_out: int, category: str) -> int:
+            return sum(count for fold, name, count in cells if name == category and fold != left_out)
+
+        def containing(left_out: int) -> Column:
             hits = [F.count_if((F.col("category") == name) & (F.col("fold") != left_out)) for name in categories]
-            counts[left_out] = F.array(*hits).cast("array<bigint>").alias(f"without_{left_out}")
-        present = _present_terms(documents, terms).filter(F.col("term").isNotNull())
-        by_term = present.groupBy("term").agg(F.count("*"), *counts.values())
-        table = to_tall(by_term, {fold: f"without_{fold}" for fold in counts}, "left_out", "documents", keep=["term"])
-        return cls(categories, sizes, materialize(table))
+            return F.struct(F.lit(left_out).alias("left_out"), F.array(*hits).cast("array<bigint>").alias("documents"))
+
+        term_counts = (
+            _present_terms(documents, terms)
+            .dropna(subset="term")
+            .groupBy("term")
+            .agg(F.array(*map(containing, models)).alias("models"))
+            .select("term", F.inline("models"))
+        )
+        sizes = {left_out: [size(left_out, category) for category in categories] for left_out in models}
+        return cls(categories, sizes, materialize(term_counts))
 
     def likelihoods(self, alpha: float) -> DataFrame:
         """One row per ``category`` and ``term``, with their counts, the ``prior`` and the smoothed ``likelihood``."""

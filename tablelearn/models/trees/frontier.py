@@ -7,7 +7,7 @@ from itertools import count
 import numpy as np
 
 from tablelearn.models.trees.features import INDICATORS, NOMINAL, ORDERED, Layout
-from tablelearn.models.trees.nodes import Nodes, add_children, list_members, scramble
+from tablelearn.models.trees.nodes import Nodes, member_keys, scramble, split_leaves
 from tablelearn.models.trees.splits import (
     Cells,
     Histogram,
@@ -45,9 +45,9 @@ class Frontier:
 
     def positions(self, node: np.ndarray) -> np.ndarray:
         """The position of each given node; -1 if it is not open."""
-        position = np.full(len(self._nodes.left), -1)
-        position[self._leaves] = np.arange(len(self._leaves))
-        return position[node]
+        number = np.zeros(len(self._nodes.left), np.int64)
+        number[self._leaves] = np.arange(1, len(self._leaves) + 1)
+        return number[node] - 1
 
     def histograms(
         self, codes: np.ndarray, row: np.ndarray, position: np.ndarray, sums: Sequence[np.ndarray]
@@ -68,9 +68,9 @@ class Frontier:
         keep[rivals[best]] = True
         return histogram[0][keep], histogram[1][:, keep]
 
-    def split(self, histograms: Sequence[Histogram]) -> np.ndarray:
-        """Give each leaf its best split, if it has one, and return the leaves that are open afterwards."""
-        nodes, kinds = self._nodes, self._layout.kinds
+    def choose(self, histograms: Sequence[Histogram]) -> dict[str, np.ndarray]:
+        """The best split of each leaf that has one, as the fields of its node, its ``left_sums`` and ``members``."""
+        kinds = self._layout.kinds
         cells = [self._cells(column, histogram) for column, histogram in enumerate(histograms)]
         by_column = [_OFFERS[kind](own, self._rule) for kind, own in zip(kinds, cells)]
         column = np.repeat(range(len(kinds)), [len(own.gain) for own in by_column])
@@ -78,14 +78,19 @@ class Frontier:
         offers = Offers(*(np.concatenate(field, axis=-1) for field in zip(*by_column)))
 
         best = self._winners(offers.position, offers.gain, feature)
-        chosen, column = Offers(*(field[..., best] for field in offers)), column[best]
-        parent = self._leaves[chosen.position]
-        nodes.column[parent], nodes.gain[parent] = column, chosen.gain
-        nodes.low[parent], nodes.high[parent] = chosen.low, chosen.high
-        for number, kind in enumerate(kinds):
-            if kind == NOMINAL:
-                list_members(nodes, parent[column == number], cells[number].code)
-        return self._still_open(add_children(nodes, parent, chosen.left.T))
+        position, gain, low, high, left_sums = (field[..., best] for field in offers)
+        leaf, column, members = self._leaves[position], column[best], [np.empty(0, np.int64)]
+        for number in np.flatnonzero(np.equal(kinds, NOMINAL)):
+            listed = column == number
+            members.append(member_keys(leaf[listed], cells[number].code, low[listed], high[listed]))
+            high[listed] = -1
+        fields = {"leaf": leaf, "column": column, "gain": gain, "low": low, "high": high}
+        return fields | {"left_sums": left_sums.T, "members": np.concatenate(members)}
+
+    def split(self, *choices: dict[str, np.ndarray]) -> np.ndarray:
+        """Carry out what :meth:`choose` gave for parts of the frontier, and return the leaves that are then open."""
+        chosen = {name: np.concatenate([part[name] for part in choices]) for name in choices[0]}
+        return self._still_open(split_leaves(self._nodes, **chosen))
 
     def _still_open(self, children: np.ndarray) -> np.ndarray:
         nodes, rule = self._nodes, self._rule

@@ -54,8 +54,8 @@ class Gradients:
             "scores": np.zeros((self.models, self.outputs, len(fold))),
         }
 
-    def entries(self, block: SimpleNamespace, context: tuple[np.ndarray, Sequence[Nodes], int]) -> Entries:
-        """Residuals and curvatures, with each model's held-out and fitted squared error on the side.
+    def entries(self, block: SimpleNamespace, _trees: np.ndarray, context: tuple) -> Entries:
+        """All trees' residuals and curvatures, with each model's held-out and fitted squared error on the side.
 
         The context has the starting scores, the rounds not yet in the block's scores, and the round's number.
         """

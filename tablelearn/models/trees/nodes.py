@@ -46,26 +46,29 @@ def take_leaves(nodes: Nodes, which: np.ndarray) -> Nodes:
     return Nodes(members=np.empty(0, np.int64), **{name: getattr(nodes, name)[which] for name in _FIELDS})
 
 
-def add_children(nodes: Nodes, parents: np.ndarray, left_sums: np.ndarray) -> np.ndarray:
-    """Append two leaves under each parent, dividing its sums between them, and return their indexes."""
-    parent, children = np.repeat(parents, 2), len(nodes.left) + np.arange(2 * len(parents))
+def split_leaves(
+    nodes: Nodes, leaf: np.ndarray, left_sums: np.ndarray, members: np.ndarray, **split: np.ndarray
+) -> np.ndarray:
+    """Give each ``leaf`` the fields of its ``split`` and two children that divide its sums; return the children."""
+    parent, children = np.repeat(leaf, 2), len(nodes.left) + np.arange(2 * len(leaf))
+    for name, values in (split | {"left": children[::2]}).items():
+        getattr(nodes, name)[leaf] = values
+    nodes.members = np.sort(np.concatenate([nodes.members, np.sort(members)]), kind="stable")
+
     sums = nodes.sums[parent]
     sums[::2], sums[1::2] = left_sums, sums[1::2] - left_sums
     seed = scramble(nodes.seed[parent], 0) << np.uint64(1)
     seed[1::2] += np.uint64(1)
-    nodes.left[parents] = children[::2]
     for name, values in _leaf_fields(nodes.tree[parent], nodes.depth[parent] + 1, seed, sums).items():
         setattr(nodes, name, np.concatenate([getattr(nodes, name), values]))
     return children
 
 
-def list_members(nodes: Nodes, parents: np.ndarray, codes: np.ndarray) -> None:
-    """Make ``codes[low : high + 1]`` the listed members of each parent."""
-    lengths = nodes.high[parents] - nodes.low[parents] + 1
-    places = np.repeat(nodes.low[parents] - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
-    added = np.sort(np.repeat(parents, lengths) << 32 | codes[places])
-    nodes.members = np.sort(np.concatenate([nodes.members, added]), kind="stable")
-    nodes.high[parents] = -1
+def member_keys(node: np.ndarray, codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The entries of ``members`` that make ``codes[first : last + 1]`` go left at each node."""
+    lengths = last - first + 1
+    places = np.repeat(first - (lengths.cumsum() - lengths), lengths) + np.arange(lengths.sum())
+    return np.repeat(node, lengths) << 32 | codes[places]
 
 
 def descend(nodes: Nodes, codes: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:

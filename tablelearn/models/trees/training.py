@@ -18,7 +18,7 @@ from tablelearn.models.trees.frontier import Frontier
 from tablelearn.models.trees.nodes import Nodes, descend
 from tablelearn.models.trees.splits import Histogram, SplitRule, add_by_key
 
-# The most histogram cells that one pass may return. More open leaves than fit take several passes.
+# The most histogram cells in one result. More leaves than fit are cut into batches, whose splits are chosen in tasks.
 MAX_HISTOGRAM_CELLS = 1_000_000
 # Up to this many cells it is cheaper to return a block of indicators whole than to spend a pass on the roots' sums.
 MAX_UNPRUNED_CELLS = 200_000
@@ -33,6 +33,9 @@ class Entries(NamedTuple):
     figures: np.ndarray | int = 0
 
 
+ReadEntries = Callable[[SimpleNamespace, np.ndarray, Any], Entries]
+
+
 def row_seed(key: str, seed: int) -> Column:
     """The value from which all random choices about a row are derived."""
     return F.xxhash64(F.lit("tree sample"), F.lit(seed).cast("bigint"), column(key))
@@ -43,7 +46,7 @@ class TreeTrainer:
 
     Sorting brings equal rows together. Each block codes a distinct row, a *pattern*, only once, however often it
     occurs. Sorting first by the widest block of indicators also means that a range of blocks holds all rows of
-    its levels, but for the first and last. Tasks therefore judge those levels themselves and return only the best,
+    its levels, but for the first and last. Tasks therefore weigh those levels themselves and return only the best,
     and what a pass returns does not grow with the number of levels.
     """
 
@@ -53,7 +56,7 @@ class TreeTrainer:
         space: FeatureSpace,
         rule: SplitRule,
         prepare: Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, np.ndarray]],
-        entries: Callable[[SimpleNamespace, Any], Entries],
+        entries: ReadEntries,
         min_task_rows: int,
         block_rows: int = BLOCK_ROWS,
     ):
@@ -63,16 +66,16 @@ class TreeTrainer:
             rows: Have the feature columns, a ``_seed`` from :func:`row_seed`, a ``_fold`` and a ``_target``.
             prepare: From a block's rows, each row's pattern and each pattern's fold, makes the arrays that the block
                 holds beside the ``codes`` of its patterns.
-            entries: Reads a block in the context of a pass.
+            entries: Reads from a block at least the entries of the given trees, in the context of a pass.
         """
-        layout = self._layout = space.layout
+        layout = space.layout
         numbers = range(len(layout.kinds))
         indicators = [number for number in numbers if layout.kinds[number] == INDICATORS]
         widest = max(indicators, key=lambda number: layout.sizes[number], default=None)
-        self._rule, self._pass = rule, _HistogramPass(layout, rule, entries, widest)
+        self._pass = _HistogramPass(layout, rule, entries, widest)
         self._widest_size = 0 if widest is None else layout.sizes[widest]
-        self._leaves_per_pass = MAX_HISTOGRAM_CELLS // (sum(layout.sizes) - self._widest_size + 3)
-        if not self._leaves_per_pass:
+        self._leaves_per_batch = MAX_HISTOGRAM_CELLS // (sum(layout.sizes) - self._widest_size + 3)
+        if not self._leaves_per_batch:
             raise ValueError("Only one block of indicators may have this many levels. Pool the others' rare levels.")
 
         def pack(table: pa.Table) -> SimpleNamespace:
@@ -95,37 +98,51 @@ class TreeTrainer:
         self.blocks.update(change)
         self._run_pass = self.blocks.aggregator(self._pass.count, self._pass.merge)
 
-    def split_roots(self, nodes: Nodes, context: Any) -> tuple[np.ndarray, np.ndarray]:
+    def split_roots(self, nodes: Nodes, context: Any = None) -> tuple[np.ndarray, np.ndarray]:
         """Sum up and split new roots. Returns the open leaves and the side figures of the pass."""
         roots = np.arange(len(nodes.left))
-        at_once = len(roots) * self._widest_size <= MAX_UNPRUNED_CELLS and len(roots) <= self._leaves_per_pass
-        found = self._run_pass(SimpleNamespace(nodes=nodes, leaves=roots, context=context, count=at_once, prune=False))
+        at_once = len(roots) * self._widest_size <= MAX_UNPRUNED_CELLS and len(roots) <= self._leaves_per_batch
+        request = SimpleNamespace(nodes=nodes, leaves=roots, context=context, count=at_once, prune=False)
+        found = self._run_pass(request)
         nodes.sums[:] = found.totals.T
         if at_once:
-            return Frontier(nodes, roots, self._layout, self._rule).split(found.histograms), found.figures
+            return self._pass.frontier(request).split(self._pass.choose(found, request)), found.figures
         return self.split(nodes, roots, context), found.figures
 
-    def split(self, nodes: Nodes, leaves: np.ndarray, context: Any) -> np.ndarray:
+    def split(self, nodes: Nodes, leaves: np.ndarray, context: Any = None) -> np.ndarray:
         """Split leaves whose sums are known, and return the leaves that are open afterwards."""
-        opened = []
-        for batch in np.array_split(leaves, math.ceil(len(leaves) / self._leaves_per_pass)):
-            found = self._run_pass(SimpleNamespace(nodes=nodes, leaves=batch, context=context, count=True, prune=True))
-            opened.append(Frontier(nodes, batch, self._layout, self._rule).split(found.histograms))
-        return np.concatenate(opened)
+        by_tree = leaves[np.argsort(nodes.tree[leaves], kind="stable")]
+        requests = [
+            SimpleNamespace(nodes=nodes, leaves=batch, context=context, count=True, prune=True)
+            for batch in np.array_split(by_tree, math.ceil(len(leaves) / self._leaves_per_batch))
+        ]
+        if len(requests) == 1:
+            choices = [self._pass.choose(self._run_pass(requests[0]), requests[0])]
+        else:
+            choices = self.blocks.aggregate_each(requests, self._pass.count, self._pass.merge, self._pass.choose)
+        return Frontier(nodes, leaves, self._pass.layout, self._pass.rule).split(*choices)
 
 
 @dataclass(frozen=True)
 class _HistogramPass:
-    """The part of a pass that runs in tasks. ``edges`` are a result's first and last level of the widest column."""
+    """The steps of a pass that can run in tasks.
+
+    A request names the ``leaves`` of some ``nodes``, whether to ``count`` histograms or only totals, and whether the
+    leaves' sums are known, which lets tasks ``prune``. A result's ``edges`` are its first and last level of the
+    widest column.
+    """
 
     layout: Layout
     rule: SplitRule
-    entries: Callable[[SimpleNamespace, Any], Entries]
+    entries: ReadEntries
     widest: int | None
 
+    def frontier(self, request: SimpleNamespace) -> Frontier:
+        return Frontier(request.nodes, request.leaves, self.layout, self.rule)
+
     def count(self, block: SimpleNamespace, request: SimpleNamespace) -> SimpleNamespace:
-        frontier = Frontier(request.nodes, request.leaves, self.layout, self.rule)
-        tree, pattern, sums, figures = self.entries(block, request.context)
+        frontier, trees = self.frontier(request), np.unique(request.nodes.tree[request.leaves])
+        tree, pattern, sums, figures = self.entries(block, trees, request.context)
         position = frontier.positions(descend(request.nodes, block.codes, pattern, tree))
         if (position < 0).any():
             inside = np.flatnonzero(position >= 0)
@@ -142,11 +159,13 @@ class _HistogramPass:
         edges = [parts[0].edges[0], parts[-1].edges[1]]
         histograms = [_merged(pieces) for pieces in zip(*(part.histograms for part in parts))]
         if request.prune and self.widest is not None:
-            frontier = Frontier(request.nodes, request.leaves, self.layout, self.rule)
-            histograms[self.widest] = frontier.prune(self.widest, histograms[self.widest], edges)
+            histograms[self.widest] = self.frontier(request).prune(self.widest, histograms[self.widest], edges)
         totals, figures = sum(part.totals for part in parts), sum(part.figures for part in parts)
         return SimpleNamespace(totals=totals, histograms=histograms, edges=edges, figures=figures)
 
+    def choose(self, found: SimpleNamespace, request: SimpleNamespace) -> dict[str, np.ndarray]:
+        return self.frontier(request).choose(found.histograms)
+
 
 def _merged(pieces: Sequence[Histogram]) -> Histogram:
     keys, sums = zip(*pieces)

@@ -78,7 +78,7 @@ def predict_games_forest_one_hot(spark: SparkSession, input_dir: str, output_dir
 
 
 def games_out_of_bag_votes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate the forest's error without a holdout: each game is judged only by the trees that never saw it.
+    """Estimate the forest's error without a holdout: each game is scored only by the trees that never saw it.
 
     Publishes the ``out_of_bag_confusion`` matrix.
     """

@@ -12,7 +12,7 @@ cut AS (
     FROM stripped
     WHERE line <> ''
 ),
-judged AS (
+checked AS (
     SELECT *,
         CASE
             WHEN len(f) IS DISTINCT FROM 9 THEN 'bad_shape'
@@ -39,4 +39,4 @@ SELECT
     sound[7] AS phone_number,
     sound[8] AS contact,
     sound[9] = 'TRUE' AS sale
-FROM judged
+FROM checked

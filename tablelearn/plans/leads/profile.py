@@ -58,7 +58,7 @@ def lead_feature_auc(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def lead_partial_auc(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Judge those three rankings on the top 10% and 20% of the test leads, which are all that get called."""
+    """Assess those three rankings on the top 10% and 20% of the test leads, which are all that get called."""
     scores = _single_feature_scores(spark, input_dir).filter(is_test())
     return Roc.of(scores, "score", "sale", by=["score_name"]).partial_areas(TOP_PERCENTS)
 

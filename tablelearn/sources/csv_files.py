@@ -13,7 +13,14 @@ from tablelearn.runtime import materialize
 MISSING_TOKENS = ("NA", "")
 
 # Quotes are doubled inside a quoted field, backslashes are ordinary and outer spaces belong to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # This would otherwise be the NUL character, which the reader would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def null_if_missing(text: ColumnOrName, tokens: Sequence[str] = MISSING_TOKENS) -> Column:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.ordering import latest_rows
+from tablelearn.runtime import small_table, store
 from tablelearn.session import session_setting
 from tablelearn.sources.filesystem import child_names, create_marker
 from tablelearn.sources.outputs import current_run, publish
@@ -42,27 +44,45 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Record the changes of one micro-batch."""
-        changes.write.mode("append").parquet(f"{self.folder}/changes/batch={batch_id}")
+        changes.write.mode("append").parquet(f"{self._changes}/batch={batch_id}")
 
     def publish(self, spark: SparkSession, name: str) -> DataFrame:
         """Merge the new changes into the table last published in ``folder``, and publish that as ``name``."""
-        previous, merged_up_to = current_run(spark, self.folder), -1
-        rows = spark.createDataFrame([], self.schema).limit(0)
-        if previous:
-            (marker,) = [child for child in child_names(spark, previous) if child.startswith(_MERGED_UP_TO)]
-            merged_up_to = int(marker.removeprefix(_MERGED_UP_TO))
-            rows = spark.read.schema(self.schema).parquet(f"{previous}/{name}.parquet")
-        batches = [int(child.removeprefix("batch=")) for child in child_names(spark, f"{self.folder}/changes")]
-        fresh = [f"{self.folder}/changes/batch={batch}" for batch in batches if batch > merged_up_to]
+        rows, merged_up_to = self._published(spark, name)
+        batches = [int(child.removeprefix("batch=")) for child in child_names(spark, self._changes)]
+        fresh = [f"{self._changes}/batch={batch}" for batch in batches if batch > merged_up_to]
         if not fresh:
-            return rows
-        changes = spark.read.schema(self.schema).option("basePath", f"{self.folder}/changes").parquet(*fresh)
-        merged = latest_rows(changes.unionByName(rows, allowMissingColumns=True), self.keys, [*self.version, "batch"])
+            return small_table(spark, [], self.schema.toDDL()) if rows is None else rows
+        changes = spark.read.schema(self.schema).option("basePath", self._changes).parquet(*fresh)
         with publish(spark, self.folder) as run:
-            written = run.table(name, merged.select(*self.schema.names))
+            written = run.table(name, self._latest(changes) if rows is None else self._merged(rows, changes))
             create_marker(spark, f"{run.folder}/{_MERGED_UP_TO}{max(batches)}")
         return written
 
+    @property
+    def _changes(self) -> str:
+        return f"{self.folder}/changes"
+
+    def _published(self, spark: SparkSession, name: str) -> tuple[DataFrame | None, int]:
+        """The table as it was last published, and the last batch that went into it."""
+        folder = current_run(spark, self.folder)
+        if folder is None:
+            return None, -1
+        (marker,) = [child for child in child_names(spark, folder) if child.startswith(_MERGED_UP_TO)]
+        rows = spark.read.schema(self.schema).parquet(f"{folder}/{name}.parquet")
+        return rows, int(marker.removeprefix(_MERGED_UP_TO))
+
+    def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        """While the changed keys are few enough to broadcast, only their rows are shuffled."""
+        touched = store(changes.select(*self.keys).distinct())
+        if not touched.small:
+            return self._latest(changes.unionByName(rows, allowMissingColumns=True))
+        rivals, kept = (lookup_join(rows, touched.rows, self.keys, how, True) for how in ("left_semi", "left_anti"))
+        return self._latest(changes.unionByName(rivals, allowMissingColumns=True)).unionByName(kept)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return latest_rows(versions, self.keys, [*self.version, "batch"]).select(*self.schema.names)
+
 
 def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> DataFrame:
     """Bring a streaming aggregate up to date and publish it as the table ``name``."""

@@ -16,11 +16,7 @@ from tests.odd_rows import ODD_ROWS
 def spark():
     # The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    settings = {
-        "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": quick_start,
-        "spark.sql.codegen.cache.maxEntries": "2000",
-    }
+    settings = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": quick_start}
     session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session

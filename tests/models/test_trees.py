@@ -19,8 +19,11 @@ from tablelearn.models.trees.boosting import (
     fit_boosted,
     fit_boosted_early_stopping,
 )
-from tablelearn.models.trees.features import FeatureSpace, TreeFeatures
+from tablelearn.models.trees.features import INDICATORS, FeatureSpace, Layout, TreeFeatures
 from tablelearn.models.trees.forest import ForestSettings, fit_forest
+from tablelearn.models.trees.frontier import Frontier
+from tablelearn.models.trees.nodes import new_roots
+from tablelearn.models.trees.splits import SplitRule
 from tablelearn.runtime import small_table
 from tests.support import frame
 
@@ -134,6 +137,25 @@ def test_cross_validated_boosting_matches_separate_fits_when_all_memory_bounds_b
     assert len(model.rounds) == errors[:, 0].argmin() + 1
 
 
+def test_sampled_boosting_repeats_exactly_under_any_layout_and_scale(rows, space, monkeypatch):
+    settings = BoostingSettings(SQUARED, rounds=2, rate=0.5, max_depth=4, row_sample=0.7, column_sample=0.6)
+    plain = frame(fit_boosted(rows, "id", "y", space, settings).predict(rows, "p"), "id").p
+    monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 100)
+    scaled = fit_boosted(rows.orderBy(F.desc("id")), "id", F.col("y") * 2.0**50, space, settings)
+    assert frame(scaled.predict(rows, "p"), "id").p.equals(plain * 2.0**50)
+
+
+@pytest.mark.parametrize(("features", "candidates"), [(1, 1), (6, 2), (24, 8)])
+def test_every_node_draws_exactly_its_candidates_and_all_features_equally_often(features, candidates):
+    roots, layout = new_roots(3_000, seed=1, sums=2), Layout([INDICATORS], [features + 1], [])
+    frontier = Frontier(roots, np.arange(3_000), layout, SplitRule(candidates=candidates, bagging=True))
+    position, row = np.indices((3_000, features)).reshape(2, -1)
+    ((keys, _),) = frontier.histograms(np.arange(1, features + 1)[None], row, position, np.ones((2, len(row))))
+    drawing_node, code = np.divmod(keys, features + 1)
+    assert np.bincount(drawing_node).tolist() == [candidates] * 3_000
+    assert np.bincount(code)[1:] / 3_000 == pytest.approx(candidates / features, abs=0.04)
+
+
 def test_boosting_on_noise_stops_after_its_patience(rows, space):
     settings = BoostingSettings(SQUARED, rounds=50, rate=1.0, max_depth=1)
     noise = F.xxhash64("id") / 2.0**63
@@ -148,6 +170,7 @@ def grown(rows, space):
 
 def test_a_forest_does_not_depend_on_how_the_work_is_divided(rows, space, grown, monkeypatch, no_broadcast):
     monkeypatch.setattr(forest, "MAX_GROVE_ENTRIES", 80)
+    monkeypatch.setattr(training, "MAX_HISTOGRAM_CELLS", 150)
     monkeypatch.setattr(groves, "MAX_GROVE_ENTRIES", 80)
     monkeypatch.setattr(groves, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(groves, "MAX_ENTRIES_AT_ONCE", 150)

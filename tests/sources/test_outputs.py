@@ -1,6 +1,20 @@
+import numpy as np
 import pytest
 
+from tablelearn.runtime import small_table
 from tablelearn.sources.outputs import publish, read_output
+from tests.support import assert_same_rows
+
+
+def test_any_text_survives_a_round_trip_through_csv(spark):
+    # Random strings made up of the characters that CSV writers and readers treat specially.
+    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "'", "\0", "\ufeff", "\u2028", "a", "NA", "🚀"]
+    random = np.random.default_rng(8)
+    texts = ["".join(pieces[at] for at in random.integers(len(pieces), size=n % 5)) for n in range(6_000)]
+    written = list(zip(texts[::2], texts[1::2]))
+    with publish(spark, None) as run:
+        read = run.csv("texts", small_table(spark, written, "first string, second string"))
+    assert_same_rows(read, [[None if text in ("", "NA") else text for text in row] for row in written])
 
 
 def test_only_a_complete_run_replaces_the_one_before(spark, tmp_path):

@@ -13,7 +13,7 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 @pytest.mark.parametrize(("texts", "small"), [(list("abcdefghij"), True), (["x" * 2_000], False), ([], True)])
-def test_broadcasts_are_judged_by_bytes_and_not_by_rows(spark, texts, small):
+def test_broadcasts_are_limited_by_bytes_and_not_by_rows(spark, texts, small):
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
         stored = store(small_table(spark, zip(texts), "text string").distinct())
     assert (stored.size, stored.small) == (len(texts), small)
