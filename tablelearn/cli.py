@@ -3,6 +3,7 @@
 import argparse
 import ast
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +47,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in JOBS.items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
     else:
+        logging.basicConfig(format="%(asctime)s %(message)s")
+        logging.getLogger("tablelearn").setLevel(logging.INFO)
         run_job(build_session(given.local), given.job, given.input_dir, given.output_dir, **dict(given.options)).show()
 
 

@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ def is_finite(value: ColumnOrName) -> Column:
     return (column(value) > -math.inf) & (column(value) < math.inf)
 
 
+def all_finite(values: Sequence[ColumnOrName]) -> Column:
+    """Whether all of the numbers are finite."""
+    return reduce(and_, map(is_finite, values))
+
+
 def finite(value: ColumnOrName) -> Column:
     """The number itself, or null if it is NaN or infinite."""
     return F.when(is_finite(value), column(value))

@@ -1,7 +1,7 @@
 """Training rows cached on the executors as numpy blocks, for fits that take many passes.
 
-A pass sends a request out, runs a kernel on every block and adds the results up on the way back. Blocks, requests
-and results must be plain containers of numpy arrays.
+A pass sends a request out, runs a kernel on every block and adds the results up on the way back. Blocks and
+requests are records of numpy arrays. Results come back as plain tuples, so that no class definition travels with them.
 """
 
 import base64
@@ -13,7 +13,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,12 +90,12 @@ class Blocks:
         context = self._boxes.sparkSession.sparkContext
         # Planning costs as much as running a short pass. Where it can, one plan is therefore run again and again,
         # with the request as a job property. A plan with a shuffle cannot be: it would reuse its old output.
-        standing = self._plan(kernel, merge, _request_of_job, FAN_IN) if self._tasks <= FAN_IN else None
+        standing = self._plan(kernel, merge, _request_of_job) if self._tasks <= FAN_IN else None
 
         def run_pass(request: Any) -> Any:
-            message = base64.b64encode(zlib.compress(pickle.dumps([request]), 1)).decode()
+            message = base64.b64encode(zlib.compress(cloudpickle.dumps([request]), 1)).decode()
             if standing is None or len(message) > _MAX_PROPERTY_BYTES:
-                results = self._plan(kernel, merge, lambda: [request], FAN_IN).collect()
+                results = self._plan(kernel, merge, lambda: [request]).collect()
             else:
                 context.setLocalProperty(_REQUEST_PROPERTY, message)
                 try:
@@ -109,12 +109,12 @@ class Blocks:
     def aggregate_each(self, requests: Sequence, kernel: Kernel, merge: Merge, conclude: Kernel) -> list:
         """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
 
-        def concluded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for number, sums in zip(batch["request"].to_pylist(), _unboxed([batch])):
-                    yield _boxed(conclude(sums, requests[number]), number)
+        def concluded(key: tuple, parts: pa.Table) -> pa.Table:
+            number = key[0].as_py()
+            sums = merge(list(_unboxed([parts.sort_by("part")])), requests[number])
+            return pa.Table.from_batches([_boxed(tuple(conclude(sums, requests[number])), number)])
 
-        results = self._plan(kernel, merge, lambda: requests, parts=1).mapInArrow(concluded, _BOX)
+        results = self._plan(kernel, merge, lambda: requests).groupBy("request").applyInArrow(concluded, _BOX)
         return [pickle.loads(row.box) for row in sorted(results.collect())]
 
     def update(self, change: Callable[[Any], Any]) -> None:
@@ -127,21 +127,21 @@ class Blocks:
         """A DataFrame of the rows that ``unpack`` makes from each block."""
         return self._boxes.mapInArrow(lambda batches: map(unpack, _unboxed(batches)), schema)
 
-    def _plan(self, kernel: Kernel, merge: Merge, receive: Callable[[], Sequence], parts: int) -> DataFrame:
-        """The results for each request that ``receive`` gives in a task, merged down to at most ``parts`` each."""
+    def _plan(self, kernel: Kernel, merge: Merge, receive: Callable[[], Sequence]) -> DataFrame:
+        """The results for each request that ``receive`` gives in a task, merged down to at most ``FAN_IN`` each."""
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             blocks, part = list(_unboxed(batches)), TaskContext.get().partitionId()
             for number, request in enumerate(receive() if blocks else []):
-                yield _boxed(merge([kernel(block, request) for block in blocks], request), number, part)
+                yield _boxed(tuple(merge([kernel(block, request) for block in blocks], request)), number, part)
 
         def combine(key: tuple, neighbours: pa.Table) -> pa.Table:
             number, part = (value.as_py() for value in key)
             merged = merge(list(_unboxed([neighbours.sort_by("part")])), receive()[number])
-            return pa.Table.from_batches([_boxed(merged, number, part)])
+            return pa.Table.from_batches([_boxed(tuple(merged), number, part)])
 
         results, count = self._boxes.mapInArrow(scan, _BOX), self._tasks
-        while count > parts:
+        while count > FAN_IN:
             lanes = results.withColumn("lane", F.floor(F.col("part") / FAN_IN)).groupBy("request", "lane")
             results, count = lanes.applyInArrow(combine, _BOX), math.ceil(count / FAN_IN)
         return results
@@ -152,7 +152,8 @@ def _request_of_job() -> Sequence:
 
 
 def _boxed(content: Any, request: int = 0, part: int = 0) -> pa.RecordBatch:
-    return pa.record_batch({"request": np.int32([request]), "part": np.int32([part]), "box": [pickle.dumps(content)]})
+    box = cloudpickle.dumps(content)
+    return pa.record_batch({"request": np.int32([request]), "part": np.int32([part]), "box": [box]})
 
 
 def _unboxed(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:

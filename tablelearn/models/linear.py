@@ -4,6 +4,7 @@ Each minimises a penalty on all weights, bias included, plus a cost times the su
 folds and classes are fitted together, so a cross-validated grid takes as many passes as its slowest single fit.
 """
 
+import logging
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -18,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.categories import ordinal_code
-from tablelearn.functions.columns import columns
-from tablelearn.functions.numeric import argmax_label, weighted_sum
+from tablelearn.functions.columns import column, columns
+from tablelearn.functions.numeric import all_finite, argmax_label, weighted_sum
 from tablelearn.models.arrays import to_matrix
 from tablelearn.models.blocks import Blocks
 from tablelearn.models.losses import CRAMMER_SINGER, LOSSES, binary_sums, joint_sums
@@ -27,6 +28,8 @@ from tablelearn.models.newton import LossSums, minimise
 from tablelearn.models.selection import FoldCount
 from tablelearn.operators.encoding import class_labels
 
+logger = logging.getLogger(__name__)
+
 PENALTIES = ("l2", "l1")
 
 _NO_FOLD = 0
@@ -93,10 +96,11 @@ class _Problem(NamedTuple):
 def fit_linear(
     rows: DataFrame, key: str, features: Sequence[str], label: str, settings: Iterable[LinearSetting], folds: int = 0
 ) -> dict[LinearSetting, LinearFit]:
-    """Fit every setting on rows with finite features and a label.
+    """Fit every setting on the rows that have finite features and a label.
 
     With ``folds``, the rows have a ``fold`` from 1 to that number, and every setting is also cross-validated.
     """
+    rows = rows.filter(column(label).isNotNull() & all_finite(features))
     settings, classes = list(dict.fromkeys(settings)), class_labels(rows, label)
     if not classes:
         return dict.fromkeys(settings, LinearFit(LinearModel(features, [], [], []), {}, []))
@@ -144,6 +148,7 @@ def _solve_together(run_pass: Callable, problems: Iterable[_Problem]) -> dict[_P
     fits = {problem: minimise(problem.size, problem.setting.penalty, problem.setting.cost) for problem in problems}
     waiting, solved = {problem: next(fit) for problem, fit in fits.items()}, {}
     while waiting:
+        logger.info("Linear fits: %d of %d unfinished", len(waiting), len(fits))
         batches = defaultdict(dict)
         for problem, (weights, smoothing) in waiting.items():
             batches[problem.setting.loss][problem] = (weights, smoothing, problem.left_out, problem.positive_class)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.categories import ordinal_code
 from tablelearn.functions.columns import column, columns
-from tablelearn.functions.numeric import argmax_label
+from tablelearn.functions.numeric import all_finite, argmax_label
 from tablelearn.models.arrays import grouped_lists, to_matrix
 from tablelearn.models.selection import FoldCount
 from tablelearn.models.tiling import Tiling, nearest_points
@@ -53,7 +53,9 @@ class NeighbourVotes:
 
     @classmethod
     def search(cls, train: DataFrame, queries: DataFrame, features: Sequence[str], label: str, max_k: int) -> Self:
-        """Find the neighbours of all queries. Both tables have finite features and a ``fold``, which may be null."""
+        """Find the neighbours of all queries with finite features. Both tables have a ``fold``, which may be null."""
+        located = all_finite(features)
+        train, queries = train.filter(located & column(label).isNotNull()), queries.filter(located)
         axes = [f"_x{number}" for number in range(len(features))]
         position = [column(name).cast("double").alias(axis) for name, axis in zip(features, axes)]
         counted = store(train.groupBy(*position, "fold", column(label).alias("label")).count())

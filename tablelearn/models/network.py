@@ -1,6 +1,7 @@
 """Perceptrons and feed-forward networks: scored as column expressions, trained by full-batch gradient descent."""
 
 import hashlib
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -12,13 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column, columns
-from tablelearn.functions.numeric import logistic, weighted_sum
+from tablelearn.functions.numeric import all_finite, logistic, weighted_sum
 from tablelearn.models.arrays import to_matrix
 from tablelearn.models.blocks import Blocks
 from tablelearn.operators.probabilities import softmax
 from tablelearn.runtime import small_table
 from tablelearn.sources.filesystem import exists
 
+logger = logging.getLogger(__name__)
+
 _MIN_TASK_ROWS = 50_000
 _HISTORY = "epoch int, samples bigint, loss double, accuracy double, layers array<array<array<double>>>"
 
@@ -93,11 +96,12 @@ class NetworkTrainer:
     """Evaluates and trains softmax networks on one set of labelled rows. Use it in a ``with`` block."""
 
     def __init__(self, rows: DataFrame, key: str, inputs: Sequence[str], output_unit: ColumnOrName):
-        """``output_unit`` is the position, from 0, of each row's true class among the network's outputs."""
+        """Use the rows that have finite inputs and an ``output_unit``: the position, from 0, of their true class."""
 
         def pack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
             return np.ascontiguousarray(to_matrix(table, inputs).T), np.asarray(table["_unit"])
 
+        rows = rows.filter(column(output_unit).isNotNull() & all_finite(inputs))
         self._rows = rows.select(*columns([key, *inputs]), column(output_unit).cast("smallint").alias("_unit"))
         self._spark = rows.sparkSession
         self._blocks = Blocks(self._rows, pack, [key], _MIN_TASK_ROWS)
@@ -134,6 +138,7 @@ class NetworkTrainer:
             result = self.evaluate(network)
             unsaved.append((epoch, result.samples, result.loss, result.accuracy, network.layers))
             if epoch % save_every == 0:
+                logger.info("Epoch %d: loss %.6f, accuracy %.4f", epoch, result.loss, result.accuracy)
                 self._save(unsaved, folder)
                 unsaved = []
         if unsaved:

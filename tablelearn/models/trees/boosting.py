@@ -4,6 +4,7 @@ Under cross-validation, the model on all rows and the models without each fold a
 final model is the first of these cut back to the best round, which is exactly what a refit would give.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column
+from tablelearn.functions.numeric import is_finite
 from tablelearn.models.arrays import even_lists
 from tablelearn.models.selection import best_round
 from tablelearn.models.trees.features import INPUTS, FeatureSpace
@@ -25,6 +27,7 @@ from tablelearn.models.trees.gradients import (
     SOFTMAX,
     SQUARED,
     Gradients,
+    Progress,
     add_rounds,
     model_totals,
     prediction,
@@ -37,8 +40,10 @@ from tablelearn.models.trees.training import TreeTrainer, row_seed
 from tablelearn.operators.sampling import DEFAULT_SEED
 from tablelearn.runtime import small_table
 
-# Scores are stored with the blocks after this many rounds; until then each pass adds the newer trees itself.
-_ROUNDS_PER_CHECKPOINT = 10
+logger = logging.getLogger(__name__)
+
+# Each pass adds the newest rounds to the scores itself, until they have this many tree levels and are stored.
+_LEVELS_PER_CHECKPOINT = 30
 _MIN_TASK_ROWS = 60_000
 # Sums may fill this many of a double's 53 bits, but single values are never rounded below single precision.
 _SUM_BITS, _MIN_PRECISION_BITS = 46, 24
@@ -136,7 +141,7 @@ class BoostedModel:
 def fit_boosted(
     rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, settings: BoostingSettings
 ) -> BoostedModel:
-    """Boost for exactly ``settings.rounds`` rounds on rows that all have a target."""
+    """Boost for exactly ``settings.rounds`` rounds on the rows that have a finite target."""
     with _trainer(rows.withColumn("fold", F.lit(1)), key, target, space, settings, folds=0) as trainer:
         booster = _Booster(trainer, settings)
         for _ in range(settings.rounds):
@@ -166,6 +171,7 @@ def fit_boosted_early_stopping(
         for round_no in range(1, settings.rounds + 1):
             booster.finish_round()
             held_out_error, fitted_error = booster.mean_rmse(booster.start_round())
+            logger.info("Boosting round %d: held-out RMSE %.6g", round_no, held_out_error)
             held_out.append(held_out_error)
             fitted.append(fitted_error)
             if round_no - best_round(held_out) >= patience:
@@ -180,7 +186,7 @@ def _trainer(
     rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, settings: BoostingSettings, folds: int
 ) -> TreeTrainer:
     extras = {"_seed": row_seed(key, settings.seed), "_fold": F.col("fold"), "_target": column(target).cast("double")}
-    rows = rows.withColumns(extras)
+    rows = rows.withColumns(extras).filter(is_finite("_target"))
     total, magnitude = rows.agg(F.count("*"), F.avg(F.abs("_target"))).first()
     precision = 2.0 ** -max(_MIN_PRECISION_BITS, _SUM_BITS - total.bit_length())
     target_scale = 2.0 ** math.frexp(magnitude)[1] if settings.loss == SQUARED and magnitude else 1.0
@@ -190,7 +196,7 @@ def _trainer(
     candidates = max(1, int(settings.column_sample * features)) if settings.column_sample < 1 else None
     rule = SplitRule(settings.max_depth, max(settings.min_child_weight, precision), settings.l2, candidates)
     min_task_rows = math.ceil(_MIN_TASK_ROWS / settings.classes)
-    return TreeTrainer(rows, space, rule, gradients.prepare, gradients.entries, min_task_rows)
+    return TreeTrainer(rows, space, rule, gradients, min_task_rows)
 
 
 class _Booster:
@@ -205,7 +211,7 @@ class _Booster:
 
     def start_round(self) -> np.ndarray:
         """Split the roots of new trees. The same pass gives the models' squared errors after the finished rounds."""
-        if len(self.rounds) - self._stored_rounds == _ROUNDS_PER_CHECKPOINT:
+        if (len(self.rounds) - self._stored_rounds) * self._settings.max_depth >= _LEVELS_PER_CHECKPOINT:
             self._trainer.update(partial(store_scores, self.rounds[self._stored_rounds :]))
             self._stored_rounds = len(self.rounds)
         nodes = new_roots(self.base.size, scramble(self._settings.seed, len(self.rounds)).item(), sums=2)
@@ -228,8 +234,8 @@ class _Booster:
         used = sizes[0] > 0
         return np.sqrt(squared_errors[:, used] / np.maximum(sizes[:, used], 1)).mean(axis=1).tolist()
 
-    def _context(self) -> tuple[np.ndarray, Sequence[Nodes], int]:
-        return self.base, self.rounds[self._stored_rounds :], len(self.rounds)
+    def _context(self) -> Progress:
+        return Progress(self.base, self.rounds[self._stored_rounds :], len(self.rounds))
 
 
 def _starting_scores(loss: str, rows: np.ndarray, target_sums: np.ndarray) -> np.ndarray:

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Sequence
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
@@ -24,6 +25,18 @@ from tablelearn.models.trees.splits import (
 _OFFERS = {ORDERED: threshold_offers, NOMINAL: subset_offers, INDICATORS: indicator_offers}
 
 
+class Choice(NamedTuple):
+    """The splits chosen for some leaves, in the terms of ``Nodes``."""
+
+    leaf: np.ndarray
+    column: np.ndarray
+    gain: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    left_sums: np.ndarray
+    members: np.ndarray
+
+
 class Frontier:
     """Open leaves, each known by its position in ``leaves``.
 
@@ -68,8 +81,8 @@ class Frontier:
         keep[rivals[best]] = True
         return histogram[0][keep], histogram[1][:, keep]
 
-    def choose(self, histograms: Sequence[Histogram]) -> dict[str, np.ndarray]:
-        """The best split of each leaf that has one, as the fields of its node, its ``left_sums`` and ``members``."""
+    def choose(self, histograms: Sequence[Histogram]) -> Choice:
+        """The best split of each leaf that has one."""
         kinds = self._layout.kinds
         cells = [self._cells(column, histogram) for column, histogram in enumerate(histograms)]
         by_column = [_OFFERS[kind](own, self._rule) for kind, own in zip(kinds, cells)]
@@ -84,13 +97,12 @@ class Frontier:
             listed = column == number
             members.append(member_keys(leaf[listed], cells[number].code, low[listed], high[listed]))
             high[listed] = -1
-        fields = {"leaf": leaf, "column": column, "gain": gain, "low": low, "high": high}
-        return fields | {"left_sums": left_sums.T, "members": np.concatenate(members)}
+        return Choice(leaf, column, gain, low, high, left_sums.T, np.concatenate(members))
 
-    def split(self, *choices: dict[str, np.ndarray]) -> np.ndarray:
+    def split(self, *choices: Choice) -> np.ndarray:
         """Carry out what :meth:`choose` gave for parts of the frontier, and return the leaves that are then open."""
-        chosen = {name: np.concatenate([part[name] for part in choices]) for name in choices[0]}
-        return self._still_open(split_leaves(self._nodes, **chosen))
+        chosen = Choice(*map(np.concatenate, zip(*choices)))
+        return self._still_open(split_leaves(self._nodes, **chosen._asdict()))
 
     def _still_open(self, children: np.ndarray) -> np.ndarray:
         nodes, rule = self._nodes, self._rule

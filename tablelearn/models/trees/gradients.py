@@ -7,7 +7,7 @@ one tree per output in a round, so tree ``m * outputs + k`` gives output k of mo
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from types import SimpleNamespace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +18,36 @@ from tablelearn.models.trees.training import Entries
 SQUARED, LOGISTIC, SOFTMAX = LOSSES = ("squared", "logistic", "softmax")
 
 
+class Block(NamedTuple):
+    """The patterns of a block, which are the last axis of each array, and what sampling needs of its rows.
+
+    Attributes:
+        squared_deviations: Of the pattern's targets from their mean, which no model can explain.
+        is_fitted: Whether each model learns from the pattern.
+        scores: Each model's and output's sum of the rounds that have been stored.
+        per_row: Each row's seed, pattern and targets; left out if every round uses all rows.
+    """
+
+    codes: np.ndarray
+    rows: np.ndarray
+    target_sums: np.ndarray
+    squared_deviations: np.ndarray
+    is_fitted: np.ndarray
+    scores: np.ndarray
+    per_row: tuple[np.ndarray, np.ndarray, np.ndarray] | None
+
+
+class Progress(NamedTuple):
+    """The context of a pass: the starting scores, the rounds not yet stored in the blocks, and the round's number."""
+
+    base: np.ndarray
+    newer_rounds: Sequence[Nodes]
+    round_no: int
+
+
 @dataclass(frozen=True)
 class Gradients:
-    """Prepares blocks for boosting and reads each round's entries from them.
+    """The objective of boosting.
 
     Everything that is added up is first rounded to a unit at which sums are exact. No split then depends on the
     order in which Spark happens to add, and a seed gives the same trees on any cluster.
@@ -37,48 +64,44 @@ class Gradients:
     precision: float
     target_scale: float
 
-    def prepare(self, table: pa.Table, pattern: np.ndarray, fold: np.ndarray) -> dict[str, np.ndarray]:
-        """The arrays of a block: first those per row, then those per pattern."""
-        target = np.asarray(table["_target"])[None]
+    def pack(self, rows: pa.Table, codes: np.ndarray, fold: np.ndarray, pattern: np.ndarray) -> Block:
+        """Sum up the targets of each pattern."""
+        target = np.asarray(rows["_target"])[None]
         targets = target == np.arange(self.outputs)[:, None] if self.loss == SOFTMAX else self._rounded(target)
-        rows, sums = np.bincount(pattern), np.array([np.bincount(pattern, line) for line in targets])
-        deviations = targets - (sums / rows)[:, pattern]
-        return {
-            "seed": np.asarray(table["_seed"]),
-            "pattern": pattern,
-            "targets": targets,
-            "rows": rows,
-            "target_sums": sums,
-            "squared_deviations": np.bincount(pattern, (deviations**2).sum(axis=0)),
-            "is_fitted": fold != np.arange(self.models)[:, None],
-            "scores": np.zeros((self.models, self.outputs, len(fold))),
-        }
-
-    def entries(self, block: SimpleNamespace, _trees: np.ndarray, context: tuple) -> Entries:
-        """All trees' residuals and curvatures, with each model's held-out and fitted squared error on the side.
-
-        The context has the starting scores, the rounds not yet in the block's scores, and the round's number.
-        """
-        base, newer_rounds, round_no = context
-        predicted = prediction(self.loss, add_rounds(block.scores, block.codes, newer_rounds) + base[:, :, None])
+        counts, sums = np.bincount(pattern), np.array([np.bincount(pattern, line) for line in targets])
+        deviations = targets - (sums / counts)[:, pattern]
+        return Block(
+            codes,
+            counts,
+            sums,
+            squared_deviations=np.bincount(pattern, (deviations**2).sum(axis=0)),
+            is_fitted=fold != np.arange(self.models)[:, None],
+            scores=np.zeros((self.models, self.outputs, len(fold))),
+            per_row=(np.asarray(rows["_seed"]), pattern, targets) if self.row_sample < 1 else None,
+        )
+
+    def entries(self, block: Block, trees: np.ndarray, context: Progress) -> Entries:
+        """All trees' residuals and curvatures, with each model's held-out and fitted squared error on the side."""
+        scores = add_rounds(block.scores, block.codes, context.newer_rounds) + context.base[:, :, None]
+        predicted = prediction(self.loss, scores)
         misses = ((predicted - block.target_sums / block.rows) ** 2).sum(axis=1)
         errors = block.squared_deviations + block.rows * misses
         squared_errors = np.array([(errors * ~block.is_fitted).sum(axis=1), (errors * block.is_fitted).sum(axis=1)])
 
-        rows, target_sums = self._sample(block, round_no)
+        rows, target_sums = self._sample(block, context.round_no)
         residual = target_sums - rows * self._rounded(predicted)
         curvature = rows * self._curvature(predicted)
         used = np.flatnonzero(curvature * block.is_fitted[:, None])
         return Entries(*np.divmod(used, len(rows)), [residual.ravel()[used], curvature.ravel()[used]], squared_errors)
 
-    def _sample(self, block: SimpleNamespace, round_no: int) -> tuple[np.ndarray, np.ndarray]:
+    def _sample(self, block: Block, round_no: int) -> tuple[np.ndarray, np.ndarray]:
         """Per pattern, the number of rows that this round uses and the sums of their targets."""
-        if self.row_sample >= 1:
+        if block.per_row is None:
             return block.rows, block.target_sums
-        skipped = np.flatnonzero(uniform(block.seed, round_no) >= self.row_sample)
-        pattern, patterns = block.pattern[skipped], len(block.rows)
-        skipped_sums = [np.bincount(pattern, line[skipped], patterns) for line in block.targets]
-        return block.rows - np.bincount(pattern, minlength=patterns), block.target_sums - skipped_sums
+        seed, pattern, targets = block.per_row
+        skipped, patterns = np.flatnonzero(uniform(seed, round_no) >= self.row_sample), len(block.rows)
+        skipped_sums = [np.bincount(pattern[skipped], line[skipped], patterns) for line in targets]
+        return block.rows - np.bincount(pattern[skipped], minlength=patterns), block.target_sums - skipped_sums
 
     def _curvature(self, predicted: np.ndarray) -> np.ndarray:
         if self.loss == SQUARED:
@@ -92,15 +115,14 @@ class Gradients:
         return np.round(values / unit) * unit
 
 
-def model_totals(block: SimpleNamespace, _: None) -> tuple[np.ndarray, np.ndarray]:
+def model_totals(block: Block, _request: None) -> tuple[np.ndarray, np.ndarray]:
     """The number of each model's fitted rows and the sums of their targets."""
     return block.is_fitted @ block.rows, block.is_fitted @ block.target_sums.T
 
 
-def store_scores(rounds: Sequence[Nodes], block: SimpleNamespace) -> SimpleNamespace:
+def store_scores(rounds: Sequence[Nodes], block: Block) -> Block:
     """The block with some rounds added to its scores."""
-    block.scores = add_rounds(block.scores, block.codes, rounds)
-    return block
+    return block._replace(scores=add_rounds(block.scores, block.codes, rounds))
 
 
 def add_rounds(scores: np.ndarray, codes: np.ndarray, rounds: Sequence[Nodes]) -> np.ndarray:

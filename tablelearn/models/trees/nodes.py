@@ -1,25 +1,41 @@
-"""Trees as flat arrays, and the routing of coded rows through them.
+"""Trees as flat arrays, and the routing of coded rows through them."""
 
-A set of nodes holds any number of trees, with their roots first. Each field has one entry per node:
-
-- ``tree``, ``depth``, and ``seed``, a hash of the path that both identifies the node and drives its random choices
-- ``sums``: the target sum and the weight of the rows that reach it, and possibly their number
-- ``left``: the index of its left child, with the right one next to it, or -1 for a leaf
-- ``column``, ``low``, ``high``, ``gain``: its split. Codes from ``low`` to ``high`` go left. Where ``high`` is -1,
-  the codes that go left are listed in ``members`` instead, as ``node << 32 | code`` in ascending order.
-- ``widened``: whether it may look beyond the features that it drew, because none of those could split it
-"""
-
-from types import SimpleNamespace
+from dataclasses import dataclass
 
 import numpy as np
 
-Nodes = SimpleNamespace
-
 _FIELDS = ("tree", "depth", "seed", "sums", "left", "column", "low", "high", "gain", "widened")
 _SHALLOW_DEPTH = 5
 
 
+@dataclass(eq=False, repr=False)
+class Nodes:
+    """Any number of trees, with their roots first. Every array but ``members`` has one entry per node.
+
+    Attributes:
+        seed: A hash of the node's path, which both identifies it and drives its random choices.
+        sums: The target sum and the weight of the rows that reach it, and possibly their number.
+        left: The index of its left child, with the right one next to it, or -1 for a leaf.
+        column: The column that it splits. Codes from ``low`` to ``high`` go left.
+        widened: Whether it may look beyond the features that it drew, because none of those could split it.
+        members: Where ``high`` is -1, the codes that go left instead, as ``node << 32 | code`` in ascending order.
+        value: What a leaf predicts, once the trees are finished.
+    """
+
+    tree: np.ndarray
+    depth: np.ndarray
+    seed: np.ndarray
+    sums: np.ndarray
+    left: np.ndarray
+    column: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    gain: np.ndarray
+    widened: np.ndarray
+    members: np.ndarray
+    value: np.ndarray | None = None
+
+
 def scramble(values: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     """Hash integers with a salt into uniform 64-bit values, by the SplitMix64 mixing function."""
     salt = np.atleast_1d(salt).astype(np.uint64) + np.uint64(1)

@@ -3,8 +3,7 @@
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from types import SimpleNamespace
-from typing import Any, NamedTuple, Self
+from typing import Any, NamedTuple, Protocol, Self
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import column
 from tablelearn.models.blocks import BLOCK_ROWS, Blocks
 from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace, Layout
-from tablelearn.models.trees.frontier import Frontier
+from tablelearn.models.trees.frontier import Choice, Frontier
 from tablelearn.models.trees.nodes import Nodes, descend
 from tablelearn.models.trees.splits import Histogram, SplitRule, add_by_key
 
@@ -33,7 +32,33 @@ class Entries(NamedTuple):
     figures: np.ndarray | int = 0
 
 
-ReadEntries = Callable[[SimpleNamespace, np.ndarray, Any], Entries]
+class Objective(Protocol):
+    """What a kind of tree model keeps about its rows, and which sums it wants split."""
+
+    def pack(self, rows: pa.Table, codes: np.ndarray, fold: np.ndarray, pattern: np.ndarray) -> Any:
+        """Make a block, which has the ``codes``, from its patterns' codes and folds and each row's pattern."""
+
+    def entries(self, block: Any, trees: np.ndarray, context: Any) -> Entries:
+        """Read from a block at least the entries of the given trees, in the context of a pass."""
+
+
+class _Request(NamedTuple):
+    """Asks about some leaves. Tasks can only ``prune`` if the leaves' sums are already known."""
+
+    nodes: Nodes
+    leaves: np.ndarray
+    context: Any
+    histograms: bool = True
+    prune: bool = True
+
+
+class _Answer(NamedTuple):
+    """The sums over a range of blocks, whose ``edges`` are its first and last level of the widest column."""
+
+    totals: np.ndarray
+    histograms: list[Histogram]
+    edges: tuple[int, int]
+    figures: np.ndarray | int
 
 
 def row_seed(key: str, seed: int) -> Column:
@@ -55,32 +80,24 @@ class TreeTrainer:
         rows: DataFrame,
         space: FeatureSpace,
         rule: SplitRule,
-        prepare: Callable[[pa.Table, np.ndarray, np.ndarray], dict[str, np.ndarray]],
-        entries: ReadEntries,
+        objective: Objective,
         min_task_rows: int,
         block_rows: int = BLOCK_ROWS,
     ):
-        """Pack the rows into blocks.
-
-        Args:
-            rows: Have the feature columns, a ``_seed`` from :func:`row_seed`, a ``_fold`` and a ``_target``.
-            prepare: From a block's rows, each row's pattern and each pattern's fold, makes the arrays that the block
-                holds beside the ``codes`` of its patterns.
-            entries: Reads from a block at least the entries of the given trees, in the context of a pass.
-        """
+        """Pack rows that have the feature columns, a ``_seed`` from :func:`row_seed`, a ``_fold`` and a ``_target``."""
         layout = space.layout
         numbers = range(len(layout.kinds))
         indicators = [number for number in numbers if layout.kinds[number] == INDICATORS]
         widest = max(indicators, key=lambda number: layout.sizes[number], default=None)
-        self._pass = _HistogramPass(layout, rule, entries, widest)
+        self._pass = _HistogramPass(layout, rule, objective, widest)
         self._widest_size = 0 if widest is None else layout.sizes[widest]
         self._leaves_per_batch = MAX_HISTOGRAM_CELLS // (sum(layout.sizes) - self._widest_size + 3)
         if not self._leaves_per_batch:
             raise ValueError("Only one block of indicators may have this many levels. Pool the others' rare levels.")
 
-        def pack(table: pa.Table) -> SimpleNamespace:
+        def pack(table: pa.Table) -> Any:
             patterns, pattern_of_row = _patterns(np.vstack([layout.codes(table[INPUTS]), np.asarray(table["_fold"])]))
-            return SimpleNamespace(codes=patterns[:-1], **prepare(table, pattern_of_row, patterns[-1]))
+            return objective.pack(table, patterns[:-1], patterns[-1], pattern_of_row)
 
         order = [F.col(INPUTS)[number] for number in sorted(numbers, key=lambda number: number != widest)]
         encoded = space.encode(rows).select(INPUTS, F.col("_fold").cast("int"), "_seed", "_target")
@@ -93,7 +110,7 @@ class TreeTrainer:
     def __exit__(self, *error: object) -> None:
         self.blocks.release()
 
-    def update(self, change: Callable[[SimpleNamespace], SimpleNamespace]) -> None:
+    def update(self, change: Callable[[Any], Any]) -> None:
         """Replace every block by ``change(block)``."""
         self.blocks.update(change)
         self._run_pass = self.blocks.aggregator(self._pass.count, self._pass.merge)
@@ -102,7 +119,7 @@ class TreeTrainer:
         """Sum up and split new roots. Returns the open leaves and the side figures of the pass."""
         roots = np.arange(len(nodes.left))
         at_once = len(roots) * self._widest_size <= MAX_UNPRUNED_CELLS and len(roots) <= self._leaves_per_batch
-        request = SimpleNamespace(nodes=nodes, leaves=roots, context=context, count=at_once, prune=False)
+        request = _Request(nodes, roots, context, histograms=at_once, prune=False)
         found = self._run_pass(request)
         nodes.sums[:] = found.totals.T
         if at_once:
@@ -112,10 +129,8 @@ class TreeTrainer:
     def split(self, nodes: Nodes, leaves: np.ndarray, context: Any = None) -> np.ndarray:
         """Split leaves whose sums are known, and return the leaves that are open afterwards."""
         by_tree = leaves[np.argsort(nodes.tree[leaves], kind="stable")]
-        requests = [
-            SimpleNamespace(nodes=nodes, leaves=batch, context=context, count=True, prune=True)
-            for batch in np.array_split(by_tree, math.ceil(len(leaves) / self._leaves_per_batch))
-        ]
+        batches = np.array_split(by_tree, math.ceil(len(leaves) / self._leaves_per_batch))
+        requests = [_Request(nodes, batch, context) for batch in batches]
         if len(requests) == 1:
             choices = [self._pass.choose(self._run_pass(requests[0]), requests[0])]
         else:
@@ -125,46 +140,37 @@ class TreeTrainer:
 
 @dataclass(frozen=True)
 class _HistogramPass:
-    """The steps of a pass that can run in tasks.
-
-    A request names the ``leaves`` of some ``nodes``, whether to ``count`` histograms or only totals, and whether the
-    leaves' sums are known, which lets tasks ``prune``. A result's ``edges`` are its first and last level of the
-    widest column.
-    """
+    """The steps of a pass that can run in tasks."""
 
     layout: Layout
     rule: SplitRule
-    entries: ReadEntries
+    objective: Objective
     widest: int | None
 
-    def frontier(self, request: SimpleNamespace) -> Frontier:
+    def frontier(self, request: _Request) -> Frontier:
         return Frontier(request.nodes, request.leaves, self.layout, self.rule)
 
-    def count(self, block: SimpleNamespace, request: SimpleNamespace) -> SimpleNamespace:
+    def count(self, block: Any, request: _Request) -> _Answer:
         frontier, trees = self.frontier(request), np.unique(request.nodes.tree[request.leaves])
-        tree, pattern, sums, figures = self.entries(block, trees, request.context)
+        tree, pattern, sums, figures = self.objective.entries(block, trees, request.context)
         position = frontier.positions(descend(request.nodes, block.codes, pattern, tree))
         if (position < 0).any():
             inside = np.flatnonzero(position >= 0)
             position, pattern, sums = position[inside], pattern[inside], [line[inside] for line in sums]
+        totals = np.array([np.bincount(position, line, len(request.leaves)) for line in sums])
+        histograms = frontier.histograms(block.codes, pattern, position, sums) if request.histograms else []
         levels = block.codes[self.widest or 0]
-        return SimpleNamespace(
-            totals=np.array([np.bincount(position, line, len(request.leaves)) for line in sums]),
-            histograms=frontier.histograms(block.codes, pattern, position, sums) if request.count else [],
-            edges=[levels.min(), levels.max()],
-            figures=figures,
-        )
-
-    def merge(self, parts: list[SimpleNamespace], request: SimpleNamespace) -> SimpleNamespace:
-        edges = [parts[0].edges[0], parts[-1].edges[1]]
-        histograms = [_merged(pieces) for pieces in zip(*(part.histograms for part in parts))]
+        return _Answer(totals, histograms, (levels.min(), levels.max()), figures)
+
+    def merge(self, parts: list[_Answer], request: _Request) -> _Answer:
+        totals, histograms, edges, figures = zip(*parts)
+        histograms, edges = [_merged(pieces) for pieces in zip(*histograms)], (edges[0][0], edges[-1][1])
         if request.prune and self.widest is not None:
             histograms[self.widest] = self.frontier(request).prune(self.widest, histograms[self.widest], edges)
-        totals, figures = sum(part.totals for part in parts), sum(part.figures for part in parts)
-        return SimpleNamespace(totals=totals, histograms=histograms, edges=edges, figures=figures)
+        return _Answer(sum(totals), histograms, edges, sum(figures))
 
-    def choose(self, found: SimpleNamespace, request: SimpleNamespace) -> dict[str, np.ndarray]:
-        return self.frontier(request).choose(found.histograms)
+    def choose(self, answer: _Answer, request: _Request) -> Choice:
+        return self.frontier(request).choose(answer.histograms)
 
 
 def _merged(pieces: Sequence[Histogram]) -> Histogram:

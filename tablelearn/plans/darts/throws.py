@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.numeric import is_finite, radial_distance
+from tablelearn.functions.numeric import all_finite, radial_distance
 from tablelearn.operators.sampling import deal_folds
 from tablelearn.sources.tables import DART_THROWS, is_test, is_train, read_table
 
@@ -14,7 +14,7 @@ FOLDS = 5
 
 def located_throws(spark: SparkSession, input_dir: str) -> DataFrame:
     """The throws with finite coordinates."""
-    return read_table(spark, input_dir, DART_THROWS).filter(is_finite("x_coord") & is_finite("y_coord"))
+    return read_table(spark, input_dir, DART_THROWS).filter(all_finite(COORDINATES))
 
 
 def train_and_test(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -68,5 +68,4 @@ def _train(images: DataFrame, start: Network, epochs: int, output_dir: str | Non
 
 
 def _trainer(images: DataFrame) -> NetworkTrainer:
-    train = images.filter(is_train() & F.col("is_stairs").isNotNull())
-    return NetworkTrainer(train, "image_id", PIXELS, output_unit=1 - F.col("is_stairs"))
+    return NetworkTrainer(images.filter(is_train()), "image_id", PIXELS, output_unit=1 - F.col("is_stairs"))

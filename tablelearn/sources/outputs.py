@@ -5,6 +5,7 @@ the newest complete run, so a rerun replaces all the earlier outputs at once, a
 job may read what it published before. Superseded runs are left for the storage's retention rules to remove.
 """
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,6 +20,8 @@ from tablelearn.sources.csv_files import read_csv, write_csv
 from tablelearn.sources.filesystem import child_names, create_marker, exists
 from tablelearn.sources.tables import SPLITS
 
+logger = logging.getLogger(__name__)
+
 _RUN_PREFIX = "run-"
 _COMPLETE = "_SUCCESS"
 
@@ -65,6 +68,7 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Run]:
     run = Run(spark, _run_folder(output_dir, max(_run_numbers(spark, output_dir), default=0) + 1))
     yield run
     create_marker(spark, f"{run.folder}/{_COMPLETE}")
+    logger.info("Published %s", run.folder)
 
 
 def current_run(spark: SparkSession, output_dir: str) -> str | None:

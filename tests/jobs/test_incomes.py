@@ -47,6 +47,18 @@ def test_group_means_model_beats_country_means_and_stops_early(spark, input_dir,
     assert len(errors) == len(held_out) and errors.squared_error.dropna().is_monotonic_increasing
 
 
+def test_predictions_depend_on_neither_test_incomes_nor_row_order(spark, tiny_input_dir, db, tmp_path):
+    db.sql(
+        "SELECT * REPLACE (if(split = 'test', -income, income) AS income)"
+        f" FROM '{tiny_input_dir}/incomes.parquet' ORDER BY person_id DESC"
+    ).write_parquet(str(tmp_path / "incomes.parquet"))
+    original, altered = (
+        frame(incomes.predict_income_group_means(spark, folder, settings=replace(BOOSTING, rounds=3)), "person_id")
+        for folder in (tiny_input_dir, str(tmp_path))
+    )
+    assert original.predicted.equals(altered.predicted)
+
+
 def test_indicator_model_beats_country_means_within_twenty_rounds(spark, input_dir, persons, held_out):
     result = frame(incomes.predict_income_one_hot(spark, input_dir, settings=replace(BOOSTING, rounds=20)), "person_id")
     assert_predicts_everyone(result, persons)

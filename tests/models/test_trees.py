@@ -120,7 +120,7 @@ def test_cross_validated_boosting_matches_separate_fits_when_all_memory_bounds_b
     rows, table, space, all_splits, monkeypatch
 ):
     monkeypatch.setattr(boosting, "_MIN_TASK_ROWS", 100)
-    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "_LEVELS_PER_CHECKPOINT", 4)
     monkeypatch.setattr(training, "MAX_UNPRUNED_CELLS", 0)
     monkeypatch.setattr(training, "MAX_HISTOGRAM_CELLS", 150)
     monkeypatch.setattr(blocks, "FAN_IN", 2)
