@@ -1,5 +1,7 @@
 """Getting to know the leads before modelling them."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,15 @@ from tablelearn.operators.ordering import number_rows
 from tablelearn.operators.reshape import to_tall
 from tablelearn.operators.roc import Roc, approximate_cutoffs
 from tablelearn.plans.leads.features import AUDIENCES, read_leads
+from tablelearn.runtime import small_table
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import LEADS, is_test, is_train, read_table
 
 CATEGORIES = ("type_of_business", "contact", "area_code")
 DECISION_MAKERS = ("manager", "owner")
 TOP_PERCENTS = (10, 20)
+# The features that can rank leads on their own, and the columns that hold them as numbers.
+SCORES = {name: name for name in AUDIENCES} | {"contact": "contact_code"}
 
 
 def lead_hit_ratios(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -60,7 +65,9 @@ def lead_feature_auc(spark: SparkSession, input_dir: str) -> DataFrame:
 def lead_partial_auc(spark: SparkSession, input_dir: str) -> DataFrame:
     """Assess those three rankings on the top 10% and 20% of the test leads, which are all that get called."""
     scores = _single_feature_scores(spark, input_dir).filter(is_test())
-    return Roc.of(scores, "score", "sale", by=["score_name"]).partial_areas(TOP_PERCENTS)
+    areas = Roc.of(scores, "score", "sale", by=["score_name"]).partial_areas(TOP_PERCENTS)
+    reported = small_table(spark, product(SCORES, TOP_PERCENTS), "score_name string, top_percent int")
+    return reported.join(areas, reported.columns, "left")
 
 
 def approx_score_cutoffs(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -69,6 +76,5 @@ def approx_score_cutoffs(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _single_feature_scores(spark: SparkSession, input_dir: str) -> DataFrame:
-    leads = read_leads(spark, input_dir, "split", "sale", "contact_code", *AUDIENCES)
-    scores = {name: name for name in AUDIENCES} | {"contact": "contact_code"}
-    return to_tall(leads, scores, "score_name", "score", keep=["split", "sale"])
+    leads = read_leads(spark, input_dir, "split", "sale", *SCORES.values())
+    return to_tall(leads, SCORES, "score_name", "score", keep=["split", "sale"])

@@ -9,7 +9,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, StructType
 
@@ -59,10 +59,11 @@ class Stored(NamedTuple):
 
 def store(rows: DataFrame) -> Stored:
     """Materialize ``rows`` and measure them on the way, at no extra pass."""
-    measured = Observation()
-    stored = materialize(rows.observe(measured, F.count("*").alias("rows"), F.sum(row_bytes(rows)).alias("bytes")))
-    figures = measured.get
-    size, size_bytes = figures["rows"], figures["bytes"] or 0
+    observed = rows.observe("size", F.count("*").alias("rows"), F.sum(row_bytes(rows)).alias("bytes"))
+    stored = materialize(observed)
+    # An Observation would wait for a listener event, which a busy cluster may drop. The plan has the figures at once.
+    figures = observed._jdf.queryExecution().observedMetrics().apply("size")
+    size, size_bytes = figures.get(0), figures.get(1) or 0
     return Stored(stored, size, size_bytes, within_broadcast_limit(rows.sparkSession, size_bytes))
 
 

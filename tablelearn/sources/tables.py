@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import quoted
 from tablelearn.operators.reshape import stack_tables
 from tablelearn.sources.csv_files import read_csv
-from tablelearn.sources.filesystem import exists
+from tablelearn.sources.filesystem import exists, is_folder
 
 SPLITS = ("train", "test")
 
@@ -181,6 +181,8 @@ def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
 
 def stream_table(spark: SparkSession, input_dir: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """Follow ``<name>.parquet`` as a stream: one file, or a folder in which new files keep arriving."""
-    # The file source insists on a folder unless the path is a pattern, so the name is written as one.
-    pattern = f"{input_dir}/{{{table.name}.parquet}}"
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    path = f"{input_dir}/{table.name}.parquet"
+    if not is_folder(spark, path):
+        # The file source insists on a folder unless the path is a pattern, so the name is written as one.
+        path = f"{input_dir}/{{{table.name}.parquet}}"
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
