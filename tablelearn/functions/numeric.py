@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def is_finite(value: ColumnOrName) -> Column:
 
 def all_finite(values: Sequence[ColumnOrName]) -> Column:
     """Whether all of the numbers are finite."""
-    return reduce(and_, map(is_finite, values))
+    return reduce(and_, map(is_finite, values), F.lit(True))
 
 
 def finite(value: ColumnOrName) -> Column:
@@ -28,8 +28,8 @@ def finite(value: ColumnOrName) -> Column:
 
 def weighted_sum(inputs: Sequence[ColumnOrName], weights: Sequence[float], bias: float = 0) -> Column:
     """The inputs times their weights, added from left to right, plus the bias."""
-    first, *rest = [value * weight for value, weight in zip(columns(inputs), weights, strict=True)]
-    return sum(rest, first) + bias
+    products = [value * weight for value, weight in zip(columns(inputs), weights, strict=True)]
+    return reduce(add, [*products, F.lit(bias)])
 
 
 def logistic(x: ColumnOrName, height: float = 1.0, slope: float = 1.0, offset: float = 0.0) -> Column:

@@ -8,7 +8,8 @@ import pyarrow as pa
 
 def to_matrix(table: pa.Table | pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     """The named columns as a matrix of doubles with one row per table row; null becomes NaN."""
-    return np.column_stack([np.asarray(table[name], dtype=np.float64) for name in names])
+    values = [np.asarray(table[name], dtype=np.float64) for name in names]
+    return np.column_stack(values) if values else np.empty((len(table), 0))
 
 
 def lists_to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
