@@ -101,8 +101,8 @@ def _find_neighbours(points: DataFrame, total: int, queries: DataFrame, axes: Se
         return pa.array(tiling.home(to_matrix(pa.RecordBatch.from_struct_array(position), axes)))
 
     def search_tile(asked: pa.Table, held: pa.Table) -> pa.Table:
-        seekers, radius = to_matrix(asked, [*axes, "fold"]), np.asarray(asked["radius"]).copy()
-        seeker, point, distance = nearest_points(seekers, to_matrix(held, [*axes, "fold"]), radius, k)
+        seekers, residents = to_matrix(asked, [*axes, "fold"]), to_matrix(held, [*axes, "fold"])
+        seeker, point, distance, radius = nearest_points(seekers, residents, np.asarray(asked["radius"]), k)
         traveller, tile = tiling.within(seekers[:, :-1], radius)
         elsewhere = tile != np.asarray(asked["tile"])[traveller]
         voters = {"distance": distance} | {name: np.asarray(held[name])[point] for name in ("label", "count")}

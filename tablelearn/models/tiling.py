@@ -9,7 +9,8 @@ from collections.abc import Iterator
 
 import numpy as np
 
-_MAX_DISTANCES_AT_ONCE = 2_000_000
+_MAX_PAIRS_AT_ONCE = 4_000_000
+_NONE = np.empty(0, int)
 
 
 class Tiling:
@@ -45,7 +46,7 @@ class Tiling:
 
     def within(self, points: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a point's index and a tile that comes within that point's radius."""
-        found = [(np.empty(0, int), np.empty(0, int))]
+        found = [(_NONE, _NONE)]
         point, node, gaps = np.arange(len(points)), np.zeros(len(points), int), np.zeros(points.shape)
         while len(point):
             inner = self._lower_child[node] >= 0
@@ -62,26 +63,34 @@ class Tiling:
         return point, self._tile[node]
 
 
-def nearest_points(queries: np.ndarray, points: np.ndarray, radius: np.ndarray, k: int) -> list[np.ndarray]:
-    """Each query's k nearest points and their ties within its ``radius``, which is tightened in place.
+def nearest_points(queries: np.ndarray, points: np.ndarray, radius: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's k nearest points and their ties, as far as they lie within its ``radius``.
 
-    The last column of both matrices is the fold. Returns query indexes, point indexes and distances.
+    The last column of both matrices is the fold. Returns the query's index, the point's index and the distance of
+    each match, and every query's radius tightened to its k-th match.
     """
-    found = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-    cells, axes = Tiling(points[:, :-1], max(64, 4 * k)), np.ascontiguousarray(points[:, :-1].T)
-    query_cell, point_cell = cells.home(queries[:, :-1]), cells.home(points[:, :-1])
-    for cell in np.unique(query_cell):
-        asking = np.flatnonzero(query_cell == cell)
-        # The cell's own points bound the radius, and with it which other points are worth comparing.
-        for batch, distances in _distances(queries, asking, points[np.flatnonzero(point_cell == cell)]):
-            radius[batch] = np.fmin(radius[batch], _kth_smallest(distances, k))
-        to_box = sum((line - line.clip(asked.min(), asked.max())) ** 2 for line, asked in zip(axes, queries[asking].T))
-        nearby = np.flatnonzero(to_box <= radius[asking].max())
-        for batch, distances in _distances(queries, asking, points[nearby]):
-            radius[batch] = np.fmin(radius[batch], _kth_smallest(distances, k))
-            row, place = np.nonzero(distances <= radius[batch, None])
-            found.append((batch[row], nearby[place], distances[row, place]))
-    return [np.concatenate(part) for part in zip(*found)]
+    cell_points = max(64, 4 * k)
+    cells = Tiling(points[:, :-1], cell_points)
+    members, home = dict(_groups(cells.home(points[:, :-1]))), cells.home(queries[:, :-1])
+    smallest, matches = np.repeat(radius[:, None], k, axis=1), [(_NONE, _NONE, np.empty(0))]
+
+    def compare(query: np.ndarray, cell: np.ndarray) -> None:
+        for number, at in _groups(cell):
+            asking, held = query[at], members.get(number, _NONE)
+            distances = _distances(queries[asking], points[held])
+            smallest[asking] = np.partition(np.hstack([smallest[asking], distances]), k - 1, axis=1)[:, :k]
+            row, place = np.nonzero(distances <= smallest[asking, -1:])
+            matches.append((asking[row], held[place], distances[row, place]))
+
+    # A query's own cell bounds its radius, and with it which other cells are worth comparing.
+    for batch in np.array_split(np.argsort(home), 1 + len(home) * (cells.size + cell_points) // _MAX_PAIRS_AT_ONCE):
+        compare(batch, home[batch])
+        at, cell = cells.within(queries[batch, :-1], smallest[batch, -1])
+        elsewhere = cell != home[batch[at]]
+        compare(batch[at[elsewhere]], cell[elsewhere])
+    query, point, distance = map(np.concatenate, zip(*matches))
+    kept = distance <= smallest[query, -1]
+    return query[kept], point[kept], distance[kept], smallest[:, -1]
 
 
 def _even_cut(points: np.ndarray) -> tuple[int, float] | None:
@@ -93,12 +102,14 @@ def _even_cut(points: np.ndarray) -> tuple[int, float] | None:
     return (axis, ordered[rises[np.abs(rises - len(points) / 2).argmin()], axis]) if len(rises) else None
 
 
-def _distances(queries: np.ndarray, asking: np.ndarray, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distances in batches of bounded size; NaN between rows of the same fold."""
-    for batch in np.array_split(asking, 1 + len(asking) * len(points) // _MAX_DISTANCES_AT_ONCE):
-        *gaps, fold_gap = (asked[:, None] - held for asked, held in zip(queries[batch].T, points.T))
-        yield batch, np.where(fold_gap == 0, np.nan, sum(gap * gap for gap in gaps))
+def _distances(queries: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The distance from each query to each point; NaN between rows of the same fold."""
+    *gaps, fold_gap = (asked[:, None] - held for asked, held in zip(queries.T, points.T))
+    return np.where(fold_gap == 0, np.nan, sum(gap * gap for gap in gaps))
 
 
-def _kth_smallest(distances: np.ndarray, k: int) -> np.ndarray | float:
-    return np.partition(distances, k - 1, axis=1)[:, k - 1] if distances.shape[1] >= k else np.nan
+def _groups(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct number with the indexes at which it occurs."""
+    order = np.argsort(numbers, kind="stable")
+    distinct, starts = np.unique(numbers[order], return_index=True)
+    return zip(distinct, np.split(order, starts[1:]))
