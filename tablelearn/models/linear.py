@@ -24,7 +24,7 @@ from tablelearn.functions.numeric import all_finite, argmax_label, weighted_sum
 from tablelearn.models.arrays import to_matrix
 from tablelearn.models.blocks import Blocks
 from tablelearn.models.losses import CRAMMER_SINGER, LOSSES, binary_sums, joint_sums
-from tablelearn.models.newton import LossSums, minimise
+from tablelearn.models.newton import LossSums, Solution, minimise
 from tablelearn.models.selection import FoldCount
 from tablelearn.operators.encoding import class_labels
 
@@ -35,6 +35,8 @@ PENALTIES = ("l2", "l1")
 _NO_FOLD = 0
 _MIN_TASK_WORK = 400_000
 _GROUP_ROWS = 1_000
+_WARM_UP_ROWS, _MAX_STRIDE = 30_000, 50
+_MIN_WARM_UP_WORK = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -116,10 +118,10 @@ def fit_linear(
     )
     min_task_rows = math.ceil(_MIN_TASK_WORK / (len(problems) * len(classes)))
     with Blocks(coded, partial(_group_rows, features), [key], min_task_rows) as blocks:
-        solved = _solve_together(blocks.aggregator(_loss_sums), chain.from_iterable(problems.values()))
+        solved = _solve(blocks, list(chain(*problems.values())))
         models = {}
         for name, parts in problems.items():
-            weights, objectives = zip(*(solved[part] for part in parts))
+            weights, objectives, _ = zip(*(solved[part] for part in parts))
             weights, objectives = np.reshape(weights, (len(classes), -1)), np.resize(objectives, len(classes))
             models[name] = LinearModel(features, classes, weights.tolist(), objectives.tolist())
         fold_models = {setting: {fold: models[setting, fold] for fold in range(1, folds + 1)} for setting in settings}
@@ -143,9 +145,18 @@ def _group_rows(features: Sequence[str], table: pa.Table) -> list[tuple[int, int
     return groups
 
 
-def _solve_together(run_pass: Callable, problems: Iterable[_Problem]) -> dict[_Problem, tuple[np.ndarray, float]]:
-    """Advance all unfinished fits by one request per pass. Returns their weights and objectives."""
-    fits = {problem: minimise(problem.size, problem.setting.penalty, problem.setting.cost) for problem in problems}
+def _solve(blocks: Blocks, problems: Sequence[_Problem]) -> dict[_Problem, Solution]:
+    """Solve on all rows. Where that is much work, a thinned table first gets every fit close to its solution."""
+    run_pass, guesses = blocks.aggregator(_loss_sums), dict.fromkeys(problems)
+    stride = min(blocks.size // _WARM_UP_ROWS, _MAX_STRIDE)
+    if stride > 3 and blocks.size * len(problems) > _MIN_WARM_UP_WORK:
+        guesses = _solve_together(lambda fits: run_pass((fits, stride)), guesses)
+    return _solve_together(lambda fits: run_pass((fits, 1)), guesses)
+
+
+def _solve_together(run_pass: Callable, guesses: dict[_Problem, Solution | None]) -> dict[_Problem, Solution]:
+    """Advance all unfinished fits by one request per pass."""
+    fits = {one: minimise(one.size, one.setting.penalty, one.setting.cost, guess) for one, guess in guesses.items()}
     waiting, solved = {problem: next(fit) for problem, fit in fits.items()}, {}
     while waiting:
         logger.info("Linear fits: %d of %d unfinished", len(waiting), len(fits))
@@ -163,21 +174,25 @@ def _solve_together(run_pass: Callable, problems: Iterable[_Problem]) -> dict[_P
     return solved
 
 
-def _loss_sums(block: list, request: dict[str, list[np.ndarray]]) -> list[np.ndarray]:
-    """For each loss, the sums of every fit over the block's rows outside the fold that it leaves out."""
-    answers = []
-    for loss, (weights, smoothing, left_out, positive_class) in request.items():
+def _loss_sums(block: list, request: tuple[dict[str, list[np.ndarray]], int]) -> list[np.ndarray]:
+    """For each loss, every fit's sums over the rows outside the fold that it leaves out.
+
+    With a stride above one they are estimates from every so many rows.
+    """
+    (fits_by_loss, stride), answers = request, []
+    for loss, (weights, smoothing, left_out, positive_class) in fits_by_loss.items():
         size = weights.shape[1]
         sums = np.zeros((len(weights), 3 + size + size * size))
-        for fold, own_class, inputs in block:
-            fits = left_out != fold
+        for fold, own_class, group in block:
+            fits, inputs = left_out != fold, np.ascontiguousarray(group[::stride])
             if not fits.any():
                 continue
             if loss == CRAMMER_SINGER:
-                sums[fits] += joint_sums(inputs, own_class, weights[fits], smoothing[fits])
+                found = joint_sums(inputs, own_class, weights[fits], smoothing[fits])
             else:
                 sign = np.where(positive_class[fits] == own_class, 1.0, -1.0)
-                sums[fits] += binary_sums(loss, inputs, sign, weights[fits], smoothing[fits])
+                found = binary_sums(loss, inputs, sign, weights[fits], smoothing[fits])
+            sums[fits] += found * (len(group) / len(inputs))
         answers.append(sums)
     return answers
 

@@ -14,7 +14,7 @@ import numpy as np
 RELATIVE_GAP = 1e-3
 _FIRST_SMOOTHING = 0.25
 _SMOOTHING_FACTOR = 0.2
-_MAX_STAGES = 12
+_LEAST_SMOOTHING = 1e-8
 _MAX_STAGE_PASSES = 200
 
 
@@ -34,21 +34,28 @@ class LossSums(NamedTuple):
     hessian: np.ndarray
 
 
-Fit = Generator[tuple[np.ndarray, float], LossSums, tuple[np.ndarray, float]]
+class Solution(NamedTuple):
+    """The best weights, their exact objective, and the smoothing at which they were found."""
 
+    weights: np.ndarray
+    objective: float
+    smoothing: float
 
-def minimise(size: int, penalty: str, cost: float) -> Fit:
-    """Yield ``(weights, smoothing)`` requests, and finally return the best weights and their exact objective."""
-    start, smoothing, previous = np.zeros(size), _FIRST_SMOOTHING, None
-    for _ in range(_MAX_STAGES):
+
+def minimise(
+    size: int, penalty: str, cost: float, guess: Solution | None = None
+) -> Generator[tuple[np.ndarray, float], LossSums, Solution]:
+    """Yield ``(weights, smoothing)`` requests, starting from zero or from the solution of a similar problem."""
+    start, smoothing = (guess.weights, guess.smoothing) if guess else (np.zeros(size), _FIRST_SMOOTHING)
+    previous = None
+    while True:
         weights, sums = yield from _descend(start, smoothing, penalty, cost)
-        objective = _penalty(weights, penalty) + cost * sums.exact
-        if cost * sums.gap <= RELATIVE_GAP * objective:
-            break
+        objective = float(_penalty(weights, penalty) + cost * sums.exact)
+        if cost * sums.gap <= RELATIVE_GAP * objective or smoothing < _LEAST_SMOOTHING:
+            return Solution(weights, objective, smoothing)
         # The minimiser moves almost linearly with the smoothing, which makes for a good next start.
         start = weights if previous is None else weights + _SMOOTHING_FACTOR * (weights - previous)
         smoothing, previous = smoothing * _SMOOTHING_FACTOR, weights
-    return weights, float(objective)
 
 
 def _descend(weights: np.ndarray, smoothing: float, penalty: str, cost: float) -> Generator:
