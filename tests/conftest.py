@@ -1,6 +1,7 @@
 """One Spark session, one input folder and one DuckDB view of that folder for all tests."""
 
 import os
+from contextlib import chdir
 from pathlib import Path
 
 import duckdb
@@ -13,11 +14,13 @@ from tests.odd_rows import ODD_ROWS
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     # The tests run thousands of tiny jobs, which never repay the JVM's optimising compiler.
     quick_start = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": quick_start}
-    session = build_session(local_cores=4, settings=settings)
+    # Started elsewhere, so that the workers cannot import the package from here, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
