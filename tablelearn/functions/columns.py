@@ -26,3 +26,17 @@ def columns(values: Iterable[ColumnOrName]) -> list[Column]:
 def integer_array(values: Iterable[int]) -> Column:
     """A constant ``array<bigint>``, built in one call to the JVM however long it is."""
     return F.expr(f"cast(array({', '.join(f'{value:d}L' for value in values)}) as array<bigint>)")
+
+
+def is_among(name: str, values: Iterable[int]) -> Column:
+    """Whether an integer column holds one of ``values``: a filter that reaches the scan, built in one call."""
+    listed = ", ".join(f"{value:d}" for value in values)
+    return F.expr(f"{quoted(name)} IN ({listed})") if listed else F.lit(False)
+
+
+def unused_name(stem: str, taken: Iterable[str]) -> str:
+    """A name for a working column that differs from all ``taken`` names, even if case is ignored."""
+    lowered, name = {one.lower() for one in taken}, f"_{stem}"
+    while name.lower() in lowered:
+        name = f"_{name}"
+    return name
