@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tablelearn.functions.columns import column, columns
-from tablelearn.runtime import collect_bounded, shuffle_partitions, small_table, store, task_count
+from tablelearn.functions.columns import column, columns, is_among
+from tablelearn.runtime import collect_bounded, materialize, shuffle_partitions, small_table, store, task_count
 
 # A key is salted if it may hold this share of the rows; there are at most 1 / HOT_SHARE such keys.
 HOT_SHARE = 0.002
@@ -18,7 +18,12 @@ MAX_SLICED_KEYS = 500_000
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left", small: bool | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "left",
+    small: bool | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` with a table that has one row per key.
 
@@ -28,6 +33,8 @@ def lookup_join(
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         small: Whether the lookup may be broadcast, if it is cut from a table that is already stored and measured.
+        keys_from: A table, such as the one that ``rows`` are made from, whose key columns are cheap to scan and have
+            the same frequent values. Without it, rows that must be salted are stored first, and so computed only once.
     """
     if small is None:
         stored = store(lookup)
@@ -41,10 +48,12 @@ def lookup_join(
 
     salts = shuffle_partitions(rows.sparkSession)
     as_in_rows = [F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in zip(keys, aliases)]
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*columns(keys)))
-    frequent = hashed.freqItems(["_key_hash"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"_key_hash IN ({', '.join(map(str, frequent)) or 'NULL'})")
-    salted = hashed.withColumn("_salt", F.when(is_hot, _row_bucket(rows, salts)).otherwise(0)).drop("_key_hash")
+    if keys_from is None:
+        keys_from = rows = materialize(rows)
+    key_hash = F.xxhash64(*columns(keys)).alias("_key_hash")
+    is_hot = is_among("_key_hash", keys_from.select(key_hash).freqItems(["_key_hash"], HOT_SHARE).first()[0])
+    salt = F.when(is_hot, _row_bucket(rows, salts)).otherwise(0)
+    salted = rows.select("*", key_hash).withColumn("_salt", salt).drop("_key_hash")
     copied = (
         renamed.withColumn("_key_hash", F.xxhash64(*as_in_rows))
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
@@ -53,14 +62,14 @@ def lookup_join(
     return salted.join(copied, [*matches, F.col("_salt") == F.col("_copy")], how).drop(*aliases, "_salt", "_copy")
 
 
-def semi_join(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+def semi_join(rows: DataFrame, other: DataFrame, on: str, keys_from: DataFrame | None = None) -> DataFrame:
     """The rows whose key occurs in ``other``."""
-    return lookup_join(rows, _distinct_keys(other, on), on, "left_semi")
+    return lookup_join(rows, _distinct_keys(other, on), on, "left_semi", keys_from=keys_from)
 
 
-def anti_join(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:
+def anti_join(rows: DataFrame, other: DataFrame, on: str, keys_from: DataFrame | None = None) -> DataFrame:
     """The rows whose key does not occur in ``other``."""
-    return lookup_join(rows, _distinct_keys(other, on), on, "left_anti")
+    return lookup_join(rows, _distinct_keys(other, on), on, "left_anti", keys_from=keys_from)
 
 
 def mark_matches(rows: DataFrame, other: DataFrame, on: str, output: str) -> DataFrame:
@@ -84,17 +93,25 @@ def update_join(rows: DataFrame, updates: DataFrame, on: str) -> DataFrame:
     return joined.withColumns(merged).drop("_update")
 
 
-def flatten_hierarchy(leaves: DataFrame, parents: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Walk up ``(table, key)`` levels, each found by a key from the one before. A broken link keeps the leaf."""
-    for table, key in parents:
-        leaves = lookup_join(leaves, table, key)
-    return leaves
+def flatten_hierarchy(
+    leaves: DataFrame, parents: Sequence[tuple[DataFrame, str]], keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Walk up ``(table, key)`` levels, each found by a key from the one before. A broken link keeps the leaf.
+
+    The levels are joined with each other first, so the many leaves are joined once.
+    """
+    (table, key), *above = parents
+    return lookup_join(leaves, flatten_hierarchy(table, above, table) if above else table, key, keys_from=keys_from)
 
 
-def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Repeat the figures of each group on its rows. Without ``by``, ``summary`` is a one-row aggregate."""
+def attach_summary(rows: DataFrame, summary: DataFrame, by: Sequence[str] = (), few: bool = False) -> DataFrame:
+    """Repeat the figures of each group on its rows, which should be stored. Without ``by``, there is one group.
+
+    Args:
+        few: The groups are few by their nature, as splits or folds are, so ``summary`` need not be measured.
+    """
     if by:
-        return lookup_join(rows, summary, by)
+        return lookup_join(rows, summary, by, small=few or None, keys_from=rows)
     (figures,) = collect_bounded(summary, 1, "summary rows")
     return rows.withColumns({field.name: F.lit(figures[field.name]).cast(field.dataType) for field in summary.schema})
 

@@ -27,7 +27,8 @@ def flatten_income_hierarchy(spark: SparkSession, input_dir: str) -> DataFrame:
     ]
     agrees = F.equal_null("reported_region", "region_id") & F.equal_null("reported_country", "country_id")
     places = ["city_id", "city_name", "region_id", "region_name", "country_id", "country_name"]
-    return flatten_hierarchy(persons, parents).select("person_id", *places, "income", agrees.alias("agrees"))
+    flat = flatten_hierarchy(persons, parents, keys_from=read_table(spark, input_dir, INCOMES))
+    return flat.select("person_id", *places, "income", agrees.alias("agrees"))
 
 
 def incomes_known_city(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def publish_income_files(
         (read_table(spark, input_dir, GEO_CITIES).select("city_id", "region_id"), "city_id"),
         (read_table(spark, input_dir, GEO_REGIONS).select("region_id", "country_id"), "region_id"),
     ]
-    persons = flatten_hierarchy(read_persons(spark, input_dir, "city_id", "income"), parents)
+    persons = read_persons(spark, input_dir, "city_id", "income")
+    persons = flatten_hierarchy(persons, parents, keys_from=read_table(spark, input_dir, INCOMES))
     persons = train_test_split(persons, "person_id", TEST_SHARE, seed, "position", "split")
     with publish(spark, output_dir) as run:
         train = run.csv("incomes/train", persons.filter(is_train()).select(*INCOMES.file_types))

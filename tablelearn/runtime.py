@@ -58,12 +58,9 @@ class Stored(NamedTuple):
 
 
 def store(rows: DataFrame) -> Stored:
-    """Materialize ``rows`` and measure them on the way, at no extra pass."""
-    observed = rows.observe("size", F.count("*").alias("rows"), F.sum(row_bytes(rows)).alias("bytes"))
-    stored = materialize(observed)
-    # An Observation would wait for a listener event, which a busy cluster may drop. The plan has the figures at once.
-    figures = observed._jdf.queryExecution().observedMetrics().apply("size")
-    size, size_bytes = figures.get(0), figures.get(1) or 0
+    """Materialize ``rows`` and measure them."""
+    stored = materialize(rows)
+    ((size, size_bytes),) = stored.agg(F.count("*"), F.coalesce(F.sum(row_bytes(stored)), F.lit(0))).collect()
     return Stored(stored, size, size_bytes, within_broadcast_limit(rows.sparkSession, size_bytes))
 
 

@@ -5,7 +5,7 @@ import pytest
 from tablelearn import streaming
 from tablelearn.plans import darts, incomes, leads, stairs
 from tablelearn.session import session_setting
-from tests.support import assert_same_rows, physical_plan
+from tests.support import assert_same_rows, executed_plans, physical_plan
 
 
 def test_filters_and_projections_reach_the_scan_past_the_removal_of_copies(spark, tiny_input_dir):
@@ -26,6 +26,13 @@ def test_sampling_cuts_each_group_down_before_the_shuffle(spark, tiny_input_dir)
     assert "50, Partial" in physical_plan(darts.sample_throws_per_competitor(spark, tiny_input_dir))
 
 
+def test_without_broadcasts_persons_are_still_made_distinct_once_and_joined_once(spark, tiny_input_dir, no_broadcast):
+    with executed_plans(spark) as plans:
+        incomes.flatten_income_hierarchy(spark, tiny_input_dir).collect()
+    hot_keys, result = [plan for plan in plans if "incomes.parquet" in plan]
+    assert "ReadSchema: struct<city_id:bigint>" in hot_keys and "geo_" not in result and "_salt" in result
+
+
 def test_a_result_is_the_same_after_all_shuffle_output_and_caches_are_lost(spark, tiny_input_dir, no_broadcast):
     result = incomes.income_sparse_matrix(spark, tiny_input_dir)
     before = result.collect()

@@ -40,6 +40,18 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large_to_broadcast(spark, no
     assert joined.filter(F.col("value") == F.coalesce("key", F.lit(-1))).count() == 21_000
 
 
+def test_rows_are_computed_once_although_their_hot_keys_are_needed_first(spark, no_broadcast):
+    computed = spark.sparkContext.accumulator(0)
+
+    def costly(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    assert lookup_join(spark.range(100).mapInArrow(costly, "id bigint"), spark.range(50), "id", "inner").count() == 50
+    assert computed.value == 100
+
+
 def test_sliced_cogroup_splits_a_hot_key_and_gives_every_slice_its_index_rows(spark):
     probes = spark.range(3_000).withColumn("key", F.least(F.col("id"), F.lit(2)).cast("int"))
     index = small_table(spark, [(1, 10), (2, 20), (2, 21)], "key int, value int")

@@ -1,11 +1,12 @@
 """Comparisons and brute-force measures shared by the tests."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def frame(rows: DataFrame, *order: str) -> pd.DataFrame:
@@ -35,6 +36,20 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """After the ``with`` block, the list has the plan of every query that ran in it, checkpoints included."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    plans, before = [], last_id()
+    yield plans
+    plans += [history.execution(one).get().physicalPlanDescription() for one in range(before + 1, last_id() + 1)]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float | list)]
     return exact, [value for value in row if isinstance(value, float)]
