@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column
+from tablelearn.functions.numeric import finite
+from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.ordering import number_rows
-from tablelearn.runtime import materialize
+from tablelearn.runtime import Stored, materialize, store
 
 # The tokens that stand for a missing value; the first is the one that is written.
 MISSING_TOKENS = ("NA", "")
@@ -36,6 +38,7 @@ def read_csv(
     missing: Sequence[str] = MISSING_TOKENS,
     multi_line: bool = False,
     row_number: str | None = None,
+    headers: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of them.
 
@@ -46,9 +49,12 @@ def read_csv(
         missing: The tokens that mean null, quoted or not.
         multi_line: Whether quoted values may hold line breaks. Spark then cannot split a file among tasks.
         row_number: A column that, if the files lack it, numbers the rows from 1 in the order of files and lines.
+        headers: The column that a header stands for, where it is not that column's name.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     fields = reader.csv(path, nullValue=missing[0], inferSchema=types is None)
+    renamed = [column(header).alias((headers or {}).get(header, header)) for header in fields.columns]
+    fields = fields.select(*renamed)
     if row_number and row_number not in fields.columns:
         line = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
         fields = number_rows(materialize(fields.withColumn("_line", line)), ["_line"], row_number).drop("_line")
@@ -66,6 +72,71 @@ def read_csv(
     return fields.select(*[value(name).cast(sql_type).alias(name) for name, sql_type in types.items()])
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write one headed file per partition into the new folder ``path``, keeping the row order."""
-    rows.write.options(**_DIALECT, nullValue=MISSING_TOKENS[0]).csv(path)
+def read_mapped_csv(
+    spark: SparkSession,
+    folder: str,
+    headers: Mapping[str, str],
+    types: Mapping[str, str],
+    optional: Collection[str] = (),
+    multi_line: bool = False,
+) -> DataFrame:
+    """Read a folder of files whose headers differ in spelling and order, in one scan however many layouts there are.
+
+    Each file's own header decides which field is which, as in :func:`header_layouts`. Missing tokens and numbers
+    that are not finite become null. The other arguments are those of :func:`read_csv`.
+    """
+    file = F.col("_metadata.file_path").alias("file")
+    first_splits = spark.read.text(folder).filter(F.col("_metadata.file_block_start") == 0)
+    lines = first_splits.select(file, "value", F.monotonically_increasing_id().alias("place"))
+    first_lines = materialize(lines.groupBy("file").agg(F.min_by("value", "place").alias("header")))
+    most_fields = first_lines.agg(F.max(F.array_size(F.split("header", ",")))).first()[0] or 1
+    names = [f"field_{position}" for position in range(most_fields)]
+    schema = ", ".join(f"{name} string" for name in names)
+    dialect = {key: str(value) for key, value in _DIALECT.items()}
+    parsed = first_lines.withColumn("header", F.from_csv("header", schema, dialect)).select("file", "header.*")
+    layouts = header_layouts(parsed.select("file", F.array(*names).alias("fields")), types, headers, optional)
+
+    records = spark.read.options(**_DIALECT, multiLine=multi_line).csv(folder, schema)
+    records = records.select(file, F.array(*names).alias("fields"))
+    located = lookup_join(records, layouts.rows, "file", small=layouts.small, keys_from=records)
+
+    def value(number: int, sql_type: str) -> Column:
+        typed = null_if_missing(F.get("fields", F.col("positions")[number])).cast(sql_type)
+        return finite(typed) if sql_type in ("float", "double") else typed
+
+    return located.select(*[value(number, types[name]).alias(name) for number, name in enumerate(types)])
+
+
+def header_layouts(
+    header_lines: DataFrame, names: Collection[str], headers: Mapping[str, str], optional: Collection[str] = ()
+) -> Stored:
+    """For each file, its ``width`` and the ``positions`` of the named columns in it, from 0, or -1 if one is absent.
+
+    ``header_lines`` has what identifies a file and then the ``fields`` of its header. A field stands for the column
+    that ``headers`` maps it to, or else for that of its own name. They are compared exactly, and others are ignored.
+
+    Raises:
+        ValueError: If a file lacks a column that is not ``optional``, or has two headers for one.
+    """
+    file, wanted = header_lines.columns[0], F.lit(list(names))
+    meanings = F.map_from_arrays(*(F.lit(list(side)).cast("array<string>") for side in (headers, headers.values())))
+    fields = F.coalesce("fields", F.array())
+    meant = F.transform(fields, lambda field: F.coalesce(F.try_element_at(meanings, field), field))
+    layouts = store(
+        header_lines.select(column(file), meant.alias("meant")).select(
+            column(file),
+            F.array_size("meant").alias("width"),
+            F.transform(wanted, lambda name: F.array_position("meant", name).cast("int") - 1).alias("positions"),
+            F.array_except(F.lit([name for name in names if name not in optional]), "meant").alias("absent"),
+            F.filter(wanted, lambda name: F.size("meant") - F.size(F.array_remove("meant", name)) > 1).alias("doubled"),
+        )
+    )
+    if faulty := layouts.rows.filter(F.array_size(F.concat("absent", "doubled")) > 0).first():
+        fault = "no column named" if faulty.absent else "more than one header for"
+        raise ValueError(f"File {faulty[file]} has {fault} {', '.join(faulty.absent or faulty.doubled)}.")
+    return layouts._replace(rows=layouts.rows.drop("absent", "doubled"))
+
+
+def write_csv(rows: DataFrame, path: str, append: bool = False) -> None:
+    """Write one headed file per partition into the folder ``path``, a new one unless ``append``, keeping the order."""
+    rows.write.options(**_DIALECT, nullValue=MISSING_TOKENS[0]).csv(path, mode="append" if append else "error")

@@ -1,5 +1,7 @@
 """The few file operations that DataFrame readers and writers lack, on any Hadoop-compatible path."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,7 +30,34 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create a new, empty file."""
+def bytes_below(spark: SparkSession, folder: str) -> int:
+    """The size of all files in a folder."""
+    filesystem, location = _resolve(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def create_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether it is new."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.createNewFile(location)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused name, at once where the storage allows that."""
+    filesystem, location = _resolve(spark, path)
+    if not filesystem.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the content of one small file."""
+    filesystem, location = _resolve(spark, path)
+    with closing(filesystem.create(location)) as stream:
+        stream.write(bytearray(text.encode()))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of one small file."""
     filesystem, location = _resolve(spark, path)
-    filesystem.createNewFile(location)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()

@@ -2,7 +2,8 @@
 
 Each run writes a folder of its own below the output folder and marks it complete at the very end. Readers take
 the newest complete run, so a rerun replaces all the earlier outputs at once, a failed run replaces nothing, and a
-job may read what it published before. Superseded runs are left for the storage's retention rules to remove.
+job may read what it published before. For readers outside this library, the file ``LATEST`` holds the name of that
+run. Superseded runs are left for the storage's retention rules to remove.
 """
 
 import logging
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +19,14 @@ from pyspark.sql import functions as F
 from tablelearn.operators.reshape import stack_tables
 from tablelearn.runtime import concurrently, scratch_folder
 from tablelearn.sources.csv_files import read_csv, write_csv
-from tablelearn.sources.filesystem import child_names, create_marker, exists
+from tablelearn.sources.filesystem import child_names, create_marker, exists, write_text
 from tablelearn.sources.tables import SPLITS
 
 logger = logging.getLogger(__name__)
 
 _RUN_PREFIX = "run-"
-_COMPLETE = "_SUCCESS"
+_STARTED, _COMPLETE = "_STARTED", "_SUCCESS"
+_POINTER = "LATEST"
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,8 @@ class Run:
         """Write the folder ``<name>.csv`` and return the rows as they read back from it."""
         path = f"{self.folder}/{name}.csv"
         write_csv(rows, path)
-        return read_csv(self.spark, path, dict(rows.dtypes), multi_line=True)
+        types = dict(rows.dtypes)
+        return read_csv(self.spark, path, types, multi_line="string" in types.values())
 
     def csv_per_split(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>/train.csv`` and ``<name>/test.csv`` by ``split``, and return the rows as they read back."""
@@ -65,9 +69,12 @@ def publish(spark: SparkSession, output_dir: str | None) -> Iterator[Run]:
     Without an output folder, the run goes to a new folder in the session's shared storage.
     """
     output_dir = output_dir or scratch_folder(spark)
-    run = Run(spark, _run_folder(output_dir, max(_run_numbers(spark, output_dir), default=0) + 1))
+    folders = (_run_folder(output_dir, number) for number in count(max(_run_numbers(spark, output_dir), default=0) + 1))
+    # Creating the marker reserves the folder, so runs that overlap do not share one.
+    run = Run(spark, next(folder for folder in folders if create_marker(spark, f"{folder}/{_STARTED}")))
     yield run
     create_marker(spark, f"{run.folder}/{_COMPLETE}")
+    write_text(spark, f"{output_dir}/{_POINTER}", current_run(spark, output_dir).rpartition("/")[2])
     logger.info("Published %s", run.folder)
 
 

@@ -1,5 +1,6 @@
 """The input tables, their declared schemas, and how they are found in an input folder."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import quoted
 from tablelearn.operators.reshape import stack_tables
 from tablelearn.sources.csv_files import read_csv
-from tablelearn.sources.filesystem import exists, is_folder
+from tablelearn.sources.filesystem import exists, is_folder, read_text
 
 SPLITS = ("train", "test")
 
@@ -162,18 +163,20 @@ def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     2. ``<name>.csv``
     3. ``<name>/train.csv`` and ``<name>/test.csv``, whose names give the ``split``; the test file may lack the label
 
-    Each may be a single file or a folder of files. CSV files without the key column have their rows numbered.
+    Each may be a single file or a folder of files. CSV files without the key column have their rows numbered. If their
+    headers are spelled otherwise, ``<name>.headers.json`` maps those to the declared names.
     """
     stem = f"{input_dir}/{table.name}"
     if exists(spark, f"{stem}.parquet"):
         return spark.read.schema(table.schema).parquet(f"{stem}.parquet")
-    read = partial(read_csv, spark, multi_line=table.free_text, row_number=table.key)
+    headers = json.loads(read_text(spark, f"{stem}.headers.json")) if exists(spark, f"{stem}.headers.json") else {}
+    read = partial(read_csv, spark, multi_line=table.free_text, row_number=table.key, headers=headers)
     if exists(spark, f"{stem}.csv"):
         return read(f"{stem}.csv", table.types)
     if not exists(spark, f"{stem}/train.csv"):
         raise FileNotFoundError(f"Found none of {stem}.parquet, {stem}.csv and {stem}/train.csv.")
     train, test = read(f"{stem}/train.csv", table.file_types), read(f"{stem}/test.csv", table.file_types, [table.label])
-    if table.key not in spark.read.csv(f"{stem}/test.csv", header=True).columns:
+    if table.key not in [headers.get(name, name) for name in spark.read.csv(f"{stem}/test.csv", header=True).columns]:
         last_key = train.agg(F.max(table.key)).first()[0] or 0
         test = test.withColumn(table.key, F.col(table.key) + last_key)
     return stack_tables({"train": train, "test": test}, "split").select(*map(quoted, table.types))

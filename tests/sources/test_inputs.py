@@ -1,7 +1,9 @@
+from functools import partial
+
 import pytest
 
 from tablelearn.session import session_setting
-from tablelearn.sources.csv_files import read_csv
+from tablelearn.sources.csv_files import read_csv, read_mapped_csv
 from tablelearn.sources.csv_lines import project_records, read_lines
 from tablelearn.sources.tables import GAMES, JOB_TITLES, read_table
 from tests.support import assert_same_rows
@@ -29,6 +31,27 @@ def test_rows_without_a_key_are_numbered_through_both_files(spark, tmp_path):
     assert_same_rows(read_table(spark, str(tmp_path), JOB_TITLES), expected)
 
 
+def test_a_table_may_come_with_headers_of_its_own(spark, tmp_path):
+    (tmp_path / "job_titles.csv").write_text("Category,Job.Title,ID\nsales,clerk,7\n")
+    headers = '{"ID": "title_id", "Job.Title": "job_title", "Category": "job_category"}'
+    (tmp_path / "job_titles.headers.json").write_text(headers)
+    assert_same_rows(read_table(spark, str(tmp_path), JOB_TITLES), [(7, "clerk", "sales")])
+
+
+def test_each_file_of_a_folder_is_mapped_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a b.csv").write_text('\ufeffID,"Size, cm",Kind\n1,2.5," x, ""y"" "\n2,NaN,NA\n')
+    (tmp_path / "c.csv").write_text("Size.cm,KIND,ID\r\n" + "".join(f"1e3,ignored,{key}\r\n" for key in range(3, 99)))
+    headers = {"ID": "id", "Size, cm": "size", "Size.cm": "size", "Kind": "kind"}
+    read = partial(read_mapped_csv, spark, str(tmp_path), types={"id": "bigint", "size": "double", "kind": "string"})
+    expected = [(1, 2.5, ' x, "y" '), (2, None, None), *((number, 1000.0, None) for number in range(3, 99))]
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "400"):
+        assert_same_rows(read(headers, optional=["kind"]), expected)
+    with pytest.raises(ValueError, match="c.csv has no column named kind"):
+        read(headers)
+    with pytest.raises(ValueError, match="c.csv has more than one header for size"):
+        read(headers | {"KIND": "size"}, optional=["kind"])
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="games.parquet"):
         read_table(spark, str(tmp_path), GAMES)

@@ -31,3 +31,10 @@ def test_only_a_complete_run_replaces_the_one_before(spark, tmp_path):
     with publish(spark, output_dir) as run:
         run.tables(numbers=read_output(spark, output_dir, "numbers").union(spark.range(2)))
     assert read_output(spark, output_dir, "numbers").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/{(tmp_path / 'LATEST').read_text()}/numbers.parquet").count() == 3
+
+
+def test_runs_that_overlap_get_folders_of_their_own(spark, tmp_path):
+    with publish(spark, str(tmp_path)) as earlier, publish(spark, str(tmp_path)) as later:
+        assert earlier.folder < later.folder
+    assert later.folder.endswith((tmp_path / "LATEST").read_text())
