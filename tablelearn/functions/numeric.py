@@ -32,6 +32,11 @@ def weighted_sum(inputs: Sequence[ColumnOrName], weights: Sequence[float], bias:
     return reduce(add, [*products, F.lit(bias)])
 
 
+def mean_outer_product(left: Sequence[ColumnOrName], right: Sequence[ColumnOrName]) -> Column:
+    """An aggregate: for each of the ``left`` values, an array of its mean product with each of the ``right`` ones."""
+    return F.array(*[F.array(*[F.avg(one * other) for other in columns(right)]) for one in columns(left)])
+
+
 def logistic(x: ColumnOrName, height: float = 1.0, slope: float = 1.0, offset: float = 0.0) -> Column:
     """The logistic curve; the defaults give the sigmoid."""
     return height / (1 + F.exp(-slope * (column(x) - offset)))

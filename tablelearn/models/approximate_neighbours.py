@@ -3,11 +3,10 @@
 Vectors are sorted by the signs of random projections, which tends to put near ones next to each other (Charikar,
 2002), and cut into blocks of equal size that are searched exactly. Equal blocks mean that no cluster or set of
 copies can overload a task. The search is repeated with new projections until the neighbours of a set of probe
-vectors are measurably close to their true ones.
+vectors show, beyond the error of that sample, that all are close to their true ones.
 """
 
 import math
-import warnings
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,51 +14,61 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.columns import column
+from tablelearn.functions.columns import column, is_among
 from tablelearn.models.arrays import even_lists, lists_to_matrix
+from tablelearn.models.newton import NotConvergedError
 from tablelearn.operators.ordering import first_rows, number_rows
 from tablelearn.operators.sampling import DEFAULT_SEED, random_order
 from tablelearn.runtime import materialize, store, task_count
 
 MAX_BLOCK_VECTORS = 2_048
 _MIN_BLOCKS = 8
-_PROBES = 200
+_PROBES = 500
+_STANDARD_ERRORS = 3
 _ORDERS_PER_SWEEP = 6
-_MAX_SWEEPS = 50
 _SIGNATURE_BITS = 62
 _NEIGHBOURS = "id bigint, neighbours array<struct<distance double, neighbour_id bigint, label int>>"
 
 
 def approximate_neighbours(
-    rows: DataFrame, key: str, vector: str, label: str, k: int, max_excess: float = 0.03, seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    key: str,
+    vector: str,
+    label: str,
+    k: int,
+    max_excess: float = 0.04,
+    seed: int = DEFAULT_SEED,
+    max_sweeps: int = 200,
 ) -> DataFrame:
     """For each row, ``k`` other rows that are near it, or all others if there are fewer.
 
     Args:
         rows: Have a unique integer key, an integer label and finite vectors of one length.
-        max_excess: The share by which the probes' summed neighbour distances may exceed the exact sum.
+        max_excess: The share by which the summed distances to the neighbours may exceed the exact sum.
 
     Returns:
         ``key, neighbour_no, neighbour_id, distance, predicted``: true Euclidean distances, and the commonest
         label among the neighbours, the smallest if several are.
+
+    Raises:
+        NotConvergedError: If ``max_sweeps`` sweeps do not bring the neighbours that close.
     """
     typed = rows.select(column(key).cast("bigint"), column(vector), column(label).cast("int"))
     vectors, total, *_ = store(typed.toDF("id", "vector", "label"))
     found = rows.sparkSession.createDataFrame([], _NEIGHBOURS)
     if total > 1:
         probes = vectors.orderBy(*random_order("id", seed)).limit(_PROBES).toArrow()
-        allowed = (1 + max_excess) * _exact_distance_sum(vectors, probes, k)
-        is_probe = F.col("id").isin(probes["id"].to_pylist())
+        allowed = (1 + max_excess) * _exact_distance_sums(vectors, probes, k)
         centre = np.median(lists_to_matrix(probes["vector"]), axis=0)
-        for sweep in range(_MAX_SWEEPS):
+        for sweep in range(max_sweeps):
             candidates = _sweep(vectors, total, centre, k, np.random.default_rng([seed, sweep]))
             merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
             candidates = candidates.unionByName(found) if sweep else candidates
             found = materialize(candidates.groupBy("id").agg(F.slice(merged, 1, k).alias("neighbours")))
-            if found.filter(is_probe).select(F.inline("neighbours")).agg(F.sum("distance")).first()[0] <= allowed:
+            if _surely_within(_found_distance_sums(found, probes) - allowed, total):
                 break
         else:
-            warnings.warn(f"The neighbours are not within {max_excess:.0%} of the exact ones.", stacklevel=2)
+            raise NotConvergedError(f"{max_sweeps} sweeps left the neighbours over {max_excess:.1%} too far away.")
 
     labels = F.col("neighbours.label")
     tallies = F.transform(
@@ -107,8 +116,21 @@ def _sweep(vectors: DataFrame, total: int, centre: np.ndarray, k: int, random: n
     return spread.groupBy("block").applyInArrow(search_block, _NEIGHBOURS)
 
 
-def _exact_distance_sum(vectors: DataFrame, probes: pa.Table, k: int) -> float:
-    """The summed distance from the probes to their true nearest neighbours, in one scan."""
+def _surely_within(excess: np.ndarray, total: int) -> bool:
+    """Whether the mean excess of ``total`` vectors is at most zero, going by that of a sample."""
+    standard_error = excess.std(ddof=1) * math.sqrt(1 / len(excess) - 1 / total)
+    return excess.mean() + _STANDARD_ERRORS * standard_error <= 0
+
+
+def _found_distance_sums(found: DataFrame, probes: pa.Table) -> np.ndarray:
+    """The summed distance from each probe to the neighbours that it has so far."""
+    ids = probes["id"].to_pylist()
+    distances = dict(found.filter(is_among("id", ids)).select("id", "neighbours.distance").collect())
+    return np.array([sum(distances[probe]) for probe in ids])
+
+
+def _exact_distance_sums(vectors: DataFrame, probes: pa.Table, k: int) -> np.ndarray:
+    """The summed distance from each probe to its true nearest neighbours, in one scan."""
 
     def nearest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -117,7 +139,7 @@ def _exact_distance_sum(vectors: DataFrame, probes: pa.Table, k: int) -> float:
 
     distances = vectors.mapInArrow(nearest_per_batch, "probe bigint, distance double")
     nearest = first_rows(distances.filter(F.col("distance") < math.inf), ["distance"], k, "place", by=["probe"])
-    return nearest.agg(F.sum("distance")).first()[0]
+    return np.array([total for _, total in sorted(nearest.groupBy("probe").sum("distance").collect())])
 
 
 def _nearest(queries: pa.Table, others: pa.Table | pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:

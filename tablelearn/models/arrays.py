@@ -18,6 +18,13 @@ def lists_to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.asarray(whole.flatten(), dtype=np.float64).reshape(len(whole), -1)
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """The same numbers in the smallest type that holds them all exactly."""
+    smaller_types = [np.uint8, np.int16, np.int32] + [np.float32] * (values.dtype.kind == "f")
+    with np.errstate(invalid="ignore", over="ignore"):
+        return next((cast for cast in map(values.astype, smaller_types) if (cast == values).all()), values)
+
+
 def even_lists(values: np.ndarray | pa.Array, length: int) -> pa.Array:
     """Flat values cut into lists of one length."""
     return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, length, np.int32), values)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column, columns
+from tablelearn.models.persistence import saveable
 from tablelearn.operators.target_encoding import TargetEncoder
 from tablelearn.runtime import materialize
 
@@ -16,6 +17,7 @@ _CANDIDATES = [2 ** (step / 2) for step in range(-6, 25)]
 _SWEEPS = 2
 
 
+@saveable("level blend")
 @dataclass(frozen=True)
 class LevelBlend:
     """From the finest level upwards, a group of n rows takes the share n / (n + h) of the weight that is left.

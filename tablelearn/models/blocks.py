@@ -1,39 +1,36 @@
 """Training rows cached on the executors as numpy blocks, for fits that take many passes.
 
-A pass sends a request out, runs a kernel on every block and adds the results up on the way back. Blocks and
-requests are records of numpy arrays. Results come back as plain tuples, so that no class definition travels with them.
+A pass runs a kernel on every block and adds the results up with Spark's tree aggregation, as MLlib's optimisers do.
+The blocks are an RDD, so that no query is planned for a pass, and its request is broadcast with the task. Results
+travel as plain tuples, without any class definition.
 """
 
-import base64
 import math
 import pickle
-import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, columns
 from tablelearn.runtime import materialize, store
 
 BLOCK_ROWS = 60_000
 MAX_BLOCKS_PER_TASK = 16
-# The most partial results that are ever merged in one place.
+# About the most partial results that are merged in one place.
 FAN_IN = 32
 
-_BOX = "request int, part int, box binary"
-_REQUEST_PROPERTY = "tablelearn.pass.request"
-_MAX_PROPERTY_BYTES = 256 * 2**10
+_CACHE = StorageLevel.MEMORY_AND_DISK
 
 Kernel = Callable[[Any, Any], Any]
-Merge = Callable[[list, Any], Any]
+# Takes some results, their request, and whether they come from consecutive blocks.
+Merge = Callable[[list, Any, bool], Any]
 
 
-def add_up(results: list[Sequence[np.ndarray]], _request: Any) -> list[np.ndarray]:
+def add_up(results: list[Sequence[np.ndarray]], _request: Any, _consecutive: bool) -> list[np.ndarray]:
     """Add up sequences of arrays, position by position."""
     return [sum(arrays) for arrays in zip(*results)]
 
@@ -57,7 +54,7 @@ class Blocks:
         """Spread the rows evenly over tasks and turn about every ``block_rows`` of them into a block with ``pack``.
 
         Args:
-            order: Expressions that identify a row. They fix the layout, and with it the rounding of sums.
+            order: Expressions that identify a row. They fix the layout of the blocks.
             min_task_rows: Below this many rows, starting a task costs more than the work that it does.
             by_range: Give every block a contiguous range of ``order`` instead of a hashed share.
         """
@@ -71,9 +68,11 @@ class Blocks:
         laid_out = partition(self._tasks, *columns(order)).sortWithinPartitions(*columns(order))
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_boxed(pack(table)) for table in _regrouped(batches, block_rows))
+            for table in _regrouped(batches, block_rows):
+                yield pa.record_batch({"block": [cloudpickle.dumps(pack(table))]})
 
-        self._boxes = materialize(laid_out.mapInArrow(packed, _BOX)).persist()
+        self._stored = materialize(laid_out.mapInArrow(packed, "block binary"))
+        self._cached = self._stored.rdd.map(lambda row: pickle.loads(row.block)).persist(_CACHE)
 
     def __enter__(self) -> Self:
         return self
@@ -83,81 +82,57 @@ class Blocks:
 
     def release(self) -> None:
         """Free the cache."""
-        self._boxes.unpersist()
-
-    def aggregator(self, kernel: Kernel, merge: Merge = add_up) -> Callable[[Any], Any]:
-        """A function that runs one pass: ``kernel(block, request)`` on every block, merged in block order."""
-        context = self._boxes.sparkSession.sparkContext
-        # Planning costs as much as running a short pass. Where it can, one plan is therefore run again and again,
-        # with the request as a job property. A plan with a shuffle cannot be: it would reuse its old output.
-        standing = self._plan(kernel, merge, _request_of_job) if self._tasks <= FAN_IN else None
-
-        def run_pass(request: Any) -> Any:
-            message = base64.b64encode(zlib.compress(cloudpickle.dumps([request]), 1)).decode()
-            if standing is None or len(message) > _MAX_PROPERTY_BYTES:
-                results = self._plan(kernel, merge, lambda: [request]).collect()
-            else:
-                context.setLocalProperty(_REQUEST_PROPERTY, message)
-                try:
-                    results = standing.collect()
-                finally:
-                    context.setLocalProperty(_REQUEST_PROPERTY, None)
-            return merge([pickle.loads(row.box) for row in sorted(results)], request)
-
-        return run_pass
-
-    def aggregate_each(self, requests: Sequence, kernel: Kernel, merge: Merge, conclude: Kernel) -> list:
-        """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
-
-        def concluded(key: tuple, parts: pa.Table) -> pa.Table:
-            number = key[0].as_py()
-            sums = merge(list(_unboxed([parts.sort_by("part")])), requests[number])
-            return pa.Table.from_batches([_boxed(tuple(conclude(sums, requests[number])), number)])
+        self._cached.unpersist()
 
-        results = self._plan(kernel, merge, lambda: requests).groupBy("request").applyInArrow(concluded, _BOX)
-        return [pickle.loads(row.box) for row in sorted(results.collect())]
+    def aggregate(self, kernel: Kernel, request: Any, merge: Merge = add_up) -> tuple:
+        """Run one pass: ``kernel(block, request)`` on every block, with the results merged into one."""
 
-    def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by ``change(block)``. Aggregators must be made anew afterwards."""
-        updated = materialize(self.to_rows(lambda block: _boxed(change(block)), _BOX)).persist()
-        self.release()
-        self._boxes = updated
-
-    def to_rows(self, unpack: Callable[[Any], pa.RecordBatch], schema: str) -> DataFrame:
-        """A DataFrame of the rows that ``unpack`` makes from each block."""
-        return self._boxes.mapInArrow(lambda batches: map(unpack, _unboxed(batches)), schema)
+        def scan(blocks: Iterable) -> list[tuple]:
+            results = [kernel(block, request) for block in blocks]
+            return [tuple(merge(results, request, True))] if results else []
 
-    def _plan(self, kernel: Kernel, merge: Merge, receive: Callable[[], Sequence]) -> DataFrame:
-        """The results for each request that ``receive`` gives in a task, merged down to at most ``FAN_IN`` each."""
+        depth = math.ceil(math.log(self._tasks, FAN_IN))
+        return self._cached.mapPartitions(scan).treeReduce(lambda *two: tuple(merge(two, request, False)), depth)
 
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            blocks, part = list(_unboxed(batches)), TaskContext.get().partitionId()
-            for number, request in enumerate(receive() if blocks else []):
-                yield _boxed(tuple(merge([kernel(block, request) for block in blocks], request)), number, part)
+    def aggregate_each(self, kernel: Kernel, requests: Sequence, merge: Merge, conclude: Kernel) -> list[tuple]:
+        """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
+        salts = 1 if self._tasks <= FAN_IN else math.ceil(math.sqrt(self._tasks))
 
-        def combine(key: tuple, neighbours: pa.Table) -> pa.Table:
-            number, part = (value.as_py() for value in key)
-            merged = merge(list(_unboxed([neighbours.sort_by("part")])), receive()[number])
-            return pa.Table.from_batches([_boxed(tuple(merged), number, part)])
+        def scan(task: int, blocks: Iterable) -> Iterator[tuple]:
+            held = list(blocks)
+            for number, request in enumerate(requests if held else []):
+                sums = tuple(merge([kernel(block, request) for block in held], request, True))
+                yield number * salts + task % salts, (number, sums)
 
-        results, count = self._boxes.mapInArrow(scan, _BOX), self._tasks
-        while count > FAN_IN:
-            lanes = results.withColumn("lane", F.floor(F.col("part") / FAN_IN)).groupBy("request", "lane")
-            results, count = lanes.applyInArrow(combine, _BOX), math.ceil(count / FAN_IN)
-        return results
+        def combine(one: tuple, other: tuple) -> tuple:
+            return one[0], tuple(merge([one[1], other[1]], requests[one[0]], False))
 
+        merged = self._cached.mapPartitionsWithIndex(scan).reduceByKey(combine, len(requests) * salts).values()
+        if salts > 1:
+            merged = merged.keyBy(lambda result: result[0]).reduceByKey(combine, len(requests)).values()
+        answers = merged.map(lambda result: (result[0], tuple(conclude(result[1], requests[result[0]])))).collectAsMap()
+        return [answers[number] for number in range(len(requests))]
 
-def _request_of_job() -> Sequence:
-    return pickle.loads(zlib.decompress(base64.b64decode(TaskContext.get().getLocalProperty(_REQUEST_PROPERTY))))
+    def update(self, compute: Callable[[Any], Any], attach: Callable[[Any, Any], Any]) -> None:
+        """Replace every block by ``attach(block as it was packed, compute(block))``.
 
+        Only what ``compute`` returns is checkpointed. The rest of a block is never written again.
+        """
+        state = self._cached.map(compute).persist(_CACHE)
+        state.checkpoint()
+        updated = self._stored.rdd.zip(state).map(lambda pair: attach(pickle.loads(pair[0].block), pair[1]))
+        updated.persist(_CACHE).count()
+        state.unpersist()
+        self.release()
+        self._cached = updated
 
-def _boxed(content: Any, request: int = 0, part: int = 0) -> pa.RecordBatch:
-    box = cloudpickle.dumps(content)
-    return pa.record_batch({"request": np.int32([request]), "part": np.int32([part]), "box": [box]})
+    def to_rows(self, unpack: Callable[[Any], pa.RecordBatch], schema: str) -> DataFrame:
+        """A DataFrame of the rows that ``unpack`` makes from each block as it was packed."""
 
+        def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (unpack(pickle.loads(block.as_buffer())) for batch in batches for block in batch["block"])
 
-def _unboxed(batches: Iterable[pa.RecordBatch | pa.Table]) -> Iterator[Any]:
-    return (pickle.loads(box.as_buffer()) for batch in batches for box in batch["box"])
+        return self._stored.mapInArrow(unpacked, schema)
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

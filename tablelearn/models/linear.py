@@ -7,7 +7,7 @@ folds and classes are fitted together, so a cross-validated grid takes as many p
 import logging
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -25,6 +25,7 @@ from tablelearn.models.arrays import to_matrix
 from tablelearn.models.blocks import Blocks
 from tablelearn.models.losses import CRAMMER_SINGER, LOSSES, binary_sums, joint_sums
 from tablelearn.models.newton import LossSums, Solution, minimise
+from tablelearn.models.persistence import saveable
 from tablelearn.models.selection import FoldCount
 from tablelearn.operators.encoding import class_labels
 
@@ -35,8 +36,6 @@ PENALTIES = ("l2", "l1")
 _NO_FOLD = 0
 _MIN_TASK_WORK = 400_000
 _GROUP_ROWS = 1_000
-_WARM_UP_ROWS, _MAX_STRIDE = 30_000, 50
-_MIN_WARM_UP_WORK = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -52,6 +51,7 @@ class LinearSetting:
             raise ValueError(f"Expected a loss in {LOSSES}, a penalty in {PENALTIES} and a positive cost: {self}")
 
 
+@saveable("linear model")
 @dataclass(frozen=True)
 class LinearModel:
     """A score per class.
@@ -121,7 +121,7 @@ def fit_linear(
         solved = _solve(blocks, list(chain(*problems.values())))
         models = {}
         for name, parts in problems.items():
-            weights, objectives, _ = zip(*(solved[part] for part in parts))
+            weights, objectives = zip(*(solved[part] for part in parts))
             weights, objectives = np.reshape(weights, (len(classes), -1)), np.resize(objectives, len(classes))
             models[name] = LinearModel(features, classes, weights.tolist(), objectives.tolist())
         fold_models = {setting: {fold: models[setting, fold] for fold in range(1, folds + 1)} for setting in settings}
@@ -146,17 +146,8 @@ def _group_rows(features: Sequence[str], table: pa.Table) -> list[tuple[int, int
 
 
 def _solve(blocks: Blocks, problems: Sequence[_Problem]) -> dict[_Problem, Solution]:
-    """Solve on all rows. Where that is much work, a thinned table first gets every fit close to its solution."""
-    run_pass, guesses = blocks.aggregator(_loss_sums), dict.fromkeys(problems)
-    stride = min(blocks.size // _WARM_UP_ROWS, _MAX_STRIDE)
-    if stride > 3 and blocks.size * len(problems) > _MIN_WARM_UP_WORK:
-        guesses = _solve_together(lambda fits: run_pass((fits, stride)), guesses)
-    return _solve_together(lambda fits: run_pass((fits, 1)), guesses)
-
-
-def _solve_together(run_pass: Callable, guesses: dict[_Problem, Solution | None]) -> dict[_Problem, Solution]:
     """Advance all unfinished fits by one request per pass."""
-    fits = {one: minimise(one.size, one.setting.penalty, one.setting.cost, guess) for one, guess in guesses.items()}
+    fits = {one: minimise(one.size, one.setting.penalty, one.setting.cost) for one in problems}
     waiting, solved = {problem: next(fit) for problem, fit in fits.items()}, {}
     while waiting:
         logger.info("Linear fits: %d of %d unfinished", len(waiting), len(fits))
@@ -164,7 +155,7 @@ def _solve_together(run_pass: Callable, guesses: dict[_Problem, Solution | None]
         for problem, (weights, smoothing) in waiting.items():
             batches[problem.setting.loss][problem] = (weights, smoothing, problem.left_out, problem.positive_class)
         request = {loss: [np.array(field) for field in zip(*batch.values())] for loss, batch in batches.items()}
-        for problem, answer in zip(chain(*batches.values()), chain(*run_pass(request))):
+        for problem, answer in zip(chain(*batches.values()), chain(*blocks.aggregate(_loss_sums, request))):
             derivatives = answer[3:].reshape(-1, problem.size)
             try:
                 waiting[problem] = fits[problem].send(LossSums(*answer[:3], derivatives[0], derivatives[1:]))
@@ -174,25 +165,21 @@ def _solve_together(run_pass: Callable, guesses: dict[_Problem, Solution | None]
     return solved
 
 
-def _loss_sums(block: list, request: tuple[dict[str, list[np.ndarray]], int]) -> list[np.ndarray]:
-    """For each loss, every fit's sums over the rows outside the fold that it leaves out.
-
-    With a stride above one they are estimates from every so many rows.
-    """
-    (fits_by_loss, stride), answers = request, []
+def _loss_sums(block: list, fits_by_loss: dict[str, list[np.ndarray]]) -> list[np.ndarray]:
+    """For each loss, every fit's sums over the rows outside the fold that it leaves out."""
+    answers = []
     for loss, (weights, smoothing, left_out, positive_class) in fits_by_loss.items():
         size = weights.shape[1]
         sums = np.zeros((len(weights), 3 + size + size * size))
-        for fold, own_class, group in block:
-            fits, inputs = left_out != fold, np.ascontiguousarray(group[::stride])
+        for fold, own_class, inputs in block:
+            fits = left_out != fold
             if not fits.any():
                 continue
             if loss == CRAMMER_SINGER:
-                found = joint_sums(inputs, own_class, weights[fits], smoothing[fits])
+                sums[fits] += joint_sums(inputs, own_class, weights[fits], smoothing[fits])
             else:
                 sign = np.where(positive_class[fits] == own_class, 1.0, -1.0)
-                found = binary_sums(loss, inputs, sign, weights[fits], smoothing[fits])
-            sums[fits] += found * (len(group) / len(inputs))
+                sums[fits] += binary_sums(loss, inputs, sign, weights[fits], smoothing[fits])
         answers.append(sums)
     return answers
 
@@ -212,7 +199,7 @@ def _validate(
         return samples, correct
 
     by_fold = np.array([[models[fold].weights for models in fold_models.values()] for fold in range(1, folds + 1)])
-    samples, correct = blocks.aggregator(count_hits)(by_fold)
+    samples, correct = blocks.aggregate(count_hits, by_fold)
     return {
         setting: [FoldCount(at + 1, int(samples[at]), int(hits[at])) for at in range(folds) if samples[at]]
         for setting, hits in zip(fold_models, correct.T)

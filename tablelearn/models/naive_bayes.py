@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column, columns, integer_array
 from tablelearn.functions.numeric import argmax_label
+from tablelearn.models.persistence import saveable
 from tablelearn.operators.encoding import MAX_CLASSES
 from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.probabilities import softmax
@@ -26,6 +27,7 @@ _TIE_MARGIN = 1e-10
 _EXACT_SUM = "decimal(28,18)"
 
 
+@saveable("naive Bayes model")
 @dataclass(frozen=True)
 class NaiveBayes:
     """Counts from all labelled documents (``left_out`` 0), or from those outside each fold.

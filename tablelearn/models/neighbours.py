@@ -21,6 +21,7 @@ from tablelearn.functions.categories import ordinal_code
 from tablelearn.functions.columns import column, columns
 from tablelearn.functions.numeric import all_finite, argmax_label
 from tablelearn.models.arrays import grouped_lists, to_matrix
+from tablelearn.models.persistence import saveable
 from tablelearn.models.selection import FoldCount
 from tablelearn.models.tiling import Tiling, nearest_points
 from tablelearn.operators.encoding import class_labels
@@ -34,6 +35,7 @@ _MAX_SAMPLE = 4_000_000
 _FOUND = "radius double, other_tiles array<int>, distance array<double>, label array<int>, count array<bigint>"
 
 
+@saveable("neighbour vote")
 @dataclass(frozen=True)
 class NeighbourVotes:
     """The outcome of the vote at every queried position, for every k up to ``max_k``.

@@ -2,7 +2,7 @@
 
 import hashlib
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple, Self
@@ -13,11 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column, columns
-from tablelearn.functions.numeric import all_finite, logistic, weighted_sum
-from tablelearn.models.arrays import to_matrix
+from tablelearn.functions.numeric import all_finite, logistic, mean_outer_product, weighted_sum
+from tablelearn.models.arrays import narrowed, to_matrix
 from tablelearn.models.blocks import Blocks
+from tablelearn.models.persistence import saveable
 from tablelearn.operators.probabilities import softmax
-from tablelearn.runtime import small_table
+from tablelearn.runtime import materialize, small_table
 from tablelearn.sources.filesystem import exists
 
 logger = logging.getLogger(__name__)
@@ -26,6 +27,7 @@ _MIN_TASK_ROWS = 50_000
 _HISTORY = "epoch int, samples bigint, loss double, accuracy double, layers array<array<array<double>>>"
 
 
+@saveable("perceptron")
 @dataclass(frozen=True)
 class Perceptron:
     """A linear score ``(weights . inputs + bias) / scale``. With integer weights and inputs its sign is exact."""
@@ -51,6 +53,7 @@ class Perceptron:
         return self.numerator(inputs) > 0
 
 
+@saveable("network")
 @dataclass(frozen=True)
 class Network:
     """Layers of sigmoid units. The last layer is a sigmoid if it has one unit and a softmax otherwise.
@@ -78,6 +81,28 @@ class Network:
             return rows.withColumn("output", F.array(logistic(scores[0])))
         return softmax(rows, scores, "output")
 
+    def gradient(self, rows: DataFrame, inputs: Sequence[str], output_unit: ColumnOrName) -> list[np.ndarray]:
+        """The gradient of a softmax network's mean cross-entropy, layer by layer, as one aggregation of expressions.
+
+        It covers the rows that have finite inputs and an ``output_unit``: the position, from 0, of their true class.
+        """
+        rows, activations = _labelled(rows, inputs, output_unit), [columns(inputs)]
+        for depth, layer in enumerate(self.layers[:-1]):
+            rows, units = _named(rows, f"_hidden_{depth}", map(logistic, _unit_inputs(layer, activations[-1])))
+            activations.append(units)
+        rows = softmax(rows, _unit_inputs(self.layers[-1], activations[-1]), "_output")
+        errors = [F.col("_output")[at] - (F.col("_unit") == at).cast("int") for at in range(len(self.layers[-1]))]
+        means = []
+        for depth, (layer, below) in reversed(list(enumerate(zip(self.layers, activations)))):
+            rows, errors = _named(rows, f"_error_{depth}", errors)
+            means.insert(0, mean_outer_product(errors, [F.lit(1), *below]))
+            passed_back = [weighted_sum(errors, weights) for weights in list(zip(*layer))[1:]]
+            errors = [error * unit * (1 - unit) for error, unit in zip(passed_back, below)]
+        samples, *gradient = rows.agg(F.count("*"), *means).first()
+        if not samples:
+            raise ValueError("There are no rows to train on.")
+        return list(map(np.array, gradient))
+
     def stepped(self, gradient: Sequence[np.ndarray], step_size: float) -> Self:
         """The network after one step against the gradient."""
         return type(self)([(layer - step_size * slope).tolist() for layer, slope in zip(self.layers, gradient)])
@@ -95,17 +120,19 @@ class Evaluation(NamedTuple):
 class NetworkTrainer:
     """Evaluates and trains softmax networks on one set of labelled rows. Use it in a ``with`` block."""
 
-    def __init__(self, rows: DataFrame, key: str, inputs: Sequence[str], output_unit: ColumnOrName):
-        """Use the rows that have finite inputs and an ``output_unit``: the position, from 0, of their true class."""
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], output_unit: ColumnOrName):
+        """Use the same rows as :meth:`Network.gradient`. Equal ones are counted first, and computed once."""
 
-        def pack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            return np.ascontiguousarray(to_matrix(table, inputs).T), np.asarray(table["_unit"])
+        def pack(table: pa.Table) -> list[np.ndarray]:
+            fields = np.ascontiguousarray(to_matrix(table, inputs).T), table["_unit"], table["_copies"]
+            return [narrowed(np.asarray(field)) for field in fields]
 
-        rows = rows.filter(column(output_unit).isNotNull() & all_finite(inputs))
-        self._rows = rows.select(*columns([key, *inputs]), column(output_unit).cast("smallint").alias("_unit"))
+        labelled = _labelled(rows, inputs, output_unit)
+        counted = materialize(labelled.groupBy(*columns(labelled.columns)).agg(F.count("*").alias("_copies")))
+        digest = F.bit_xor(F.xxhash64(*columns(counted.columns)))
+        self._samples, self._digest = counted.agg(F.sum("_copies"), digest).first()
         self._spark = rows.sparkSession
-        self._blocks = Blocks(self._rows, pack, [key], _MIN_TASK_ROWS)
-        self._run_pass = self._blocks.aggregator(_backpropagate)
+        self._blocks = Blocks(counted, pack, labelled.columns, _MIN_TASK_ROWS)
 
     def __enter__(self) -> Self:
         return self
@@ -115,8 +142,8 @@ class NetworkTrainer:
 
     def evaluate(self, network: Network) -> Evaluation:
         """One pass over all rows."""
-        loss, correct, *gradient = self._run_pass([np.array(layer) for layer in network.layers])
-        size = self._blocks.size
+        loss, correct, *gradient = self._blocks.aggregate(_backpropagate, network.layers)
+        size = self._samples
         return Evaluation(size, float(loss / size), float(correct / size), [slope / size for slope in gradient])
 
     def train(
@@ -127,7 +154,7 @@ class NetworkTrainer:
         Progress is saved below ``state_dir`` every ``save_every`` epochs. Training with the same rows, start and step
         size carries on from what it finds there; any other starts afresh.
         """
-        recipe = repr((self._rows_digest(), start.layers, step_size))
+        recipe = repr((self._digest, start.layers, step_size))
         folder = f"{state_dir}/{hashlib.sha256(recipe.encode()).hexdigest()[:16]}"
         saved = exists(self._spark, folder) and self._history(folder, epochs).orderBy(F.desc("epoch")).first()
         network = Network(saved.layers) if saved else start
@@ -145,9 +172,6 @@ class NetworkTrainer:
             self._save(unsaved, folder)
         return network, self._history(folder, epochs).drop("layers")
 
-    def _rows_digest(self) -> int:
-        return self._rows.agg(F.bit_xor(F.xxhash64(*columns(self._rows.columns)))).first()[0]
-
     def _save(self, epochs: list[tuple], folder: str) -> None:
         # One file per save, so that a stop leaves either all of its epochs or none.
         small_table(self._spark, epochs, _HISTORY).coalesce(1).write.mode("append").parquet(folder)
@@ -172,10 +196,21 @@ def _unit_inputs(layer: Sequence[Sequence[float]], values: Sequence[Column]) ->
     return [weighted_sum(values, weights, bias) for bias, *weights in layer]
 
 
-def _backpropagate(block: tuple[np.ndarray, np.ndarray], layers: list[np.ndarray]) -> list:
+def _labelled(rows: DataFrame, inputs: Sequence[str], output_unit: ColumnOrName) -> DataFrame:
+    usable = rows.filter(column(output_unit).isNotNull() & all_finite(inputs))
+    return usable.select(*columns(inputs), column(output_unit).cast("int").alias("_unit"))
+
+
+def _named(rows: DataFrame, stem: str, values: Iterable[Column]) -> tuple[DataFrame, list[Column]]:
+    """Add the values as columns, so that later expressions refer to them instead of repeating them."""
+    named = {f"{stem}_{number}": value for number, value in enumerate(values)}
+    return rows.withColumns(named), columns(named)
+
+
+def _backpropagate(block: list[np.ndarray], weights: Sequence) -> list:
     """The block's summed loss, its number of right answers and its summed gradient for each layer."""
-    inputs, truth = block
-    activations = [inputs]
+    inputs, truth, copies = block[0].astype(float), block[1], block[2].astype(float)
+    layers, activations = [np.array(layer) for layer in weights], [inputs]
     for layer in layers[:-1]:
         # Clipping keeps exp finite and products clear of subnormal numbers, which are very slow.
         activations.append(1 / (1 + np.exp(-np.clip(layer[:, 1:] @ activations[-1] + layer[:, :1], -300, 300))))
@@ -183,11 +218,13 @@ def _backpropagate(block: tuple[np.ndarray, np.ndarray], layers: list[np.ndarray
     scores -= scores.max(axis=0)
     powers = np.exp(scores)
     total = powers.sum(axis=0)
-    is_truth = truth == np.arange(len(scores))[:, None]
+    unit = np.arange(len(scores))[:, None]
+    true_score = (scores * (unit == truth)).sum(axis=0)
+    is_right = (true_score == 0) & ~((scores == 0) & (unit < truth)).any(axis=0)
 
-    error, gradient = powers / total - is_truth, []
+    error, gradient = (powers / total - (unit == truth)) * copies, []
     for layer, below in zip(reversed(layers), reversed(activations)):
         gradient.insert(0, np.column_stack([error.sum(axis=1), error @ below.T]))
         if below is not inputs:
             error = (layer[:, 1:].T @ error) * below * (1 - below)
-    return [np.log(total).sum() - (scores * is_truth).sum(), (scores.argmax(axis=0) == truth).sum(), *gradient]
+    return [(np.log(total) - true_score) @ copies, is_right @ copies, *gradient]

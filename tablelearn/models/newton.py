@@ -4,7 +4,6 @@ A fit yields the weights at which it needs the loss and is sent the sums over al
 gather the requests of hundreds of them and answer them all with one scan.
 """
 
-import warnings
 from collections.abc import Generator
 from typing import NamedTuple
 
@@ -34,25 +33,31 @@ class LossSums(NamedTuple):
     hessian: np.ndarray
 
 
+class NotConvergedError(RuntimeError):
+    """A fit could not be brought to its optimum."""
+
+
 class Solution(NamedTuple):
-    """The best weights, their exact objective, and the smoothing at which they were found."""
+    """The best weights and their exact objective."""
 
     weights: np.ndarray
     objective: float
-    smoothing: float
 
 
-def minimise(
-    size: int, penalty: str, cost: float, guess: Solution | None = None
-) -> Generator[tuple[np.ndarray, float], LossSums, Solution]:
-    """Yield ``(weights, smoothing)`` requests, starting from zero or from the solution of a similar problem."""
-    start, smoothing = (guess.weights, guess.smoothing) if guess else (np.zeros(size), _FIRST_SMOOTHING)
-    previous = None
+def minimise(size: int, penalty: str, cost: float) -> Generator[tuple[np.ndarray, float], LossSums, Solution]:
+    """Yield ``(weights, smoothing)`` requests, starting from zero.
+
+    Raises:
+        NotConvergedError: Rather than return weights that are not optimal.
+    """
+    start, smoothing, previous = np.zeros(size), _FIRST_SMOOTHING, None
     while True:
         weights, sums = yield from _descend(start, smoothing, penalty, cost)
         objective = float(_penalty(weights, penalty) + cost * sums.exact)
-        if cost * sums.gap <= RELATIVE_GAP * objective or smoothing < _LEAST_SMOOTHING:
-            return Solution(weights, objective, smoothing)
+        if cost * sums.gap <= RELATIVE_GAP * objective:
+            return Solution(weights, objective)
+        if smoothing < _LEAST_SMOOTHING:
+            raise NotConvergedError(f"A linear fit may still be {cost * sums.gap / objective:.2%} above its optimum.")
         # The minimiser moves almost linearly with the smoothing, which makes for a good next start.
         start = weights if previous is None else weights + _SMOOTHING_FACTOR * (weights - previous)
         smoothing, previous = smoothing * _SMOOTHING_FACTOR, weights
@@ -75,8 +80,7 @@ def _descend(weights: np.ndarray, smoothing: float, penalty: str, cost: float) -
             weights, sums, step, length = trial, trial_sums, None, 1.0
         else:
             length *= max(0.1, 0.5 / (1 - achieved))
-    warnings.warn(f"A linear fit was stopped after {_MAX_STAGE_PASSES} passes before it had converged.", stacklevel=1)
-    return weights, sums
+    raise NotConvergedError(f"A linear fit did not converge in {_MAX_STAGE_PASSES} passes. Rescale its features.")
 
 
 def _penalty(weights: np.ndarray, penalty: str) -> float:

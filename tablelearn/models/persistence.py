@@ -1,45 +1,82 @@
-"""Saving any fitted model or encoder, so that it can score later without its training rows.
+"""Saving a fitted model or encoder, so that it can score later without its training rows.
 
-The tables that a model holds are written as Parquet, and only its small remainder is pickled. As with every
-pickle, load only what you trust.
+A saved model is a folder with its tables as Parquet and the rest in ``model.json``, where an infinite number is spelled
+as Python does. Classes are recorded under the names that :func:`saveable` gave them, so they can be moved and renamed,
+and loading builds nothing but those classes.
 """
 
-import io
-import pickle
+import dataclasses
+import json
+from collections.abc import Callable, Mapping
 from typing import Any
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tablelearn.runtime import small_table
+from tablelearn.runtime import Stored, within_broadcast_limit
+from tablelearn.sources.filesystem import read_text, write_text
 from tablelearn.sources.outputs import Run
 
-_PARAMETERS = "pickled binary"
+FORMAT_VERSION = 1
+_DESCRIPTION = "model.json"
+_CLASSES: dict[str, type] = {}
+
+
+def saveable(name: str) -> Callable[[type], type]:
+    """Let a dataclass be saved, under a name that must never change."""
+
+    def register(cls: type) -> type:
+        _CLASSES[name] = cls
+        return cls
+
+    return register
 
 
 def save_model(spark: SparkSession, model: object, path: str) -> None:
     """Write a model into the new folder ``path``."""
-    tables: dict[str, DataFrame] = {}
+    tables, names = {}, {cls: name for name, cls in _CLASSES.items()}
 
-    class TableExtractor(pickle.Pickler):
-        def persistent_id(self, value: object) -> tuple | None:
-            if not isinstance(value, DataFrame):
-                return None
-            name = f"table_{len(tables)}"
-            tables[name] = value
-            return name, value.schema
+    def described(value: Any) -> Any:
+        if type(value) in names:
+            fields = {field.name: described(getattr(value, field.name)) for field in dataclasses.fields(value)}
+            return {"class": names[type(value)], "fields": fields}
+        if isinstance(value, DataFrame):
+            tables[name := f"table_{len(tables)}"] = value
+            return {"table": name, "schema": value.schema.jsonValue()}
+        if isinstance(value, Stored):
+            return {"stored": described(value.rows), "rows": value.size, "bytes": value.size_bytes}
+        if isinstance(value, np.ndarray):
+            return {"array": value.ravel().tolist(), "type": value.dtype.name, "shape": value.shape}
+        if isinstance(value, Mapping):
+            return {"pairs": [[key, described(item)] for key, item in value.items()]}
+        return list(map(described, value)) if isinstance(value, list | tuple) else value
 
-    pickled = io.BytesIO()
-    TableExtractor(pickled).dump(model)
-    Run(spark, path).tables(parameters=small_table(spark, [(pickled.getvalue(),)], _PARAMETERS), **tables)
+    description = json.dumps({"format": FORMAT_VERSION, "model": described(model)})
+    Run(spark, path).tables(**tables)
+    write_text(spark, f"{path}/{_DESCRIPTION}", description)
 
 
 def load_model(spark: SparkSession, path: str) -> Any:
-    """Read a model written by :func:`save_model`."""
+    """Read a model written by :func:`save_model`. The module of its class must have been imported."""
 
-    class TableRestorer(pickle.Unpickler):
-        def persistent_load(self, saved: tuple) -> DataFrame:
-            name, schema = saved
-            return spark.read.schema(schema).parquet(f"{path}/{name}.parquet")
+    def built(value: Any) -> Any:
+        match value:
+            case {"class": name, "fields": fields}:
+                if name not in _CLASSES:
+                    raise ValueError(f"{path} holds a {name}. Import the module that defines it first.")
+                return _CLASSES[name](**{field: built(item) for field, item in fields.items()})
+            case {"table": name, "schema": schema}:
+                return spark.read.schema(StructType.fromJson(schema)).parquet(f"{path}/{name}.parquet")
+            case {"stored": table, "rows": size, "bytes": size_bytes}:
+                return Stored(built(table), size, size_bytes, within_broadcast_limit(spark, size_bytes))
+            case {"array": numbers, "type": dtype, "shape": shape}:
+                return np.array(numbers, dtype).reshape(shape)
+            case {"pairs": pairs}:
+                return {key: built(item) for key, item in pairs}
+        return list(map(built, value)) if isinstance(value, list) else value
 
-    (pickled,) = spark.read.schema(_PARAMETERS).parquet(f"{path}/parameters.parquet").first()
-    return TableRestorer(io.BytesIO(pickled)).load()
+    description = json.loads(read_text(spark, f"{path}/{_DESCRIPTION}"))
+    if description["format"] != FORMAT_VERSION:
+        raise ValueError(f"{path} is in format {description['format']}, but this version reads {FORMAT_VERSION}.")
+    return built(description["model"])

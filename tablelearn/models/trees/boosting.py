@@ -9,18 +9,20 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column
 from tablelearn.functions.numeric import is_finite
 from tablelearn.models.arrays import even_lists
+from tablelearn.models.persistence import saveable
 from tablelearn.models.selection import best_round
-from tablelearn.models.trees.features import INPUTS, FeatureSpace
+from tablelearn.models.trees.features import INPUTS, FeatureSpace, input_values
 from tablelearn.models.trees.gradients import (
     LOGISTIC,
     LOSSES,
@@ -31,7 +33,7 @@ from tablelearn.models.trees.gradients import (
     add_rounds,
     model_totals,
     prediction,
-    store_scores,
+    scores_after,
 )
 from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_shares, node_batch, number_nodes
 from tablelearn.models.trees.nodes import Nodes, new_roots, scramble
@@ -59,7 +61,9 @@ class BoostingSettings:
         classes: The number of classes under ``SOFTMAX``; each gets a tree in every round.
         row_sample: The chance of each row to be used in a round.
         column_sample: The share of the features that each tree may use.
-        l2: The penalty on leaf values.
+        l2: The penalty on the squares of leaf values.
+        l1: The penalty on their sizes.
+        min_gain: A split must gain more than this.
     """
 
     loss: str
@@ -72,36 +76,56 @@ class BoostingSettings:
     l2: float = 1.0
     min_child_weight: float = 1.0
     seed: int = DEFAULT_SEED
+    l1: float = 0.0
+    min_gain: float = 0.0
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES or min(self.rounds, self.max_depth, self.classes) < 1:
             raise ValueError(f"Expected a loss in {LOSSES} and at least one round, level and class: {self}")
 
 
+@saveable("boosted model")
 @dataclass(frozen=True)
 class BoostedModel:
-    """A starting score per output, and for each round one tree per output with a ``value`` in every leaf."""
+    """A starting score per output, and for each round one tree per output with a ``value`` in every leaf.
+
+    Attributes:
+        bases: The starting scores of the model on all rows, and then of the model without each fold, if there were
+            folds. Each round has the trees of all these models, in that order.
+    """
 
     space: FeatureSpace
     loss: str
-    base: np.ndarray
+    bases: np.ndarray
     rounds: Sequence[Nodes]
 
+    @property
+    def base(self) -> np.ndarray:
+        """The starting scores of the model on all rows."""
+        return self.bases[0]
+
+    @property
+    def fold_splits(self) -> int:
+        """The number of splits in the models without a fold."""
+        return sum(int(((nodes.left >= 0) & (nodes.tree >= len(self.base))).sum()) for nodes in self.rounds)
+
     def first_rounds(self, count: int) -> Self:
         """The model as it was after ``count`` rounds."""
         return replace(self, rounds=self.rounds[:count])
 
     def predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Add the predicted number, the probability of true, or the array of class probabilities."""
-        layout, loss, base, rounds = self.space.layout, self.loss, self.base, self.rounds
+        return self._predicted(rows, output, self.bases[:1], F.lit(0))
 
-        @F.arrow_udf("array<double>")
-        def outputs(inputs: pa.Array) -> pa.Array:
-            scores = add_rounds(np.tile(base[:, None], len(inputs)), layout.codes(inputs), rounds)
-            return even_lists(prediction(loss, scores).T.ravel(), len(base))
+    def predict_out_of_fold(self, rows: DataFrame, output: str) -> DataFrame:
+        """Like :meth:`predict`, but each row by the model that never saw its ``fold``."""
+        return self._predicted(rows, output, self.bases, F.col("fold"))
 
-        predicted = outputs(INPUTS) if loss == SOFTMAX else outputs(INPUTS)[0]
-        return self.space.encode(rows).withColumn(output, predicted).drop(INPUTS)
+    def stages_out_of_fold(self, rows: DataFrame, output: str) -> DataFrame:
+        """Repeat each row for every ``round_no``, with what :meth:`predict_out_of_fold` gives after so many rounds."""
+        stages = self._stages(self.bases, F.col("fold"), range(1, len(self.rounds) + 1))
+        staged = self.space.encode(rows).select("*", F.posexplode(stages).alias("round_no", output))
+        return staged.withColumn("round_no", F.col("round_no") + 1).drop(INPUTS)
 
     def node_table(self) -> DataFrame:
         """One row per ``tree_no`` and ``node_no``, both from 0.
@@ -125,9 +149,35 @@ class BoostedModel:
             base.alias("base_value"),
         )
 
-    def importance(self) -> DataFrame:
-        """Each feature's ``splits``, and its shares of all splits (``frequency``), of ``gain`` and of ``cover``."""
-        return feature_shares(self._nodes(), self.space)
+    def importance(self, by_level: bool = False) -> DataFrame:
+        """Each feature's ``splits``, and its shares of all splits (``frequency``), of ``gain`` and of ``cover``.
+
+        With ``by_level``, an indicator is not given by its name but by its column, as ``feature``, and its ``level``.
+        """
+        shares = feature_shares(self._nodes(), self.space)
+        if by_level:
+            return shares.drop("feature").withColumnRenamed("column", "feature")
+        return shares.drop("column", "level")
+
+    def _predicted(self, rows: DataFrame, output: str, bases: np.ndarray, model: Column) -> DataFrame:
+        last_stage = self._stages(bases, model, [len(self.rounds)])[0]
+        return self.space.encode(rows).withColumn(output, last_stage).drop(INPUTS)
+
+    def _stages(self, bases: np.ndarray, model: Column, counts: Sequence[int]) -> Column:
+        """The prediction of each row's ``model``, one of those with the ``bases``, after each number of rounds."""
+        loss, rounds = self.loss, self.rounds
+
+        @F.arrow_udf("array<array<double>>" if loss == SOFTMAX else "array<double>")
+        def stages(inputs: pa.Array, models: pa.Array) -> pa.Array:
+            values, own = input_values(inputs), (np.asarray(models), slice(None), np.arange(len(inputs)))
+            scores, found = np.tile(bases[:, :, None], len(inputs)), []
+            for done, count in pairwise([0, *counts]):
+                scores = add_rounds(scores, values, rounds[done:count])
+                found.append(prediction(loss, scores)[own])
+            flat = np.stack(found, axis=1).ravel()
+            return even_lists(even_lists(flat, bases.shape[1]) if loss == SOFTMAX else flat, len(counts))
+
+        return stages(INPUTS, model)
 
     def _nodes(self) -> DataFrame:
         outputs = len(self.base)
@@ -139,15 +189,18 @@ class BoostedModel:
 
 
 def fit_boosted(
-    rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, settings: BoostingSettings
+    rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, settings: BoostingSettings, folds: int = 0
 ) -> BoostedModel:
-    """Boost for exactly ``settings.rounds`` rounds on the rows that have a finite target."""
-    with _trainer(rows.withColumn("fold", F.lit(1)), key, target, space, settings, folds=0) as trainer:
+    """Boost for exactly ``settings.rounds`` rounds on the rows that have a finite target.
+
+    With ``folds``, the rows have a ``fold`` from 1 to that number, and a model without each is boosted too.
+    """
+    with _trainer(rows if folds else rows.withColumn("fold", F.lit(1)), key, target, space, settings, folds) as trainer:
         booster = _Booster(trainer, settings)
         for _ in range(settings.rounds):
             booster.start_round()
             booster.finish_round()
-    return BoostedModel(space, settings.loss, booster.base[0], booster.rounds)
+    return BoostedModel(space, settings.loss, booster.base, booster.rounds)
 
 
 def fit_boosted_early_stopping(
@@ -161,8 +214,8 @@ def fit_boosted_early_stopping(
 ) -> tuple[BoostedModel, DataFrame]:
     """Boost until ``patience`` rounds in a row bring no new lowest error on the rows' ``fold``, 1 to ``folds``.
 
-    Returns the model on all rows after the best round, and ``round_no, cv_rmse, train_rmse, is_best`` with the
-    unweighted means of the fold models' errors on their held-out and their fitted rows.
+    Returns the models after the best round, and ``round_no, cv_rmse, train_rmse, is_best`` with the unweighted
+    means of the fold models' errors on their held-out and their fitted rows.
     """
     held_out, fitted = [], []
     with _trainer(rows, key, target, space, settings, folds) as trainer:
@@ -178,7 +231,7 @@ def fit_boosted_early_stopping(
                 break
     best = best_round(held_out)
     curve = [(number, *errors, number == best) for number, errors in enumerate(zip(held_out, fitted), start=1)]
-    model = BoostedModel(space, settings.loss, booster.base[0], booster.rounds[:best])
+    model = BoostedModel(space, settings.loss, booster.base, booster.rounds[:best])
     return model, small_table(rows.sparkSession, curve, _CURVE)
 
 
@@ -194,7 +247,8 @@ def _trainer(
 
     features = space.layout.first_features[-1]
     candidates = max(1, int(settings.column_sample * features)) if settings.column_sample < 1 else None
-    rule = SplitRule(settings.max_depth, max(settings.min_child_weight, precision), settings.l2, candidates)
+    weight = max(settings.min_child_weight, precision)
+    rule = SplitRule(settings.max_depth, weight, settings.l2, candidates, l1=settings.l1, min_gain=settings.min_gain)
     min_task_rows = math.ceil(_MIN_TASK_ROWS / settings.classes)
     return TreeTrainer(rows, space, rule, gradients, min_task_rows)
 
@@ -204,7 +258,7 @@ class _Booster:
 
     def __init__(self, trainer: TreeTrainer, settings: BoostingSettings):
         self._trainer, self._settings = trainer, settings
-        self._fitted_rows, target_sums = trainer.blocks.aggregator(model_totals)(None)
+        self._fitted_rows, target_sums = trainer.blocks.aggregate(model_totals, None)
         self.base = _starting_scores(settings.loss, self._fitted_rows[:, None], target_sums)
         self.rounds: list[Nodes] = []
         self._stored_rounds, self._growing = 0, None
@@ -212,10 +266,11 @@ class _Booster:
     def start_round(self) -> np.ndarray:
         """Split the roots of new trees. The same pass gives the models' squared errors after the finished rounds."""
         if (len(self.rounds) - self._stored_rounds) * self._settings.max_depth >= _LEVELS_PER_CHECKPOINT:
-            self._trainer.update(partial(store_scores, self.rounds[self._stored_rounds :]))
+            newer = partial(scores_after, self.rounds[self._stored_rounds :])
+            self._trainer.blocks.update(newer, lambda block, scores: block._replace(scores=scores))
             self._stored_rounds = len(self.rounds)
         nodes = new_roots(self.base.size, scramble(self._settings.seed, len(self.rounds)).item(), sums=2)
-        leaves, squared_errors = self._trainer.split_roots(nodes, self._context())
+        leaves, squared_errors = self._trainer.split_roots(nodes, self._context(with_errors=len(self.base) > 1))
         self._growing = nodes, leaves
         return squared_errors
 
@@ -224,7 +279,7 @@ class _Booster:
         nodes, leaves = self._growing
         while len(leaves):
             leaves = self._trainer.split(nodes, leaves, self._context())
-        residual, curvature = nodes.sums.T
+        residual, curvature = self._trainer.rule.shrunk(nodes.sums[:, 0]), nodes.sums[:, 1]
         nodes.value = self._settings.rate * residual / np.maximum(curvature + self._settings.l2, np.finfo(float).tiny)
         self.rounds.append(nodes)
 
@@ -234,8 +289,8 @@ class _Booster:
         used = sizes[0] > 0
         return np.sqrt(squared_errors[:, used] / np.maximum(sizes[:, used], 1)).mean(axis=1).tolist()
 
-    def _context(self) -> Progress:
-        return Progress(self.base, self.rounds[self._stored_rounds :], len(self.rounds))
+    def _context(self, with_errors: bool = False) -> Progress:
+        return Progress(self.base, self.rounds[self._stored_rounds :], len(self.rounds), with_errors)
 
 
 def _starting_scores(loss: str, rows: np.ndarray, target_sums: np.ndarray) -> np.ndarray:

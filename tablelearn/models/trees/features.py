@@ -1,12 +1,12 @@
 """The inputs of tree models, learned from training rows and applied unchanged to any others.
 
-Every input column becomes one small integer per row. A block of indicators is never spread out: it stays one
-level number, so a row costs the same whether the block has ten columns or ten million.
+Every input column becomes one number per row: its own value, or that of its level. A block of indicators is never
+spread out, so a row costs the same whether the block has ten columns or ten million.
 """
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import accumulate
 from typing import Self
 
@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from tablelearn.functions.categories import indicator_name, ordinal_code
 from tablelearn.functions.columns import column, integer_array
 from tablelearn.functions.numeric import finite
-from tablelearn.models.arrays import lists_to_matrix
+from tablelearn.models.arrays import lists_to_matrix, to_matrix
+from tablelearn.models.persistence import saveable
 from tablelearn.operators.encoding import LevelDictionary
-from tablelearn.operators.ordering import first_rows
+from tablelearn.operators.ordering import running_totals
 from tablelearn.operators.reshape import to_tall
-from tablelearn.runtime import concurrently, small_table
+from tablelearn.runtime import concurrently, materialize, small_table
 
 ORDERED, NOMINAL, INDICATORS = range(3)
 INPUTS = "_inputs"
-MAX_BINS = 1_000
+# Stands for a number that is null or not finite.
+MISSING = -math.inf
 
 
+@saveable("feature list")
 @dataclass(frozen=True)
 class TreeFeatures:
     """Which columns a model reads, and how it may split them.
@@ -38,14 +41,15 @@ class TreeFeatures:
         nominal: Categories, split into two sets of levels.
         indicators: Categories in which each level is a feature of its own, with the prefix of their names.
         null_is_level: Whether a null category is a level. If not, it is treated like an unseen one.
-        max_bins: The most ranges that an ordered column is cut into. With no more values, each gets its own.
+        max_bins: Into how many bins of even weight an ordered column is cut to find where a large node splits best;
+            the threshold is then refined on the values around that place. With no more values, each is a bin.
     """
 
     ordered: Sequence[str] = ()
     nominal: Sequence[str] = ()
     indicators: Mapping[str, str] = field(default_factory=dict)
     null_is_level: bool = True
-    max_bins: int = 256
+    max_bins: int = 2_048
 
     @property
     def columns(self) -> list[str]:
@@ -53,18 +57,19 @@ class TreeFeatures:
         return [*self.ordered, *self.nominal, *self.indicators]
 
 
+@saveable("feature layout")
 @dataclass(frozen=True)
 class Layout:
     """What tasks need to know about the coded columns. Code 0 is a missing number or an unseen level.
 
     Attributes:
         sizes: The number of codes of each column.
-        cuts: The thresholds of each ordered column; these columns come first.
+        bins: For each ordered column, the lowest and the highest value of each code. These columns come first.
     """
 
     kinds: Sequence[int]
     sizes: Sequence[int]
-    cuts: Sequence[np.ndarray]
+    bins: Sequence[np.ndarray]
 
     @property
     def first_features(self) -> list[int]:
@@ -72,19 +77,24 @@ class Layout:
         widths = (size - 1 if kind == INDICATORS else 1 for kind, size in zip(self.kinds, self.sizes))
         return list(accumulate(widths, initial=0))
 
-    def codes(self, inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        """Turn encoded rows into a matrix of codes with one line per column."""
-        values = lists_to_matrix(inputs).T
-        binned = [np.where(np.isnan(line), 0, 1 + cuts.searchsorted(line)) for cuts, line in zip(self.cuts, values)]
+    def codes(self, values: np.ndarray) -> np.ndarray:
+        """The bin or level of each of the :func:`input_values`."""
+        binned = [halfway(bins[:-1, 1], bins[1:, 0]).searchsorted(line) for bins, line in zip(self.bins, values)]
         return np.array([*binned, *values[len(binned) :]], dtype=np.int32)
 
+    def with_every_value(self, values: np.ndarray) -> Self:
+        """The layout in which each distinct one of some :func:`input_values` is a bin."""
+        bins = [np.unique(np.append(line, MISSING))[:, None].repeat(2, axis=1) for line in values[: len(self.bins)]]
+        return replace(self, sizes=[*map(len, bins), *self.sizes[len(bins) :]], bins=bins)
 
+
+@saveable("feature space")
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The learned thresholds and levels of some :class:`TreeFeatures`.
+    """The learned bins and levels of some :class:`TreeFeatures`.
 
     Attributes:
-        names: One row per ``feature_no``, from 0, with the ``feature`` name.
+        names: One row per ``feature_no``, from 0, with the ``feature`` name and its ``column`` and ``level``.
     """
 
     features: TreeFeatures
@@ -96,19 +106,18 @@ class FeatureSpace:
     def fit(cls, rows: DataFrame, features: TreeFeatures) -> Self:
         """Learn from ``rows``, which need no labels."""
         categories = [*features.nominal, *features.indicators]
-        dictionary, cuts = concurrently(
+        dictionary, bins = concurrently(
             rows.sparkSession,
             lambda: LevelDictionary.fit(rows, categories, null_is_level=features.null_is_level) if categories else None,
-            lambda: _choose_cuts(rows, features.ordered, features.max_bins) if features.ordered else [],
+            lambda: _choose_bins(rows, features.ordered, features.max_bins) if features.ordered else [],
         )
-        kinds = [ORDERED] * len(cuts) + [NOMINAL] * len(features.nominal) + [INDICATORS] * len(features.indicators)
-        sizes = [len(line) + 2 for line in cuts] + [dictionary.sizes[name] + 1 for name in categories]
-        layout = Layout(kinds, sizes, cuts)
+        kinds = [ORDERED] * len(bins) + [NOMINAL] * len(features.nominal) + [INDICATORS] * len(features.indicators)
+        layout = Layout(kinds, [*map(len, bins), *(dictionary.sizes[name] + 1 for name in categories)], bins)
         return cls(features, layout, dictionary, _feature_names(rows.sparkSession, features, layout, dictionary))
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add the ``INPUTS`` array: ordered values, NaN where missing, and then level numbers."""
-        values = [F.coalesce(finite(column(name).cast("double")), F.lit(math.nan)) for name in self.features.ordered]
+        """Add the ``INPUTS`` array: ordered values or ``MISSING``, and then level numbers."""
+        values = [F.coalesce(finite(column(name).cast("double")), F.lit(MISSING)) for name in self.features.ordered]
         numbers = {name: f"_level_{at}" for at, name in enumerate(self.features.columns[len(values) :])}
         for name, number in numbers.items():
             rows = self.dictionary.encode(rows, name, number)
@@ -116,32 +125,45 @@ class FeatureSpace:
         return rows.withColumn(INPUTS, F.array(*values)).drop(*numbers.values())
 
 
+def input_values(inputs: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Encoded rows as a matrix with one line per column."""
+    return np.ascontiguousarray(lists_to_matrix(inputs).T)
+
+
+def halfway(lower: np.ndarray, higher: np.ndarray) -> np.ndarray:
+    """A number in the middle, at least ``lower`` and below ``higher`` even if they are neighbouring doubles."""
+    middle = lower / 2 + higher / 2
+    return np.where((lower < middle) & (middle < higher), middle, lower)
+
+
 def _feature_names(
     spark: SparkSession, features: TreeFeatures, layout: Layout, dictionary: LevelDictionary | None
 ) -> DataFrame:
     whole_columns = [*features.ordered, *features.nominal]
-    names = small_table(spark, enumerate(whole_columns), "feature_no bigint, feature string")
+    listed = [(number, name, name, None) for number, name in enumerate(whole_columns)]
+    names = small_table(spark, listed, "feature_no bigint, feature string, `column` string, level string")
     if not features.indicators:
         return names
     block = ordinal_code("feature", list(features.indicators), start=0)
     feature_no = integer_array(layout.first_features[len(whole_columns) :])[block] + F.col("level_no") - 1
     name = indicator_name(F.lit(list(features.indicators.values()))[block], "level")
-    return names.union(dictionary.table.filter(block.isNotNull()).select(feature_no, name))
-
-
-def _choose_cuts(rows: DataFrame, names: Sequence[str], max_bins: int) -> list[np.ndarray]:
-    """Thresholds that follow each column's distribution and, unlike a quantile sketch, not its row order.
-
-    Distinct values run a race whose speed is their frequency (Efraimidis and Spirakis, 2006), timed by a hash, and
-    the cuts lie halfway between the winners. Values race in single precision, where rounding noise has no say.
-    """
-    values = {at: finite(column(name).cast("float").cast("double")) for at, name in enumerate(names)}
-    counted = to_tall(rows, values, "column", "value").dropna().groupBy("column", "value").count()
-    finish = -F.log(F.xxhash64("value") / 2.0**64 + 0.5) / F.col("count")
-    winners = first_rows(counted, [finish, "value"], MAX_BINS, "place", by=["column"])
-    found = dict(winners.groupBy("column").agg(F.collect_list("value")).collect())
-    cuts = []
-    for sample in (np.sort(found.get(at, [])) for at in range(len(names))):
-        kept = sample[np.linspace(0, len(sample) - 1, min(len(sample), max_bins)).round().astype(int)]
-        cuts.append((kept[:-1] + kept[1:]) / 2)
-    return cuts
+    levels = dictionary.table.filter(block.isNotNull())
+    return names.union(levels.select(feature_no, name, "feature", F.col("level").cast("string")))
+
+
+def _choose_bins(rows: DataFrame, names: Sequence[str], max_bins: int) -> list[np.ndarray]:
+    """Bins at the exact quantiles of each column, which unlike those of a sketch do not depend on the row order."""
+    values = {at: finite(column(name).cast("double")) for at, name in enumerate(names)}
+    counted = materialize(to_tall(rows, values, "column", "value").dropna().groupBy("column", "value").count())
+    sizes = sorted(counted.groupBy("column").agg(F.count("*"), F.sum("count")).collect())
+    crowded = {at: total for at, distinct, total in sizes if distinct > max_bins}
+    is_crowded = F.col("column").isin(*crowded)
+    bins = counted.filter(~is_crowded).select("column", F.col("value").alias("lowest"), F.col("value").alias("highest"))
+    if crowded:
+        totals = [crowded.get(at, 0) for at in values]
+        before, total = (integer_array(line)[F.col("column")] for line in (accumulate(totals, initial=0), totals))
+        quantile = F.floor((F.col("so_far") - before - 1) / total * max_bins).alias("quantile")
+        ranked = running_totals(counted.filter(is_crowded), ["column", "value"], {"so_far": "count"})
+        bins = bins.union(ranked.groupBy("column", quantile).agg(F.min("value"), F.max("value")).drop("quantile"))
+    found = to_matrix(bins.toArrow().sort_by("lowest"), bins.columns)
+    return [np.vstack([[MISSING, MISSING], found[found[:, 0] == at, 1:]]) for at in values]

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tablelearn.models.trees.features import INDICATORS, NOMINAL, ORDERED, Layout
+from tablelearn.models.trees.features import INDICATORS, MISSING, NOMINAL, ORDERED, Layout
 from tablelearn.models.trees.nodes import Nodes, member_keys, scramble, split_leaves
 from tablelearn.models.trees.splits import (
     Cells,
@@ -21,12 +21,13 @@ from tablelearn.models.trees.splits import (
     subset_offers,
     threshold_offers,
 )
+from tablelearn.models.trees.thresholds import Thresholds, threshold
 
 _OFFERS = {ORDERED: threshold_offers, NOMINAL: subset_offers, INDICATORS: indicator_offers}
 
 
 class Choice(NamedTuple):
-    """The splits chosen for some leaves, in the terms of ``Nodes``."""
+    """The splits chosen for some leaves, in the terms of ``Nodes`` and with the ``sides`` of ``Thresholds``."""
 
     leaf: np.ndarray
     column: np.ndarray
@@ -35,6 +36,13 @@ class Choice(NamedTuple):
     high: np.ndarray
     left_sums: np.ndarray
     members: np.ndarray
+    sides: np.ndarray
+
+    def set_thresholds(self, found: Thresholds) -> None:
+        """Replace the splits at some positions of this choice."""
+        at = found.position
+        self.gain[at], self.left_sums[at], self.sides[at] = found.gain, found.left_sums, found.sides
+        self.low[at], self.high[at] = np.where(found.missing_left, MISSING, np.finfo(float).min), threshold(found.sides)
 
 
 class Frontier:
@@ -93,16 +101,22 @@ class Frontier:
         best = self._winners(offers.position, offers.gain, feature)
         position, gain, low, high, left_sums = (field[..., best] for field in offers)
         leaf, column, members = self._leaves[position], column[best], [np.empty(0, np.int64)]
+        bounds = np.array([low, high], float)
         for number in np.flatnonzero(np.equal(kinds, NOMINAL)):
             listed = column == number
             members.append(member_keys(leaf[listed], cells[number].code, low[listed], high[listed]))
-            high[listed] = -1
-        return Choice(leaf, column, gain, low, high, left_sums.T, np.concatenate(members))
-
-    def split(self, *choices: Choice) -> np.ndarray:
-        """Carry out what :meth:`choose` gave for parts of the frontier, and return the leaves that are then open."""
-        chosen = Choice(*map(np.concatenate, zip(*choices)))
-        return self._still_open(split_leaves(self._nodes, **chosen._asdict()))
+            bounds[1, listed] = np.nan
+        chosen = Choice(leaf, column, gain, *bounds, left_sums.T, np.concatenate(members), np.zeros((len(leaf), 2, 2)))
+        for number, bins in enumerate(self._layout.bins):
+            at = np.flatnonzero(column == number)
+            sides = bins[cells[number].code[high[at, None] + [0, 1]]]
+            chosen.set_thresholds(Thresholds(at, gain[at], low[at] == 0, chosen.left_sums[at], sides))
+        return chosen
+
+    def split(self, chosen: Choice) -> np.ndarray:
+        """Carry out the chosen splits, and return the leaves that are then open."""
+        fields = {name: values for name, values in chosen._asdict().items() if name != "sides"}
+        return self._still_open(split_leaves(self._nodes, **fields))
 
     def _still_open(self, children: np.ndarray) -> np.ndarray:
         nodes, rule = self._nodes, self._rule

@@ -28,6 +28,7 @@ class Block(NamedTuple):
         per_row: Each row's seed, pattern and targets; left out if every round uses all rows.
     """
 
+    values: np.ndarray
     codes: np.ndarray
     rows: np.ndarray
     target_sums: np.ndarray
@@ -38,11 +39,16 @@ class Block(NamedTuple):
 
 
 class Progress(NamedTuple):
-    """The context of a pass: the starting scores, the rounds not yet stored in the blocks, and the round's number."""
+    """The context of a pass: the starting scores, the rounds not yet stored in the blocks, and the round's number.
+
+    Attributes:
+        with_errors: Whether the pass also measures the models, which one pass per round is enough for.
+    """
 
     base: np.ndarray
     newer_rounds: Sequence[Nodes]
     round_no: int
+    with_errors: bool
 
 
 @dataclass(frozen=True)
@@ -64,13 +70,16 @@ class Gradients:
     precision: float
     target_scale: float
 
-    def pack(self, rows: pa.Table, codes: np.ndarray, fold: np.ndarray, pattern: np.ndarray) -> Block:
+    def pack(
+        self, rows: pa.Table, values: np.ndarray, codes: np.ndarray, fold: np.ndarray, pattern: np.ndarray
+    ) -> Block:
         """Sum up the targets of each pattern."""
         target = np.asarray(rows["_target"])[None]
         targets = target == np.arange(self.outputs)[:, None] if self.loss == SOFTMAX else self._rounded(target)
         counts, sums = np.bincount(pattern), np.array([np.bincount(pattern, line) for line in targets])
         deviations = targets - (sums / counts)[:, pattern]
         return Block(
+            values,
             codes,
             counts,
             sums,
@@ -82,12 +91,8 @@ class Gradients:
 
     def entries(self, block: Block, trees: np.ndarray, context: Progress) -> Entries:
         """All trees' residuals and curvatures, with each model's held-out and fitted squared error on the side."""
-        scores = add_rounds(block.scores, block.codes, context.newer_rounds) + context.base[:, :, None]
-        predicted = prediction(self.loss, scores)
-        misses = ((predicted - block.target_sums / block.rows) ** 2).sum(axis=1)
-        errors = block.squared_deviations + block.rows * misses
-        squared_errors = np.array([(errors * ~block.is_fitted).sum(axis=1), (errors * block.is_fitted).sum(axis=1)])
-
+        predicted = prediction(self.loss, scores_after(context.newer_rounds, block) + context.base[:, :, None])
+        squared_errors = _squared_errors(block, predicted) if context.with_errors else 0
         rows, target_sums = self._sample(block, context.round_no)
         residual = target_sums - rows * self._rounded(predicted)
         curvature = rows * self._curvature(predicted)
@@ -120,15 +125,15 @@ def model_totals(block: Block, _request: None) -> tuple[np.ndarray, np.ndarray]:
     return block.is_fitted @ block.rows, block.is_fitted @ block.target_sums.T
 
 
-def store_scores(rounds: Sequence[Nodes], block: Block) -> Block:
-    """The block with some rounds added to its scores."""
-    return block._replace(scores=add_rounds(block.scores, block.codes, rounds))
+def scores_after(rounds: Sequence[Nodes], block: Block) -> np.ndarray:
+    """The block's scores with some more rounds added."""
+    return add_rounds(block.scores, block.values, rounds)
 
 
-def add_rounds(scores: np.ndarray, codes: np.ndarray, rounds: Sequence[Nodes]) -> np.ndarray:
+def add_rounds(scores: np.ndarray, values: np.ndarray, rounds: Sequence[Nodes]) -> np.ndarray:
     """Add each round's leaf values to scores whose last axis is the rows and whose other axes are the trees."""
     for nodes in rounds:
-        leaves = descend_all(nodes, codes, trees=math.prod(scores.shape[:-1]))
+        leaves = descend_all(nodes, values, trees=math.prod(scores.shape[:-1]))
         scores = scores + nodes.value.take(leaves).reshape(scores.shape)
     return scores
 
@@ -141,3 +146,8 @@ def prediction(loss: str, scores: np.ndarray) -> np.ndarray:
         return np.exp(-np.logaddexp(0, -scores))
     powers = np.exp(scores - scores.max(axis=-2, keepdims=True))
     return powers / powers.sum(axis=-2, keepdims=True)
+
+
+def _squared_errors(block: Block, predicted: np.ndarray) -> np.ndarray:
+    errors = block.squared_deviations + block.rows * ((predicted - block.target_sums / block.rows) ** 2).sum(axis=1)
+    return np.array([(errors * ~block.is_fitted).sum(axis=1), (errors * block.is_fitted).sum(axis=1)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.categories import ordinal_code
-from tablelearn.models.trees.features import INDICATORS, ORDERED, FeatureSpace, Layout
+from tablelearn.models.trees.features import INDICATORS, MISSING, ORDERED, FeatureSpace, Layout
 from tablelearn.models.trees.nodes import Nodes
 from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.ordering import number_rows
@@ -21,10 +21,8 @@ NODE_SCHEMA = (
 def node_batch(nodes: Nodes, layout: Layout, tree_no: np.ndarray) -> pa.RecordBatch:
     """Nodes as rows of ``NODE_SCHEMA``. Within its tree and depth, a node is identified by its seed."""
     is_leaf, kind, seed = nodes.left < 0, np.array(layout.kinds)[nodes.column], nodes.seed.view(np.int64)
-    threshold, no_threshold = np.zeros(len(seed)), is_leaf | (kind != ORDERED)
-    for number, cuts in enumerate(layout.cuts):
-        threshold[nodes.column == number] = np.append(-np.inf, cuts)[nodes.high[nodes.column == number]]
-    feature_no = np.array(layout.first_features)[nodes.column] + (nodes.low - 1) * (kind == INDICATORS)
+    no_threshold, level = is_leaf | (kind != ORDERED), np.where(kind == INDICATORS, nodes.low, 1).astype(np.int64)
+    feature_no = np.array(layout.first_features)[nodes.column] + level - 1
     offsets = nodes.members.searchsorted(np.arange(len(seed) + 1) << 32).astype(np.int32)
     return pa.record_batch(
         {
@@ -33,8 +31,8 @@ def node_batch(nodes: Nodes, layout: Layout, tree_no: np.ndarray) -> pa.RecordBa
             "node": seed,
             "left": pa.array(seed[nodes.left], mask=is_leaf),
             "feature_no": pa.array(feature_no, mask=is_leaf),
-            "threshold": pa.array(threshold, mask=no_threshold),
-            "missing_left": pa.array(nodes.low == 0, mask=no_threshold),
+            "threshold": pa.array(nodes.high, mask=no_threshold),
+            "missing_left": pa.array(nodes.low == MISSING, mask=no_threshold),
             "left_codes": pa.ListArray.from_arrays(offsets, nodes.members % 2**32),
             "gain": pa.array(nodes.gain, mask=is_leaf),
             "weight": nodes.sums[:, 1].copy(),
@@ -54,7 +52,7 @@ def feature_shares(nodes: DataFrame, space: FeatureSpace) -> DataFrame:
     overall = totals.agg(*sums).first()
     sources = {"frequency": "splits", "gain": "gain", "cover": "weight"}
     shares = [(F.col(source) / (overall[source] or 1)).alias(name) for name, source in sources.items()]
-    return totals.select("feature", "splits", *shares).orderBy(F.desc("gain"), "feature")
+    return totals.select("feature", "column", "level", "splits", *shares).orderBy(F.desc("gain"), "feature")
 
 
 def number_nodes(nodes: DataFrame, space: FeatureSpace, first: int) -> DataFrame:

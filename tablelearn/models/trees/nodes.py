@@ -1,13 +1,16 @@
-"""Trees as flat arrays, and the routing of coded rows through them."""
+"""Trees as flat arrays, and the routing of encoded rows through them."""
 
 from dataclasses import dataclass
 
 import numpy as np
 
+from tablelearn.models.persistence import saveable
+
 _FIELDS = ("tree", "depth", "seed", "sums", "left", "column", "low", "high", "gain", "widened")
 _SHALLOW_DEPTH = 5
 
 
+@saveable("set of nodes")
 @dataclass(eq=False, repr=False)
 class Nodes:
     """Any number of trees, with their roots first. Every array but ``members`` has one entry per node.
@@ -16,9 +19,9 @@ class Nodes:
         seed: A hash of the node's path, which both identifies it and drives its random choices.
         sums: The target sum and the weight of the rows that reach it, and possibly their number.
         left: The index of its left child, with the right one next to it, or -1 for a leaf.
-        column: The column that it splits. Codes from ``low`` to ``high`` go left.
+        column: The column that it splits. Values from ``low`` to ``high`` go left.
         widened: Whether it may look beyond the features that it drew, because none of those could split it.
-        members: Where ``high`` is -1, the codes that go left instead, as ``node << 32 | code`` in ascending order.
+        members: Where ``high`` is NaN, the levels that go left instead, as ``node << 32 | level`` in ascending order.
         value: What a leaf predicts, once the trees are finished.
     """
 
@@ -50,10 +53,10 @@ def uniform(values: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     return scramble(values, salt) * 2.0**-64
 
 
-def new_roots(count: int, seed: int, sums: int) -> Nodes:
-    """The roots of ``count`` trees, each with room for ``sums`` figures."""
+def new_roots(count: int, seed: int, sums: int, first: int = 0) -> Nodes:
+    """The roots of ``count`` of a model's trees from its ``first`` on, each with room for ``sums`` figures."""
     tree = np.arange(count, dtype=np.int32)
-    fields = _leaf_fields(tree, np.zeros_like(tree), scramble(scramble(seed, 0), tree), np.zeros((count, sums)))
+    fields = _leaf_fields(tree, np.zeros_like(tree), scramble(scramble(seed, 0), first + tree), np.zeros((count, sums)))
     return Nodes(members=np.empty(0, np.int64), **fields)
 
 
@@ -87,17 +90,17 @@ def member_keys(node: np.ndarray, codes: np.ndarray, first: np.ndarray, last: np
     return np.repeat(node, lengths) << 32 | codes[places]
 
 
-def descend(nodes: Nodes, codes: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The leaf that each ``row`` of ``codes``, which has one line per column, reaches from its ``node``."""
-    leaf, flat_codes = node.astype(np.int64), codes.ravel()
+def descend(nodes: Nodes, values: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The leaf that each ``row`` of ``values``, which has one line per column, reaches from its ``node``."""
+    leaf, flat_values = node.astype(np.int64), values.ravel()
     moving = np.flatnonzero(nodes.left[leaf] >= 0)
     node, row = leaf[moving], row[moving]
     while len(moving):
-        code, high = flat_codes[nodes.column[node] * codes.shape[1] + row], nodes.high[node]
-        goes_right = (code > high) | (code < nodes.low[node])
+        value, high = flat_values[nodes.column[node] * values.shape[1] + row], nodes.high[node]
+        goes_right = (value > high) | (value < nodes.low[node])
         if len(nodes.members):
-            listed = np.flatnonzero(high < 0)
-            wanted = node[listed] << 32 | code[listed]
+            listed = np.flatnonzero(np.isnan(high))
+            wanted = node[listed] << 32 | value[listed].astype(np.int64)
             goes_right[listed] = nodes.members.take(nodes.members.searchsorted(wanted), mode="clip") != wanted
         leaf[moving] = node = nodes.left[node].astype(np.int64) + goes_right
         inner = np.flatnonzero(nodes.left[node] >= 0)
@@ -106,25 +109,24 @@ def descend(nodes: Nodes, codes: np.ndarray, row: np.ndarray, node: np.ndarray)
     return leaf
 
 
-def descend_all(nodes: Nodes, codes: np.ndarray, trees: int) -> np.ndarray:
+def descend_all(nodes: Nodes, values: np.ndarray, trees: int) -> np.ndarray:
     """The leaf of every row in each of the first ``trees`` trees, as a matrix with one line per tree."""
     if len(nodes.members) or nodes.depth.max() > _SHALLOW_DEPTH:
-        root, row = np.indices((trees, codes.shape[1])).reshape(2, -1)
-        return descend(nodes, codes, row, root).reshape(trees, -1)
+        root, row = np.indices((trees, values.shape[1])).reshape(2, -1)
+        return descend(nodes, values, row, root).reshape(trees, -1)
 
     # In shallow trees, testing every split on whole columns is far cheaper than following each row's own path.
     def leaves_below(node: int) -> np.ndarray:
-        left, line = nodes.left[node], codes[nodes.column[node]]
+        left, line = nodes.left[node], values[nodes.column[node]]
         if left < 0:
             return np.int32(node)
         on_right = leaves_below(left + 1)
         return on_right + ((line >= nodes.low[node]) & (line <= nodes.high[node])) * (leaves_below(left) - on_right)
 
-    return np.array([np.broadcast_to(leaves_below(root), codes.shape[1]) for root in range(trees)])
+    return np.array([np.broadcast_to(leaves_below(root), values.shape[1]) for root in range(trees)])
 
 
 def _leaf_fields(tree: np.ndarray, depth: np.ndarray, seed: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
-    zero = np.int32(0)
-    unsplit = {"left": np.int32(-1), "column": zero, "low": zero, "high": zero, "gain": 0.0, "widened": False}
+    unsplit = {"left": np.int32(-1), "column": np.int32(0), "low": 0.0, "high": 0.0, "gain": 0.0, "widened": False}
     fields = {name: np.full(len(tree), value) for name, value in unsplit.items()}
     return fields | {"tree": tree, "depth": depth, "seed": seed, "sums": sums}

@@ -1,8 +1,8 @@
 """Choosing splits from histograms.
 
 With G the target sum and H the weight of a side, a split gains the sum of G^2 / (H + l2) over its sides, less that
-of the node. For gradients and curvatures this is the second-order boosting gain (Chen and Guestrin, 2016); for 0/1
-labels and bootstrap weights it is half the decrease in Gini impurity.
+of the node, where G is first moved towards zero by l1. For gradients and curvatures this is the second-order boosting
+gain (Chen and Guestrin, 2016); for 0/1 labels and bootstrap weights it is half the decrease in Gini impurity.
 
 Many nodes are handled at once, each known by its ``position`` among them. An array of ``sums`` has G in its first
 line and H in its second.
@@ -29,6 +29,7 @@ class SplitRule:
     Attributes:
         candidates: How many features are drawn, or None for all.
         bagging: Draw them for every node instead of once per tree, and grow until the leaves are pure.
+        min_gain: A split must gain more than this.
     """
 
     max_depth: float = math.inf
@@ -36,17 +37,23 @@ class SplitRule:
     l2: float = 0.0
     candidates: int | None = None
     bagging: bool = False
+    l1: float = 0.0
+    min_gain: float = 0.0
 
     def gain(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """The gain of splitting ``left`` off ``whole``; 0 if a side is too light or the gain is mere rounding."""
+        """The gain of splitting ``left`` off ``whole``; 0 if a side is too light or the gain too small."""
         right = whole - left
         allowed = np.minimum(left[1], right[1]) >= self.min_child_weight
         sides = self._fit(left) + self._fit(right)
         gain = sides - self._fit(whole)
-        return np.where(allowed & (gain > _ROUNDING * sides), gain, 0.0)
+        return np.where(allowed & (gain > self.min_gain + _ROUNDING * sides), gain, 0.0)
+
+    def shrunk(self, target: np.ndarray) -> np.ndarray:
+        """A target sum moved towards zero by the L1 penalty."""
+        return target - np.clip(target, -self.l1, self.l1) if self.l1 else target
 
     def _fit(self, sums: np.ndarray) -> np.ndarray:
-        return sums[0] ** 2 / (np.maximum(sums[1], self.min_child_weight) + self.l2)
+        return self.shrunk(sums[0]) ** 2 / (np.maximum(sums[1], self.min_child_weight) + self.l2)
 
 
 class Cells(NamedTuple):
@@ -86,7 +93,10 @@ def indicator_offers(cells: Cells, rule: SplitRule) -> Offers:
 
 
 def threshold_offers(cells: Cells, rule: SplitRule) -> Offers:
-    """Each node's best threshold. Missing values go where they gain most or, if none were seen, with the majority."""
+    """Each node's best threshold. Here ``high`` indexes the last cell on the left, and ``low`` is 0 or 1.
+
+    Missing values, whose code is 0, go where they gain most or, if none were seen, with the majority.
+    """
     first, last, left = _running_sums(cells)
     gain, missing_left = rule.gain(left, cells.whole), 2 * left[1] > cells.whole[1]
     has_missing = cells.code[first] == 0
@@ -96,9 +106,7 @@ def threshold_offers(cells: Cells, rule: SplitRule) -> Offers:
         missing_left = np.where(has_missing, gain >= gain_without, missing_left)
         gain, left = np.maximum(gain, gain_without), np.where(missing_left, left, left_without)
     at = _best_cells(cells, gain)
-    halfway = (cells.code[at] + cells.code[at + 1] - 1) // 2
-    high = np.where(cells.code[at] == 0, 0, halfway)
-    return Offers(cells.position[at], gain[at], np.where(missing_left[at], 0, 1), high, left[:, at])
+    return Offers(cells.position[at], gain[at], np.where(missing_left[at], 0, 1), at, left[:, at])
 
 
 def order_by_mean(cells: Cells) -> Cells:

@@ -1,7 +1,10 @@
-"""Growing many trees by one level with one pass over the training rows."""
+"""Growing many trees by one level with one pass over the training rows.
+
+Where a threshold falls between bins that hold several values, further passes refine it; see ``thresholds``.
+"""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple, Protocol, Self
 
@@ -11,11 +14,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column
-from tablelearn.models.blocks import BLOCK_ROWS, Blocks
-from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace, Layout
+from tablelearn.models.blocks import BLOCK_ROWS, Blocks, Kernel, Merge
+from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace, Layout, input_values
 from tablelearn.models.trees.frontier import Choice, Frontier
 from tablelearn.models.trees.nodes import Nodes, descend
 from tablelearn.models.trees.splits import Histogram, SplitRule, add_by_key
+from tablelearn.models.trees.thresholds import (
+    CODES,
+    FineCells,
+    Thresholds,
+    add_fine_cells,
+    best_thresholds,
+    fine_cells,
+    is_rough,
+)
 
 # The most histogram cells in one result. More leaves than fit are cut into batches, whose splits are chosen in tasks.
 MAX_HISTOGRAM_CELLS = 1_000_000
@@ -35,29 +47,34 @@ class Entries(NamedTuple):
 class Objective(Protocol):
     """What a kind of tree model keeps about its rows, and which sums it wants split."""
 
-    def pack(self, rows: pa.Table, codes: np.ndarray, fold: np.ndarray, pattern: np.ndarray) -> Any:
-        """Make a block, which has the ``codes``, from its patterns' codes and folds and each row's pattern."""
+    def pack(self, rows: pa.Table, values: np.ndarray, codes: np.ndarray, fold: np.ndarray, pattern: np.ndarray) -> Any:
+        """Make a block, which has the ``values`` and ``codes``, from those of its patterns and each row's pattern."""
 
     def entries(self, block: Any, trees: np.ndarray, context: Any) -> Entries:
         """Read from a block at least the entries of the given trees, in the context of a pass."""
 
 
 class _Request(NamedTuple):
-    """Asks about some leaves. Tasks can only ``prune`` if the leaves' sums are already known."""
+    """Asks about some leaves. Tasks can only ``prune`` if the leaves' sums are already known.
+
+    To refine their thresholds, it also has each leaf's ``column`` and ``sides``.
+    """
 
     nodes: Nodes
     leaves: np.ndarray
     context: Any
     histograms: bool = True
     prune: bool = True
+    column: np.ndarray | None = None
+    sides: np.ndarray | None = None
 
 
 class _Answer(NamedTuple):
-    """The sums over a range of blocks, whose ``edges`` are its first and last level of the widest column."""
+    """The sums over some blocks. Their ``edges`` are the levels of the widest column that others may have too."""
 
     totals: np.ndarray
     histograms: list[Histogram]
-    edges: tuple[int, int]
+    edges: Sequence[int]
     figures: np.ndarray | int
 
 
@@ -89,20 +106,19 @@ class TreeTrainer:
         numbers = range(len(layout.kinds))
         indicators = [number for number in numbers if layout.kinds[number] == INDICATORS]
         widest = max(indicators, key=lambda number: layout.sizes[number], default=None)
-        self._pass = _HistogramPass(layout, rule, objective, widest)
+        self.rule, self._pass = rule, _HistogramPass(layout, rule, objective, widest)
         self._widest_size = 0 if widest is None else layout.sizes[widest]
         self._leaves_per_batch = MAX_HISTOGRAM_CELLS // (sum(layout.sizes) - self._widest_size + 3)
         if not self._leaves_per_batch:
             raise ValueError("Only one block of indicators may have this many levels. Pool the others' rare levels.")
 
         def pack(table: pa.Table) -> Any:
-            patterns, pattern_of_row = _patterns(np.vstack([layout.codes(table[INPUTS]), np.asarray(table["_fold"])]))
-            return objective.pack(table, patterns[:-1], patterns[-1], pattern_of_row)
+            patterns, pattern_of_row = _patterns(np.vstack([input_values(table[INPUTS]), np.asarray(table["_fold"])]))
+            return objective.pack(table, patterns[:-1], layout.codes(patterns[:-1]), patterns[-1], pattern_of_row)
 
         order = [F.col(INPUTS)[number] for number in sorted(numbers, key=lambda number: number != widest)]
         encoded = space.encode(rows).select(INPUTS, F.col("_fold").cast("int"), "_seed", "_target")
         self.blocks = Blocks(encoded, pack, [*order, "_fold", "_seed"], min_task_rows, block_rows, by_range=True)
-        self._run_pass = self.blocks.aggregator(self._pass.count, self._pass.merge)
 
     def __enter__(self) -> Self:
         return self
@@ -110,32 +126,43 @@ class TreeTrainer:
     def __exit__(self, *error: object) -> None:
         self.blocks.release()
 
-    def update(self, change: Callable[[Any], Any]) -> None:
-        """Replace every block by ``change(block)``."""
-        self.blocks.update(change)
-        self._run_pass = self.blocks.aggregator(self._pass.count, self._pass.merge)
-
     def split_roots(self, nodes: Nodes, context: Any = None) -> tuple[np.ndarray, np.ndarray]:
         """Sum up and split new roots. Returns the open leaves and the side figures of the pass."""
         roots = np.arange(len(nodes.left))
         at_once = len(roots) * self._widest_size <= MAX_UNPRUNED_CELLS and len(roots) <= self._leaves_per_batch
         request = _Request(nodes, roots, context, histograms=at_once, prune=False)
-        found = self._run_pass(request)
+        found = _Answer(*self.blocks.aggregate(self._pass.count, request, self._pass.merge))
         nodes.sums[:] = found.totals.T
         if at_once:
-            return self._pass.frontier(request).split(self._pass.choose(found, request)), found.figures
+            return self._carry_out(self._pass.choose(found, request), request), found.figures
         return self.split(nodes, roots, context), found.figures
 
     def split(self, nodes: Nodes, leaves: np.ndarray, context: Any = None) -> np.ndarray:
         """Split leaves whose sums are known, and return the leaves that are open afterwards."""
-        by_tree = leaves[np.argsort(nodes.tree[leaves], kind="stable")]
-        batches = np.array_split(by_tree, math.ceil(len(leaves) / self._leaves_per_batch))
-        requests = [_Request(nodes, batch, context) for batch in batches]
+        requests = [_Request(nodes, leaves[at], context) for at in _batches(nodes.tree[leaves], self._leaves_per_batch)]
+        choices = self._decide(requests, self._pass.count, self._pass.merge, self._pass.choose)
+        return self._carry_out(Choice(*map(np.concatenate, zip(*choices))), _Request(nodes, leaves, context))
+
+    def _carry_out(self, chosen: Choice, request: _Request) -> np.ndarray:
+        """Refine the thresholds until each lies between two values, and split."""
+        while len(rough := np.flatnonzero(is_rough(chosen.sides))):
+            trees = request.nodes.tree[chosen.leaf[rough]]
+            batches = [rough[at] for at in _batches(trees, max(1, MAX_HISTOGRAM_CELLS // CODES))]
+            requests = [
+                request._replace(leaves=chosen.leaf[at], column=chosen.column[at], sides=chosen.sides[at])
+                for at in batches
+            ]
+            chosen.sides[rough] = 0
+            answers = self._decide(requests, self._pass.count_finely, _merged_finely, self._pass.choose_finely)
+            for at, (position, *rest) in zip(batches, answers):
+                chosen.set_thresholds(Thresholds(at[position], *rest))
+        return self._pass.frontier(request).split(chosen)
+
+    def _decide(self, requests: Sequence[_Request], count: Kernel, merge: Merge, choose: Kernel) -> list[tuple]:
+        """One pass. The sums of a single request come back whole; those of several would be too large."""
         if len(requests) == 1:
-            choices = [self._pass.choose(self._run_pass(requests[0]), requests[0])]
-        else:
-            choices = self.blocks.aggregate_each(requests, self._pass.count, self._pass.merge, self._pass.choose)
-        return Frontier(nodes, leaves, self._pass.layout, self._pass.rule).split(*choices)
+            return [choose(self.blocks.aggregate(count, requests[0], merge), requests[0])]
+        return self.blocks.aggregate_each(count, requests, merge, choose)
 
 
 @dataclass(frozen=True)
@@ -151,26 +178,46 @@ class _HistogramPass:
         return Frontier(request.nodes, request.leaves, self.layout, self.rule)
 
     def count(self, block: Any, request: _Request) -> _Answer:
-        frontier, trees = self.frontier(request), np.unique(request.nodes.tree[request.leaves])
-        tree, pattern, sums, figures = self.objective.entries(block, trees, request.context)
-        position = frontier.positions(descend(request.nodes, block.codes, pattern, tree))
-        if (position < 0).any():
-            inside = np.flatnonzero(position >= 0)
-            position, pattern, sums = position[inside], pattern[inside], [line[inside] for line in sums]
-        totals = np.array([np.bincount(position, line, len(request.leaves)) for line in sums])
+        position, pattern, sums, figures = self._open_entries(block, request)
+        totals, frontier = [np.bincount(position, line, len(request.leaves)) for line in sums], self.frontier(request)
         histograms = frontier.histograms(block.codes, pattern, position, sums) if request.histograms else []
         levels = block.codes[self.widest or 0]
-        return _Answer(totals, histograms, (levels.min(), levels.max()), figures)
+        return _Answer(np.array(totals), histograms, (levels.min(), levels.max()), figures)
 
-    def merge(self, parts: list[_Answer], request: _Request) -> _Answer:
+    def merge(self, parts: list[_Answer], request: _Request, consecutive: bool) -> _Answer:
         totals, histograms, edges, figures = zip(*parts)
-        histograms, edges = [_merged(pieces) for pieces in zip(*histograms)], (edges[0][0], edges[-1][1])
+        histograms = [_merged(pieces) for pieces in zip(*histograms)]
+        edges = (edges[0][0], edges[-1][-1]) if consecutive else np.unique(np.concatenate(edges))
         if request.prune and self.widest is not None:
             histograms[self.widest] = self.frontier(request).prune(self.widest, histograms[self.widest], edges)
         return _Answer(sum(totals), histograms, edges, sum(figures))
 
-    def choose(self, answer: _Answer, request: _Request) -> Choice:
-        return self.frontier(request).choose(answer.histograms)
+    def choose(self, answer: tuple, request: _Request) -> Choice:
+        return self.frontier(request).choose(_Answer(*answer).histograms)
+
+    def count_finely(self, block: Any, request: _Request) -> FineCells:
+        position, pattern, sums, _ = self._open_entries(block, request)
+        return fine_cells(request.sides, position, block.values[request.column[position], pattern], sums)
+
+    def choose_finely(self, found: tuple, request: _Request) -> Thresholds:
+        return best_thresholds(FineCells(*found), request.nodes.sums[request.leaves], self.rule)
+
+    def _open_entries(self, block: Any, request: _Request) -> tuple:
+        """The block's entries in the leaves asked about, with the position of the leaf in place of the tree."""
+        trees = np.unique(request.nodes.tree[request.leaves])
+        tree, pattern, sums, figures = self.objective.entries(block, trees, request.context)
+        position = self.frontier(request).positions(descend(request.nodes, block.values, pattern, tree))
+        inside = np.flatnonzero(position >= 0) if (position < 0).any() else slice(None)
+        return position[inside], pattern[inside], [line[inside] for line in sums], figures
+
+
+def _batches(trees: np.ndarray, size: int) -> list[np.ndarray]:
+    """The positions of some leaves, given by their trees, in batches that each touch few trees."""
+    return np.array_split(np.argsort(trees, kind="stable"), math.ceil(len(trees) / size))
+
+
+def _merged_finely(parts: list[FineCells], _request: _Request, _consecutive: bool) -> FineCells:
+    return add_fine_cells(*map(np.hstack, zip(*parts)))
 
 
 def _merged(pieces: Sequence[Histogram]) -> Histogram:
@@ -178,10 +225,10 @@ def _merged(pieces: Sequence[Histogram]) -> Histogram:
     return pieces[0] if len(pieces) == 1 else add_by_key(np.concatenate(keys), np.hstack(sums))
 
 
-def _patterns(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _patterns(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix that has one line per column, and which of them each row is."""
-    order = np.lexsort(codes)
-    is_new = np.append(True, np.diff(codes[:, order]).any(axis=0))
+    order = np.lexsort(values)
+    is_new = np.append(True, (values[:, order[1:]] != values[:, order[:-1]]).any(axis=0))
     pattern_of_row = np.empty(len(order), np.int32)
     pattern_of_row[order] = is_new.cumsum() - 1
-    return codes.take(order[is_new], axis=1), pattern_of_row
+    return values.take(order[is_new], axis=1), pattern_of_row

@@ -3,7 +3,8 @@
 Learned levels stay in DataFrames, so their number is not limited by any one machine's memory.
 """
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 from typing import Self
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.categories import ordinal_code
 from tablelearn.functions.columns import column, integer_array, quoted
+from tablelearn.models.persistence import saveable
 from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.ordering import number_rows
 from tablelearn.operators.reshape import to_tall
 from tablelearn.runtime import collect_bounded, row_bytes, store, within_broadcast_limit
 
 MAX_CLASSES = 1_000
-MAX_WIDE_COLUMNS = 20_000
+COLUMNS_PER_GROUP = 1_000
 # MLlib keeps a description of every position of a vector in the plan.
 MAX_VECTOR_WIDTH = 1_000_000
 
@@ -36,6 +38,7 @@ def class_labels(rows: DataFrame, label: str) -> list:
     return sorted(row[0] for row in collect_bounded(distinct, MAX_CLASSES, f"classes in {label}"))
 
 
+@saveable("level dictionary")
 @dataclass(frozen=True)
 class LevelDictionary:
     """The levels of some categorical features, numbered from 1 without gaps.
@@ -82,16 +85,24 @@ class LevelDictionary:
         levels = self._levels(feature).select(F.col("level").alias(feature), F.col("level_no").alias(output))
         return lookup_join(rows, levels, feature, small=self.small)
 
-    def one_hot_columns(self, rows: DataFrame, feature: str, prefix: str, drop_baseline: bool = False) -> DataFrame:
+    def one_hot_columns(
+        self, rows: DataFrame, feature: str, prefix: str, drop_baseline: bool = False
+    ) -> Iterator[DataFrame]:
         """Add one 0/1 column per level, named ``prefix`` plus the level. Other levels give all zeros.
 
-        ``drop_baseline`` leaves out the first level, as an unpenalised model with an intercept requires.
+        The columns come in groups, each added to ``rows`` in a table of its own, so there may be any number of levels.
+        There is only one group unless they are too many for a table, or have names that differ only in case, which
+        Spark cannot tell apart. ``drop_baseline`` leaves out the first level, as an unpenalised model requires.
         """
-        levels = collect_bounded(self._levels(feature), MAX_WIDE_COLUMNS, f"levels of {feature} to spread into columns")
-        names = {row.level_no: f"{prefix}{MISSING_LEVEL if row.level is None else row.level}" for row in levels}
-        kept = sorted(names)[1:] if drop_baseline else sorted(names)
-        indicators = [f"int(_level_no <=> {number}) AS {quoted(names[number])}" for number in kept]
-        return self.encode(rows, feature, "_level_no").selectExpr(*map(quoted, rows.columns), *indicators)
+        encoded, start = self.encode(rows, feature, "_level_no"), 1 + drop_baseline
+        for first in range(start, max(start, self.sizes[feature]) + 1, COLUMNS_PER_GROUP):
+            levels = self._levels(feature).filter(F.col("level_no").between(first, first + COLUMNS_PER_GROUP - 1))
+            groups, namesakes = defaultdict(list, {0: []}), Counter()
+            for level, number in sorted(levels.collect(), key=lambda row: row.level_no):
+                name = f"{prefix}{MISSING_LEVEL if level is None else level}"
+                groups[namesakes[name.casefold()]].append(f"int(_level_no <=> {number}) AS {quoted(name)}")
+                namesakes[name.casefold()] += 1
+            yield from (encoded.selectExpr(*map(quoted, rows.columns), *group) for group in groups.values())
 
     def sparse_matrix(self, rows: DataFrame, key: str, numeric: Sequence[str] = ()) -> DataFrame:
         """The non-zero cells of a matrix with the ``numeric`` columns first and then the indicator blocks.
@@ -136,6 +147,7 @@ class LevelDictionary:
         return self.table.filter(F.col("feature") == feature).select("level", "level_no")
 
 
+@saveable("rare level pool")
 @dataclass(frozen=True)
 class RareLevelPool:
     """Pools the levels of a text feature that are too rare in training to learn anything from.

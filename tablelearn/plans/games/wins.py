@@ -4,15 +4,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablelearn.models.persistence import save_model
 from tablelearn.models.trees.features import FeatureSpace, TreeFeatures
 from tablelearn.models.trees.forest import Forest, ForestSettings, fit_forest
 from tablelearn.operators.encoding import LevelDictionary
 from tablelearn.operators.joins import attach_summary
 from tablelearn.operators.metrics import confusion_matrix
-from tablelearn.operators.ordering import number_rows
 from tablelearn.runtime import concurrently, materialize
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import GAMES, is_train, read_table
@@ -43,7 +43,7 @@ def encode_games(spark: SparkSession, input_dir: str) -> DataFrame:
 def predict_games_forest(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score all games with a forest that takes the opponent as one category; new opponents get no score.
 
-    Publishes the ``predictions``, the ``out_of_bag_confusion`` matrix, the ``second_tree``, and the
+    Publishes the ``model``, the ``predictions``, the ``out_of_bag_confusion`` matrix, the ``second_tree``, and the
     ``impurity_importance`` and ``permutation_importance`` of a forest that tries three features per split.
     """
     games = read_table(spark, input_dir, GAMES)
@@ -51,6 +51,7 @@ def predict_games_forest(spark: SparkSession, input_dir: str, output_dir: str |
     forest, explained = _fit_both(fitted, space)
     games = space.dictionary.encode(games, "opponent", "known_opponent")
     with publish(spark, output_dir) as run:
+        save_model(spark, forest, f"{run.folder}/model")
         return run.tables(
             predictions=lambda: _predictions(forest.predict(games), "vote_share", [*NUMBERS, "known_opponent"]),
             out_of_bag_confusion=lambda: _confusion(_out_of_bag(forest, fitted)),
@@ -63,13 +64,14 @@ def predict_games_forest(spark: SparkSession, input_dir: str, output_dir: str |
 def predict_games_forest_one_hot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score all games with a forest on opponent indicators, which gives new opponents a score too.
 
-    Publishes the ``predictions``, the ``second_tree_importance``, and the ``impurity_importance`` of a forest that
-    tries three features per split.
+    Publishes the ``model``, the ``predictions``, the ``second_tree_importance``, and the ``impurity_importance`` of a
+    forest that tries three features per split.
     """
     games = read_table(spark, input_dir, GAMES)
     fitted, space = _training_set(games, ONE_HOT_FEATURES)
     forest, explained = _fit_both(fitted, space)
     with publish(spark, output_dir) as run:
+        save_model(spark, forest, f"{run.folder}/model")
         return run.tables(
             predictions=lambda: _predictions(forest.predict(games), "probability", NUMBERS),
             second_tree_importance=lambda: forest.impurity_importance(tree_no=2),
@@ -95,8 +97,9 @@ def games_impurity_importance(spark: SparkSession, input_dir: str) -> DataFrame:
     forest = _fit(*_training_set(read_table(spark, input_dir, GAMES)), IMPORTANCE_FOREST)
     overall = forest.impurity_importance().withColumnRenamed("share", "forest_share")
     second = forest.impurity_importance(tree_no=2).withColumnRenamed("share", "second_tree_share")
-    ranked = number_rows(overall.join(second, "feature"), [F.desc("forest_share"), "feature"], "importance_rank")
-    return ranked.withColumn("importance_rank", F.col("importance_rank").cast("int"))
+    # There is one row per feature, so a window over all of them is small.
+    rank = F.row_number().over(Window.orderBy(F.desc("forest_share"), "feature"))
+    return overall.join(second, "feature").withColumn("importance_rank", rank)
 
 
 def games_permutation_importance(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from tablelearn.models.blend import LevelBlend
 from tablelearn.operators.metrics import residual_table, rmse
 from tablelearn.operators.sampling import key_fold
 from tablelearn.operators.target_encoding import TargetEncoder
-from tablelearn.plans.incomes.persons import FOLDS, LEVELS, is_fitted, read_persons
+from tablelearn.plans.incomes.persons import FOLDS, LEVELS, is_fitted, read_persons, reported_test_rows
 from tablelearn.runtime import materialize
 from tablelearn.sources.tables import is_test, is_train
 
@@ -46,7 +46,8 @@ def _test_persons_with_means(spark: SparkSession, input_dir: str) -> DataFrame:
     persons = read_persons(spark, input_dir)
     encoder = TargetEncoder.fit(persons.filter(is_train()), LEVELS, "income")
     overall_mean = F.lit(encoder.overall_mean()).cast("double")
-    return encoder.transform(persons.filter(is_test())).withColumn("overall_mean", overall_mean)
+    encoded = encoder.transform(persons.filter(is_test()), keys_from=reported_test_rows(spark, input_dir))
+    return encoded.withColumn("overall_mean", overall_mean)
 
 
 def _fallback_mean(predictor: str) -> Column:

@@ -7,7 +7,15 @@ from tablelearn.functions.categories import indicator_name
 from tablelearn.operators.encoding import LevelDictionary
 from tablelearn.operators.sampling import key_fold
 from tablelearn.operators.target_encoding import TargetEncoder, group_means
-from tablelearn.plans.incomes.persons import FOLDS, GROUP_FEATURES, INDICATOR_PREFIXES, LEVELS, is_fitted, read_persons
+from tablelearn.plans.incomes.persons import (
+    FOLDS,
+    GROUP_FEATURES,
+    INDICATOR_PREFIXES,
+    LEVELS,
+    is_fitted,
+    read_persons,
+    reported_test_rows,
+)
 from tablelearn.runtime import materialize
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import is_test, is_train
@@ -38,7 +46,8 @@ def income_target_encoding(spark: SparkSession, input_dir: str, output_dir: str
     encoder = TargetEncoder.fit(persons.filter(is_train()), LEVELS, "income")
     with publish(spark, output_dir) as run:
         run.tables(**encoder.tables)
-    return encoder.transform(persons.filter(is_test())).select("person_id", *GROUP_FEATURES)
+    encoded = encoder.transform(persons.filter(is_test()), keys_from=reported_test_rows(spark, input_dir))
+    return encoded.select("person_id", *GROUP_FEATURES)
 
 
 def income_out_of_fold_encoding(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -46,7 +55,7 @@ def income_out_of_fold_encoding(spark: SparkSession, input_dir: str) -> DataFram
     fitted = read_persons(spark, input_dir).filter(is_fitted()).drop("split")
     fitted = materialize(fitted.withColumn("fold", key_fold("person_id", FOLDS)))
     encoder = TargetEncoder.fit_out_of_fold(fitted, LEVELS, "income")
-    return encoder.transform(fitted).select("person_id", "fold", *GROUP_FEATURES)
+    return encoder.transform(fitted, keys_from=fitted).select("person_id", "fold", *GROUP_FEATURES)
 
 
 def income_sparse_matrix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.numeric import finite
-from tablelearn.sources.tables import INCOMES, is_train, read_table
+from tablelearn.sources.tables import INCOMES, is_test, is_train, read_table
 
 # The levels of the hierarchy, finest first, with their id columns.
 LEVELS = {"city": "city_id", "region": "region_id", "country": "country_id"}
@@ -20,6 +20,11 @@ def read_persons(spark: SparkSession, input_dir: str, *names: str) -> DataFrame:
     return (persons.select("person_id", *names) if names else persons).distinct()
 
 
+def reported_test_rows(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The test rows with their copies, which show the crowded places without a shuffle."""
+    return read_table(spark, input_dir, INCOMES).filter(is_test())
+
+
 def is_fitted() -> Column:
     """Whether models may learn from a person: one of the training split with an income."""
     return is_train() & F.col("income").isNotNull()

@@ -9,9 +9,8 @@ from tablelearn.operators.encoding import LevelDictionary, RareLevelPool
 from tablelearn.operators.ordering import number_rows
 from tablelearn.plans.leads.features import AUDIENCES, NUMBERS, read_leads
 from tablelearn.runtime import materialize
-from tablelearn.session import session_setting
 from tablelearn.sources.outputs import publish
-from tablelearn.sources.tables import is_test, is_train
+from tablelearn.sources.tables import SPLITS, is_train
 
 INDICATOR_FEATURES = ("type_of_business", "area_code", "website_kind")
 AREA_PREFIX = "AC_"
@@ -40,14 +39,14 @@ def area_code_indicators(
     """Each lead's 0/1 indicators of the training area codes, and the name of the one that is set.
 
     Publishes ``train`` and ``test`` with the same named column for each code; ``drop_baseline`` leaves the first
-    code out of those.
+    code out of those. Columns that do not fit in one table go on, by ``lead_id``, in ``train_2``, ``test_2`` and so on.
     """
     leads = materialize(read_leads(spark, input_dir, "split", "area_code"))
     dictionary = LevelDictionary.fit(leads.filter(is_train()), ["area_code"], null_is_level=False)
-    # Junk phone numbers can give codes, and so column names, that differ only in case.
-    with publish(spark, output_dir) as run, session_setting(spark, "spark.sql.caseSensitive", "true"):
-        wide = dictionary.one_hot_columns(leads, "area_code", AREA_PREFIX, drop_baseline)
-        run.tables(train=wide.filter(is_train()).drop("split"), test=wide.filter(is_test()).drop("split"))
+    with publish(spark, output_dir) as run:
+        for number, wide in enumerate(dictionary.one_hot_columns(leads, "area_code", AREA_PREFIX, drop_baseline), 1):
+            suffix = f"_{number}" if number > 1 else ""
+            run.tables(**{split + suffix: wide.filter(F.col("split") == split).drop("split") for split in SPLITS})
     return dictionary.encode(leads, "area_code", "level_no").select(
         "lead_id",
         "split",

@@ -35,13 +35,17 @@ DERIVED: dict[str, Callable[[], Column]] = {
 }
 
 
+def lead_columns(*names: str) -> list[Column]:
+    """The ``lead_id`` and the named stored or derived columns."""
+    return [DERIVED[name]().alias(name) if name in DERIVED else F.col(name) for name in ("lead_id", *names)]
+
+
 def read_leads(spark: SparkSession, input_dir: str, *names: str) -> DataFrame:
     """One row per lead, with its ``lead_id`` and the named stored or derived columns.
 
     Repeated rows are whole copies, so they are dropped after the projection, which keeps the shuffle narrow.
     """
-    wanted = [DERIVED[name]().alias(name) if name in DERIVED else name for name in names]
-    return read_table(spark, input_dir, LEADS).select("lead_id", *wanted).distinct()
+    return read_table(spark, input_dir, LEADS).select(*lead_columns(*names)).distinct()
 
 
 def lead_feature_table(spark: SparkSession, input_dir: str) -> DataFrame:

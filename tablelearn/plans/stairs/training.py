@@ -3,7 +3,7 @@
 The weights are saved in the output folder as training goes on, so a stopped job resumes when it is run again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.models.network import Network, NetworkTrainer, weight_table
@@ -22,8 +22,7 @@ REPORT_EVERY = 100
 
 def stairs_gradient_step(spark: SparkSession, input_dir: str, network: Network = STARTING_NETWORK) -> DataFrame:
     """The gradient of the mean training loss by every weight, and the weights after one step."""
-    with _trainer(read_table(spark, input_dir, STAIR_IMAGES)) as trainer:
-        gradient = trainer.evaluate(network).gradient
+    gradient = network.gradient(read_table(spark, input_dir, STAIR_IMAGES).filter(is_train()), PIXELS, _true_unit())
     return weight_table(spark, gradient=gradient, new_weight=network.stepped(gradient, STEP_SIZE).layers)
 
 
@@ -63,9 +62,9 @@ def classify_stairs_network(
 
 
 def _train(images: DataFrame, start: Network, epochs: int, output_dir: str | None) -> tuple[Network, DataFrame]:
-    with _trainer(images) as trainer:
+    with NetworkTrainer(images.filter(is_train()), PIXELS, _true_unit()) as trainer:
         return trainer.train(start, epochs, STEP_SIZE, f"{output_dir or scratch_folder(images.sparkSession)}/state")
 
 
-def _trainer(images: DataFrame) -> NetworkTrainer:
-    return NetworkTrainer(images.filter(is_train()), "image_id", PIXELS, output_unit=1 - F.col("is_stairs"))
+def _true_unit() -> Column:
+    return 1 - F.col("is_stairs")

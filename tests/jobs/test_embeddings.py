@@ -1,6 +1,10 @@
 import numpy as np
+import pytest
 
+from tablelearn.models.approximate_neighbours import approximate_neighbours
+from tablelearn.models.newton import NotConvergedError
 from tablelearn.plans import embeddings
+from tablelearn.runtime import small_table
 from tests.support import frame
 
 
@@ -20,3 +24,12 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_exact_ones(spark, inp
     assert found.distance.sum() <= 1.05 * np.sort(distances)[:, :10].sum()
     commonest = [np.bincount(labels).argmax() for labels in usable.label.to_numpy()[other].reshape(-1, 10)]
     assert found.predicted.tolist() == np.repeat(commonest, 10).tolist()
+
+
+def test_the_search_sweeps_until_its_bound_holds_and_never_returns_before(spark):
+    vectors = np.random.default_rng(1).normal(size=(1_000, 32))
+    rows = small_table(spark, [(at, vector, 0) for at, vector in enumerate(vectors)], "id int, v array<double>, y int")
+    with pytest.raises(NotConvergedError):
+        approximate_neighbours(rows, "id", "v", "y", k=5, max_excess=0.004, max_sweeps=1)
+    found = frame(approximate_neighbours(rows, "id", "v", "y", k=5, max_excess=0.004))
+    assert found.distance.sum() <= 1.004 * np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2))[:, 1:6].sum()

@@ -45,6 +45,12 @@ def test_test_images_are_scored_with_the_published_weights(spark, input_dir, ima
     assert progress.epoch.tolist() == [0, 100] and progress.loss.is_monotonic_decreasing
 
 
+def test_the_whole_training_learns_to_recognise_stairs(spark, input_dir, tmp_path):
+    assert stairs.classify_stairs_network(spark, input_dir, str(tmp_path)).first().test_accuracy >= 0.7
+    history = frame(stairs.stairs_training_history(spark, input_dir, str(tmp_path)), "epoch")
+    assert history.epoch.tolist() == list(range(1_501)) and history.loss[-100:].mean() < 0.5
+
+
 def test_the_approximate_area_is_within_its_error(spark, input_dir, images):
     scores = frame(stairs.score_stairs_networks(spark, input_dir).filter("network = 'two'")).merge(images)
     for split, positives, negatives, auc in stairs.approx_roc_auc(spark, input_dir).collect():

@@ -1,21 +1,37 @@
+from functools import partial
+from pathlib import Path
+from urllib.parse import urlparse
+
 import numpy as np
 import pytest
 
 from tablelearn.models import blocks
-from tablelearn.models.blocks import Blocks
+from tablelearn.models.blocks import Blocks, add_up
 
 
 @pytest.mark.parametrize("fan_in", [32, 2])
 def test_each_pass_sees_its_own_parameters_and_survives_the_loss_of_the_cache(spark, monkeypatch, fan_in):
     monkeypatch.setattr(blocks, "FAN_IN", fan_in)
-    large = np.random.default_rng(0).random(50_000)
+    large = np.random.default_rng(0).random(200_000)
     with Blocks(spark.range(100), lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1) as cached:
-        run_pass = cached.aggregator(lambda block, factor: [block.sum() * factor])
+        run_pass = partial(cached.aggregate, lambda block, factor: [block.sum() * factor])
         assert [run_pass(factor)[0] for factor in (1, 2)] == [4_950, 9_900]
         assert run_pass(large)[0] == pytest.approx(4_950 * large)
-        cached.update(lambda block: block + 1)
-        spark.catalog.clearCache()
-        assert cached.aggregator(lambda block, _: [block.sum()])(None) == [5_050]
+        cached.update(np.ones_like, np.add)
+        cached.update(lambda block: 2 * block, np.add)
+        for rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+            rdd.unpersist(True)
+        assert run_pass(1) == (4_950 + 2 * 5_050,)
+        each = cached.aggregate_each(lambda block, n: [len(block) * n], [1, 2, 3], add_up, lambda sums, n: [n, *sums])
+        assert each == [(1, 100), (2, 200), (3, 300)]
+
+
+def test_an_update_writes_only_the_new_state(spark):
+    with Blocks(spark.range(200_000), lambda table: (np.asarray(table["id"]), 0), ["id"], min_task_rows=1) as cached:
+        folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+        before = set(folder.rglob("part-*"))
+        cached.update(lambda block: 1, lambda block, state: (block[0], state))
+        assert 0 < sum(file.stat().st_size for file in set(folder.rglob("part-*")) - before) < 10_000
 
 
 def test_training_on_nothing_fails_clearly(spark):

@@ -3,10 +3,10 @@
 import numpy as np
 import pytest
 
-from tablelearn.models import linear
+from tablelearn.models import newton
 from tablelearn.models.linear import LinearSetting, fit_linear
 from tablelearn.models.losses import CRAMMER_SINGER, HINGE, LOGISTIC, SQUARED_HINGE
-from tablelearn.models.newton import RELATIVE_GAP
+from tablelearn.models.newton import NotConvergedError
 from tablelearn.runtime import small_table
 from tests.support import frame
 
@@ -79,12 +79,11 @@ def test_crammer_singer_objective_is_close_to_a_dual_bound(fits):
     assert objective <= 1.003 * ((dual * (1 - own)).sum() - (((own - dual).T @ X) ** 2).sum() / 2)
 
 
-def test_warming_up_on_fewer_rows_ends_at_the_same_objectives(rows, fits, monkeypatch):
-    monkeypatch.setattr(linear, "_WARM_UP_ROWS", 20)
-    monkeypatch.setattr(linear, "_MIN_WARM_UP_WORK", 0)
-    for setting, warmed in fit_linear(rows, "id", ["u", "v", "w"], "label", SMOOTH + KINKED).items():
-        tolerance = RELATIVE_GAP if setting in KINKED else 1e-7
-        assert warmed.model.objectives == pytest.approx(fits[setting].model.objectives, rel=tolerance)
+@pytest.mark.parametrize(("limit", "value"), [("_MAX_STAGE_PASSES", 1), ("_LEAST_SMOOTHING", 1.0)])
+def test_a_fit_that_does_not_converge_is_an_error(rows, monkeypatch, limit, value):
+    monkeypatch.setattr(newton, limit, value)
+    with pytest.raises(NotConvergedError):
+        fit_linear(rows, "id", ["u", "v", "w"], "label", [LinearSetting(HINGE)])
 
 
 def test_fold_counts_are_those_of_the_out_of_fold_predictions(rows, fits):

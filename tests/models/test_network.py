@@ -17,12 +17,12 @@ START = Network.random([2, 3, 2, 3], seed=1, limit=1.0)
 def rows(spark):
     values = np.random.default_rng(6).normal(size=(50, 2))
     data = [(number, *pair, number % 3) for number, pair in enumerate(values)] + [(50, 1e6, -1e6, 0)]
-    return small_table(spark, data, "id int, a double, b double, unit int")
+    return small_table(spark, data + data[20:30], "id int, a double, b double, unit int")
 
 
 @pytest.fixture(scope="module")
 def trainer(rows):
-    with NetworkTrainer(rows, "id", ["a", "b"], "unit") as opened:
+    with NetworkTrainer(rows, ["a", "b"], "unit") as opened:
         yield opened
 
 
@@ -33,6 +33,11 @@ def test_the_gradient_matches_finite_differences(trainer):
     assert slope == pytest.approx((ahead - behind) / 2e-6, rel=1e-5)
 
 
+def test_the_gradient_of_expressions_is_that_of_the_blocks(rows, trainer):
+    for found, expected in zip(START.gradient(rows, ["a", "b"], "unit"), trainer.evaluate(START).gradient, strict=True):
+        assert found == pytest.approx(expected)
+
+
 def test_training_and_scoring_compute_the_same_network(rows, trainer):
     loss = START.forward(rows, ["a", "b"]).agg(F.avg(-F.log(F.col("output")[F.col("unit")]))).first()[0]
     assert trainer.evaluate(START).loss == pytest.approx(loss)
@@ -69,6 +74,6 @@ def test_resumed_training_ends_where_unbroken_training_does(trainer, tmp_path, m
 
 def test_progress_on_other_rows_is_not_resumed(rows, trainer, tmp_path):
     trainer.train(START, 2, 0.1, str(tmp_path))
-    with NetworkTrainer(rows.filter("id < 9"), "id", ["a", "b"], "unit") as other:
+    with NetworkTrainer(rows.filter("id < 9"), ["a", "b"], "unit") as other:
         _, history = other.train(START, 2, 0.1, str(tmp_path))
     assert frame(history).samples.tolist() == [9, 9, 9]

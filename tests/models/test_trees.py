@@ -1,5 +1,6 @@
 """Trees are compared with plain greedy growth over dense matrices."""
 
+import json
 from dataclasses import replace
 from itertools import combinations
 
@@ -25,7 +26,8 @@ from tablelearn.models.trees.frontier import Frontier
 from tablelearn.models.trees.nodes import new_roots
 from tablelearn.models.trees.splits import SplitRule
 from tablelearn.runtime import small_table
-from tests.support import frame
+from tablelearn.session import session_setting
+from tests.support import assert_same_rows, frame
 
 SIZE = 600
 FOREST = ForestSettings(trees=7, candidates=3)
@@ -163,6 +165,38 @@ def test_boosting_on_noise_stops_after_its_patience(rows, space):
     assert curve.count() == len(model.rounds) + 2 < 10
 
 
+@pytest.mark.parametrize(
+    "values",
+    [1.7e9 + np.arange(5_000), 1 + np.arange(5_000) * 2.0**-52, np.sinh(np.linspace(-700, 700, 5_000))],
+    ids=["seconds", "neighbouring doubles", "all magnitudes"],
+)
+def test_boosting_finds_a_planted_threshold_exactly_inside_a_bin(spark, values):
+    planted = [(at, value, float(at > 3_210)) for at, value in enumerate(values)] + [(-1, None, 1.0)]
+    rows = small_table(spark, planted, "id int, x double, y double")
+    space = FeatureSpace.fit(rows, TreeFeatures(["x"], max_bins=16))
+    model = fit_boosted(rows, "id", "y", space, BoostingSettings(SQUARED, rounds=1, rate=1.0, max_depth=1, l2=0.0))
+    assert space.layout.sizes == [17] and values[3_210] <= model.rounds[0].high[0] < values[3_211]
+    assert model.predict(rows, "p").filter("abs(p - y) > 1e-6").isEmpty()
+
+
+def test_penalties_shrink_the_leaves_and_forbid_weak_splits(spark):
+    rows = spark.range(20).withColumn("y", F.when(F.col("id") < 10, -1.0).otherwise(1.0))
+    space, plain = FeatureSpace.fit(rows, TreeFeatures(["id"])), BoostingSettings(SQUARED, 1, 1.0, max_depth=1, l2=0.0)
+    allowed, forbidden = (
+        fit_boosted(rows, "id", "y", space, replace(plain, l1=4.0, min_gain=least)).rounds[0] for least in (7.1, 7.2)
+    )
+    assert allowed.gain[0] == pytest.approx(2 * 6**2 / 10) and allowed.value == pytest.approx([0, -0.6, 0.6])
+    assert forbidden.left.tolist() == [-1]
+
+
+def test_out_of_fold_stages_are_those_of_separate_fits(rows, space):
+    settings, own = BoostingSettings(LOGISTIC, rounds=2, rate=0.5, max_depth=1), rows.filter("fold = 2")
+    stages = fit_boosted(rows, "id", "won", space, settings, folds=3).stages_out_of_fold(own, "p")
+    separate = fit_boosted(rows.filter("fold != 2"), "id", "won", space, settings)
+    for count, found in frame(stages, "id").groupby("round_no"):
+        assert found.p.tolist() == pytest.approx(frame(separate.first_rounds(count).predict(own, "p"), "id").p.tolist())
+
+
 @pytest.fixture(scope="module")
 def grown(rows, space):
     return fit_forest(rows, "id", "won", space, FOREST)
@@ -172,12 +206,20 @@ def test_a_forest_does_not_depend_on_how_the_work_is_divided(rows, space, grown,
     monkeypatch.setattr(forest, "MAX_GROVE_ENTRIES", 80)
     monkeypatch.setattr(training, "MAX_HISTOGRAM_CELLS", 150)
     monkeypatch.setattr(groves, "MAX_GROVE_ENTRIES", 80)
-    monkeypatch.setattr(groves, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(forest, "CROWN_NODES", 200)
     monkeypatch.setattr(groves, "MAX_ENTRIES_AT_ONCE", 150)
     monkeypatch.setattr(forest, "_MIN_TASK_ENTRIES", 100)
     divided = fit_forest(rows.orderBy(F.desc("id")), "id", "won", space, FOREST)
-    assert divided.groves.size > grown.groves.size and grown.groves.small and not divided.groves.small
+    assert [(stand.trees, stand.groves.small) for stand in grown.stands] == [(7, True)]
+    assert [(stand.trees, stand.groves.small) for stand in divided.stands] == [(3, False), (3, False), (1, False)]
     assert frame(divided.predict(rows), "id").equals(frame(grown.predict(rows), "id"))
+    assert_same_rows(divided.impurity_importance(tree_no=5), grown.impurity_importance(tree_no=5).collect())
+    expected = grown.permutation_importance(rows, "id", "won").collect()
+    with (
+        session_setting(rows.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", "20"),
+        session_setting(rows.sparkSession, "spark.sql.shuffle.partitions", "3"),
+    ):
+        assert_same_rows(divided.permutation_importance(rows, "id", "won"), expected)
 
 
 def test_a_saved_forest_predicts_the_same(spark, rows, grown, tmp_path):
@@ -185,6 +227,16 @@ def test_a_saved_forest_predicts_the_same(spark, rows, grown, tmp_path):
     assert frame(load_model(spark, str(tmp_path)).predict(rows), "id").equals(frame(grown.predict(rows), "id"))
 
 
+@pytest.mark.parametrize(
+    ("description", "message"),
+    [({"format": 2}, "format 2"), ({"format": 1, "model": {"class": "os.system", "fields": {}}}, "os.system")],
+)
+def test_only_known_formats_and_classes_are_loaded(spark, tmp_path, description, message):
+    (tmp_path / "model.json").write_text(json.dumps(description))
+    with pytest.raises(ValueError, match=message):
+        load_model(spark, str(tmp_path))
+
+
 def test_the_node_table_votes_like_the_forest(rows, table, grown):
     nodes = {(node.tree_no, node.node_no): node for node in grown.node_table().collect()}
 
@@ -203,11 +255,11 @@ def test_the_node_table_votes_like_the_forest(rows, table, grown):
 
 
 def test_trees_are_unpruned_and_out_of_bag_votes_never_see_their_own_label(spark):
-    noise = spark.range(200).withColumns({"constant": F.lit(1), "won": F.xxhash64("id") > 0})
+    noise = spark.range(1_700_000_000, 1_700_010_000).withColumns({"constant": F.lit(1), "won": F.xxhash64("id") > 0})
     space = FeatureSpace.fit(noise, TreeFeatures(ordered=["constant", "id"]))
     grown = fit_forest(noise, "id", "won", space, replace(FOREST, trees=30, candidates=1))
     votes = frame(grown.out_of_bag_votes(grown.predict(noise), "id"))
     in_bag_votes = (30 * votes.vote_share).round() - votes.oob_votes
     assert (in_bag_votes == votes.won * (30 - votes.oob_trees)).all()
     assert votes.oob_trees.mean() == pytest.approx(30 / np.e, abs=0.6)
-    assert ((2 * votes.oob_votes > votes.oob_trees) == votes.won).mean() == pytest.approx(0.5, abs=0.12)
+    assert ((2 * votes.oob_votes > votes.oob_trees) == votes.won).mean() == pytest.approx(0.5, abs=0.03)

@@ -1,8 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablelearn.operators import encoding
-from tablelearn.operators.encoding import LevelDictionary
+from tablelearn.operators.encoding import COLUMNS_PER_GROUP, LevelDictionary
 from tablelearn.operators.target_encoding import TargetEncoder
 from tablelearn.runtime import small_table
 from tests.support import assert_same_rows
@@ -16,16 +15,17 @@ def dictionary(spark):
 
 def test_new_rows_get_the_training_columns(spark, dictionary):
     rows = small_table(spark, [("b & c",), ("unseen",), (None,)], "`kind.of` string")
-    wide = dictionary.one_hot_columns(rows, "kind.of", "K_")
+    (wide,) = dictionary.one_hot_columns(rows, "kind.of", "K_")
     assert wide.columns == ["kind.of", "K_NA_Val", "K_a.`x`", "K_b & c"]
     assert_same_rows(wide, [("b & c", 0, 0, 1), ("unseen", 0, 0, 0), (None, 1, 0, 0)])
-    assert dictionary.one_hot_columns(rows, "kind.of", "K_", drop_baseline=True).columns[1:] == wide.columns[2:]
+    assert next(dictionary.one_hot_columns(rows, "kind.of", "K_", drop_baseline=True)).columns[1:] == wide.columns[2:]
 
 
-def test_too_many_levels_for_columns_is_an_error_and_not_a_truncation(spark, dictionary, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_WIDE_COLUMNS", 2)
-    with pytest.raises(ValueError, match="more than 2 levels"):
-        dictionary.one_hot_columns(small_table(spark, [], "`kind.of` string"), "kind.of", "K_")
+def test_any_number_of_levels_is_spread_over_groups_of_columns(spark):
+    rows = spark.range(20_001)
+    groups = [group.columns for group in LevelDictionary.fit(rows, ["id"]).one_hot_columns(rows, "id", "K_")]
+    assert all(key == "id" and len(names) <= COLUMNS_PER_GROUP for key, *names in groups)
+    assert [name for _, *names in groups for name in names] == [f"K_{level}" for level in range(20_001)]
 
 
 def test_a_fold_never_sees_its_own_targets_even_through_rounding(spark):
