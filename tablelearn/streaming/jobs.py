@@ -2,12 +2,12 @@
 
 Each call processes the files that have arrived and returns the result so far. Called again with the same
 ``output_dir``, also after a crash, it carries on where it stopped without losing or repeating a row. Results do
-not depend on the order of arrival or on where batches end.
+not depend on the order of arrival or on where batches end. Other jobs read what is kept by key with
+``KeyedTable.open(spark, output_dir).read()``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tablelearn.functions.numeric import is_finite
 from tablelearn.models.naive_bayes import NaiveBayes
@@ -20,7 +20,8 @@ from tablelearn.plans.leads.files import sort_out_lines
 from tablelearn.plans.stairs.scoring import with_network_score
 from tablelearn.plans.titles.categories import LAPLACE
 from tablelearn.plans.titles.terms import as_terms, read_titles
-from tablelearn.runtime import scratch_folder, spread_few_files
+from tablelearn.runtime import scratch_folder, small_table, spread_few_files
+from tablelearn.sources.filesystem import exists
 from tablelearn.sources.outputs import current_run, publish
 from tablelearn.sources.tables import (
     INCOMES,
@@ -32,17 +33,17 @@ from tablelearn.sources.tables import (
     is_train,
     stream_table,
 )
-from tablelearn.streaming.sinks import KeyedTable, catch_up, maintain_aggregate
+from tablelearn.streaming.sinks import KeyedTable, append_once, catch_up, maintain_aggregate
 
 
 def stream_call_upserts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep each lead's latest call outcome and number of calls, published as ``last_calls``."""
+    """Keep each lead's latest call outcome and number of calls, in the table ``last_calls``."""
     calls = stream_table(spark, input_dir, LEAD_CALLS).drop("received_at").dropDuplicates(["call_id"])
     return maintain_aggregate(last_calls(calls), ["lead_id"], output_dir or scratch_folder(spark), "last_calls")
 
 
 def stream_daily_hit_ratio(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the calls, sales and hit ratio of each calling day, published as ``daily_hit_ratio``."""
+    """Keep the calls, sales and hit ratio of each calling day, in the table ``daily_hit_ratio``."""
     calls = stream_table(spark, input_dir, LEAD_CALLS).dropna(subset="called_at")
     calls = calls.select("call_id", F.to_date("called_at").alias("call_date"), "sale").dropDuplicates(["call_id"])
     days = hit_ratio(calls, "sale", by=["call_date"]).withColumnsRenamed({"samples": "calls", "hits": "sold"})
@@ -50,7 +51,7 @@ def stream_daily_hit_ratio(spark: SparkSession, input_dir: str, output_dir: str
 
 
 def stream_income_means(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the training count and mean income of every city, region and country, published as ``level_means``."""
+    """Keep the training count and mean income of every city, region and country, in the table ``level_means``."""
     rows = stream_table(spark, input_dir, INCOMES).filter(is_train() & is_finite("income"))
     means = group_means(rows.dropDuplicates(["person_id"]), LEVELS, "income")
     means = means.select("level", "level_id", F.col("rows").alias("persons"), F.col("mean").alias("mean_income"))
@@ -58,29 +59,28 @@ def stream_income_means(spark: SparkSession, input_dir: str, output_dir: str | N
 
 
 def stream_lead_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Keep the newest valid record of each delivered lead, published as ``leads``.
+    """Keep the newest valid record of each delivered lead, in the table ``leads``.
 
-    Damaged lines are published with their reason as ``lines`` in the subfolder ``quarantine``.
+    Damaged lines are kept with their reason in the table ``lines`` of the subfolder ``quarantine``.
     """
     output_dir = output_dir or scratch_folder(spark)
     place = ["file_id", "line_no"]
     lead_fields = [f"{name} {sql_type}" for name, sql_type in LEADS.file_types.items()]
-    lead_schema = StructType.fromDDL(", ".join([*lead_fields, "file_id bigint", "line_no bigint"]))
-    leads = KeyedTable(output_dir, lead_schema, ["lead_id"], version=place)
-    line_schema = StructType.fromDDL(f"{LEAD_LINES.schema}, reason string")
-    quarantine = KeyedTable(f"{output_dir}/quarantine", line_schema, place)
+    lead_schema = ", ".join([*lead_fields, "file_id bigint", "line_no bigint"])
+    leads = KeyedTable(spark, output_dir, "leads", lead_schema, ["lead_id"], version=place)
+    quarantine = KeyedTable(spark, f"{output_dir}/quarantine", "lines", f"{LEAD_LINES.schema}, reason string", place)
 
     def take_in(lines: DataFrame, batch_id: int) -> None:
         for table, rows in zip((leads, quarantine), sort_out_lines(spread_few_files(lines, *place))):
             table.upsert(rows, batch_id)
 
     catch_up(spark, stream_table(spark, input_dir, LEAD_LINES).writeStream.foreachBatch(take_in), output_dir)
-    quarantine.publish(spark, "lines")
-    return leads.publish(spark, "leads")
+    quarantine.compact()
+    return leads.compact().read()
 
 
 def stream_classify_titles(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Categorise unlabelled titles as they arrive, published as ``predictions``.
+    """Categorise unlabelled titles as they arrive, appending each exactly once to ``predictions.parquet``.
 
     The first run fits the model on the labelled titles and saves it in the subfolder ``model``; all runs load it.
     """
@@ -90,18 +90,19 @@ def stream_classify_titles(spark: SparkSession, input_dir: str, output_dir: str
         with publish(spark, model_dir) as run:
             labelled = read_titles(spark, input_dir).dropna(subset="job_category")
             save_model(spark, NaiveBayes.fit(labelled, "terms", "job_category"), run.folder)
-    model = load_model(spark, current_run(spark, model_dir))
-    schema = StructType.fromDDL("title_id bigint, predicted string, probability double")
-    predictions = KeyedTable(output_dir, schema, ["title_id"])
+    model, path = load_model(spark, current_run(spark, model_dir)), f"{output_dir}/predictions.parquet"
 
     def classify(titles: DataFrame, batch_id: int) -> None:
         scored = model.predict(titles, ["title_id"], "terms", [LAPLACE])
         probability = F.array_max("posterior").alias("probability")
-        predictions.upsert(scored.select("title_id", "predicted", probability), batch_id)
+        append_once(scored.select("title_id", "predicted", probability), path, batch_id)
 
     unlabelled = as_terms(stream_table(spark, input_dir, JOB_TITLES)).filter(F.col("job_category").isNull())
     catch_up(spark, unlabelled.writeStream.foreachBatch(classify), output_dir)
-    return predictions.publish(spark, "predictions")
+    schema = "title_id bigint, predicted string, probability double"
+    if not exists(spark, path):
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path).drop("batch")
 
 
 def stream_score_images(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

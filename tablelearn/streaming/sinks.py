@@ -1,22 +1,29 @@
 """Running a stream over what has arrived, and keeping its results in tables that batch jobs can read."""
 
+import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.ordering import latest_rows
 from tablelearn.runtime import small_table, store
 from tablelearn.session import session_setting
-from tablelearn.sources.filesystem import child_names, create_marker
+from tablelearn.sources.filesystem import bytes_below, child_names, create_marker, exists, read_text, rename, write_text
 from tablelearn.sources.outputs import current_run, publish
 
+# A table is compacted once its changes take up this share of its snapshot's bytes. Rewriting it then costs a fixed
+# multiple of what has been changed.
+COMPACTION_SHARE = 0.25
+
 # A record may be repeated or late by any amount, so state never expires and must live on disk, not on the heap.
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MERGED_UP_TO = "_MERGED_UP_TO_"
+_DESCRIPTION = "table.json"
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) -> None:
@@ -26,51 +33,80 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, output_dir: str) ->
         query.awaitTermination()
 
 
+def append_once(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Append a micro-batch to the Parquet table ``path`` as the partition ``batch``, unless it is there already."""
+    spark, partition = rows.sparkSession, f"{path}/batch={batch_id}"
+    if not exists(spark, partition):
+        # Readers skip names that start with an underscore, so they never see half a batch.
+        staged = f"{path}/_staged-{uuid.uuid4().hex}"
+        rows.write.parquet(staged)
+        rename(spark, staged, partition)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one row per key, kept up to date by micro-batches.
 
-    A batch only appends its changes, so its cost does not grow with the table. Merging keeps each key's greatest
-    version, which makes a batch that is written again after a crash harmless.
+    A batch only appends its changes, so its cost does not grow with the table. Reading merges them with the last
+    snapshot and keeps each key's greatest version, which makes a batch that is written again after a crash harmless.
 
     Attributes:
+        name: The name under which snapshots are published in ``folder``.
+        schema: The columns as a DDL string.
         version: The columns that order the rows of a key. Beyond them, a later batch wins.
     """
 
+    spark: SparkSession
     folder: str
-    schema: StructType
+    name: str
+    schema: str
     keys: Sequence[str]
     version: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """The table that a stream keeps in ``folder``."""
+        return cls(spark, folder, **json.loads(read_text(spark, f"{folder}/{_DESCRIPTION}")))
+
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Record the changes of one micro-batch."""
+        if not exists(self.spark, f"{self.folder}/{_DESCRIPTION}"):
+            description = {"name": self.name, "schema": self.schema, "keys": self.keys, "version": self.version}
+            write_text(self.spark, f"{self.folder}/{_DESCRIPTION}", json.dumps(description))
         changes.write.mode("append").parquet(f"{self._changes}/batch={batch_id}")
 
-    def publish(self, spark: SparkSession, name: str) -> DataFrame:
-        """Merge the new changes into the table last published in ``folder``, and publish that as ``name``."""
-        rows, merged_up_to = self._published(spark, name)
-        batches = [int(child.removeprefix("batch=")) for child in child_names(spark, self._changes)]
-        fresh = [f"{self._changes}/batch={batch}" for batch in batches if batch > merged_up_to]
+    def read(self) -> DataFrame:
+        """The current rows."""
+        snapshot, fresh = self._parts()
+        rows = self.spark.read.schema(self.schema).parquet(snapshot) if snapshot else None
         if not fresh:
-            return small_table(spark, [], self.schema.toDDL()) if rows is None else rows
-        changes = spark.read.schema(self.schema).option("basePath", self._changes).parquet(*fresh)
-        with publish(spark, self.folder) as run:
-            written = run.table(name, self._latest(changes) if rows is None else self._merged(rows, changes))
-            create_marker(spark, f"{run.folder}/{_MERGED_UP_TO}{max(batches)}")
-        return written
+            return small_table(self.spark, [], self.schema) if rows is None else rows
+        changes = self.spark.read.schema(self.schema).option("basePath", self._changes).parquet(*fresh.values())
+        return self._latest(changes) if rows is None else self._merged(rows, changes)
+
+    def compact(self, share: float = COMPACTION_SHARE) -> Self:
+        """Publish the current rows as a new snapshot, if the changes have reached this share of the last one."""
+        snapshot, fresh = self._parts()
+        changed = sum(bytes_below(self.spark, batch) for batch in fresh.values())
+        if fresh and (snapshot is None or changed >= share * bytes_below(self.spark, snapshot)):
+            with publish(self.spark, self.folder) as run:
+                run.table(self.name, self.read())
+                create_marker(self.spark, f"{run.folder}/{_MERGED_UP_TO}{max(fresh)}")
+        return self
 
     @property
     def _changes(self) -> str:
         return f"{self.folder}/changes"
 
-    def _published(self, spark: SparkSession, name: str) -> tuple[DataFrame | None, int]:
-        """The table as it was last published, and the last batch that went into it."""
-        folder = current_run(spark, self.folder)
-        if folder is None:
-            return None, -1
-        (marker,) = [child for child in child_names(spark, folder) if child.startswith(_MERGED_UP_TO)]
-        rows = spark.read.schema(self.schema).parquet(f"{folder}/{name}.parquet")
-        return rows, int(marker.removeprefix(_MERGED_UP_TO))
+    def _parts(self) -> tuple[str | None, dict[int, str]]:
+        """The path of the last snapshot, and of each batch that is not in it."""
+        run, merged_up_to = current_run(self.spark, self.folder), -1
+        if run is not None:
+            (marker,) = [child for child in child_names(self.spark, run) if child.startswith(_MERGED_UP_TO)]
+            merged_up_to = int(marker.removeprefix(_MERGED_UP_TO))
+        batches = [int(child.removeprefix("batch=")) for child in child_names(self.spark, self._changes)]
+        fresh = {batch: f"{self._changes}/batch={batch}" for batch in batches if batch > merged_up_to}
+        return run and f"{run}/{self.name}.parquet", fresh
 
     def _merged(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         """While the changed keys are few enough to broadcast, only their rows are shuffled."""
@@ -81,11 +117,11 @@ class KeyedTable:
         return self._latest(changes.unionByName(rivals, allowMissingColumns=True)).unionByName(kept)
 
     def _latest(self, versions: DataFrame) -> DataFrame:
-        return latest_rows(versions, self.keys, [*self.version, "batch"]).select(*self.schema.names)
+        return latest_rows(versions, self.keys, [*self.version, "batch"]).select(*versions.drop("batch").columns)
 
 
 def maintain_aggregate(aggregate: DataFrame, keys: Sequence[str], output_dir: str, name: str) -> DataFrame:
-    """Bring a streaming aggregate up to date and publish it as the table ``name``."""
-    table = KeyedTable(output_dir, aggregate.schema, keys)
+    """Bring a streaming aggregate up to date in the :class:`KeyedTable` ``name``, and return its rows."""
+    table = KeyedTable(aggregate.sparkSession, output_dir, name, aggregate.schema.toNullable().toDDL(), keys)
     catch_up(aggregate.sparkSession, aggregate.writeStream.outputMode("update").foreachBatch(table.upsert), output_dir)
-    return table.publish(aggregate.sparkSession, name)
+    return table.compact().read()

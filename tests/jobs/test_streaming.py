@@ -3,13 +3,14 @@
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablelearn import streaming
-from tablelearn.sources.outputs import read_output
+from tablelearn.streaming import jobs
 from tablelearn.streaming.sinks import KeyedTable
 from tests.support import assert_same_rows
 
@@ -36,20 +37,40 @@ def test_a_stream_resumes_without_losing_or_repeating_rows(spark, input_dir, db,
     pq.write_table(table.filter(~late), inbox / "early.parquet")
     job(*arguments)
     pq.write_table(table.filter(late), inbox / "late.parquet")
-    if name in ("stream_call_upserts", "stream_lead_files"):
-        upsert = KeyedTable.upsert
+    if name in ("stream_call_upserts", "stream_lead_files", "stream_classify_titles"):
+        sink = (jobs, "append_once") if name == "stream_classify_titles" else (KeyedTable, "upsert")
+        write = getattr(*sink)
 
         def write_and_crash(*given):
-            upsert(*given)
+            write(*given)
             raise RuntimeError("The job stops between writing a batch and recording that it did.")
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-            patched.setattr(KeyedTable, "upsert", write_and_crash)
+            patched.setattr(*sink, write_and_crash)
             job(*arguments)
 
     expected = db.sql((Path(streaming.__file__).parent / f"{name}.sql").read_text(encoding="utf-8")).fetchall()
     assert_same_rows(job(*arguments), expected)
     assert job(*arguments).count() == len(expected)
     if name == "stream_lead_files":
-        damaged = read_output(spark, str(tmp_path / "out/quarantine"), "lines").collect()
+        damaged = KeyedTable.open(spark, str(tmp_path / "out/quarantine")).read().collect()
         assert {line.reason for line in damaged} == {"bad_shape", "bad_value"} and len(set(damaged)) == len(damaged)
+
+
+@pytest.mark.parametrize(
+    ("name", "row"),
+    [("stream_call_upserts", {"call_id": -99, "lead_id": -99}), ("stream_classify_titles", {"title_id": -99})],
+)
+def test_one_new_row_writes_one_row_and_leaves_all_other_files_alone(spark, input_dir, tmp_path, name, row):
+    table, inbox = pq.read_table(f"{input_dir}/{SOURCES[name]}.parquet"), tmp_path / f"{SOURCES[name]}.parquet"
+    inbox.mkdir()
+
+    def deliver(rows, file_name):
+        pq.write_table(rows, inbox / file_name)
+        size = getattr(streaming, name)(spark, str(tmp_path), str(tmp_path / "out")).count()
+        return size, {file: file.stat().st_mtime_ns for file in (tmp_path / "out").rglob("part-*.parquet")}
+
+    size, files = deliver(table, "all.parquet")
+    new_size, new_files = deliver(pa.Table.from_pylist([row], table.schema), "one.parquet")
+    assert new_size == size + 1 and files.items() <= new_files.items()
+    assert sum(pq.read_metadata(file).num_rows for file in new_files.keys() - files.keys()) == 1
