@@ -4,6 +4,7 @@ from tablelearn.plans.incomes.averages import income_fallback_rmse, income_level
 from tablelearn.plans.incomes.boosting import (
     income_boosted_tree_table,
     income_boosting_rounds,
+    income_out_of_fold_predictions,
     predict_income_group_means,
     predict_income_one_hot,
 )
@@ -32,6 +33,7 @@ __all__ = [
     "income_level_blend",
     "income_level_summary",
     "income_out_of_fold_encoding",
+    "income_out_of_fold_predictions",
     "income_residuals",
     "income_sparse_matrix",
     "income_target_encoding",

@@ -1,6 +1,7 @@
 """Sales leads: which shops are worth a call, and in what order."""
 
 from tablelearn.plans.leads.calls import apply_call_outcomes, daily_call_lists
+from tablelearn.plans.leads.deliveries import score_delivered_leads
 from tablelearn.plans.leads.encoding import (
     area_code_indicators,
     lead_feature_vectors,
@@ -29,6 +30,7 @@ from tablelearn.plans.leads.ranking import (
     rank_leads_logistic,
     rank_leads_logistic_l2,
 )
+from tablelearn.plans.leads.tuning import lead_boosting_grid_search, lead_boosting_importance
 
 __all__ = [
     "apply_call_outcomes",
@@ -41,6 +43,8 @@ __all__ = [
     "infer_lead_file_types",
     "ingest_lead_columns",
     "ingest_lead_files",
+    "lead_boosting_grid_search",
+    "lead_boosting_importance",
     "lead_coefficient_table",
     "lead_feature_auc",
     "lead_feature_table",
@@ -58,4 +62,5 @@ __all__ = [
     "rank_leads_forest_one_hot",
     "rank_leads_logistic",
     "rank_leads_logistic_l2",
+    "score_delivered_leads",
 ]

@@ -30,6 +30,13 @@ def rmse(truth, predicted):
     return np.sqrt(np.nanmean((truth - predicted) ** 2))
 
 
+def country_means_error(fitted, fold):
+    """The mean over the folds of the error of the other folds' country means."""
+    country = fitted.country_id.fillna(0)
+    means = {one: fitted.income[fold != one].groupby(country).mean() for one in set(fold)}
+    return np.mean([rmse(fitted.income[fold == one], country[fold == one].map(means[one])) for one in means])
+
+
 def assert_predicts_everyone(result, persons):
     assert result.person_id.tolist() == persons.person_id.tolist() and np.isfinite(result.predicted).all()
     for _, split in result.groupby("split"):
@@ -74,6 +81,24 @@ def test_the_search_for_rounds_ends_at_their_limit(spark, tiny_input_dir):
     assert curve.train_rmse.is_monotonic_decreasing
 
 
+def test_the_search_for_rounds_beats_country_means_and_ends_after_its_patience(spark, input_dir, persons):
+    curve = frame(incomes.income_boosting_rounds(spark, input_dir, settings=replace(BOOSTING, rate=1.0)), "round_no")
+    assert curve.is_best.tolist() == [*[False] * (len(curve) - 11), True, *[False] * 10]
+    fitted = persons[persons.split == "train"].dropna(subset="income")
+    assert curve.cv_rmse.iloc[-11] == curve.cv_rmse.min() < country_means_error(fitted, fitted.person_id % 5)
+
+
+def test_out_of_fold_predictions_have_the_error_that_chose_their_rounds(spark, input_dir, persons, tmp_path):
+    result = frame(incomes.income_out_of_fold_predictions(spark, input_dir, str(tmp_path)), "person_id")
+    fitted = persons[persons.split == "train"].dropna(subset="income").reset_index()
+    assert result.person_id.equals(fitted.person_id) and np.ptp(result.fold.value_counts()) <= 1
+    errors = {fold: rmse(own.income, own.predicted) for fold, own in result.groupby("fold")}
+    np.testing.assert_allclose(result.fold_rmse, result.fold.map(errors))
+    best = read_output(spark, str(tmp_path), "validation_errors").filter("is_best").first()
+    assert [result.rounds[0], result.cv_rmse[0]] == pytest.approx([best.round_no, best.cv_rmse])
+    assert best.cv_rmse < country_means_error(fitted, result.fold)
+
+
 def test_each_tree_in_the_table_lowers_the_error(spark, input_dir, persons):
     fitted = persons[persons.split == "train"].dropna(subset="income")
     table = incomes.income_boosted_tree_table(spark, input_dir)

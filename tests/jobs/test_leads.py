@@ -1,9 +1,16 @@
+from dataclasses import replace
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from tablelearn.operators import encoding
 from tablelearn.plans import leads
-from tablelearn.plans.leads.features import CONTACTS
+from tablelearn.plans.leads.deliveries import rank_deliveries
+from tablelearn.plans.leads.features import CONTACTS, NUMBERS
+from tablelearn.plans.leads.scoring import BOOSTING
+from tablelearn.runtime import small_table
 from tablelearn.sources.outputs import current_run, read_output
 from tablelearn.sources.tables import LEADS, read_table
 from tests.odd_rows import HEADER
@@ -89,6 +96,66 @@ def test_tree_rankings_beat_the_contact_alone(spark, input_dir, table, tmp_path,
         assert ranked.test_auc.iloc[0] >= pairwise_auc(test.code.fillna(0), test.sale) + margin
     assert frame(read_output(spark, str(tmp_path), "importance")).iloc[:, -1].sum() == pytest.approx(1)
 
+    # The same leads, delivered with other headers to a folder that holds no training rows.
+    delivered = test.reset_index()[list(LEADS.file_types)[::-1]].assign(company_name="Shop", sale=None)
+    delivered = delivered[~delivered.astype(str).map(lambda text: text in ("", "NA") or "\n" in text).any(axis=1)]
+    (tmp_path / "lead_files").mkdir()
+    delivered.rename(columns=str.upper).to_csv(tmp_path / "lead_files/new.csv", index=False)
+    models = {"saved": f"{current_run(spark, str(tmp_path))}/model"}
+    headers = {name.upper(): name for name in LEADS.types}
+    again = frame(rank_deliveries(spark, str(tmp_path), models, headers=headers), "lead_id")
+    assert again.lead_id.tolist() == delivered.lead_id.tolist()
+    assert again.prob_sale.tolist() == ranked.set_index("lead_id").prob_sale[again.lead_id].tolist()
+
+
+def test_each_delivered_lead_is_ranked_once_by_each_model(spark, tiny_input_dir, tmp_path):
+    result = frame(leads.score_delivered_leads(spark, tiny_input_dir, str(tmp_path)), "lead_id")
+    records = frame(leads.ingest_lead_files(spark, tiny_input_dir).fillna({"lead_id": 0}), "file_id", "line_no")
+    newest = records[records.status == "ok"].drop_duplicates("lead_id", keep="last").sort_values("lead_id")
+    assert set(result.model) == {"forest", "boosted"} and result.prob_sale.notna().all()
+    for _, ranked in result.groupby("model"):
+        assert ranked.company_name.tolist() == newest.company_name.tolist()
+        assert_is_ranking(ranked.assign(test_auc=ranked.auc), newest.set_index("lead_id").assign(split="test"))
+    assert read_output(spark, str(tmp_path), "quarantine").count() == (records.status != "ok").sum()
+
+
+def test_boosting_importance_lists_every_training_level(spark, input_dir, table):
+    shares = frame(leads.lead_boosting_importance(spark, input_dir))
+    assert shares.columns.tolist() == ["feature", "level", "splits", "frequency", "gain", "cover"]
+    assert set(shares.level[shares.feature == "area_code"]) == set(table.area[table.split == "train"])
+    assert shares[["frequency", "gain", "cover"]].sum().tolist() == pytest.approx([1, 1, 1])
+    assert shares.gain[shares.feature.isin(NUMBERS) & shares.level.isna()].sum() > 0.4
+
+
+def test_the_boosting_grid_scores_each_setting_on_its_held_out_folds(spark, input_dir, table, tmp_path):
+    brief = replace(BOOSTING, rounds=2)
+    result = frame(leads.lead_boosting_grid_search(spark, input_dir, str(tmp_path), settings=brief))
+    grid = result.groupby("param_id").first()
+    assert len(result) == 4 * (table.sale.notna() & (table.split == "train")).sum()
+    assert list(zip(grid.min_gain, grid.l1_penalty)) == [(0, 0), (0, 5), (10, 0), (10, 5)]
+    assert grid.splits.is_monotonic_decreasing and grid.index[grid.is_best].tolist() == [grid.cv_auc.idxmax()]
+    for number, own in result.groupby("param_id"):
+        areas = [pairwise_auc(fold.prob_sale, fold.sale) for _, fold in own.groupby(own.lead_id % 5)]
+        assert grid.cv_auc[number] == pytest.approx(np.mean(areas))
+    assert read_output(spark, str(tmp_path), "round_scores").count() == 8
+
+
+def test_indicator_columns_go_on_in_further_tables_and_separated_outcomes_are_reported(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(encoding, "COLUMNS_PER_GROUP", 3)
+    codes = ["100", "101", "102", "103", "ABC", "abc"]
+    rows = [(at, code, CONTACTS[at // 6], at >= 6, "train") for at, code in enumerate(codes * 2)]
+    schema = "lead_id bigint, phone_number string, contact string, sale boolean, split string"
+    small_table(spark, [*rows, (12, "abc", "owner", None, "test")], schema).write.parquet(f"{tmp_path}/leads.parquet")
+
+    assert leads.area_code_indicators(spark, str(tmp_path), str(tmp_path), drop_baseline=True).count() == 13
+    groups = [pd.read_parquet(path) for path in sorted(Path(current_run(spark, str(tmp_path))).glob("test*"))]
+    wide = pd.concat([group.set_index(["lead_id", "area_code"]) for group in groups], axis=1)
+    assert wide.to_dict("records") == [{f"AC_{code}": code == "abc" for code in codes[1:]}] and len(groups) == 3
+
+    leads.rank_leads_logistic(spark, str(tmp_path), str(tmp_path))
+    report = frame(read_output(spark, str(tmp_path), "coefficients"))
+    assert len(report) == 7 and report.estimate.isna().all() and report.status.str.contains("separate").all()
+
 
 def test_models_are_compared_on_the_same_leads(spark, tiny_input_dir):
     compared = frame(leads.compare_lead_models(spark, tiny_input_dir), "auc_rank")
