@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         lowest = store(links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower")))
         # Large star: each node hands its larger neighbours over to its smallest one.
-        handed = store(lookup_join(links, lowest.rows, "low", small=lowest.small))
+        handed = store(lookup_join(links, lowest.rows, "low", small=lowest.small, keys_from=links))
         if handed.size == lowest.size and handed.rows.filter(F.col("lower").isNotNull()).isEmpty():
             return links.toDF("node", "root")
         links = materialize(_small_star(handed.rows.select("high", F.coalesce("lower", "low").alias("low"))))
@@ -44,6 +44,6 @@ def spanning_stars(one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    joined = lookup_join(links, links.groupBy("high").agg(F.min("low").alias("lowest")), "high")
+    joined = lookup_join(links, links.groupBy("high").agg(F.min("low").alias("lowest")), "high", keys_from=links)
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -72,9 +72,10 @@ def _keyed_records(rows: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     repeated = census.filter(F.col("copies") > 1)
     if not repeated.isEmpty():
         # Equal rows hash alike and would all land in one bucket, so their copies are numbered and hashed again.
-        copies = materialize(semi_join(keyed, repeated, "key").withColumn("arrival", F.monotonically_increasing_id()))
+        copies = semi_join(keyed, repeated, "key", keys_from=keyed)
+        copies = materialize(copies.withColumn("arrival", F.monotonically_increasing_id()))
         copies = number_rows(copies, ["key", "arrival"], "copy").withColumn("key", F.xxhash64("key", "copy"))
-        keyed = anti_join(keyed, repeated, "key").unionByName(copies.select(*keyed.columns))
+        keyed = anti_join(keyed, repeated, "key", keys_from=keyed).unionByName(copies.select(*keyed.columns))
         census = census.filter(F.col("copies") == 1).drop("copies").unionByName(copies.select("key", "bytes"))
     return keyed.drop("bytes"), census
 

@@ -160,10 +160,11 @@ def _grouped(signatures: DataFrame, max_distance: int) -> DataFrame:
     rank = F.struct(F.col("document.id").isNull().alias("unnamed"), "document")
     distinct = store(signatures.groupBy("fingerprint").agg(F.min(rank).alias("first")))
     roots = connected_components(link_fingerprints(distinct.rows, distinct.size, max_distance))
-    rooted = lookup_join(distinct.rows, roots.withColumnRenamed("node", "fingerprint"), "fingerprint")
+    rooted = distinct.rows.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))
     keepers = rooted.groupBy("root").agg(F.min("first")["document"].alias("keeper"))
-    return lookup_join(signatures, lookup_join(rooted, keepers, "root").select("fingerprint", "keeper"), "fingerprint")
+    kept_by = lookup_join(rooted, keepers, "root", keys_from=rooted).select("fingerprint", "keeper")
+    return lookup_join(signatures, kept_by, "fingerprint", keys_from=signatures)
 
 
 def _flips(radius: int) -> np.ndarray:

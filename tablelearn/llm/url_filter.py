@@ -93,11 +93,11 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     node = ["verdict", "host"]
     steps = along.unionByName(against)
     shares = steps.groupBy(*node).agg((settings.damping / F.count("*")).alias("share"))
-    steps = materialize(lookup_join(steps, shares, node, "inner"))
+    steps = materialize(lookup_join(steps, shares, node, "inner", keys_from=steps))
 
     waves = [store(seeds.dropna(subset=[*node, "weight"]).groupBy(*node).agg(F.sum("weight").alias("mass")))]
     while not waves[-1].rows.filter(F.col("mass") > settings.tolerance).isEmpty():
-        passed = lookup_join(steps, waves[-1].rows, node, "inner", waves[-1].small)
+        passed = lookup_join(steps, waves[-1].rows, node, "inner", waves[-1].small, keys_from=steps)
         received = passed.groupBy("verdict", F.col("next").alias("host"))
         waves.append(store(received.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))
 
@@ -142,7 +142,7 @@ def judge_urls(
 
     links = materialize(host_links(pages, url, html))
     reputation = host_reputation(links, all_seeds.filter((F.col("weight") > 0) & (F.col("host") != "")), settings)
-    return lookup_join(ruled, reputation, "host").select(
+    return lookup_join(ruled, reputation, "host", keys_from=located).select(
         F.col("id").alias(key),
         "host",
         "path",

@@ -49,7 +49,8 @@ def test_variants_meet_for_just_the_pairs_within_the_distance(spark, distance):
 
 def test_a_dense_group_is_linked_without_listing_its_pairs(spark):
     values = [sum(1 << bit for bit in bits) for bits in combinations(range(63), 2)]
-    edges = link_fingerprints(small_table(spark, zip(values), "fingerprint bigint"), len(values), 4).distinct().collect()
+    table = small_table(spark, zip(values), "fingerprint bigint")
+    edges = link_fingerprints(table, len(values), 4).distinct().collect()
     assert set(smallest_connected(values, edges).values()) == {3}
     assert len(edges) < 40 * len(values)
 
