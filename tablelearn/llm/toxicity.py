@@ -9,6 +9,7 @@ window is a single word, the toxic dictionary is trained on the words that set t
 ordinary one on those words of the ordinary examples that could be mistaken for them.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -25,22 +26,23 @@ from tablelearn.functions.columns import ColumnOrName, column, is_among
 from tablelearn.llm.texts import map_texts, normalised_words, text_or_empty
 from tablelearn.runtime import materialize
 
-# A document is judged by its worst stretch of so many words, which is thinned with so many harmless ones, lest a
-# single word decide a short text.
-STRETCH_WORDS = 500
-PRIOR_WORDS = 50
+# A document is judged by its worst stretch of any length, so harmless text around a passage cannot hide it. Each
+# stretch is thinned with so many harmless words, lest a single one decide.
+PRIOR_WORDS = 200
 
 # A word sets toxic text apart if it, or its first few letters, is so many times as frequent there, and the log
 # likelihood ratio against equal frequencies is at least so large.
-_STEM_CHARS = (4, 5, 6, None)
+_STEM_CHARS = range(4, 9)
 _MIN_RATE_RATIO = 10
 _MIN_EVIDENCE = 10
 
-_SAVINGS_TO_TRY = range(1, 9)
+# One byte can come from how the offset of a match happens to be coded, and a short word cannot save five.
+_SAVINGS_TO_TRY = (2, 3, 4)
+_STEEPNESS = 3
 _CACHED_WORDS = 2**18
-# With a match of at least 7 bytes, the marks around a word let its first four letters count, but no others as few.
-_MIN_MATCH = 7
-_WINDOW = b"<<<%b>"
+# With a match of at least 6 bytes, the marks around a word let four letters count at its ends, but not inside it.
+_MIN_MATCH = 6
+_WINDOW = b"<<%b>>"
 # Without something that is sure to compress, zstandard stores a short input as it is.
 _PADDING = b"\x01" * 32
 
@@ -96,7 +98,7 @@ class ToxicityModel:
             for texts in slices:
                 words = normalised_words(texts)
                 shares = _worst_shares(_savings(words, saving) >= self.min_saving, words)
-                yield pa.array(shares / (shares + self.min_share))
+                yield pa.array(_score(shares, self.min_share))
 
         return map_texts(scores, text, "double")
 
@@ -129,9 +131,9 @@ def fit_toxicity(
         unseen = words.filter(~seen)
         savings = _savings(unseen, _train(words.filter(seen), toxic[seen], settings.dictionary_bytes).saving())
         shares[:, ~seen] = [_worst_shares(savings >= least, unseen) for least in _SAVINGS_TO_TRY]
-    errors, cuts = zip(*(_best_cut(row, toxic, weights) for row in shares))
-    tied = np.flatnonzero(np.isclose(errors, min(errors)))
-    best = tied[(len(tied) - 1) // 2]
+    cuts = [_best_cut(line, toxic, weights) for line in shares]
+    # Several savings may misjudge equally few. The squared error of the scores prefers the widest margin among them.
+    best = np.argmin([weights @ (_score(line, cut) - toxic) ** 2 for line, cut in zip(shares, cuts)])
     return ToxicityModel(_train(words, toxic, settings.dictionary_bytes), _SAVINGS_TO_TRY[best], cuts[best])
 
 
@@ -142,8 +144,11 @@ def _sample(
     known = labels.select(column(key).alias("id"), column(label).cast("boolean").alias("toxic")).dropna()
     known = materialize(known.groupBy("id").agg(F.max("toxic").alias("toxic")))
     totals = dict(sorted(known.groupBy("toxic").count().collect()))
-    in_order = {toxic: known.filter(F.col("toxic") == toxic).orderBy(F.xxhash64("id"), "id") for toxic in totals}
-    drawn = {row.id: row.toxic for rows in in_order.values() for row in rows.take(settings.max_examples)}
+    lot, drawn = F.xxhash64("id") / 2.0**64 + 0.5, {}
+    for toxic, total in totals.items():
+        # Only ids with a fair chance are ranked, so the tasks together return few more than are wanted.
+        hopeful = known.filter((F.col("toxic") == toxic) & (lot <= (2 * settings.max_examples + 100) / total))
+        drawn |= dict(hopeful.orderBy(lot, "id").take(settings.max_examples))
 
     found = docs.filter(is_among(key, drawn)).groupBy(column(key).alias("id"))
     examples = materialize(found.agg(F.max(F.make_valid_utf8(text_or_empty(text))).alias("text")))
@@ -183,15 +188,20 @@ def _distinct_uses(codes: np.ndarray, size: int) -> np.ndarray:
 
 def _telling_words(vocabulary: pa.Array, toxic_uses: np.ndarray, ordinary_uses: np.ndarray) -> np.ndarray:
     """Which words set toxic text apart. If the sample is too small to tell, all that only toxic text has."""
-    telling = np.zeros(len(vocabulary), bool)
     totals = np.maximum([[toxic_uses.sum()], [ordinary_uses.sum()]], 1)
-    for chars in _STEM_CHARS:
-        stem = pc.utf8_slice_codeunits(vocabulary, 0, chars).dictionary_encode().indices.to_numpy()
-        uses = np.array([np.bincount(stem, toxic_uses), np.bincount(stem, ordinary_uses)])
+
+    def stand_out(uses: np.ndarray, min_evidence: float) -> np.ndarray:
         lift = (uses / totals) / (np.maximum(uses.sum(axis=0), 1) / totals.sum())
         evidence = (uses * np.log(np.where(uses > 0, lift, 1))).sum(axis=0)
-        telling |= ((lift[0] >= _MIN_RATE_RATIO * lift[1]) & (evidence >= _MIN_EVIDENCE))[stem]
-    return (toxic_uses / totals[0] > ordinary_uses / totals[1]) & (telling if telling.any() else ordinary_uses == 0)
+        return (lift[0] > _MIN_RATE_RATIO * lift[1]) & (evidence >= min_evidence)
+
+    uses, lengths = np.array([toxic_uses, ordinary_uses]), pc.utf8_length(vocabulary).to_numpy()
+    telling = stand_out(uses, _MIN_EVIDENCE)
+    for chars in _STEM_CHARS:
+        longer = lengths > chars
+        stem = pc.utf8_slice_codeunits(vocabulary.filter(longer), 0, chars).dictionary_encode().indices.to_numpy()
+        telling[longer] |= stand_out(np.array([np.bincount(stem, line[longer]) for line in uses]), _MIN_EVIDENCE)[stem]
+    return stand_out(uses, 0) & (telling if telling.any() else ordinary_uses == 0)
 
 
 def _dictionary(words: Sequence[bytes], size: int) -> bytes:
@@ -208,9 +218,9 @@ def _shortener(content: bytes) -> Callable[[bytes], int]:
 
     Only the dictionary's content is used. Its entropy tables would make lengths differ where nothing matches.
     """
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_DFAST, min_match=_MIN_MATCH, window_log=20, hash_log=17, chain_log=17, search_log=1
-    )
+    # Many words begin alike, and the faster strategies would try only one of them.
+    search = {"strategy": zstandard.STRATEGY_BTLAZY2, "search_log": 6, "hash_log": 17, "chain_log": 18}
+    parameters = zstandard.ZstdCompressionParameters(min_match=_MIN_MATCH, window_log=20, **search)
     dictionary = zstandard.ZstdCompressionDict(bytes(8) + content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
@@ -227,20 +237,22 @@ def _savings(words: pa.ListArray, saving: Callable[[bytes], int]) -> np.ndarray:
 
 
 def _worst_shares(toxic_windows: np.ndarray, words: pa.ListArray) -> np.ndarray:
-    """For each text, the share of toxic windows in the stretch that has most of them."""
-    bounds, places = words.offsets.to_numpy(), np.flatnonzero(toxic_windows)
-    rows = np.searchsorted(bounds, places, "right") - 1
-    in_stretch = np.searchsorted(places, np.minimum(places + STRETCH_WORDS, bounds[rows + 1])) - np.arange(len(places))
-    most = np.zeros(len(words))
-    np.maximum.at(most, rows, in_stretch)
-    return most / (np.minimum(np.diff(bounds), STRETCH_WORDS) + PRIOR_WORDS)
+    """For each text, the highest share of toxic windows in a stretch. Those tried hold 1, 2, 3, 5, 8, ... of them."""
+    places, worst, count = np.flatnonzero(toxic_windows), np.zeros(len(words)), 1
+    rows = np.searchsorted(words.offsets.to_numpy(), places, "right") - 1
+    while count <= len(places):
+        first = np.flatnonzero(rows[: len(rows) - count + 1] == rows[count - 1 :])
+        np.maximum.at(worst, rows[first], count / (places[first + count - 1] - places[first] + 1 + PRIOR_WORDS))
+        count = math.ceil(1.5 * count)
+    return worst
+
+
+def _score(shares: np.ndarray, cut: float) -> np.ndarray:
+    return shares**_STEEPNESS / (shares**_STEEPNESS + cut**_STEEPNESS)
 
 
-def _best_cut(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """The least weight of misjudged examples, and the lowest threshold, midway between two shares, that gives it."""
+def _best_cut(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
+    """The lowest threshold, midway between two shares, that misjudges the least weight of examples."""
     levels, level = np.unique(shares, return_inverse=True)
-    missed = np.cumsum(np.bincount(level, weights * toxic))
-    spared = np.cumsum(np.bincount(level, weights * ~toxic))
-    errors = missed + spared[-1] - spared
-    best = np.argmin(errors)
-    return float(errors[best]), float(np.append(levels, 1.0)[best : best + 2].mean())
+    best = np.argmin(np.cumsum(np.bincount(level, np.where(toxic, weights, -weights)))[: max(1, len(levels) - 1)])
+    return float(np.append(levels, 1.0)[best : best + 2].mean())
