@@ -25,6 +25,8 @@ from tablelearn.runtime import materialize, small_table
 # The templates are broadcast. All published licenses together have fewer words than this.
 MAX_TEMPLATE_WORDS = 2_000_000
 
+# The grams of a long text are built so many at a time.
+_CHUNK = 2**15
 _SPANS = "array<struct<start: bigint, end: bigint, template: int, label: string, similarity: double>>"
 _SPAN = pa.struct(
     {"start": pa.int64(), "end": pa.int64(), "template": pa.int32(), "label": pa.string(), "similarity": pa.float64()}
@@ -78,10 +80,12 @@ def _edit_budget(words: int, min_similarity: float) -> int:
 
 def _grams(rows: DataFrame, gram_words: int) -> DataFrame:
     """In place of ``words``, a row for the ``position``, ``gram`` and ``hash`` of each run; nulls if there is none."""
-    runs = F.greatest(F.array_size("words") - gram_words + 1, F.lit(0))
-    shifted = F.arrays_zip(*[F.slice("words", shift + 1, runs) for shift in range(gram_words)])
-    grams = rows.select("*", F.posexplode_outer(shifted).alias("position", "gram")).drop("words")
-    return grams.withColumn("hash", F.xxhash64("gram"))
+    runs, first = F.greatest(F.array_size("words") - gram_words + 1, F.lit(0)), F.col("first")
+    chunks = rows.withColumn("first", F.explode(F.sequence(F.lit(0), F.greatest(runs - 1, F.lit(0)), F.lit(_CHUNK))))
+    length = F.least(runs - first, F.lit(_CHUNK))
+    shifted = F.arrays_zip(*[F.slice("words", first + shift + 1, length) for shift in range(gram_words)])
+    grams = chunks.select("*", F.posexplode_outer(shifted).alias("position", "gram"))
+    return grams.withColumns({"position": first + F.col("position"), "hash": F.xxhash64("gram")}).drop("words", "first")
 
 
 def _bands(hits: DataFrame, budgets: Sequence[int]) -> DataFrame:
