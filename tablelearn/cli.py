@@ -4,7 +4,7 @@ import argparse
 import ast
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,30 +13,31 @@ from tablelearn.plans import darts, embeddings, flowers, games, incomes, leads,
 from tablelearn.session import build_session
 from tablelearn.sources.outputs import publish
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: getattr(package, name)
     for package in (leads, incomes, darts, stairs, flowers, titles, games, embeddings, streaming)
     for name in package.__all__
 }
 
 
-def run_job(spark: SparkSession, name: str, input_dir: str, output_dir: str, **options: object) -> DataFrame:
+def run_job(spark: SparkSession, job: Job, input_dir: str, output_dir: str, **options: object) -> DataFrame:
     """Run a job. Its reports are published in ``output_dir`` and its main result in the subfolder ``result``."""
-    job = JOBS[name]
     if "output_dir" in inspect.signature(job).parameters:
         options["output_dir"] = output_dir
     result = job(spark, input_dir, **options)
     with publish(spark, f"{output_dir}/result") as run:
-        return run.table(name, result)
+        return run.table(job.__name__, result)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Parse the command line and act on it."""
     parser = argparse.ArgumentParser(prog="tablelearn", description="Supervised learning on large tables.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="describe every job")
     run = commands.add_parser("run", help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("input_dir")
     run.add_argument("output_dir")
     run.add_argument("options", nargs="*", type=_option, metavar="name=value", help="further parameters of the job")
@@ -44,12 +45,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     given = parser.parse_args(arguments)
 
     if given.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
     else:
         logging.basicConfig(format="%(asctime)s %(message)s")
         logging.getLogger("tablelearn").setLevel(logging.INFO)
-        run_job(build_session(given.local), given.job, given.input_dir, given.output_dir, **dict(given.options)).show()
+        spark = build_session(given.local)
+        run_job(spark, jobs[given.job], given.input_dir, given.output_dir, **dict(given.options)).show()
 
 
 def _option(text: str) -> tuple[str, object]:
