@@ -38,7 +38,8 @@ _MIN_EVIDENCE = 10
 
 # One byte can come from how the offset of a match happens to be coded, and a short word cannot save five.
 _SAVINGS_TO_TRY = (2, 3, 4)
-_STEEPNESS = 3
+_SHARES_TO_TRY = np.geomspace(0.5 / PRIOR_WORDS, 0.5, 100).tolist()
+_STEEPNESS = 6
 _CACHED_WORDS = 2**18
 # With a match of at least 6 bytes, the marks around a word let four letters count at its ends, but not inside it.
 _MIN_MATCH = 6
@@ -131,10 +132,13 @@ def fit_toxicity(
         unseen = words.filter(~seen)
         savings = _savings(unseen, _train(words.filter(seen), toxic[seen], settings.dictionary_bytes).saving())
         shares[:, ~seen] = [_worst_shares(savings >= least, unseen) for least in _SAVINGS_TO_TRY]
-    cuts = [_best_cut(line, toxic, weights) for line in shares]
-    # Several savings may misjudge equally few. The squared error of the scores prefers the widest margin among them.
-    best = np.argmin([weights @ (_score(line, cut) - toxic) ** 2 for line, cut in zip(shares, cuts)])
-    return ToxicityModel(_train(words, toxic, settings.dictionary_bytes), _SAVINGS_TO_TRY[best], cuts[best])
+    # Unlike the number of misjudged examples, the squared error of the scores prefers thresholds with a wide margin.
+    _, min_saving, min_share = min(
+        (weights @ (_score(line, cut) - toxic) ** 2, saving, cut)
+        for saving, line in zip(_SAVINGS_TO_TRY, shares)
+        for cut in _SHARES_TO_TRY
+    )
+    return ToxicityModel(_train(words, toxic, settings.dictionary_bytes), min_saving, min_share)
 
 
 def _sample(
@@ -249,10 +253,3 @@ def _worst_shares(toxic_windows: np.ndarray, words: pa.ListArray) -> np.ndarray:
 
 def _score(shares: np.ndarray, cut: float) -> np.ndarray:
     return shares**_STEEPNESS / (shares**_STEEPNESS + cut**_STEEPNESS)
-
-
-def _best_cut(shares: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> float:
-    """The lowest threshold, midway between two shares, that misjudges the least weight of examples."""
-    levels, level = np.unique(shares, return_inverse=True)
-    best = np.argmin(np.cumsum(np.bincount(level, np.where(toxic, weights, -weights)))[: max(1, len(levels) - 1)])
-    return float(np.append(levels, 1.0)[best : best + 2].mean())
