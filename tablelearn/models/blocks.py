@@ -1,18 +1,19 @@
 """Training rows cached on the executors as numpy blocks, for fits that take many passes.
 
 A pass runs a kernel on every block and adds the results up with Spark's tree aggregation, as MLlib's optimisers do.
-The blocks are an RDD, so that no query is planned for a pass, and its request is broadcast with the task. Results
-travel as plain tuples, without any class definition.
+The blocks are an RDD, so that no query is planned for a pass. A kernel is broadcast once, and only the request goes
+with each task. Results travel as plain tuples, without any class definition.
 """
 
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, cloudpickle
+from pyspark import Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from tablelearn.functions.columns import ColumnOrName, columns
@@ -73,6 +74,7 @@ class Blocks:
 
         self._stored = materialize(laid_out.mapInArrow(packed, "block binary"))
         self._cached = self._stored.rdd.map(lambda row: pickle.loads(row.block)).persist(_CACHE)
+        self._broadcasts: dict[tuple, Broadcast] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -81,36 +83,37 @@ class Blocks:
         self.release()
 
     def release(self) -> None:
-        """Free the cache."""
-        self._cached.unpersist()
+        """Free the executors' memory."""
+        for held in (self._cached, *self._broadcasts.values()):
+            held.unpersist()
 
     def aggregate(self, kernel: Kernel, request: Any, merge: Merge = add_up) -> tuple:
         """Run one pass: ``kernel(block, request)`` on every block, with the results merged into one."""
-
-        def scan(blocks: Iterable) -> list[tuple]:
-            results = [kernel(block, request) for block in blocks]
-            return [tuple(merge(results, request, True))] if results else []
-
+        steps = self._broadcast(kernel, merge)
+        results = self._cached.mapPartitions(lambda blocks: _scanned(steps, list(blocks), request))
         depth = math.ceil(math.log(self._tasks, FAN_IN))
-        return self._cached.mapPartitions(scan).treeReduce(lambda *two: tuple(merge(two, request, False)), depth)
+        return results.treeReduce(lambda *two: _merged(steps, two, request), depth)
 
     def aggregate_each(self, kernel: Kernel, requests: Sequence, merge: Merge, conclude: Kernel) -> list[tuple]:
         """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
+        steps = self._broadcast(kernel, merge, conclude)
         salts = 1 if self._tasks <= FAN_IN else math.ceil(math.sqrt(self._tasks))
 
         def scan(task: int, blocks: Iterable) -> Iterator[tuple]:
             held = list(blocks)
-            for number, request in enumerate(requests if held else []):
-                sums = tuple(merge([kernel(block, request) for block in held], request, True))
-                yield number * salts + task % salts, (number, sums)
+            for number, request in enumerate(requests):
+                yield from ((number * salts + task % salts, (number, sums)) for sums in _scanned(steps, held, request))
 
         def combine(one: tuple, other: tuple) -> tuple:
-            return one[0], tuple(merge([one[1], other[1]], requests[one[0]], False))
+            return one[0], _merged(steps, [one[1], other[1]], requests[one[0]])
+
+        def answer(result: tuple) -> tuple:
+            return result[0], tuple(steps.value["conclude"](result[1], requests[result[0]]))
 
         merged = self._cached.mapPartitionsWithIndex(scan).reduceByKey(combine, len(requests) * salts).values()
         if salts > 1:
             merged = merged.keyBy(lambda result: result[0]).reduceByKey(combine, len(requests)).values()
-        answers = merged.map(lambda result: (result[0], tuple(conclude(result[1], requests[result[0]])))).collectAsMap()
+        answers = merged.map(answer).collectAsMap()
         return [answers[number] for number in range(len(requests))]
 
     def update(self, compute: Callable[[Any], Any], attach: Callable[[Any, Any], Any]) -> None:
@@ -123,7 +126,7 @@ class Blocks:
         updated = self._stored.rdd.zip(state).map(lambda pair: attach(pickle.loads(pair[0].block), pair[1]))
         updated.persist(_CACHE).count()
         state.unpersist()
-        self.release()
+        self._cached.unpersist()
         self._cached = updated
 
     def to_rows(self, unpack: Callable[[Any], pa.RecordBatch], schema: str) -> DataFrame:
@@ -134,6 +137,32 @@ class Blocks:
 
         return self._stored.mapInArrow(unpacked, schema)
 
+    def _broadcast(self, *steps: Callable) -> Broadcast:
+        if steps not in self._broadcasts:
+            named = dict(zip(("kernel", "merge", "conclude"), steps))
+            self._broadcasts[steps] = self._cached.context.broadcast(_WithItsCode(named))
+        return self._broadcasts[steps]
+
+
+@dataclass(frozen=True)
+class _WithItsCode:
+    """Arrives as ``content``, even on executors that do not have this package."""
+
+    content: Any
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (cloudpickle.dumps(self.content),)
+
+
+def _scanned(steps: Broadcast, blocks: list, request: Any) -> list[tuple]:
+    """The result of a task's blocks, if it has any."""
+    results = [steps.value["kernel"](block, request) for block in blocks]
+    return [_merged(steps, results, request, consecutive=True)] if results else []
+
+
+def _merged(steps: Broadcast, results: Sequence, request: Any, consecutive: bool = False) -> tuple:
+    return tuple(steps.value["merge"](results, request, consecutive))
+
 
 def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     pending: list[pa.RecordBatch] = []

@@ -8,13 +8,14 @@ and loading builds nothing but those classes.
 import dataclasses
 import json
 from collections.abc import Callable, Mapping
+from functools import partial
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablelearn.runtime import Stored, within_broadcast_limit
+from tablelearn.runtime import Stored, concurrently, within_broadcast_limit
 from tablelearn.sources.filesystem import read_text, write_text
 from tablelearn.sources.outputs import Run
 
@@ -57,6 +58,12 @@ def save_model(spark: SparkSession, model: object, path: str) -> None:
     write_text(spark, f"{path}/{_DESCRIPTION}", description)
 
 
+def publish_with_models(run: Run, models: Mapping[str, object], **tables: Any) -> dict[str, DataFrame]:
+    """``run.tables(**tables)``, while each of the models is saved in the run under its name."""
+    saves = [partial(save_model, run.spark, model, f"{run.folder}/{name}") for name, model in models.items()]
+    return concurrently(run.spark, partial(run.tables, **tables), *saves)[0]
+
+
 def load_model(spark: SparkSession, path: str) -> Any:
     """Read a model written by :func:`save_model`. The module of its class must have been imported."""
 

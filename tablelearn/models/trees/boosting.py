@@ -249,7 +249,7 @@ def _trainer(
     candidates = max(1, int(settings.column_sample * features)) if settings.column_sample < 1 else None
     weight = max(settings.min_child_weight, precision)
     rule = SplitRule(settings.max_depth, weight, settings.l2, candidates, l1=settings.l1, min_gain=settings.min_gain)
-    min_task_rows = math.ceil(_MIN_TASK_ROWS / settings.classes)
+    min_task_rows = math.ceil(_MIN_TASK_ROWS / (settings.classes * math.sqrt(folds + 1)))
     return TreeTrainer(rows, space, rule, gradients, min_task_rows)
 
 

@@ -8,6 +8,8 @@ from tablelearn.models.persistence import saveable
 
 _FIELDS = ("tree", "depth", "seed", "sums", "left", "column", "low", "high", "gain", "widened")
 _SHALLOW_DEPTH = 5
+# Moving one row down one node costs about as much as testing so many values of a whole column.
+_TESTS_PER_STEP = 10
 
 
 @saveable("set of nodes")
@@ -109,17 +111,25 @@ def descend(nodes: Nodes, values: np.ndarray, row: np.ndarray, node: np.ndarray)
     return leaf
 
 
+def descend_from_roots(nodes: Nodes, values: np.ndarray, row: np.ndarray, tree: np.ndarray) -> np.ndarray:
+    """:func:`descend`, but by whole columns where the trees are so small that this is cheaper."""
+    if len(nodes.members) or len(nodes.left) * values.shape[1] > _TESTS_PER_STEP * len(row) * nodes.depth.max():
+        return descend(nodes, values, row, tree)
+    return descend_all(nodes, values, tree.max() + 1).ravel().take(tree * values.shape[1] + row)
+
+
 def descend_all(nodes: Nodes, values: np.ndarray, trees: int) -> np.ndarray:
     """The leaf of every row in each of the first ``trees`` trees, as a matrix with one line per tree."""
     if len(nodes.members) or nodes.depth.max() > _SHALLOW_DEPTH:
         root, row = np.indices((trees, values.shape[1])).reshape(2, -1)
         return descend(nodes, values, row, root).reshape(trees, -1)
+    narrow = np.min_scalar_type(-len(nodes.left)).type
 
     # In shallow trees, testing every split on whole columns is far cheaper than following each row's own path.
     def leaves_below(node: int) -> np.ndarray:
         left, line = nodes.left[node], values[nodes.column[node]]
         if left < 0:
-            return np.int32(node)
+            return narrow(node)
         on_right = leaves_below(left + 1)
         return on_right + ((line >= nodes.low[node]) & (line <= nodes.high[node])) * (leaves_below(left) - on_right)
 

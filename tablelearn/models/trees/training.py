@@ -17,8 +17,8 @@ from tablelearn.functions.columns import column
 from tablelearn.models.blocks import BLOCK_ROWS, Blocks, Kernel, Merge
 from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace, Layout, input_values
 from tablelearn.models.trees.frontier import Choice, Frontier
-from tablelearn.models.trees.nodes import Nodes, descend
-from tablelearn.models.trees.splits import Histogram, SplitRule, add_by_key
+from tablelearn.models.trees.nodes import Nodes, descend_from_roots
+from tablelearn.models.trees.splits import Histogram, SplitRule
 from tablelearn.models.trees.thresholds import (
     CODES,
     FineCells,
@@ -206,7 +206,7 @@ class _HistogramPass:
         """The block's entries in the leaves asked about, with the position of the leaf in place of the tree."""
         trees = np.unique(request.nodes.tree[request.leaves])
         tree, pattern, sums, figures = self.objective.entries(block, trees, request.context)
-        position = self.frontier(request).positions(descend(request.nodes, block.values, pattern, tree))
+        position = self.frontier(request).positions(descend_from_roots(request.nodes, block.values, pattern, tree))
         inside = np.flatnonzero(position >= 0) if (position < 0).any() else slice(None)
         return position[inside], pattern[inside], [line[inside] for line in sums], figures
 
@@ -221,8 +221,13 @@ def _merged_finely(parts: list[FineCells], _request: _Request, _consecutive: boo
 
 
 def _merged(pieces: Sequence[Histogram]) -> Histogram:
-    keys, sums = zip(*pieces)
-    return pieces[0] if len(pieces) == 1 else add_by_key(np.concatenate(keys), np.hstack(sums))
+    if len(pieces) == 1:
+        return pieces[0]
+    keys, sums = map(np.hstack, zip(*pieces))
+    # The keys of each piece are in order already, which a stable sort makes use of.
+    order = np.argsort(keys, kind="stable")
+    first = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[first]], np.add.reduceat(sums.take(order, axis=1), first, axis=1)
 
 
 def _patterns(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelearn.models.persistence import save_model
+from tablelearn.models.persistence import publish_with_models
 from tablelearn.models.trees.features import FeatureSpace, TreeFeatures
 from tablelearn.models.trees.forest import Forest, ForestSettings, fit_forest
 from tablelearn.operators.encoding import LevelDictionary
@@ -51,8 +51,9 @@ def predict_games_forest(spark: SparkSession, input_dir: str, output_dir: str |
     forest, explained = _fit_both(fitted, space)
     games = space.dictionary.encode(games, "opponent", "known_opponent")
     with publish(spark, output_dir) as run:
-        save_model(spark, forest, f"{run.folder}/model")
-        return run.tables(
+        return publish_with_models(
+            run,
+            {"model": forest},
             predictions=lambda: _predictions(forest.predict(games), "vote_share", [*NUMBERS, "known_opponent"]),
             out_of_bag_confusion=lambda: _confusion(_out_of_bag(forest, fitted)),
             second_tree=lambda: forest.node_table(tree_no=2),
@@ -71,8 +72,9 @@ def predict_games_forest_one_hot(spark: SparkSession, input_dir: str, output_dir
     fitted, space = _training_set(games, ONE_HOT_FEATURES)
     forest, explained = _fit_both(fitted, space)
     with publish(spark, output_dir) as run:
-        save_model(spark, forest, f"{run.folder}/model")
-        return run.tables(
+        return publish_with_models(
+            run,
+            {"model": forest},
             predictions=lambda: _predictions(forest.predict(games), "probability", NUMBERS),
             second_tree_importance=lambda: forest.impurity_importance(tree_no=2),
             impurity_importance=explained.impurity_importance,
