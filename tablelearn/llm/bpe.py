@@ -65,19 +65,29 @@ class BytePairTokenizer:
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that the ids stand for. They are null if the array is, or if it holds a null or an unknown id."""
-        spellings = dict(zip(self.ranks.values(), self.ranks))
-        tokens = pa.array([spellings.get(rank) for rank in range(max(spellings) + 1)], pa.binary())
 
         def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = _tokens_by_id(self.ranks)
             for batch in batches:
                 for rows in slices(batch, pc.list_value_length(batch), SLICE_BYTES // _ID_BYTES):
-                    flat, lengths = rows.flatten(), pc.list_value_length(rows).fill_null(0).to_numpy()
-                    known = pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(tokens))), flat, None)
-                    spelled = pa.ListArray.from_arrays(offsets_of(lengths), tokens.take(known), mask=rows.is_null())
-                    yield pc.binary_join(spelled, b"")
+                    yield _decoded(rows, tokens)
 
         return F.arrow_udf(decode_all, "binary")(column(ids))
 
+    def round_trip(self, text: ColumnOrName, packed: bool = False) -> Column:
+        """The ``ids`` of a text and the bytes ``decoded`` from them, in one Python worker per task instead of two.
+
+        If ``packed``, the ids are given as the bytes of little-endian 32-bit numbers.
+        """
+
+        def both_ways(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = _tokens_by_id(self.ranks)
+            for rows in map(_Encoder(self.ranks).encode_all, parts):
+                ids = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in rows]) if packed else rows
+                yield pa.StructArray.from_arrays([ids, _decoded(rows, tokens)], ["ids", "decoded"])
+
+        return map_texts(both_ways, text, f"struct<ids: {'binary' if packed else 'array<int>'}, decoded: binary>")
+
     def edit(self, ids: ColumnOrName, start: Column, end: Column, replacement: ColumnOrName) -> Column:
         """The ids of the text that ``ids`` encode, once its code points from ``start`` up to ``end`` are replaced.
 
@@ -116,34 +126,34 @@ class PrefixTable:
         self.beginnings = {token[:end]: _NO_TOKEN for token in ranks for end in range(1, len(token))} | dict(ranks)
         self.fits, self.merges = lru_cache(_CACHED_PAIRS)(self._fits), cache(self._merges)
         self.data = b""
-        # By the length of the prefix: its last token, where that starts, and where the longest token could start.
-        self.entries = [(_NO_TOKEN, 0, 0)]
+        # By the length of the prefix: its last token, and the earliest place where a token that is under way starts.
+        self.last, self.reach = array("i", [_NO_TOKEN]), array("i", [0])
 
     def truncate(self, length: int) -> None:
         """Keep only the first bytes."""
         self.data = self.data[:length]
-        del self.entries[length + 1 :]
+        del self.last[length + 1 :], self.reach[length + 1 :]
 
     def append(self, more: bytes) -> None:
         """Add bytes at the end."""
         self.data += more
-        data, entries, beginnings, fits = self.data, self.entries, self.beginnings, self.fits
-        reach = entries[-1][2]
-        for end in range(len(entries), len(data) + 1):
+        data, last, reach, beginnings, fits = self.data, self.last, self.reach[-1], self.beginnings, self.fits
+        for end in range(len(last), len(data) + 1):
             while (token := beginnings.get(data[reach:end])) is None:
                 reach += 1
             start = reach
-            while token == _NO_TOKEN or not fits(entries[start][0], token):
+            while token == _NO_TOKEN or not fits(last[start], token):
                 start += 1
                 token = beginnings.get(data[start:end], _NO_TOKEN)
-            entries.append((token, start, reach))
+            last.append(token)
+            self.reach.append(reach)
 
     def tokens(self) -> list[int]:
         """The encoding of all the bytes."""
         found, end = [], len(self.data)
         while end:
-            token, end, _ = self.entries[end]
-            found.append(token)
+            found.append(token := self.last[end])
+            end -= len(self.spellings[token])
         return found[::-1]
 
     def _fits(self, before: int, token: int) -> bool:
@@ -228,3 +238,14 @@ def _id_lists(packed: Iterable[bytes]) -> pa.ListArray:
     rows = list(packed)
     ids = np.frombuffer(b"".join(rows), np.int32)
     return pa.ListArray.from_arrays(offsets_of([len(row) // _ID_BYTES for row in rows]), ids)
+
+
+def _tokens_by_id(ranks: Mapping[bytes, int]) -> pa.Array:
+    spellings = dict(zip(ranks.values(), ranks))
+    return pa.array([spellings.get(rank) for rank in range(max(spellings) + 1)], pa.binary())
+
+
+def _decoded(rows: pa.ListArray, tokens: pa.Array) -> pa.Array:
+    ids, lengths = rows.flatten(), pc.list_value_length(rows).fill_null(0).to_numpy()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    return pc.binary_join(pa.ListArray.from_arrays(offsets_of(lengths), tokens.take(known), mask=rows.is_null()), b"")

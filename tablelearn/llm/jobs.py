@@ -1,10 +1,8 @@
 """Ready-made reports: each applies one operator to a whole table of an input folder and gives a row per input row."""
 
-import hashlib
 import os
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,13 +61,13 @@ def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def token_report(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, a checksum of its ids, and a checksum of what they decode to."""
-    tokenizer = load_tokenizer(tokenizer_dir)
-    encoded = _spread_documents(spark, input_dir).select("doc_id", tokenizer.encode("text").alias("ids"))
-    return encoded.select(
+    trip = load_tokenizer(tokenizer_dir).round_trip("text", packed=True).alias("trip")
+    coded = _spread_documents(spark, input_dir).select("doc_id", trip)
+    return coded.select(
         "doc_id",
-        _count(F.col("ids")).alias("n_tokens"),
-        F.arrow_udf(_checksums, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("trip.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -168,8 +166,3 @@ def _is_held_out() -> Column:
 
 def _count(values: Column) -> Column:
     return F.array_size(values).cast("bigint")
-
-
-def _checksums(ids: pa.Array) -> pa.Array:
-    """The SHA-256 of each row's ids as little-endian 32-bit integers."""
-    return pa.array([hashlib.sha256(row.values.to_numpy().astype("<u4")).hexdigest() for row in ids], pa.string())
