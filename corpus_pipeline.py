@@ -13,6 +13,7 @@ from tablelearn.llm.decontamination import drop_contaminated
 from tablelearn.llm.jobs import load_tokenizer, toxicity_model
 from tablelearn.llm.line_dedup import drop_repeated_lines
 from tablelearn.llm.simhash import drop_near_duplicates
+from tablelearn.llm.texts import text_or_empty
 from tablelearn.runtime import spread_few_files
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import read_table
@@ -44,9 +45,18 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, or replace them. Null and empty texts have no tokens."""
-    encoded = spread_few_files(docs, "doc_id").withColumn("token_ids", load_tokenizer().encode("text"))
-    return encoded.withColumn("n_tokens", F.array_size("token_ids").cast("bigint"))
+    """Add or replace ``token_ids``, ``n_tokens`` and ``decodes_back``, which tells whether the ids give the text again.
+
+    Every row stays. Null and empty texts have no tokens.
+    """
+    name = unused_name("trip", docs.columns)
+    coded, trip = spread_few_files(docs, "doc_id").withColumn(name, load_tokenizer().round_trip("text")), F.col(name)
+    added = {
+        "token_ids": trip["ids"],
+        "n_tokens": F.array_size(trip["ids"]).cast("bigint"),
+        "decodes_back": trip["decoded"] == text_or_empty("text").cast("binary"),
+    }
+    return coded.withColumns(added).drop(name)
 
 
 STAGES = [
