@@ -145,6 +145,19 @@ def shard_report(
     )
 
 
+REPORTS = (
+    near_duplicate_report,
+    license_report,
+    token_report,
+    url_report,
+    secret_report,
+    toxicity_report,
+    contamination_report,
+    repeated_line_report,
+    shard_report,
+)
+
+
 def toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
     """The model that the labelled documents of an input folder teach, without those that are held out."""
     labels = read_table(spark, input_dir, LABELS).filter(~_is_held_out())
