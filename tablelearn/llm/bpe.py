@@ -228,7 +228,8 @@ def _cut_before_words(texts: pa.Array) -> pa.ListArray:
     data, bounds = np.frombuffer(b"".join(encoded), np.uint8), offsets_of(list(map(len, encoded)))
     spaces, is_cut = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
     is_cut[spaces] = ~np.isin(data[spaces + 1], np.frombuffer(_SPACE_LEADS, np.uint8))
-    is_cut[bounds] = True
+    # A space that ends a text starts no word, whatever the next text begins with.
+    is_cut[bounds - 1], is_cut[bounds] = False, True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     parts = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
     return pa.ListArray.from_arrays(np.searchsorted(cuts, bounds), parts)

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+from itertools import product
 
 import pytest
 import tiktoken
@@ -51,6 +52,14 @@ def test_awkward_and_very_long_pieces_are_encoded_exactly(spark, tokenizer, expe
     assert [row[0] for row in encoded.collect()] == [expected_ids(text or "") for text in texts]
 
 
+def test_runs_of_white_space_are_cut_alike_whatever_the_next_row_holds(spark):
+    runs = [bytes(run) for length in (2, 3) for run in product(b" \n", repeat=length)]
+    ranks = {token: rank for rank, token in enumerate([*(bytes([byte]) for byte in range(256)), *runs, b" a"])}
+    texts = ["".join(letters) for length in range(6) for letters in product(" \na", repeat=length)]
+    encoded = small_table(spark, zip(texts), "text string").select(BytePairTokenizer(ranks).encode("text"))
+    assert [row[0] for row in encoded.collect()] == list(map(library(ranks).encode_ordinary, texts))
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.text("abc"), st.text("abc"), st.integers(0, 9))
 def test_the_prefix_table_follows_cuts_and_appends_under_any_ranks(tokens, first, second, cut):
