@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column, unused_name
-from tablelearn.runtime import store
 from tablelearn.sources.tables import Table
 
 DOCUMENTS = Table(
@@ -28,9 +27,8 @@ def document_key(key: str, text: str) -> Column:
 def join_by_document(docs: DataFrame, results: DataFrame, how: str, key: str, text: str) -> DataFrame:
     """Join documents with a narrow table that has at most one row for each :func:`document_key`, its first column.
 
-    The table is measured and broadcast if it is small. Otherwise the texts are shuffled once, but never sorted.
+    Such a table grows with the corpus, so it is never broadcast. The texts are shuffled once, but not sorted.
     """
     name = unused_name("document", docs.columns + results.columns[1:])
-    stored = store(results.withColumnRenamed(results.columns[0], name))
-    narrow = stored.rows.hint("broadcast" if stored.small else "shuffle_hash")
+    narrow = results.withColumnRenamed(results.columns[0], name).hint("shuffle_hash")
     return docs.withColumn(name, document_key(key, text)).join(narrow, name, how).drop(name)
