@@ -11,8 +11,7 @@ from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache, lru_cache
-from itertools import chain, pairwise
-from os.path import commonprefix
+from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
 
@@ -34,7 +33,7 @@ _WORD_START = r" \S"
 _SPACE_LEADS = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
 _ID_BYTES = 4
-_CACHED_PIECES = 2**19
+_CACHED_TEXTS, _CACHED_CHARS = 2**20, 64
 _CACHED_PAIRS = 2**18
 _NO_TOKEN = 2**31 - 1
 
@@ -127,7 +126,7 @@ class PrefixTable:
         self.fits, self.merges = lru_cache(_CACHED_PAIRS)(self._fits), cache(self._merges)
         self.data = b""
         # By the length of the prefix: its last token, and the earliest place where a token that is under way starts.
-        self.last, self.reach = array("i", [_NO_TOKEN]), array("i", [0])
+        self.last, self.reach = [_NO_TOKEN], array("i", [0])
 
     def truncate(self, length: int) -> None:
         """Keep only the first bytes."""
@@ -182,17 +181,28 @@ class PrefixTable:
             parts[place : place + 2] = [self.spellings[best]]
 
 
-class _Encoder:
-    """What one task needs to encode texts. Ids are passed around packed, and recent pieces are remembered."""
+class _Encoder(dict):
+    """What one task needs to encode texts. It maps any text to its packed ids, and remembers the short ones."""
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self.table, self.split = PrefixTable(ranks), regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, bytes] = {}
+
+    def __missing__(self, text: str) -> bytes:
+        pieces = self.split(text)
+        packed = self._piece(text.encode()) if len(pieces) == 1 else b"".join(map(self.__getitem__, pieces))
+        if len(self) >= _CACHED_TEXTS:
+            self.clear()
+        if len(text) <= _CACHED_CHARS:
+            self[text] = packed
+        return packed
 
     def encode_all(self, texts: pa.Array) -> pa.ListArray:
         words = _cut_before_words(texts)
         coded = words.flatten().dictionary_encode()
-        packed = pa.array(self._packed(coded.dictionary.to_pylist()), pa.binary()).take(coded.indices)
+        # In sorted order a word shares most of its prefixes with the one before, which are still in the table.
+        order = pc.sort_indices(coded.dictionary).to_numpy()
+        distinct = pa.array(list(map(self.__getitem__, coded.dictionary.take(order).to_pylist())), pa.binary())
+        packed = distinct.take(np.argsort(order)).take(coded.indices)
         return _id_lists(pc.binary_join(pa.ListArray.from_arrays(words.offsets, packed), b"").to_pylist())
 
     def edit(self, ids: np.ndarray, start: int, end: int, replacement: str) -> bytes:
@@ -202,24 +212,19 @@ class _Encoder:
         after = regex.search(_WORD_START, text, pos=end)
         left, right = before.start() if before else 0, after.start() if after else len(text)
         first, last = np.searchsorted(token_starts, [len(text[:border].encode()) for border in (left, right)])
-        (middle,) = self._packed([text[left:start] + replacement + text[end:right]])
-        return ids[:first].tobytes() + middle + ids[last:].tobytes()
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        pieces, known, table = list(map(self.split, texts)), self.known, self.table
-        if len(known) > _CACHED_PIECES:
-            known.clear()
-        # In sorted order a piece shares most of its prefixes with the one before, whose entries are still there.
-        for piece in sorted(set(chain.from_iterable(pieces)).difference(known)):
-            data = piece.encode()
-            if data in table.ranks:
-                known[piece] = array("i", [table.ranks[data]]).tobytes()
-            else:
-                shared = len(commonprefix([table.data, data]))
-                table.truncate(shared)
-                table.append(data[shared:])
-                known[piece] = array("i", table.tokens()).tobytes()
-        return [b"".join(map(known.__getitem__, one)) for one in pieces]
+        return ids[:first].tobytes() + self[text[left:start] + replacement + text[end:right]] + ids[last:].tobytes()
+
+    def _piece(self, data: bytes) -> bytes:
+        table, shared = self.table, 0
+        if data in table.ranks:
+            return array("i", [table.ranks[data]]).tobytes()
+        for known, byte in zip(table.data, data):
+            if known != byte:
+                break
+            shared += 1
+        table.truncate(shared)
+        table.append(data[shared:])
+        return array("i", table.tokens()).tobytes()
 
 
 def _cut_before_words(texts: pa.Array) -> pa.ListArray:
