@@ -43,7 +43,8 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int = SLICE_BYTES) -> Itera
     """Consecutive parts of ``values`` whose ``sizes`` add up to less than ``limit`` plus that of their first."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes.fill_null(0).to_numpy()) // limit)) + 1
     for start, end in pairwise([0, *cuts, len(values)]):
-        yield values[start:end]
+        # A copy, because some of Arrow's string kernels misread an array that starts inside its buffer.
+        yield pa.concat_arrays([values[start:end]])
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -6,6 +6,7 @@ import re
 from tablelearn.llm.corpus import DOCUMENTS
 from tablelearn.llm.jobs import secret_report
 from tablelearn.llm.secret_scan import scan_secrets
+from tablelearn.llm.texts import SLICE_BYTES
 from tablelearn.runtime import small_table
 from tests.llm.support import with_clashes
 from tests.support import assert_same_rows
@@ -56,6 +57,14 @@ def test_verdicts_follow_the_owners_and_repositories_of_a_value(spark, no_broadc
     ]
 
 
+def test_secrets_are_found_in_every_slice_of_a_large_batch(spark):
+    size = SLICE_BYTES // 8
+    rows = [(number, f"{'é' * (size + number)} token={MADE_UP}" * (number % 3 > 0), None) for number in range(18)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, source string").coalesce(1)
+    expected = [(number, [size + number + 7] if text else []) for number, text, _ in rows]
+    assert_same_rows(scan_secrets(docs).select("doc_id", "secrets.start"), expected)
+
+
 def test_further_kinds_are_reported_only_where_they_look_live(spark, tmp_path):
     copied = [(number, f"Bearer {MADE_UP} token=abcdef", None, f"source{number}", None) for number in range(3)]
     rows = [*copied, (3, f"😀 ghp_{MADE_UP[::-1]}", None, "source0", None)]
