@@ -2,7 +2,8 @@
 
 One zstandard dictionary is trained on toxic text and one on ordinary text. Every window of a document is compressed
 with both, and counts as toxic if the first saves enough bytes over the second. The document is toxic if enough
-windows of some stretch of it are. Both thresholds are calibrated on examples that the dictionaries have not seen.
+windows of some stretch of it are. The dictionaries learn from a bounded sample, but both thresholds are calibrated on
+all labelled documents, each under dictionaries that have not seen it.
 
 Even a toxic document is mostly ordinary words, whose compressed lengths vary by more than an insult saves. So a
 window is a single word, the toxic dictionary is trained on the words that set the toxic examples apart, and the
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column, is_among
 from tablelearn.llm.texts import map_texts, normalised_words, text_or_empty
-from tablelearn.runtime import materialize
+from tablelearn.runtime import materialize, store
 
 # A document is judged by its worst stretch of any length, so harmless text around a passage cannot hide it. Each
 # stretch is thinned with so many harmless words, lest a single one decide.
@@ -37,8 +38,8 @@ _MIN_RATE_RATIO = 10
 _MIN_EVIDENCE = 10
 
 # One byte can come from how the offset of a match happens to be coded, and a short word cannot save five.
-_SAVINGS_TO_TRY = (2, 3, 4)
-_SHARES_TO_TRY = np.geomspace(0.5 / PRIOR_WORDS, 0.5, 100).tolist()
+SAVINGS_TO_TRY = (2, 3, 4)
+SHARES_TO_TRY = np.geomspace(0.5 / PRIOR_WORDS, 0.5, 100).tolist()
 _STEEPNESS = 6
 _CACHED_WORDS = 2**18
 # With a match of at least 6 bytes, the marks around a word let four letters count at its ends, but not inside it.
@@ -50,7 +51,7 @@ _PADDING = b"\x01" * 32
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """The bounds of the sample that a model is fitted on, which is drawn by a hash of the ids, and of the model.
+    """The bounds of the dictionaries and of the sample that they learn from, which is drawn by a hash of the ids.
 
     Attributes:
         max_examples: The most documents of each class.
@@ -116,37 +117,66 @@ def fit_toxicity(
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
-    """Fit a model on a bounded sample of the documents that ``labels`` marks as toxic (1) or ordinary (0).
+    """Fit a model to the documents that ``labels`` marks as toxic (1) or ordinary (0).
 
     Rows with a null key or label teach nothing. A key that is labelled both ways is toxic, and of several texts under
-    one integer key the greatest is used. Other columns are ignored. Without examples of both classes, as with empty
+    one integer key only one is used. Other columns are ignored. Without examples of both classes, as with empty
     tables, the model scores every text 0.
     """
-    texts, toxic, weights = _sample(docs, labels, settings, key, text, label)
+    docs = docs.select(column(key).alias("id"), column(text).alias("text"))
+    given = labels.select(column(key).alias("id"), column(label).cast("boolean").alias("toxic")).dropna()
+    known = store(given.groupBy("id").agg(F.max("toxic").alias("toxic")))
+    ids, texts, toxic = _sample(docs, known.rows, settings)
     if toxic.all() or not toxic.any():
         return ToxicityModel()
     words = normalised_words(texts)
-    shares = np.zeros((len(_SAVINGS_TO_TRY), len(toxic)))
-    odd = np.arange(len(toxic)) % 2 == 1
-    for seen in (odd, ~odd):
-        unseen = words.filter(~seen)
-        savings = _savings(unseen, _train(words.filter(seen), toxic[seen], settings.dictionary_bytes).saving())
-        shares[:, ~seen] = [_worst_shares(savings >= least, unseen) for least in _SAVINGS_TO_TRY]
+    dictionaries = _train(words, toxic, settings.dictionary_bytes)
     # Unlike the number of misjudged examples, the squared error of the scores prefers thresholds with a wide margin.
-    _, min_saving, min_share = min(
-        (weights @ (_score(line, cut) - toxic) ** 2, saving, cut)
-        for saving, line in zip(_SAVINGS_TO_TRY, shares)
-        for cut in _SHARES_TO_TRY
-    )
-    return ToxicityModel(_train(words, toxic, settings.dictionary_bytes), min_saving, min_share)
-
-
-def _sample(
-    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings, key: str, text: str, label: str
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The texts of the examples class by class, whether each is toxic, and how many labelled rows it stands for."""
-    known = labels.select(column(key).alias("id"), column(label).cast("boolean").alias("toxic")).dropna()
-    known = materialize(known.groupBy("id").agg(F.max("toxic").alias("toxic")))
+    errors = _errors_in_sample(words, toxic, settings.dictionary_bytes)
+    errors += threshold_errors(dictionaries, docs, known.rows.filter(~is_among("id", ids)), known.small)
+    saving, share = np.unravel_index(errors.argmin(), errors.shape)
+    return ToxicityModel(dictionaries, SAVINGS_TO_TRY[saving], SHARES_TO_TRY[share])
+
+
+def threshold_errors(dictionaries: Dictionaries, docs: DataFrame, labels: DataFrame, small: bool) -> np.ndarray:
+    """The summed squared error of the labelled documents' scores, by ``SAVINGS_TO_TRY`` and ``SHARES_TO_TRY``.
+
+    Args:
+        docs: ``id`` and ``text``. The texts are never shuffled, only three numbers for each.
+        labels: One row for each ``id``, with whether it is ``toxic``.
+        small: Whether ``labels`` may be broadcast, which spares scoring the documents that have no label.
+    """
+
+    def shares(slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        saving = dictionaries.saving()
+        for texts in slices:
+            yield pa.array(_shares_by_saving(normalised_words(texts), saving).T.tolist(), pa.list_(pa.float64()))
+
+    if small:
+        docs = docs.join(F.broadcast(labels), "id", "left_semi")
+    scored = docs.select("id", map_texts(shares, "text", "array<double>").alias("shares"))
+    labelled = scored.groupBy("id").agg(F.max("shares").alias("shares")).join(labels, "id")
+    tried = labelled.select("toxic", F.posexplode("shares").alias("saving", "share"))
+    tried = tried.select("*", F.posexplode(F.lit(np.array(SHARES_TO_TRY))).alias("step", "cut"))
+    # As decimals the errors add up to the same sum in any order.
+    error = ((_score(F.col("share"), F.col("cut")) - F.col("toxic").cast("int")) ** 2).cast("decimal(18, 12)")
+    errors = np.zeros((len(SAVINGS_TO_TRY), len(SHARES_TO_TRY)))
+    for saving, step, total in tried.groupBy("saving", "step").agg(F.sum(error)).collect():
+        errors[saving, step] = total
+    return errors
+
+
+def _errors_in_sample(words: pa.ListArray, toxic: np.ndarray, size: int) -> np.ndarray:
+    """:func:`threshold_errors` of the sample, each half of which is judged by the dictionaries of the other."""
+    shares, odd = np.zeros((len(SAVINGS_TO_TRY), len(toxic))), np.arange(len(toxic)) % 2 == 1
+    for seen in (odd, ~odd):
+        saving = _train(words.filter(seen), toxic[seen], size).saving()
+        shares[:, ~seen] = _shares_by_saving(words.filter(~seen), saving)
+    return np.column_stack([((_score(shares, cut) - toxic) ** 2).sum(axis=1) for cut in SHARES_TO_TRY])
+
+
+def _sample(docs: DataFrame, known: DataFrame, settings: ToxicitySettings) -> tuple[list[int], pa.Array, np.ndarray]:
+    """The ids and texts of the examples class by class, and whether each is toxic."""
     totals = dict(sorted(known.groupBy("toxic").count().collect()))
     lot, drawn = F.xxhash64("id") / 2.0**64 + 0.5, {}
     for toxic, total in totals.items():
@@ -154,8 +184,8 @@ def _sample(
         hopeful = known.filter((F.col("toxic") == toxic) & (lot <= (2 * settings.max_examples + 100) / total))
         drawn |= dict(hopeful.orderBy(lot, "id").take(settings.max_examples))
 
-    found = docs.filter(is_among(key, drawn)).groupBy(column(key).alias("id"))
-    examples = materialize(found.agg(F.max(F.make_valid_utf8(text_or_empty(text))).alias("text")))
+    found = docs.filter(is_among("id", drawn)).groupBy("id")
+    examples = materialize(found.agg(F.max(F.make_valid_utf8(text_or_empty("text"))).alias("text")))
     sizes = dict(examples.select("id", F.octet_length("text")).collect())
     room, chosen = dict.fromkeys(totals, settings.max_sample_bytes), {}
     for example, toxic in drawn.items():
@@ -164,9 +194,7 @@ def _sample(
             chosen[example] = toxic
     table = examples.filter(is_among("id", chosen)).toArrow()
     texts = table["text"].take(pc.index_in(pa.array(chosen, table["id"].type), table["id"])).combine_chunks()
-    classes = np.array(list(chosen.values()), bool)
-    weights = {toxic: total / max(1, np.sum(classes == toxic)) for toxic, total in totals.items()}
-    return texts, classes, np.array([weights[toxic] for toxic in chosen.values()])
+    return list(chosen), texts, np.array(list(chosen.values()), bool)
 
 
 def _train(words: pa.ListArray, toxic: np.ndarray, size: int) -> Dictionaries:
@@ -251,5 +279,11 @@ def _worst_shares(toxic_windows: np.ndarray, words: pa.ListArray) -> np.ndarray:
     return worst
 
 
-def _score(shares: np.ndarray, cut: float) -> np.ndarray:
+def _shares_by_saving(words: pa.ListArray, saving: Callable[[bytes], int]) -> np.ndarray:
+    """The texts' :func:`_worst_shares`, with a line for each of ``SAVINGS_TO_TRY``."""
+    savings = _savings(words, saving)
+    return np.array([_worst_shares(savings >= least, words) for least in SAVINGS_TO_TRY])
+
+
+def _score(shares: np.ndarray | Column, cut: float | Column) -> np.ndarray | Column:
     return shares**_STEEPNESS / (shares**_STEEPNESS + cut**_STEEPNESS)

@@ -3,9 +3,17 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tablelearn.llm.jobs import toxicity_model, toxicity_report
-from tablelearn.llm.toxicity import ToxicityModel, ToxicitySettings, fit_toxicity
+from tablelearn.llm.toxicity import (
+    SAVINGS_TO_TRY,
+    SHARES_TO_TRY,
+    ToxicityModel,
+    ToxicitySettings,
+    fit_toxicity,
+    threshold_errors,
+)
 from tablelearn.runtime import small_table
 from tests.llm.support import assert_clashes_kept, documents, prose
 from tests.support import frame, pairwise_auc
@@ -67,6 +75,29 @@ def test_the_model_does_not_depend_on_the_order_of_rows(examples, many_partition
     assert fit_toxicity(docs, labels, bounded) == fit_toxicity(docs.repartition(5), labels.repartition(3), bounded)
 
 
+@pytest.mark.parametrize("small", [True, False])
+def test_the_errors_of_thresholds_are_those_of_the_models_that_have_them(examples, small):
+    docs = examples[0].select(F.col("doc_id").alias("id"), "text")
+    labels = docs.filter("id % 3 = 0").select("id", (F.col("id") < 30).alias("toxic")).distinct()
+    dictionaries = fit_toxicity(*examples).dictionaries
+    errors = threshold_errors(dictionaries, docs, labels, small)
+    for saving, share in [(0, 0), (1, 35), (2, 99)]:
+        model = ToxicityModel(dictionaries, SAVINGS_TO_TRY[saving], SHARES_TO_TRY[share])
+        scored = docs.distinct().join(labels, "id").select(model.score(), "toxic").collect()
+        assert errors[saving, share] == pytest.approx(sum((score - toxic) ** 2 for score, toxic in scored))
+
+
+def test_labelled_documents_outside_the_sample_move_the_thresholds(spark, examples):
+    # Too long for the sample, and labelled as ordinary although each has a few insults.
+    tolerated = [(number, f"{prose(number, 8000)} grumpwit grumpface blatherskite") for number in range(400, 500)]
+    more_docs, more_labels = documents(spark, tolerated), spark.range(400, 500).select("id", F.lit(0))
+    (docs, labels), bounded = examples, ToxicitySettings(max_sample_bytes=40_000)
+    strict = fit_toxicity(docs, labels, bounded)
+    lenient = fit_toxicity(docs.union(more_docs), labels.union(more_labels), bounded)
+    assert lenient.dictionaries == strict.dictionaries
+    assert (strict.drop_toxic(more_docs).count(), lenient.drop_toxic(more_docs).count()) == (0, len(tolerated))
+
+
 @pytest.mark.parametrize("condition", ["toxic = 0", "toxic = 1", "false"])
 def test_without_both_classes_nothing_is_toxic(examples, condition):
     docs, labels = examples
