@@ -9,7 +9,7 @@ so bytes can be taken off and appended without starting again.
 import base64
 from array import array
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cache, lru_cache
 from itertools import pairwise
 from pathlib import Path
@@ -38,6 +38,23 @@ _CACHED_PAIRS = 2**18
 _NO_TOKEN = 2**31 - 1
 
 
+def settled_split_pattern() -> str:
+    """``SPLIT_PATTERN`` with only those letters and digits that Arrow knows, whose Unicode version is tiktoken's.
+
+    ``regex`` follows Unicode more closely, and would cut differently around the newest characters.
+    """
+    everything = np.r_[:0xD800, 0xE000:0x110000].astype("<u4").tobytes().decode("utf-32-le")
+    found = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    newer = {ord(one) for one in found.filter(pc.invert(pc.utf8_is_alnum(found))).to_pylist()}
+    if not newer:
+        return SPLIT_PATTERN
+    firsts, lasts = (sorted(code for code in newer if code + step not in newer) for step in (-1, 1))
+    ranges = "".join(f"{chr(first)}-{chr(last)}" for first, last in zip(firsts, lasts))
+    # The common characters come first in each class, so that they are not compared with every range.
+    letters, digits = rf"[a-zA-Z[\p{{L}}--[{ranges}]]]", rf"[0-9[\p{{N}}--[{ranges}]]]"
+    return "(?V1)" + SPLIT_PATTERN.replace(r"\p{L}", letters).replace(r"\p{N}", digits)
+
+
 @dataclass(frozen=True)
 class BytePairTokenizer:
     """A vocabulary that maps each token's bytes to its id. Neighbours are merged lowest id first, then leftmost.
@@ -47,6 +64,7 @@ class BytePairTokenizer:
     """
 
     ranks: Mapping[bytes, int]
+    pattern: str = field(default_factory=settled_split_pattern, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if any(bytes([byte]) not in self.ranks for byte in range(256)):
@@ -60,7 +78,7 @@ class BytePairTokenizer:
 
     def encode(self, text: ColumnOrName) -> Column:
         """The token ids as an ``array<int>``. A null or empty text has none."""
-        return map_texts(lambda texts: map(_Encoder(self.ranks).encode_all, texts), text, "array<int>")
+        return map_texts(lambda texts: map(_Encoder(self).encode_all, texts), text, "array<int>")
 
     def decode(self, ids: ColumnOrName) -> Column:
         """The bytes that the ids stand for. They are null if the array is, or if it holds a null or an unknown id."""
@@ -81,7 +99,7 @@ class BytePairTokenizer:
 
         def both_ways(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokens = _tokens_by_id(self.ranks)
-            for rows in map(_Encoder(self.ranks).encode_all, parts):
+            for rows in map(_Encoder(self).encode_all, parts):
                 ids = pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in rows]) if packed else rows
                 yield pa.StructArray.from_arrays([ids, _decoded(rows, tokens)], ["ids", "decoded"])
 
@@ -95,7 +113,7 @@ class BytePairTokenizer:
         """
 
         def edit_all(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-            encoder = _Encoder(self.ranks)
+            encoder = _Encoder(self)
             for rows, *edits in batches:
                 old = (row.values.to_numpy() for row in rows)
                 yield _id_lists(map(encoder.edit, old, *(values.to_pylist() for values in edits)))
@@ -184,8 +202,8 @@ class PrefixTable:
 class _Encoder(dict):
     """What one task needs to encode texts. It maps any text to its packed ids, and remembers the short ones."""
 
-    def __init__(self, ranks: Mapping[bytes, int]) -> None:
-        self.table, self.split = PrefixTable(ranks), regex.compile(SPLIT_PATTERN).findall
+    def __init__(self, tokenizer: BytePairTokenizer) -> None:
+        self.table, self.split = PrefixTable(tokenizer.ranks), regex.compile(tokenizer.pattern).findall
 
     def __missing__(self, text: str) -> bytes:
         pieces = self.split(text)

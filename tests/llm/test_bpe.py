@@ -4,6 +4,7 @@ import struct
 from itertools import product
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,6 +61,17 @@ def test_runs_of_white_space_are_cut_alike_whatever_the_next_row_holds(spark):
     assert [row[0] for row in encoded.collect()] == list(map(library(ranks).encode_ordinary, texts))
 
 
+def test_every_letter_and_digit_of_unicode_is_cut_as_tiktoken_cuts_it(spark):
+    # These tokens form only if the character falls into one piece with the letter, digit or mark before it.
+    singles = [bytes([byte]) for byte in range(256)]
+    pairs = [before + byte for before in (b"a", b"1", b"!") for byte in singles]
+    ranks = {token: rank for rank, token in enumerate(singles + pairs)}
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    texts = [before.join(["", *characters]) for before in (" a", " 1", " !")]
+    encoded = small_table(spark, zip(texts), "text string").select(BytePairTokenizer(ranks).encode("text"))
+    assert encoded.toArrow()[0].to_pylist() == list(map(library(ranks).encode_ordinary, texts))
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.text("abc", min_size=2, max_size=4), unique=True), st.text("abc"), st.text("abc"), st.integers(0, 9))
 def test_the_prefix_table_follows_cuts_and_appends_under_any_ranks(tokens, first, second, cut):
