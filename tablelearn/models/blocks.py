@@ -74,7 +74,7 @@ class Blocks:
 
         self._stored = materialize(laid_out.mapInArrow(packed, "block binary"))
         self._cached = self._stored.rdd.map(lambda row: pickle.loads(row.block)).persist(_CACHE)
-        self._broadcasts: dict[tuple, Broadcast] = {}
+        self._shared: dict[tuple, _Steps] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -84,7 +84,7 @@ class Blocks:
 
     def release(self) -> None:
         """Free the executors' memory."""
-        for held in (self._cached, *self._broadcasts.values()):
+        for held in (self._cached, *(steps.broadcast for steps in self._shared.values())):
             held.unpersist()
 
     def aggregate(self, kernel: Kernel, request: Any, merge: Merge = add_up) -> tuple:
@@ -137,11 +137,25 @@ class Blocks:
 
         return self._stored.mapInArrow(unpacked, schema)
 
-    def _broadcast(self, *steps: Callable) -> Broadcast:
-        if steps not in self._broadcasts:
+    def _broadcast(self, *steps: Callable) -> "_Steps":
+        if steps not in self._shared:
             named = dict(zip(("kernel", "merge", "conclude"), steps))
-            self._broadcasts[steps] = self._cached.context.broadcast(_WithItsCode(named))
-        return self._broadcasts[steps]
+            self._shared[steps] = _Steps(named, self._cached.context.broadcast(_WithItsCode(named)))
+        return self._shared[steps]
+
+
+@dataclass(frozen=True)
+class _Steps:
+    """The functions of a pass. Tasks get the ``broadcast`` in place of this, whose ``value`` is a copy of them.
+
+    The process that made it must not load that copy: doing so would replace the methods of its own classes.
+    """
+
+    value: dict[str, Callable]
+    broadcast: Broadcast
+
+    def __reduce__(self) -> tuple:
+        return self.broadcast.__reduce__()
 
 
 @dataclass(frozen=True)
@@ -154,13 +168,13 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self.content),)
 
 
-def _scanned(steps: Broadcast, blocks: list, request: Any) -> list[tuple]:
+def _scanned(steps: _Steps, blocks: list, request: Any) -> list[tuple]:
     """The result of a task's blocks, if it has any."""
     results = [steps.value["kernel"](block, request) for block in blocks]
     return [_merged(steps, results, request, consecutive=True)] if results else []
 
 
-def _merged(steps: Broadcast, results: Sequence, request: Any, consecutive: bool = False) -> tuple:
+def _merged(steps: _Steps, results: Sequence, request: Any, consecutive: bool = False) -> tuple:
     return tuple(steps.value["merge"](results, request, consecutive))
 
 

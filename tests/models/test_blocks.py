@@ -1,5 +1,6 @@
 from functools import partial
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import numpy as np
@@ -34,6 +35,18 @@ def test_an_update_writes_only_the_new_state(spark):
         assert 0 < sum(file.stat().st_size for file in set(folder.rglob("part-*")) - before) < 10_000
 
 
+def test_a_kernel_that_is_a_method_is_broadcast_once(spark):
+    class Counter:
+        def count(self, block, _request):
+            return [len(block)]
+
+    counter, context = Counter(), spark.sparkContext
+    with Blocks(spark.range(100), lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1) as cached:
+        with patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+            assert [cached.aggregate(counter.count, None) for _ in range(3)] == [(100,)] * 3
+    assert broadcast.call_count == 1
+
+
 def test_training_on_nothing_fails_clearly(spark):
     with pytest.raises(ValueError, match="no rows"):
         Blocks(spark.range(0), list, ["id"], min_task_rows=1)
