@@ -7,12 +7,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column
 
 SLICE_BYTES = 4 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _SEPARATORS = bytes(code for code in range(128) if chr(code) not in string.ascii_letters + string.digits)
 _FOLD = bytes.maketrans(_SEPARATORS, b" " * len(_SEPARATORS)).lower()
@@ -24,10 +25,18 @@ def map_texts(kernel: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], text:
     """A column computed by ``kernel``, which runs once per task and turns each slice of texts into as many values.
 
     Texts are never cut. A null text arrives as the empty one, and bytes that are not UTF-8 as U+FFFD.
+
+    A session that sets no limit to the bytes of an Arrow batch is given one. An executor holds several copies of each
+    batch outside its heap, and with Spark's default they add up to hundreds of megabytes.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
 
     def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from kernel(part for texts in batches for part in slices(texts, pc.binary_length(texts)))
+        # The worker outlives the task, and would keep what Arrow has freed.
+        pa.default_memory_pool().release_unused()
 
     # Otherwise the optimizer may copy the call into a filter on its result, and do all the work twice.
     function = F.arrow_udf(per_slice, returns).asNondeterministic()

@@ -7,7 +7,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablelearn.llm.edit_distance import approximate_matches
-from tablelearn.llm.texts import map_texts, normalised_words, slices, split_words
+from tablelearn.llm.texts import BATCH_BYTES_SETTING, SLICE_BYTES, map_texts, normalised_words, slices, split_words
+from tablelearn.session import session_setting
 from tests.llm.support import ASCII_LOWER, edit_distance
 
 
@@ -35,6 +36,15 @@ def test_kernels_see_neither_nulls_nor_broken_bytes(spark):
     assert [row[0] for row in rows.select(map_texts(iter, "text", "string")).collect()] == ["", "a\ufffd"]
 
 
+def test_batches_are_limited_unless_the_session_has_its_own_limit(spark):
+    spark.conf.unset(BATCH_BYTES_SETTING)
+    map_texts(iter, "text", "string")
+    assert int(spark.conf.get(BATCH_BYTES_SETTING)) <= SLICE_BYTES
+    with session_setting(spark, BATCH_BYTES_SETTING, "32m"):
+        map_texts(iter, "text", "string")
+        assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.text("abc", min_size=1, max_size=80), st.text("abcd", max_size=120), st.data())
 def test_the_bit_parallel_search_agrees_with_the_full_matrix(pattern, text, data):
