@@ -51,9 +51,15 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the content of one small file."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> str:
+    """Write one small file, and return its path with the scheme of its storage."""
     filesystem, location = _resolve(spark, path)
     with closing(filesystem.create(location)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
+    return filesystem.makeQualified(location).toUri().toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
