@@ -1,11 +1,9 @@
-"""Ready-made reports: each applies one operator to a whole table of an input folder and gives a row per input row."""
-
-import os
-from pathlib import Path
+"""Ready-made reports: each applies one operator to a whole table of an input folder."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelearn.llm.alignment import TokenizerPair, align_corpus
 from tablelearn.llm.bpe import BytePairTokenizer
 from tablelearn.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tablelearn.llm.decontamination import find_leaks
@@ -15,14 +13,19 @@ from tablelearn.llm.line_dedup import drop_repeated_lines, line_count
 from tablelearn.llm.secret_scan import BASE_PATTERNS, EXAMPLE, LIVE, scan_secrets
 from tablelearn.llm.sharding import write_shards
 from tablelearn.llm.simhash import near_duplicate_groups
+from tablelearn.llm.spelling import count_words, group_spellings, word_occurrences
 from tablelearn.llm.texts import text_or_empty
 from tablelearn.llm.toxicity import ToxicityModel, fit_toxicity
 from tablelearn.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from tablelearn.llm.vocabularies import tokenizer_file
+from tablelearn.llm.word_bpe import WordPairTokenizer
 from tablelearn.runtime import spread_few_files
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import read_table
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER_FILE = "word_bpe_49k.json"
+ALIGNED_TOKENIZER_FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 HOLDOUT_ONE_IN = 5
 
 URL_RULES = (
@@ -62,13 +65,7 @@ def license_report(spark: SparkSession, input_dir: str) -> DataFrame:
 def token_report(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens, a checksum of its ids, and a checksum of what they decode to."""
     trip = load_tokenizer(tokenizer_dir).round_trip("text", packed=True).alias("trip")
-    coded = _spread_documents(spark, input_dir).select("doc_id", trip)
-    return coded.select(
-        "doc_id",
-        (F.octet_length("trip.ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("trip.ids", 256).alias("ids_sha256"),
-        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
-    )
+    return _token_checksums(_spread_documents(spark, input_dir).select("doc_id", trip))
 
 
 def url_report(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -145,6 +142,33 @@ def shard_report(
     )
 
 
+def spelling_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each longer, repeated word of the corpus with the far commoner spelling that it is a variant of, if any."""
+    return group_spellings(count_words(word_occurrences(_spread_documents(spark, input_dir))))
+
+
+def word_token_report(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of word tokens, a checksum of its ids, and a checksum of what they decode to."""
+    docs = _spread_documents(spark, input_dir)
+    tokenizer = WordPairTokenizer.load(tokenizer_file(WORD_TOKENIZER_FILE, tokenizer_dir)).with_lexicon(docs)
+    return _token_checksums(docs.select("doc_id", tokenizer.round_trip("text").alias("trip")))
+
+
+def alignment_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document. Publishes the corpus's ``token_pairs``."""
+    tokenizers = TokenizerPair.load(*(tokenizer_file(name, tokenizer_dir) for name in ALIGNED_TOKENIZER_FILES))
+
+    def checksum(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    alignment = align_corpus(read_table(spark, input_dir, DOCUMENTS), tokenizers, keep_groups=checksum)
+    with publish(spark, output_dir) as run:
+        run.table("token_pairs", alignment.pairs)
+    return alignment.documents.withColumnRenamed("groups", "groups_sha256")
+
+
 REPORTS = (
     near_duplicate_report,
     license_report,
@@ -155,6 +179,9 @@ REPORTS = (
     contamination_report,
     repeated_line_report,
     shard_report,
+    spelling_report,
+    word_token_report,
+    alignment_report,
 )
 
 
@@ -166,13 +193,22 @@ def toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
 
 def load_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
     """The multilingual vocabulary in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""
-    return BytePairTokenizer.load(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"]) / RANKS_FILE)
+    return BytePairTokenizer.load(tokenizer_file(RANKS_FILE, tokenizer_dir))
 
 
 def _spread_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return spread_few_files(read_table(spark, input_dir, DOCUMENTS).select("doc_id", "text"), "doc_id")
 
 
+def _token_checksums(coded: DataFrame) -> DataFrame:
+    return coded.select(
+        "doc_id",
+        (F.octet_length("trip.ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % HOLDOUT_ONE_IN).eqNullSafe(0)
 

@@ -48,6 +48,11 @@ def text_or_empty(text: ColumnOrName) -> Column:
     return F.coalesce(column(text), F.lit(""))
 
 
+def ascii_lower(text: ColumnOrName) -> Column:
+    """The text with A to Z in lower case, and all other characters as they are."""
+    return F.translate(column(text), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def slices(values: pa.Array, sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Consecutive parts of ``values`` whose ``sizes`` add up to less than ``limit`` plus that of their first."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes.fill_null(0).to_numpy()) // limit)) + 1

@@ -2,7 +2,7 @@
 
 import random
 import string
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Hashable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +54,20 @@ def edit_distance(pattern: Sequence[Hashable], text: Sequence[Hashable], anywher
         for place, symbol in enumerate(text):
             row.append(min(above[place] + (symbol != wanted), above[place + 1] + 1, row[-1] + 1))
     return min(row) if anywhere else row[-1]
+
+
+def spelling_groups(counts: Mapping[str, int]) -> list[tuple]:
+    """Each word with its form, root, count, number of near words and form's count, by trying every single edit."""
+    alphabet, near = set("".join(counts)), {}
+    for word in counts:
+        cuts = [(word[:at], word[at + dropped :]) for at in range(len(word) + 1) for dropped in (0, 1)]
+        edited = (before + middle + after for before, after in cuts for middle in ["", *alphabet])
+        near[word] = {other for other in edited if other in counts} - {word}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= 5 * counts[word]}
+
+    def root(word: str) -> str:
+        return root(forms[word]) if word in forms else word
+
+    formed = ((word, forms.get(word)) for word in counts)
+    return [(word, form, root(word), counts[word], len(near[word]), counts.get(form)) for word, form in formed]
