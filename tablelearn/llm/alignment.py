@@ -8,6 +8,7 @@ tokenized and aligned once. Its links count as often as it has copies. Copies ar
 their measures by a checksum, so even a text that makes up a third of the corpus travels once per task.
 """
 
+import json
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from pathlib import Path
@@ -19,9 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from tablelearn.functions.columns import ColumnOrName, column
+from tablelearn.llm.bpe import SPLIT_PATTERN
 from tablelearn.llm.texts import map_texts, offsets_of, slices, text_or_empty
 from tablelearn.llm.vocabularies import BYTE_CHARACTERS, spelled_out
 from tablelearn.operators.joins import lookup_join
@@ -35,6 +38,8 @@ _ALIGNED = "n_a bigint, n_b bigint, n_links bigint, groups string, links array<s
 _ID_BITS = 20
 # Aligning needs about a hundred bytes of memory for each byte of text.
 _SLICE_BYTES = 2**19
+# tiktoken applies side A's vocabulary several times faster, but its pattern overflows on runs of a million spaces.
+_FAST_CHARACTERS = 500_000
 # What follows an id in the written groups: more of its side, the other side, the next group, or nothing.
 _MARKS = (",", "|", ";", "")
 
@@ -48,8 +53,13 @@ class TokenizerPair:
 
     @classmethod
     def load(cls, byte_level: str | Path, pieces: str | Path) -> Self:
-        """Read both files."""
-        return cls(Path(byte_level).read_text(encoding="utf-8"), Path(pieces).read_bytes())
+        """Read both files. The first must leave texts as they are, and number its tokens in the order of merging."""
+        description = Path(byte_level).read_text(encoding="utf-8")
+        parsed = json.loads(description)
+        merged = [parsed["model"]["vocab"][left + right] for left, right in parsed["model"]["merges"]]
+        if parsed["normalizer"] or not parsed["pre_tokenizer"].get("use_regex") or merged != sorted(merged):
+            raise ValueError(f"{byte_level} does not describe a plain byte-level BPE tokenizer.")
+        return cls(description, Path(pieces).read_bytes())
 
     def align(self, text: ColumnOrName) -> Column:
         """A text's ``n_a`` and ``n_b`` tokens, its ``n_links``, its ``groups``, and the ``times`` of its ``links``.
@@ -134,6 +144,8 @@ class _Aligner:
             pa.array([entry.translate(to_latin).encode("latin-1", "replace") for entry in entries]),
             pa.array([self._piece_bytes(number) for number in range(self._b.get_piece_size())]),
         )
+        ranks = dict(zip(self._bytes[0].to_pylist(), range(self._a.get_vocab_size(with_added_tokens=False))))
+        self._fast_a = Encoding("side A", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         ids = max(map(len, self._bytes))
         if ids > 2**_ID_BITS:
             raise ValueError(f"A vocabulary may have at most {2**_ID_BITS:,} tokens.")
@@ -168,14 +180,18 @@ class _Aligner:
         """The ids of each side, or none where a side does not give the text back."""
         plain = texts.to_pylist()
         spaced = [text and f" {text}" for text in plain]
-        # One text a call keeps each library on this task's own core.
-        first = [self._a.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in spaced]
-        sides = [pa.array(ids, pa.list_(pa.int32())) for ids in (first, map(self._b.encode, plain))]
+        both = map(self._encode_a, spaced), map(self._b.encode_as_numpy, plain)
+        sides = [pa.array([np.int32(ids) for ids in side], pa.list_(pa.int32())) for side in both]
         wanted = pa.array(spaced, pa.binary())
         exact = pc.and_(*(pc.equal(spelled_out(side, own, b""), wanted) for side, own in zip(sides, self._bytes)))
         sizes = (pc.list_value_length(side).to_numpy() * np.asarray(exact) for side in sides)
         return [pa.ListArray.from_arrays(offsets_of(n), side.filter(exact).flatten()) for n, side in zip(sizes, sides)]
 
+    def _encode_a(self, text: str) -> np.ndarray | list[int]:
+        if len(text) <= _FAST_CHARACTERS:
+            return self._fast_a.encode_to_numpy(text, disallowed_special=())
+        return self._a.encode(text, add_special_tokens=False).ids
+
     def _piece_bytes(self, number: int) -> bytes:
         piece = self._b.id_to_piece(number)
         return bytes.fromhex(piece[3:5]) if self._b.is_byte(number) else piece.replace("▁", " ").encode()

@@ -81,6 +81,7 @@ def test_copies_weigh_in_full_but_are_tokenized_in_one_step(spark, groups_of, no
     # Made up for the test. The block character is what side B writes for a space, so it does not come back.
     odd = [None, "", " ", "a ▁ b", "<s> <unk> <|endoftext|> <0x41>", "  two\r\n\n\tlines ", "😀日本語\x00 ꙮ", "I'll"]
     rows = [*enumerate(odd), (None, "no id"), (None, "no id"), *[(9, prose(1, 30))] * 40, (9, prose(2, 30))]
+    rows.append((10, prose(3, 90_000)))
     tokenizers, (listed, pairs) = TokenizerPair.load(*map(tokenizer_file, FILES)), plain_alignment(rows, groups_of)
     with executed_plans(spark) as plans:
         alignment = align_corpus(documents(spark, rows), tokenizers)
@@ -88,3 +89,8 @@ def test_copies_weigh_in_full_but_are_tokenized_in_one_step(spark, groups_of, no
         assert_same_rows(alignment.pairs, pairs)
     assert [key for key, n_a, *_ in listed if not n_a] == [0, 1, 3]
     assert sum("ArrowEvalPython" in plan for plan in plans) == 1
+
+
+def test_a_tokenizer_that_changes_the_text_is_refused():
+    with pytest.raises(ValueError, match="plain byte-level"):
+        TokenizerPair.load(*map(tokenizer_file, (jobs.WORD_TOKENIZER_FILE, FILES[1])))
