@@ -5,6 +5,7 @@ The blocks are an RDD, so that no query is planned for a pass. A kernel is broad
 with each task. Results travel as plain tuples, without any class definition.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -13,7 +14,7 @@ from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, StorageLevel, cloudpickle
+from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 
 from tablelearn.functions.columns import ColumnOrName, columns
@@ -73,8 +74,9 @@ class Blocks:
                 yield pa.record_batch({"block": [cloudpickle.dumps(pack(table))]})
 
         self._stored = materialize(laid_out.mapInArrow(packed, "block binary"))
-        self._cached = self._stored.rdd.map(lambda row: pickle.loads(row.block)).persist(_CACHE)
+        self._cached = self._as_packed()
         self._shared: dict[tuple, _Steps] = {}
+        self._superseded: list[RDD] = []
 
     def __enter__(self) -> Self:
         return self
@@ -84,7 +86,7 @@ class Blocks:
 
     def release(self) -> None:
         """Free the executors' memory."""
-        for held in (self._cached, *(steps.broadcast for steps in self._shared.values())):
+        for held in (self._cached, *self._superseded, *(steps.broadcast for steps in self._shared.values())):
             held.unpersist()
 
     def aggregate(self, kernel: Kernel, request: Any, merge: Merge = add_up) -> tuple:
@@ -92,7 +94,7 @@ class Blocks:
         steps = self._broadcast(kernel, merge)
         results = self._cached.mapPartitions(lambda blocks: _scanned(steps, list(blocks), request))
         depth = math.ceil(math.log(self._tasks, FAN_IN))
-        return results.treeReduce(lambda *two: _merged(steps, two, request), depth)
+        return self._after_pass(results.treeReduce(lambda *two: _merged(steps, two, request), depth))
 
     def aggregate_each(self, kernel: Kernel, requests: Sequence, merge: Merge, conclude: Kernel) -> list[tuple]:
         """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
@@ -113,9 +115,23 @@ class Blocks:
         merged = self._cached.mapPartitionsWithIndex(scan).reduceByKey(combine, len(requests) * salts).values()
         if salts > 1:
             merged = merged.keyBy(lambda result: result[0]).reduceByKey(combine, len(requests)).values()
-        answers = merged.map(answer).collectAsMap()
+        answers = self._after_pass(merged.map(answer).collectAsMap())
         return [answers[number] for number in range(len(requests))]
 
+    def advance(self, step: Kernel, request: Any) -> None:
+        """Replace every block by ``step(block, request)``, which the next pass computes and caches on its way.
+
+        A block that is lost with its executor repeats the steps since the last :meth:`update`.
+        """
+        steps = self._broadcast(step)
+        self._superseded.append(self._cached)
+        self._cached = self._cached.map(lambda block: steps.value["kernel"](block, request)).persist(_CACHE)
+
+    def reset(self) -> None:
+        """Go back to the blocks as they were packed."""
+        self._superseded.append(self._cached)
+        self._cached = self._as_packed()
+
     def update(self, compute: Callable[[Any], Any], attach: Callable[[Any, Any], Any]) -> None:
         """Replace every block by ``attach(block as it was packed, compute(block))``.
 
@@ -124,9 +140,8 @@ class Blocks:
         state = self._cached.map(compute).persist(_CACHE)
         state.checkpoint()
         updated = self._stored.rdd.zip(state).map(lambda pair: attach(pickle.loads(pair[0].block), pair[1]))
-        updated.persist(_CACHE).count()
-        state.unpersist()
-        self._cached.unpersist()
+        self._superseded += [state, self._cached]
+        self._after_pass(updated.persist(_CACHE).count())
         self._cached = updated
 
     def to_rows(self, unpack: Callable[[Any], pa.RecordBatch], schema: str) -> DataFrame:
@@ -137,9 +152,17 @@ class Blocks:
 
         return self._stored.mapInArrow(unpacked, schema)
 
+    def _as_packed(self) -> RDD:
+        return self._stored.rdd.map(lambda row: pickle.loads(row.block)).persist(_CACHE)
+
+    def _after_pass(self, result: Any) -> Any:
+        while self._superseded:
+            self._superseded.pop().unpersist()
+        return result
+
     def _broadcast(self, *steps: Callable) -> "_Steps":
         if steps not in self._shared:
-            named = dict(zip(("kernel", "merge", "conclude"), steps))
+            named = dict(zip(("kernel", "merge", "conclude"), steps), is_new=True)
             self._shared[steps] = _Steps(named, self._cached.context.broadcast(_WithItsCode(named)))
         return self._shared[steps]
 
@@ -151,7 +174,7 @@ class _Steps:
     The process that made it must not load that copy: doing so would replace the methods of its own classes.
     """
 
-    value: dict[str, Callable]
+    value: dict[str, Any]
     broadcast: Broadcast
 
     def __reduce__(self) -> tuple:
@@ -170,6 +193,9 @@ class _WithItsCode:
 
 def _scanned(steps: _Steps, blocks: list, request: Any) -> list[tuple]:
     """The result of a task's blocks, if it has any."""
+    if steps.value.pop("is_new", False):
+        # A worker collects all garbage after each task, and searching its libraries takes longer than a short pass.
+        gc.freeze()
     results = [steps.value["kernel"](block, request) for block in blocks]
     return [_merged(steps, results, request, consecutive=True)] if results else []
 

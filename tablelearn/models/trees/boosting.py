@@ -1,13 +1,14 @@
 """Second-order gradient boosting for numbers, two classes or many classes.
 
 Under cross-validation, the model on all rows and the models without each fold are grown in the same passes. The
-final model is the first of these cut back to the best round, which is exactly what a refit would give.
+final model is the first of these cut back to the best round, which is exactly what a refit would give. A grid of
+settings shares those passes too, since every tree can follow a rule of its own.
 """
 
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 from functools import partial
 from itertools import pairwise
 from typing import Self
@@ -20,36 +21,43 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import ColumnOrName, column
 from tablelearn.functions.numeric import is_finite
 from tablelearn.models.arrays import even_lists
+from tablelearn.models.blocks import BLOCK_ROWS
 from tablelearn.models.persistence import saveable
 from tablelearn.models.selection import best_round
 from tablelearn.models.trees.features import INPUTS, FeatureSpace, input_values
 from tablelearn.models.trees.gradients import (
     LOGISTIC,
     LOSSES,
+    SCORE_COUNTS,
     SOFTMAX,
     SQUARED,
     Gradients,
-    Progress,
     add_rounds,
     model_totals,
     prediction,
+    score_counts,
     scores_after,
 )
 from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_shares, node_batch, number_nodes
-from tablelearn.models.trees.nodes import Nodes, new_roots, scramble
+from tablelearn.models.trees.nodes import Nodes, new_roots, scramble, take_trees
 from tablelearn.models.trees.splits import SplitRule
 from tablelearn.models.trees.training import TreeTrainer, row_seed
+from tablelearn.operators.roc import Roc
 from tablelearn.operators.sampling import DEFAULT_SEED
 from tablelearn.runtime import small_table
 
 logger = logging.getLogger(__name__)
 
-# Each pass adds the newest rounds to the scores itself, until they have this many tree levels and are stored.
-_LEVELS_PER_CHECKPOINT = 30
+RMSE, AUC = "rmse", "auc"
+# The settings in which the members of a grid may differ.
+TUNABLE = ("rate", "max_depth", "l2", "min_child_weight", "l1", "min_gain")
+
+# After so many tree levels the scores are checkpointed, which bounds the work that a lost executor leaves behind.
+_LEVELS_PER_CHECKPOINT = 60
 _MIN_TASK_ROWS = 60_000
+_MAX_BLOCK_ENTRIES = 1_000_000
 # Sums may fill this many of a double's 53 bits, but single values are never rounded below single precision.
-_SUM_BITS, _MIN_PRECISION_BITS = 46, 24
-_CURVE = "round_no int, cv_rmse double, train_rmse double, is_best boolean"
+_SUM_BITS, _MIN_PRECISION_BITS = 50, 24
 
 
 @dataclass(frozen=True)
@@ -64,6 +72,8 @@ class BoostingSettings:
         l2: The penalty on the squares of leaf values.
         l1: The penalty on their sizes.
         min_gain: A split must gain more than this.
+        min_gap: Values that are closer than this are never separated, as befits those that differ only by rounding.
+        ties: Gains within this share of the best count as equal to it.
     """
 
     loss: str
@@ -78,6 +88,8 @@ class BoostingSettings:
     seed: int = DEFAULT_SEED
     l1: float = 0.0
     min_gain: float = 0.0
+    min_gap: float = 0.0
+    ties: float = 0.0
 
     def __post_init__(self) -> None:
         if self.loss not in LOSSES or min(self.rounds, self.max_depth, self.classes) < 1:
@@ -195,12 +207,23 @@ def fit_boosted(
 
     With ``folds``, the rows have a ``fold`` from 1 to that number, and a model without each is boosted too.
     """
-    with _trainer(rows if folds else rows.withColumn("fold", F.lit(1)), key, target, space, settings, folds) as trainer:
-        booster = _Booster(trainer, settings)
-        for _ in range(settings.rounds):
-            booster.start_round()
-            booster.finish_round()
-    return BoostedModel(space, settings.loss, booster.base, booster.rounds)
+    with _Booster(rows, key, target, space, [settings], folds) as booster:
+        booster.grow(settings.rounds)
+        return booster.models()[0]
+
+
+def fit_boosted_grid(
+    rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, grid: Sequence[BoostingSettings], folds: int
+) -> tuple[list[BoostedModel], np.ndarray]:
+    """What :func:`fit_boosted` gives for each of some settings that differ in the ``TUNABLE``, from one set of passes.
+
+    Also returns a line per setting with its mean held-out score after each round: the ROC area under ``LOGISTIC``, and
+    else the RMSE. It is NaN if no fold has one.
+    """
+    with _Booster(rows, key, target, space, grid, folds) as booster:
+        booster.grow(grid[0].rounds)
+        scores = booster.areas(0, with_fitted=False) if grid[0].loss == LOGISTIC else booster.errors(0)
+        return booster.models(), scores[:, 0].T
 
 
 def fit_boosted_early_stopping(
@@ -211,86 +234,143 @@ def fit_boosted_early_stopping(
     settings: BoostingSettings,
     folds: int,
     patience: int,
+    metric: str = RMSE,
 ) -> tuple[BoostedModel, DataFrame]:
-    """Boost until ``patience`` rounds in a row bring no new lowest error on the rows' ``fold``, 1 to ``folds``.
+    """Boost until ``patience`` rounds in a row bring no new best score on the rows' ``fold``, 1 to ``folds``.
 
-    Returns the models after the best round, and ``round_no, cv_rmse, train_rmse, is_best`` with the unweighted
-    means of the fold models' errors on their held-out and their fitted rows.
+    Returns the models after the first best round, and ``round_no, cv_<metric>, train_<metric>, is_best`` with the
+    unweighted means of the fold models' scores on their held-out and their fitted rows. Empty folds are left out, and
+    for the exact ROC area, ``AUC``, those with only one outcome; a mean of no folds is null.
     """
-    held_out, fitted = [], []
-    with _trainer(rows, key, target, space, settings, folds) as trainer:
-        booster = _Booster(trainer, settings)
-        booster.start_round()
-        for round_no in range(1, settings.rounds + 1):
-            booster.finish_round()
-            held_out_error, fitted_error = booster.mean_rmse(booster.start_round())
-            logger.info("Boosting round %d: held-out RMSE %.6g", round_no, held_out_error)
-            held_out.append(held_out_error)
-            fitted.append(fitted_error)
-            if round_no - best_round(held_out) >= patience:
-                break
-    best = best_round(held_out)
-    curve = [(number, *errors, number == best) for number, errors in enumerate(zip(held_out, fitted), start=1)]
-    model = BoostedModel(space, settings.loss, booster.base, booster.rounds[:best])
-    return model, small_table(rows.sparkSession, curve, _CURVE)
-
-
-def _trainer(
-    rows: DataFrame, key: str, target: ColumnOrName, space: FeatureSpace, settings: BoostingSettings, folds: int
-) -> TreeTrainer:
-    extras = {"_seed": row_seed(key, settings.seed), "_fold": F.col("fold"), "_target": column(target).cast("double")}
-    rows = rows.withColumns(extras).filter(is_finite("_target"))
-    total, magnitude = rows.agg(F.count("*"), F.avg(F.abs("_target"))).first()
-    precision = 2.0 ** -max(_MIN_PRECISION_BITS, _SUM_BITS - total.bit_length())
-    target_scale = 2.0 ** math.frexp(magnitude)[1] if settings.loss == SQUARED and magnitude else 1.0
-    gradients = Gradients(settings.loss, settings.classes, folds + 1, settings.row_sample, precision, target_scale)
-
-    features = space.layout.first_features[-1]
-    candidates = max(1, int(settings.column_sample * features)) if settings.column_sample < 1 else None
-    weight = max(settings.min_child_weight, precision)
-    rule = SplitRule(settings.max_depth, weight, settings.l2, candidates, l1=settings.l1, min_gain=settings.min_gain)
-    min_task_rows = math.ceil(_MIN_TASK_ROWS / settings.classes)
-    return TreeTrainer(rows, space, rule, gradients, min_task_rows)
+    if patience < 1 or metric not in (RMSE, AUC) or (metric == AUC and settings.loss != LOGISTIC):
+        raise ValueError("Expected a positive patience, and the RMSE or, for two classes, the ROC area.")
+    scores, best = np.empty((0, 2)), 1
+    with _Booster(rows, key, target, space, [settings], folds) as booster:
+        measure, sign = (booster.areas, -1) if metric == AUC else (booster.errors, 1)
+        # Whatever the next scores are, the search goes on at least this far, so they are measured together.
+        while (needed := min(best + patience, settings.rounds)) > len(scores):
+            booster.grow(needed)
+            scores = np.vstack([scores, measure(len(scores))[:, :, 0]])
+            best = best_round(np.nan_to_num(sign * scores[:, 0], nan=np.inf).tolist())
+            logger.info("Boosting round %d: held-out %s %.6g", needed, metric, scores[-1, 0])
+        model = booster.models()[0].first_rounds(best)
+    listed = enumerate(np.where(np.isnan(scores), None, scores).tolist(), start=1)
+    schema = f"round_no int, cv_{metric} double, train_{metric} double, is_best boolean"
+    return model, small_table(rows.sparkSession, [(number, *pair, number == best) for number, pair in listed], schema)
 
 
 class _Booster:
-    """The state of the models that are boosted together: their starting scores and their finished rounds."""
-
-    def __init__(self, trainer: TreeTrainer, settings: BoostingSettings):
-        self._trainer, self._settings = trainer, settings
-        self._fitted_rows, target_sums = trainer.blocks.aggregate(model_totals, None)
-        self.base = _starting_scores(settings.loss, self._fitted_rows[:, None], target_sums)
-        self.rounds: list[Nodes] = []
-        self._stored_rounds, self._growing = 0, None
-
-    def start_round(self) -> np.ndarray:
-        """Split the roots of new trees. The same pass gives the models' squared errors after the finished rounds."""
-        if (len(self.rounds) - self._stored_rounds) * self._settings.max_depth >= _LEVELS_PER_CHECKPOINT:
-            newer = partial(scores_after, self.rounds[self._stored_rounds :])
-            self._trainer.blocks.update(newer, lambda block, scores: block._replace(scores=scores))
-            self._stored_rounds = len(self.rounds)
-        nodes = new_roots(self.base.size, scramble(self._settings.seed, len(self.rounds)).item(), sums=2)
-        leaves, squared_errors = self._trainer.split_roots(nodes, self._context(with_errors=len(self.base) > 1))
-        self._growing = nodes, leaves
-        return squared_errors
-
-    def finish_round(self) -> None:
-        """Grow the started trees to their full depth and add them to the models."""
-        nodes, leaves = self._growing
-        while len(leaves):
-            leaves = self._trainer.split(nodes, leaves, self._context())
-        residual, curvature = self._trainer.rule.shrunk(nodes.sums[:, 0]), nodes.sums[:, 1]
-        nodes.value = self._settings.rate * residual / np.maximum(curvature + self._settings.l2, np.finfo(float).tiny)
-        self.rounds.append(nodes)
-
-    def mean_rmse(self, squared_errors: np.ndarray) -> list[float]:
-        """The mean over the non-empty folds of the held-out RMSE, and of the RMSE on the fitted rows."""
-        sizes = np.array([self._trainer.blocks.size - self._fitted_rows, self._fitted_rows])
-        used = sizes[0] > 0
-        return np.sqrt(squared_errors[:, used] / np.maximum(sizes[:, used], 1)).mean(axis=1).tolist()
+    """Models that are boosted together, by setting and then by the fold that they hold out. Use it in a ``with`` block.
 
-    def _context(self, with_errors: bool = False) -> Progress:
-        return Progress(self.base, self.rounds[self._stored_rounds :], len(self.rounds), with_errors)
+    Their scores come by round, by whether the rows were held out or fitted, and by setting, as means over the folds.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        key: str,
+        target: ColumnOrName,
+        space: FeatureSpace,
+        grid: Sequence[BoostingSettings],
+        folds: int,
+    ):
+        for name in (field.name for field in fields(BoostingSettings) if field.name not in TUNABLE):
+            if len({getattr(settings, name) for settings in grid}) != 1:
+                raise ValueError(f"The settings of a grid must agree in their {name}.")
+        self._space, self._grid, self._shared, self._folds = space, grid, grid[0], folds
+        self._trees_per_setting = (folds + 1) * self._shared.classes
+        extras = {"_seed": row_seed(key, self._shared.seed), "_fold": F.col("fold") if folds else F.lit(1)}
+        self._trainer = self._packed(rows.withColumns(extras | {"_target": column(target).cast("double")}))
+        self._fitted_rows, target_sums = self._trainer.blocks.aggregate(model_totals, None)
+        self._base = _starting_scores(self._shared.loss, self._fitted_rows[:, None], target_sums)
+        self._rounds: list[Nodes] = []
+        self._squared_errors, self._stored_rounds, self._growing = [], 0, None
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._trainer.blocks.release()
+
+    def grow(self, rounds: int) -> None:
+        """Add trees until the models have so many rounds."""
+        while len(self._rounds) < rounds:
+            nodes, leaves = self._started_round()
+            while len(leaves):
+                leaves = self._trainer.split(nodes, leaves)
+            rule, rate = self._trainer.rule.at(nodes.tree), np.broadcast_to(self._per_tree("rate"), self._base.size)
+            curvature = np.maximum(nodes.sums[:, 1] + rule.l2, np.finfo(float).tiny)
+            nodes.value, nodes.sums = rate[nodes.tree] * rule.shrunk(nodes.sums[:, 0]) / curvature, nodes.sums[:, :2]
+            self._rounds.append(nodes)
+            self._growing = None
+
+    def models(self) -> list[BoostedModel]:
+        """The models of each setting."""
+        size, bases = self._trees_per_setting, np.split(self._base, len(self._grid))
+        trees = [range(number * size, (number + 1) * size) for number in range(len(bases))]
+        rounds = [[take_trees(nodes, own) for nodes in self._rounds] for own in trees]
+        return [BoostedModel(self._space, self._shared.loss, *parts) for parts in zip(bases, rounds)]
+
+    def errors(self, skipped: int) -> np.ndarray:
+        """The RMSE after each round beyond the ``skipped``, which the pass for the next round's roots gives."""
+        self._started_round()
+        sizes = np.array([self._trainer.blocks.size - self._fitted_rows, self._fitted_rows])
+        errors = np.sqrt(np.array(self._squared_errors[skipped + 1 :]) / np.maximum(sizes, 1))
+        return self._fold_means(np.where(sizes[0] > 0, errors, np.nan))
+
+    def areas(self, skipped: int, with_fitted: bool = True) -> np.ndarray:
+        """The ROC area after each round beyond the ``skipped``. Only the counts of each distinct score are shuffled."""
+        models = [model for model in range(len(self._base)) if model % (self._folds + 1)]
+        curves = [(model, fitted) for fitted in (False, True)[: 1 + with_fitted] for model in models]
+        count = partial(score_counts, self._base, self._rounds, skipped, curves)
+        counts = self._trainer.blocks.to_rows(count, SCORE_COUNTS)
+        roc = Roc.of_counts(counts, "score", "positives", "negatives", by=["curve"])
+        areas = np.full((len(self._rounds) - skipped, 1 + with_fitted, len(models)), np.nan)
+        for curve, area in roc.area().select("curve", "auc").dropna().collect():
+            areas.flat[curve] = area
+        return self._fold_means(areas)
+
+    def _fold_means(self, scores: np.ndarray) -> np.ndarray:
+        by_setting = scores.reshape(*scores.shape[:2], len(self._grid), -1)
+        return np.ma.masked_invalid(by_setting).mean(axis=-1).filled(np.nan)
+
+    def _started_round(self) -> tuple[Nodes, np.ndarray]:
+        """The next round's trees and their open leaves, once the blocks have its gradients and the roots are split."""
+        if self._growing is None:
+            blocks, done = self._trainer.blocks, len(self._rounds)
+            finished = self._rounds[-1] if done else None
+            if (done - self._stored_rounds) * np.max(self._trainer.rule.max_depth) >= _LEVELS_PER_CHECKPOINT:
+                blocks.update(partial(scores_after, finished), lambda block, scores: block._replace(scores=scores))
+                self._stored_rounds, finished = done, None
+            blocks.advance(self._gradients.next_round, (self._base, finished, done))
+            nodes = new_roots(self._base.size, scramble(self._shared.seed, done).item(), sums=3)
+            nodes.seed = np.tile(nodes.seed[: self._trees_per_setting], len(self._grid))
+            leaves, squared_errors = self._trainer.split_roots(nodes)
+            self._squared_errors.append(squared_errors)
+            self._growing = nodes, leaves
+        return self._growing
+
+    def _per_tree(self, name: str) -> float | np.ndarray:
+        values = [getattr(settings, name) for settings in self._grid]
+        return np.repeat(values, self._trees_per_setting) if len(set(values)) > 1 else values[0]
+
+    def _packed(self, rows: DataFrame) -> TreeTrainer:
+        rows, shared, models = rows.filter(is_finite("_target")), self._shared, len(self._grid) * (self._folds + 1)
+        total, magnitude = rows.agg(F.count("*"), F.avg(F.abs("_target"))).first()
+        precision = 2.0 ** -max(_MIN_PRECISION_BITS, _SUM_BITS - total.bit_length())
+        scale = 2.0 ** math.frexp(magnitude)[1] if shared.loss == SQUARED and magnitude else 1.0
+        self._gradients = Gradients(
+            shared.loss, shared.classes, self._folds, models, shared.row_sample, precision, scale
+        )
+        features = self._space.layout.first_features[-1]
+        rule = SplitRule(
+            **{name: self._per_tree(name) for name in ("max_depth", "l2", "l1", "min_gain", "min_gap", "ties")},
+            min_child_weight=np.maximum(self._per_tree("min_child_weight"), precision),
+            candidates=max(1, int(shared.column_sample * features)) if shared.column_sample < 1 else None,
+        )
+        min_task_rows = math.ceil(_MIN_TASK_ROWS / (shared.classes * len(self._grid)))
+        block_rows = min(BLOCK_ROWS, math.ceil(_MAX_BLOCK_ENTRIES / (models * shared.classes)))
+        return TreeTrainer(rows, self._space, rule, self._gradients, min_task_rows, block_rows)
 
 
 def _starting_scores(loss: str, rows: np.ndarray, target_sums: np.ndarray) -> np.ndarray:

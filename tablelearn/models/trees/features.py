@@ -41,8 +41,8 @@ class TreeFeatures:
         nominal: Categories, split into two sets of levels.
         indicators: Categories in which each level is a feature of its own, with the prefix of their names.
         null_is_level: Whether a null category is a level. If not, it is treated like an unseen one.
-        max_bins: Into how many bins of even weight an ordered column is cut to find where a large node splits best;
-            the threshold is then refined on the values around that place. With no more values, each is a bin.
+        max_bins: With how many bins of even weight the search for an ordered column's best threshold starts. It trades
+            the size of histograms against further passes, and never changes a tree.
     """
 
     ordered: Sequence[str] = ()
@@ -64,7 +64,7 @@ class Layout:
 
     Attributes:
         sizes: The number of codes of each column.
-        bins: For each ordered column, the lowest and the highest value of each code. These columns come first.
+        bins: For each ordered column, each code's lowest and highest value and number of values. These come first.
     """
 
     kinds: Sequence[int]
@@ -77,14 +77,22 @@ class Layout:
         widths = (size - 1 if kind == INDICATORS else 1 for kind, size in zip(self.kinds, self.sizes))
         return list(accumulate(widths, initial=0))
 
+    def bin_of(self, column: int, values: np.ndarray) -> np.ndarray:
+        """The code of each value of an ordered column."""
+        return halfway(self.bins[column][:-1, 1], self.bins[column][1:, 0]).searchsorted(values)
+
     def codes(self, values: np.ndarray) -> np.ndarray:
-        """The bin or level of each of the :func:`input_values`."""
-        binned = [halfway(bins[:-1, 1], bins[1:, 0]).searchsorted(line) for bins, line in zip(self.bins, values)]
+        """The bin or level of each of the :func:`input_values` of some rows that the bins were learned from."""
+        binned = [self.bin_of(column, values[column]) for column in range(len(self.bins))]
+        for bins, line, code in zip(self.bins, values, binned):
+            if ((line < bins[code, 0]) | (line > bins[code, 1])).any():
+                raise ValueError("The feature space must be fitted on all the rows that trees are grown on.")
         return np.array([*binned, *values[len(binned) :]], dtype=np.int32)
 
     def with_every_value(self, values: np.ndarray) -> Self:
         """The layout in which each distinct one of some :func:`input_values` is a bin."""
-        bins = [np.unique(np.append(line, MISSING))[:, None].repeat(2, axis=1) for line in values[: len(self.bins)]]
+        distinct = (np.unique(np.append(line, MISSING)) for line in values[: len(self.bins)])
+        bins = [np.column_stack([line, line, np.ones(len(line))]) for line in distinct]
         return replace(self, sizes=[*map(len, bins), *self.sizes[len(bins) :]], bins=bins)
 
 
@@ -158,12 +166,13 @@ def _choose_bins(rows: DataFrame, names: Sequence[str], max_bins: int) -> list[n
     sizes = sorted(counted.groupBy("column").agg(F.count("*"), F.sum("count")).collect())
     crowded = {at: total for at, distinct, total in sizes if distinct > max_bins}
     is_crowded = F.col("column").isin(*crowded)
-    bins = counted.filter(~is_crowded).select("column", F.col("value").alias("lowest"), F.col("value").alias("highest"))
+    bins = counted.filter(~is_crowded).selectExpr("`column`", "value AS lowest", "value AS highest", "1L AS size")
     if crowded:
         totals = [crowded.get(at, 0) for at in values]
         before, total = (integer_array(line)[F.col("column")] for line in (accumulate(totals, initial=0), totals))
         quantile = F.floor((F.col("so_far") - before - 1) / total * max_bins).alias("quantile")
         ranked = running_totals(counted.filter(is_crowded), ["column", "value"], {"so_far": "count"})
-        bins = bins.union(ranked.groupBy("column", quantile).agg(F.min("value"), F.max("value")).drop("quantile"))
+        ranges = ranked.groupBy("column", quantile).agg(F.min("value"), F.max("value"), F.count("*"))
+        bins = bins.union(ranges.drop("quantile"))
     found = to_matrix(bins.toArrow().sort_by("lowest"), bins.columns)
-    return [np.vstack([[MISSING, MISSING], found[found[:, 0] == at, 1:]]) for at in values]
+    return [np.vstack([[MISSING, MISSING, 1], found[found[:, 0] == at, 1:]]) for at in values]

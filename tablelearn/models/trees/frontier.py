@@ -1,13 +1,13 @@
 """The leaves that are about to be split: which features they may use, their histograms, and their children."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-from tablelearn.models.trees.features import INDICATORS, MISSING, NOMINAL, ORDERED, Layout
+from tablelearn.models.trees.features import INDICATORS, NOMINAL, Layout
 from tablelearn.models.trees.nodes import Nodes, member_keys, scramble, split_leaves
 from tablelearn.models.trees.splits import (
     Cells,
@@ -16,18 +16,18 @@ from tablelearn.models.trees.splits import (
     SplitRule,
     add_by_key,
     first_best,
+    group_maxima,
     indicator_offers,
     order_by_mean,
     subset_offers,
-    threshold_offers,
 )
-from tablelearn.models.trees.thresholds import Thresholds, threshold
+from tablelearn.models.trees.thresholds import Borders, Profile
 
-_OFFERS = {ORDERED: threshold_offers, NOMINAL: subset_offers, INDICATORS: indicator_offers}
+_OFFERS = {NOMINAL: subset_offers, INDICATORS: indicator_offers}
 
 
 class Choice(NamedTuple):
-    """The splits chosen for some leaves, in the terms of ``Nodes`` and with the ``sides`` of ``Thresholds``."""
+    """The splits chosen for some leaves, in the terms of ``Nodes``."""
 
     leaf: np.ndarray
     column: np.ndarray
@@ -36,24 +36,26 @@ class Choice(NamedTuple):
     high: np.ndarray
     left_sums: np.ndarray
     members: np.ndarray
-    sides: np.ndarray
 
-    def set_thresholds(self, found: Thresholds) -> None:
-        """Replace the splits at some positions of this choice."""
-        at = found.position
-        self.gain[at], self.left_sums[at], self.sides[at] = found.gain, found.left_sums, found.sides
-        self.low[at], self.high[at] = np.where(found.missing_left, MISSING, np.finfo(float).min), threshold(found.sides)
+
+class Shortlist(NamedTuple):
+    """The splits that may be best: each leaf's best split of a category, and the ``profile`` of its ordered columns."""
+
+    rivals: Choice
+    profile: Profile
 
 
 class Frontier:
     """Open leaves, each known by its position in ``leaves``.
 
     Each leaf ranks the features by a random affine map modulo a prime and draws those of lowest rank. That gives
-    an exact number of candidates without ever listing the features, of which there may be millions.
+    an exact number of candidates without ever listing the features, of which there may be millions. Of tied
+    splits the feature drawn first wins, or the first feature if all are used, and then the lighter left side.
     """
 
     def __init__(self, nodes: Nodes, leaves: np.ndarray, layout: Layout, rule: SplitRule):
-        self._nodes, self._leaves, self._layout, self._rule = nodes, leaves, layout, rule
+        self._nodes, self._leaves, self._layout, self._rule = nodes, leaves, layout, rule.at(nodes.tree[leaves])
+        self._tree_rule, self._sums = rule, nodes.sums[leaves].T
         *self._first_feature, features = layout.first_features
         self._prime = _prime_from(features)
         seed = nodes.seed[leaves if rule.bagging else nodes.tree[leaves]]
@@ -71,11 +73,17 @@ class Frontier:
         return number[node] - 1
 
     def histograms(
-        self, codes: np.ndarray, row: np.ndarray, position: np.ndarray, sums: Sequence[np.ndarray]
+        self,
+        codes: np.ndarray,
+        row: np.ndarray,
+        position: np.ndarray,
+        sums: Sequence[np.ndarray],
+        columns: Sequence[int] | None = None,
     ) -> list[Histogram]:
-        """For each column, add up ``sums`` by position and code, over the features that each leaf drew."""
+        """For some columns or all, add up ``sums`` by position and code, over the features that each leaf drew."""
         histograms = []
-        for column, (line, size) in enumerate(zip(codes, self._layout.sizes)):
+        for column in range(len(codes)) if columns is None else columns:
+            line, size = codes[column], self._layout.sizes[column]
             drawn = self._drawn(column, position, line, row)
             histograms.append(add_by_key(position[drawn] * size + line[row[drawn]], [part[drawn] for part in sums]))
         return histograms
@@ -83,22 +91,48 @@ class Frontier:
     def prune(self, column: int, histogram: Histogram, unfinished: Sequence[int]) -> Histogram:
         """Of an indicator column, keep only each leaf's best level and the levels whose sums are ``unfinished``."""
         cells = self._cells(column, histogram)
-        keep, gain = np.isin(cells.code, unfinished), self._rule.gain(cells.sums, cells.whole)
-        rivals = np.flatnonzero(~keep & (gain > 0) & (cells.code > 0))
-        best = self._winners(cells.position[rivals], gain[rivals], self._feature(column, cells.code[rivals]))
-        keep[rivals[best]] = True
+        keep, gain = np.isin(cells.code, unfinished), self._rule.at(cells.position).gain(cells.sums, cells.whole)
+        at = np.flatnonzero(~keep & (gain > 0) & (cells.code > 0))
+        keep[at[self._winners(cells.position[at], gain[at], self._feature(column, cells.code[at]))]] = True
         return histogram[0][keep], histogram[1][:, keep]
 
-    def choose(self, histograms: Sequence[Histogram]) -> Choice:
-        """The best split of each leaf that has one."""
-        kinds = self._layout.kinds
-        cells = [self._cells(column, histogram) for column, histogram in enumerate(histograms)]
-        by_column = [_OFFERS[kind](own, self._rule) for kind, own in zip(kinds, cells)]
-        column = np.repeat(range(len(kinds)), [len(own.gain) for own in by_column])
-        feature = np.concatenate([self._feature(number, own.low) for number, own in enumerate(by_column)])
-        offers = Offers(*(np.concatenate(field, axis=-1) for field in zip(*by_column)))
-
-        best = self._winners(offers.position, offers.gain, feature)
+    def shortlist(self, histograms: Sequence[Histogram]) -> Shortlist:
+        """What the histograms of all columns leave in the running."""
+        parts = [Profile(*np.empty((2, 0), int), *np.empty((3, 0)), np.empty((len(self._sums), 0)))]
+        for column, (bins, (keys, sums)) in enumerate(zip(self._layout.bins, histograms)):
+            position, code = np.divmod(keys, len(bins))
+            parts.append(Profile(self._leaves[position], np.full(len(keys), column), *bins.T.take(code, axis=1), sums))
+        return self.narrowed(Shortlist(self._best_categories(histograms), Profile(*side_by_side(parts))))
+
+    def narrowed(self, shortlist: Shortlist) -> Shortlist:
+        """Settle the cells in which no threshold can be the best."""
+        rivals, profile = shortlist
+        if (profile.unsettled == 1).all():
+            return shortlist
+        rival_gain = np.bincount(self.positions(rivals.leaf), rivals.gain, len(self._leaves))
+        return Shortlist(rivals, self._borders(profile).narrowed(rival_gain, self._nodes.widened[self._leaves]))
+
+    def split(self, settled: Shortlist) -> np.ndarray:
+        """Carry out the best split of each leaf that has one, and return the leaves that are then open."""
+        (position, *split), column = self._borders(settled.profile).offers()
+        thresholds = Choice(self._leaves[position], column, *split, members=np.empty(0, np.int64))
+        leaf, column, gain, low, high, left, members = side_by_side([settled.rivals, thresholds])
+        best = self._winners(self.positions(leaf), gain, self._feature(column, low), -left[1])
+        members = members[np.isin(members >> 32, leaf[best][np.isnan(high[best])], kind="table")]
+        chosen = {"column": column[best], "gain": gain[best], "low": low[best], "high": high[best]}
+        return self._still_open(split_leaves(self._nodes, leaf[best], left.T[best], members, **chosen))
+
+    def _borders(self, profile: Profile) -> Borders:
+        return Borders(profile, self.positions(profile.leaf), self._sums, self._rule)
+
+    def _best_categories(self, histograms: Sequence[Histogram]) -> Choice:
+        kinds, numbers = self._layout.kinds, np.arange(len(self._layout.bins), len(histograms))
+        cells = {number: self._cells(number, histograms[number]) for number in numbers}
+        by_column = [_OFFERS[kinds[number]](own, self._rule.at(own.position)) for number, own in cells.items()]
+        column = numbers.repeat(np.array([len(own.gain) for own in by_column], int))
+        offers = Offers(*side_by_side([Offers(*np.empty((4, 0), int), self._sums[:, :0]), *by_column]))
+
+        best = self._winners(offers.position, offers.gain, self._feature(column, offers.low))
         position, gain, low, high, left_sums = (field[..., best] for field in offers)
         leaf, column, members = self._leaves[position], column[best], [np.empty(0, np.int64)]
         bounds = np.array([low, high], float)
@@ -106,31 +140,21 @@ class Frontier:
             listed = column == number
             members.append(member_keys(leaf[listed], cells[number].code, low[listed], high[listed]))
             bounds[1, listed] = np.nan
-        chosen = Choice(leaf, column, gain, *bounds, left_sums.T, np.concatenate(members), np.zeros((len(leaf), 2, 2)))
-        for number, bins in enumerate(self._layout.bins):
-            at = np.flatnonzero(column == number)
-            sides = bins[cells[number].code[high[at, None] + [0, 1]]]
-            chosen.set_thresholds(Thresholds(at, gain[at], low[at] == 0, chosen.left_sums[at], sides))
-        return chosen
-
-    def split(self, chosen: Choice) -> np.ndarray:
-        """Carry out the chosen splits, and return the leaves that are then open."""
-        fields = {name: values for name, values in chosen._asdict().items() if name != "sides"}
-        return self._still_open(split_leaves(self._nodes, **fields))
+        return Choice(leaf, column, gain, *bounds, left_sums, np.concatenate(members))
 
     def _still_open(self, children: np.ndarray) -> np.ndarray:
-        nodes, rule = self._nodes, self._rule
-        stuck = self._leaves[rule.bagging & (nodes.left[self._leaves] < 0) & ~nodes.widened[self._leaves]]
+        nodes = self._nodes
+        stuck = self._leaves[self._rule.bagging & (nodes.left[self._leaves] < 0) & ~nodes.widened[self._leaves]]
         nodes.widened[stuck] = True
         leaves = np.concatenate([stuck, children])
-        target, weight = nodes.sums[leaves, :2].T
+        (target, weight), rule = nodes.sums[leaves, :2].T, self._tree_rule.at(nodes.tree[leaves])
         is_pure = rule.bagging & ((target == 0) | (target == weight))
         return leaves[(nodes.depth[leaves] < rule.max_depth) & (weight >= 2 * rule.min_child_weight) & ~is_pure]
 
     def _cells(self, column: int, histogram: Histogram) -> Cells:
         keys, sums = histogram
         position, code = np.divmod(keys, self._layout.sizes[column])
-        cells = Cells(position, code, sums, self._nodes.sums[self._leaves].T.take(position, axis=1))
+        cells = Cells(position, code, sums, self._sums.take(position, axis=1))
         return order_by_mean(cells) if self._layout.kinds[column] == NOMINAL else cells
 
     def _drawn(self, column: int, position: np.ndarray, line: np.ndarray, row: np.ndarray) -> np.ndarray | slice:
@@ -141,16 +165,24 @@ class Frontier:
             return np.flatnonzero(self._rank(position, self._feature(column, line[row])) < self._rank_limit[position])
         return np.flatnonzero((self._rank(slice(None), self._first_feature[column]) < self._rank_limit)[position])
 
-    def _feature(self, column: int, code: np.ndarray) -> np.ndarray:
-        return self._first_feature[column] + (code - 1) * (self._layout.kinds[column] == INDICATORS)
+    def _feature(self, column: int | np.ndarray, code: np.ndarray) -> np.ndarray:
+        level = np.where(np.take(self._layout.kinds, column) == INDICATORS, code, 1).astype(np.int64)
+        return np.take(self._first_feature, column) + level - 1
 
     def _rank(self, position: np.ndarray | slice, feature: np.ndarray | int) -> np.ndarray:
         return (self._scale[position] * feature + self._shift[position]) % self._prime
 
-    def _winners(self, position: np.ndarray, gain: np.ndarray, feature: np.ndarray) -> np.ndarray:
+    def _winners(self, position: np.ndarray, gain: np.ndarray, feature: np.ndarray, *last: np.ndarray) -> np.ndarray:
         """Each leaf's best offer. A widened leaf takes the next feature in its order that can split it at all."""
-        earliness = -self._rank(position, feature).astype(float)
-        return first_best(position, earliness * self._nodes.widened[self._leaves][position], gain, earliness)
+        is_tied = gain >= group_maxima(position, gain) * (1 - self._rule.ties)
+        at = np.flatnonzero(is_tied | self._nodes.widened[self._leaves][position])
+        lateness = feature[at] if self._rule.candidates is None else self._rank(position[at], feature[at])
+        return at[first_best(position[at], -lateness, *(criterion[at] for criterion in last))]
+
+
+def side_by_side(parts: Iterable[Sequence[np.ndarray]]) -> list[np.ndarray]:
+    """Join the fields of some tuples of arrays along their last axis."""
+    return [np.concatenate(field, axis=-1) for field in zip(*parts)]
 
 
 def _prime_from(lowest: int) -> int:

@@ -1,7 +1,7 @@
 """What boosting computes in tasks: the gradients of each round's sampled rows, summed per pattern.
 
-Several models are boosted at once. Model 0 is fitted on all rows and model f on the rows outside fold f. Each has
-one tree per output in a round, so tree ``m * outputs + k`` gives output k of model m.
+Several models are boosted at once. For each of some settings, the first is fitted on all rows and the f-th after it on
+the rows outside fold f. Each has one tree per output in a round, so tree ``m * outputs + k`` gives output k of model m.
 """
 
 import math
@@ -16,6 +16,7 @@ from tablelearn.models.trees.nodes import Nodes, descend_all, uniform
 from tablelearn.models.trees.training import Entries
 
 SQUARED, LOGISTIC, SOFTMAX = LOSSES = ("squared", "logistic", "softmax")
+SCORE_COUNTS = "curve bigint, score double, positives bigint, negatives bigint"
 
 
 class Block(NamedTuple):
@@ -24,8 +25,11 @@ class Block(NamedTuple):
     Attributes:
         squared_deviations: Of the pattern's targets from their mean, which no model can explain.
         is_fitted: Whether each model learns from the pattern.
-        scores: Each model's and output's sum of the rounds that have been stored.
+        scores: Each model's and output's sum of the finished rounds.
         per_row: Each row's seed, pattern and targets; left out if every round uses all rows.
+        gradients: The residuals and curvatures of the trees that are growing, with zeros where a tree skips a pattern.
+        squared_errors: Each model's, on the rows that it holds out and on the others.
+        reached: The node that the pattern has got to in each growing tree, if that has been stored.
     """
 
     values: np.ndarray
@@ -36,19 +40,9 @@ class Block(NamedTuple):
     is_fitted: np.ndarray
     scores: np.ndarray
     per_row: tuple[np.ndarray, np.ndarray, np.ndarray] | None
-
-
-class Progress(NamedTuple):
-    """The context of a pass: the starting scores, the rounds not yet stored in the blocks, and the round's number.
-
-    Attributes:
-        with_errors: Whether the pass also measures the models, which one pass per round is enough for.
-    """
-
-    base: np.ndarray
-    newer_rounds: Sequence[Nodes]
-    round_no: int
-    with_errors: bool
+    gradients: np.ndarray | None = None
+    squared_errors: np.ndarray | None = None
+    reached: np.ndarray | None = None
 
 
 @dataclass(frozen=True)
@@ -65,6 +59,7 @@ class Gradients:
 
     loss: str
     outputs: int
+    folds: int
     models: int
     row_sample: float
     precision: float
@@ -84,20 +79,27 @@ class Gradients:
             counts,
             sums,
             squared_deviations=np.bincount(pattern, (deviations**2).sum(axis=0)),
-            is_fitted=fold != np.arange(self.models)[:, None],
+            is_fitted=fold != np.arange(self.models)[:, None] % (self.folds + 1),
             scores=np.zeros((self.models, self.outputs, len(fold))),
             per_row=(np.asarray(rows["_seed"]), pattern, targets) if self.row_sample < 1 else None,
         )
 
-    def entries(self, block: Block, trees: np.ndarray, context: Progress) -> Entries:
-        """All trees' residuals and curvatures, with each model's held-out and fitted squared error on the side."""
-        predicted = prediction(self.loss, scores_after(context.newer_rounds, block) + context.base[:, :, None])
-        squared_errors = _squared_errors(block, predicted) if context.with_errors else 0
-        rows, target_sums = self._sample(block, context.round_no)
+    def next_round(self, block: Block, progress: tuple[np.ndarray, Nodes | None, int]) -> Block:
+        """Prepare a block for a round, given the starting scores, the trees that it lacks, and the round's number."""
+        base, finished, round_no = progress
+        scores = scores_after(finished, block) if finished else block.scores
+        predicted, (rows, target_sums) = prediction(self.loss, scores + base[:, :, None]), self._sample(block, round_no)
         residual = target_sums - rows * self._rounded(predicted)
-        curvature = rows * self._curvature(predicted)
-        used = np.flatnonzero(curvature * block.is_fitted[:, None])
-        return Entries(*np.divmod(used, len(rows)), [residual.ravel()[used], curvature.ravel()[used]], squared_errors)
+        curvature = rows * self._curvature(predicted) * block.is_fitted[:, None]
+        gradients, errors = np.array([residual.ravel(), curvature.ravel()]), _squared_errors(block, predicted)
+        return block._replace(scores=scores, gradients=gradients, squared_errors=errors, reached=None)
+
+    def entries(self, block: Block, trees: np.ndarray, context: None) -> Entries:
+        """All trees' sums, with each model's held-out and fitted squared error on the side."""
+        used = np.flatnonzero(block.gradients[1] > 0)
+        residual, curvature = block.gradients.take(used, axis=1)
+        sums = [residual, curvature, residual**2 / curvature]
+        return Entries(*np.divmod(used, len(block.rows)), sums, block.squared_errors)
 
     def _sample(self, block: Block, round_no: int) -> tuple[np.ndarray, np.ndarray]:
         """Per pattern, the number of rows that this round uses and the sums of their targets."""
@@ -125,9 +127,27 @@ def model_totals(block: Block, _request: None) -> tuple[np.ndarray, np.ndarray]:
     return block.is_fitted @ block.rows, block.is_fitted @ block.target_sums.T
 
 
-def scores_after(rounds: Sequence[Nodes], block: Block) -> np.ndarray:
-    """The block's scores with some more rounds added."""
-    return add_rounds(block.scores, block.values, rounds)
+def scores_after(finished: Nodes, block: Block) -> np.ndarray:
+    """The block's scores with the trees added that have been growing on it."""
+    leaves = descend_all(finished, block.values, math.prod(block.scores.shape[:-1]), block.reached)
+    return block.scores + finished.value.take(leaves).reshape(block.scores.shape)
+
+
+def score_counts(
+    base: np.ndarray, rounds: Sequence[Nodes], skipped: int, curves: Sequence[tuple[int, bool]], block: Block
+) -> pa.RecordBatch:
+    """``SCORE_COUNTS`` after each round beyond the ``skipped``, for pairs of a model and whether it fitted the rows."""
+    scores, parts = add_rounds(np.tile(base[:, :, None], len(block.rows)), block.values, rounds[:skipped]), []
+    outcomes = np.array([block.target_sums[0], block.rows - block.target_sums[0]])
+    for number, nodes in enumerate(rounds[skipped:]):
+        scores = add_rounds(scores, block.values, [nodes])
+        predicted = prediction(LOGISTIC, scores)[:, 0]
+        for curve, (model, fitted) in enumerate(curves, start=number * len(curves)):
+            own = block.is_fitted[model] == fitted
+            distinct, group = np.unique(predicted[model, own], return_inverse=True)
+            counts = [np.bincount(group, line[own]).astype(np.int64) for line in outcomes]
+            parts.append([np.full(len(distinct), curve), distinct, *counts])
+    return pa.record_batch(list(map(np.concatenate, zip(*parts))), ["curve", "score", "positives", "negatives"])
 
 
 def add_rounds(scores: np.ndarray, values: np.ndarray, rounds: Sequence[Nodes]) -> np.ndarray:

@@ -19,7 +19,7 @@ class Nodes:
 
     Attributes:
         seed: A hash of the node's path, which both identifies it and drives its random choices.
-        sums: The target sum and the weight of the rows that reach it, and possibly their number.
+        sums: The target sum and the weight of the rows that reach it, and a third figure while it grows.
         left: The index of its left child, with the right one next to it, or -1 for a leaf.
         column: The column that it splits. Values from ``low`` to ``high`` go left.
         widened: Whether it may look beyond the features that it drew, because none of those could split it.
@@ -67,6 +67,15 @@ def take_leaves(nodes: Nodes, which: np.ndarray) -> Nodes:
     return Nodes(members=np.empty(0, np.int64), **{name: getattr(nodes, name)[which] for name in _FIELDS})
 
 
+def take_trees(nodes: Nodes, trees: range) -> Nodes:
+    """Some finished trees by themselves, numbered from 0."""
+    is_kept = (nodes.tree >= trees.start) & (nodes.tree < trees.stop)
+    index, members = is_kept.cumsum() - 1, nodes.members[is_kept[nodes.members >> 32]]
+    kept = {name: getattr(nodes, name)[is_kept] for name in (*_FIELDS, "value")}
+    kept |= {"tree": kept["tree"] - trees.start, "left": np.where(kept["left"] < 0, -1, np.int32(index[kept["left"]]))}
+    return Nodes(members=index[members >> 32] << 32 | members % 2**32, **kept)
+
+
 def split_leaves(
     nodes: Nodes, leaf: np.ndarray, left_sums: np.ndarray, members: np.ndarray, **split: np.ndarray
 ) -> np.ndarray:
@@ -111,19 +120,26 @@ def descend(nodes: Nodes, values: np.ndarray, row: np.ndarray, node: np.ndarray)
     return leaf
 
 
-def descend_from_roots(nodes: Nodes, values: np.ndarray, row: np.ndarray, tree: np.ndarray) -> np.ndarray:
-    """:func:`descend`, but by whole columns where the trees are so small that this is cheaper."""
+def descend_from(
+    nodes: Nodes, values: np.ndarray, row: np.ndarray, tree: np.ndarray, reached: np.ndarray | None
+) -> np.ndarray:
+    """:func:`descend` from the nodes ``reached`` per tree and row, or else from the roots in the cheapest way."""
+    if reached is not None:
+        return descend(nodes, values, row, reached.ravel().take(tree * values.shape[1] + row))
     if len(nodes.members) or len(nodes.left) * values.shape[1] > _TESTS_PER_STEP * len(row) * nodes.depth.max():
         return descend(nodes, values, row, tree)
     return descend_all(nodes, values, tree.max() + 1).ravel().take(tree * values.shape[1] + row)
 
 
-def descend_all(nodes: Nodes, values: np.ndarray, trees: int) -> np.ndarray:
-    """The leaf of every row in each of the first ``trees`` trees, as a matrix with one line per tree."""
-    if len(nodes.members) or nodes.depth.max() > _SHALLOW_DEPTH:
-        root, row = np.indices((trees, values.shape[1])).reshape(2, -1)
-        return descend(nodes, values, row, root).reshape(trees, -1)
+def descend_all(nodes: Nodes, values: np.ndarray, trees: int, reached: np.ndarray | None = None) -> np.ndarray:
+    """The leaf of every row in each of the first ``trees`` trees, as a matrix with one line per tree.
+
+    ``reached`` is such a matrix from when the trees were smaller.
+    """
     narrow = np.min_scalar_type(-len(nodes.left)).type
+    if reached is not None or len(nodes.members) or nodes.depth.max() > _SHALLOW_DEPTH:
+        root, row = np.indices((trees, values.shape[1])).reshape(2, -1)
+        return narrow(descend(nodes, values, row, root if reached is None else reached.ravel())).reshape(trees, -1)
 
     # In shallow trees, testing every split on whole columns is far cheaper than following each row's own path.
     def leaves_below(node: int) -> np.ndarray:

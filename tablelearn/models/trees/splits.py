@@ -5,12 +5,13 @@ of the node, where G is first moved towards zero by l1. For gradients and curvat
 gain (Chen and Guestrin, 2016); for 0/1 labels and bootstrap weights it is half the decrease in Gini impurity.
 
 Many nodes are handled at once, each known by its ``position`` among them. An array of ``sums`` has G in its first
-line and H in its second.
+line and H in its second. In boosting the third has the sum of g^2 / h, which tells how far the rows of a bin differ.
 """
 
 import math
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -20,25 +21,36 @@ Histogram = tuple[np.ndarray, np.ndarray]
 # Up to this many possible keys per row, counting into a dense array beats sorting.
 _DENSE_KEYS_PER_ROW = 8
 _ROUNDING = 1e-14
+# Sums of squares are not exact, so they are taken to be larger by this share wherever they bound something.
+SQUARES_ROUNDING = 1e-11
 
 
 @dataclass(frozen=True)
 class SplitRule:
-    """Which splits are allowed.
+    """Which splits are allowed. The limits on depth, weight and gain and the penalties may be given per tree.
 
     Attributes:
         candidates: How many features are drawn, or None for all.
         bagging: Draw them for every node instead of once per tree, and grow until the leaves are pure.
         min_gain: A split must gain more than this.
+        min_gap: Values that are closer than this are never separated.
+        ties: Gains within this share of the best count as equal to it.
     """
 
-    max_depth: float = math.inf
-    min_child_weight: float = 1.0
-    l2: float = 0.0
+    max_depth: float | np.ndarray = math.inf
+    min_child_weight: float | np.ndarray = 1.0
+    l2: float | np.ndarray = 0.0
     candidates: int | None = None
     bagging: bool = False
-    l1: float = 0.0
-    min_gain: float = 0.0
+    l1: float | np.ndarray = 0.0
+    min_gain: float | np.ndarray = 0.0
+    min_gap: float = 0.0
+    ties: float = 0.0
+
+    def at(self, which: np.ndarray) -> Self:
+        """The rule with each of its arrays indexed by ``which``."""
+        varying = {name: value[which] for name, value in vars(self).items() if isinstance(value, np.ndarray)}
+        return replace(self, **varying) if varying else self
 
     def gain(self, left: np.ndarray, whole: np.ndarray) -> np.ndarray:
         """The gain of splitting ``left`` off ``whole``; 0 if a side is too light or the gain too small."""
@@ -48,11 +60,28 @@ class SplitRule:
         gain = sides - self._fit(whole)
         return np.where(allowed & (gain > self.min_gain + _ROUNDING * sides), gain, 0.0)
 
+    def most_gain(self, before: np.ndarray, inside: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """A bound on the :meth:`gain` of splitting off ``before`` together with any of the rows ``inside`` a bin.
+
+        By Cauchy-Schwarz, the G of some of those rows strays from their share of the bin's G by at most half the root
+        of H * sum(g^2 / h) - G^2; labels of 0 and 1 are their own squares. That confines the left side's sums to a
+        parallelogram, and the gain is convex in them, so it is largest at a corner.
+        """
+        target, weight, squares = inside[0], inside[1], inside[0 if self.bagging else 2]
+        stray = np.sqrt(np.maximum(squares * weight * (1 + SQUARES_ROUNDING) - target**2, 0)) / 2
+        least = np.maximum(self.min_child_weight - before[1], 0)
+        most = np.minimum(whole[1] - self.min_child_weight - before[1], weight)
+        taken = np.array([[least], [most]])
+        left = before[0] + taken * (target / weight) + [-stray, stray], before[1] + taken
+        sides = (self._fit(left) + self._fit((whole[0] - left[0], whole[1] - left[1]))).max(axis=(0, 1))
+        gain = sides * (1 + _ROUNDING / 2) - self._fit(whole)
+        return np.where((least <= most) & (gain > self.min_gain + _ROUNDING * sides), gain, 0.0)
+
     def shrunk(self, target: np.ndarray) -> np.ndarray:
         """A target sum moved towards zero by the L1 penalty."""
-        return target - np.clip(target, -self.l1, self.l1) if self.l1 else target
+        return target - np.clip(target, -self.l1, self.l1) if np.any(self.l1) else target
 
-    def _fit(self, sums: np.ndarray) -> np.ndarray:
+    def _fit(self, sums: Sequence[np.ndarray]) -> np.ndarray:
         return self.shrunk(sums[0]) ** 2 / (np.maximum(sums[1], self.min_child_weight) + self.l2)
 
 
@@ -66,7 +95,7 @@ class Cells(NamedTuple):
 
 
 class Offers(NamedTuple):
-    """Possible splits. Each sends the codes from ``low`` to ``high``, whose sums are ``left``, to the left."""
+    """Possible splits. Each sends the values from ``low`` to ``high``, whose sums are ``left``, to the left."""
 
     position: np.ndarray
     gain: np.ndarray
@@ -92,23 +121,6 @@ def indicator_offers(cells: Cells, rule: SplitRule) -> Offers:
     return Offers(cells.position[at], gain[at], cells.code[at], cells.code[at], cells.sums[:, at])
 
 
-def threshold_offers(cells: Cells, rule: SplitRule) -> Offers:
-    """Each node's best threshold. Here ``high`` indexes the last cell on the left, and ``low`` is 0 or 1.
-
-    Missing values, whose code is 0, go where they gain most or, if none were seen, with the majority.
-    """
-    first, last, left = _running_sums(cells)
-    gain, missing_left = rule.gain(left, cells.whole), 2 * left[1] > cells.whole[1]
-    has_missing = cells.code[first] == 0
-    if has_missing.any():
-        left_without = left - cells.sums[:, first] * has_missing
-        gain_without = rule.gain(left_without, cells.whole) * (np.arange(len(gain)) < last)
-        missing_left = np.where(has_missing, gain >= gain_without, missing_left)
-        gain, left = np.maximum(gain, gain_without), np.where(missing_left, left, left_without)
-    at = _best_cells(cells, gain)
-    return Offers(cells.position[at], gain[at], np.where(missing_left[at], 0, 1), at, left[:, at])
-
-
 def order_by_mean(cells: Cells) -> Cells:
     """Sort each node's levels by their mean target; the best subset is then a prefix (Breiman and others, 1984)."""
     order = np.lexsort((cells.sums[0] / cells.sums[1], cells.position))
@@ -133,18 +145,30 @@ def first_best(group: np.ndarray, *criteria: np.ndarray) -> np.ndarray:
     """The index of each group's first entry that is highest in the criteria, of which later ones break ties."""
     at = np.arange(len(group))
     for values in criteria:
-        highest = np.full(group.max(initial=0) + 1, -np.inf)
-        np.maximum.at(highest, group[at], values[at])
-        at = at[values[at] == highest[group[at]]]
+        at = at[values[at] == group_maxima(group[at], values[at])]
     return at[np.unique(group[at], return_index=True)[1]]
 
 
+def group_maxima(group: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each entry, the highest value in its group."""
+    highest = np.full(group.max(initial=0) + 1, -np.inf)
+    np.maximum.at(highest, group, values.astype(float, copy=False))
+    return highest[group]
+
+
+def running_sums(sums: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums along each line that start again at the ``first`` places. None outgrows its run, so they stay exact."""
+    steps = sums.copy()
+    steps[:, first[1:]] -= np.add.reduceat(sums, first, axis=1)[:, :-1]
+    return steps.cumsum(axis=1)
+
+
 def _running_sums(cells: Cells) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each cell, the first and the last cell of its node, and the sums from that first one up to itself."""
     counts = np.bincount(cells.position)
     ends = counts.cumsum()
-    first, running = (ends - counts)[cells.position], cells.sums.cumsum(axis=1)
-    return first, ends[cells.position] - 1, running - (running - cells.sums).take(first, axis=1)
+    first = ends - counts
+    return first[cells.position], ends[cells.position] - 1, running_sums(cells.sums, first[counts > 0])
 
 
 def _best_cells(cells: Cells, gain: np.ndarray) -> np.ndarray:

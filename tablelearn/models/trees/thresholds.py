@@ -1,39 +1,66 @@
-"""Moving a threshold from the border of two bins to the best place between two real values.
+"""The exactly best threshold of an ordered column, by branch and bound, however many values the column has.
 
-The bins on both ``sides`` of the threshold are cut into finer ones, and the best border among those is chosen. That is
-repeated until each side holds a single value. The old border stays a candidate, so the gain can only rise, and since
-the cuts are even in the order of all doubles, six rounds always suffice.
+A histogram gives the gain at every border of two bins, and a bound on the gain at any threshold inside a bin. A bin
+whose bound reaches the best gain so far stays *open*, and one more pass cuts it into finer ones; the others are merged.
+That is repeated until no bin is open. The cuts are even in the order of all doubles, so 64 bits are always used up in a
+few passes, and usually one is enough. The result is that of trying every threshold, whatever the bins were.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 
-from tablelearn.models.trees.features import MISSING, halfway
-from tablelearn.models.trees.splits import Cells, SplitRule, add_by_key, threshold_offers
+from tablelearn.models.trees.features import MISSING, Layout, halfway
+from tablelearn.models.trees.splits import Offers, SplitRule, add_by_key, group_maxima, running_sums
 
-PARTS = 4_096
-# The codes of a leaf: missing, and for each side those below it, its parts, and those above it.
-CODES = 1 + 2 * (PARTS + 2)
+MIN_PARTS, MAX_PARTS = 16, 4_096
+# A key of a fine histogram is the number of an open cell, followed by so many bits for its part.
+_PART_BITS = 46
 
 
-class Thresholds(NamedTuple):
-    """Splits of ordered columns for the leaves at some ``position``.
+class Profile(NamedTuple):
+    """Cells that cover the values of each ``leaf`` in each ordered ``column``, in order, with the missing ones first.
 
     Attributes:
-        sides: Per split, for the last bin on the left and the first on the right, its lowest and highest value.
+        unsettled: At most how many values a cell holds if a threshold between them may be the best, and else 1.
     """
 
-    position: np.ndarray
-    gain: np.ndarray
-    missing_left: np.ndarray
-    left_sums: np.ndarray
-    sides: np.ndarray
+    leaf: np.ndarray
+    column: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+    unsettled: np.ndarray
+    sums: np.ndarray
+
+    def take(self, which: np.ndarray) -> Self:
+        """Some of the cells."""
+        return Profile(*(field.take(which, axis=-1) for field in self))
+
+    def next_to_cut(self, max_cells: int) -> tuple[np.ndarray, np.ndarray]:
+        """Open cells, and into how many parts to cut each so that at most ``max_cells`` of these are occupied.
+
+        If not all fit, the narrowest come first. The search is then depth first, and open cells cannot pile up.
+        """
+        at = np.flatnonzero(self.unsettled > 1)
+        widths = _ordinal(self.highest[at]) - _ordinal(self.lowest[at])
+        at = np.sort(at[np.argsort(widths, kind="stable")[: max(1, max_cells // MIN_PARTS)]])
+        parts = np.clip(max_cells // max(len(at), 1), MIN_PARTS, MAX_PARTS)
+        return at, np.where(self.unsettled[at] <= parts, 2**_PART_BITS, parts).astype(np.uint64)
+
+    def with_parts(self, cut: np.ndarray, found: "FineCells") -> Self:
+        """The profile with the cells that were ``cut`` replaced by their occupied parts."""
+        copies = np.ones(len(self.leaf), int)
+        copies[cut] = np.bincount(found.keys >> _PART_BITS, minlength=len(cut))
+        source = np.arange(len(copies)).repeat(copies)
+        finer, new = self.take(source), np.flatnonzero(np.isin(source, cut))
+        finer.lowest[new], finer.highest[new], finer.sums[:, new] = found.lowest, found.highest, found.sums
+        finer.unsettled[new[found.lowest == found.highest]] = 1
+        return finer
 
 
 class FineCells(NamedTuple):
-    """A histogram with the ``lowest`` and ``highest`` value in each cell. A key is position * CODES + code."""
+    """A histogram of the parts of some open cells, with the ``lowest`` and ``highest`` value in each part."""
 
     keys: np.ndarray
     sums: np.ndarray
@@ -41,25 +68,98 @@ class FineCells(NamedTuple):
     highest: np.ndarray
 
 
-def threshold(sides: np.ndarray) -> np.ndarray:
-    """The value halfway between the two sides of each split."""
-    return halfway(sides[:, 0, 1], sides[:, 1, 0])
-
-
-def is_rough(sides: np.ndarray) -> np.ndarray:
-    """Whether a side of each split may hold more than one value."""
-    return (sides[..., 0] < sides[..., 1]).any(axis=1)
+class Borders:
+    """The splits at the upper ends of a profile's cells, with the missing values on either side.
 
+    At least one value goes left. If the leaf has no missing values, later ones follow the majority.
+    """
 
-def fine_cells(sides: np.ndarray, position: np.ndarray, value: np.ndarray, sums: Sequence[np.ndarray]) -> FineCells:
-    """Add up ``sums`` by the position of a leaf and by where ``value`` lies against the sides of its split."""
-    side = (value > threshold(sides)[position]).astype(np.int64)
-    lowest, highest = (sides[..., end].ravel()[2 * position + side] for end in (0, 1))
-    part, inside = np.where(value < lowest, 0, PARTS + 1), np.flatnonzero((value >= lowest) & (value <= highest))
-    first, own, last = (_ordinal(line[inside]) for line in (lowest, value, highest))
-    part[inside] = 1 + (own - first) // ((last - first) // PARTS + 1)
-    code = np.where(value == MISSING, 0, 1 + side * (PARTS + 2) + part)
-    return add_fine_cells(position * CODES + code, sums, value, value)
+    def __init__(self, profile: Profile, position: np.ndarray, leaf_sums: np.ndarray, rule: SplitRule):
+        """Each cell has the ``position`` of its leaf among the ``leaf_sums``, and in the ``rule`` if that varies."""
+        starts = (np.diff(profile.leaf, prepend=-1) != 0) | (np.diff(profile.column, prepend=-1) != 0)
+        first, line = np.flatnonzero(starts), starts.cumsum() - 1
+        self._profile, self._is_last, self._is_missing = profile, np.roll(starts, -1), profile.lowest == MISSING
+        present = np.flatnonzero(~self._is_missing)
+        twice = np.flatnonzero(self._is_missing[first][line[present]])
+        self._cell = cell = np.append(present, present[twice])
+        self._line, self._position = line[cell], position[cell]
+        self._left = running_sums(profile.sums, first).take(cell, axis=1)
+        self._left[:, twice] -= profile.sums[:, first[self._line[twice]]]
+        self._whole, self._rule = leaf_sums.take(self._position, axis=1), rule.at(self._position)
+        self._missing_left = 2 * self._left[1] > self._whole[1]
+        self._missing_left[twice], self._missing_left[len(present) :] = False, True
+        self._gain = self._rule.gain(self._left, self._whole)
+        if rule.min_gap:
+            self._gain *= (self._is_last | (np.roll(profile.lowest, -1) >= profile.highest + rule.min_gap))[cell]
+
+    def offers(self) -> tuple[Offers, np.ndarray]:
+        """The best splits of each leaf in each column, with the values that go left, and their columns."""
+        at = np.flatnonzero(self._reaches(self._gain, group_maxima(self._line, self._gain)))
+        profile, cell = self._profile, self._cell[at]
+        between = halfway(profile.highest[cell], profile.lowest.take(cell + 1, mode="wrap"))
+        low = np.where(self._missing_left[at], MISSING, np.finfo(float).min)
+        high = np.where(self._is_last[cell], np.finfo(float).max, between)
+        return Offers(self._position[at], self._gain[at], low, high, self._left[:, at]), profile.column[cell]
+
+    def narrowed(self, rival_gain: np.ndarray, by_column: np.ndarray) -> Profile:
+        """The profile without the borders and open cells that cannot win.
+
+        Args:
+            rival_gain: For each position, the gain of the best split of another kind.
+            by_column: For each position, whether the best split of every column is wanted, however poor.
+        """
+        profile, cell, position = self._profile, self._cell, self._position
+        overall = np.maximum(group_maxima(position, self._gain), rival_gain[position])
+        to_beat = np.where(by_column[position], group_maxima(self._line, self._gain), overall)
+        at = np.flatnonzero(profile.unsettled[cell] > 1)
+        inside = profile.sums.take(cell[at], axis=1)
+        most = self._rule.at(at).most_gain(self._left.take(at, axis=1) - inside, inside, self._whole.take(at, axis=1))
+        is_open = np.zeros(len(profile.leaf), bool)
+        is_open[cell[at[self._reaches(most, to_beat[at])]]] = True
+
+        stays = is_open | np.roll(is_open, -1) | self._is_last | self._is_missing
+        stays[cell[self._reaches(self._gain, to_beat)]] = True
+        ends, first = np.flatnonzero(stays), np.flatnonzero(np.roll(stays, 1))
+        return profile.take(ends)._replace(
+            lowest=profile.lowest[first],
+            unsettled=np.where(is_open[ends], profile.unsettled[ends], 1),
+            sums=np.add.reduceat(profile.sums, first, axis=1),
+        )
+
+    def _reaches(self, gain: np.ndarray, best: np.ndarray) -> np.ndarray:
+        return (gain > 0) & (gain >= best * (1 - self._rule.ties))
+
+
+def fine_cells(
+    cut: Profile,
+    parts: np.ndarray,
+    layout: Layout,
+    block: tuple[np.ndarray, np.ndarray],
+    entries: tuple[np.ndarray, np.ndarray, Sequence[np.ndarray]],
+) -> FineCells:
+    """Add up the entries that lie in the cells to be ``cut``, by cell and part.
+
+    Args:
+        cut: Has the position of a leaf in place of its ``leaf``.
+        block: The values and the codes of the patterns.
+        entries: The position, pattern and sums of each entry.
+    """
+    (values, codes), (position, pattern, sums), hits = block, entries, []
+    for column in np.unique(cut.column):
+        own, size = np.flatnonzero(cut.column == column), layout.sizes[column]
+        own = own[np.argsort(cut.leaf[own], kind="stable")]
+        # Few bins have an open cell, so a table rules out most entries before any is searched for.
+        open_bins = cut.leaf[own] * size + layout.bin_of(column, cut.lowest[own])
+        entry = np.flatnonzero(np.isin(position * size + codes[column][pattern], open_bins, kind="table"))
+        value = values[column][pattern[entry]]
+        # Complex numbers are ordered by their real part first.
+        cell = own[(cut.leaf[own] + 1j * cut.lowest[own]).searchsorted(position[entry] + 1j * value, "right") - 1]
+        inside = (cut.leaf[cell] == position[entry]) & (cut.lowest[cell] <= value) & (value <= cut.highest[cell])
+        hits.append((entry[inside], cell[inside], value[inside]))
+    entry, cell, value = map(np.concatenate, zip(*hits))
+    first, last = _ordinal(cut.lowest), _ordinal(cut.highest)
+    part = (_ordinal(value) - first[cell]) // ((last - first) // parts + 1)[cell]
+    return add_fine_cells(cell << _PART_BITS | part.astype(np.int64), [line[entry] for line in sums], value, value)
 
 
 def add_fine_cells(keys: np.ndarray, sums: Sequence[np.ndarray], lowest: np.ndarray, highest: np.ndarray) -> FineCells:
@@ -71,14 +171,6 @@ def add_fine_cells(keys: np.ndarray, sums: Sequence[np.ndarray], lowest: np.ndar
     return FineCells(occupied, totals, *bounds)
 
 
-def best_thresholds(found: FineCells, leaf_sums: np.ndarray, rule: SplitRule) -> Thresholds:
-    """Each leaf's best border between two of its cells."""
-    position, code = np.divmod(found.keys, CODES)
-    offers = threshold_offers(Cells(position, code, found.sums, leaf_sums.T.take(position, axis=1)), rule)
-    sides = np.column_stack([found.lowest, found.highest])[offers.high[:, None] + [0, 1]]
-    return Thresholds(offers.position, offers.gain, offers.low == 0, offers.left.T, sides)
-
-
 def _ordinal(values: np.ndarray) -> np.ndarray:
     """Each value's place among all doubles. Adding zero makes both zeros one."""
     bits = (values + 0.0).view(np.uint64)

@@ -1,6 +1,6 @@
 """Growing many trees by one level with one pass over the training rows.
 
-Where a threshold falls between bins that hold several values, further passes refine it; see ``thresholds``.
+Where the best threshold may lie inside a bin, further passes find it; see ``thresholds``.
 """
 
 import math
@@ -14,25 +14,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column
-from tablelearn.models.blocks import BLOCK_ROWS, Blocks, Kernel, Merge
+from tablelearn.models.blocks import BLOCK_ROWS, Blocks
 from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace, Layout, input_values
-from tablelearn.models.trees.frontier import Choice, Frontier
-from tablelearn.models.trees.nodes import Nodes, descend_from_roots
-from tablelearn.models.trees.splits import Histogram, SplitRule
-from tablelearn.models.trees.thresholds import (
-    CODES,
-    FineCells,
-    Thresholds,
-    add_fine_cells,
-    best_thresholds,
-    fine_cells,
-    is_rough,
-)
+from tablelearn.models.trees.frontier import Choice, Frontier, Shortlist, side_by_side
+from tablelearn.models.trees.nodes import Nodes, descend_all, descend_from
+from tablelearn.models.trees.splits import SQUARES_ROUNDING, Histogram, SplitRule
+from tablelearn.models.trees.thresholds import FineCells, Profile, add_fine_cells, fine_cells
 
 # The most histogram cells in one result. More leaves than fit are cut into batches, whose splits are chosen in tasks.
 MAX_HISTOGRAM_CELLS = 1_000_000
 # Up to this many cells it is cheaper to return a block of indicators whole than to spend a pass on the roots' sums.
 MAX_UNPRUNED_CELLS = 200_000
+# Batches return few cells as a rule, but all of them if no bin can be ruled out. This bounds what is then held.
+MAX_BATCHES_PER_PASS = 8
+# After so many levels the blocks remember where their rows have got to, and passes go on from there.
+LEVELS_PER_STORE = 4
 
 
 class Entries(NamedTuple):
@@ -48,7 +44,7 @@ class Objective(Protocol):
     """What a kind of tree model keeps about its rows, and which sums it wants split."""
 
     def pack(self, rows: pa.Table, values: np.ndarray, codes: np.ndarray, fold: np.ndarray, pattern: np.ndarray) -> Any:
-        """Make a block, which has the ``values`` and ``codes``, from those of its patterns and each row's pattern."""
+        """Make a named tuple with its patterns' ``values`` and ``codes``, and ``reached`` as None, from the rows."""
 
     def entries(self, block: Any, trees: np.ndarray, context: Any) -> Entries:
         """Read from a block at least the entries of the given trees, in the context of a pass."""
@@ -57,7 +53,9 @@ class Objective(Protocol):
 class _Request(NamedTuple):
     """Asks about some leaves. Tasks can only ``prune`` if the leaves' sums are already known.
 
-    To refine their thresholds, it also has each leaf's ``column`` and ``sides``.
+    Attributes:
+        is_derived: Whether each leaf's histograms follow from those of its parent and its sibling.
+        cut: To refine thresholds, the open cells and the number of parts of each.
     """
 
     nodes: Nodes
@@ -65,8 +63,8 @@ class _Request(NamedTuple):
     context: Any
     histograms: bool = True
     prune: bool = True
-    column: np.ndarray | None = None
-    sides: np.ndarray | None = None
+    is_derived: np.ndarray | None = None
+    cut: tuple | None = None
 
 
 class _Answer(NamedTuple):
@@ -90,6 +88,8 @@ class TreeTrainer:
     occurs. Sorting first by the widest block of indicators also means that a range of blocks holds all rows of
     its levels, but for the first and last. Tasks therefore weigh those levels themselves and return only the best,
     and what a pass returns does not grow with the number of levels.
+
+    Where siblings have the same features, as in boosting, tasks count the other columns only for the lighter sibling.
     """
 
     def __init__(
@@ -107,6 +107,7 @@ class TreeTrainer:
         indicators = [number for number in numbers if layout.kinds[number] == INDICATORS]
         widest = max(indicators, key=lambda number: layout.sizes[number], default=None)
         self.rule, self._pass = rule, _HistogramPass(layout, rule, objective, widest)
+        self._parents, self._unstored_levels = None, 0
         self._widest_size = 0 if widest is None else layout.sizes[widest]
         self._leaves_per_batch = MAX_HISTOGRAM_CELLS // (sum(layout.sizes) - self._widest_size + 3)
         if not self._leaves_per_batch:
@@ -132,37 +133,65 @@ class TreeTrainer:
         at_once = len(roots) * self._widest_size <= MAX_UNPRUNED_CELLS and len(roots) <= self._leaves_per_batch
         request = _Request(nodes, roots, context, histograms=at_once, prune=False)
         found = _Answer(*self.blocks.aggregate(self._pass.count, request, self._pass.merge))
-        nodes.sums[:] = found.totals.T
-        if at_once:
-            return self._carry_out(self._pass.choose(found, request), request), found.figures
-        return self.split(nodes, roots, context), found.figures
+        nodes.sums[:], self._parents, self._unstored_levels = found.totals.T, None, int(at_once)
+        if not at_once:
+            return self.split(nodes, roots, context), found.figures
+        settled = self._settled([self._shortlist(found.histograms, request)], request)
+        return self._pass.frontier(request).split(settled), found.figures
 
     def split(self, nodes: Nodes, leaves: np.ndarray, context: Any = None) -> np.ndarray:
         """Split leaves whose sums are known, and return the leaves that are open afterwards."""
-        requests = [_Request(nodes, leaves[at], context) for at in _batches(nodes.tree[leaves], self._leaves_per_batch)]
-        choices = self._decide(requests, self._pass.count, self._pass.merge, self._pass.choose)
-        return self._carry_out(Choice(*map(np.concatenate, zip(*choices))), _Request(nodes, leaves, context))
-
-    def _carry_out(self, chosen: Choice, request: _Request) -> np.ndarray:
-        """Refine the thresholds until each lies between two values, and split."""
-        while len(rough := np.flatnonzero(is_rough(chosen.sides))):
-            trees = request.nodes.tree[chosen.leaf[rough]]
-            batches = [rough[at] for at in _batches(trees, max(1, MAX_HISTOGRAM_CELLS // CODES))]
-            requests = [
-                request._replace(leaves=chosen.leaf[at], column=chosen.column[at], sides=chosen.sides[at])
-                for at in batches
-            ]
-            chosen.sides[rough] = 0
-            answers = self._decide(requests, self._pass.count_finely, _merged_finely, self._pass.choose_finely)
-            for at, (position, *rest) in zip(batches, answers):
-                chosen.set_thresholds(Thresholds(at[position], *rest))
-        return self._pass.frontier(request).split(chosen)
-
-    def _decide(self, requests: Sequence[_Request], count: Kernel, merge: Merge, choose: Kernel) -> list[tuple]:
-        """One pass. The sums of a single request come back whole; those of several would be too large."""
-        if len(requests) == 1:
-            return [choose(self.blocks.aggregate(count, requests[0], merge), requests[0])]
-        return self.blocks.aggregate_each(count, requests, merge, choose)
+        if self._unstored_levels >= LEVELS_PER_STORE:
+            self.blocks.advance(_moved_down, nodes)
+            self._unstored_levels = 0
+        self._unstored_levels += 1
+        whole, batches = _Request(nodes, leaves, context), _batches(nodes.tree[leaves], self._leaves_per_batch)
+        if len(batches) == 1:
+            settled = [self._settled([self._shortlist(self._histograms(whole), whole)], whole)]
+        else:
+            self._parents, settled = None, []
+            for first in range(0, len(batches), MAX_BATCHES_PER_PASS):
+                requests = [whole._replace(leaves=leaves[at]) for at in batches[first : first + MAX_BATCHES_PER_PASS]]
+                parts = self.blocks.aggregate_each(self._pass.count, requests, self._pass.merge, self._pass.shortlist)
+                settled.append(self._settled(parts, whole))
+        return self._pass.frontier(whole).split(_joined(settled))
+
+    def _histograms(self, request: _Request) -> list[Histogram]:
+        """One pass, after which each heavier sibling gets its parent's histograms less those of the lighter."""
+        if self._parents is None:
+            return _Answer(*self.blocks.aggregate(self._pass.count, request, self._pass.merge)).histograms
+        (parents, inherited), nodes, frontier = self._parents, request.nodes, self._pass.frontier(request)
+        parent = np.flatnonzero(nodes.left[parents] >= 0)
+        left = nodes.left[parents[parent]]
+        is_heavier = nodes.sums[left, 1] > nodes.sums[left + 1, 1]
+        light, heavy = frontier.positions(left + is_heavier), frontier.positions(left + ~is_heavier)
+        parent, light, heavy = (position[(light >= 0) & (heavy >= 0)] for position in (parent, light, heavy))
+        heir, sibling = np.full(len(parents), -1), np.full(len(request.leaves), -1)
+        heir[parent], sibling[light] = heavy, heavy
+
+        request = request._replace(is_derived=np.isin(np.arange(len(sibling)), heavy))
+        histograms = _Answer(*self.blocks.aggregate(self._pass.count, request, self._pass.merge)).histograms
+        for column in self._pass.narrow_columns:
+            counted, size = histograms[column], self._pass.layout.sizes[column]
+            whole = _handed_over(inherited[column], heir, size, [1, 1, 1 + SQUARES_ROUNDING])
+            keys, sums = _merged([counted, whole, _handed_over(counted, sibling, size, [-1, -1, -1])])
+            histograms[column] = keys[sums[1] > 0], sums.compress(sums[1] > 0, axis=1)
+        return histograms
+
+    def _shortlist(self, histograms: list[Histogram], request: _Request) -> Shortlist:
+        self._parents = None if self.rule.bagging else (request.leaves, histograms)
+        return self._pass.frontier(request).shortlist(histograms)
+
+    def _settled(self, parts: Sequence[tuple], request: _Request) -> Shortlist:
+        """Cut the open cells of some shortlists, a pass at a time, until none is left."""
+        rivals, profile = _joined(parts)
+        while (profile.unsettled > 1).any():
+            at, part_counts = profile.next_to_cut(MAX_HISTOGRAM_CELLS)
+            leaves, position = np.unique(profile.leaf[at], return_inverse=True)
+            asked = request._replace(leaves=leaves, cut=(tuple(profile.take(at)._replace(leaf=position)), part_counts))
+            found = FineCells(*self.blocks.aggregate(self._pass.count_finely, asked, _merged_finely))
+            _, profile = self._pass.frontier(request).narrowed(Shortlist(rivals, profile.with_parts(at, found)))
+        return Shortlist(rivals, profile)
 
 
 @dataclass(frozen=True)
@@ -174,14 +203,24 @@ class _HistogramPass:
     objective: Objective
     widest: int | None
 
+    @property
+    def narrow_columns(self) -> list[int]:
+        return [column for column in range(len(self.layout.kinds)) if column != self.widest]
+
     def frontier(self, request: _Request) -> Frontier:
         return Frontier(request.nodes, request.leaves, self.layout, self.rule)
 
     def count(self, block: Any, request: _Request) -> _Answer:
         position, pattern, sums, figures = self._open_entries(block, request)
         totals, frontier = [np.bincount(position, line, len(request.leaves)) for line in sums], self.frontier(request)
-        histograms = frontier.histograms(block.codes, pattern, position, sums) if request.histograms else []
-        levels = block.codes[self.widest or 0]
+        levels, histograms = block.codes[self.widest or 0], []
+        if request.histograms:
+            at = slice(None) if request.is_derived is None else np.flatnonzero(~request.is_derived[position])
+            counted = pattern[at], position[at], [line[at] for line in sums]
+            histograms = frontier.histograms(block.codes, *counted, self.narrow_columns)
+            if self.widest is not None:
+                (widest,) = frontier.histograms(block.codes, pattern, position, sums, [self.widest])
+                histograms.insert(self.widest, widest)
         return _Answer(np.array(totals), histograms, (levels.min(), levels.max()), figures)
 
     def merge(self, parts: list[_Answer], request: _Request, consecutive: bool) -> _Answer:
@@ -192,25 +231,39 @@ class _HistogramPass:
             histograms[self.widest] = self.frontier(request).prune(self.widest, histograms[self.widest], edges)
         return _Answer(sum(totals), histograms, edges, sum(figures))
 
-    def choose(self, answer: tuple, request: _Request) -> Choice:
-        return self.frontier(request).choose(_Answer(*answer).histograms)
+    def shortlist(self, answer: tuple, request: _Request) -> list[tuple]:
+        return list(map(tuple, self.frontier(request).shortlist(_Answer(*answer).histograms)))
 
     def count_finely(self, block: Any, request: _Request) -> FineCells:
-        position, pattern, sums, _ = self._open_entries(block, request)
-        return fine_cells(request.sides, position, block.values[request.column[position], pattern], sums)
-
-    def choose_finely(self, found: tuple, request: _Request) -> Thresholds:
-        return best_thresholds(FineCells(*found), request.nodes.sums[request.leaves], self.rule)
+        (cells, part_counts), (*entries, _) = request.cut, self._open_entries(block, request)
+        return fine_cells(Profile(*cells), part_counts, self.layout, (block.values, block.codes), entries)
 
     def _open_entries(self, block: Any, request: _Request) -> tuple:
         """The block's entries in the leaves asked about, with the position of the leaf in place of the tree."""
         trees = np.unique(request.nodes.tree[request.leaves])
         tree, pattern, sums, figures = self.objective.entries(block, trees, request.context)
-        position = self.frontier(request).positions(descend_from_roots(request.nodes, block.values, pattern, tree))
+        leaf = descend_from(request.nodes, block.values, pattern, tree, block.reached)
+        position = self.frontier(request).positions(leaf)
         inside = np.flatnonzero(position >= 0) if (position < 0).any() else slice(None)
         return position[inside], pattern[inside], [line[inside] for line in sums], figures
 
 
+def _moved_down(block: Any, nodes: Nodes) -> Any:
+    return block._replace(reached=descend_all(nodes, block.values, nodes.tree.max() + 1, block.reached))
+
+
+def _joined(shortlists: Sequence[tuple]) -> Shortlist:
+    rivals, profiles = zip(*shortlists)
+    return Shortlist(Choice(*side_by_side(rivals)), Profile(*side_by_side(profiles)))
+
+
+def _handed_over(histogram: Histogram, receiver: np.ndarray, size: int, factors: Sequence[float]) -> Histogram:
+    """The cells of each position as those of its ``receiver``, unless that is -1, with each line of sums scaled."""
+    position, code = np.divmod(histogram[0], size)
+    at = np.flatnonzero(receiver[position] >= 0)
+    return receiver[position[at]] * size + code[at], histogram[1].take(at, axis=1) * np.array(factors)[:, None]
+
+
 def _batches(trees: np.ndarray, size: int) -> list[np.ndarray]:
     """The positions of some leaves, given by their trees, in batches that each touch few trees."""
     return np.array_split(np.argsort(trees, kind="stable"), math.ceil(len(trees) / size))
