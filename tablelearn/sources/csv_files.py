@@ -10,6 +10,7 @@ from tablelearn.functions.numeric import finite
 from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.ordering import number_rows
 from tablelearn.runtime import Stored, materialize, store
+from tablelearn.sources.csv_records import read_records
 
 # The tokens that stand for a missing value; the first is the one that is written.
 MISSING_TOKENS = ("NA", "")
@@ -39,6 +40,7 @@ def read_csv(
     multi_line: bool = False,
     row_number: str | None = None,
     headers: Mapping[str, str] | None = None,
+    whole_files: bool = False,
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of them.
 
@@ -47,23 +49,34 @@ def read_csv(
             their types inferred, which costs one more pass.
         optional: Columns of ``types`` that the files may lack; they come back null.
         missing: The tokens that mean null, quoted or not.
-        multi_line: Whether quoted values may hold line breaks. Spark then cannot split a file among tasks.
+        multi_line: Whether quoted values may hold line breaks. Such files are read in splits too, as
+            ``csv_records`` describes, and the wanted columns are stored.
         row_number: A column that, if the files lack it, numbers the rows from 1 in the order of files and lines.
         headers: The column that a header stands for, where it is not that column's name.
+        whole_files: Read each file with line breaks in one task instead, which saves a scan where all files are small.
+            Inferring types implies it.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     fields = reader.csv(path, nullValue=missing[0], inferSchema=types is None)
     renamed = [column(header).alias((headers or {}).get(header, header)) for header in fields.columns]
     fields = fields.select(*renamed)
-    if row_number and row_number not in fields.columns:
-        line = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-        fields = number_rows(materialize(fields.withColumn("_line", line)), ["_line"], row_number).drop("_line")
-    found = dict(fields.dtypes)
-    types = types or found
-    absent = [name for name in types if name not in found and name not in optional]
+    found, in_splits = dict(fields.dtypes), multi_line and types and not whole_files
+    is_keyless = row_number and row_number not in found
+    types = types or found | ({row_number: "bigint"} if is_keyless else {})
+    absent = [name for name in types if name not in (*found, *optional, row_number)]
     if absent:
         raise ValueError(f"{path} has no column named {', '.join(absent)}.")
 
+    if in_splits:
+        fields = _texts_by_header(spark, path, [name for name in types if name in found], headers or {}, (), multi_line)
+    elif is_keyless:
+        line = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        fields = fields.select(*[column(name) for name in types if name in found], line.alias("_line"))
+    if is_keyless:
+        fields, found[row_number] = number_rows(materialize(fields), ["_line"], row_number), "bigint"
+    elif in_splits:
+        fields = materialize(fields.drop("_line"))
+
     def value(name: str) -> Column:
         if name not in found:
             return F.lit(None)
@@ -80,31 +93,19 @@ def read_mapped_csv(
     optional: Collection[str] = (),
     multi_line: bool = False,
 ) -> DataFrame:
-    """Read a folder of files whose headers differ in spelling and order, in one scan however many layouts there are.
+    """Read a folder of files whose headers differ in spelling and order, all at once however many layouts there are.
 
     Each file's own header decides which field is which, as in :func:`header_layouts`. Missing tokens and numbers
-    that are not finite become null. The other arguments are those of :func:`read_csv`.
+    that are not finite become null. The other arguments are those of :func:`read_csv`. A record with broken quoting,
+    or with more or fewer fields than its header, is an error.
     """
-    file = F.col("_metadata.file_path").alias("file")
-    first_splits = spark.read.text(folder).filter(F.col("_metadata.file_block_start") == 0)
-    lines = first_splits.select(file, "value", F.monotonically_increasing_id().alias("place"))
-    first_lines = materialize(lines.groupBy("file").agg(F.min_by("value", "place").alias("header")))
-    most_fields = first_lines.agg(F.max(F.array_size(F.split("header", ",")))).first()[0] or 1
-    names = [f"field_{position}" for position in range(most_fields)]
-    schema = ", ".join(f"{name} string" for name in names)
-    dialect = {key: str(value) for key, value in _DIALECT.items()}
-    parsed = first_lines.withColumn("header", F.from_csv("header", schema, dialect)).select("file", "header.*")
-    layouts = header_layouts(parsed.select("file", F.array(*names).alias("fields")), types, headers, optional)
-
-    records = spark.read.options(**_DIALECT, multiLine=multi_line).csv(folder, schema)
-    records = records.select(file, F.array(*names).alias("fields"))
-    located = lookup_join(records, layouts.rows, "file", small=layouts.small, keys_from=records)
-
-    def value(number: int, sql_type: str) -> Column:
-        typed = null_if_missing(F.get("fields", F.col("positions")[number])).cast(sql_type)
+
+    def value(name: str, sql_type: str) -> Column:
+        typed = null_if_missing(name).cast(sql_type)
         return finite(typed) if sql_type in ("float", "double") else typed
 
-    return located.select(*[value(number, types[name]).alias(name) for number, name in enumerate(types)])
+    texts = _texts_by_header(spark, folder, types, headers, optional, multi_line)
+    return materialize(texts.select(*[value(name, sql_type).alias(name) for name, sql_type in types.items()]))
 
 
 def header_layouts(
@@ -140,3 +141,21 @@ def header_layouts(
 def write_csv(rows: DataFrame, path: str, append: bool = False) -> None:
     """Write one headed file per partition into the folder ``path``, a new one unless ``append``, keeping the order."""
     rows.write.options(**_DIALECT, nullValue=MISSING_TOKENS[0]).csv(path, mode="append" if append else "error")
+
+
+def _texts_by_header(
+    spark: SparkSession,
+    path: str,
+    names: Collection[str],
+    headers: Mapping[str, str],
+    optional: Collection[str],
+    multi_line: bool,
+) -> DataFrame:
+    """The named fields of each record, and its place as ``_line``."""
+    records = read_records(spark, path, multi_line)
+    layouts = header_layouts(records.headers, names, headers, optional)
+    located = lookup_join(records.body, layouts.rows, "file", small=layouts.small, keys_from=records.body)
+    fault = F.raise_error(F.format_string("File %s has a record that does not fit its header.", "file"))
+    sound = located.filter(F.when(F.array_size("fields") == F.col("width"), True).otherwise(fault))
+    texts = [F.get("fields", F.col("positions")[number]).alias(name) for number, name in enumerate(names)]
+    return sound.select(*texts, F.col("place").alias("_line"))

@@ -53,7 +53,7 @@ class Run:
         path = f"{self.folder}/{name}.csv"
         write_csv(rows, path)
         types = dict(rows.dtypes)
-        return read_csv(self.spark, path, types, multi_line="string" in types.values())
+        return read_csv(self.spark, path, types, multi_line="string" in types.values(), whole_files=True)
 
     def csv_per_split(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``<name>/train.csv`` and ``<name>/test.csv`` by ``split``, and return the rows as they read back."""

@@ -1,14 +1,14 @@
 """The input tables, their declared schemas, and how they are found in an input folder."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.columns import quoted
+from tablelearn.functions.columns import column, quoted
 from tablelearn.operators.reshape import stack_tables
 from tablelearn.sources.csv_files import read_csv
 from tablelearn.sources.filesystem import exists, is_folder, read_text
@@ -182,6 +182,28 @@ def read_table(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     return stack_tables({"train": train, "test": test}, "split").select(*map(quoted, table.types))
 
 
+def read_new_rows(
+    spark: SparkSession,
+    source: DataFrame | str,
+    types: Mapping[str, str],
+    optional: Collection[str] = (),
+    key: str | None = None,
+) -> DataFrame:
+    """Rows to be scored: a DataFrame, headed CSV at a path that ends in ``.csv``, or Parquet at any other.
+
+    The columns in ``types`` get those types, and are null if ``optional`` and absent. Other columns stay, from CSV as
+    text. CSV files without the ``key`` have their rows numbered.
+    """
+    if isinstance(source, str) and source.rstrip("/").endswith(".csv"):
+        others = dict.fromkeys(spark.read.csv(source, header=True).columns, "string")
+        return read_csv(spark, source, others | dict(types), optional, multi_line=True, row_number=key)
+    rows = spark.read.parquet(source) if isinstance(source, str) else source
+    if absent := [name for name in types if name not in (*rows.columns, *optional)]:
+        raise ValueError(f"The rows to score have no column named {', '.join(absent)}.")
+    given = {name: column(name) if name in rows.columns else F.lit(None) for name in types}
+    return rows.withColumns({name: value.cast(types[name]) for name, value in given.items()})
+
+
 def stream_table(spark: SparkSession, input_dir: str, table: Table, files_per_batch: int = 1000) -> DataFrame:
     """Follow ``<name>.parquet`` as a stream: one file, or a folder in which new files keep arriving."""
     path = f"{input_dir}/{table.name}.parquet"
