@@ -86,17 +86,18 @@ class LevelDictionary:
         return lookup_join(rows, levels, feature, small=self.small)
 
     def one_hot_columns(
-        self, rows: DataFrame, feature: str, prefix: str, drop_baseline: bool = False
+        self, rows: DataFrame, feature: str, prefix: str, drop_baseline: bool = False, width: int | None = None
     ) -> Iterator[DataFrame]:
         """Add one 0/1 column per level, named ``prefix`` plus the level. Other levels give all zeros.
 
         The columns come in groups, each added to ``rows`` in a table of its own, so there may be any number of levels.
-        There is only one group unless they are too many for a table, or have names that differ only in case, which
+        There is only one group unless they are more than ``width``, or have names that differ only in case, which
         Spark cannot tell apart. ``drop_baseline`` leaves out the first level, as an unpenalised model requires.
         """
         encoded, start = self.encode(rows, feature, "_level_no"), 1 + drop_baseline
-        for first in range(start, max(start, self.sizes[feature]) + 1, COLUMNS_PER_GROUP):
-            levels = self._levels(feature).filter(F.col("level_no").between(first, first + COLUMNS_PER_GROUP - 1))
+        width = width or COLUMNS_PER_GROUP
+        for first in range(start, max(start, self.sizes[feature]) + 1, width):
+            levels = self._levels(feature).filter(F.col("level_no").between(first, first + width - 1))
             groups, namesakes = defaultdict(list, {0: []}), Counter()
             for level, number in sorted(levels.collect(), key=lambda row: row.level_no):
                 name = f"{prefix}{MISSING_LEVEL if level is None else level}"

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
-from tablelearn.functions.columns import column, columns, is_among
+from tablelearn.functions.columns import column, columns, is_among, unused_name
 from tablelearn.runtime import collect_bounded, materialize, shuffle_partitions, small_table, store, task_count
 
 # A key is salted if it may hold this share of the rows; there are at most 1 / HOT_SHARE such keys.
@@ -40,7 +40,8 @@ def lookup_join(
         stored = store(lookup)
         lookup, small = stored.rows, stored.small
     keys = [on] if isinstance(on, str) else list(on)
-    aliases = [f"_lookup_key_{number}" for number in range(len(keys))]
+    stems = ["key_hash", "salt", "copy", *(f"lookup_key_{number}" for number in range(len(keys)))]
+    key_hash, salt, copy, *aliases = (unused_name(stem, rows.columns + lookup.columns) for stem in stems)
     matches = [column(key).eqNullSafe(F.col(alias)) for key, alias in zip(keys, aliases)]
     renamed = lookup.withColumnsRenamed(dict(zip(keys, aliases)))
     if small:
@@ -50,16 +51,15 @@ def lookup_join(
     as_in_rows = [F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in zip(keys, aliases)]
     if keys_from is None:
         keys_from = rows = materialize(rows)
-    key_hash = F.xxhash64(*columns(keys)).alias("_key_hash")
-    is_hot = is_among("_key_hash", keys_from.select(key_hash).freqItems(["_key_hash"], HOT_SHARE).first()[0])
-    salt = F.when(is_hot, _row_bucket(rows, salts)).otherwise(0)
-    salted = rows.select("*", key_hash).withColumn("_salt", salt).drop("_key_hash")
+    hashed = F.xxhash64(*columns(keys)).alias(key_hash)
+    is_hot = is_among(key_hash, keys_from.select(hashed).freqItems([key_hash], HOT_SHARE).first()[0])
+    salted = rows.select("*", hashed).withColumn(salt, F.when(is_hot, _row_bucket(rows, salts)).otherwise(0))
     copied = (
-        renamed.withColumn("_key_hash", F.xxhash64(*as_in_rows))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-        .drop("_key_hash")
+        renamed.withColumn(key_hash, F.xxhash64(*as_in_rows))
+        .withColumn(copy, F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        .drop(key_hash)
     )
-    return salted.join(copied, [*matches, F.col("_salt") == F.col("_copy")], how).drop(*aliases, "_salt", "_copy")
+    return salted.drop(key_hash).join(copied, [*matches, F.col(salt) == F.col(copy)], how).drop(*aliases, salt, copy)
 
 
 def semi_join(rows: DataFrame, other: DataFrame, on: str, keys_from: DataFrame | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from tablelearn.functions.numeric import finite
 from tablelearn.operators.encoding import LevelDictionary, RareLevelPool
 from tablelearn.operators.ordering import number_rows
 from tablelearn.plans.leads.features import AUDIENCES, NUMBERS, read_leads
-from tablelearn.runtime import materialize
+from tablelearn.runtime import materialize, small_table
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import SPLITS, is_train
 
@@ -34,19 +34,27 @@ def lead_level_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def area_code_indicators(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, drop_baseline: bool = False
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    drop_baseline: bool = False,
+    table_width: int | None = None,
 ) -> DataFrame:
     """Each lead's 0/1 indicators of the training area codes, and the name of the one that is set.
 
     Publishes ``train`` and ``test`` with the same named column for each code; ``drop_baseline`` leaves the first
-    code out of those. Columns that do not fit in one table go on, by ``lead_id``, in ``train_2``, ``test_2`` and so on.
+    code out of those. Columns beyond ``table_width``, by default 1,000, go on by ``lead_id`` in ``train_2``,
+    ``test_2`` and so on, and ``indicator_tables`` lists the tables that hold each column.
     """
     leads = materialize(read_leads(spark, input_dir, "split", "area_code"))
     dictionary = LevelDictionary.fit(leads.filter(is_train()), ["area_code"], null_is_level=False)
     with publish(spark, output_dir) as run:
-        for number, wide in enumerate(dictionary.one_hot_columns(leads, "area_code", AREA_PREFIX, drop_baseline), 1):
+        groups, listed = dictionary.one_hot_columns(leads, "area_code", AREA_PREFIX, drop_baseline, table_width), []
+        for number, wide in enumerate(groups, start=1):
             suffix = f"_{number}" if number > 1 else ""
             run.tables(**{split + suffix: wide.filter(F.col("split") == split).drop("split") for split in SPLITS})
+            listed += [(name, split, split + suffix) for name in wide.columns[len(leads.columns) :] for split in SPLITS]
+        run.table("indicator_tables", small_table(spark, listed, "indicator string, split string, table_name string"))
     return dictionary.encode(leads, "area_code", "level_no").select(
         "lead_id",
         "split",

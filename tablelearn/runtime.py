@@ -15,6 +15,8 @@ from pyspark.sql.types import ArrayType, BooleanType, DataType, NumericType, Str
 
 from tablelearn.functions.columns import column
 
+MAX_CONCURRENT_STEPS = 8
+
 _ROW_OVERHEAD_BYTES = 16
 _FIELD_BYTES = 8
 _FIXED_WIDTH = (NumericType, BooleanType)
@@ -112,7 +114,7 @@ def within_broadcast_limit(spark: SparkSession, size_bytes: int) -> bool:
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent steps side by side, so that one's jobs fill the cores that another's leave idle."""
-    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+    with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as threads:
         futures = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
 

@@ -24,6 +24,13 @@ def test_update_join_overwrites_matches_even_with_null_and_matches_null_keys(spa
     assert_same_rows(update_join(rows, updates, "k.ey"), expected)
 
 
+def test_columns_named_like_the_working_ones_survive_a_lookup(spark, rows, either_strategy):
+    mine = rows.withColumns(dict.fromkeys(["_key_hash", "_SALT", "_lookup_key_0"], F.lit(7)))
+    lookup = small_table(spark, [("a", 8, 9)], "`k.ey` string, _copy int, __salt int")
+    expected = [(*row, 7, 7, 7, 8, 9) for row in rows.head(2)]
+    assert_same_rows(lookup_join(mine, lookup, "k.ey", "inner"), expected)
+
+
 def test_semi_and_anti_join_partition_the_rows(spark, rows, either_strategy):
     other = small_table(spark, [("a",), ("a",), (None,)], "`k.ey` string")
     assert_same_rows(semi_join(rows, other, "k.ey").select("id"), [(1,), (2,), (3,)])
