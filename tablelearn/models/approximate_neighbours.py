@@ -2,8 +2,9 @@
 
 Vectors are sorted by the signs of random projections, which tends to put near ones next to each other (Charikar,
 2002), and cut into blocks of equal size that are searched exactly. Equal blocks mean that no cluster or set of
-copies can overload a task. The search is repeated with new projections until the neighbours of a set of probe
-vectors show, beyond the error of that sample, that all are close to their true ones.
+copies can overload a task. That gives a first graph, which ``neighbour_join`` improves by comparing the neighbours of
+each vector with each other. Both kinds of sweep go on until the exact neighbours of a set of probe vectors show, beyond
+the error of that sample, that enough of the true neighbours have been found and that the others are nearly as close.
 """
 
 import math
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column, is_among
 from tablelearn.models.arrays import even_lists, lists_to_matrix
+from tablelearn.models.neighbour_join import neighbours_of_neighbours
 from tablelearn.models.newton import NotConvergedError
 from tablelearn.operators.ordering import first_rows, number_rows
 from tablelearn.operators.sampling import DEFAULT_SEED, random_order
@@ -27,6 +29,9 @@ _PROBES = 500
 _STANDARD_ERRORS = 3
 _ORDERS_PER_SWEEP = 6
 _SIGNATURE_BITS = 62
+# The graph keeps more neighbours than are wanted, since the join finds little along few edges.
+_KEPT_PER_WANTED = 3
+_JOINS_PER_PROJECTION = 3
 _NEIGHBOURS = "id bigint, neighbours array<struct<distance double, neighbour_id bigint, label int>>"
 
 
@@ -39,12 +44,14 @@ def approximate_neighbours(
     max_excess: float = 0.04,
     seed: int = DEFAULT_SEED,
     max_sweeps: int = 200,
+    min_recall: float = 0.9,
 ) -> DataFrame:
     """For each row, ``k`` other rows that are near it, or all others if there are fewer.
 
     Args:
         rows: Have a unique integer key, an integer label and finite vectors of one length.
         max_excess: The share by which the summed distances to the neighbours may exceed the exact sum.
+        min_recall: The share of the neighbours that must be no farther away than the true k-th one.
 
     Returns:
         ``key, neighbour_no, neighbour_id, distance, predicted``: true Euclidean distances, and the commonest
@@ -58,17 +65,24 @@ def approximate_neighbours(
     found = rows.sparkSession.createDataFrame([], _NEIGHBOURS)
     if total > 1:
         probes = vectors.orderBy(*random_order("id", seed)).limit(_PROBES).toArrow()
-        allowed = (1 + max_excess) * _exact_distance_sums(vectors, probes, k)
+        exact, kept = _exact_distances(vectors, probes, k), _KEPT_PER_WANTED * k
         centre = np.median(lists_to_matrix(probes["vector"]), axis=0)
         for sweep in range(max_sweeps):
-            candidates = _sweep(vectors, total, centre, k, np.random.default_rng([seed, sweep]))
+            if sweep % (1 + _JOINS_PER_PROJECTION):
+                candidates = neighbours_of_neighbours(vectors, found, total, kept)
+            else:
+                candidates = _sweep(vectors, total, centre, kept, np.random.default_rng([seed, sweep]))
             merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
             candidates = candidates.unionByName(found) if sweep else candidates
-            found = materialize(candidates.groupBy("id").agg(F.slice(merged, 1, k).alias("neighbours")))
-            if _surely_within(_found_distance_sums(found, probes) - allowed, total):
+            found = materialize(candidates.groupBy("id").agg(F.slice(merged, 1, kept).alias("neighbours")))
+            reached = _found_distances(found, probes, k)
+            excess = reached.sum(axis=1) - (1 + max_excess) * exact.sum(axis=1)
+            shortfall = min_recall - (reached <= exact[:, -1:]).mean(axis=1)
+            if _surely_within(excess, total) and _surely_within(shortfall, total):
                 break
         else:
-            raise NotConvergedError(f"{max_sweeps} sweeps left the neighbours over {max_excess:.1%} too far away.")
+            raise NotConvergedError(f"{max_sweeps} sweeps found too few true neighbours, or left them too far away.")
+        found = found.withColumn("neighbours", F.slice("neighbours", 1, k))
 
     labels = F.col("neighbours.label")
     tallies = F.transform(
@@ -122,15 +136,15 @@ def _surely_within(excess: np.ndarray, total: int) -> bool:
     return excess.mean() + _STANDARD_ERRORS * standard_error <= 0
 
 
-def _found_distance_sums(found: DataFrame, probes: pa.Table) -> np.ndarray:
-    """The summed distance from each probe to the neighbours that it has so far."""
+def _found_distances(found: DataFrame, probes: pa.Table, k: int) -> np.ndarray:
+    """The ascending distances from each probe to the nearest neighbours that it has so far."""
     ids = probes["id"].to_pylist()
     distances = dict(found.filter(is_among("id", ids)).select("id", "neighbours.distance").collect())
-    return np.array([sum(distances[probe]) for probe in ids])
+    return np.array([distances[probe][:k] for probe in ids])
 
 
-def _exact_distance_sums(vectors: DataFrame, probes: pa.Table, k: int) -> np.ndarray:
-    """The summed distance from each probe to its true nearest neighbours, in one scan."""
+def _exact_distances(vectors: DataFrame, probes: pa.Table, k: int) -> np.ndarray:
+    """The ascending distances from each probe to its true nearest neighbours, in one scan."""
 
     def nearest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +153,7 @@ def _exact_distance_sums(vectors: DataFrame, probes: pa.Table, k: int) -> np.nda
 
     distances = vectors.mapInArrow(nearest_per_batch, "probe bigint, distance double")
     nearest = first_rows(distances.filter(F.col("distance") < math.inf), ["distance"], k, "place", by=["probe"])
-    return np.array([total for _, total in sorted(nearest.groupBy("probe").sum("distance").collect())])
+    return np.array([row.distance for row in sorted(nearest.collect())]).reshape(len(probes), -1)
 
 
 def _nearest(queries: pa.Table, others: pa.Table | pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:

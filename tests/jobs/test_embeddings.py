@@ -22,6 +22,8 @@ def test_approximate_neighbours_are_nearly_as_close_as_the_exact_ones(spark, inp
     assert not found.duplicated(["vec_id", "neighbour_id"]).any()
     np.testing.assert_allclose(found.distance, distances[own, other], atol=1e-9)
     assert found.distance.sum() <= 1.05 * np.sort(distances)[:, :10].sum()
+    is_true = found.distance <= np.sort(distances)[own, 9] + 1e-9
+    assert is_true.mean() >= 0.9
     commonest = [np.bincount(labels).argmax() for labels in usable.label.to_numpy()[other].reshape(-1, 10)]
     assert found.predicted.tolist() == np.repeat(commonest, 10).tolist()
 
@@ -33,3 +35,15 @@ def test_the_search_sweeps_until_its_bound_holds_and_never_returns_before(spark)
         approximate_neighbours(rows, "id", "v", "y", k=5, max_excess=0.004, max_sweeps=1)
     found = frame(approximate_neighbours(rows, "id", "v", "y", k=5, max_excess=0.004))
     assert found.distance.sum() <= 1.004 * np.sort(np.linalg.norm(vectors[:, None] - vectors, axis=2))[:, 1:6].sum()
+
+
+def test_joins_of_neighbours_bring_the_recall_that_one_sweep_lacks_even_beside_a_crowd_of_copies(spark, no_broadcast):
+    vectors = np.random.default_rng(2).normal(size=(3_000, 48))
+    vectors[1::3] = 5
+    rows = small_table(spark, [(at, vector, 0) for at, vector in enumerate(vectors)], "id int, v array<double>, y int")
+    with pytest.raises(NotConvergedError):
+        approximate_neighbours(rows, "id", "v", "y", k=10, max_excess=1.0, max_sweeps=1, min_recall=0.97)
+    neighbours = approximate_neighbours(rows, "id", "v", "y", k=10, max_excess=1.0, max_sweeps=3, min_recall=0.97)
+    found = frame(neighbours.filter("id % 100 = 0"))
+    tenth = np.sort(np.linalg.norm(vectors[::100, None] - vectors, axis=2))[:, 10]
+    assert (found.distance <= tenth[found.id // 100] + 1e-9).mean() >= 0.97
