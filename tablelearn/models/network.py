@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import ColumnOrName, column, columns
 from tablelearn.functions.numeric import all_finite, logistic, mean_outer_product, weighted_sum
 from tablelearn.models.arrays import narrowed, to_matrix
-from tablelearn.models.blocks import Blocks
+from tablelearn.models.blocks import Blocks, add_up
+from tablelearn.models.network_queries import QueryPasses
 from tablelearn.models.persistence import saveable
 from tablelearn.operators.probabilities import softmax
 from tablelearn.runtime import materialize, small_table
@@ -24,6 +25,7 @@ from tablelearn.sources.filesystem import exists
 logger = logging.getLogger(__name__)
 
 _MIN_TASK_ROWS = 50_000
+_CACHED_ROWS = 4_096
 _HISTORY = "epoch int, samples bigint, loss double, accuracy double, layers array<array<array<double>>>"
 
 
@@ -117,32 +119,53 @@ class Evaluation(NamedTuple):
     gradient: list[np.ndarray]
 
 
-class NetworkTrainer:
-    """Evaluates and trains softmax networks on one set of labelled rows. Use it in a ``with`` block."""
+class BlockPasses:
+    """Counted rows as numpy blocks, on which a pass is a few matrix products."""
 
-    def __init__(self, rows: DataFrame, inputs: Sequence[str], output_unit: ColumnOrName):
-        """Use the same rows as :meth:`Network.gradient`. Equal ones are counted first, and computed once."""
+    def __init__(self, counted: DataFrame):
+        """``counted`` has the inputs, the position of the true class, and the number of copies."""
+        *inputs, unit, copies = counted.columns
 
         def pack(table: pa.Table) -> list[np.ndarray]:
-            fields = np.ascontiguousarray(to_matrix(table, inputs).T), table["_unit"], table["_copies"]
+            fields = np.ascontiguousarray(to_matrix(table, inputs).T), table[unit], table[copies]
             return [narrowed(np.asarray(field)) for field in fields]
 
+        self._blocks = Blocks(counted, pack, [*inputs, unit], _MIN_TASK_ROWS)
+
+    def release(self) -> None:
+        """Free the executors' memory."""
+        self._blocks.release()
+
+    def sums(self, layers: Sequence) -> Sequence:
+        """The summed loss, the number of right answers, and the summed gradient for each layer."""
+        return self._blocks.aggregate(_backpropagate_block, layers)
+
+
+class NetworkTrainer:
+    """Evaluates and trains softmax networks on one set of labelled rows. Use it in a ``with`` block."""
+
+    def __init__(self, rows: DataFrame, inputs: Sequence[str], output_unit: ColumnOrName, in_sql: bool = False):
+        """Use the same rows as :meth:`Network.gradient`. Equal ones are counted first, and computed once.
+
+        Args:
+            in_sql: Run each pass as a query, without Python workers. That suits up to about a hundred weights.
+        """
         labelled = _labelled(rows, inputs, output_unit)
         counted = materialize(labelled.groupBy(*columns(labelled.columns)).agg(F.count("*").alias("_copies")))
         digest = F.bit_xor(F.xxhash64(*columns(counted.columns)))
         self._samples, self._digest = counted.agg(F.sum("_copies"), digest).first()
         self._spark = rows.sparkSession
-        self._blocks = Blocks(counted, pack, labelled.columns, _MIN_TASK_ROWS)
+        self._passes = QueryPasses(counted) if in_sql else BlockPasses(counted)
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._blocks.release()
+        self._passes.release()
 
     def evaluate(self, network: Network) -> Evaluation:
         """One pass over all rows."""
-        loss, correct, *gradient = self._blocks.aggregate(_backpropagate, network.layers)
+        loss, correct, *gradient = self._passes.sums(network.layers)
         size = self._samples
         return Evaluation(size, float(loss / size), float(correct / size), [slope / size for slope in gradient])
 
@@ -207,6 +230,12 @@ def _named(rows: DataFrame, stem: str, values: Iterable[Column]) -> tuple[DataFr
     return rows.withColumns(named), columns(named)
 
 
+def _backpropagate_block(block: list[np.ndarray], weights: Sequence) -> list:
+    """Goes through the block in parts that stay in the processor's cache."""
+    parts = ([field[..., at : at + _CACHED_ROWS] for field in block] for at in range(0, len(block[1]), _CACHED_ROWS))
+    return add_up([_backpropagate(part, weights) for part in parts], None, True)
+
+
 def _backpropagate(block: list[np.ndarray], weights: Sequence) -> list:
     """The block's summed loss, its number of right answers and its summed gradient for each layer."""
     inputs, truth, copies = block[0].astype(float), block[1], block[2].astype(float)

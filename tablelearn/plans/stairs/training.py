@@ -1,6 +1,7 @@
 """Training the softmax network to recognise stairs, by full-batch gradient descent on the unscaled pixels.
 
-The weights are saved in the output folder as training goes on, so a stopped job resumes when it is run again.
+The weights are saved in the output folder as training goes on, so a stopped job resumes when it is run again. With
+``in_sql`` the executors need no Python, but each epoch is planned as a query, which takes longer on small data.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,17 +28,23 @@ def stairs_gradient_step(spark: SparkSession, input_dir: str, network: Network =
 
 
 def stairs_training_history(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = EPOCHS
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = EPOCHS, in_sql: bool = False
 ) -> DataFrame:
     """The training loss and accuracy after every epoch. Publishes that ``history`` and the final ``weights``."""
-    network, history = _train(read_table(spark, input_dir, STAIR_IMAGES), STARTING_NETWORK, epochs, output_dir)
+    images = read_table(spark, input_dir, STAIR_IMAGES)
+    network, history = _train(images, STARTING_NETWORK, epochs, output_dir, in_sql)
     with publish(spark, output_dir) as run:
         run.tables(weights=weight_table(spark, weight=network.layers))
         return run.table("history", history.withColumnRenamed("samples", "images"))
 
 
 def classify_stairs_network(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, epochs: int = EPOCHS, seed: int | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    epochs: int = EPOCHS,
+    seed: int | None = None,
+    in_sql: bool = False,
 ) -> DataFrame:
     """Train the network and classify the test images.
 
@@ -46,7 +53,7 @@ def classify_stairs_network(
     """
     images = read_table(spark, input_dir, STAIR_IMAGES)
     start = STARTING_NETWORK if seed is None else Network.random([len(PIXELS), HIDDEN_UNITS, len(CLASSES)], seed)
-    network, history = _train(images, start, epochs, output_dir)
+    network, history = _train(images, start, epochs, output_dir, in_sql)
     scored = (
         network.forward(images.filter(is_test()), PIXELS)
         .select("image_id", "is_stairs", F.col("output")[0].alias("prob_stairs"))
@@ -61,8 +68,10 @@ def classify_stairs_network(
         )["predictions"]
 
 
-def _train(images: DataFrame, start: Network, epochs: int, output_dir: str | None) -> tuple[Network, DataFrame]:
-    with NetworkTrainer(images.filter(is_train()), PIXELS, _true_unit()) as trainer:
+def _train(
+    images: DataFrame, start: Network, epochs: int, output_dir: str | None, in_sql: bool
+) -> tuple[Network, DataFrame]:
+    with NetworkTrainer(images.filter(is_train()), PIXELS, _true_unit(), in_sql) as trainer:
         return trainer.train(start, epochs, STEP_SIZE, f"{output_dir or scratch_folder(images.sparkSession)}/state")
 
 

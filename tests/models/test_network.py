@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.models.network import Network, NetworkTrainer
 from tablelearn.runtime import small_table
-from tests.support import frame
+from tests.support import assert_same_rows, executed_plans, frame
 
 START = Network.random([2, 3, 2, 3], seed=1, limit=1.0)
 
@@ -38,6 +38,16 @@ def test_the_gradient_of_expressions_is_that_of_the_blocks(rows, trainer):
         assert found == pytest.approx(expected)
 
 
+def test_training_in_sql_takes_the_same_steps_without_python(spark, rows, trainer, tmp_path):
+    expected, expected_history = trainer.train(START, 3, 0.1, str(tmp_path / "blocks"))
+    with executed_plans(spark) as plans, NetworkTrainer(rows, ["a", "b"], "unit", in_sql=True) as in_sql:
+        network, history = in_sql.train(START, 3, 0.1, str(tmp_path / "sql"))
+    assert not any("Arrow" in plan or "Python" in plan for plan in plans)
+    assert_same_rows(history, expected_history.collect())
+    for layer, expected_layer in zip(network.layers, expected.layers, strict=True):
+        np.testing.assert_allclose(layer, expected_layer)
+
+
 def test_training_and_scoring_compute_the_same_network(rows, trainer):
     loss = START.forward(rows, ["a", "b"]).agg(F.avg(-F.log(F.col("output")[F.col("unit")]))).first()[0]
     assert trainer.evaluate(START).loss == pytest.approx(loss)
