@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tablelearn.runtime import Stored, concurrently, within_broadcast_limit
 from tablelearn.sources.filesystem import read_text, write_text
-from tablelearn.sources.outputs import Run
+from tablelearn.sources.outputs import Run, publish
 
 FORMAT_VERSION = 1
 _DESCRIPTION = "model.json"
@@ -64,6 +64,18 @@ def publish_with_models(run: Run, models: Mapping[str, object], **tables: Any) -
     return concurrently(run.spark, partial(run.tables, **tables), *saves)[0]
 
 
+def publish_models(spark: SparkSession, output_dir: str, **fits: Callable[[], object]) -> dict[str, str]:
+    """Fit some models side by side and publish them in one run, each under its name. Returns the folder of each."""
+    with publish(spark, output_dir) as run:
+        folders = {name: f"{run.folder}/{name}" for name in fits}
+
+        def fit_and_save(name: str) -> None:
+            save_model(spark, fits[name](), folders[name])
+
+        concurrently(spark, *[partial(fit_and_save, name) for name in fits])
+    return folders
+
+
 def load_model(spark: SparkSession, path: str) -> Any:
     """Read a model written by :func:`save_model`. The module of its class must have been imported."""
 

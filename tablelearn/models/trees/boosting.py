@@ -38,8 +38,8 @@ from tablelearn.models.trees.gradients import (
     score_counts,
     scores_after,
 )
-from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_shares, node_batch, number_nodes
-from tablelearn.models.trees.nodes import Nodes, new_roots, scramble, take_trees
+from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_shares, name_splits, node_batch, number_nodes
+from tablelearn.models.trees.nodes import Nodes, heap_numbers, new_roots, scramble, take_trees
 from tablelearn.models.trees.splits import SplitRule
 from tablelearn.models.trees.training import TreeTrainer, row_seed
 from tablelearn.operators.roc import Roc
@@ -130,8 +130,8 @@ class BoostedModel:
         return self._predicted(rows, output, self.bases[:1], F.lit(0))
 
     def predict_out_of_fold(self, rows: DataFrame, output: str) -> DataFrame:
-        """Like :meth:`predict`, but each row by the model that never saw its ``fold``."""
-        return self._predicted(rows, output, self.bases, F.col("fold"))
+        """Like :meth:`predict`, but each row by the model that never saw its ``fold``, unless that is null."""
+        return self._predicted(rows, output, self.bases, F.coalesce("fold", F.lit(0)))
 
     def stages_out_of_fold(self, rows: DataFrame, output: str) -> DataFrame:
         """Repeat each row for every ``round_no``, with what :meth:`predict_out_of_fold` gives after so many rounds."""
@@ -139,14 +139,22 @@ class BoostedModel:
         staged = self.space.encode(rows).select("*", F.posexplode(stages).alias("round_no", output))
         return staged.withColumn("round_no", F.col("round_no") + 1).drop(INPUTS)
 
-    def node_table(self) -> DataFrame:
+    def node_table(self, as_heap: bool = False) -> DataFrame:
         """One row per ``tree_no`` and ``node_no``, both from 0.
 
         Rows go to ``yes_child`` if they have the indicator, a level in ``yes_levels`` or a value up to ``threshold``;
         ``missing_yes`` tells where missing values go. A score is ``base_value`` plus each tree's ``leaf_value``.
+
+        Args:
+            as_heap: Number the children of node n 2n + 1 and 2n + 2, instead of all nodes without gaps.
         """
         base = F.lit(self.base.tolist())[F.col("tree_no") % len(self.base)]
-        return number_nodes(self._nodes(), self.space, first=0).select(
+        if as_heap:
+            renamed = replace(self, rounds=[replace(nodes, seed=heap_numbers(nodes)) for nodes in self.rounds])._nodes()
+            linked = renamed.selectExpr("*", "node AS node_no", "`left` AS left_child", "`left` + 1 AS right_child")
+        else:
+            linked = number_nodes(self._nodes(), first=0)
+        return name_splits(linked, self.space).select(
             "tree_no",
             "node_no",
             "feature",

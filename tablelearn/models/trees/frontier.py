@@ -139,7 +139,7 @@ class Frontier:
         for number in np.flatnonzero(np.equal(kinds, NOMINAL)):
             listed = column == number
             members.append(member_keys(leaf[listed], cells[number].code, low[listed], high[listed]))
-            bounds[1, listed] = np.nan
+            bounds[:, listed] = [[0], [np.nan]]
         return Choice(leaf, column, gain, *bounds, left_sums, np.concatenate(members))
 
     def _still_open(self, children: np.ndarray) -> np.ndarray:

@@ -55,18 +55,20 @@ def feature_shares(nodes: DataFrame, space: FeatureSpace) -> DataFrame:
     return totals.select("feature", "column", "level", "splits", *shares).orderBy(F.desc("gain"), "feature")
 
 
-def number_nodes(nodes: DataFrame, space: FeatureSpace, first: int) -> DataFrame:
-    """Number each tree's nodes from ``first``, level by level, and spell out the splits.
-
-    Adds ``node_no``, ``left_child``, ``right_child``, the ``feature`` name and the ``left_levels``.
-    """
+def number_nodes(nodes: DataFrame, first: int) -> DataFrame:
+    """Number each tree's nodes from ``first``, level by level, in ``node_no``, ``left_child`` and ``right_child``."""
     nodes = number_rows(nodes, ["depth", "node"], "node_no", by=["tree_no"])
     nodes = materialize(nodes.withColumn("node_no", F.col("node_no") + (first - 1)))
     # Siblings differ only in the last bit of their seeds, so the right child directly follows the left.
     children = nodes.selectExpr(
         "tree_no", "depth - 1 AS depth", "node AS `left`", "node_no AS left_child", "node_no + 1 AS right_child"
     )
-    linked = lookup_join(nodes.join(children, ["tree_no", "depth", "left"], "left"), space.names, "feature_no")
+    return nodes.join(children, ["tree_no", "depth", "left"], "left")
+
+
+def name_splits(nodes: DataFrame, space: FeatureSpace) -> DataFrame:
+    """Give numbered nodes the name of their ``feature`` and their ``left_levels``."""
+    linked = lookup_join(nodes, space.names, "feature_no")
     if not space.features.nominal:
         return linked.withColumn("left_levels", F.lit(None).cast("array<string>"))
 

@@ -94,6 +94,15 @@ def split_leaves(
     return children
 
 
+def heap_numbers(nodes: Nodes) -> np.ndarray:
+    """Each node's place in a full tree: 0 for a root, and 2n + 1 and 2n + 2 below n. It overflows beyond depth 62."""
+    numbers = np.zeros(len(nodes.left), np.int64)
+    for depth in range(nodes.depth.max()):
+        parents = np.flatnonzero((nodes.depth == depth) & (nodes.left >= 0))
+        numbers[nodes.left[parents, None] + [0, 1]] = 2 * numbers[parents, None] + [1, 2]
+    return numbers
+
+
 def member_keys(node: np.ndarray, codes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """The entries of ``members`` that make ``codes[first : last + 1]`` go left at each node."""
     lengths = last - first + 1

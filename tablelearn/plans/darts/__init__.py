@@ -15,6 +15,7 @@ from tablelearn.plans.darts.linear import (
     darts_svm_squared_hinge,
 )
 from tablelearn.plans.darts.neighbours import darts_knn_classify, darts_knn_grid_search, darts_knn_out_of_fold
+from tablelearn.plans.darts.new_throws import score_new_throws
 from tablelearn.plans.darts.stacking import classify_darts_stacked, darts_meta_features, darts_meta_grid_search
 
 __all__ = [
@@ -34,4 +35,5 @@ __all__ = [
     "darts_svm_squared_hinge",
     "publish_dart_files",
     "sample_throws_per_competitor",
+    "score_new_throws",
 ]

@@ -4,23 +4,32 @@ It must learn from base predictions as fallible as those it will meet in use. So
 by base models that never saw its fold, and each test throw by base models fitted on all folds.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.functions.categories import indicator
-from tablelearn.models.linear import LinearFit, LinearSetting, fit_linear
+from tablelearn.functions.numeric import all_finite
+from tablelearn.models.linear import LinearFit, LinearModel, LinearSetting, fit_linear
 from tablelearn.models.losses import LOGISTIC, SQUARED_HINGE
 from tablelearn.models.neighbours import NeighbourVotes
+from tablelearn.models.persistence import publish_with_models, saveable
 from tablelearn.models.selection import GridSearch
 from tablelearn.operators.metrics import accuracy
 from tablelearn.operators.reshape import to_tall
 from tablelearn.operators.sampling import DEFAULT_SEED, random_folds
 from tablelearn.plans.darts.linear import SVM_COSTS, SVM_TYPES, TunedLinear, tune_linear
 from tablelearn.plans.darts.neighbours import DEFAULT_K, MAX_K, search_throws, tune_k
-from tablelearn.plans.darts.throws import FOLDS, LINEAR_FEATURES, train_and_test, with_fixed_folds
+from tablelearn.plans.darts.throws import (
+    COORDINATES,
+    FOLDS,
+    LINEAR_FEATURES,
+    train_and_test,
+    with_fixed_folds,
+    with_model_columns,
+)
 from tablelearn.runtime import concurrently, materialize
 from tablelearn.sources.outputs import publish
 
@@ -30,6 +39,35 @@ LOGISTIC_COSTS = (0.001, 0.01, 0.1, 1.0, 10.0, 100.0)
 DEFAULT_SVM = LinearSetting(SQUARED_HINGE)
 
 
+@saveable("dart stack")
+@dataclass(frozen=True)
+class DartStack:
+    """A finished stack, which holds all that it needs to classify new throws.
+
+    Attributes:
+        voters: The position and competitor of every fitted throw.
+        settings: The type and cost that tuning chose for the ``svm`` and for the ``stack``.
+    """
+
+    best_k: int
+    voters: DataFrame
+    svm: LinearModel
+    stack: LinearModel
+    settings: Mapping[str, tuple[int, float]]
+
+    def predict(self, throws: DataFrame) -> DataFrame:
+        """The competitor that each of the three models names; none for a throw without finite coordinates."""
+        throws = with_model_columns(throws.select("throw_id", "competitor", *COORDINATES))
+        votes = search_throws(with_model_columns(self.voters), throws, self.best_k)
+        return self.verdicts(_with_base_labels(throws, votes, self.best_k, LinearFit(self.svm, {}, []))[0])
+
+    def verdicts(self, throws: DataFrame) -> DataFrame:
+        """Like :meth:`predict`, for throws that have the labels of the base models already."""
+        named = {"pred_knn": F.col("meta_knn"), "pred_svm": F.col("meta_svm"), "pred_stacked": self.stack.prediction()}
+        located = [F.when(all_finite(COORDINATES), competitor).alias(name) for name, competitor in named.items()]
+        return throws.select("throw_id", "competitor", F.lit(self.best_k).alias("best_k"), *located)
+
+
 @dataclass(frozen=True)
 class _TunedStack:
     knn: GridSearch
@@ -37,6 +75,18 @@ class _TunedStack:
     stack: TunedLinear
     throws: DataFrame
 
+    @property
+    def model(self) -> DartStack:
+        voters = self.throws.dropna(subset="fold").select(*COORDINATES, "competitor")
+        settings = {name: tuned.grid[tuned.search.best] for name, tuned in (("svm", self.svm), ("stack", self.stack))}
+        return DartStack(self.knn.best, voters, self.svm.best.model, self.stack.best.model, settings)
+
+
+def fit_stack(spark: SparkSession, input_dir: str, seed: int = DEFAULT_SEED) -> DartStack:
+    """Tune both base models and the stack on the training throws."""
+    train, test = train_and_test(spark, input_dir)
+    return _tune_stack(train, test.limit(0), seed).model
+
 
 def darts_meta_features(spark: SparkSession, input_dir: str) -> DataFrame:
     """The stacking table for untuned base models: their labels for every throw, and those labels' indicators."""
@@ -60,22 +110,17 @@ def classify_darts_stacked(
 ) -> DataFrame:
     """Tune both base models and the stack on the same folds, and classify the test throws with all three.
 
-    Publishes the ``predictions``, their ``test_accuracy``, the base models' ``out_of_fold_predictions``, and the
-    grids ``knn_scores``, ``svm_scores`` and ``stack_scores``.
+    Publishes the ``predictions``, their ``test_accuracy``, the base models' ``out_of_fold_predictions``, the grids
+    ``knn_scores``, ``svm_scores`` and ``stack_scores``, and the finished ``model``.
     """
     tuned = _tune_stack(*train_and_test(spark, input_dir), seed)
-    predictions = tuned.throws.filter(F.col("fold").isNull()).select(
-        "throw_id",
-        "competitor",
-        F.lit(tuned.knn.best).alias("best_k"),
-        F.col("meta_knn").alias("pred_knn"),
-        F.col("meta_svm").alias("pred_svm"),
-        tuned.stack.best.model.prediction().alias("pred_stacked"),
-    )
+    predictions = tuned.model.verdicts(tuned.throws.filter(F.col("fold").isNull()))
     per_model = to_tall(predictions, ["pred_knn", "pred_svm", "pred_stacked"], "model", "predicted", ["competitor"])
     out_of_fold = tuned.throws.dropna(subset="fold").select("throw_id", "fold", "competitor", "meta_knn", "meta_svm")
     with publish(spark, output_dir) as run:
-        return run.tables(
+        return publish_with_models(
+            run,
+            {"model": tuned.model},
             predictions=predictions,
             knn_scores=tuned.knn.fold_table(spark, "k"),
             svm_scores=tuned.svm.score_table(spark, "svm_type"),

@@ -17,11 +17,14 @@ def located_throws(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, DART_THROWS).filter(all_finite(COORDINATES))
 
 
+def with_model_columns(throws: DataFrame) -> DataFrame:
+    """Add the distance from the centre, and a ``fold`` that is null."""
+    return throws.withColumns({"dist_from_center": radial_distance(*COORDINATES), "fold": F.lit(None).cast("int")})
+
+
 def train_and_test(spark: SparkSession, input_dir: str) -> tuple[DataFrame, DataFrame]:
     """The located training throws that have a competitor, and the located test throws. ``fold`` is still null."""
-    throws = located_throws(spark, input_dir).withColumns(
-        {"dist_from_center": radial_distance(*COORDINATES), "fold": F.lit(None).cast("int")}
-    )
+    throws = with_model_columns(located_throws(spark, input_dir))
     train = throws.filter(is_train() & F.col("competitor").isNotNull())
     return train.drop("split"), throws.filter(is_test()).drop("split")
 

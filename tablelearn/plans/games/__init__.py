@@ -1,5 +1,6 @@
 """Games: predicting whether a football team wins."""
 
+from tablelearn.plans.games.forecasts import forecast_open_games
 from tablelearn.plans.games.wins import (
     encode_games,
     games_forest_tree_table,
@@ -12,6 +13,7 @@ from tablelearn.plans.games.wins import (
 
 __all__ = [
     "encode_games",
+    "forecast_open_games",
     "games_forest_tree_table",
     "games_impurity_importance",
     "games_out_of_bag_votes",

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.models.persistence import publish_with_models
@@ -116,6 +116,16 @@ def games_forest_tree_table(spark: SparkSession, input_dir: str) -> DataFrame:
     return forest.node_table().drop("missing_left").withColumnRenamed("predicted", "predicted_won")
 
 
+def fit_game_forest(games: DataFrame, features: TreeFeatures) -> Forest:
+    """The forest with which the prediction job for these features scores games."""
+    return _fit(*_training_set(games, features), FOREST)
+
+
+def has_all(names: Sequence[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return ~F.array_contains(F.array(*[F.col(name).isNull() for name in names]), True)
+
+
 def _training_set(games: DataFrame, features: TreeFeatures = CATEGORICAL_FEATURES) -> tuple[DataFrame, FeatureSpace]:
     """The labelled training games that lack no feature; for indicators, a missing opponent is just all zeros."""
     fitted = games.filter(is_train()).dropna(subset=["won", *features.ordered, *features.nominal])
@@ -132,8 +142,7 @@ def _fit_both(fitted: DataFrame, space: FeatureSpace) -> list[Forest]:
 
 
 def _predictions(scored: DataFrame, score: str, required: Sequence[str]) -> DataFrame:
-    complete = ~F.array_contains(F.array(*[F.col(name).isNull() for name in required]), True)
-    prob_won = F.when(complete, F.col(score))
+    prob_won = F.when(has_all(required), F.col(score))
     return scored.select("game_id", "split", "won", prob_won.alias("prob_won"), (prob_won > 0.5).alias("predicted_won"))
 
 

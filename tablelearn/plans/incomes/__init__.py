@@ -4,6 +4,7 @@ from tablelearn.plans.incomes.averages import income_fallback_rmse, income_level
 from tablelearn.plans.incomes.boosting import (
     income_boosted_tree_table,
     income_boosting_rounds,
+    income_exact_splits,
     income_out_of_fold_predictions,
     predict_income_group_means,
     predict_income_one_hot,
@@ -14,6 +15,7 @@ from tablelearn.plans.incomes.encoding import (
     income_sparse_matrix,
     income_target_encoding,
 )
+from tablelearn.plans.incomes.estimates import estimate_city_incomes
 from tablelearn.plans.incomes.geography import (
     expand_city_samples,
     flatten_income_hierarchy,
@@ -24,10 +26,12 @@ from tablelearn.plans.incomes.geography import (
 )
 
 __all__ = [
+    "estimate_city_incomes",
     "expand_city_samples",
     "flatten_income_hierarchy",
     "income_boosted_tree_table",
     "income_boosting_rounds",
+    "income_exact_splits",
     "income_fallback_rmse",
     "income_folds",
     "income_level_blend",

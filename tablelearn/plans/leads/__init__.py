@@ -30,7 +30,7 @@ from tablelearn.plans.leads.ranking import (
     rank_leads_logistic,
     rank_leads_logistic_l2,
 )
-from tablelearn.plans.leads.tuning import lead_boosting_grid_search, lead_boosting_importance
+from tablelearn.plans.leads.tuning import lead_auc_early_stopping, lead_boosting_grid_search, lead_boosting_importance
 
 __all__ = [
     "apply_call_outcomes",
@@ -43,6 +43,7 @@ __all__ = [
     "infer_lead_file_types",
     "ingest_lead_columns",
     "ingest_lead_files",
+    "lead_auc_early_stopping",
     "lead_boosting_grid_search",
     "lead_boosting_importance",
     "lead_coefficient_table",

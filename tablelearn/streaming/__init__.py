@@ -2,6 +2,7 @@
 
 from tablelearn.streaming.jobs import (
     stream_call_upserts,
+    stream_classify_flowers,
     stream_classify_titles,
     stream_daily_hit_ratio,
     stream_income_means,
@@ -11,6 +12,7 @@ from tablelearn.streaming.jobs import (
 
 __all__ = [
     "stream_call_upserts",
+    "stream_classify_flowers",
     "stream_classify_titles",
     "stream_daily_hit_ratio",
     "stream_income_means",

@@ -6,14 +6,18 @@ not depend on the order of arrival or on where batches end. Other jobs read what
 ``KeyedTable.open(spark, output_dir).read()``.
 """
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelearn.functions.numeric import is_finite
+from tablelearn.functions.numeric import argmax_label, is_finite
 from tablelearn.models.naive_bayes import NaiveBayes
 from tablelearn.models.persistence import load_model, save_model
 from tablelearn.operators.metrics import hit_ratio
 from tablelearn.operators.target_encoding import group_means
+from tablelearn.plans.flowers.species import fit_species_model
 from tablelearn.plans.incomes.persons import LEVELS
 from tablelearn.plans.leads.calls import last_calls
 from tablelearn.plans.leads.files import sort_out_lines
@@ -24,13 +28,16 @@ from tablelearn.runtime import scratch_folder, small_table, spread_few_files
 from tablelearn.sources.filesystem import exists
 from tablelearn.sources.outputs import current_run, publish
 from tablelearn.sources.tables import (
+    FLOWERS,
     INCOMES,
     JOB_TITLES,
     LEAD_CALLS,
     LEAD_LINES,
     LEADS,
     STAIR_IMAGES,
+    is_test,
     is_train,
+    read_table,
     stream_table,
 )
 from tablelearn.streaming.sinks import KeyedTable, append_once, catch_up, maintain_aggregate
@@ -85,12 +92,12 @@ def stream_classify_titles(spark: SparkSession, input_dir: str, output_dir: str
     The first run fits the model on the labelled titles and saves it in the subfolder ``model``; all runs load it.
     """
     output_dir = output_dir or scratch_folder(spark)
-    model_dir = f"{output_dir}/model"
-    if current_run(spark, model_dir) is None:
-        with publish(spark, model_dir) as run:
-            labelled = read_titles(spark, input_dir).dropna(subset="job_category")
-            save_model(spark, NaiveBayes.fit(labelled, "terms", "job_category"), run.folder)
-    model, path = load_model(spark, current_run(spark, model_dir)), f"{output_dir}/predictions.parquet"
+    path = f"{output_dir}/predictions.parquet"
+
+    def fit() -> NaiveBayes:
+        return NaiveBayes.fit(read_titles(spark, input_dir).dropna(subset="job_category"), "terms", "job_category")
+
+    model = _saved_model(spark, output_dir, fit)
 
     def classify(titles: DataFrame, batch_id: int) -> None:
         scored = model.predict(titles, ["title_id"], "terms", [LAPLACE])
@@ -113,3 +120,33 @@ def stream_score_images(spark: SparkSession, input_dir: str, output_dir: str | N
     scored = scored.select("image_id", "prob_stairs", "predicted_stairs")
     catch_up(spark, scored.writeStream.format("parquet").option("path", path), output_dir)
     return spark.read.schema(scored.schema).parquet(path)
+
+
+def stream_classify_flowers(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Classify test and unlabelled flowers as they arrive, appending each exactly once to ``predictions.parquet``.
+
+    The first run fits the model and saves it in the subfolder ``model``; all runs load it. The ``probabilities`` are
+    those of the training species in code point order.
+    """
+    output_dir = output_dir or scratch_folder(spark)
+    path = f"{output_dir}/predictions.parquet"
+
+    def fit() -> dict:
+        return dict(zip(("trees", "species"), fit_species_model(read_table(spark, input_dir, FLOWERS))))
+
+    model = _saved_model(spark, output_dir, fit)
+    new = stream_table(spark, input_dir, FLOWERS).filter(is_test() | F.col("species").isNull())
+    likeliest = argmax_label([F.col("probabilities")[at] for at in range(len(model["species"]))], model["species"])
+    scored = model["trees"].predict(new, "probabilities")
+    scored = scored.select("flower_id", "species", likeliest.alias("predicted"), "probabilities")
+    catch_up(spark, scored.writeStream.format("parquet").option("path", path), output_dir)
+    return spark.read.schema(scored.schema).parquet(path)
+
+
+def _saved_model(spark: SparkSession, output_dir: str, fit: Callable[[], object]) -> Any:
+    """The model in the subfolder ``model``, which is first fitted and published if there is none."""
+    model_dir = f"{output_dir}/model"
+    if current_run(spark, model_dir) is None:
+        with publish(spark, model_dir) as run:
+            save_model(spark, fit(), run.folder)
+    return load_model(spark, current_run(spark, model_dir))

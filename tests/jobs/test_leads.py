@@ -1,4 +1,3 @@
-from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +8,6 @@ from tablelearn.operators import encoding
 from tablelearn.plans import leads
 from tablelearn.plans.leads.deliveries import rank_deliveries
 from tablelearn.plans.leads.features import CONTACTS, NUMBERS
-from tablelearn.plans.leads.scoring import BOOSTING
 from tablelearn.runtime import small_table
 from tablelearn.sources.outputs import current_run, read_output
 from tablelearn.sources.tables import LEADS, read_table
@@ -128,8 +126,7 @@ def test_boosting_importance_lists_every_training_level(spark, input_dir, table)
 
 
 def test_the_boosting_grid_scores_each_setting_on_its_held_out_folds(spark, input_dir, table, tmp_path):
-    brief = replace(BOOSTING, rounds=2)
-    result = frame(leads.lead_boosting_grid_search(spark, input_dir, str(tmp_path), settings=brief))
+    result = frame(leads.lead_boosting_grid_search(spark, input_dir, str(tmp_path)))
     grid = result.groupby("param_id").first()
     assert len(result) == 4 * (table.sale.notna() & (table.split == "train")).sum()
     assert list(zip(grid.min_gain, grid.l1_penalty)) == [(0, 0), (0, 5), (10, 0), (10, 5)]
@@ -137,7 +134,19 @@ def test_the_boosting_grid_scores_each_setting_on_its_held_out_folds(spark, inpu
     for number, own in result.groupby("param_id"):
         areas = [pairwise_auc(fold.prob_sale, fold.sale) for _, fold in own.groupby(own.lead_id % 5)]
         assert grid.cv_auc[number] == pytest.approx(np.mean(areas))
-    assert read_output(spark, str(tmp_path), "round_scores").count() == 8
+    assert read_output(spark, str(tmp_path), "round_scores").count() == 40 and grid.cv_auc.min() > 0.72
+
+
+def test_boosting_stops_three_rounds_after_the_best_held_out_roc_area(spark, input_dir, table, tmp_path):
+    result = frame(leads.lead_auc_early_stopping(spark, input_dir, str(tmp_path)), "lead_id")
+    assert result.lead_id.tolist() == table.index[table.sale.notna() | (table.split == "test")].tolist()
+    curve, tested = result.cv_curve[0], result[result.fold.isna()]
+    assert result.best_rounds[0] == curve.argmax() + 1 == len(curve) - 3
+    areas = [pairwise_auc(own.prob_sale, own.sale) for _, own in result.groupby("fold")]
+    assert np.mean(areas) == pytest.approx(curve.max(), abs=1e-9)
+    assert min(curve.max(), pairwise_auc(tested.prob_sale, tested.sale)) > 0.72
+    reported = frame(read_output(spark, str(tmp_path), "round_scores"), "round_no")
+    assert reported.cv_auc.tolist() == curve.tolist() and (reported.train_auc > reported.cv_auc).all()
 
 
 def test_indicator_columns_go_on_in_further_tables_and_separated_outcomes_are_reported(spark, tmp_path, monkeypatch):
@@ -151,6 +160,8 @@ def test_indicator_columns_go_on_in_further_tables_and_separated_outcomes_are_re
     groups = [pd.read_parquet(path) for path in sorted(Path(current_run(spark, str(tmp_path))).glob("test*"))]
     wide = pd.concat([group.set_index(["lead_id", "area_code"]) for group in groups], axis=1)
     assert wide.to_dict("records") == [{f"AC_{code}": code == "abc" for code in codes[1:]}] and len(groups) == 3
+    listed = frame(read_output(spark, str(tmp_path), "indicator_tables").filter("split = 'test'"), "indicator")
+    assert listed.table_name.tolist() == ["test"] * 3 + ["test_2", "test_3"]
 
     leads.rank_leads_logistic(spark, str(tmp_path), str(tmp_path))
     report = frame(read_output(spark, str(tmp_path), "coefficients"))
