@@ -1,7 +1,7 @@
 """Training rows cached on the executors as numpy blocks, for fits that take many passes.
 
 A pass runs a kernel on every block and adds the results up with Spark's tree aggregation, as MLlib's optimisers do.
-The blocks are an RDD, so that no query is planned for a pass. A kernel is broadcast once, and only the request goes
+The blocks are an RDD, so that no query is planned for a pass. The kernels are broadcast once, and only the request goes
 with each task. Results travel as plain tuples, without any class definition.
 """
 
@@ -26,6 +26,7 @@ MAX_BLOCKS_PER_TASK = 16
 FAN_IN = 32
 
 _CACHE = StorageLevel.MEMORY_AND_DISK
+_KEPT_BYTES = 30 * 2**20
 
 Kernel = Callable[[Any, Any], Any]
 # Takes some results, their request, and whether they come from consecutive blocks.
@@ -75,8 +76,9 @@ class Blocks:
 
         self._stored = materialize(laid_out.mapInArrow(packed, "block binary"))
         self._cached = self._as_packed()
-        self._shared: dict[tuple, _Steps] = {}
-        self._superseded: list[RDD] = []
+        _reuse_memory()
+        self._code, self._numbers = None, {}
+        self._superseded: list[RDD | Broadcast] = []
 
     def __enter__(self) -> Self:
         return self
@@ -86,31 +88,32 @@ class Blocks:
 
     def release(self) -> None:
         """Free the executors' memory."""
-        for held in (self._cached, *self._superseded, *(steps.broadcast for steps in self._shared.values())):
+        for held in filter(None, [self._cached, *self._superseded, self._code and self._code.broadcast]):
             held.unpersist()
 
     def aggregate(self, kernel: Kernel, request: Any, merge: Merge = add_up) -> tuple:
         """Run one pass: ``kernel(block, request)`` on every block, with the results merged into one."""
-        steps = self._broadcast(kernel, merge)
-        results = self._cached.mapPartitions(lambda blocks: _scanned(steps, list(blocks), request))
+        code, at = self._shared(kernel, merge)
+        results = self._cached.mapPartitions(lambda blocks: code.value[at].scan(list(blocks), request))
         depth = math.ceil(math.log(self._tasks, FAN_IN))
-        return self._after_pass(results.treeReduce(lambda *two: _merged(steps, two, request), depth))
+        return self._after_pass(results.treeReduce(lambda *two: code.value[at].combine(two, request), depth))
 
     def aggregate_each(self, kernel: Kernel, requests: Sequence, merge: Merge, conclude: Kernel) -> list[tuple]:
         """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
-        steps = self._broadcast(kernel, merge, conclude)
+        code, at = self._shared(kernel, merge, conclude)
         salts = 1 if self._tasks <= FAN_IN else math.ceil(math.sqrt(self._tasks))
 
         def scan(task: int, blocks: Iterable) -> Iterator[tuple]:
             held = list(blocks)
             for number, request in enumerate(requests):
-                yield from ((number * salts + task % salts, (number, sums)) for sums in _scanned(steps, held, request))
+                for sums in code.value[at].scan(held, request):
+                    yield number * salts + task % salts, (number, sums)
 
         def combine(one: tuple, other: tuple) -> tuple:
-            return one[0], _merged(steps, [one[1], other[1]], requests[one[0]])
+            return one[0], code.value[at].combine([one[1], other[1]], requests[one[0]])
 
         def answer(result: tuple) -> tuple:
-            return result[0], tuple(steps.value["conclude"](result[1], requests[result[0]]))
+            return result[0], tuple(code.value[at].conclude(result[1], requests[result[0]]))
 
         merged = self._cached.mapPartitionsWithIndex(scan).reduceByKey(combine, len(requests) * salts).values()
         if salts > 1:
@@ -123,9 +126,9 @@ class Blocks:
 
         A block that is lost with its executor repeats the steps since the last :meth:`update`.
         """
-        steps = self._broadcast(step)
+        code, at = self._shared(step)
         self._superseded.append(self._cached)
-        self._cached = self._cached.map(lambda block: steps.value["kernel"](block, request)).persist(_CACHE)
+        self._cached = self._cached.map(lambda block: code.value[at].kernel(block, request)).persist(_CACHE)
 
     def reset(self) -> None:
         """Go back to the blocks as they were packed."""
@@ -160,21 +163,52 @@ class Blocks:
             self._superseded.pop().unpersist()
         return result
 
-    def _broadcast(self, *steps: Callable) -> "_Steps":
-        if steps not in self._shared:
-            named = dict(zip(("kernel", "merge", "conclude"), steps), is_new=True)
-            self._shared[steps] = _Steps(named, self._cached.context.broadcast(_WithItsCode(named)))
-        return self._shared[steps]
+    def _shared(self, *functions: Callable) -> tuple["_Code", int]:
+        """The code of all passes so far, and the place of this one's in it.
+
+        A worker keeps only the broadcasts of its latest task, so it would load separate ones again and again.
+        """
+        if functions not in self._numbers:
+            self._numbers[functions] = len(self._numbers)
+            self._superseded += [self._code.broadcast] if self._code else []
+            passes = [_Pass(*known) for known in self._numbers]
+            self._code = _Code(passes, self._cached.context.broadcast(_WithItsCode(passes)))
+        return self._code, self._numbers[functions]
 
 
 @dataclass(frozen=True)
-class _Steps:
-    """The functions of a pass. Tasks get the ``broadcast`` in place of this, whose ``value`` is a copy of them.
+class _Pass:
+    """The functions of one kind of pass."""
+
+    kernel: Kernel
+    merge: Merge = add_up
+    conclude: Kernel | None = None
+
+    def scan(self, blocks: list, request: Any) -> list[tuple]:
+        """The result of a task's blocks, if it has any."""
+        results = [self.kernel(block, request) for block in blocks]
+        return [self.combine(results, request, consecutive=True)] if results else []
+
+    def combine(self, results: Sequence, request: Any, consecutive: bool = False) -> tuple:
+        return tuple(self.merge(results, request, consecutive))
+
+    def __setstate__(self, state: dict) -> None:
+        """Arriving in a worker, spare it two costs of each task that can exceed those of a short pass."""
+        vars(self).update(state)
+        if not gc.get_freeze_count():
+            # It collects all garbage after each task, and would search its libraries every time.
+            gc.freeze()
+            _reuse_memory()
+
+
+@dataclass(frozen=True)
+class _Code:
+    """Some passes. Tasks get the ``broadcast`` in place of this, whose ``value`` is a copy of them.
 
     The process that made it must not load that copy: doing so would replace the methods of its own classes.
     """
 
-    value: dict[str, Any]
+    value: list[_Pass]
     broadcast: Broadcast
 
     def __reduce__(self) -> tuple:
@@ -191,17 +225,9 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self.content),)
 
 
-def _scanned(steps: _Steps, blocks: list, request: Any) -> list[tuple]:
-    """The result of a task's blocks, if it has any."""
-    if steps.value.pop("is_new", False):
-        # A worker collects all garbage after each task, and searching its libraries takes longer than a short pass.
-        gc.freeze()
-    results = [steps.value["kernel"](block, request) for block in blocks]
-    return [_merged(steps, results, request, consecutive=True)] if results else []
-
-
-def _merged(steps: _Steps, results: Sequence, request: Any, consecutive: bool = False) -> tuple:
-    return tuple(steps.value["merge"](results, request, consecutive))
+def _reuse_memory() -> None:
+    """Once the C allocator has freed a large piece, it keeps smaller ones instead of fetching new pages for each."""
+    np.empty(_KEPT_BYTES, np.uint8)
 
 
 def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:

@@ -39,7 +39,7 @@ from tablelearn.models.trees.gradients import (
     scores_after,
 )
 from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_shares, name_splits, node_batch, number_nodes
-from tablelearn.models.trees.nodes import Nodes, heap_numbers, new_roots, scramble, take_trees
+from tablelearn.models.trees.nodes import Nodes, heap_numbers, new_roots, portable, scramble, take_trees
 from tablelearn.models.trees.splits import SplitRule
 from tablelearn.models.trees.training import TreeTrainer, row_seed
 from tablelearn.operators.roc import Roc
@@ -54,7 +54,7 @@ TUNABLE = ("rate", "max_depth", "l2", "min_child_weight", "l1", "min_gain")
 
 # After so many tree levels the scores are checkpointed, which bounds the work that a lost executor leaves behind.
 _LEVELS_PER_CHECKPOINT = 60
-_MIN_TASK_ROWS = 60_000
+_MIN_TASK_ROWS = 120_000
 _MAX_BLOCK_ENTRIES = 1_000_000
 # Sums may fill this many of a double's 53 bits, but single values are never rounded below single precision.
 _SUM_BITS, _MIN_PRECISION_BITS = 50, 24
@@ -346,7 +346,7 @@ class _Booster:
         """The next round's trees and their open leaves, once the blocks have its gradients and the roots are split."""
         if self._growing is None:
             blocks, done = self._trainer.blocks, len(self._rounds)
-            finished = self._rounds[-1] if done else None
+            finished = portable(self._rounds[-1]) if done else None
             if (done - self._stored_rounds) * np.max(self._trainer.rule.max_depth) >= _LEVELS_PER_CHECKPOINT:
                 blocks.update(partial(scores_after, finished), lambda block, scores: block._replace(scores=scores))
                 self._stored_rounds, finished = done, None

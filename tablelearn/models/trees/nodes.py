@@ -1,6 +1,7 @@
 """Trees as flat arrays, and the routing of encoded rows through them."""
 
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 
@@ -41,6 +42,11 @@ class Nodes:
     value: np.ndarray | None = None
 
 
+def portable(nodes: Nodes) -> Nodes:
+    """The same arrays without their class, whose definition takes longer to send to a task than small trees do."""
+    return SimpleNamespace(**vars(nodes))
+
+
 def scramble(values: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     """Hash integers with a salt into uniform 64-bit values, by the SplitMix64 mixing function."""
     salt = np.atleast_1d(salt).astype(np.uint64) + np.uint64(1)

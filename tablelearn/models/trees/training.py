@@ -6,6 +6,7 @@ Where the best threshold may lie inside a bin, further passes find it; see ``thr
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from types import SimpleNamespace
 from typing import Any, NamedTuple, Protocol, Self
 
 import numpy as np
@@ -17,7 +18,7 @@ from tablelearn.functions.columns import column
 from tablelearn.models.blocks import BLOCK_ROWS, Blocks
 from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace, Layout, input_values
 from tablelearn.models.trees.frontier import Choice, Frontier, Shortlist, side_by_side
-from tablelearn.models.trees.nodes import Nodes, descend_all, descend_from
+from tablelearn.models.trees.nodes import Nodes, descend_all, descend_from, portable
 from tablelearn.models.trees.splits import SQUARES_ROUNDING, Histogram, SplitRule
 from tablelearn.models.trees.thresholds import FineCells, Profile, add_fine_cells, fine_cells
 
@@ -66,6 +67,9 @@ class _Request(NamedTuple):
     is_derived: np.ndarray | None = None
     cut: tuple | None = None
 
+    def portable(self) -> Self:
+        return SimpleNamespace(**self._asdict() | {"nodes": portable(self.nodes)})
+
 
 class _Answer(NamedTuple):
     """The sums over some blocks. Their ``edges`` are the levels of the widest column that others may have too."""
@@ -132,7 +136,7 @@ class TreeTrainer:
         roots = np.arange(len(nodes.left))
         at_once = len(roots) * self._widest_size <= MAX_UNPRUNED_CELLS and len(roots) <= self._leaves_per_batch
         request = _Request(nodes, roots, context, histograms=at_once, prune=False)
-        found = _Answer(*self.blocks.aggregate(self._pass.count, request, self._pass.merge))
+        found = self._count(request)
         nodes.sums[:], self._parents, self._unstored_levels = found.totals.T, None, int(at_once)
         if not at_once:
             return self.split(nodes, roots, context), found.figures
@@ -142,7 +146,7 @@ class TreeTrainer:
     def split(self, nodes: Nodes, leaves: np.ndarray, context: Any = None) -> np.ndarray:
         """Split leaves whose sums are known, and return the leaves that are open afterwards."""
         if self._unstored_levels >= LEVELS_PER_STORE:
-            self.blocks.advance(_moved_down, nodes)
+            self.blocks.advance(_moved_down, portable(nodes))
             self._unstored_levels = 0
         self._unstored_levels += 1
         whole, batches = _Request(nodes, leaves, context), _batches(nodes.tree[leaves], self._leaves_per_batch)
@@ -151,15 +155,19 @@ class TreeTrainer:
         else:
             self._parents, settled = None, []
             for first in range(0, len(batches), MAX_BATCHES_PER_PASS):
-                requests = [whole._replace(leaves=leaves[at]) for at in batches[first : first + MAX_BATCHES_PER_PASS]]
+                wave = batches[first : first + MAX_BATCHES_PER_PASS]
+                requests = [whole._replace(leaves=leaves[at]).portable() for at in wave]
                 parts = self.blocks.aggregate_each(self._pass.count, requests, self._pass.merge, self._pass.shortlist)
                 settled.append(self._settled(parts, whole))
         return self._pass.frontier(whole).split(_joined(settled))
 
+    def _count(self, request: _Request) -> _Answer:
+        return _Answer(*self.blocks.aggregate(self._pass.count, request.portable(), self._pass.merge))
+
     def _histograms(self, request: _Request) -> list[Histogram]:
         """One pass, after which each heavier sibling gets its parent's histograms less those of the lighter."""
         if self._parents is None:
-            return _Answer(*self.blocks.aggregate(self._pass.count, request, self._pass.merge)).histograms
+            return self._count(request).histograms
         (parents, inherited), nodes, frontier = self._parents, request.nodes, self._pass.frontier(request)
         parent = np.flatnonzero(nodes.left[parents] >= 0)
         left = nodes.left[parents[parent]]
@@ -170,7 +178,7 @@ class TreeTrainer:
         heir[parent], sibling[light] = heavy, heavy
 
         request = request._replace(is_derived=np.isin(np.arange(len(sibling)), heavy))
-        histograms = _Answer(*self.blocks.aggregate(self._pass.count, request, self._pass.merge)).histograms
+        histograms = self._count(request).histograms
         for column in self._pass.narrow_columns:
             counted, size = histograms[column], self._pass.layout.sizes[column]
             whole = _handed_over(inherited[column], heir, size, [1, 1, 1 + SQUARES_ROUNDING])
@@ -189,7 +197,7 @@ class TreeTrainer:
             at, part_counts = profile.next_to_cut(MAX_HISTOGRAM_CELLS)
             leaves, position = np.unique(profile.leaf[at], return_inverse=True)
             asked = request._replace(leaves=leaves, cut=(tuple(profile.take(at)._replace(leaf=position)), part_counts))
-            found = FineCells(*self.blocks.aggregate(self._pass.count_finely, asked, _merged_finely))
+            found = FineCells(*self.blocks.aggregate(self._pass.count_finely, asked.portable(), _merged_finely))
             _, profile = self._pass.frontier(request).narrowed(Shortlist(rivals, profile.with_parts(at, found)))
         return Shortlist(rivals, profile)
 
