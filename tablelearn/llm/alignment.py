@@ -28,7 +28,7 @@ from tablelearn.llm.bpe import SPLIT_PATTERN
 from tablelearn.llm.texts import map_texts, offsets_of, slices, text_or_empty
 from tablelearn.llm.vocabularies import BYTE_CHARACTERS, spelled_out
 from tablelearn.operators.joins import lookup_join
-from tablelearn.runtime import scratch_folder, store
+from tablelearn.runtime import materialize, scratch_folder
 from tablelearn.sources.outputs import Run
 
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
@@ -84,7 +84,7 @@ class Alignment(NamedTuple):
         documents: For each row, its key, its ``groups`` and the ``MEASURES``: the tokens of each side, the groups, the
             links, those links whose pair is a commonest one of its B token, and the sum of all links' pair counts.
         pairs: Each linked ``a_id`` and ``b_id`` with its ``count`` in the corpus, and whether it ``is_best`` for that
-            B token; tied pairs all are. One of a pair ends with the other, so the vocabularies bound their number.
+            B token; tied pairs all are.
     """
 
     documents: DataFrame
@@ -116,11 +116,13 @@ def align_corpus(
 
     weighted = aligned.select("copies", F.inline("links")).groupBy("pair").agg(F.expr("sum(times * copies) AS count"))
     a_id, b_id = F.shiftright("pair", _ID_BITS).cast("int"), (F.col("pair") % 2**_ID_BITS).cast("int")
-    pairs = store(weighted.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy(b_id))))
+    is_best = F.col("count") == F.max("count").over(Window.partitionBy(b_id))
+    pairs = materialize(weighted.withColumn("is_best", is_best))
 
-    links = aligned.select("checksum", F.inline("links"))
+    # A pair is a token and one of its endings, so there are at most about as many as the vocabularies have bytes.
     totals = (
-        lookup_join(links, pairs.rows, "pair", "inner", pairs.small, keys_from=links)
+        aligned.select("checksum", F.inline("links"))
+        .join(F.broadcast(pairs), "pair")
         .groupBy("checksum")
         .agg(F.expr("sum(if(is_best, times, 0)) AS n_best"), F.expr("sum(times * count) AS count_sum"))
     )
@@ -128,7 +130,7 @@ def align_corpus(
     found = lookup_join(texts.select("id", checksum), measured.withColumn("n_groups", F.col("n_links")), "checksum")
     return Alignment(
         found.select(F.col("id").alias(key), *MEASURES, "groups"),
-        pairs.rows.select(a_id.alias("a_id"), b_id.alias("b_id"), "count", "is_best"),
+        pairs.select(a_id.alias("a_id"), b_id.alias("b_id"), "count", "is_best"),
     )
 
 
