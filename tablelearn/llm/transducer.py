@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tablelearn.llm.texts import offsets_of
+from tablelearn.llm.texts import as_list, offsets_of
 
 # The label of the arc that ends a key. No key is then the beginning of another, and one state is final for all.
 _END = 256
@@ -83,7 +83,7 @@ class Transducer(NamedTuple):
     def look_up(self, keys: pa.Array) -> pa.ListArray:
         """The ids of each binary key, or null if it is unknown. All keys take each step together."""
         lengths = pc.binary_length(keys).to_numpy()
-        data = np.frombuffer(b"".join(keys.to_pylist()), np.uint8).astype(np.int16)
+        data = np.frombuffer(b"".join(as_list(keys)), np.uint8).astype(np.int16)
         labels, starts = np.insert(data, offsets_of(lengths)[1:], _END), offsets_of(lengths + 1)
         taken, is_known = np.zeros(len(labels), np.int32), np.zeros(len(keys), bool)
         walking = np.arange(len(keys) if len(self.arcs) else 0)

@@ -8,13 +8,14 @@ is met. The ids are therefore those of the ``tokenizers`` library whatever the l
 import heapq
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field, replace
 from itertools import accumulate, pairwise
 from pathlib import Path
 from typing import Self
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
@@ -24,14 +25,15 @@ from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tablelearn.functions.columns import ColumnOrName, column
-from tablelearn.llm.texts import SLICE_BYTES, map_texts, slices
+from tablelearn.llm.texts import SLICE_BYTES, as_list, map_texts, offsets_of, slices
 from tablelearn.llm.transducer import Transducer
 from tablelearn.llm.vocabularies import BYTE_CHARACTERS, joined_lists, packed_ids, spelled_out
 from tablelearn.runtime import materialize, scratch_folder, shuffle_partitions
 from tablelearn.sources.filesystem import write_bytes
 
 LEXICON_WORDS = 2**17
-MAX_LEXICON_WORD_BYTES = 64
+# Longer words are left out of the lexicon, and merged one by one.
+SHORT_WORD_BYTES = 64
 
 # The settings of a tokenizer file that this module implements: composed, lower-case words without white space.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -55,10 +57,11 @@ _STEPS = {
 }
 
 # Below the combining marks, all texts are composed already, and all versions of Unicode agree on case and classes.
-_FIRST_MARK = "\u0300"
+_NOT_PLAIN = r"[^\x00-\x{2FF}]"
 # Put before a special token, so that no word is taken for one. UTF-8 never has this byte.
 _SPECIAL = b"\xff"
 _BANDS_PER_DOUBLING = 16
+_ID_BITS = 31
 
 
 @dataclass(frozen=True)
@@ -131,11 +134,8 @@ class WordPairTokenizer:
         lexicon = Transducer.map_file(SparkFiles.get(self.lexicon)) if self.lexicon else Transducer.compile({})
         for texts in parts:
             words, distinct = splitter.split(texts)
-            known = lexicon.look_up(distinct)
-            unseen, source = np.flatnonzero(known.is_null()), np.arange(len(distinct))
-            source[unseen] = len(distinct) + np.arange(len(unseen))
-            ids = pa.concat_arrays([known, merger.merge_all(distinct.take(unseen))])
-            yield joined_lists(words, ids.take(source[words.values]))
+            ids = _filled_in(lexicon.look_up(distinct), distinct, merger.merge_all)
+            yield joined_lists(words, ids.take(words.values))
 
     def _spellings(self) -> pa.Array:
         parsed = json.loads(self.description)
@@ -150,15 +150,15 @@ class _Splitter:
     def __init__(self, tokenizer: WordPairTokenizer) -> None:
         specials = [added["content"] for added in json.loads(tokenizer.description)["added_tokens"]]
         self._special = regex.compile(r"(\L<tokens>)" if specials else r"(?!)", tokens=specials, ignore_unused=True)
-        self._plain_words = regex.compile(WORD_PATTERN).findall
+        self._not_plain = "|".join([_NOT_PLAIN, *(rf"\Q{token}\E" for token in specials)])
         self._normalise = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
-        self._any_words = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", invert=True).pre_tokenize_str
+        self._cut = pre_tokenizers.Split(Regex(WORD_PATTERN), "removed", invert=True).pre_tokenize_str
 
     def split(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
         """The words of each text as positions among the distinct words, and those."""
         stretches = pc.ascii_split_whitespace(texts)
         coded = stretches.values.dictionary_encode()
-        listed = pa.array(map(self._words, coded.dictionary.to_pylist()), pa.list_(pa.binary()))
+        listed = _filled_in(self._plain_words(coded.dictionary), coded.dictionary, self._other_words)
         words = listed.values.dictionary_encode()
         per_stretch = pa.ListArray.from_arrays(listed.offsets, words.indices).take(coded.indices)
         return joined_lists(stretches, per_stretch), words.dictionary
@@ -170,15 +170,24 @@ class _Splitter:
         offsets = np.minimum(np.arange(len(texts) + 1), 1) * len(distinct)
         return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([distinct, counts], ["word", "count"]))
 
-    def _words(self, stretch: str) -> list[bytes]:
-        if self._special.search(stretch):
-            *parts, last = self._special.split(stretch)
-            around = ([*self._words(text), _SPECIAL + token.encode()] for text, token in zip(parts[::2], parts[1::2]))
-            return [word for words in around for word in words] + self._words(last)
-        if not stretch.isascii() and max(stretch) >= _FIRST_MARK:
-            return [word.encode() for word, _ in self._any_words(self._normalise(stretch))]
-        lower = stretch.lower()
-        return [lower.encode()] if lower.isalpha() else [word.encode() for word in self._plain_words(lower)]
+    def _plain_words(self, stretches: pa.Array) -> pa.ListArray:
+        """The words of all plain stretches, from one search through them as lines. The others get null."""
+        is_other = pc.match_substring_regex(stretches, self._not_plain)
+        lines = "\n".join(["", *as_list(pc.if_else(is_other, "", stretches)), ""])
+        found = pa.array(regex.findall(rf"\n|{WORD_PATTERN}", lines.lower()), pa.binary())
+        breaks = np.flatnonzero(is_break := pc.equal(found, b"\n"))
+        words = found.filter(pc.invert(is_break))
+        return pa.ListArray.from_arrays(breaks - np.arange(len(breaks)), words, mask=is_other)
+
+    def _other_words(self, stretches: pa.Array) -> pa.ListArray:
+        def words(stretch: str) -> Iterator[bytes]:
+            for number, part in enumerate(self._special.split(stretch)):
+                if number % 2:
+                    yield _SPECIAL + part.encode()
+                else:
+                    yield from (word.encode() for word, _ in self._cut(self._normalise(part)))
+
+        return pa.array([list(words(stretch)) for stretch in as_list(stretches)], pa.list_(pa.binary()))
 
 
 class _Merger:
@@ -191,9 +200,39 @@ class _Merger:
         self._inner, self._last = ([ids[character + end] for character in BYTE_CHARACTERS] for end in ("", suffix))
         self._ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._results = [ids[left + right] for left, right in merges]
+        self._pairs = pd.Index([left << _ID_BITS | right for left, right in self._ranks])
+        self._pair_ranks = np.array([*self._ranks.values(), len(merges)])
 
     def merge_all(self, words: pa.Array) -> pa.ListArray:
-        return pa.array(map(self._merge, words.to_pylist()), pa.list_(pa.int32()))
+        def one_by_one(rest: pa.Array) -> pa.ListArray:
+            return pa.array(map(self._merge, as_list(rest)), pa.list_(pa.int32()))
+
+        is_left = pc.or_(pc.greater(pc.binary_length(words), SHORT_WORD_BYTES), pc.starts_with(words, _SPECIAL))
+        return _filled_in(self._merge_together(pc.if_else(is_left, b"", words)), words, one_by_one)
+
+    def _merge_together(self, words: pa.Array) -> pa.ListArray:
+        """In each step, every word that still can makes its first merge of lowest rank. An empty word gets null."""
+        data, lengths = np.frombuffer(b"".join(as_list(words)), np.uint8), pc.binary_length(words).to_numpy()
+        bounds, results, never = offsets_of(lengths), np.array(self._results), len(self._results)
+        tokens, ends = np.array(self._inner)[data], bounds[1:][lengths > 0] - 1
+        tokens[ends] = np.array(self._last)[data[ends]]
+        alive, sizes = np.arange(len(data)), lengths[lengths > 0]
+        ranks = self._ranks_of(tokens, np.roll(tokens, -1))
+        while len(sizes):
+            starts = offsets_of(sizes)
+            ranks[starts[1:] - 1] = never
+            lowest, at = np.divmod(np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts[:-1]), 2**32)
+            merges = lowest < never
+            at, kept, sizes = at[merges], merges.repeat(sizes), sizes[merges] - 1
+            tokens[alive[at]], tokens[alive[at + 1]], kept[at + 1] = results[lowest[merges]], -1, False
+            for left, right in ((at - 1, at), (at, (at + 2) % len(alive))):
+                ranks[left] = self._ranks_of(tokens[alive[left]], tokens[alive[right]])
+            alive, ranks = alive[kept], ranks[kept]
+        left = np.flatnonzero(tokens >= 0)
+        return pa.ListArray.from_arrays(left.searchsorted(bounds), np.int32(tokens[left]), mask=pa.array(lengths == 0))
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return self._pair_ranks[self._pairs.get_indexer(left << _ID_BITS | right)]
 
     def _merge(self, word: bytes) -> list[int]:
         """Keeps the tokens in a linked list and their possible merges in a heap, so a long word costs n log n."""
@@ -215,10 +254,17 @@ class _Merger:
         return [token for token in tokens if token is not None]
 
 
+def _filled_in(lists: pa.ListArray, keys: pa.Array, compute: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The lists of some keys, with the null ones computed from their keys."""
+    absent, source = np.flatnonzero(lists.is_null()), np.arange(len(keys))
+    source[absent] = len(keys) + np.arange(len(absent))
+    return pa.concat_arrays([lists, compute(keys.take(absent))]).take(source)
+
+
 def _commonest(counts: DataFrame, limit: int) -> DataFrame:
     """The short, repeated words from the lowest count that at most ``limit`` of them reach. Nothing is sorted."""
     band = F.floor(F.log2("count") * _BANDS_PER_DOUBLING).alias("band")
-    eligible = (F.col("count") > 1) & (F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
+    eligible = (F.col("count") > 1) & (F.octet_length("word") <= SHORT_WORD_BYTES)
     banded = materialize(counts.filter(eligible).select("word", band))
     sizes = sorted(banded.groupBy("band").count().collect(), reverse=True)
     fitting = [row.band for row, total in zip(sizes, accumulate(row["count"] for row in sizes)) if total <= limit]
