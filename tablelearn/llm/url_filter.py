@@ -38,7 +38,7 @@ class Propagation:
 
     Attributes:
         damping: The share of what a host receives that it passes on, in equal parts.
-        tolerance: Spreading goes on until no host receives more than this in a round.
+        tolerance: Spreading goes on until all that is yet to flow, even if one host got it, is at most this.
         min_distrust: A host is blocked if its distrust reaches this and exceeds its trust.
     """
 
@@ -96,7 +96,8 @@ def host_reputation(links: DataFrame, seeds: DataFrame, settings: Propagation =
     steps = materialize(lookup_join(steps, shares, node, "inner", keys_from=steps))
 
     waves = [store(seeds.dropna(subset=[*node, "weight"]).groupBy(*node).agg(F.sum("weight").alias("mass")))]
-    while not waves[-1].rows.filter(F.col("mass") > settings.tolerance).isEmpty():
+    yet_to_flow = F.sum(F.abs("mass")) * (settings.damping / (1 - settings.damping))
+    while waves[-1].size and waves[-1].rows.agg(yet_to_flow).first()[0] > settings.tolerance:
         passed = lookup_join(steps, waves[-1].rows, node, "inner", waves[-1].small, keys_from=steps)
         received = passed.groupBy("verdict", F.col("next").alias("host"))
         waves.append(store(received.agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))))

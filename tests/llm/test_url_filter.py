@@ -47,6 +47,23 @@ def test_scores_solve_the_pagerank_equations_in_both_directions(spark, no_broadc
         assert [scores[host][name] for host in range(size)] == pytest.approx(exact, abs=2e-3)
 
 
+def test_distrust_that_fans_out_thinly_is_followed_to_where_it_meets_again(spark):
+    middle = [f"host{number}" for number in range(5_000)]
+    edges = [*((host, "seed") for host in middle), *(("hub", host) for host in middle)]
+    seeds = small_table(spark, [("seed", BLOCK, 1.0)], "host string, verdict string, weight double")
+    links = small_table(spark, edges, "source string, target string")
+    hub = host_reputation(links, seeds).filter("host = 'hub'").first()
+    assert hub.distrust == pytest.approx(0.85**2) and hub.blocked
+
+
+def test_the_first_of_tied_rules_wins_and_equal_trust_and_distrust_allow(spark):
+    pages = pages_table(spark, [(1, "http://a.test/", None), (2, "http://b.test/", None)])
+    given = [("b.test", BLOCK, 1.0), ("b.test", ALLOW, 1.0)]
+    seeds = small_table(spark, given, "host string, verdict string, weight double")
+    judged = judge_urls(pages, [Rule(BLOCK, "a.test", "/"), Rule(ALLOW, "a.test", "/")], seeds)
+    assert_same_rows(judged.select("page_id", "verdict"), [(1, BLOCK), (2, ALLOW)])
+
+
 def test_distrust_reaches_who_links_to_a_blocked_host_unless_they_are_trusted(spark):
     # The hosts are made up for the test.
     links = {"bad": ["victim"], "feeder": ["bad"], "second": ["feeder"], "good": ["news"], "news": ["worse"]}
