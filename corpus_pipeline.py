@@ -1,7 +1,8 @@
 """From raw documents to token ids: drop toxic texts, repeated lines, near duplicates and benchmark leaks, then encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder with the labels and the
-benchmark. It passes on all columns that it was given, whatever their names, and no rows give no rows.
+benchmark. It passes on all columns that it was given, whatever their names, reads even very long texts in full,
+and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import unused_name
 from tablelearn.llm.corpus import BENCHMARK, DOCUMENTS
-from tablelearn.llm.decontamination import drop_contaminated
+from tablelearn.llm.decontamination import LeakRule, drop_contaminated
 from tablelearn.llm.jobs import load_tokenizer, toxicity_model
 from tablelearn.llm.line_dedup import drop_repeated_lines
 from tablelearn.llm.simhash import drop_near_duplicates
@@ -20,18 +21,23 @@ from tablelearn.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the model of the folder's labels finds toxic. Null and empty texts stay."""
+    """Drop the documents that the model of the folder's labels finds toxic.
+
+    Null and empty texts stay. Each row is judged by its whole text alone, so repeated rows stay or go together.
+    """
     return toxicity_model(spark, sf_dir).drop_toxic(spread_few_files(docs, "doc_id"))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that three or more documents share, and recount ``n_chars`` where a text changes.
+    """Take out the lines that three or more documents share, and recount any ``n_chars`` where a text changes.
 
     Every row stays, even if its text is null or becomes empty. Repeated rows count as one document.
     """
     dropped = unused_name("dropped", docs.columns)
-    n_chars = F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return drop_repeated_lines(docs, dropped=dropped).withColumn("n_chars", n_chars).drop(dropped)
+    kept = drop_repeated_lines(docs, dropped=dropped)
+    if "n_chars" in docs.columns:
+        kept = kept.withColumn("n_chars", F.when(F.col(dropped) > 0, F.length("text")).otherwise(F.col("n_chars")))
+    return kept.drop(dropped)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,9 +45,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return drop_near_duplicates(spread_few_files(docs, "doc_id"))
 
 
-def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null and empty texts stay."""
-    return drop_contaminated(spread_few_files(docs, "doc_id"), read_table(spark, sf_dir, BENCHMARK))
+def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str, rule: LeakRule = LeakRule()) -> DataFrame:
+    """Drop the documents that hold an item of the folder's benchmark, by default one of at least five words.
+
+    Null and empty texts stay. Each row is judged by its whole text alone, so repeated rows stay or go together.
+    """
+    return drop_contaminated(spread_few_files(docs, "doc_id"), read_table(spark, sf_dir, BENCHMARK), rule)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
