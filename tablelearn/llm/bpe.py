@@ -109,7 +109,7 @@ class BytePairTokenizer:
         """The ids of the text that ``ids`` encode, once its code points from ``start`` up to ``end`` are replaced.
 
         Only the words around the edit are encoded again. Positions count from 0 and are clamped to the text, and a null
-        one is its end. Null ids and a null replacement are empty.
+        one is its end. Null ids and a null replacement are empty. Ids that encode no text are an error.
         """
 
         def edit_all(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:

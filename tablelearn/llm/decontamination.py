@@ -9,7 +9,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import column, unused_name
 from tablelearn.llm.edit_distance import Match, approximate_matches
 from tablelearn.llm.texts import map_texts, normalised_words, offsets_of
+from tablelearn.operators.joins import lookup_join
 from tablelearn.runtime import materialize, store
 
 BLOCK_BYTES = 16 * 2**20
@@ -35,15 +36,17 @@ class LeakRule:
     """What counts as an occurrence. Texts are compared word by word, without case and punctuation.
 
     Attributes:
-        min_words: Items with fewer words would occur by chance, and are not looked for.
+        min_words: Items with fewer words occur by chance, and are no sign of a leak.
         error_share: The edits that are allowed for each word beyond ``min_words``; the sum is rounded down.
         min_line_words: A line of an item that has so many words is looked for by itself too, so that a question is
             found without its answer, or after other lines of it were removed. None looks for whole items only.
+        list_short: Find the exact occurrences of items with fewer words all the same.
     """
 
     min_words: int = 5
     error_share: float = 0.25
     min_line_words: int | None = 13
+    list_short: bool = False
 
     def __post_init__(self) -> None:
         if self.min_words < 1 or not 0 <= self.error_share < 1:
@@ -68,16 +71,23 @@ def find_leaks(
     ``item_id`` is reported as it is. An empty benchmark finds nothing. A column named ``output`` is replaced.
 
     Args:
-        block_bytes: About how much of the benchmark a task holds at once. Each further block costs another pass.
+        block_bytes: About how much of the benchmark a task holds at once. Each further block costs another scan,
+            of which only the leaks are stored.
     """
-    earlier = None
-    for block in _blocks(benchmark, rule, block_bytes):
-        leaks = map_texts(partial(_search, block, rule), text, _LEAKS)
-        if earlier is None:
-            earlier = docs.withColumn(output, F.sort_array(leaks))
-        else:
-            earlier = materialize(earlier).withColumn(output, F.sort_array(F.concat(column(output), leaks)))
-    return earlier
+    *others, last = _blocks(benchmark, rule, block_bytes)
+    checksum, earlier = (unused_name(stem, [*docs.columns, output]) for stem in ("checksum", "earlier"))
+    keyed, context, stored = docs.withColumn(checksum, F.sha2(column(text), 256)), docs.sparkSession.sparkContext, []
+    for passages in others:
+        block = context.broadcast(passages.toArrow())
+        found = keyed.select(checksum, map_texts(partial(_search, block, rule), text, _LEAKS).alias(earlier))
+        stored.append(materialize(found.filter(F.array_size(earlier) > 0).distinct()))
+        block.destroy()
+    leaks = map_texts(partial(_search, context.broadcast(last.toArrow()), rule), text, _LEAKS)
+    if not stored:
+        return docs.withColumn(output, F.sort_array(leaks))
+    by_text = reduce(DataFrame.union, stored).groupBy(checksum).agg(F.flatten(F.collect_list(earlier)).alias(earlier))
+    all_leaks = F.sort_array(F.concat(F.coalesce(earlier, F.array()), leaks))
+    return lookup_join(keyed, by_text, checksum, keys_from=keyed).withColumn(output, all_leaks).drop(checksum, earlier)
 
 
 def drop_contaminated(
@@ -88,7 +98,7 @@ def drop_contaminated(
     return find_leaks(docs, benchmark, rule, text, name).filter(F.array_size(name) == 0).drop(name)
 
 
-def _blocks(benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> Iterator[Broadcast]:
+def _blocks(benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> Iterator[DataFrame]:
     """The passages to look for, in one or more blocks. An item is in the same block as its lines."""
     items = store(benchmark.select(F.col("item_id").cast("bigint"), "text").dropna(subset="text").distinct())
     lines = F.split("text", "\n") if rule.min_line_words else F.array()
@@ -96,8 +106,7 @@ def _blocks(benchmark: DataFrame, rule: LeakRule, block_bytes: int) -> Iterator[
     blocks = max(1, math.ceil(2 * items.size_bytes / block_bytes))
     for block in range(blocks):
         chosen = items.rows.filter(F.pmod(F.xxhash64("item_id", "text"), blocks) == block).select("*", passage)
-        passages = chosen.select("item_id", "passage", (F.col("passage") == F.col("text")).alias("whole"))
-        yield benchmark.sparkSession.sparkContext.broadcast(passages.toArrow())
+        yield chosen.select("item_id", "passage", (F.col("passage") == F.col("text")).alias("whole"))
 
 
 def _search(block: Broadcast, rule: LeakRule, slices: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -115,9 +124,11 @@ class _PieceIndex:
         coded = words.flatten().dictionary_encode()
         self.vocabulary, self.codes, self.bounds = coded.dictionary, coded.indices.to_numpy(), words.offsets.to_numpy()
         self.item_ids, self.sizes = passages["item_id"].to_pylist(), np.diff(self.bounds).astype(np.int64)
-        self.budgets = ((self.sizes - rule.min_words) * rule.error_share).astype(np.int64)
+        self.budgets = ((self.sizes - rule.min_words).clip(0) * rule.error_share).astype(np.int64)
+        self.patterns = pa.ListArray.from_arrays(self.bounds, self.codes)
 
-        least = np.where(passages["whole"].to_numpy(), rule.min_words, max(rule.min_words, rule.min_line_words or 0))
+        least_whole = 1 if rule.list_short else rule.min_words
+        least = np.where(passages["whole"].to_numpy(), least_whole, max(rule.min_words, rule.min_line_words or 0))
         pieces = np.where(self.sizes >= least, self.budgets + 1, 0)
         passage = np.repeat(np.arange(len(pieces)), pieces)
         number = np.arange(len(passage)) - offsets_of(pieces)[passage]
@@ -148,10 +159,24 @@ class _PieceIndex:
             rows = np.searchsorted(bounds, hits, "right") - 1
             ranges = [np.searchsorted(self.hashes, rolling[hits], side).tolist() for side in ("left", "right")]
             for row, position, first, last in zip(rows.tolist(), (hits - bounds[rows]).tolist(), *ranges):
-                for passage, start in self.places[first:last].tolist():
+                places = self.places[first:last]
+                if len(places) > 1:
+                    places = places[self._plausible(places[:, 0], codes[bounds[row] : bounds[row + 1]], position)]
+                for passage, start in places.tolist():
                     candidates[row, passage].add(position - start)
         return candidates
 
+    def _plausible(self, passages: np.ndarray, text: np.ndarray, position: int) -> np.ndarray:
+        """Which of the passages that share a piece have enough of their words near it; each absent one is an edit.
+
+        Thousands of items may open alike, and this rules them out together for the price of verifying a few.
+        """
+        reach, patterns = (self.sizes[passages] + self.budgets[passages]).max(), self.patterns.take(passages)
+        is_absent = np.ones(len(self.vocabulary) + 1, bool)
+        is_absent[text[max(0, position - reach) : position + reach]] = False
+        absent = np.add.reduceat(is_absent[patterns.values.to_numpy()], patterns.offsets.to_numpy()[:-1], dtype=int)
+        return absent <= self.budgets[passages]
+
     def _verified(self, passage: int, text: np.ndarray, starts: set[int]) -> Iterator[Match]:
         """The occurrences near ``starts``. Regions that overlap are merged, so that no word is compared twice."""
         pattern, budget = self.codes[self.bounds[passage] : self.bounds[passage + 1]], int(self.budgets[passage])

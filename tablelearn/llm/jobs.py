@@ -1,12 +1,14 @@
 """Ready-made reports: each applies one operator to a whole table of an input folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelearn.llm.alignment import TokenizerPair, align_corpus
 from tablelearn.llm.bpe import BytePairTokenizer
 from tablelearn.llm.corpus import BENCHMARK, DOCUMENTS, LABELS, PAGES
-from tablelearn.llm.decontamination import find_leaks
+from tablelearn.llm.decontamination import LeakRule, find_leaks
 from tablelearn.llm.license_templates import BASE_PHRASES
 from tablelearn.llm.licenses import scan_licenses
 from tablelearn.llm.line_dedup import drop_repeated_lines, line_count
@@ -105,9 +107,14 @@ def toxicity_report(spark: SparkSession, input_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
-def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, which, and the share of words that the closest one has right."""
-    found = find_leaks(_spread_documents(spark, input_dir), read_table(spark, input_dir, BENCHMARK))
+def contamination_report(spark: SparkSession, input_dir: str, rule: LeakRule = LeakRule()) -> DataFrame:
+    """Whether each document holds benchmark items, which, and the share of words that the closest one has right.
+
+    Items too short to count under the ``rule`` are listed apart, in ``short_items``, wherever they stand exactly.
+    """
+    benchmark = read_table(spark, input_dir, BENCHMARK)
+    found = find_leaks(_spread_documents(spark, input_dir), benchmark, replace(rule, list_short=True), output="found")
+    found = found.withColumn("leaks", F.filter("found", lambda leak: leak["words"] >= rule.min_words))
     similarities = F.transform("leaks", lambda leak: 1 - leak["distance"] / leak["words"])
     return found.select(
         "doc_id",
@@ -115,6 +122,7 @@ def contamination_report(spark: SparkSession, input_dir: str) -> DataFrame:
         _count(F.col("leaks")).alias("n_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
         F.coalesce(F.array_max(similarities), F.lit(0.0)).alias("similarity"),
+        F.array_join(F.array_except("found", "leaks")["item_id"].cast("array<string>"), ",").alias("short_items"),
     )
 
 

@@ -5,7 +5,6 @@ bad hosts against the links, to those that point at them (Krishnan and Raj, AIRW
 DataFrame functions, and the HTML is read once and never shuffled.
 """
 
-import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -15,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import ColumnOrName, column
+from tablelearn.llm.texts import ascii_lower
 from tablelearn.operators.joins import lookup_join
 from tablelearn.runtime import materialize, store
 
@@ -53,7 +53,7 @@ class Propagation:
 
 def url_host(url: ColumnOrName) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case; else empty."""
-    return _ascii_lower(F.regexp_extract(F.coalesce(column(url), F.lit("")), _HOST_AND_PATH, 1))
+    return ascii_lower(F.regexp_extract(F.coalesce(column(url), F.lit("")), _HOST_AND_PATH, 1))
 
 
 def url_path(url: ColumnOrName) -> Column:
@@ -77,7 +77,7 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     """The distinct pairs of a ``source`` host and another, ``target``, that an anchor of one of its pages names."""
     linked = F.explode(F.array_distinct(F.regexp_extract_all(column(html), F.lit(_LINKED_HOST), 1)))
     links = pages.select(url_host(url).alias("source"), linked.alias("target"))
-    links = links.withColumn("target", _ascii_lower(F.col("target")))
+    links = links.withColumn("target", ascii_lower(F.col("target")))
     return links.filter((F.col("source") != "") & (F.col("source") != F.col("target"))).distinct()
 
 
@@ -151,7 +151,3 @@ def judge_urls(
         F.coalesce("rule.verdict", F.when(F.col("blocked"), BLOCK).otherwise(ALLOW)).alias("verdict"),
         *[F.coalesce(score, F.lit(0.0)).alias(score) for score in ("trust", "distrust")],
     )
-
-
-def _ascii_lower(text: Column) -> Column:
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -1,8 +1,10 @@
 import random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
-from tablelearn.llm.decontamination import BLOCK_BYTES, LeakRule, drop_contaminated, find_leaks
+from tablelearn.llm.decontamination import BLOCK_BYTES, LeakRule, _PieceIndex, drop_contaminated, find_leaks
 from tablelearn.llm.jobs import contamination_report
 from tablelearn.runtime import small_table
 from tests.llm.support import assert_clashes_kept, documents, edit_distance, prose
@@ -30,6 +32,18 @@ def test_the_report_flags_just_the_documents_that_hold_an_item(spark, corpus_dir
         doc_id: ",".join(map(str, found)) for doc_id, found in held.items()
     }
     assert all(row.contaminated == bool(held[doc_id]) == row.similarity for doc_id, row in report.items())
+    assert {report[doc_id].short_items for doc_id, text in texts.items() if " the " in text} == {"-3"}
+    assert {report[doc_id].short_items for doc_id, text in texts.items() if "the" not in text.lower()} == {""}
+
+
+def test_items_with_one_opening_are_not_verified_one_by_one():
+    items = [f"which of the following is {prose(number, 20)}" for number in range(5_000)]
+    index = _PieceIndex(pa.table({"item_id": range(5_000), "passage": items, "whole": [True] * 5_000}), LeakRule())
+    # Every piece of the item but the opening has one word changed.
+    changed = " ".join("other" if place % 4 == 1 and place > 4 else word for place, word in enumerate(items[7].split()))
+    with patch.object(index, "_verified", wraps=index._verified) as verified:
+        found = index.leaks(pa.array([f"{prose(9_000, 50)} which of the following is {prose(9_001, 50)}", changed]))
+    assert found == [[], [(7, 0, 25, 25, 5)]] and verified.call_count < 100
 
 
 @pytest.mark.parametrize("block_bytes", [BLOCK_BYTES, 1500])
