@@ -1,8 +1,8 @@
 """Improving a graph of nearest neighbours: a neighbour of a neighbour is likely a neighbour (Dong and others, 2011).
 
 Every vector is the *host* of a meeting of its neighbours and of the nearest vectors whose neighbour it is. The guests'
-vectors are shuffled to the meeting, where a task compares them with each other. That moves a few vectors per edge rather
-than one per pair, and only the pairs that beat a guest's farthest neighbour leave the task.
+vectors are shuffled to the meeting, where a task compares them with each other. That moves a few vectors per edge
+rather than one per pair, and only the pairs that beat a guest's farthest neighbour leave the task.
 """
 
 import math

@@ -27,6 +27,22 @@ def test_each_pass_sees_its_own_parameters_and_survives_the_loss_of_the_cache(sp
         assert each == [(1, 100), (2, 200), (3, 300)]
 
 
+def test_steps_are_cached_repeated_after_a_loss_and_undone_by_a_reset(spark):
+    def total(block, _request):
+        return [block.sum()]
+
+    before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with Blocks(spark.range(100), lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1) as cached:
+        for added, expected in [(1, 5_050), (2, 5_250)]:
+            cached.advance(np.add, added)
+            assert cached.aggregate(total, None) == (expected,)
+        (newest,) = set(held := spark.sparkContext._jsc.getPersistentRDDs()) - before
+        held[newest].unpersist(True)
+        assert cached.aggregate(total, None) == (5_250,)
+        cached.reset()
+        assert cached.aggregate(total, None) == (4_950,)
+
+
 def test_an_update_writes_only_the_new_state(spark):
     with Blocks(spark.range(200_000), lambda table: (np.asarray(table["id"]), 0), ["id"], min_task_rows=1) as cached:
         folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
