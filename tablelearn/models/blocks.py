@@ -43,6 +43,7 @@ class Blocks:
 
     Attributes:
         size: The number of rows.
+        tasks: Over how many tasks they are spread.
     """
 
     def __init__(
@@ -66,16 +67,16 @@ class Blocks:
             raise ValueError("There are no rows to train on.")
         self.size = stored.size
         worthwhile = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(self.size / min_task_rows))
-        self._tasks = max(2, worthwhile, math.ceil(self.size / (block_rows * MAX_BLOCKS_PER_TASK)))
+        self.tasks = max(2, worthwhile, math.ceil(self.size / (block_rows * MAX_BLOCKS_PER_TASK)))
         partition = stored.rows.repartitionByRange if by_range else stored.rows.repartition
-        laid_out = partition(self._tasks, *columns(order)).sortWithinPartitions(*columns(order))
+        laid_out = partition(self.tasks, *columns(order)).sortWithinPartitions(*columns(order))
 
         def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for table in _regrouped(batches, block_rows):
                 yield pa.record_batch({"block": [cloudpickle.dumps(pack(table))]})
 
         self._stored = materialize(laid_out.mapInArrow(packed, "block binary"))
-        self._cached = self._as_packed()
+        self._cached = self._current = self._as_packed()
         _reuse_memory()
         self._code, self._numbers = None, {}
         self._superseded: list[RDD | Broadcast] = []
@@ -94,14 +95,14 @@ class Blocks:
     def aggregate(self, kernel: Kernel, request: Any, merge: Merge = add_up) -> tuple:
         """Run one pass: ``kernel(block, request)`` on every block, with the results merged into one."""
         code, at = self._shared(kernel, merge)
-        results = self._cached.mapPartitions(lambda blocks: code.value[at].scan(list(blocks), request))
-        depth = math.ceil(math.log(self._tasks, FAN_IN))
+        results = self._current.mapPartitions(lambda blocks: code.value[at].scan(list(blocks), request))
+        depth = math.ceil(math.log(self.tasks, FAN_IN))
         return self._after_pass(results.treeReduce(lambda *two: code.value[at].combine(two, request), depth))
 
     def aggregate_each(self, kernel: Kernel, requests: Sequence, merge: Merge, conclude: Kernel) -> list[tuple]:
         """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
         code, at = self._shared(kernel, merge, conclude)
-        salts = 1 if self._tasks <= FAN_IN else math.ceil(math.sqrt(self._tasks))
+        salts = 1 if self.tasks <= FAN_IN else math.ceil(math.sqrt(self.tasks))
 
         def scan(task: int, blocks: Iterable) -> Iterator[tuple]:
             held = list(blocks)
@@ -115,25 +116,30 @@ class Blocks:
         def answer(result: tuple) -> tuple:
             return result[0], tuple(code.value[at].conclude(result[1], requests[result[0]]))
 
-        merged = self._cached.mapPartitionsWithIndex(scan).reduceByKey(combine, len(requests) * salts).values()
+        merged = self._current.mapPartitionsWithIndex(scan).reduceByKey(combine, len(requests) * salts).values()
         if salts > 1:
             merged = merged.keyBy(lambda result: result[0]).reduceByKey(combine, len(requests)).values()
         answers = self._after_pass(merged.map(answer).collectAsMap())
         return [answers[number] for number in range(len(requests))]
 
-    def advance(self, step: Kernel, request: Any) -> None:
+    def advance(self, step: Kernel, request: Any, keep: bool = True) -> None:
         """Replace every block by ``step(block, request)``, which the next pass computes and caches on its way.
 
         A block that is lost with its executor repeats the steps since the last :meth:`update`.
+
+        Args:
+            keep: If false, every pass repeats the step, and the next change starts from the blocks as they are now.
         """
         code, at = self._shared(step)
-        self._superseded.append(self._cached)
-        self._cached = self._cached.map(lambda block: code.value[at].kernel(block, request)).persist(_CACHE)
+        self._current = self._cached.map(lambda block: code.value[at].kernel(block, request))
+        if keep:
+            self._superseded.append(self._cached)
+            self._cached = self._current.persist(_CACHE)
 
     def reset(self) -> None:
         """Go back to the blocks as they were packed."""
         self._superseded.append(self._cached)
-        self._cached = self._as_packed()
+        self._cached = self._current = self._as_packed()
 
     def update(self, compute: Callable[[Any], Any], attach: Callable[[Any, Any], Any]) -> None:
         """Replace every block by ``attach(block as it was packed, compute(block))``.
@@ -145,7 +151,7 @@ class Blocks:
         updated = self._stored.rdd.zip(state).map(lambda pair: attach(pickle.loads(pair[0].block), pair[1]))
         self._superseded += [state, self._cached]
         self._after_pass(updated.persist(_CACHE).count())
-        self._cached = updated
+        self._cached = self._current = updated
 
     def to_rows(self, unpack: Callable[[Any], pa.RecordBatch], schema: str) -> DataFrame:
         """A DataFrame of the rows that ``unpack`` makes from each block as it was packed."""

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablelearn.functions.columns import ColumnOrName, column
+from tablelearn.functions.columns import ColumnOrName, column, columns
 from tablelearn.functions.numeric import is_finite
 from tablelearn.models.arrays import even_lists
 from tablelearn.models.blocks import BLOCK_ROWS
@@ -54,6 +54,8 @@ TUNABLE = ("rate", "max_depth", "l2", "min_child_weight", "l1", "min_gain")
 
 # After so many tree levels the scores are checkpointed, which bounds the work that a lost executor leaves behind.
 _LEVELS_PER_CHECKPOINT = 60
+# Light tasks add the newest rounds to the scores in every pass, until those have so many levels.
+_REPEATED_LEVELS = 20
 _MIN_TASK_ROWS = 120_000
 _MAX_BLOCK_ENTRIES = 1_000_000
 # Sums may fill this many of a double's 53 bits, but single values are never rounded below single precision.
@@ -292,7 +294,7 @@ class _Booster:
         self._fitted_rows, target_sums = self._trainer.blocks.aggregate(model_totals, None)
         self._base = _starting_scores(self._shared.loss, self._fitted_rows[:, None], target_sums)
         self._rounds: list[Nodes] = []
-        self._squared_errors, self._stored_rounds, self._growing = [], 0, None
+        self._squared_errors, self._stored_rounds, self._cached_rounds, self._growing = [], 0, 0, None
 
     def __enter__(self) -> Self:
         return self
@@ -346,11 +348,14 @@ class _Booster:
         """The next round's trees and their open leaves, once the blocks have its gradients and the roots are split."""
         if self._growing is None:
             blocks, done = self._trainer.blocks, len(self._rounds)
-            finished = portable(self._rounds[-1]) if done else None
+            newer = list(map(portable, self._rounds[self._cached_rounds :]))
             if (done - self._stored_rounds) * np.max(self._trainer.rule.max_depth) >= _LEVELS_PER_CHECKPOINT:
-                blocks.update(partial(scores_after, finished), lambda block, scores: block._replace(scores=scores))
-                self._stored_rounds, finished = done, None
-            blocks.advance(self._gradients.next_round, (self._base, finished, done))
+                blocks.update(partial(scores_after, newer), lambda block, scores: block._replace(scores=scores))
+                self._stored_rounds, self._cached_rounds, newer = done, done, []
+            keep = self._trainer.caches or sum(nodes.depth.max() for nodes in newer) >= _REPEATED_LEVELS
+            blocks.advance(self._gradients.next_round, (self._base, newer, done), keep)
+            if keep:
+                self._cached_rounds = done
             nodes = new_roots(self._base.size, scramble(self._shared.seed, done).item(), sums=3)
             nodes.seed = np.tile(nodes.seed[: self._trees_per_setting], len(self._grid))
             leaves, squared_errors = self._trainer.split_roots(nodes)
@@ -364,7 +369,8 @@ class _Booster:
 
     def _packed(self, rows: DataFrame) -> TreeTrainer:
         rows, shared, models = rows.filter(is_finite("_target")), self._shared, len(self._grid) * (self._folds + 1)
-        total, magnitude = rows.agg(F.count("*"), F.avg(F.abs("_target"))).first()
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("_fold", *columns(self._space.features.columns))))
+        total, magnitude, patterns = rows.agg(F.count("*"), F.avg(F.abs("_target")), distinct).first()
         precision = 2.0 ** -max(_MIN_PRECISION_BITS, _SUM_BITS - total.bit_length())
         scale = 2.0 ** math.frexp(magnitude)[1] if shared.loss == SQUARED and magnitude else 1.0
         self._gradients = Gradients(
@@ -376,9 +382,10 @@ class _Booster:
             min_child_weight=np.maximum(self._per_tree("min_child_weight"), precision),
             candidates=max(1, int(shared.column_sample * features)) if shared.column_sample < 1 else None,
         )
-        min_task_rows = math.ceil(_MIN_TASK_ROWS / (shared.classes * len(self._grid)))
+        entries_per_row = models * shared.classes * patterns / max(total, 1)
+        min_task_rows = math.ceil(_MIN_TASK_ROWS / max(entries_per_row, 1))
         block_rows = min(BLOCK_ROWS, math.ceil(_MAX_BLOCK_ENTRIES / (models * shared.classes)))
-        return TreeTrainer(rows, self._space, rule, self._gradients, min_task_rows, block_rows)
+        return TreeTrainer(rows, self._space, rule, self._gradients, min_task_rows, entries_per_row, block_rows)
 
 
 def _starting_scores(loss: str, rows: np.ndarray, target_sums: np.ndarray) -> np.ndarray:

@@ -84,10 +84,10 @@ class Gradients:
             per_row=(np.asarray(rows["_seed"]), pattern, targets) if self.row_sample < 1 else None,
         )
 
-    def next_round(self, block: Block, progress: tuple[np.ndarray, Nodes | None, int]) -> Block:
-        """Prepare a block for a round, given the starting scores, the trees that it lacks, and the round's number."""
+    def next_round(self, block: Block, progress: tuple[np.ndarray, Sequence[Nodes], int]) -> Block:
+        """Prepare a block for a round, given the starting scores, the rounds that it lacks, and the round's number."""
         base, finished, round_no = progress
-        scores = scores_after(finished, block) if finished else block.scores
+        scores = scores_after(finished, block)
         predicted, (rows, target_sums) = prediction(self.loss, scores + base[:, :, None]), self._sample(block, round_no)
         residual = target_sums - rows * self._rounded(predicted)
         curvature = rows * self._curvature(predicted) * block.is_fitted[:, None]
@@ -127,10 +127,9 @@ def model_totals(block: Block, _request: None) -> tuple[np.ndarray, np.ndarray]:
     return block.is_fitted @ block.rows, block.is_fitted @ block.target_sums.T
 
 
-def scores_after(finished: Nodes, block: Block) -> np.ndarray:
-    """The block's scores with the trees added that have been growing on it."""
-    leaves = descend_all(finished, block.values, math.prod(block.scores.shape[:-1]), block.reached)
-    return block.scores + finished.value.take(leaves).reshape(block.scores.shape)
+def scores_after(rounds: Sequence[Nodes], block: Block) -> np.ndarray:
+    """The block's scores with more rounds added, of which the first is the one whose nodes it may have ``reached``."""
+    return add_rounds(block.scores, block.values, rounds, block.reached)
 
 
 def score_counts(
@@ -150,10 +149,12 @@ def score_counts(
     return pa.record_batch(list(map(np.concatenate, zip(*parts))), ["curve", "score", "positives", "negatives"])
 
 
-def add_rounds(scores: np.ndarray, values: np.ndarray, rounds: Sequence[Nodes]) -> np.ndarray:
+def add_rounds(
+    scores: np.ndarray, values: np.ndarray, rounds: Sequence[Nodes], reached: np.ndarray | None = None
+) -> np.ndarray:
     """Add each round's leaf values to scores whose last axis is the rows and whose other axes are the trees."""
     for nodes in rounds:
-        leaves = descend_all(nodes, values, trees=math.prod(scores.shape[:-1]))
+        leaves, reached = descend_all(nodes, values, math.prod(scores.shape[:-1]), reached), None
         scores = scores + nodes.value.take(leaves).reshape(scores.shape)
     return scores
 

@@ -30,6 +30,8 @@ MAX_UNPRUNED_CELLS = 200_000
 MAX_BATCHES_PER_PASS = 8
 # After so many levels the blocks remember where their rows have got to, and passes go on from there.
 LEVELS_PER_STORE = 4
+# Below so many pairs of a tree and a pattern in a task, caching takes Spark longer than the work that it saves.
+MIN_CACHED_ENTRIES = 100_000
 
 
 class Entries(NamedTuple):
@@ -94,6 +96,9 @@ class TreeTrainer:
     and what a pass returns does not grow with the number of levels.
 
     Where siblings have the same features, as in boosting, tasks count the other columns only for the lighter sibling.
+
+    Attributes:
+        caches: Whether tasks have so much work that caching what several passes need is cheaper than repeating it.
     """
 
     def __init__(
@@ -103,6 +108,7 @@ class TreeTrainer:
         rule: SplitRule,
         objective: Objective,
         min_task_rows: int,
+        entries_per_row: float,
         block_rows: int = BLOCK_ROWS,
     ):
         """Pack rows that have the feature columns, a ``_seed`` from :func:`row_seed`, a ``_fold`` and a ``_target``."""
@@ -124,6 +130,7 @@ class TreeTrainer:
         order = [F.col(INPUTS)[number] for number in sorted(numbers, key=lambda number: number != widest)]
         encoded = space.encode(rows).select(INPUTS, F.col("_fold").cast("int"), "_seed", "_target")
         self.blocks = Blocks(encoded, pack, [*order, "_fold", "_seed"], min_task_rows, block_rows, by_range=True)
+        self.caches = self.blocks.size * entries_per_row >= self.blocks.tasks * MIN_CACHED_ENTRIES
 
     def __enter__(self) -> Self:
         return self
@@ -145,7 +152,7 @@ class TreeTrainer:
 
     def split(self, nodes: Nodes, leaves: np.ndarray, context: Any = None) -> np.ndarray:
         """Split leaves whose sums are known, and return the leaves that are open afterwards."""
-        if self._unstored_levels >= LEVELS_PER_STORE:
+        if self.caches and self._unstored_levels >= LEVELS_PER_STORE:
             self.blocks.advance(_moved_down, portable(nodes))
             self._unstored_levels = 0
         self._unstored_levels += 1

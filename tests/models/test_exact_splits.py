@@ -59,6 +59,7 @@ def best_gain(values, residual, curvature, rule):
 def test_every_split_equals_that_of_trying_all_thresholds(rows, table, coarse, monkeypatch, loss, max_cells):
     monkeypatch.setattr(training, "MAX_HISTOGRAM_CELLS", max_cells)
     monkeypatch.setattr(training, "LEVELS_PER_STORE", 1)
+    monkeypatch.setattr(training, "MIN_CACHED_ENTRIES", 0)
     chosen = BoostingSettings(loss, rounds=2, rate=0.5, max_depth=3, l1=0.5, min_child_weight=3.0)
     target, rule = "y" if loss == SQUARED else "won", SplitRule(min_child_weight=3.0, l2=1.0, l1=0.5)
     model = fit_boosted(rows, "id", target, coarse, chosen)
@@ -76,6 +77,21 @@ def test_every_split_equals_that_of_trying_all_thresholds(rows, table, coarse, m
         scores = scores + nodes.value[reached]
 
 
+def test_caches_and_checkpoints_change_no_tree(rows, monkeypatch):
+    space, deep = FeatureSpace.fit(rows, TreeFeatures(COLUMNS, max_bins=SIZE)), replace(STUMP, rounds=5, max_depth=3)
+
+    def trees():
+        return list(map(vars, fit_boosted(rows, "id", "y", space, deep, folds=3).rounds))
+
+    expected = trees()
+    monkeypatch.setattr(boosting, "_REPEATED_LEVELS", 6)
+    monkeypatch.setattr(boosting, "_LEVELS_PER_CHECKPOINT", 9)
+    np.testing.assert_equal(trees(), expected)
+    monkeypatch.setattr(training, "MIN_CACHED_ENTRIES", 0)
+    monkeypatch.setattr(training, "LEVELS_PER_STORE", 2)
+    np.testing.assert_equal(trees(), expected)
+
+
 def test_a_signal_inside_one_bin_beats_a_broad_one_elsewhere(spark):
     # The ten high targets and the ten low ones share a bin, whose sum shows nothing.
     y = "CASE WHEN id < 10 THEN 95 WHEN id < 20 THEN -95 ELSE int(id >= 20480) END AS y"
@@ -131,6 +147,7 @@ def test_a_forest_on_continuous_features_is_the_same_under_any_bins_and_groves(r
     for module in (forest, groves):
         monkeypatch.setattr(module, "MAX_GROVE_ENTRIES", 300)
     monkeypatch.setattr(forest, "CROWN_NODES", 160)
+    monkeypatch.setattr(training, "MIN_CACHED_ENTRIES", 0)
     assert len(expected) > 1_000
     assert_same_rows(nodes(coarse), expected, tolerance=0)
 
