@@ -1,39 +1,51 @@
 """Training rows cached on the executors as numpy blocks, for fits that take many passes.
 
-A pass runs a kernel on every block and adds the results up with Spark's tree aggregation, as MLlib's optimisers do.
-The blocks are an RDD, so that no query is planned for a pass. The kernels are broadcast once, and only the request goes
-with each task. Results travel as plain tuples, without any class definition.
+A pass runs a kernel on every block and adds the results up in a tree, as MLlib's optimisers do. Only the results of
+neighbouring tasks are merged, and in their order, so a merge can rely on how the rows are sorted and no sum depends on
+which task ends first.
+
+The blocks are an RDD, so that no query is planned for a pass. The kernels are broadcast once, and the request is a
+property of the pass's job, so the same RDD serves pass after pass. Results travel as plain tuples, without any class
+definition.
 """
 
 import gc
 import math
 import pickle
+from base64 import b64decode, b64encode
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
+from pyspark import RDD, Broadcast, StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 
 from tablelearn.functions.columns import ColumnOrName, columns
 from tablelearn.runtime import materialize, store
+from tablelearn.session import job_property
 
 BLOCK_ROWS = 60_000
 MAX_BLOCKS_PER_TASK = 16
 # About the most partial results that are merged in one place.
 FAN_IN = 32
+# The event log records the properties of every job, so a larger request goes with an RDD of its own.
+MAX_PROPERTY_BYTES = 32 * 2**10
 
+_REQUESTS = "tablelearn.requests"
 _CACHE = StorageLevel.MEMORY_AND_DISK
 _KEPT_BYTES = 30 * 2**20
 
 Kernel = Callable[[Any, Any], Any]
-# Takes some results, their request, and whether they come from consecutive blocks.
-Merge = Callable[[list, Any, bool], Any]
+# Takes the results of consecutive ranges of blocks, in order, and their request.
+Merge = Callable[[Sequence, Any], Any]
+# The number of a request, the place of a range of blocks among those of its size, and their result.
+_Part = tuple[int, int, tuple]
 
 
-def add_up(results: list[Sequence[np.ndarray]], _request: Any, _consecutive: bool) -> list[np.ndarray]:
+def add_up(results: Sequence[Sequence[np.ndarray]], _request: Any) -> list[np.ndarray]:
     """Add up sequences of arrays, position by position."""
     return [sum(arrays) for arrays in zip(*results)]
 
@@ -79,6 +91,7 @@ class Blocks:
         self._cached = self._current = self._as_packed()
         _reuse_memory()
         self._code, self._numbers = None, {}
+        self._scan, self._scanned = None, None
         self._superseded: list[RDD | Broadcast] = []
 
     def __enter__(self) -> Self:
@@ -95,32 +108,23 @@ class Blocks:
     def aggregate(self, kernel: Kernel, request: Any, merge: Merge = add_up) -> tuple:
         """Run one pass: ``kernel(block, request)`` on every block, with the results merged into one."""
         code, at = self._shared(kernel, merge)
-        results = self._current.mapPartitions(lambda blocks: code.value[at].scan(list(blocks), request))
-        depth = math.ceil(math.log(self.tasks, FAN_IN))
-        return self._after_pass(results.treeReduce(lambda *two: code.value[at].combine(two, request), depth))
+        parts, spelled = self._parts(code, at, [request])
+        with job_property(parts.context, _REQUESTS, spelled):
+            found = self._merged_down(parts, code, at, [request], FAN_IN).collect()
+        return self._after_pass(code.value[at].combine(found, [request])[-1])
 
     def aggregate_each(self, kernel: Kernel, requests: Sequence, merge: Merge, conclude: Kernel) -> list[tuple]:
         """Answer many requests in one pass. Their sums stay in tasks; only ``conclude(sums, request)`` comes back."""
         code, at = self._shared(kernel, merge, conclude)
-        salts = 1 if self.tasks <= FAN_IN else math.ceil(math.sqrt(self.tasks))
-
-        def scan(task: int, blocks: Iterable) -> Iterator[tuple]:
-            held = list(blocks)
-            for number, request in enumerate(requests):
-                for sums in code.value[at].scan(held, request):
-                    yield number * salts + task % salts, (number, sums)
-
-        def combine(one: tuple, other: tuple) -> tuple:
-            return one[0], code.value[at].combine([one[1], other[1]], requests[one[0]])
 
-        def answer(result: tuple) -> tuple:
-            return result[0], tuple(code.value[at].conclude(result[1], requests[result[0]]))
+        def answer(part: _Part) -> tuple:
+            number, _, sums = part
+            return number, tuple(code.value[at].conclude(sums, requests[number]))
 
-        merged = self._current.mapPartitionsWithIndex(scan).reduceByKey(combine, len(requests) * salts).values()
-        if salts > 1:
-            merged = merged.keyBy(lambda result: result[0]).reduceByKey(combine, len(requests)).values()
-        answers = self._after_pass(merged.map(answer).collectAsMap())
-        return [answers[number] for number in range(len(requests))]
+        parts, spelled = self._parts(code, at, requests)
+        with job_property(parts.context, _REQUESTS, spelled):
+            answers = self._merged_down(parts, code, at, requests, 1).map(answer).collectAsMap()
+        return self._after_pass([answers[number] for number in range(len(requests))])
 
     def advance(self, step: Kernel, request: Any, keep: bool = True) -> None:
         """Replace every block by ``step(block, request)``, which the next pass computes and caches on its way.
@@ -164,6 +168,28 @@ class Blocks:
     def _as_packed(self) -> RDD:
         return self._stored.rdd.map(lambda row: pickle.loads(row.block)).persist(_CACHE)
 
+    def _parts(self, code: "_Code", at: int, requests: Sequence) -> tuple[RDD, str | None]:
+        """Each task's part of each result, and the property that the job which computes them must have."""
+        pickled = cloudpickle.dumps((at, requests))
+        if len(pickled) > MAX_PROPERTY_BYTES:
+            return self._current.mapPartitionsWithIndex(partial(_scan_task, code, pickled)), None
+        if self._scanned != (scanned := (self._current, code.broadcast)):
+            self._scan, self._scanned = self._current.mapPartitionsWithIndex(partial(_scan_task, code, None)), scanned
+        return self._scan, b64encode(pickled).decode()
+
+    def _merged_down(self, parts: RDD, code: "_Code", at: int, requests: Sequence, most: int) -> RDD:
+        """Merge neighbouring parts, a shuffle at a time, until each result has no more than ``most``."""
+
+        def group(width: int, part: _Part) -> int:
+            return part[0] * width + part[1] // FAN_IN
+
+        width = self.tasks
+        while width > most:
+            width = math.ceil(width / FAN_IN)
+            neighbours = parts.groupBy(partial(group, width), len(requests) * width)
+            parts = neighbours.map(lambda found: code.value[at].combine(found[1], requests))
+        return parts
+
     def _after_pass(self, result: Any) -> Any:
         while self._superseded:
             self._superseded.pop().unpersist()
@@ -190,13 +216,15 @@ class _Pass:
     merge: Merge = add_up
     conclude: Kernel | None = None
 
-    def scan(self, blocks: list, request: Any) -> list[tuple]:
-        """The result of a task's blocks, if it has any."""
-        results = [self.kernel(block, request) for block in blocks]
-        return [self.combine(results, request, consecutive=True)] if results else []
+    def scan(self, task: int, blocks: list, requests: Sequence) -> Iterator[_Part]:
+        """A task's part of each result, if it has any blocks."""
+        for number, request in enumerate(requests if blocks else []):
+            yield number, task, tuple(self.merge([self.kernel(block, request) for block in blocks], request))
 
-    def combine(self, results: Sequence, request: Any, consecutive: bool = False) -> tuple:
-        return tuple(self.merge(results, request, consecutive))
+    def combine(self, neighbours: Iterable[_Part], requests: Sequence) -> _Part:
+        """One part in place of up to ``FAN_IN`` of the same result."""
+        numbers, places, sums = zip(*sorted(neighbours, key=lambda part: part[1]))
+        return numbers[0], places[0] // FAN_IN, tuple(self.merge(sums, requests[numbers[0]]))
 
     def __setstate__(self, state: dict) -> None:
         """Arriving in a worker, spare it two costs of each task that can exceed those of a short pass."""
@@ -231,6 +259,12 @@ class _WithItsCode:
         return pickle.loads, (cloudpickle.dumps(self.content),)
 
 
+def _scan_task(code: Broadcast, pickled: bytes | None, task: int, blocks: Iterable) -> Iterator[_Part]:
+    """A task's parts for a pickled pass number and requests, by default those in the properties of its job."""
+    at, requests = pickle.loads(pickled or b64decode(TaskContext.get().getLocalProperty(_REQUESTS)))
+    return code.value[at].scan(task, list(blocks), requests)
+
+
 def _reuse_memory() -> None:
     """Once the C allocator has freed a large piece, it keeps smaller ones instead of fetching new pages for each."""
     np.empty(_KEPT_BYTES, np.uint8)

@@ -233,7 +233,7 @@ def _named(rows: DataFrame, stem: str, values: Iterable[Column]) -> tuple[DataFr
 def _backpropagate_block(block: list[np.ndarray], weights: Sequence) -> list:
     """Goes through the block in parts that stay in the processor's cache."""
     parts = ([field[..., at : at + _CACHED_ROWS] for field in block] for at in range(0, len(block[1]), _CACHED_ROWS))
-    return add_up([_backpropagate(part, weights) for part in parts], None, True)
+    return add_up([_backpropagate(part, weights) for part in parts], None)
 
 
 def _backpropagate(block: list[np.ndarray], weights: Sequence) -> list:

@@ -8,6 +8,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tablelearn.models.trees.features import INDICATORS, NOMINAL, Layout
+from tablelearn.models.trees.hulls import between_corners, end_to_end, value_cells
 from tablelearn.models.trees.nodes import Nodes, member_keys, scramble, split_leaves
 from tablelearn.models.trees.splits import (
     Cells,
@@ -96,12 +97,26 @@ class Frontier:
         keep[at[self._winners(cells.position[at], gain[at], self._feature(column, cells.code[at]))]] = True
         return histogram[0][keep], histogram[1][:, keep]
 
-    def shortlist(self, histograms: Sequence[Histogram]) -> Shortlist:
-        """What the histograms of all columns leave in the running."""
+    def corners(self, column: int, values: np.ndarray, row: np.ndarray, position: np.ndarray, sums: Sequence) -> tuple:
+        """In place of a histogram of the column in which a block's ``values`` ascend, the cells of its ``hulls``."""
+        drawn = self._drawn(column, position, values, row)
+        entries = position[drawn], row[drawn], [part[drawn] for part in sums]
+        return self._between_corners(value_cells(column, values, entries))
+
+    def joined_corners(self, ranges: Sequence[tuple]) -> tuple:
+        """The :meth:`corners` of consecutive ranges of blocks together."""
+        return self._between_corners(end_to_end(ranges)) if len(ranges) > 1 else ranges[0]
+
+    def shortlist(self, histograms: Sequence[Histogram], hulled: int | None = None) -> Shortlist:
+        """What the histograms of all columns leave in the running. The ``hulled`` one has its :meth:`corners`."""
         parts = [Profile(*np.empty((2, 0), int), *np.empty((3, 0)), np.empty((len(self._sums), 0)))]
-        for column, (bins, (keys, sums)) in enumerate(zip(self._layout.bins, histograms)):
-            position, code = np.divmod(keys, len(bins))
-            parts.append(Profile(self._leaves[position], np.full(len(keys), column), *bins.T.take(code, axis=1), sums))
+        for column, (bins, histogram) in enumerate(zip(self._layout.bins, histograms)):
+            if column == hulled:
+                position, *fields = histogram
+            else:
+                position, code = np.divmod(histogram[0], len(bins))
+                fields = np.full(len(code), column), *bins.T.take(code, axis=1), histogram[1]
+            parts.append(Profile(self._leaves[position], *fields))
         return self.narrowed(Shortlist(self._best_categories(histograms), Profile(*side_by_side(parts))))
 
     def narrowed(self, shortlist: Shortlist) -> Shortlist:
@@ -122,6 +137,9 @@ class Frontier:
         chosen = {"column": column[best], "gain": gain[best], "low": low[best], "high": high[best]}
         return self._still_open(split_leaves(self._nodes, leaf[best], left.T[best], members, **chosen))
 
+    def _between_corners(self, cells: Profile) -> tuple:
+        return tuple(between_corners(cells, self._rule.at(cells.leaf).min_child_weight, self._layout))
+
     def _borders(self, profile: Profile) -> Borders:
         return Borders(profile, self.positions(profile.leaf), self._sums, self._rule)
 

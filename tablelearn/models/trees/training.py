@@ -1,6 +1,7 @@
 """Growing many trees by one level with one pass over the training rows.
 
-Where the best threshold may lie inside a bin, further passes find it; see ``thresholds``.
+Where the best threshold may lie inside a bin, further passes find it; see ``thresholds``. The column by which the
+rows are sorted needs none as a rule; see ``hulls``.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column
 from tablelearn.models.blocks import BLOCK_ROWS, Blocks
-from tablelearn.models.trees.features import INDICATORS, INPUTS, FeatureSpace, Layout, input_values
+from tablelearn.models.trees.features import INDICATORS, INPUTS, ORDERED, FeatureSpace, Layout, input_values
 from tablelearn.models.trees.frontier import Choice, Frontier, Shortlist, side_by_side
 from tablelearn.models.trees.nodes import Nodes, descend_all, descend_from, portable
 from tablelearn.models.trees.splits import SQUARES_ROUNDING, Histogram, SplitRule
@@ -93,7 +94,8 @@ class TreeTrainer:
     Sorting brings equal rows together. Each block codes a distinct row, a *pattern*, only once, however often it
     occurs. Sorting first by the widest block of indicators also means that a range of blocks holds all rows of
     its levels, but for the first and last. Tasks therefore weigh those levels themselves and return only the best,
-    and what a pass returns does not grow with the number of levels.
+    and what a pass returns does not grow with the number of levels. Without indicators, the rows are sorted first by
+    the ordered column with the most values, of which tasks return only the thresholds that can be best.
 
     Where siblings have the same features, as in boosting, tasks count the other columns only for the lighter sibling.
 
@@ -114,17 +116,18 @@ class TreeTrainer:
         """Pack rows that have the feature columns, a ``_seed`` from :func:`row_seed`, a ``_fold`` and a ``_target``."""
         layout = space.layout
         numbers = range(len(layout.kinds))
-        indicators = [number for number in numbers if layout.kinds[number] == INDICATORS]
-        widest = max(indicators, key=lambda number: layout.sizes[number], default=None)
+        widest = _widest_column(layout, rule)
         self.rule, self._pass = rule, _HistogramPass(layout, rule, objective, widest)
         self._parents, self._unstored_levels = None, 0
-        self._widest_size = 0 if widest is None else layout.sizes[widest]
+        hulled = self._pass.hulled
+        self._widest_size = 0 if widest == hulled else layout.sizes[widest]
         self._leaves_per_batch = MAX_HISTOGRAM_CELLS // (sum(layout.sizes) - self._widest_size + 3)
         if not self._leaves_per_batch:
             raise ValueError("Only one block of indicators may have this many levels. Pool the others' rare levels.")
 
         def pack(table: pa.Table) -> Any:
-            patterns, pattern_of_row = _patterns(np.vstack([input_values(table[INPUTS]), np.asarray(table["_fold"])]))
+            values = np.vstack([input_values(table[INPUTS]), np.asarray(table["_fold"])])
+            patterns, pattern_of_row = _patterns(values, hulled)
             return objective.pack(table, patterns[:-1], layout.codes(patterns[:-1]), patterns[-1], pattern_of_row)
 
         order = [F.col(INPUTS)[number] for number in sorted(numbers, key=lambda number: number != widest)]
@@ -195,7 +198,7 @@ class TreeTrainer:
 
     def _shortlist(self, histograms: list[Histogram], request: _Request) -> Shortlist:
         self._parents = None if self.rule.bagging else (request.leaves, histograms)
-        return self._pass.frontier(request).shortlist(histograms)
+        return self._pass.frontier(request).shortlist(histograms, self._pass.hulled)
 
     def _settled(self, parts: Sequence[tuple], request: _Request) -> Shortlist:
         """Cut the open cells of some shortlists, a pass at a time, until none is left."""
@@ -218,6 +221,11 @@ class _HistogramPass:
     objective: Objective
     widest: int | None
 
+    @property
+    def hulled(self) -> int | None:
+        """The widest column if it is an ordered one."""
+        return self.widest if self.widest is not None and self.layout.kinds[self.widest] == ORDERED else None
+
     @property
     def narrow_columns(self) -> list[int]:
         return [column for column in range(len(self.layout.kinds)) if column != self.widest]
@@ -233,21 +241,26 @@ class _HistogramPass:
             at = slice(None) if request.is_derived is None else np.flatnonzero(~request.is_derived[position])
             counted = pattern[at], position[at], [line[at] for line in sums]
             histograms = frontier.histograms(block.codes, *counted, self.narrow_columns)
-            if self.widest is not None:
+            if (hulled := self.hulled) is not None:
+                histograms.insert(hulled, frontier.corners(hulled, block.values[hulled], pattern, position, sums))
+            elif self.widest is not None:
                 (widest,) = frontier.histograms(block.codes, pattern, position, sums, [self.widest])
                 histograms.insert(self.widest, widest)
         return _Answer(np.array(totals), histograms, (levels.min(), levels.max()), figures)
 
-    def merge(self, parts: list[_Answer], request: _Request, consecutive: bool) -> _Answer:
-        totals, histograms, edges, figures = zip(*parts)
-        histograms = [_merged(pieces) for pieces in zip(*histograms)]
-        edges = (edges[0][0], edges[-1][-1]) if consecutive else np.unique(np.concatenate(edges))
-        if request.prune and self.widest is not None:
-            histograms[self.widest] = self.frontier(request).prune(self.widest, histograms[self.widest], edges)
+    def merge(self, parts: Sequence[_Answer], request: _Request) -> _Answer:
+        (totals, by_part, edges, figures), frontier = zip(*parts), self.frontier(request)
+        histograms = [
+            frontier.joined_corners(pieces) if column == self.hulled else _merged(pieces)
+            for column, pieces in enumerate(zip(*by_part))
+        ]
+        edges = edges[0][0], edges[-1][-1]
+        if request.prune and self.widest != self.hulled:
+            histograms[self.widest] = frontier.prune(self.widest, histograms[self.widest], edges)
         return _Answer(sum(totals), histograms, edges, sum(figures))
 
     def shortlist(self, answer: tuple, request: _Request) -> list[tuple]:
-        return list(map(tuple, self.frontier(request).shortlist(_Answer(*answer).histograms)))
+        return list(map(tuple, self.frontier(request).shortlist(_Answer(*answer).histograms, self.hulled)))
 
     def count_finely(self, block: Any, request: _Request) -> FineCells:
         (cells, part_counts), (*entries, _) = request.cut, self._open_entries(block, request)
@@ -263,6 +276,17 @@ class _HistogramPass:
         return position[inside], pattern[inside], [line[inside] for line in sums], figures
 
 
+def _widest_column(layout: Layout, rule: SplitRule) -> int | None:
+    """The largest block of indicators, or else the ordered column with the most values beyond its bins, if any.
+
+    A hull cannot tell which thresholds are nearly as good as the best, nor respect a least gap.
+    """
+    widths = {column: size for column, size in enumerate(layout.sizes) if layout.kinds[column] == INDICATORS}
+    if not (widths or rule.ties or rule.min_gap):
+        widths = {column: bins[:, 2].sum() for column, bins in enumerate(layout.bins) if bins[:, 2].max() > 1}
+    return max(widths, key=widths.get, default=None)
+
+
 def _moved_down(block: Any, nodes: Nodes) -> Any:
     return block._replace(reached=descend_all(nodes, block.values, nodes.tree.max() + 1, block.reached))
 
@@ -284,7 +308,7 @@ def _batches(trees: np.ndarray, size: int) -> list[np.ndarray]:
     return np.array_split(np.argsort(trees, kind="stable"), math.ceil(len(trees) / size))
 
 
-def _merged_finely(parts: list[FineCells], _request: _Request, _consecutive: bool) -> FineCells:
+def _merged_finely(parts: Sequence[FineCells], _request: _Request) -> FineCells:
     return add_fine_cells(*map(np.hstack, zip(*parts)))
 
 
@@ -298,9 +322,9 @@ def _merged(pieces: Sequence[Histogram]) -> Histogram:
     return keys[order[first]], np.add.reduceat(sums.take(order, axis=1), first, axis=1)
 
 
-def _patterns(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _patterns(values: np.ndarray, ascending: int | None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of a matrix that has one line per column, and which of them each row is."""
-    order = np.lexsort(values)
+    order = np.lexsort(values if ascending is None else [*values, values[ascending]])
     is_new = np.append(True, (values[:, order[1:]] != values[:, order[:-1]]).any(axis=0))
     pattern_of_row = np.empty(len(order), np.int32)
     pattern_of_row[order] = is_new.cumsum() - 1

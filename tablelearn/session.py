@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -14,6 +15,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Training runs hundreds of short passes, and loopback TCP adds about 40 ms to each of them.
     "spark.python.unix.domain.socket.enabled": "true",
+    # Every stage allocates a whole block to broadcast its few kilobytes of code.
+    "spark.broadcast.blockSize": "256k",
     # One job has more distinct stages than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression dominates the time to build wide plans.
@@ -41,3 +44,13 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
             spark.conf.unset(name)
         else:
             spark.conf.set(name, before)
+
+
+@contextmanager
+def job_property(context: SparkContext, name: str, value: str | None) -> Iterator[None]:
+    """Give a property to the jobs that this thread starts in a ``with`` block. All their tasks and retries see it."""
+    context.setLocalProperty(name, value)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(name, None)

@@ -27,6 +27,33 @@ def test_each_pass_sees_its_own_parameters_and_survives_the_loss_of_the_cache(sp
         assert each == [(1, 100), (2, 200), (3, 300)]
 
 
+@pytest.mark.parametrize("fan_in", [32, 2])
+def test_results_are_merged_in_the_order_of_their_blocks(spark, monkeypatch, fan_in):
+    def in_order(results, _request):
+        return [np.concatenate([result[0] for result in results])]
+
+    def shifted(block, shift):
+        return [block + shift]
+
+    monkeypatch.setattr(blocks, "FAN_IN", fan_in)
+    rows = spark.range(100).repartition(3)
+    with Blocks(rows, lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1, by_range=True) as cached:
+        found = [cached.aggregate(shifted, 0, in_order)]
+        found += cached.aggregate_each(shifted, [1, 2], in_order, lambda sums, _shift: sums)
+    assert [ids.tolist() for (ids,) in found] == [list(range(shift, shift + 100)) for shift in range(3)]
+
+
+def test_passes_with_small_requests_build_no_new_rdd_and_leave_no_property(spark):
+    context = spark.sparkContext
+    with Blocks(spark.range(100), lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1) as cached:
+        run_pass = partial(cached.aggregate, lambda block, factor: [len(block) * factor])
+        run_pass(1)
+        before = context.emptyRDD().id()
+        assert [run_pass(factor) for factor in (2, 3)] == [(200,), (300,)]
+        assert context.emptyRDD().id() == before + 1
+    assert context.getLocalProperty("tablelearn.requests") is None
+
+
 def test_steps_are_cached_repeated_after_a_loss_and_undone_by_a_reset(spark):
     def total(block, _request):
         return [block.sum()]

@@ -21,6 +21,8 @@ from tests.support import assert_same_rows, frame, pairwise_auc
 SIZE = 3_000
 COLUMNS = ["smooth", "gappy", "narrow"]
 STUMP = BoostingSettings(SQUARED, rounds=1, rate=1.0, max_depth=1, l2=0.0)
+# A rule with a tolerance for ties has no column searched by its hull.
+BOTH_SEARCHES = pytest.mark.parametrize("stump", [STUMP, replace(STUMP, ties=1e-12)], ids=["hull", "bins"])
 
 
 @pytest.fixture(scope="module")
@@ -92,20 +94,22 @@ def test_caches_and_checkpoints_change_no_tree(rows, monkeypatch):
     np.testing.assert_equal(trees(), expected)
 
 
-def test_a_signal_inside_one_bin_beats_a_broad_one_elsewhere(spark):
+@BOTH_SEARCHES
+def test_a_signal_inside_one_bin_beats_a_broad_one_elsewhere(spark, stump):
     # The ten high targets and the ten low ones share a bin, whose sum shows nothing.
     y = "CASE WHEN id < 10 THEN 95 WHEN id < 20 THEN -95 ELSE int(id >= 20480) END AS y"
     rows = spark.range(40_960).selectExpr("id", y)
-    model = fit_boosted(rows, "id", "y", FeatureSpace.fit(rows, TreeFeatures(["id"])), STUMP)
+    model = fit_boosted(rows, "id", "y", FeatureSpace.fit(rows, TreeFeatures(["id"])), stump)
     assert model.rounds[0].high[0] == 9.5
 
 
-def test_a_node_of_equal_targets_is_not_searched_value_by_value(spark, monkeypatch):
+@BOTH_SEARCHES
+def test_a_node_of_equal_targets_is_not_searched_value_by_value(spark, monkeypatch, stump):
     monkeypatch.setattr(training, "MAX_HISTOGRAM_CELLS", 5_000)
     rows = spark.range(100_000).selectExpr("id", "id >= 50000 AS y")
     space = FeatureSpace.fit(rows, TreeFeatures(["id"]))
     with patch.object(Blocks, "aggregate", autospec=True, side_effect=Blocks.aggregate) as passes:
-        model = fit_boosted(rows, "id", "y", space, replace(STUMP, loss=LOGISTIC, max_depth=2))
+        model = fit_boosted(rows, "id", "y", space, replace(stump, loss=LOGISTIC, max_depth=2))
     assert model.rounds[0].left.tolist() == [1, -1, -1] and passes.call_count <= 5
 
 
