@@ -3,15 +3,18 @@
 Every run of a few words is hashed and joined with the places where the templates have it. A hit votes for a diagonal:
 its position in the document less its position in the template. A verbatim copy puts all its votes on one diagonal, and
 inserted or missing words shift the rest to one nearby, so neighbouring diagonals are merged into a band. A band with
-enough votes is then verified, by the edit distance between the template and the words that the hits have shown.
+enough votes is then verified, by the edit distance between the template and the document's words around the band. No
+span within the budget has too few votes, so the spans are those of comparing every template with every whole text.
 
-The texts are read once and never shuffled. Only the hits are.
+Voting shuffles only the hits, and settles the templates that must be exact. The documents with a band of any other
+template are then fetched by a lookup, which shuffles texts only if those documents are too many to broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,8 +22,9 @@ from tablelearn.functions.columns import integer_array
 from tablelearn.llm.corpus import document_key
 from tablelearn.llm.edit_distance import approximate_matches
 from tablelearn.llm.license_templates import TEMPLATES, Template
-from tablelearn.llm.texts import map_texts, split_words
-from tablelearn.runtime import materialize, small_table
+from tablelearn.llm.texts import map_texts, slices, split_words, text_or_empty
+from tablelearn.operators.joins import lookup_join
+from tablelearn.runtime import materialize, small_table, store
 
 # The templates are broadcast. All published licenses together have fewer words than this.
 MAX_TEMPLATE_WORDS = 2_000_000
@@ -44,19 +48,25 @@ def scan_licenses(
 
     Words are runs of ASCII letters, digits and characters beyond ASCII, compared without ASCII case. A span has its
     ``start`` and exclusive ``end`` in words from 0, the index of its ``template``, its ``label``, and a ``similarity``
-    of 1 less the word edits per template word. Fewer than ``gram_words`` right words in a row count as edits too.
-    A template that must be exact is reported at every place, even where the places overlap.
+    of 1 less the word edits per template word. Of spans that end at consecutive words only the closest is given, but
+    a template that must be exact is reported at every place, even where the places overlap.
 
     Null and empty texts have no words and no spans, and long ones are read in full. Repeated rows and null or repeated
     keys each get the result of their own text. Other columns are ignored, and no rows give no rows.
     """
     wordings = split_words(pa.array([template.text for template in templates], pa.string())).to_pylist()
-    if any(len(words) < gram_words for words in wordings) or sum(map(len, wordings)) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"Each template needs {gram_words} words, and all may have {MAX_TEMPLATE_WORDS:,} at most.")
-    budgets = [_edit_budget(len(words), template.min_similarity) for words, template in zip(wordings, templates)]
+    lengths = list(map(len, wordings))
+    budgets = [int(round(length * (1 - template.min_similarity), 9)) for length, template in zip(lengths, templates)]
+    # Each edit can spoil the votes of no more grams than a gram has words.
+    min_votes = [length - gram_words + 1 - gram_words * budget for length, budget in zip(lengths, budgets)]
+    if min(min_votes, default=1) < 1 or sum(lengths) > MAX_TEMPLATE_WORDS:
+        raise ValueError(
+            f"Each template needs {gram_words} words, and as many more for each edit that it allows. "
+            f"All together may have {MAX_TEMPLATE_WORDS:,} at most."
+        )
 
     listed = small_table(docs.sparkSession, enumerate(wordings), "template int, words array<string>")
-    place = F.struct("template", F.col("position").alias("offset"))
+    place = F.struct("template", F.col("position").alias("offset"), F.col("gram").alias("wanted"))
     places = _grams(listed, gram_words).groupBy("hash").agg(F.collect_list(place).alias("places"))
     words = map_texts(partial(map, split_words), text, "array<string>").alias("words")
     worded = docs.select(document_key(key, text).alias("document"), words)
@@ -65,19 +75,27 @@ def scan_licenses(
     is_first = F.coalesce("position", F.lit(0)) == 0
     hits = materialize(grams.join(F.broadcast(places), "hash", "left").filter(is_first | F.col("places").isNotNull()))
 
-    # Each edit can spoil the votes of no more grams than a gram has words.
-    min_votes = [len(words) - gram_words + 1 - gram_words * budget for words, budget in zip(wordings, budgets)]
-    bands = _bands(hits, budgets).filter(F.array_size("votes") >= integer_array(min_votes)[F.col("template")])
-    spans = bands.select("document", F.explode(_verified_spans(templates, wordings, budgets)).alias("span"))
+    def of_template(figures: Sequence[int]) -> Column:
+        return integer_array(figures)[F.col("template")]
+
+    budget, label = of_template(budgets), F.lit([template.label for template in templates])[F.col("template")]
+    bands = _bands(hits, budget).filter(F.col("votes") >= of_template(min_votes))
+    start = F.greatest(F.col("lowest") - budget, F.lit(0)).cast("bigint").alias("start")
+    end = (F.col("highest") + of_template(lengths) + budget).cast("bigint").alias("end")
+    verbatim = F.struct(start, end, "template", label.alias("label"), F.lit(1.0).alias("similarity"))
+    spans = bands.filter(budget == 0).select("document", verbatim.alias("span"))
+
+    stretches = F.sort_array(F.collect_list(F.struct("template", start, end))).alias("stretches")
+    doubtful = store(bands.filter(budget > 0).groupBy("document").agg(stretches))
+    if doubtful.size:
+        texts = docs.select(document_key(key, text).alias("document"), text_or_empty(text).alias("text"))
+        fetched = lookup_join(texts, doubtful.rows, "document", "inner", doubtful.small, hits.filter(is_first))
+        spans = spans.union(fetched.select("document", F.explode(_verified_spans(templates, wordings, budgets))))
     found = spans.groupBy("document").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     rows = hits.filter(is_first).join(found, "document", "left")
     return rows.select(F.col("document.id").alias(key), "n_words", F.coalesce("spans", F.array()).alias("spans"))
 
 
-def _edit_budget(words: int, min_similarity: float) -> int:
-    return min(words - 1, int(round(words * (1 - min_similarity), 9)))
-
-
 def _grams(rows: DataFrame, gram_words: int) -> DataFrame:
     """In place of ``words``, a row for the ``position``, ``gram`` and ``hash`` of each run; nulls if there is none."""
     runs, first = F.greatest(F.array_size("words") - gram_words + 1, F.lit(0)), F.col("first")
@@ -88,31 +106,45 @@ def _grams(rows: DataFrame, gram_words: int) -> DataFrame:
     return grams.withColumns({"position": first + F.col("position"), "hash": F.xxhash64("gram")}).drop("words", "first")
 
 
-def _bands(hits: DataFrame, budgets: Sequence[int]) -> DataFrame:
-    """The ``votes`` of each band: of diagonals that are no further apart than the template's budget of edits."""
-    placed = hits.select("document", "position", "gram", F.inline("places"))
+def _bands(hits: DataFrame, budget: Column) -> DataFrame:
+    """The ``votes`` and the ``lowest`` and ``highest`` of diagonals that are no further apart than the ``budget``.
+
+    A hit votes only if its words are the template's, and not just their hash.
+    """
+    placed = hits.select("document", "position", "gram", F.inline("places")).filter(F.col("gram") == F.col("wanted"))
     diagonals = placed.groupBy("document", "template", (F.col("position") - F.col("offset")).alias("diagonal")).agg(
-        F.collect_set(F.struct("position", "gram")).alias("votes")
+        F.array_size(F.collect_set("position")).alias("votes")
     )
     in_order = Window.partitionBy("document", "template").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > integer_array(budgets)[F.col("template")]
+    apart = F.col("diagonal") - F.lag("diagonal").over(in_order) > budget
     banded = diagonals.withColumn("apart", apart).withColumn("band", F.count_if("apart").over(in_order))
-    return banded.groupBy("document", "template", "band").agg(F.flatten(F.collect_list("votes")).alias("votes"))
+    return banded.groupBy("document", "template", "band").agg(
+        F.sum("votes").alias("votes"), F.min("diagonal").alias("lowest"), F.max("diagonal").alias("highest")
+    )
 
 
 def _verified_spans(templates: Sequence[Template], wordings: Sequence[list[str]], budgets: Sequence[int]) -> Column:
-    """The spans of a band that are within the budget. The words themselves are compared, not their hashes."""
-
-    def spans(template: int, votes: list[dict]) -> list[tuple]:
-        shown = {vote["position"] + shift: word for vote in votes for shift, word in enumerate(vote["gram"].values())}
-        first, wording = min(shown), wordings[template]
-        stretch = [shown.get(position) for position in range(first, max(shown) + 1)]
-        return [
-            (first + start, first + end, template, templates[template].label, 1 - distance / len(wording))
-            for start, end, distance in approximate_matches(wording, stretch, budgets[template])
-        ]
-
-    def verify(template: pa.Array, votes: pa.Array) -> pa.Array:
-        return pa.array([spans(one.as_py(), band.as_py()) for one, band in zip(template, votes)], pa.list_(_SPAN))
-
-    return F.arrow_udf(verify, _SPANS).asNondeterministic()("template", "votes")
+    """The spans within the budget that the ``stretches`` of a ``text`` hold."""
+
+    def spans(words: pa.Array, stretches: list[dict]) -> Iterator[tuple]:
+        for template, first, last in _without_overlaps(stretches):
+            wording = wordings[template]
+            for start, end, distance in approximate_matches(wording, words[first:last].to_pylist(), budgets[template]):
+                yield first + start, first + end, template, templates[template].label, 1 - distance / len(wording)
+
+    def verify(texts: pa.Array, stretches: pa.Array) -> pa.Array:
+        worded = (words.values for part in slices(texts, pc.binary_length(texts)) for words in split_words(part))
+        return pa.array([list(spans(words, own.as_py())) for words, own in zip(worded, stretches)], pa.list_(_SPAN))
+
+    return F.arrow_udf(verify, _SPANS).asNondeterministic()(F.make_valid_utf8("text"), "stretches")
+
+
+def _without_overlaps(stretches: list[dict]) -> list[list[int]]:
+    """Sorted stretches as template, start and end, with those joined that touch, lest a span be found twice."""
+    joined = []
+    for template, start, end in map(dict.values, stretches):
+        if joined and joined[-1][0] == template and start <= joined[-1][2]:
+            joined[-1][2] = end
+        else:
+            joined.append([template, start, end])
+    return joined

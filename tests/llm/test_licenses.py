@@ -1,11 +1,13 @@
+import random
 import re
 
 import pytest
 
+from tablelearn.llm.edit_distance import approximate_matches
 from tablelearn.llm.jobs import license_report
 from tablelearn.llm.license_templates import NOTICES, Template
 from tablelearn.llm.licenses import scan_licenses
-from tests.llm.support import ASCII_LOWER, documents, prose
+from tests.llm.support import ASCII_LOWER, documents, edit_distance, prose
 from tests.support import assert_same_rows
 
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -56,6 +58,42 @@ def test_each_notice_is_recognised_in_a_comment_with_words_changed(spark):
     assert all(0.8 <= span[3] < 1 for spans in found.values() for span in spans)
 
 
+def test_right_words_between_close_edits_are_not_counted_as_edits(spark):
+    words = [f"w{number}" for number in range(87)]
+    edited = ["changed" if number in range(30, 54, 3) else word for number, word in enumerate(words)]
+    found = spans_by_id(spark, [(1, " ".join(edited))], [Template("own", " ".join(words), 0.9)])
+    assert found == {1: [(0, 87, "own", 1 - 8 / 87)]}
+
+
+def test_spans_are_those_of_searching_every_whole_text(spark, no_broadcast, many_partitions):
+    chance, budget = random.Random(1), 8
+    wordings = [chance.choices("abcdefghijkl", k=40) for _ in range(2)]
+
+    def quoted():
+        words = list(chance.choice(wordings))
+        for _ in range(chance.randint(0, 16)):
+            place = chance.randrange(len(words))
+            words[place : place + chance.randint(0, 1)] = chance.choices("abcxyz", k=chance.randint(0, 1))
+        return chance.choices("abcxyz", k=chance.choice([0, 3, 30])) + words
+
+    def spans(words):
+        return sorted(
+            (start, end, number, str(number), 1 - distance / 40)
+            for number, wording in enumerate(wordings)
+            for start, end, distance in approximate_matches(wording, words, budget)
+        )
+
+    texts = {key: [word for _ in range(chance.randint(1, 3)) for word in quoted()] for key in [None, *range(200)]}
+    rows = [(key, " ".join(words)) for key, words in texts.items()]
+    templates = [Template(str(number), " ".join(wording), 0.8) for number, wording in enumerate(wordings)]
+    scanned = scan_licenses(documents(spark, rows + rows[:5]), templates).collect()
+    assert len(scanned) == len(rows) + 5 and 10 < sum(not row.spans for row in scanned) < 150
+    for row in scanned:
+        words = texts[row.doc_id]
+        close = {number for number, wording in enumerate(wordings) if edit_distance(wording, words, True) <= budget}
+        assert row.spans == spans(words) and {span.template for span in row.spans} == close
+
+
 def test_overlapping_places_and_odd_rows(spark):
     rows = [(1, "la la la la"), (1, "la la la la"), (1, "la la"), (None, "La-la-LA"), (None, None), (2, "")]
     scanned = scan_licenses(documents(spark, rows), [Template("song", "la la la")])
@@ -63,6 +101,7 @@ def test_overlapping_places_and_odd_rows(spark):
     assert_same_rows(scanned.select("doc_id", "n_words", "spans.start"), expected)
 
 
-def test_a_template_shorter_than_a_gram_is_refused(spark):
+@pytest.mark.parametrize("template", [Template("mit", "MIT License"), Template("own", "a b c d e", 0.8)])
+def test_a_template_that_could_match_without_a_vote_is_refused(spark, template):
     with pytest.raises(ValueError, match="3 words"):
-        scan_licenses(documents(spark, []), [Template("mit", "MIT License")])
+        scan_licenses(documents(spark, []), [template])
