@@ -16,7 +16,7 @@ from tablelearn.llm.secret_scan import BASE_PATTERNS, EXAMPLE, LIVE, scan_secret
 from tablelearn.llm.sharding import write_shards
 from tablelearn.llm.simhash import near_duplicate_groups
 from tablelearn.llm.spelling import count_words, group_spellings, word_occurrences
-from tablelearn.llm.texts import text_or_empty
+from tablelearn.llm.texts import limit_text_batches, text_or_empty
 from tablelearn.llm.toxicity import ToxicityModel, fit_toxicity
 from tablelearn.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tablelearn.llm.vocabularies import tokenizer_file
@@ -91,7 +91,7 @@ def secret_report(spark: SparkSession, input_dir: str) -> DataFrame:
     def number_with(field: str, value: str) -> Column:
         return _count(F.filter("secrets", lambda secret: secret[field] == value)).alias(f"n_{value}")
 
-    return scan_secrets(read_table(spark, input_dir, DOCUMENTS)).select(
+    return scan_secrets(_documents(spark, input_dir)).select(
         "doc_id",
         *[number_with("kind", pattern.kind) for pattern in BASE_PATTERNS],
         F.sha2(spelled(F.filter("secrets", is_base)), 256).alias("base_sha256"),
@@ -128,7 +128,7 @@ def contamination_report(spark: SparkSession, input_dir: str, rule: LeakRule = L
 
 def repeated_line_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many lines each document has, how many it loses as repeated elsewhere, and a checksum of the rest."""
-    docs = read_table(spark, input_dir, DOCUMENTS).select("doc_id", "text", line_count("text").alias("n_lines"))
+    docs = _documents(spark, input_dir).select("doc_id", "text", line_count("text").alias("n_lines"))
     kept = drop_repeated_lines(docs, dropped="n_dropped")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(text_or_empty("text"), 256).alias("kept_sha256"))
 
@@ -138,7 +138,7 @@ def shard_report(
 ) -> DataFrame:
     """Shuffle the documents into shards with equal numbers of rows, and list where each went. Publishes ``shards``."""
     with publish(spark, output_dir) as run:
-        written = write_shards(read_table(spark, input_dir, DOCUMENTS), f"{run.folder}/shards.parquet", shards, seed)
+        written = write_shards(_documents(spark, input_dir), f"{run.folder}/shards.parquet", shards, seed)
     return written.select(
         "doc_id",
         (F.octet_length(text_or_empty("text")).cast("bigint") + 1).alias("size"),
@@ -171,7 +171,7 @@ def alignment_report(
     def checksum(groups: Column) -> Column:
         return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
 
-    alignment = align_corpus(read_table(spark, input_dir, DOCUMENTS), tokenizers, keep_groups=checksum)
+    alignment = align_corpus(_documents(spark, input_dir), tokenizers, keep_groups=checksum)
     with publish(spark, output_dir) as run:
         run.table("token_pairs", alignment.pairs)
     return alignment.documents.withColumnRenamed("groups", "groups_sha256")
@@ -196,7 +196,7 @@ REPORTS = (
 def toxicity_model(spark: SparkSession, input_dir: str) -> ToxicityModel:
     """The model that the labelled documents of an input folder teach, without those that are held out."""
     labels = read_table(spark, input_dir, LABELS).filter(~_is_held_out())
-    return fit_toxicity(read_table(spark, input_dir, DOCUMENTS), labels)
+    return fit_toxicity(_documents(spark, input_dir), labels)
 
 
 def load_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
@@ -204,8 +204,13 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> BytePairTokenizer:
     return BytePairTokenizer.load(tokenizer_file(RANKS_FILE, tokenizer_dir))
 
 
+def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
+    limit_text_batches(spark)
+    return read_table(spark, input_dir, DOCUMENTS)
+
+
 def _spread_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    return spread_few_files(read_table(spark, input_dir, DOCUMENTS).select("doc_id", "text"), "doc_id")
+    return spread_few_files(_documents(spark, input_dir).select("doc_id", "text"), "doc_id")
 
 
 def _token_checksums(coded: DataFrame) -> DataFrame:

@@ -25,13 +25,8 @@ def map_texts(kernel: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], text:
     """A column computed by ``kernel``, which runs once per task and turns each slice of texts into as many values.
 
     Texts are never cut. A null text arrives as the empty one, and bytes that are not UTF-8 as U+FFFD.
-
-    A session that sets no limit to the bytes of an Arrow batch is given one. An executor holds several copies of each
-    batch outside its heap, and with Spark's default they add up to hundreds of megabytes.
+    See :func:`limit_text_batches` for the memory that this takes.
     """
-    settings = SparkSession.active().conf
-    if settings.get(BATCH_BYTES_SETTING, None) is None:
-        settings.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
 
     def per_slice(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from kernel(part for texts in batches for part in slices(texts, pc.binary_length(texts)))
@@ -43,6 +38,16 @@ def map_texts(kernel: Callable[[Iterator[pa.Array]], Iterable[pa.Array]], text:
     return function(F.make_valid_utf8(text_or_empty(text)))
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """Give a session that sets no limit to the bytes of an Arrow batch one that suits texts. It stays set.
+
+    An executor holds several copies of each batch outside its heap, and with Spark's default they add up to hundreds
+    of megabytes. The reports and the pipeline call this; the operators never change the session.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 3 // 4)
+
+
 def text_or_empty(text: ColumnOrName) -> Column:
     """The text, with the empty string for null."""
     return F.coalesce(column(text), F.lit(""))

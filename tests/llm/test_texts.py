@@ -7,7 +7,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tablelearn.llm.edit_distance import approximate_matches
-from tablelearn.llm.texts import BATCH_BYTES_SETTING, SLICE_BYTES, map_texts, normalised_words, slices, split_words
+from tablelearn.llm.texts import (
+    BATCH_BYTES_SETTING,
+    SLICE_BYTES,
+    limit_text_batches,
+    map_texts,
+    normalised_words,
+    slices,
+    split_words,
+)
 from tablelearn.session import session_setting
 from tests.llm.support import ASCII_LOWER, edit_distance
 
@@ -36,12 +44,14 @@ def test_kernels_see_neither_nulls_nor_broken_bytes(spark):
     assert [row[0] for row in rows.select(map_texts(iter, "text", "string")).collect()] == ["", "a\ufffd"]
 
 
-def test_batches_are_limited_unless_the_session_has_its_own_limit(spark):
+def test_batches_are_limited_only_on_request_and_unless_the_session_has_its_own_limit(spark):
     spark.conf.unset(BATCH_BYTES_SETTING)
     map_texts(iter, "text", "string")
+    assert spark.conf.get(BATCH_BYTES_SETTING, None) is None
+    limit_text_batches(spark)
     assert int(spark.conf.get(BATCH_BYTES_SETTING)) <= SLICE_BYTES
     with session_setting(spark, BATCH_BYTES_SETTING, "32m"):
-        map_texts(iter, "text", "string")
+        limit_text_batches(spark)
         assert spark.conf.get(BATCH_BYTES_SETTING) == "32m"
 
 
