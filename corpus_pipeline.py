@@ -14,7 +14,7 @@ from tablelearn.llm.decontamination import LeakRule, drop_contaminated
 from tablelearn.llm.jobs import load_tokenizer, toxicity_model
 from tablelearn.llm.line_dedup import drop_repeated_lines
 from tablelearn.llm.simhash import drop_near_duplicates
-from tablelearn.llm.texts import text_or_empty
+from tablelearn.llm.texts import limit_text_batches, text_or_empty
 from tablelearn.runtime import spread_few_files
 from tablelearn.sources.outputs import publish
 from tablelearn.sources.tables import read_table
@@ -25,7 +25,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     Null and empty texts stay. Each row is judged by its whole text alone, so repeated rows stay or go together.
     """
-    return toxicity_model(spark, sf_dir).drop_toxic(spread_few_files(docs, "doc_id"))
+    return toxicity_model(spark, sf_dir).drop_toxic(_spread(docs))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,6 +33,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Every row stays, even if its text is null or becomes empty. Repeated rows count as one document.
     """
+    limit_text_batches(spark)
     dropped = unused_name("dropped", docs.columns)
     kept = drop_repeated_lines(docs, dropped=dropped)
     if "n_chars" in docs.columns:
@@ -42,7 +43,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the smallest id of each group of near duplicates. All null and blank texts are one group."""
-    return drop_near_duplicates(spread_few_files(docs, "doc_id"))
+    return drop_near_duplicates(_spread(docs))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -50,7 +51,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str, ru
 
     Null and empty texts stay. Each row is judged by its whole text alone, so repeated rows stay or go together.
     """
-    return drop_contaminated(spread_few_files(docs, "doc_id"), read_table(spark, sf_dir, BENCHMARK), rule)
+    return drop_contaminated(_spread(docs), read_table(spark, sf_dir, BENCHMARK), rule)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +60,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Every row stays. Null and empty texts have no tokens.
     """
     name = unused_name("trip", docs.columns)
-    coded, trip = spread_few_files(docs, "doc_id").withColumn(name, load_tokenizer().round_trip("text")), F.col(name)
+    coded, trip = _spread(docs).withColumn(name, load_tokenizer().round_trip("text")), F.col(name)
     added = {
         "token_ids": trip["ids"],
         "n_tokens": F.array_size(trip["ids"]).cast("bigint"),
@@ -84,3 +85,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
         for name, stage in STAGES:
             docs = output.table(name, stage(spark, docs, sf_dir))
     return docs
+
+
+def _spread(docs: DataFrame) -> DataFrame:
+    """The documents over all cores, in a session that hands texts to Python in small batches."""
+    limit_text_batches(docs.sparkSession)
+    return spread_few_files(docs, "doc_id")
