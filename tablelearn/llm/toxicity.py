@@ -157,11 +157,13 @@ def threshold_errors(dictionaries: Dictionaries, docs: DataFrame, labels: DataFr
     scored = docs.select("id", map_texts(shares, "text", "array<double>").alias("shares"))
     labelled = scored.groupBy("id").agg(F.max("shares").alias("shares")).join(labels, "id")
     tried = labelled.select("toxic", F.posexplode("shares").alias("saving", "share"))
+    # Most documents share their figure with many others, so the thresholds are tried on the distinct ones.
+    tried = tried.groupBy("toxic", "saving", "share").agg(F.count("*").cast("decimal(15)").alias("documents"))
     tried = tried.select("*", F.posexplode(F.lit(np.array(SHARES_TO_TRY))).alias("step", "cut"))
     # As decimals the errors add up to the same sum in any order.
     error = ((_score(F.col("share"), F.col("cut")) - F.col("toxic").cast("int")) ** 2).cast("decimal(18, 12)")
     errors = np.zeros((len(SAVINGS_TO_TRY), len(SHARES_TO_TRY)))
-    for saving, step, total in tried.groupBy("saving", "step").agg(F.sum(error)).collect():
+    for saving, step, total in tried.groupBy("saving", "step").agg(F.sum(error * F.col("documents"))).collect():
         errors[saving, step] = total
     return errors
 

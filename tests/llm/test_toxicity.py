@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.llm.jobs import toxicity_model, toxicity_report
 from tablelearn.llm.toxicity import (
+    PRIOR_WORDS,
     SAVINGS_TO_TRY,
     SHARES_TO_TRY,
     ToxicityModel,
@@ -69,6 +70,22 @@ def test_odd_rows_are_scored_and_a_passage_at_the_end_of_a_long_text_counts(spar
     assert_clashes_kept(kept)
 
 
+def test_scores_are_those_of_weighing_every_stretch_word_by_word(spark, examples):
+    model = fit_toxicity(*examples)
+    saving = model.dictionaries.saving()
+
+    def score(text):
+        places = [place for place, word in enumerate(text.split()) if saving(word.encode()) >= model.min_saving]
+        stretches = [places[first:end] for end in range(len(places) + 1) for first in range(end)]
+        tried = [own for own in stretches if len(own) in (1, 2, 3, 5, 8, 12, 18)]
+        share = max((len(own) / (own[-1] - own[0] + 1 + PRIOR_WORDS) for own in tried), default=0)
+        return share and 1 / (1 + (model.min_share / share) ** 6)
+
+    texts = [" ".join(insulting(seed + part, 10 * seed) for part in range(seed % 5)) for seed in range(1, 60)]
+    scores = dict(documents(spark, enumerate(texts)).select("doc_id", model.score()).collect())
+    assert scores == pytest.approx(dict(enumerate(map(score, texts)))) and len(set(scores.values())) > 30
+
+
 def test_the_model_does_not_depend_on_the_order_of_rows(examples, many_partitions):
     docs, labels = examples
     bounded = ToxicitySettings(max_examples=50, max_sample_bytes=20_000)
