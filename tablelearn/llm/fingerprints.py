@@ -20,6 +20,7 @@ from tablelearn.llm.texts import text_or_empty
 LANES = 128
 _LANE_BITS = 32
 _TERM_BITS = 8
+_LAST_POSITION = 2**31 - 2
 
 
 def fingerprint(text: ColumnOrName, lanes: int = LANES) -> Column:
@@ -45,9 +46,12 @@ def replace_span(
 ) -> Column:
     """The fingerprint of ``text`` once its code points from ``start`` up to ``end``, counted from 0, are replaced.
 
-    ``before`` is its fingerprint as it is. Only the paragraphs that the span touches are hashed.
+    ``before`` is its fingerprint as it is. Only the paragraphs that the span touches are hashed. Positions are
+    clamped to the text, and a null one is its end. A span that ends before its start is empty.
     """
     whole = text_or_empty(text)
+    start = F.greatest(F.least(start, F.lit(_LAST_POSITION)), F.lit(0))
+    end = F.greatest(F.least(end, F.lit(_LAST_POSITION)), start)
     head = F.substring_index(F.substring(whole, 1, start), "\n", -1)
     tail = F.substring_index(F.substr(whole, end + 1), "\n", 1)
     without = delete_paragraphs(before, F.concat(head, F.substring(whole, start + 1, end - start), tail))

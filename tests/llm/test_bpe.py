@@ -8,6 +8,7 @@ import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tablelearn.llm.bpe import SPLIT_PATTERN, BytePairTokenizer, PrefixTable
@@ -95,6 +96,11 @@ def test_edits_and_appends_give_the_ids_of_the_changed_text(spark, tokenizer, ex
     assert changed.collect() == [*expected, ([], [])]
 
 
+def test_appending_to_an_unknown_id_is_an_error(spark, tokenizer):
+    with pytest.raises(PythonException, match="1000000"):
+        spark.range(1).select(tokenizer.append(F.lit([10**6]), F.lit("more"))).collect()
+
+
 def test_what_cannot_be_decoded_is_null(spark, tokenizer, expected_ids):
     rows = small_table(spark, zip([expected_ids("hé"), [], None, [1, None], [10**6], [-1]]), "ids array<int>")
     assert [row[0] for row in rows.select(tokenizer.decode("ids")).collect()] == ["hé".encode(), b"", *[None] * 4]

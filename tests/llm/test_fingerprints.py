@@ -1,6 +1,9 @@
+import hashlib
 import random
+import struct
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tablelearn.llm.fingerprints import (
@@ -47,6 +50,25 @@ def test_updates_give_the_fingerprint_of_the_changed_text(spark):
     assert set(laws.collect()) == {(True,) * 4}
 
 
+def test_fingerprints_are_the_sums_of_plainly_hashed_paragraphs(spark):
+    def term(paragraph, lane):
+        digest, salt = hashlib.sha256(paragraph.encode()).digest(), xxhash.xxh64_intdigest(struct.pack("<i", lane), 42)
+        return int.from_bytes(xxhash.xxh64_digest(digest, salt)[:1], signed=True) | 1
+
+    chance = random.Random(3)
+    texts = [scribble(chance) for _ in range(100)]
+    prints = dict(documents(spark, enumerate(texts)).select("doc_id", fingerprint("text")).collect())
+    for row, text in enumerate(texts):
+        assert prints[row] == [sum(term(paragraph, lane) for paragraph in text.split()) for lane in range(LANES)]
+
+
+def test_positions_outside_the_text_are_clamped(spark):
+    spans = [(-4, 1, "xb\ncd"), (4, 2**40, "ab\ncx"), (None, None, "ab\ncdx"), (1, None, "ax"), (4, 1, "ab\ncxd")]
+    table, old = small_table(spark, spans, "a bigint, b bigint, edited string"), F.lit("ab\ncd")
+    updated = replace_span(fingerprint(old), old, F.col("a"), F.col("b"), F.lit("x"))
+    assert table.select(updated == fingerprint("edited")).collect() == [(True,)] * len(spans)
+
+
 def test_lanes_wrap_around(spark):
     assert spark.range(1).select(combine(F.lit([2**31 - 1, -5]), F.lit([2, 3]))).first()[0] == [1 - 2**31, -2]
 

@@ -1,6 +1,7 @@
 """All credentials here are made up for the tests."""
 
 import hashlib
+import random
 import re
 
 from tablelearn.llm.corpus import DOCUMENTS
@@ -57,6 +58,27 @@ def test_verdicts_follow_the_owners_and_repositories_of_a_value(spark, no_broadc
     ]
 
 
+def test_owners_and_repositories_are_those_of_counting_by_hand(spark, many_partitions):
+    chance = random.Random(1)
+    values = [f"{MADE_UP}{number}" for number in range(120)]
+    weights = [(1 + rank) ** -1.5 for rank in range(len(values))]
+    holders = [(chance.choice([None, "ann", "ann", "ann", "bo"]), chance.choice([None, *range(9)])) for _ in range(400)]
+    held = [chance.choices(values, weights, k=chance.randint(0, 4)) for _ in holders]
+
+    def figures(value):
+        repositories = {holder for holder, own in zip(holders, held) if value in own}
+        owners = len({owner for owner, _ in repositories})
+        verdict = "live" if owners == 1 else "example" if owners > 2 or len(repositories) > 9 else "unclear"
+        return owners, len(repositories), verdict
+
+    rows = [(row, " ".join(f"token={value}" for value in own), *holders[row]) for row, own in enumerate(held)]
+    docs = small_table(spark, rows, "doc_id bigint, text string, owner string, repository int")
+    scanned = scan_secrets(docs, "owner", "repository").collect()
+    found = {row.doc_id: [secret[-3:] for secret in row.secrets] for row in scanned}
+    assert found == {row: list(map(figures, own)) for row, own in enumerate(held)}
+    assert {verdict for own in found.values() for *_, verdict in own} == {"live", "example", "unclear"}
+
+
 def test_secrets_are_found_in_every_slice_of_a_large_batch(spark):
     size = SLICE_BYTES // 8
     rows = [(number, f"{'é' * (size + number)} token={MADE_UP}" * (number % 3 > 0), None) for number in range(18)]

@@ -1,12 +1,14 @@
+import struct
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow.parquet as pq
+import xxhash
 from pyspark.sql import functions as F
 
 from tablelearn.llm.jobs import shard_report
-from tablelearn.llm.sharding import fisher_yates, write_shards
+from tablelearn.llm.sharding import MIN_BUCKETS, fisher_yates, write_shards
 from tablelearn.sources.outputs import read_output
 from tests.llm.support import assert_clashes_kept, documents
 from tests.support import assert_same_rows, frame
@@ -38,6 +40,26 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_on_the_partitions(s
     assert abs(np.corrcoef(first, range(2000))[0, 1]) < 0.1 and abs(np.corrcoef(first[1:], first[:-1])[0, 1]) < 0.1
 
 
+def test_the_shards_are_those_of_both_passes_done_in_memory(spark, tmp_path):
+    seed, size, shards = 5, 1_001, 3
+
+    def key(number):
+        salt = xxhash.xxh64_intdigest(struct.pack("<q", seed), 42)
+        return int.from_bytes(xxhash.xxh64_digest(struct.pack("<q", number), salt), signed=True)
+
+    order = []
+    for bucket in range(MIN_BUCKETS):
+        members = sorted((number for number in range(size) if key(number) % MIN_BUCKETS == bucket), key=key)
+        generator = np.random.default_rng([seed, bucket])
+        for place in range(len(members)):
+            other = generator.integers(place, len(members))
+            members[place], members[other] = members[other], members[place]
+        order += members
+    cut = np.array_split(order, shards)
+    expected = [(number, shard, slot) for shard, own in enumerate(cut) for slot, number in enumerate(own.tolist())]
+    assert_same_rows(write_shards(spark.range(size), str(tmp_path / "shards"), shards, seed), expected)
+
+
 def test_every_order_of_a_bucket_is_equally_likely():
     generator = np.random.default_rng(1)
     orders = Counter(tuple(fisher_yates(3, generator)) for _ in range(6000))
