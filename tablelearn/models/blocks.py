@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 
 from tablelearn.functions.columns import ColumnOrName, columns
 from tablelearn.runtime import materialize, store
-from tablelearn.session import job_property
+from tablelearn.session import job_property, quick_collector
 
 BLOCK_ROWS = 60_000
 MAX_BLOCKS_PER_TASK = 16
@@ -88,7 +88,8 @@ class Blocks:
                 yield pa.record_batch({"block": [cloudpickle.dumps(pack(table))]})
 
         self._stored = materialize(laid_out.mapInArrow(packed, "block binary"))
-        self._cached = self._current = self._as_packed()
+        self._cached, self._repeated_step = self._as_packed(), None
+        self._collect = quick_collector(self._cached.context)
         _reuse_memory()
         self._code, self._numbers = None, {}
         self._scan, self._scanned = None, None
@@ -110,7 +111,7 @@ class Blocks:
         code, at = self._shared(kernel, merge)
         parts, spelled = self._parts(code, at, [request])
         with job_property(parts.context, _REQUESTS, spelled):
-            found = self._merged_down(parts, code, at, [request], FAN_IN).collect()
+            found = self._collect(self._merged_down(parts, code, at, [request], FAN_IN))
         return self._after_pass(code.value[at].combine(found, [request])[-1])
 
     def aggregate_each(self, kernel: Kernel, requests: Sequence, merge: Merge, conclude: Kernel) -> list[tuple]:
@@ -123,7 +124,7 @@ class Blocks:
 
         parts, spelled = self._parts(code, at, requests)
         with job_property(parts.context, _REQUESTS, spelled):
-            answers = self._merged_down(parts, code, at, requests, 1).map(answer).collectAsMap()
+            answers = dict(self._collect(self._merged_down(parts, code, at, requests, 1).map(answer)))
         return self._after_pass([answers[number] for number in range(len(requests))])
 
     def advance(self, step: Kernel, request: Any, keep: bool = True) -> None:
@@ -135,15 +136,15 @@ class Blocks:
             keep: If false, every pass repeats the step, and the next change starts from the blocks as they are now.
         """
         code, at = self._shared(step)
-        self._current = self._cached.map(lambda block: code.value[at].kernel(block, request))
+        self._repeated_step = None if keep else (at, request)
         if keep:
             self._superseded.append(self._cached)
-            self._cached = self._current.persist(_CACHE)
+            self._cached = self._cached.map(lambda block: code.value[at].kernel(block, request)).persist(_CACHE)
 
     def reset(self) -> None:
         """Go back to the blocks as they were packed."""
         self._superseded.append(self._cached)
-        self._cached = self._current = self._as_packed()
+        self._cached, self._repeated_step = self._as_packed(), None
 
     def update(self, compute: Callable[[Any], Any], attach: Callable[[Any, Any], Any]) -> None:
         """Replace every block by ``attach(block as it was packed, compute(block))``.
@@ -155,7 +156,7 @@ class Blocks:
         updated = self._stored.rdd.zip(state).map(lambda pair: attach(pickle.loads(pair[0].block), pair[1]))
         self._superseded += [state, self._cached]
         self._after_pass(updated.persist(_CACHE).count())
-        self._cached = self._current = updated
+        self._cached, self._repeated_step = updated, None
 
     def to_rows(self, unpack: Callable[[Any], pa.RecordBatch], schema: str) -> DataFrame:
         """A DataFrame of the rows that ``unpack`` makes from each block as it was packed."""
@@ -170,11 +171,11 @@ class Blocks:
 
     def _parts(self, code: "_Code", at: int, requests: Sequence) -> tuple[RDD, str | None]:
         """Each task's part of each result, and the property that the job which computes them must have."""
-        pickled = cloudpickle.dumps((at, requests))
+        pickled = cloudpickle.dumps((self._repeated_step, at, requests))
         if len(pickled) > MAX_PROPERTY_BYTES:
-            return self._current.mapPartitionsWithIndex(partial(_scan_task, code, pickled)), None
-        if self._scanned != (scanned := (self._current, code.broadcast)):
-            self._scan, self._scanned = self._current.mapPartitionsWithIndex(partial(_scan_task, code, None)), scanned
+            return self._cached.mapPartitionsWithIndex(partial(_scan_task, code, pickled)), None
+        if self._scanned != (scanned := (self._cached, code.broadcast)):
+            self._scan, self._scanned = self._cached.mapPartitionsWithIndex(partial(_scan_task, code, None)), scanned
         return self._scan, b64encode(pickled).decode()
 
     def _merged_down(self, parts: RDD, code: "_Code", at: int, requests: Sequence, most: int) -> RDD:
@@ -260,8 +261,11 @@ class _WithItsCode:
 
 
 def _scan_task(code: Broadcast, pickled: bytes | None, task: int, blocks: Iterable) -> Iterator[_Part]:
-    """A task's parts for a pickled pass number and requests, by default those in the properties of its job."""
-    at, requests = pickle.loads(pickled or b64decode(TaskContext.get().getLocalProperty(_REQUESTS)))
+    """A task's parts for a pickled step, pass number and requests, by default those in the properties of its job."""
+    step, at, requests = pickle.loads(pickled or b64decode(TaskContext.get().getLocalProperty(_REQUESTS)))
+    if step is not None:
+        number, request = step
+        blocks = (code.value[number].kernel(block, request) for block in blocks)
     return code.value[at].scan(task, list(blocks), requests)
 
 

@@ -24,7 +24,7 @@ from tablelearn.sources.filesystem import exists
 
 logger = logging.getLogger(__name__)
 
-_MIN_TASK_ROWS = 50_000
+_MIN_TASK_ROWS = 16_000
 _CACHED_ROWS = 4_096
 _HISTORY = "epoch int, samples bigint, loss double, accuracy double, layers array<array<array<double>>>"
 

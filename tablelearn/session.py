@@ -1,10 +1,11 @@
 """A Spark session tuned for these jobs. Any other session works too; the settings only affect speed."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkContext
+from pyspark import RDD, SparkContext
 from pyspark.sql import SparkSession
+from pyspark.util import _load_from_socket
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -54,3 +55,18 @@ def job_property(context: SparkContext, name: str, value: str | None) -> Iterato
         yield
     finally:
         context.setLocalProperty(name, None)
+
+
+def quick_collector(context: SparkContext) -> Callable[[RDD], list]:
+    """A function like ``RDD.collect`` for thousands of short jobs, which starts them by the JVM's ``collectAsync``.
+
+    Before each job, ``collect`` searches the bytecode of two large Spark classes to check closures of Spark's own. That
+    takes about as long as a short job does, and PySpark does not offer the action that is spared it.
+    """
+    as_scala, serve = context._jvm.scala.jdk.javaapi.CollectionConverters.asScala, context._jvm.PythonRDD.serveIterator
+
+    def collect(rdd: RDD) -> list:
+        batches = as_scala(rdd._jrdd.collectAsync().get().iterator())
+        return list(_load_from_socket(serve(batches, "serve results"), rdd._jrdd_deserializer))
+
+    return collect

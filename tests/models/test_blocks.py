@@ -70,6 +70,33 @@ def test_steps_are_cached_repeated_after_a_loss_and_undone_by_a_reset(spark):
         assert cached.aggregate(total, None) == (4_950,)
 
 
+def test_a_step_that_is_not_kept_travels_with_each_request_and_builds_no_new_rdd(spark):
+    def total(block, _request):
+        return [block.sum()]
+
+    context = spark.sparkContext
+    with Blocks(spark.range(100), lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1) as cached:
+        cached.advance(np.add, 1, keep=False)
+        assert [cached.aggregate(total, None) for _ in range(2)] == [(5_050,)] * 2
+        before = context.emptyRDD().id()
+        cached.advance(np.add, 2, keep=False)
+        assert cached.aggregate(total, None) == (5_150,)
+        assert context.emptyRDD().id() == before + 1
+        assert cached.aggregate(total, bytes(2 * blocks.MAX_PROPERTY_BYTES)) == (5_150,)
+        cached.advance(np.add, 3)
+        assert cached.aggregate(total, None) == (5_250,)
+
+
+def test_a_pass_returns_large_results_and_the_errors_of_its_tasks(spark):
+    def filled(block, size):
+        return [np.full(size, len(block))]
+
+    with Blocks(spark.range(100), lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1) as cached:
+        with pytest.raises(Exception, match="negative dimensions"):
+            cached.aggregate(filled, -1)
+        assert np.array_equal(cached.aggregate(filled, 1_000_000)[0], np.full(1_000_000, 100))
+
+
 def test_an_update_writes_only_the_new_state(spark):
     with Blocks(spark.range(200_000), lambda table: (np.asarray(table["id"]), 0), ["id"], min_task_rows=1) as cached:
         folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
