@@ -39,7 +39,7 @@ from tablelearn.models.trees.gradients import (
     scores_after,
 )
 from tablelearn.models.trees.inspection import NODE_SCHEMA, feature_shares, name_splits, node_batch, number_nodes
-from tablelearn.models.trees.nodes import Nodes, heap_numbers, new_roots, portable, scramble, take_trees
+from tablelearn.models.trees.nodes import Nodes, for_predicting, heap_numbers, new_roots, scramble, take_trees
 from tablelearn.models.trees.splits import SplitRule
 from tablelearn.models.trees.training import TreeTrainer, row_seed
 from tablelearn.operators.roc import Roc
@@ -56,7 +56,7 @@ TUNABLE = ("rate", "max_depth", "l2", "min_child_weight", "l1", "min_gain")
 _LEVELS_PER_CHECKPOINT = 60
 # Light tasks add the newest rounds to the scores in every pass, until those have so many levels.
 _REPEATED_LEVELS = 20
-_MIN_TASK_ROWS = 120_000
+_MIN_TASK_ROWS = 40_000
 _MAX_BLOCK_ENTRIES = 1_000_000
 # Sums may fill this many of a double's 53 bits, but single values are never rounded below single precision.
 _SUM_BITS, _MIN_PRECISION_BITS = 50, 24
@@ -348,7 +348,7 @@ class _Booster:
         """The next round's trees and their open leaves, once the blocks have its gradients and the roots are split."""
         if self._growing is None:
             blocks, done = self._trainer.blocks, len(self._rounds)
-            newer = list(map(portable, self._rounds[self._cached_rounds :]))
+            newer = list(map(for_predicting, self._rounds[self._cached_rounds :]))
             if (done - self._stored_rounds) * np.max(self._trainer.rule.max_depth) >= _LEVELS_PER_CHECKPOINT:
                 blocks.update(partial(scores_after, newer), lambda block, scores: block._replace(scores=scores))
                 self._stored_rounds, self._cached_rounds, newer = done, done, []

@@ -1,5 +1,6 @@
 """Trees as flat arrays, and the routing of encoded rows through them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from types import SimpleNamespace
 
@@ -8,9 +9,14 @@ import numpy as np
 from tablelearn.models.persistence import saveable
 
 _FIELDS = ("tree", "depth", "seed", "sums", "left", "column", "low", "high", "gain", "widened")
+_PREDICTING_FIELDS = ("depth", "left", "column", "low", "high", "members", "value")
 _SHALLOW_DEPTH = 5
 # Moving one row down one node costs about as much as testing so many values of a whole column.
 _TESTS_PER_STEP = 10
+# Up to so many cells for each row that is routed, a table of the levels that go left beats searching for them.
+_TABLE_CELLS_PER_ROW = 32
+# Rows go down deep trees in parts that stay in the processor's cache.
+_CACHED_ROWS = 32_768
 
 
 @saveable("set of nodes")
@@ -47,6 +53,11 @@ def portable(nodes: Nodes) -> Nodes:
     return SimpleNamespace(**vars(nodes))
 
 
+def for_predicting(nodes: Nodes) -> Nodes:
+    """Like :func:`portable`, but only the arrays that it takes to find a row's leaf and its value."""
+    return SimpleNamespace(**{name: getattr(nodes, name) for name in _PREDICTING_FIELDS})
+
+
 def scramble(values: np.ndarray, salt: int | np.ndarray) -> np.ndarray:
     """Hash integers with a salt into uniform 64-bit values, by the SplitMix64 mixing function."""
     salt = np.atleast_1d(salt).astype(np.uint64) + np.uint64(1)
@@ -119,19 +130,20 @@ def member_keys(node: np.ndarray, codes: np.ndarray, first: np.ndarray, last: np
 def descend(nodes: Nodes, values: np.ndarray, row: np.ndarray, node: np.ndarray) -> np.ndarray:
     """The leaf that each ``row`` of ``values``, which has one line per column, reaches from its ``node``."""
     leaf, flat_values = node.astype(np.int64), values.ravel()
-    moving = np.flatnonzero(nodes.left[leaf] >= 0)
-    node, row = leaf[moving], row[moving]
-    while len(moving):
-        value, high = flat_values[nodes.column[node] * values.shape[1] + row], nodes.high[node]
-        goes_right = (value > high) | (value < nodes.low[node])
-        if len(nodes.members):
-            listed = np.flatnonzero(np.isnan(high))
-            wanted = node[listed] << 32 | value[listed].astype(np.int64)
-            goes_right[listed] = nodes.members.take(nodes.members.searchsorted(wanted), mode="clip") != wanted
-        leaf[moving] = node = nodes.left[node].astype(np.int64) + goes_right
-        inner = np.flatnonzero(nodes.left[node] >= 0)
-        if len(inner) < len(moving):
-            moving, node, row = moving[inner], node[inner], row[inner]
+    unsettled = np.flatnonzero(nodes.left[leaf] >= 0)
+    is_member = _membership(nodes, _TABLE_CELLS_PER_ROW * len(unsettled)) if len(nodes.members) else None
+    for moving in np.split(unsettled, range(_CACHED_ROWS, len(unsettled), _CACHED_ROWS)):
+        at, own = leaf[moving], row[moving]
+        while len(moving):
+            value, high = flat_values[nodes.column[at] * values.shape[1] + own], nodes.high[at]
+            goes_right = (value > high) | (value < nodes.low[at])
+            if is_member:
+                listed = np.flatnonzero(np.isnan(high))
+                goes_right[listed] = ~is_member(at[listed], value[listed].astype(np.int64))
+            leaf[moving] = at = nodes.left[at].astype(np.int64) + goes_right
+            inner = np.flatnonzero(nodes.left[at] >= 0)
+            if len(inner) < len(moving):
+                moving, at, own = moving[inner], at[inner], own[inner]
     return leaf
 
 
@@ -167,6 +179,26 @@ def descend_all(nodes: Nodes, values: np.ndarray, trees: int, reached: np.ndarra
     return np.array([np.broadcast_to(leaves_below(root), values.shape[1]) for root in range(trees)])
 
 
+def _membership(nodes: Nodes, max_cells: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A test of whether levels go left at nodes: by a table if that needs at most ``max_cells``, else by a search."""
+
+    def searched(node: np.ndarray, level: np.ndarray) -> np.ndarray:
+        wanted = node << 32 | level
+        return nodes.members.take(nodes.members.searchsorted(wanted), mode="clip") == wanted
+
+    if len(nodes.members) + len(nodes.left) > max_cells:
+        return searched
+    # The last cell of each node stands for all higher levels.
+    levels = nodes.members & (2**32 - 1)
+    width = levels.max() + 2
+    starts = (np.isnan(nodes.high).cumsum() - 1) * width
+    if starts[-1] + width > max_cells:
+        return searched
+    table = np.zeros(starts[-1] + width, bool)
+    table[starts[nodes.members >> 32] + levels] = True
+    return lambda node, level: table[starts[node] + np.minimum(level, width - 1)]
+
+
 def _leaf_fields(tree: np.ndarray, depth: np.ndarray, seed: np.ndarray, sums: np.ndarray) -> dict[str, np.ndarray]:
     unsplit = {"left": np.int32(-1), "column": np.int32(0), "low": 0.0, "high": 0.0, "gain": 0.0, "widened": False}
     fields = {name: np.full(len(tree), value) for name, value in unsplit.items()}
