@@ -11,6 +11,7 @@ from tablelearn.operators.joins import lookup_join
 from tablelearn.operators.ordering import number_rows
 from tablelearn.runtime import Stored, materialize, store
 from tablelearn.sources.csv_records import read_records
+from tablelearn.sources.csv_types import narrowest_types
 
 # The tokens that stand for a missing value; the first is the one that is written.
 MISSING_TOKENS = ("NA", "")
@@ -46,7 +47,7 @@ def read_csv(
 
     Args:
         types: The columns to read, by header name, with their SQL types. Without it, all columns are read and
-            their types inferred, which costs one more pass.
+            their types inferred from every value that is not missing, which costs one more pass.
         optional: Columns of ``types`` that the files may lack; they come back null.
         missing: The tokens that mean null, quoted or not.
         multi_line: Whether quoted values may hold line breaks. Such files are read in splits too, as
@@ -54,13 +55,12 @@ def read_csv(
         row_number: A column that, if the files lack it, numbers the rows from 1 in the order of files and lines.
         headers: The column that a header stands for, where it is not that column's name.
         whole_files: Read each file with line breaks in one task instead, which saves a scan where all files are small.
-            Inferring types implies it.
     """
     reader = spark.read.options(**_DIALECT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
-    fields = reader.csv(path, nullValue=missing[0], inferSchema=types is None)
+    fields, is_inferred = reader.csv(path, nullValue=missing[0]), types is None
     renamed = [column(header).alias((headers or {}).get(header, header)) for header in fields.columns]
     fields = fields.select(*renamed)
-    found, in_splits = dict(fields.dtypes), multi_line and types and not whole_files
+    found, in_splits = dict(fields.dtypes), multi_line and not whole_files
     is_keyless = row_number and row_number not in found
     types = types or found | ({row_number: "bigint"} if is_keyless else {})
     absent = [name for name in types if name not in (*found, *optional, row_number)]
@@ -82,6 +82,8 @@ def read_csv(
             return F.lit(None)
         return null_if_missing(name, missing) if found[name] == "string" else column(name)
 
+    if is_inferred:
+        types |= narrowest_types(fields.select(*[value(name).alias(name) for name in types if found[name] == "string"]))
     return fields.select(*[value(name).cast(sql_type).alias(name) for name, sql_type in types.items()])
 
 
@@ -115,6 +117,7 @@ def header_layouts(
 
     ``header_lines`` has what identifies a file and then the ``fields`` of its header. A field stands for the column
     that ``headers`` maps it to, or else for that of its own name. They are compared exactly, and others are ignored.
+    An empty field that is not mapped has the name that Spark gives it: ``_c`` and its position.
 
     Raises:
         ValueError: If a file lacks a column that is not ``optional``, or has two headers for one.
@@ -122,6 +125,8 @@ def header_layouts(
     file, wanted = header_lines.columns[0], F.lit(list(names))
     meanings = F.map_from_arrays(*(F.lit(list(side)).cast("array<string>") for side in (headers, headers.values())))
     fields = F.coalesce("fields", F.array())
+    if "" not in headers:
+        fields = F.transform(fields, lambda field, at: F.when(field != "", field).otherwise(F.concat(F.lit("_c"), at)))
     meant = F.transform(fields, lambda field: F.coalesce(F.try_element_at(meanings, field), field))
     layouts = store(
         header_lines.select(column(file), meant.alias("meant")).select(
