@@ -23,7 +23,7 @@ MADE_UP = "MadeUpForTheTest0123456789xyzXYZqwvk"
 def test_the_report_has_the_spans_of_the_plain_patterns(spark, corpus_dir, texts):
     def row(doc_id, text):
         spans = sorted(
-            (match.start(group), order, kind, match.end(group))
+            (match.start(), order, kind, match.end())
             for order, (kind, pattern, group, least) in enumerate(PLAIN_PATTERNS)
             for match in re.finditer(pattern, text)
             if len(match[group]) >= least
@@ -83,7 +83,7 @@ def test_secrets_are_found_in_every_slice_of_a_large_batch(spark):
     size = SLICE_BYTES // 8
     rows = [(number, f"{'é' * (size + number)} token={MADE_UP}" * (number % 3 > 0), None) for number in range(18)]
     docs = small_table(spark, rows, "doc_id bigint, text string, source string").coalesce(1)
-    expected = [(number, [size + number + 7] if text else []) for number, text, _ in rows]
+    expected = [(number, [size + number + 1] if text else []) for number, text, _ in rows]
     assert_same_rows(scan_secrets(docs).select("doc_id", "secrets.start"), expected)
 
 
@@ -92,4 +92,14 @@ def test_further_kinds_are_reported_only_where_they_look_live(spark, tmp_path):
     rows = [*copied, (3, f"😀 ghp_{MADE_UP[::-1]}", None, "source0", None)]
     small_table(spark, rows, DOCUMENTS.schema).write.parquet(str(tmp_path / "documents.parquet"))
     report = secret_report(spark, str(tmp_path)).select("spans", "n_live", "n_example")
-    assert_same_rows(report, [*[("assign:50:56", 0, 2)] * 3, ("github:2:42", 1, 0)])
+    assert_same_rows(report, [*[("assign:44:56", 0, 2)] * 3, ("github:2:42", 1, 0)])
+
+
+def test_an_assignment_spans_its_name_too_but_is_counted_by_its_value(spark):
+    value = "0123456789abcdef01234567"
+    rows = [(1, f"😀 Token = '{value}' passwd=short", "ann"), (2, f"apikey:{value}", "bo")]
+    scanned = scan_secrets(small_table(spark, rows, "doc_id bigint, text string, source string")).collect()
+    assert {row.doc_id: [(one.kind, one.start, one.end, one.owners) for one in row.secrets] for row in scanned} == {
+        1: [("assign", 2, 35, 2), ("hex", 11, 35, 2)],
+        2: [("assign", 0, 31, 2), ("hex", 7, 31, 2)],
+    }
