@@ -120,3 +120,14 @@ def test_a_kernel_that_is_a_method_is_broadcast_once(spark):
 def test_training_on_nothing_fails_clearly(spark):
     with pytest.raises(ValueError, match="no rows"):
         Blocks(spark.range(0), list, ["id"], min_task_rows=1)
+
+
+def test_a_pass_leaves_no_shuffle_behind(spark):
+    def shuffles():
+        known = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+        return set(known.keys().mkString(" ").split())
+
+    with Blocks(spark.range(100), lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1) as cached:
+        before = shuffles()
+        assert cached.aggregate_each(lambda block, n: [len(block) * n], [2], add_up, lambda sums, n: sums) == [(200,)]
+        assert shuffles() <= before

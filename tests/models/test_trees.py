@@ -1,5 +1,6 @@
 """Trees are compared with plain greedy growth over dense matrices."""
 
+import io
 import json
 from dataclasses import replace
 from itertools import combinations
@@ -222,6 +223,15 @@ def test_a_forest_does_not_depend_on_how_the_work_is_divided(rows, space, grown,
         assert_same_rows(divided.permutation_importance(rows, "id", "won"), expected)
 
 
+def test_groves_are_stored_in_a_few_bytes_a_node_and_uncompressed_ones_still_load(spark):
+    noise = spark.range(4_000).withColumn("won", F.xxhash64("id") > 0)
+    (stand,) = fit_forest(noise, "id", "won", FeatureSpace.fit(noise, TreeFeatures(["id"])), FOREST).stands
+    loaded = [groves.load_nodes(row.nodes).nodes for row in stand.groves.rows.collect()]
+    assert stand.groves.size_bytes < 15 * sum(len(nodes.left) for nodes in loaded)
+    np.savez(plain := io.BytesIO(), **vars(loaded[0]))
+    np.testing.assert_equal(vars(groves.load_nodes(plain.getvalue()).nodes), vars(loaded[0]))
+
+
 def test_a_saved_forest_predicts_the_same(spark, rows, grown, tmp_path):
     save_model(spark, grown, str(tmp_path))
     assert frame(load_model(spark, str(tmp_path)).predict(rows), "id").equals(frame(grown.predict(rows), "id"))
