@@ -12,7 +12,7 @@ from tablelearn.models import blocks
 from tablelearn.models.trees import boosting
 from tablelearn.models.trees.boosting import SQUARED, BoostingSettings, fit_boosted
 from tablelearn.models.trees.features import MISSING, ORDERED, FeatureSpace, Layout, TreeFeatures
-from tablelearn.models.trees.hulls import between_corners, end_to_end, value_cells
+from tablelearn.models.trees.hulls import between_corners, end_to_end, outer_cells, value_cells
 from tablelearn.models.trees.splits import SplitRule
 from tablelearn.models.trees.thresholds import Borders
 
@@ -59,6 +59,18 @@ def test_few_cells_are_left_of_many_values_even_if_all_are_corners():
     assert smooth.sums.sum(axis=1).tolist() == [values.sum(), len(values)]
 
 
+@pytest.mark.parametrize("min_child_weight", [1, 50, 10**6])
+def test_thinning_out_the_borders_first_leaves_the_same_corners(min_child_weight):
+    random, size = np.random.default_rng(3), 20_000
+    values = np.sort(np.where(random.random(size) < 0.1, MISSING, random.integers(0, 9_000, size)))
+    leaf, sums = random.choice([0, 1, 3], size), random.integers([[-9], [1]], [[10], [4]], (2, size)).astype(float)
+    leaf[5_000] = 4
+    every, layout = cells_of(values, leaf, sums), layout_of(values, size)
+    outer = outer_cells(0, values, (leaf, np.arange(size), sums), min_child_weight)
+    assert (len(outer.leaf) < len(every.leaf) / 5) == (min_child_weight < size)
+    np.testing.assert_equal(*(tuple(between_corners(cells, min_child_weight, layout)) for cells in (outer, every)))
+
+
 def test_a_range_without_entries_has_no_cells():
     values, nothing = np.arange(3.0), np.empty(0, int)
     cells = between_corners(value_cells(0, values, (nothing, nothing, np.empty((2, 0)))), 1, layout_of(values, 2))

@@ -159,6 +159,20 @@ def test_every_node_draws_exactly_its_candidates_and_all_features_equally_often(
     assert np.bincount(code)[1:] / 3_000 == pytest.approx(candidates / features, abs=0.04)
 
 
+def test_bundled_columns_and_rows_set_aside_change_no_tree(spark, monkeypatch):
+    places = ["id % 400 AS city", "id % 20 AS region", "id % 4 AS country", "int(id % 3 + 1) AS fold"]
+    rows = spark.range(4_000).selectExpr("id", *places, "pmod(xxhash64(id), 9) + pmod(xxhash64(id % 20), 9) AS y")
+    space = FeatureSpace.fit(rows, TreeFeatures(indicators={name: name for name in ("country", "region", "city")}))
+    settings = BoostingSettings(SQUARED, rounds=3, rate=0.5, max_depth=2, row_sample=0.8)
+    monkeypatch.setattr(training, "PATTERNS_PER_COMBINATION", 10**6)
+    expected = fit_boosted(rows, "id", "y", space, settings, folds=3)
+    monkeypatch.setattr(training, "PATTERNS_PER_COMBINATION", 1)
+    monkeypatch.setattr(training, "MIN_CACHED_ENTRIES", 0)
+    monkeypatch.setattr(boosting, "_LEVELS_PER_CHECKPOINT", 4)
+    found = fit_boosted(rows, "id", "y", space, settings, folds=3)
+    np.testing.assert_equal(list(map(vars, found.rounds)), list(map(vars, expected.rounds)))
+
+
 def test_boosting_on_noise_stops_after_its_patience(rows, space):
     settings = BoostingSettings(SQUARED, rounds=50, rate=1.0, max_depth=1)
     noise = F.xxhash64("id") / 2.0**63
