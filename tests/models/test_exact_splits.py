@@ -170,3 +170,16 @@ def test_a_grid_packs_its_rows_once_and_gives_the_models_of_separate_fits(rows):
         assert curve == pytest.approx(np.reshape([pairwise_auc(own.p, own.won) for _, own in staged], (2, 3)).mean(1))
     with pytest.raises(ValueError, match="agree in their row_sample"):
         fit_boosted_grid(rows, "id", "won", space, [first, replace(first, row_sample=1.0)], folds=3)
+
+
+def test_roc_areas_are_exact_across_checkpoints_without_scoring_the_packed_rows_again(rows, monkeypatch):
+    monkeypatch.setattr(training, "MIN_CACHED_ENTRIES", 0)
+    monkeypatch.setattr(boosting, "_LEVELS_PER_CHECKPOINT", 4)
+    space = FeatureSpace.fit(rows, TreeFeatures(COLUMNS, max_bins=SIZE))
+    chosen = BoostingSettings(LOGISTIC, rounds=3, rate=0.5, max_depth=2, row_sample=0.8)
+    with patch.object(Blocks, "to_rows", side_effect=AssertionError):
+        model, curve = boosting.fit_boosted_early_stopping(rows, "id", "won", space, chosen, 3, 3, boosting.AUC)
+    staged = frame(model.stages_out_of_fold(rows, "p")).groupby(["round_no", "fold"])
+    expected = np.reshape([pairwise_auc(own.p, own.won) for _, own in staged], (-1, 3)).mean(axis=1)
+    assert len(expected) > 1
+    assert frame(curve, "round_no").cv_auc[: len(expected)].tolist() == pytest.approx(expected, abs=1e-12)
