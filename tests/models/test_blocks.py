@@ -8,6 +8,7 @@ import pytest
 
 from tablelearn.models import blocks
 from tablelearn.models.blocks import Blocks, add_up
+from tablelearn.session import session_setting
 
 
 @pytest.mark.parametrize("fan_in", [32, 2])
@@ -131,3 +132,15 @@ def test_a_pass_leaves_no_shuffle_behind(spark):
         before = shuffles()
         assert cached.aggregate_each(lambda block, n: [len(block) * n], [2], add_up, lambda sums, n: sums) == [(200,)]
         assert shuffles() <= before
+
+
+def test_a_task_reads_its_blocks_one_at_a_time_and_merges_as_it_goes(spark):
+    def counted(results, _request):
+        seen, widest = zip(*results)
+        return [sum(seen), max(len(results), *widest)]
+
+    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "10"):
+        cached = Blocks(spark.range(320), len, ["id"], min_task_rows=1_000, block_rows=10)
+    with cached:
+        assert cached.tasks == 2
+        assert cached.aggregate(lambda block, _request: [block, 0], None, counted) == (320, 3)
