@@ -2,9 +2,12 @@
 
 Vectors are sorted by the signs of random projections, which tends to put near ones next to each other (Charikar,
 2002), and cut into blocks of equal size that are searched exactly. Equal blocks mean that no cluster or set of
-copies can overload a task. That gives a first graph, which ``neighbour_join`` improves by comparing the neighbours of
-each vector with each other. Both kinds of sweep go on until the exact neighbours of a set of probe vectors show, beyond
-the error of that sample, that enough of the true neighbours have been found and that the others are nearly as close.
+copies can overload a task. That gives a first graph. If it is good, ``neighbour_join`` improves it a few times by
+comparing the neighbours of each vector with each other. A poor one would take ever more such joins, each of which moves
+every vector dozens of times, so ``neighbour_cells`` searches an index for whatever is still missing.
+
+The sweeps go on until the exact neighbours of a set of probe vectors show, beyond the error of that sample, that enough
+of the true neighbours have been found and that the others are nearly as close.
 """
 
 import math
@@ -17,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tablelearn.functions.columns import column, is_among
 from tablelearn.models.arrays import even_lists, lists_to_matrix
+from tablelearn.models.neighbour_cells import NEIGHBOURS, CellIndex
 from tablelearn.models.neighbour_join import neighbours_of_neighbours
 from tablelearn.models.newton import NotConvergedError
 from tablelearn.operators.ordering import first_rows, number_rows
@@ -31,8 +35,8 @@ _ORDERS_PER_SWEEP = 6
 _SIGNATURE_BITS = 62
 # The graph keeps more neighbours than are wanted, since the join finds little along few edges.
 _KEPT_PER_WANTED = 3
-_JOINS_PER_PROJECTION = 3
-_NEIGHBOURS = "id bigint, neighbours array<struct<distance double, neighbour_id bigint, label int>>"
+_MAX_JOINS = 3
+_MIN_RECALL_FOR_JOINS = 0.6
 
 
 def approximate_neighbours(
@@ -62,23 +66,28 @@ def approximate_neighbours(
     """
     typed = rows.select(column(key).cast("bigint"), column(vector), column(label).cast("int"))
     vectors, total, *_ = store(typed.toDF("id", "vector", "label"))
-    found = rows.sparkSession.createDataFrame([], _NEIGHBOURS)
+    found = rows.sparkSession.createDataFrame([], NEIGHBOURS)
     if total > 1:
         probes = vectors.orderBy(*random_order("id", seed)).limit(_PROBES).toArrow()
-        exact, kept = _exact_distances(vectors, probes, k), _KEPT_PER_WANTED * k
-        centre = np.median(lists_to_matrix(probes["vector"]), axis=0)
+        (exact, exact_ids), kept = _exact_neighbours(vectors, probes, k), _KEPT_PER_WANTED * k
+        probed, recall, index, visits = lists_to_matrix(probes["vector"]), 0.0, None, 0
         for sweep in range(max_sweeps):
-            if sweep % (1 + _JOINS_PER_PROJECTION):
+            if not sweep:
+                candidates = _sweep(vectors, total, np.median(probed, axis=0), kept, np.random.default_rng([seed, 0]))
+            elif index is None and sweep <= _MAX_JOINS and np.mean(recall) >= _MIN_RECALL_FOR_JOINS:
                 candidates = neighbours_of_neighbours(vectors, found, total, kept)
             else:
-                candidates = _sweep(vectors, total, centre, kept, np.random.default_rng([seed, sweep]))
+                index = index or CellIndex.fit(vectors, total, seed)
+                # It aims beyond the recall that is wanted, since the same probes set the aim and judge the outcome.
+                visits = 2 * visits or index.visits_needed(probed, exact_ids, (1 + min_recall) / 2)
+                candidates = index.search(found, visits, k)
             merged = F.sort_array(F.array_distinct(F.flatten(F.collect_list("neighbours"))))
             candidates = candidates.unionByName(found) if sweep else candidates
             found = materialize(candidates.groupBy("id").agg(F.slice(merged, 1, kept).alias("neighbours")))
             reached = _found_distances(found, probes, k)
             excess = reached.sum(axis=1) - (1 + max_excess) * exact.sum(axis=1)
-            shortfall = min_recall - (reached <= exact[:, -1:]).mean(axis=1)
-            if _surely_within(excess, total) and _surely_within(shortfall, total):
+            recall = (reached <= exact[:, -1:]).mean(axis=1)
+            if _surely_within(excess, total) and _surely_within(min_recall - recall, total):
                 break
         else:
             raise NotConvergedError(f"{max_sweeps} sweeps found too few true neighbours, or left them too far away.")
@@ -127,7 +136,7 @@ def _sweep(vectors: DataFrame, total: int, centre: np.ndarray, k: int, random: n
     placed = placed.select("id", F.expr(f"cast(position - 1 as decimal(19,0)) * {blocks} div {total}").alias("block"))
     tasks = task_count(vectors.sparkSession, _ORDERS_PER_SWEEP * blocks)
     spread = vectors.join(placed, "id").repartition(tasks, "block")
-    return spread.groupBy("block").applyInArrow(search_block, _NEIGHBOURS)
+    return spread.groupBy("block").applyInArrow(search_block, NEIGHBOURS)
 
 
 def _surely_within(excess: np.ndarray, total: int) -> bool:
@@ -143,17 +152,19 @@ def _found_distances(found: DataFrame, probes: pa.Table, k: int) -> np.ndarray:
     return np.array([distances[probe][:k] for probe in ids])
 
 
-def _exact_distances(vectors: DataFrame, probes: pa.Table, k: int) -> np.ndarray:
-    """The ascending distances from each probe to its true nearest neighbours, in one scan."""
+def _exact_neighbours(vectors: DataFrame, probes: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending distances from each probe to its true nearest neighbours, and their ids, in one scan."""
 
     def nearest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, distance = _nearest(probes, batch, min(k, len(batch)))
-            yield pa.record_batch({"probe": np.indices(distance.shape)[0].ravel(), "distance": distance.ravel()})
-
-    distances = vectors.mapInArrow(nearest_per_batch, "probe bigint, distance double")
-    nearest = first_rows(distances.filter(F.col("distance") < math.inf), ["distance"], k, "place", by=["probe"])
-    return np.array([row.distance for row in sorted(nearest.collect())]).reshape(len(probes), -1)
+            position, distance = _nearest(probes, batch, min(k, len(batch)))
+            fields = [np.indices(distance.shape)[0], distance, np.asarray(batch["id"])[position]]
+            yield pa.record_batch([field.ravel() for field in fields], ["probe", "distance", "id"])
+
+    distances = vectors.mapInArrow(nearest_per_batch, "probe bigint, distance double, id bigint")
+    nearest = first_rows(distances.filter(F.col("distance") < math.inf), ["distance", "id"], k, "place", by=["probe"])
+    _, distance, ids, _ = zip(*sorted(nearest.collect()))
+    return np.reshape(distance, (len(probes), -1)), np.reshape(ids, (len(probes), -1))
 
 
 def _nearest(queries: pa.Table, others: pa.Table | pa.RecordBatch, k: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,8 @@
 import numpy as np
 import pytest
 
+from tablelearn.models import approximate_neighbours as approximate
+from tablelearn.models import neighbour_cells
 from tablelearn.models.approximate_neighbours import approximate_neighbours
 from tablelearn.models.newton import NotConvergedError
 from tablelearn.plans import embeddings
@@ -47,3 +49,19 @@ def test_joins_of_neighbours_bring_the_recall_that_one_sweep_lacks_even_beside_a
     found = frame(neighbours.filter("id % 100 = 0"))
     tenth = np.sort(np.linalg.norm(vectors[::100, None] - vectors, axis=2))[:, 10]
     assert (found.distance <= tenth[found.id // 100] + 1e-9).mean() >= 0.97
+
+
+def test_one_search_of_the_index_completes_a_poor_graph_even_if_a_crowd_fills_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(approximate, "MAX_BLOCK_VECTORS", 1)
+    monkeypatch.setattr(neighbour_cells, "MAX_SHARD_VECTORS", 500)
+    vectors = np.random.default_rng(3).normal(size=(6_000, 48))
+    vectors[1::8] = 5 + 1e-3 * vectors[1::8]
+    vectors[2::50] = -5
+    rows = small_table(spark, [(at, vector, 0) for at, vector in enumerate(vectors)], "id int, v array<double>, y int")
+    found = frame(approximate_neighbours(rows, "id", "v", "y", k=5, max_sweeps=2))
+    assert len(found) == len(found.drop_duplicates(["id", "neighbour_id"])) == 5 * len(vectors)
+    assert (found.id != found.neighbour_id).all()
+    np.testing.assert_allclose(found.distance, np.linalg.norm(vectors[found.id] - vectors[found.neighbour_id], axis=1))
+    fifth = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[::13]])
+    checked = found[found.id % 13 == 0]
+    assert (checked.distance <= fifth[checked.id // 13] + 1e-9).mean() >= 0.9
