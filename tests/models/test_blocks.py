@@ -1,3 +1,4 @@
+import pickle
 from functools import partial
 from pathlib import Path
 from unittest.mock import patch
@@ -144,3 +145,17 @@ def test_a_task_reads_its_blocks_one_at_a_time_and_merges_as_it_goes(spark):
     with cached:
         assert cached.tasks == 2
         assert cached.aggregate(lambda block, _request: [block, 0], None, counted) == (320, 3)
+
+
+def test_several_waves_of_tasks_send_the_driver_one_compressed_result(spark, monkeypatch):
+    received = []
+
+    def collect(parts):
+        received.extend(parts.collect())
+        return received
+
+    monkeypatch.setattr(blocks, "quick_collector", lambda context: collect)
+    with Blocks(spark.range(100), len, ["id"], min_task_rows=1, block_rows=1) as cached:
+        assert cached.tasks > spark.sparkContext.defaultParallelism
+        (total,) = cached.aggregate(lambda block, size: [np.full(size, block)], 100_000)
+    assert (total == 100).all() and len(received) == 1 and len(pickle.dumps(received)) < total.nbytes / 10
