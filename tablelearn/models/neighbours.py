@@ -29,6 +29,9 @@ from tablelearn.operators.joins import lookup_join, sliced_cogroup
 from tablelearn.runtime import materialize, store
 
 MAX_TILE_POINTS = 50_000
+# About the most pairs of a query and a neighbour that one task adds up and sorts.
+MAX_TASK_NEIGHBOURS = 1_000_000
+_HASH = "_query_hash"
 _MIN_TILE_POINTS = 200
 _SAMPLE_PER_TILE = 64
 _MAX_SAMPLE = 4_000_000
@@ -46,12 +49,14 @@ class NeighbourVotes:
     Attributes:
         outcomes: The features and ``fold`` of a query, with ``predicted``, ``votes`` and ``voters`` as they are
             for each k from ``first_k`` to ``last_k``.
+        queries: The number of distinct queries.
     """
 
     outcomes: DataFrame
     features: Sequence[str]
     label: str
     max_k: int
+    queries: int = 0
 
     @classmethod
     def search(cls, train: DataFrame, queries: DataFrame, features: Sequence[str], label: str, max_k: int) -> Self:
@@ -63,9 +68,10 @@ class NeighbourVotes:
         counted = store(train.groupBy(*position, "fold", column(label).alias("label")).count())
         classes = class_labels(counted.rows, "label")
         points = counted.rows.withColumn("label", ordinal_code("label", classes, start=0))
-        found = _find_neighbours(points, counted.size, queries.select(*position, "fold").distinct(), axes, max_k)
-        outcomes = _count_votes(found, [*axes, "fold"], classes, max_k).withColumnsRenamed(dict(zip(axes, features)))
-        return cls(materialize(outcomes), features, label, max_k)
+        asked = queries.select(*position, "fold").distinct()
+        found, size = _find_neighbours(points, counted.size, asked, axes, max_k)
+        outcomes = _count_votes(found, [*axes, "fold"], size, classes, max_k)
+        return cls(materialize(outcomes.withColumnsRenamed(dict(zip(axes, features)))), features, label, max_k, size)
 
     def classify(self, rows: DataFrame, k: int) -> DataFrame:
         """Add ``predicted``, its ``votes`` and the number of ``voters`` to rows that were among the queries."""
@@ -78,8 +84,14 @@ class NeighbourVotes:
         """For every k, how many labelled rows of each fold are predicted rightly."""
         keys = [*self.features, "fold"]
         truths = rows.groupBy(*columns(keys), column(self.label).alias("predicted")).count()
+        outcomes = self.outcomes.drop("votes", "voters")
+        both = outcomes.unionByName(truths, allowMissingColumns=True).dropna(subset=["fold", "predicted"])
+        # A join would shuffle both sides into the session's fixed number of partitions, however many rows they have.
+        agreeing = Window.partitionBy(_HASH, *columns(keys), "predicted")
         hits = (
-            truths.join(self.outcomes, [*keys, "predicted"])
+            _dealt_by_query(both, keys, self.queries * self.max_k)
+            .withColumn("count", F.sum("count").over(agreeing))
+            .dropna(subset=["count", "first_k"])
             .select("fold", "count", F.explode(F.sequence("first_k", "last_k")).alias("k"))
             .groupBy("k", "fold")
             .sum("count")
@@ -89,8 +101,13 @@ class NeighbourVotes:
         return {k: [FoldCount(fold, size, correct[k, fold]) for fold, size in sizes] for k in range(1, self.max_k + 1)}
 
 
-def _find_neighbours(points: DataFrame, total: int, queries: DataFrame, axes: Sequence[str], k: int) -> DataFrame:
-    """One row per query and searched tile, with the distances, labels and counts of the nearest points there."""
+def _find_neighbours(
+    points: DataFrame, total: int, queries: DataFrame, axes: Sequence[str], k: int
+) -> tuple[DataFrame, int]:
+    """One row per query and searched tile, with the distances, labels and counts of the nearest points there.
+
+    Also returns the number of queries.
+    """
     cores = points.sparkSession.sparkContext.defaultParallelism
     tile_points = min(MAX_TILE_POINTS, max(_MIN_TILE_POINTS, 8 * k, total // cores))
     # The sample only places the borders between tiles; results are exact wherever they lie.
@@ -120,23 +137,32 @@ def _find_neighbours(points: DataFrame, total: int, queries: DataFrame, axes: Se
         paired = sliced_cogroup(probes, index, "tile", F.lit(1), 2 * tile_points, tiling.size)
         return paired.applyInArrow(search_tile, "".join(f"{axis} double, " for axis in axes) + f"fold int, {_FOUND}")
 
-    placed = materialize(queries.withColumns({"tile": home_tile(F.struct(*axes)), "radius": F.lit(math.inf)}))
-    at_home = materialize(search(placed))
-    return at_home.unionByName(search(at_home.select(*axes, "fold", "radius", F.explode("other_tiles").alias("tile"))))
+    placed = store(queries.withColumns({"tile": home_tile(F.struct(*axes)), "radius": F.lit(math.inf)}))
+    at_home = materialize(search(placed.rows))
+    elsewhere = search(at_home.select(*axes, "fold", "radius", F.explode("other_tiles").alias("tile")))
+    return at_home.unionByName(elsewhere), placed.size
+
+
+def _dealt_by_query(rows: DataFrame, query: Sequence[str], neighbours: int) -> DataFrame:
+    """The rows with a ``_HASH`` of their query, by which they are dealt over as many tasks as the ``neighbours`` need.
+
+    A window that includes the hash keeps those tasks. One on doubles alone shuffles again, as Spark normalises them.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(neighbours / MAX_TASK_NEIGHBOURS))
+    return rows.withColumn(_HASH, F.xxhash64(*columns(query))).repartition(tasks, _HASH)
 
 
-def _count_votes(found: DataFrame, query: Sequence[str], classes: Sequence[str], max_k: int) -> DataFrame:
+def _count_votes(found: DataFrame, query: Sequence[str], queries: int, classes: Sequence[str], max_k: int) -> DataFrame:
     """Walk outwards over the rings of equal distance around each query, keeping a running count per class."""
     names = [f"_votes_{number}" for number in range(max(len(classes), 1))]
     per_class = [F.sum(F.when(F.col("label") == at, F.col("count")).otherwise(0)) for at in range(len(names))]
     rings = (
-        found.select(*query, "distance", "label", "count")
-        .repartition(*query)
-        .select(*query, F.inline(F.arrays_zip("distance", "label", "count")))
-        .groupBy(*query, "distance")
+        _dealt_by_query(found.select(*query, "distance", "label", "count"), query, queries * max_k)
+        .select(_HASH, *query, F.inline(F.arrays_zip("distance", "label", "count")))
+        .groupBy(_HASH, *query, "distance")
         .agg(F.sum("count").alias("ring"), *[votes.alias(name) for votes, name in zip(per_class, names)])
     )
-    outwards = Window.partitionBy(*query).orderBy("distance")
+    outwards = Window.partitionBy(_HASH, *query).orderBy("distance")
     so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = rings.withColumns(
         {name: F.sum(name).over(so_far) for name in names}

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from tablelearn.models import neighbours
 from tablelearn.models.approximate_neighbours import approximate_neighbours
 from tablelearn.models.neighbours import NeighbourVotes
 from tablelearn.models.tiling import Tiling
@@ -44,6 +45,16 @@ def test_with_fewer_rows_than_k_all_vote(spark, train, expected):
     assert_same_rows(votes.classify(query, 5).select("predicted", "votes", "voters"), [expected])
 
 
+def test_votes_are_counted_in_as_many_tasks_as_the_neighbours_need(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_TASK_NEIGHBOURS", 100)
+    # Pairs of close points in different folds. Every third pair disagrees about its label.
+    listed = [(at // 2 + at % 2 / 8, 0.0, "b" if at % 6 == 0 else "a", 1 + at % 2) for at in range(300)]
+    train = small_table(spark, listed, SCHEMA)
+    votes = NeighbourVotes.search(train, train, ["x", "y"], "label", max_k=3)
+    assert votes.outcomes.rdd.getNumPartitions() == 9
+    assert votes.cross_validate(train)[1] == [(1, 150, 100), (2, 150, 100)]
+
+
 def test_tiles_stay_small_when_most_points_share_a_coordinate():
     points = np.random.default_rng(5).random((5_000, 2)) * [1, 1e-6]
     points[:4_500, 0] = 0
