@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablelearn.functions.columns import ColumnOrName, column, columns
 from tablelearn.functions.numeric import all_finite, logistic, mean_outer_product, weighted_sum
 from tablelearn.models.arrays import narrowed, to_matrix
-from tablelearn.models.blocks import Blocks, add_up
+from tablelearn.models.blocks import BLOCK_ROWS, Blocks, add_up
 from tablelearn.models.network_queries import QueryPasses
 from tablelearn.models.persistence import saveable
 from tablelearn.operators.probabilities import softmax
@@ -25,6 +25,8 @@ from tablelearn.sources.filesystem import exists
 logger = logging.getLogger(__name__)
 
 _MIN_TASK_ROWS = 16_000
+# Rows of few inputs are so little work that blocks of the usual length would spend a pass on starting tasks.
+_BLOCK_VALUES = 1_500_000
 _CACHED_ROWS = 4_096
 _HISTORY = "epoch int, samples bigint, loss double, accuracy double, layers array<array<array<double>>>"
 
@@ -130,7 +132,8 @@ class BlockPasses:
             fields = np.ascontiguousarray(to_matrix(table, inputs).T), table[unit], table[copies]
             return [narrowed(np.asarray(field)) for field in fields]
 
-        self._blocks = Blocks(counted, pack, [*inputs, unit], _MIN_TASK_ROWS)
+        block_rows = max(BLOCK_ROWS, _BLOCK_VALUES // len(counted.columns))
+        self._blocks = Blocks(counted, pack, [*inputs, unit], _MIN_TASK_ROWS, block_rows)
 
     def release(self) -> None:
         """Free the executors' memory."""

@@ -6,7 +6,7 @@ from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tablelearn.models.network import Network, NetworkTrainer
+from tablelearn.models.network import BlockPasses, Network, NetworkTrainer
 from tablelearn.runtime import small_table
 from tests.support import assert_same_rows, executed_plans, frame
 
@@ -87,3 +87,9 @@ def test_progress_on_other_rows_is_not_resumed(rows, trainer, tmp_path):
     with NetworkTrainer(rows.filter("id < 9"), ["a", "b"], "unit") as other:
         _, history = other.train(START, 2, 0.1, str(tmp_path))
     assert frame(history).samples.tolist() == [9, 9, 9]
+
+
+def test_millions_of_narrow_rows_take_one_wave_of_tasks(spark):
+    passes = BlockPasses(spark.range(4_000_000).selectExpr("id", "0 AS unit", "1 AS copies"))
+    passes.release()
+    assert passes._blocks.tasks == spark.sparkContext.defaultParallelism
