@@ -1,11 +1,15 @@
 """Growing and asking trees does no work that cannot change the result."""
 
+from unittest.mock import patch
+
 import numpy as np
 
 from tablelearn.models.trees import boosting
-from tablelearn.models.trees.features import FeatureSpace, TreeFeatures
+from tablelearn.models.trees.features import INDICATORS, FeatureSpace, Layout, TreeFeatures
+from tablelearn.models.trees.frontier import Frontier
 from tablelearn.models.trees.gradients import SQUARED, add_rounds
 from tablelearn.models.trees.nodes import new_roots
+from tablelearn.models.trees.splits import SplitRule
 from tests.support import assert_same_rows
 
 
@@ -23,3 +27,14 @@ def test_a_held_out_row_goes_only_down_the_trees_of_its_own_fold(spark, monkeypa
     predicted = model.predict_out_of_fold(rows, "p").select("id", "p")
     assert_same_rows(predicted, [(at, 12.0 * (at % 3 + 1)) for at in range(30)])
     assert descents.value == 30 * 2
+
+
+def test_large_leaves_draw_each_indicator_once_and_get_what_small_ones_get():
+    layout, rule = Layout([INDICATORS] * 2, [5, 9], []), SplitRule(candidates=4, bagging=True)
+    frontier = Frontier(new_roots(3, seed=1, sums=2), np.arange(3), layout, rule)
+    codes, (position, row) = np.array([np.arange(9) % 5, np.arange(9)]), np.indices((3, 9)).reshape(2, -1)[:, 1:]
+    ((keys, sums),) = frontier.histograms(codes, row, position, np.ones((2, 26)), [1])
+    with patch.object(frontier, "_rank", wraps=frontier._rank) as rank:
+        found = frontier.histograms(codes, row.repeat(50), position.repeat(50), np.ones((2, 26 * 50)), [1])
+    np.testing.assert_equal(found, [(keys, 50 * sums)])
+    assert len(keys) and [call.args[1].size for call in rank.call_args_list] == [9]
