@@ -38,3 +38,14 @@ def test_large_leaves_draw_each_indicator_once_and_get_what_small_ones_get():
         found = frontier.histograms(codes, row.repeat(50), position.repeat(50), np.ones((2, 26 * 50)), [1])
     np.testing.assert_equal(found, [(keys, 50 * sums)])
     assert len(keys) and [call.args[1].size for call in rank.call_args_list] == [9]
+
+
+def test_ties_are_broken_only_among_the_indicators_with_the_highest_gain():
+    nodes, sums = new_roots(1, seed=1, sums=2), np.array([np.arange(100.0) % 7, np.ones(100)])
+    sums[0, [0, 40, 60, 99]] = 90, 50, 50, 70
+    nodes.sums[0] = sums.sum(axis=1)
+    frontier = Frontier(nodes, np.arange(1), Layout([INDICATORS], [100], []), SplitRule())
+    with patch.object(frontier, "_winners", wraps=frontier._winners) as winners:
+        kept = frontier.prune(0, (np.arange(100), sums), unfinished=(1, 99))
+    np.testing.assert_equal(kept, (np.array([1, 40, 99]), sums[:, [1, 40, 99]]))
+    assert len(winners.call_args.args[0]) == 2
