@@ -3,13 +3,15 @@
 from unittest.mock import patch
 
 import numpy as np
+import pytest
 
+from tablelearn.models.arrays import runs_of_equal_keys
 from tablelearn.models.trees import boosting
 from tablelearn.models.trees.features import INDICATORS, FeatureSpace, Layout, TreeFeatures
 from tablelearn.models.trees.frontier import Frontier
 from tablelearn.models.trees.gradients import SQUARED, add_rounds
 from tablelearn.models.trees.nodes import new_roots
-from tablelearn.models.trees.splits import SplitRule
+from tablelearn.models.trees.splits import SplitRule, add_by_key
 from tests.support import assert_same_rows
 
 
@@ -49,3 +51,20 @@ def test_ties_are_broken_only_among_the_indicators_with_the_highest_gain():
         kept = frontier.prune(0, (np.arange(100), sums), unfinished=(1, 99))
     np.testing.assert_equal(kept, (np.array([1, 40, 99]), sums[:, [1, 40, 99]]))
     assert len(winners.call_args.args[0]) == 2
+
+
+@pytest.mark.parametrize("size", [0, 1, 1_000])
+@pytest.mark.parametrize("step", [1, 2**47, 2**48, 2**57])
+def test_runs_of_keys_are_those_of_a_stable_sort_whatever_their_size(size, step):
+    keys = np.random.default_rng(1).integers(-63, 64, size) * step
+    expected = np.argsort(keys, kind="stable"), *np.unique(keys, return_counts=True)
+    np.testing.assert_equal(runs_of_equal_keys(keys), expected)
+
+
+def test_sparse_histograms_are_added_up_in_row_order_without_an_indirect_sort():
+    random = np.random.default_rng(2)
+    keys, sums = random.integers(0, 50, 1_000) * 10**6, random.random((2, 1_000))
+    occupied, cell = np.unique(keys, return_inverse=True)
+    with patch.multiple(np, unique=None, argsort=None):
+        found = add_by_key(keys, sums)
+    np.testing.assert_equal(found, (occupied, np.array([np.bincount(cell, line) for line in sums])))
