@@ -68,3 +68,13 @@ def test_sparse_histograms_are_added_up_in_row_order_without_an_indirect_sort():
     with patch.multiple(np, unique=None, argsort=None):
         found = add_by_key(keys, sums)
     np.testing.assert_equal(found, (occupied, np.array([np.bincount(cell, line) for line in sums])))
+
+
+def test_no_features_are_drawn_where_all_are_used():
+    nodes, sums = new_roots(1, seed=1, sums=2), np.array([[0.0, 9.0, 1.0], [1.0, 1.0, 1.0]])
+    nodes.sums[0] = sums.sum(axis=1)
+    with patch("tablelearn.models.trees.frontier.scramble", None):
+        frontier = Frontier(nodes, np.arange(1), Layout([INDICATORS], [4], []), SplitRule())
+        histograms = frontier.histograms(np.array([[1, 2, 3]]), np.arange(3), np.zeros(3, int), sums)
+        frontier.split(frontier.shortlist(histograms))
+    assert (nodes.low[0], nodes.high[0]) == (2, 2)
