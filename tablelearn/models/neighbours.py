@@ -14,12 +14,13 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelearn.functions.categories import ordinal_code
 from tablelearn.functions.columns import column, columns
-from tablelearn.functions.numeric import all_finite, argmax_label
+from tablelearn.functions.numeric import all_finite
 from tablelearn.models.arrays import grouped_lists, to_matrix
 from tablelearn.models.persistence import saveable
 from tablelearn.models.selection import FoldCount
@@ -31,11 +32,14 @@ from tablelearn.runtime import materialize, store
 MAX_TILE_POINTS = 50_000
 # About the most pairs of a query and a neighbour that one task adds up and sorts.
 MAX_TASK_NEIGHBOURS = 1_000_000
+# A task counts its votes in so many groups of queries, and holds one at a time.
+_GROUPS_PER_TASK = 8
 _HASH = "_query_hash"
 _MIN_TILE_POINTS = 200
 _SAMPLE_PER_TILE = 64
 _MAX_SAMPLE = 4_000_000
 _FOUND = "radius double, other_tiles array<int>, distance array<double>, label array<int>, count array<bigint>"
+_OUTCOME = "first_k int, last_k int, predicted int, votes bigint, voters bigint"
 
 
 @saveable("neighbour vote")
@@ -87,9 +91,11 @@ class NeighbourVotes:
         outcomes = self.outcomes.drop("votes", "voters")
         both = outcomes.unionByName(truths, allowMissingColumns=True).dropna(subset=["fold", "predicted"])
         # A join would shuffle both sides into the session's fixed number of partitions, however many rows they have.
+        # The hash keeps the window in these tasks. One on doubles alone shuffles again, as Spark normalises them.
         agreeing = Window.partitionBy(_HASH, *columns(keys), "predicted")
         hits = (
-            _dealt_by_query(both, keys, self.queries * self.max_k)
+            both.withColumn(_HASH, F.xxhash64(*columns(keys)))
+            .repartition(_tasks_for(rows.sparkSession, self.queries * self.max_k), _HASH)
             .withColumn("count", F.sum("count").over(agreeing))
             .dropna(subset=["count", "first_k"])
             .select("fold", "count", F.explode(F.sequence("first_k", "last_k")).alias("k"))
@@ -143,38 +149,52 @@ def _find_neighbours(
     return at_home.unionByName(elsewhere), placed.size
 
 
-def _dealt_by_query(rows: DataFrame, query: Sequence[str], neighbours: int) -> DataFrame:
-    """The rows with a ``_HASH`` of their query, by which they are dealt over as many tasks as the ``neighbours`` need.
-
-    A window that includes the hash keeps those tasks. One on doubles alone shuffles again, as Spark normalises them.
-    """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(neighbours / MAX_TASK_NEIGHBOURS))
-    return rows.withColumn(_HASH, F.xxhash64(*columns(query))).repartition(tasks, _HASH)
+def _tasks_for(spark: SparkSession, neighbours: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, math.ceil(neighbours / MAX_TASK_NEIGHBOURS))
 
 
 def _count_votes(found: DataFrame, query: Sequence[str], queries: int, classes: Sequence[str], max_k: int) -> DataFrame:
-    """Walk outwards over the rings of equal distance around each query, keeping a running count per class."""
-    names = [f"_votes_{number}" for number in range(max(len(classes), 1))]
-    per_class = [F.sum(F.when(F.col("label") == at, F.col("count")).otherwise(0)) for at in range(len(names))]
-    rings = (
-        _dealt_by_query(found.select(*query, "distance", "label", "count"), query, queries * max_k)
-        .select(_HASH, *query, F.inline(F.arrays_zip("distance", "label", "count")))
-        .groupBy(_HASH, *query, "distance")
-        .agg(F.sum("count").alias("ring"), *[votes.alias(name) for votes, name in zip(per_class, names)])
-    )
-    outwards = Window.partitionBy(_HASH, *query).orderBy("distance")
-    so_far = outwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = rings.withColumns(
-        {name: F.sum(name).over(so_far) for name in names}
-        | {"voters": F.sum("ring").over(so_far), "is_last": F.lead("ring").over(outwards).isNull()}
-    )
-    first_k = F.col("voters") - F.col("ring") + 1
-    last_k = F.when(F.col("is_last"), max_k).otherwise(F.least("voters", F.lit(max_k)))
-    return running.filter(first_k <= max_k).select(
-        *query,
-        first_k.cast("int").alias("first_k"),
-        last_k.cast("int").alias("last_k"),
-        argmax_label(names, classes).alias("predicted"),
-        F.array_max(F.array(*names)).alias("votes"),
-        "voters",
+    """Bring each query's lists together and count them as they are, so that Spark never sorts single neighbours."""
+
+    def count(lists: pa.Table) -> pa.Table:
+        return _ring_outcomes(lists, query, max_k)
+
+    tasks = _tasks_for(found.sparkSession, queries * max_k)
+    group = F.pmod(F.xxhash64(*query), tasks * _GROUPS_PER_TASK).cast("int")
+    predicted = F.get(F.lit(list(classes)), "predicted") if classes else F.lit(None).cast("string")
+    return (
+        found.select(*query, "distance", "label", "count", group.alias("_group"), (group % tasks).alias("_task"))
+        .filter(F.size("distance") > 0)
+        .repartitionById(tasks, "_task")
+        .groupBy("_task", "_group")
+        .applyInArrow(count, f"{found.select(*query).schema.toDDL()}, {_OUTCOME}")
+        .withColumn("predicted", predicted)
     )
+
+
+def _ring_outcomes(lists: pa.Table, query: Sequence[str], max_k: int) -> pa.Table:
+    """Walk outwards over the rings of equal distance around each query, keeping a running count per class."""
+    keys = np.nan_to_num(to_matrix(lists, query), nan=math.inf, posinf=math.inf)
+    _, example, owner = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+    owner = owner.repeat(pc.list_value_length(lists["distance"]))
+    distance, label, count = (np.asarray(pc.list_flatten(lists[name])) for name in ("distance", "label", "count"))
+    outwards = np.lexsort((distance, owner))
+    owner, distance, label, count = (line[outwards] for line in (owner, distance, label, count))
+    start = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (distance[1:] != distance[:-1])))
+    end, nearest = np.append(start[1:], len(owner)), owner.searchsorted(owner[start])
+
+    def summed_up_to(place: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        running = np.append(0, weight.cumsum())
+        return running[place] - running[nearest]
+
+    predicted, votes = np.zeros(len(start), np.int32), np.zeros(len(start), np.int64)
+    for number in np.unique(label):
+        own = summed_up_to(end, count * (label == number))
+        predicted[own > votes], votes = number, np.maximum(votes, own)
+    first_k, voters = summed_up_to(start, count) + 1, summed_up_to(end, count)
+    last_k = np.where(np.diff(owner[start], append=-1) != 0, max_k, np.minimum(voters, max_k))
+    return pa.table(
+        {name: lists[name].take(example[owner[start]]) for name in query}
+        | {"first_k": first_k.astype(np.int32), "last_k": last_k.astype(np.int32)}
+        | {"predicted": predicted, "votes": votes, "voters": voters}
+    ).filter(first_k <= max_k)

@@ -6,7 +6,7 @@ from tablelearn.models.approximate_neighbours import approximate_neighbours
 from tablelearn.models.neighbours import NeighbourVotes
 from tablelearn.models.tiling import Tiling
 from tablelearn.runtime import small_table
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, executed_plans, frame
 
 SCHEMA = "x double, y double, label string, fold int"
 
@@ -55,6 +55,17 @@ def test_votes_are_counted_in_as_many_tasks_as_the_neighbours_need(spark, monkey
     assert votes.cross_validate(train)[1] == [(1, 150, 100), (2, 150, 100)]
 
 
+def test_votes_are_counted_without_a_row_for_each_neighbour(spark):
+    listed = [(1.0, "b"), (-2.0, "a"), (2.0, "c"), (3.0, "c"), (3.0, "c"), (1e200, "a"), (-1e200, "b")]
+    train = small_table(spark, [(x, 0.0, label, 1) for x, label in listed], SCHEMA)
+    queries = small_table(spark, [(0.0, 0.0, None, None), (-0.0, 0.0, None, None), (0.0, 0.0, None, 1)], SCHEMA)
+    with executed_plans(spark) as plans:
+        votes = NeighbourVotes.search(train, queries, ["x", "y"], "label", max_k=9)
+    rings = [(1, 1, "b", 1, 1), (2, 3, "a", 1, 3), (4, 5, "c", 3, 5), (6, 9, "c", 3, 7)]
+    assert_same_rows(votes.outcomes, [(0.0, 0.0, None, *ring) for ring in rings])
+    assert not any("inline" in plan or "Window" in plan for plan in plans)
+
+
 def test_tiles_stay_small_when_most_points_share_a_coordinate():
     points = np.random.default_rng(5).random((5_000, 2)) * [1, 1e-6]
     points[:4_500, 0] = 0
