@@ -70,3 +70,16 @@ def test_sliced_cogroup_splits_a_hot_key_and_gives_every_slice_its_index_rows(sp
     groups = paired.applyInArrow(sizes, "key bigint, probes bigint, held bigint").collect()
     assert sum(group.probes for group in groups) == 3_000
     assert all(group.probes < 650 and group.held == group.key for group in groups)
+
+
+@pytest.mark.parametrize("keys", [6, 60])
+def test_a_task_of_a_sliced_cogroup_gets_few_slices_however_many_there_are(spark, keys):
+    probes, index = (spark.range(size).selectExpr("id", f"int(id % {keys}) AS key") for size in (3_000, keys))
+
+    def sizes(left, right):
+        return pa.table({"probes": [len(left)], "held": [len(right)]})
+
+    paired = sliced_cogroup(probes, index, "key", F.lit(1), max_load=80, keys=keys)
+    groups = paired.applyInArrow(sizes, "probes bigint, held bigint").withColumn("task", F.spark_partition_id())
+    probed, held, tasks = zip(*groups.collect())
+    assert sum(probed) == 3_000 and set(held) == {1} and max(map(tasks.count, tasks)) <= 4
