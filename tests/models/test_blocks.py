@@ -159,3 +159,17 @@ def test_several_waves_of_tasks_send_the_driver_one_compressed_result(spark, mon
         assert cached.tasks > spark.sparkContext.defaultParallelism
         (total,) = cached.aggregate(lambda block, size: [np.full(size, block)], 100_000)
     assert (total == 100).all() and len(received) == 1 and len(pickle.dumps(received)) < total.nbytes / 10
+
+
+def test_large_results_of_tasks_are_merged_in_order_one_after_another(spark):
+    def joined(results, _request):
+        ids, widest, ballast = zip(*results)
+        return [np.concatenate(ids), max(len(results), *widest), ballast[0]]
+
+    rows = spark.range(100)
+    with Blocks(rows, lambda table: np.asarray(table["id"]), ["id"], min_task_rows=1, by_range=True) as cached:
+        assert cached.tasks == 4
+        ((ids, widest),) = cached.aggregate_each(
+            lambda block, size: [block, 0, bytes(size)], [10 * 2**20], joined, lambda sums, _size: sums[:2]
+        )
+    assert ids.tolist() == list(range(100)) and widest == 2
